@@ -14,6 +14,10 @@ class InvalidSetup(TidelineError, ValueError):
     number = 70001
 
 
+class TooManyBoundaries(InvalidSetup):
+    """A function has more boundaries than one family's layout, or a query plan, may hold."""
+
+
 class StructureMismatch(TidelineError):
     """Rows, a staging table or an archive do not have the structure of their table."""
 

@@ -21,7 +21,7 @@ from tideline.functions.periods import (
 from tideline.functions.time_keys import decode_key, encode_key, key_width
 from tideline.operators.groups import lookup, next_row, scan_groups
 from tideline.plans.policy import PLACEHOLDER_DISTANCE, midnight
-from tideline.sources.catalog import Catalog
+from tideline.sources.catalog import PAGES_PER_MB, Catalog
 
 
 def _reach(catalog: Catalog, now: datetime) -> DataFrame:
@@ -133,9 +133,32 @@ def boundary_gaps(catalog: Catalog, now: datetime) -> DataFrame:
         F.when(boundary > time_literal(midnight(now)), "head"),
     )
     return (
-        pairs.join(runnable_policies(catalog, now), "function_id")
+        lookup(pairs, runnable_policies(catalog, now), ["function_id"])
         .withColumn("units_apart", units_between(boundary, following, F.col("unit")))
         .where("units_apart != 1")
         .select("policy_id", F.explode(zones).alias("zone_name"), boundary, following, "units_apart")
         .where("zone_name IS NOT NULL")
     )
+
+
+def overrun_heads(catalog: Catalog, now: datetime) -> DataFrame:
+    """The runnable policies whose last, open-ended partition holds rows.
+
+    That partition never expires, and every split of it has to move rows.
+    """
+    open_slots = catalog.slots.groupBy("function_id").agg(
+        F.expr("max(partition_number) AS partition_number"), F.expr("max(boundary) AS open_since")
+    )
+    managed = runnable_policies(catalog, now).join(open_slots, "function_id")
+    return (
+        with_sizes(managed, catalog)
+        .where("row_count > 0")
+        .selectExpr(
+            "policy_id",
+            "partition_number",
+            "open_since",
+            "row_count",
+            f"pages div {PAGES_PER_MB} AS size_mb",
+            "is_split",
+        )
+    )

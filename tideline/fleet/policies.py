@@ -29,13 +29,12 @@ def _named(tests: dict[str, str]) -> list[Column]:
     return [F.expr(f"IF({test}, '{name}', NULL)") for name, test in tests.items()]
 
 
-def resolve_policies(catalog: Catalog, now: datetime, policies: DataFrame | None = None) -> DataFrame:
+def resolve_policies(catalog: Catalog, now: datetime) -> DataFrame:
     """Every policy with its function, its ``unit`` and ``cutoff``, and its first ``fault``, if any.
 
     Names come in lower case; ``given_name`` keeps the function's name as the policy spells it.
     """
-    policies = catalog.policies if policies is None else policies
-    named = policies.withColumns({"given_name": F.col("function_name"), **lower_names()})
+    named = catalog.policies.withColumns({"given_name": F.col("function_name"), **lower_names()})
     return named.join(_families(catalog), FUNCTION_NAME, "left").withColumns(
         {
             "unit": F.upper("boundary_unit"),

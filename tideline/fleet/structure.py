@@ -18,6 +18,23 @@ SWITCH_ASPECTS = {
     "key": "key_ordinal, is_descending",
 }
 
+# The Spark type that holds each declared type without loss. A tinyint is unsigned.
+SPARK_TYPES = {
+    "BOOLEAN": ["bit"],
+    "SMALLINT": ["tinyint", "smallint"],
+    "INT": ["int"],
+    "BIGINT": ["bigint"],
+    "FLOAT": ["real"],
+    "DOUBLE": ["float"],
+    "DECIMAL(10,4)": ["smallmoney"],
+    "DECIMAL(19,4)": ["money"],
+    "DATE": ["date"],
+    "TIMESTAMP_NTZ": ["datetime", "datetime2", "smalldatetime"],
+    "STRING": ["char", "nchar", "varchar", "nvarchar", "text", "ntext", "xml", "sysname", "uniqueidentifier"],
+    "BINARY": ["binary", "varbinary", "image", "geography", "geometry", "hierarchyid"],
+    "VARIANT": ["sql_variant"],
+}
+
 
 def family_members(catalog: Catalog) -> DataFrame:
     """Per function: the tables that expire with it, its key's class and width, and its rows."""
@@ -78,3 +95,37 @@ def staging_mismatches(catalog: Catalog) -> DataFrame:
         .selectExpr(*column, f"{problem} AS problem")
         .where("problem IS NOT NULL")
     )
+
+
+def staging_definitions(catalog: Catalog) -> DataFrame:
+    """Per member table with columns: what a clone needs so that partitions can be switched into it.
+
+    ``spark_schema`` is DDL that ``StructType.fromDDL`` reads; it is null if a column has a type that
+    Spark lacks. The compression is that of the oldest partition, the next to be switched out.
+    """
+    pairs = ", ".join(f"'{name}', '{spark}'" for spark, names in SPARK_TYPES.items() for name in names)
+    spark_type = f"""IF(lower(data_type) IN ('decimal', 'numeric'),
+        concat('DECIMAL(', coalesce(num_precision, 18), ',', coalesce(num_scale, 0), ')'),
+        try_element_at(map({pairs}), lower(data_type)))"""
+    name = "concat('`', replace(column_name, '`', '``'), '`')"
+    structures = (
+        catalog.columns.selectExpr(
+            "*",
+            f"concat({name}, ' ', {spark_type}, IF(is_nullable, '', ' NOT NULL')) AS field",
+            f"IF(key_ordinal IS NULL, NULL, concat({name}, IF(is_descending, ' DESC', ' ASC'))) AS sort",
+        )
+        .groupBy("table_id")
+        .agg(
+            F.expr("count(*) AS column_count"),
+            F.when(
+                F.count("field") == F.count("*"),
+                F.expr("listagg(field, ', ') WITHIN GROUP (ORDER BY column_no)"),
+            ).alias("spark_schema"),
+            F.expr("listagg(sort, ', ') WITHIN GROUP (ORDER BY key_ordinal, column_no) AS clustered_key"),
+        )
+    )
+    compressions = catalog.base_sizes.groupBy("table_id").agg(
+        F.expr("min_by(compression_kind, partition_number * 2L + index_no) AS compression_kind")
+    )
+    clones = catalog.members.selectExpr("table_id", f"concat(table_name, '{STAGING_SUFFIX}') AS staging_name")
+    return clones.join(structures, "table_id").join(compressions, "table_id", "left")

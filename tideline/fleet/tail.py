@@ -30,7 +30,7 @@ def with_sizes(slots: DataFrame, catalog: Catalog) -> DataFrame:
 
 def managed_slots(catalog: Catalog, now: datetime) -> DataFrame:
     """The slots of every runnable policy, with the policy's columns."""
-    return catalog.slots.join(runnable_policies(catalog, now), "function_id")
+    return lookup(catalog.slots, runnable_policies(catalog, now), ["function_id"])
 
 
 def expired_partitions(catalog: Catalog, now: datetime) -> DataFrame:
@@ -104,12 +104,21 @@ def reclaimable_storage(catalog: Catalog, now: datetime) -> DataFrame:
     )
 
 
+def orphaned_storage(catalog: Catalog) -> DataFrame:
+    """The file groups with files that no slot uses: left behind by a merge, or made for a failed split."""
+    unused = _file_groups(catalog).where("is_shared IS NULL")
+    return unused.select("file_group_id", "db_name", "file_group", "file_count", "size_mb", "used_mb")
+
+
 def _file_groups(catalog: Catalog) -> DataFrame:
+    """Every file group with its files' totals. ``is_shared`` is null if no function uses it."""
     users = catalog.slots.select("file_group_id", "function_id")
     return (
         catalog.files.unionByName(users, allowMissingColumns=True)
         .groupBy("file_group_id")
         .agg(
+            F.expr("min(lower(db_name)) AS db_name"),
+            F.expr("min(file_group) AS file_group"),
             F.expr("min(function_id) < max(function_id) AS is_shared"),
             F.expr("count(file_id) AS file_count"),
             F.expr(f"coalesce(sum(size_pages div {PAGES_PER_MB}), 0) AS size_mb"),

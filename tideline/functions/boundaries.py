@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType, TimestampNTZType
 
-from tideline.errors import InvalidSetup
+from tideline.errors import InvalidSetup, TooManyBoundaries
 from tideline.functions.names import quoted
 from tideline.functions.periods import Unit
 from tideline.functions.time_keys import KeyClass, time_of_key
@@ -24,8 +24,8 @@ Boundary = datetime | int
 # The column in which "placed" rows carry their partition's number.
 PARTITION = "_partition"
 
-# Boundaries travel inside query plans, at 8 bytes each. This is eleven years of hourly partitions.
-MAX_BOUNDARIES = 100_000
+# Boundaries travel inside query plans, at 8 bytes each. This allows a century of hourly partitions.
+MAX_BOUNDARIES = 1_000_000
 
 # With more stretches than this, the generated method grows too large for the JVM to compile.
 MAX_INLINE_STRETCHES = 32
@@ -41,7 +41,7 @@ class Boundaries:
     def __init__(self, values: Iterable[Boundary] = (), is_integer: bool = False):
         distinct = set(values)
         if len(distinct) > MAX_BOUNDARIES:
-            raise InvalidSetup(f"a function may have at most {MAX_BOUNDARIES} boundaries")
+            raise TooManyBoundaries(f"a function may have at most {MAX_BOUNDARIES} boundaries")
         for value in distinct:
             is_time = isinstance(value, datetime) and value.tzinfo is None
             if not (isinstance(value, int) if is_integer else is_time):

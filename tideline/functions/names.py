@@ -1,4 +1,4 @@
-"""Naming rules for staging tables, storage groups and archives."""
+"""Naming rules for staging and side tables, storage groups and archives."""
 
 import re
 from datetime import datetime
@@ -24,6 +24,16 @@ def is_staging_name(table: str) -> bool:
     return table.lower().endswith(STAGING_SUFFIX.lower())
 
 
+def quarantine_name(table: str) -> str:
+    """The side table for rows that were meant for ``table`` but do not fit it."""
+    return f"{table}_quarantine"
+
+
+def late_name(table: str) -> str:
+    """The side table for rows that arrive after their partition has expired."""
+    return f"{table}_late"
+
+
 def storage_names(table: Column, label: Column) -> list[Column]:
     """``group_name`` and ``file_stem`` of the storage for one period of a table."""
     stem = F.replace(F.concat(table, F.lit("_"), label), F.lit(" "), F.lit(""))

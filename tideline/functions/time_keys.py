@@ -51,10 +51,14 @@ DECLARED_KEY_CLASSES = {
 }
 
 
-def time_of_key(key: int) -> datetime | None:
+def _scale(width: int) -> int:
+    return 10 ** (FULL_WIDTH - width)
+
+
+def time_of_key(key: int | None) -> datetime | None:
     """The start of the period that ``key`` names, or None if it names none."""
     width = len(str(key))
-    if width not in KEY_WIDTHS:
+    if key is None or width not in KEY_WIDTHS:
         return None
     digits = str(key) + str(EARLIEST_KEY)[width:]
     if int(digits) < EARLIEST_KEY:
@@ -66,7 +70,7 @@ def time_of_key(key: int) -> datetime | None:
 
 
 def key_of_time(moment: datetime, width: int) -> int:
-    return int(f"{moment:%Y%m%d%H%M}") // 10 ** (FULL_WIDTH - width)
+    return int(f"{moment:%Y%m%d%H%M}") // _scale(width)
 
 
 def key_width(key: Column) -> Column:
@@ -77,15 +81,15 @@ def key_width(key: Column) -> Column:
 def decode_key(column: str) -> Column:
     """Column form of ``time_of_key``: widen the key to twelve digits, then cut out its fields."""
     key = f"bigint({quoted(column)})"
-    scales = [10 ** (FULL_WIDTH - width) for width in KEY_WIDTHS]
     widenings = " ".join(
-        f"WHEN {key} >= {EARLIEST_KEY // scale} AND {key} <= {LATEST_KEY // scale} "
-        f"THEN {key} * {scale} + {EARLIEST_KEY % scale}"
-        for scale in scales
+        f"WHEN {key} < {10**width} THEN {key} * {_scale(width)} + {EARLIEST_KEY % _scale(width)}"
+        for width in KEY_WIDTHS[:-1]
     )
-    full = f"(CASE {widenings} END)"
+    full = f"(CASE {widenings} ELSE {key} END)"
     fields = [f"{full} div {10**8}", *(f"{full} div {10**place} % 100" for place in (6, 4, 2, 0))]
-    return F.try_make_timestamp_ntz(*(F.expr(f"int({field})") for field in fields), F.lit(0))
+    moment = f"try_make_timestamp_ntz({', '.join(f'int({field})' for field in fields)}, 0)"
+    # A key of any other width comes out with more or fewer than twelve digits.
+    return F.expr(f"IF({key} > 0 AND {full} BETWEEN {EARLIEST_KEY} AND {LATEST_KEY}, {moment}, NULL)")
 
 
 def encode_key(moment: Column, width: Column | int) -> Column:
@@ -94,5 +98,5 @@ def encode_key(moment: Column, width: Column | int) -> Column:
     full = F.year(moment).cast("long")
     for field in (F.month, F.day, F.hour, F.minute):
         full = full * 100 + field(moment)
-    scales = ", ".join(f"{each}, {10 ** (FULL_WIDTH - each)}" for each in KEY_WIDTHS)
+    scales = ", ".join(f"{each}, {_scale(each)}" for each in KEY_WIDTHS)
     return whole_div(full, F.try_element_at(F.expr(f"map({scales})"), width))

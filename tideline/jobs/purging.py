@@ -3,19 +3,18 @@
 Either way, a partition under an archiving policy goes only once an archive holds all its rows.
 """
 
+from collections.abc import Iterable, Sequence
+
 from tideline.errors import ArchiveConflict, ExportFailed
 from tideline.functions.names import staging_name
 from tideline.jobs.run import Work
 from tideline.operators.archiving import secure_partitions
-from tideline.operators.switching import stage
+from tideline.operators.switching import STAGED_MARK, stage
 from tideline.plans.steps import ARCHIVE_STEPS, Step, StepName
 from tideline.session import in_parallel
 from tideline.sources.change import Change, retried
 from tideline.sources.family import Family
 
-# Set while expired rows lie in staging tables; says whether the run created those.
-STAGED_MARK = "purge/staged"
-
 
 def purge_in_place(work: Work) -> None:
     """Archive all tables' expired partitions if the policy says so, then empty them."""
@@ -81,7 +80,7 @@ def purge_via_staging(work: Work) -> None:
 
 
 @retried
-def settle_staging(family: Family, discards: list[Step] = ()) -> None:
+def settle_staging(family: Family, discards: Sequence[Step] = ()) -> None:
     """End a purge by way of staging: discard those partitions and switch all others back.
 
     Every run starts with this, in case an earlier one was killed with rows in staging.
@@ -102,7 +101,7 @@ def settle_staging(family: Family, discards: list[Step] = ()) -> None:
         change.mark(STAGED_MARK, None)
 
 
-def _without(steps: list[Step], partitions) -> list[Step]:
+def _without(steps: list[Step], partitions: Iterable[tuple[str, int]]) -> list[Step]:
     excluded = set(partitions)
     return [step for step in steps if (step.table, step.partition) not in excluded]
 
@@ -111,5 +110,5 @@ def _fail_on(conflicts: list[tuple[str, int]], work: Work) -> None:
     if conflicts:
         error = ArchiveConflict(sorted(conflicts))
         exports = work.run.steps_named(*ARCHIVE_STEPS)
-        work.journal.record(*(it for it in exports if it[1:3] in conflicts), error=error)
+        work.journal.record(*(it for it in exports if (it.table, it.partition) in conflicts), error=error)
         raise error

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from tideline.errors import InvalidSetup, PoliciesFailed
-from tideline.fleet.policies import resolve_policies
 from tideline.jobs.maintenance import maintain
 from tideline.jobs.run import Run, StopRequest
 from tideline.operators.census import LiveTotals
@@ -15,7 +14,6 @@ from tideline.plans.policy import Policy
 from tideline.plans.steps import Step, StepName
 from tideline.session import small_frame
 from tideline.sources.audit_log import Journal
-from tideline.sources.catalog import Catalog
 from tideline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -65,17 +63,20 @@ def maintain_stored(
 
 
 def maintain_all(
-    policies: DataFrame, catalog: Catalog, warehouse: Warehouse, now: datetime, dry_run: bool = True
+    policies: DataFrame, warehouse: Warehouse, now: datetime, dry_run: bool = True
 ) -> ScheduledRun:
-    """Maintain the stored family of each policy. A policy is skipped, failed, done or planned."""
+    """Maintain the stored family of each policy. A policy is skipped, failed, done or only planned.
+
+    Policies are fetched a few at a time; the work on each family's rows is done by Spark jobs.
+    """
     outcomes = []
-    for row in resolve_policies(catalog, now, policies).orderBy("policy_id").toLocalIterator():
-        outcome = PolicyOutcome(row.policy_id, row.given_name, "skipped")
+    for row in policies.orderBy("policy_id").toLocalIterator():
+        outcome = PolicyOutcome(row.policy_id, row.function_name, "skipped")
         if row.is_active:
             try:
                 outcome = _run_policy(row, warehouse, now, dry_run)
             except Exception as error:
-                logger.warning("%s.%s failed: %s", row.db_name, row.given_name, error)
+                logger.warning("%s.%s failed: %s", row.db_name, row.function_name, error)
                 outcome = outcome._replace(status="failed", error_text=str(error))
         outcomes.append(outcome)
     failed = [outcome.function_name for outcome in outcomes if outcome.status == "failed"]
@@ -86,31 +87,20 @@ def maintain_all(
 
 
 def _run_policy(row: Row, warehouse: Warehouse, now: datetime, dry_run: bool) -> PolicyOutcome:
-    names = row.db_name, row.given_name
-    if row.fault is not None:
-        refusal = InvalidSetup(f"{row.given_name} cannot be maintained: {row.fault}")
-        if dry_run:
-            raise refusal
-        with Journal(warehouse.log, *names).taking(Step(StepName.START)):
-            raise refusal
-    policy = Policy(
-        *names,
-        row.unit,
-        row.days_to_keep_data,
-        row.num_future_partitions,
-        merge=row.is_merge,
-        split=row.is_split,
-        archive=row.is_archive,
-        create_staging=row.create_staging,
-    )
+    try:
+        policy = Policy.of_row(row)
+    except InvalidSetup as error:
+        if not dry_run:
+            Journal(warehouse.log, row.db_name, row.function_name).record(Step(StepName.START), error=error)
+        raise
     run = maintain_stored(warehouse, policy, now, dry_run)
-    (stored,) = LiveTotals(warehouse.family(*names)).read()
+    (stored,) = LiveTotals(warehouse.family(row.db_name, row.function_name)).read()
     return PolicyOutcome(
         row.policy_id,
-        row.given_name,
+        row.function_name,
         "planned" if dry_run else "done",
         run.rows_purged,
         run.rows_archived,
         stored - run.rows_purged if dry_run else stored,
-        len(run.slide.boundaries.changed(run.slide.splits, run.slide.merges).values),
+        len(run.slide.outcome.values),
     )

@@ -61,7 +61,7 @@ def write_archives(
     names, number = archive_names(layout, table, partitions), min(partitions)
     try:
         with archive.draft() as draft:
-            placed.write.parquet(folder.uri_of(draft), partitionBy=PARTITION)
+            folder.write_rows(placed, draft, [PARTITION])
             written = folder.claim_children(draft, f"{PARTITION}=")
             reader = archive.spark.read.schema(placed.schema).option("basePath", folder.uri_of(draft))
             copy = reader.parquet(*map(folder.uri_of, written or [draft]))
@@ -141,7 +141,7 @@ def restore_archives(
     with Change(family) as change:
         layout = change.base.layout
         written = change.add(table, archive.read(layout.table(table), names).drop(ARCHIVE_NAME))
-        targets = {layout.boundaries.number_of(layout.start_of(folder)) for folder in written}
+        targets = set(map(layout.partition_of, written))
         if occupied := sorted(targets.intersection(layout.partitions(table))):
             raise PartitionOccupied(f"partitions {occupied} of {table} already hold rows")
         change.rely_on(table, targets)

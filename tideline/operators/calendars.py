@@ -57,19 +57,19 @@ def period_spine(rows: DataFrame, start: str, end: str, units: Iterable[Unit]) -
     next start of a calendar unit. Intervals beyond ``MAX_PERIOD_NO`` are ``rejected`` for the unit.
     """
     first, last, unit = F.col(start), F.col(end), F.col("unit_name")
-    crossed = F.col("_crossed")
-    # Only the period that starts in the same calendar unit as the end can be in doubt.
-    last_no = F.when(add_units(first, crossed, unit) < last, crossed).otherwise(crossed - 1)
-    sized = (
-        rows.withColumn("unit_name", F.explode(F.lit([each.name for each in units])))
-        .withColumn("_crossed", units_between(first, last, unit))
-        .withColumn("last_period_no", F.greatest(last_no, F.lit(0)).cast("int"))
-        .drop("_crossed")
-    )
+
+    def extent(each: Unit) -> Column:
+        crossed = units_between(first, last, each)
+        # Only the period that starts in the same calendar unit as the end can be in doubt.
+        last_no = crossed - (add_units(first, crossed, each) >= last).cast("int")
+        last_period_no = F.greatest(last_no.cast("int"), F.lit(0)).alias("last_period_no")
+        return F.struct(F.lit(each.name).alias("unit_name"), last_period_no)
+
+    sized = rows.select("*", F.inline(F.array(*map(extent, units))))
     fits = F.col("last_period_no") <= MAX_PERIOD_NO
-    numbers = F.when(fits, F.sequence(F.lit(0), "last_period_no"))
     periods = (
-        sized.withColumn("period_no", F.explode(numbers))
+        sized.where(fits)
+        .withColumn("period_no", F.explode(F.sequence(F.lit(0), "last_period_no")))
         .withColumn("period_start", add_units(first, F.col("period_no"), unit))
         .withColumn("period_end", unit_start(F.col("period_start"), unit, ahead=1))
     )

@@ -1,7 +1,8 @@
 """Choosing each partition's compression from measured size and read cost."""
 
 import time
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,14 +10,27 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tideline.functions.boundaries import PARTITION
 from tideline.operators.rewriting import MB, rewrite
-from tideline.session import in_parallel, small_frame
-from tideline.sources.change import Change, retried
+from tideline.session import small_frame
+from tideline.sources.change import Change, retried, unshuffled
 from tideline.sources.family import FILE, Family, Snapshot
 
-CODECS = ("snappy", "zstd", "gzip")
+# Each codec's name in Spark, its name and level in Arrow, and its mark in the names of files.
+CODECS = {
+    "lz4_raw": ("lz4", None, ".lz4raw.parquet"),
+    "snappy": ("snappy", None, ".snappy.parquet"),
+    "zstd": ("zstd", 3, ".zstd.parquet"),
+    "gzip": ("gzip", 6, ".gz.parquet"),
+}
+
+# Gzip is tried only on request or where it is in use: zstd is about as small and far quicker.
+USUAL_CODECS = ("lz4_raw", "snappy", "zstd")
+
+TRIAL = "partition_number int, codec string, row_count long, rows_using long, bytes long, seconds double"
 
 
 @dataclass(frozen=True)
@@ -32,18 +46,36 @@ class CompressionGoals:
 
 
 def measure_codecs(
-    snapshot: Snapshot, table: str, partitions: Sequence[int], codecs: Sequence[str] = CODECS
+    snapshot: Snapshot, table: str, partitions: Sequence[int], codecs: Sequence[str] = USUAL_CODECS
 ) -> DataFrame:
     """Per partition and codec: its rows' encoded ``bytes`` and the ``seconds`` to decode them.
 
     Every row is measured, in memory, by the task that reads it; nothing is shuffled or written.
     ``rows_using`` counts the rows that are stored with that codec now.
     """
-    number, file, tried = PARTITION, FILE, tuple(codecs)
+    rows = snapshot.scan(table, snapshot.layout.folders(table, partitions), positions=True)
+    files, columns = rows.inputFiles(), snapshot.layout.table(table).schema.names
+    tried = {
+        codec: settings
+        for codec, settings in CODECS.items()
+        if codec in codecs or any(file.endswith(settings[2]) for file in files)
+    }
+    in_use = F.coalesce(*(F.when(F.col(FILE).endswith(mark), codec) for codec, (*_, mark) in tried.items()))
+    return (
+        rows.select(PARTITION, in_use.alias("_codec"), *columns)
+        .mapInArrow(_trials(tried), TRIAL)
+        .groupBy("partition_number", "codec")
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "rows_using", "bytes", "seconds")))
+    )
 
-    def trial(rows: pa.Table, codec: str) -> tuple[int, float]:
+
+def _trials(codecs: dict[str, tuple]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that turns batches of (partition, present codec, the table's columns) into ``TRIAL`` rows."""
+    schema = to_arrow_schema(StructType.fromDDL(TRIAL))
+
+    def trial(rows: pa.Table, codec: str, level: int | None) -> tuple[int, float]:
         sink = pa.BufferOutputStream()
-        pq.write_table(rows, sink, compression=codec, store_schema=False)
+        pq.write_table(rows, sink, compression=codec, compression_level=level, store_schema=False)
         encoded, started = sink.getvalue(), time.thread_time()
         pq.ParquetFile(pa.BufferReader(encoded)).read(use_threads=False)
         return encoded.size, time.thread_time() - started
@@ -51,25 +83,15 @@ def measure_codecs(
     def trials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = []
-            for partition in pc.unique(batch[number]).to_pylist():
-                rows = pa.table(batch.filter(pc.equal(batch[number], partition)))
-                for codec in tried:
-                    using = pc.sum(pc.ends_with(rows[file], suffixes[codec])).as_py()
-                    size, seconds = trial(rows.drop_columns([number, file]), codec)
-                    results.append((partition, codec, rows.num_rows, using, size, seconds))
-            yield pa.record_batch([list(column) for column in zip(*results)], names=names)
-
-    suffixes = {codec: f".{'gz' if codec == 'gzip' else codec}.parquet" for codec in tried}
-    names = ["partition_number", "codec", "row_count", "rows_using", "bytes", "seconds"]
-    types = ["bigint", "string", "bigint", "bigint", "bigint", "double"]
-    layout = snapshot.layout
-    return (
-        snapshot.scan(table, layout.folders(table, partitions), positions=True)
-        .select(*layout.table(table).schema.names, PARTITION, FILE)
-        .mapInArrow(trials, ", ".join(map(" ".join, zip(names, types))))
-        .groupBy(F.col("partition_number").cast("int").alias("partition_number"), "codec")
-        .agg(*(F.sum(name).alias(name) for name in names[2:]))
-    )
+            for partition in pc.unique(batch[0]).to_pylist():
+                rows = pa.table(batch.filter(pc.equal(batch[0], partition)))
+                stored = rows.select(range(2, rows.num_columns))
+                for codec, (arrow_name, level, _) in codecs.items():
+                    using = pc.sum(pc.equal(rows[1], codec), min_count=0).as_py()
+                    results.append((partition, codec, len(rows), using, *trial(stored, arrow_name, level)))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, each)) for each in results], schema)
+
+    return trials
 
 
 def choose_codecs(measured: DataFrame, goals: CompressionGoals = CompressionGoals()) -> DataFrame:
@@ -114,15 +136,10 @@ def recompress(
         base = change.base
         chosen = choose_codecs(measure_codecs(base, table, partitions), goals)
         choices = chosen.collect()
-
-        def rewrite_with(codec: str) -> None:
-            due = [it.partition_number for it in choices if it.is_rewritten and it.codec_after == codec]
-            rewrite(change, table, base.layout.folders(table, due), _as_stored, codec)
-
-        in_parallel(family.spark, rewrite_with, CODECS)
+        due = defaultdict(list)
+        for choice in choices:
+            if choice.is_rewritten:
+                due[choice.codec_after].append(choice.partition_number)
+        for codec, numbers in due.items():
+            rewrite(change, table, base.layout.folders(table, numbers), unshuffled, codec)
     return small_frame(family.spark, choices, chosen.schema)
-
-
-def _as_stored(rows: DataFrame) -> DataFrame:
-    """Stored rows are filed by partition already, so a change of codec needs no shuffle."""
-    return rows

@@ -73,8 +73,9 @@ def conform(
     elif not order:
         raise StructureMismatch(f"identity column {identity.name} needs an order to count in")
     else:
-        ranked = rows.select(*values, F.struct(*order).alias("_rank"))
-        rows = number_rows(ranked, ["_rank"], identity.name, first_id)
+        ranks = [f"_rank_{position}" for position in range(len(order))]
+        ranked = rows.select(*values, *(F.col(name).alias(rank) for name, rank in zip(order, ranks)))
+        rows = number_rows(ranked, ranks, identity.name, first_id)
     rows = rows.select(*map(_finished, columns))
 
     listed = [_reason(column, reading) for column, reading in readings if reading.faults]

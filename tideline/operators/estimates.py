@@ -50,9 +50,12 @@ def balanced_boundaries(table: KeyedTable, partitions: int) -> DataFrame:
     """Keys of the table that cut it into that many partitions of about equal size."""
     shares = ", ".join(f"{number / partitions}D" for number in range(1, partitions))
     cuts = F.percentile_approx(table.key, F.expr(f"array({shares})"), QUANTILE_ACCURACY)
-    summary = table.rows.agg(cuts.alias("cuts"), F.count(table.key).alias("keyed_rows"))
-    return summary.selectExpr("posexplode(cuts)", "keyed_rows").selectExpr(
-        "pos + 1 AS boundary_no", "col AS boundary", "keyed_rows"
+    summary = table.rows.agg(
+        cuts.alias("cuts"), F.count(table.key).alias("keyed_rows"), F.max(table.key).alias("greatest")
+    )
+    # The summary works in doubles, in which an end-of-time key such as 9999-12-31 overshoots.
+    return summary.selectExpr("*", "posexplode(cuts)").selectExpr(
+        "pos + 1 AS boundary_no", "least(col, greatest) AS boundary", "keyed_rows"
     )
 
 

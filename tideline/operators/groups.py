@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tideline.functions.names import quoted
 from tideline.session import materialize
 
 # ``monotonically_increasing_id`` keeps a row's place within its task in this many low bits.
@@ -27,13 +28,13 @@ def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
 def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``entries``, which has few rows per key.
 
-    Adaptive execution splits a hot key only when both sides come straight from a shuffle, and a
-    side that was just grouped by the key does not. Packing the key into a struct restores that
-    shuffle. It also makes nulls match each other.
+    Nulls match each other. Adaptive execution splits a hot key only when both sides come straight
+    from a shuffle, and a side that was just grouped by the key does not; the null-safe comparison
+    also brings that shuffle back.
     """
-    key = F.struct(*on)
-    packed = entries.withColumn("_key", key).drop(*on)
-    return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
+    renamed = {name: f"_entry_{position}" for position, name in enumerate(on)}
+    matches = F.expr(" AND ".join(f"{quoted(name)} <=> {other}" for name, other in renamed.items()))
+    return rows.join(entries.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def with_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
@@ -42,54 +43,47 @@ def with_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFram
 
 
 class Measure(NamedTuple):
-    """A window function in three parts, so that a group can be worked on in chunks."""
+    """A window function of ``value``, in three parts, so that a group can be worked on in chunks.
 
-    of_chunk: Callable[[Column], Column]
-    across_chunks: Callable[[Column, WindowSpec], Column]
+    ``of_chunk`` sums a chunk up. ``to_carry`` turns a group's summaries into what each chunk needs
+    to know of the others. ``of_row`` runs over a chunk whose first row holds that carried value.
+    """
+
+    value: Column
+    of_chunk: Callable[[Column, Column], Column]
+    to_carry: Callable[[Column, WindowSpec], Column]
     of_row: Callable[[Column, WindowSpec], Column]
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def sum_before(value: Column) -> Measure:
-    """The sum over the group's earlier rows; 0 without any."""
-    return Measure(
-        lambda position: F.sum(value),
-        lambda total, chunks: F.sum(total).over(_before(chunks)),
-        lambda carried, rows: F.coalesce(carried, F.lit(0))
-        + F.coalesce(F.sum(value).over(_before(rows)), F.lit(0)),
-    )
+def _sum_of_all(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
-def max_before(value: Column) -> Measure:
-    """The maximum over the group's earlier rows; null without any."""
-    return Measure(
-        lambda position: F.max(value),
-        lambda peak, chunks: F.max(peak).over(_before(chunks)),
-        lambda carried, rows: F.greatest(carried, F.max(value).over(_before(rows))),
-    )
+def _carried(value: Column, window: WindowSpec) -> Column:
+    return F.first(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def sum_before(value: Column) -> Measure:
+    """The sum over the group's earlier rows; 0 without any."""
+    return Measure(value, lambda each, position: F.sum(each), _sum_before, _sum_before)
 
 
 def group_sum(value: Column) -> Measure:
     """The sum over the whole group."""
-    return Measure(
-        lambda position: F.sum(value),
-        lambda total, chunks: F.sum(total).over(
-            chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ),
-        lambda carried, rows: carried,
-    )
+    return Measure(value, lambda each, position: F.sum(each), _sum_of_all, _carried)
 
 
 def next_row(*columns: Column | str) -> Measure:
     """A struct of those columns of the group's next row; null on its last."""
-    row = F.struct(*columns)
     return Measure(
-        lambda position: F.min_by(row, position),
+        F.struct(*columns),
+        F.min_by,
         lambda first, chunks: F.lead(first).over(chunks),
-        lambda carried, rows: F.coalesce(F.lead(row).over(rows), carried),
+        lambda row, rows: F.coalesce(F.lead(row).over(rows), _carried(row, rows)),
     )
 
 
@@ -99,21 +93,26 @@ def scan_groups(
     """``rows`` with window measures over each ``by`` group in ``order``.
 
     ``chunk`` cuts a group into stretches, such as hours, and must not fall as ``order`` rises.
-    Each stretch is sorted in a task of its own; only one summary row per stretch meets the rest of
-    its group, to work out what is carried from stretch to stretch.
+    Chunks are sorted apart from each other; only one summary row per chunk meets the rest of its
+    group, to work out what is carried from chunk to chunk.
     """
-    chunked = rows.withColumn("_chunk", F.struct(*by, chunk.alias("_stretch")))
-    position = F.struct(*order)
-    summaries = chunked.groupBy("_chunk").agg(
-        *(each.of_chunk(position).alias(name) for name, each in measures.items())
+    chunked = rows.withColumns(
+        {"_chunk": chunk, "_is_row": F.lit(True)} | {name: each.value for name, each in measures.items()}
     )
-    chunks = Window.partitionBy(*(f"_chunk.{name}" for name in by)).orderBy("_chunk._stretch")
+    summaries = chunked.groupBy("_chunk", *by).agg(
+        *(each.of_chunk(F.col(name), F.struct(*order)).alias(name) for name, each in measures.items())
+    )
+    chunks = Window.partitionBy(*by).orderBy("_chunk")
     carried = summaries.withColumns(
-        {name: each.across_chunks(F.col(name), chunks) for name, each in measures.items()}
+        {name: each.to_carry(F.col(name), chunks) for name, each in measures.items()}
+    )
+    within = Window.partitionBy("_chunk", *by).orderBy(F.asc_nulls_first("_is_row"), *order)
+    return (
+        chunked.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: each.of_row(F.col(name), within) for name, each in measures.items()})
+        .where("_is_row")
+        .drop("_chunk", "_is_row")
     )
-    within = Window.partitionBy("_chunk").orderBy(*order)
-    finished = {name: each.of_row(F.col(name), within) for name, each in measures.items()}
-    return chunked.join(carried, "_chunk").withColumns(finished).drop("_chunk")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

@@ -1,5 +1,10 @@
-"""Loading rows into a stored table: appending, appending new keys only, and upserting."""
+"""Loading rows into a stored table: appending, appending new keys only, and upserting.
 
+A load may carry a ``load_id``. It is committed together with the rows, so a load that is repeated
+under the same id, for example after a stop, changes nothing.
+"""
+
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,45 +12,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import PARTITION
-from tideline.operators.conform import Conformed
+from tideline.functions.names import quarantine_name
 from tideline.operators.groups import lookup
-from tideline.operators.storing import quarantine_name
 from tideline.operators.unique_keys import keep_first, keep_last
-from tideline.session import in_parallel, materialize
+from tideline.session import materialize
 from tideline.sources.change import Change, retried
 from tideline.sources.family import Family
-from tideline.sources.layout import Table
+from tideline.sources.layout import Layout, Table
 
 
-def add_conformed(change: Change, table: str, conformed: Conformed) -> list[str]:
-    """Add the sound rows to the table and the rejects to its quarantine; return the new folders."""
-    quarantine = quarantine_name(table)
-    change.ensure_table(Table(quarantine, conformed.rejects.schema.toNullable()))
-    writes = [(table, conformed.rows), (quarantine, conformed.rejects)]
-    return in_parallel(change.family.spark, lambda write: change.add(*write), writes)[0]
+def is_loaded(layout: Layout, table: str, load_id: str) -> bool:
+    return _load_mark(table, load_id) in layout.marks
 
 
-def load_mark(table: str, load_id: str) -> str:
+def _load_mark(table: str, load_id: str) -> str:
     return f"load/{table}/{load_id}"
 
 
+def _begin_load(change: Change, table: str, load_id: str | None) -> bool:
+    """Record the load in the change, unless it has been done before."""
+    if load_id is None:
+        return True
+    change.mark(_load_mark(table, load_id), True)
+    return not is_loaded(change.base.layout, table, load_id)
+
+
+def quarantined(change: Change, table: str, rejects: DataFrame | None) -> dict[str, DataFrame]:
+    """The rejects by the name of the table's quarantine, which is created if need be; for ``add_all``."""
+    if rejects is None:
+        return {}
+    change.ensure_table(Table(quarantine_name(table), rejects.schema.toNullable()))
+    return {quarantine_name(table): rejects}
+
+
 @retried
 def append(
-    family: Family, table: str, rows: DataFrame | Conformed, load_id: str | None = None
+    family: Family, table: str, rows: DataFrame, rejects: DataFrame | None = None, load_id: str | None = None
 ) -> list[str]:
-    """Append rows without rewriting stored ones, and return the folders that they went to.
-
-    Rejects are quarantined in the same commit. So is ``load_id``: a load that is repeated under
-    the same id, for example after a stop, adds nothing.
-    """
+    """Append rows, without rewriting stored ones, and quarantine ``rejects``; return the rows' folders."""
     with Change(family) as change:
-        if load_id is not None:
-            if load_mark(table, load_id) in change.base.layout.marks:
-                return []
-            change.mark(load_mark(table, load_id), True)
-        if isinstance(rows, Conformed):
-            return add_conformed(change, table, rows)
-        return change.add(table, rows)
+        if not _begin_load(change, table, load_id):
+            return []
+        return change.add_all({table: rows, **quarantined(change, table, rejects)})[table]
 
 
 def new_keys(
@@ -76,40 +84,35 @@ class Upserted(NamedTuple):
 def upsert(
     family: Family,
     table: str,
-    conformed: Conformed,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    rejects: DataFrame | None = None,
     load_id: str | None = None,
 ) -> Upserted:
     """Let the last row in ``order`` of each key replace all stored rows of that key.
 
     A scan of the key columns finds the folders that hold such rows; only those are rewritten.
     """
-    latest = materialize(keep_last(conformed.rows, keys, order))
-    return _replace_keys(family, table, conformed._replace(rows=latest), keys, load_id)
-
-
-@retried
-def _replace_keys(
-    family: Family, table: str, latest: Conformed, keys: Sequence[str], load_id: str | None
-) -> Upserted:
-    with Change(family) as change:
-        base, layout = change.base, change.base.layout
-        columns, changed = layout.table(table).schema.names, latest.rows.select(*keys)
-        added = latest.rows.select(*columns)
-        if load_id is not None:
-            if load_mark(table, load_id) in layout.marks:
-                return Upserted({}, added.where(F.lit(False)))
-            change.mark(load_mark(table, load_id), True)
-        change.rely_on(table)
-        folders = layout.folders(table)
-        outdated = lookup(base.scan(table, folders), changed, keys, "left_semi")
-        hits = base.per_folder(outdated, folders, F.count("*"))
-        staying = lookup(base.scan(table, list(hits)), changed, keys, "left_anti")
-        add_conformed(change, table, latest._replace(rows=staying.select(*columns).union(added)))
-        change.drop(table, hits)
-    removed = {
-        number: sum(hits[folder][0] for folder in held if folder in hits)
-        for number, held in layout.partitions(table).items()
-    }
-    return Upserted({number: rows for number, rows in removed.items() if rows}, added)
+    columns = family.layout().table(table).schema.names
+    latest = materialize(keep_last(rows, keys, order).select(*columns))
+    changed = latest.select(*keys)
+
+    @retried
+    def merge() -> Upserted:
+        with Change(family) as change:
+            if not _begin_load(change, table, load_id):
+                return Upserted({}, latest.where(F.lit(False)))
+            change.rely_on(table)
+            base, folders = change.base, change.base.layout.folders(table)
+            outdated = lookup(base.scan(table, folders), changed, keys, "left_semi")
+            hits = base.per_folder(outdated, folders, F.count("*"))
+            staying = lookup(base.scan(table, list(hits)), changed, keys, "left_anti").select(*columns)
+            change.add_all({table: staying.union(latest), **quarantined(change, table, rejects)})
+            change.drop(table, hits)
+        removed = Counter()
+        for folder, (count,) in hits.items():
+            removed[base.layout.partition_of(folder)] += count
+        return Upserted(dict(removed), latest)
+
+    return merge()

@@ -5,13 +5,15 @@ folders that really hold rows beyond it, so opening empty future partitions cost
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import functions as F
 
+from tideline.errors import ConcurrentChange
 from tideline.functions.boundaries import Boundaries, Boundary
 from tideline.operators.rewriting import rewrite
 from tideline.session import in_parallel
-from tideline.sources.change import Change, retried
+from tideline.sources.change import ATTEMPTS, Change, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import RANGE_START
 
@@ -24,7 +26,7 @@ def merge_boundaries(family: Family, boundaries: Iterable[Boundary]) -> None:
 def split_boundaries(
     family: Family, boundaries: Iterable[Boundary], before_table: Callable[[str], None] | None = None
 ) -> int:
-    """Add boundaries and return how many stored rows that puts into the new partitions."""
+    """Add boundaries and return how many stored rows had to move into the new partitions."""
     return reshape(family, add=boundaries, before_table=before_table)
 
 
@@ -46,43 +48,52 @@ def reshape(
     boundaries are stored last. A stop at any point therefore leaves a sound family. Folders that
     other jobs append meanwhile are dealt with in another pass.
     """
-    add, drop = list(add), list(drop)
-    fit: set[str] = set()
-    refiled: list[int] = []
+    reshaping = _Reshaping(family, list(add), list(drop))
 
-    @retried
-    def prepare(table: str) -> None:
+    def prepare(table: str) -> int:
         if before_table is not None:
             before_table(table)
-        with family.data.held(), Change(family) as change:
-            target = change.base.boundaries.changed(add, drop)
-            unchecked = _unchecked(change, table, target, fit)
-            strays = _rows_to_refile(change, table, unchecked, target)
-            finer = change.base.boundaries.changed(add)
-            written = rewrite(change, table, list(strays), boundaries=finer)
-        fit.update(unchecked, written)
-        refiled.append(sum(strays.values()))
+        return reshaping.prepare(table)
+
+    waiting, refiled = family.layout().partitioned if reshaping.add else [], 0
+    for _ in range(ATTEMPTS):
+        refiled += sum(in_parallel(family.spark, prepare, waiting))
+        if not (waiting := reshaping.publish()):
+            return refiled
+    raise ConcurrentChange(f"rows keep arriving in the ranges of {', '.join(waiting)} that are to be split")
+
+
+@dataclass
+class _Reshaping:
+    family: Family
+    add: list[Boundary]
+    drop: list[Boundary]
+    # The folders known to hold no rows beyond a new boundary.
+    fitting: set[str] = field(default_factory=set)
 
     @retried
-    def publish() -> list[str]:
-        """Store the boundaries, or return the tables that are not ready for them."""
-        with Change(family) as change:
-            target, tables = change.base.boundaries.changed(add, drop), change.base.layout.partitioned
-            waiting = [table for table in tables if _unchecked(change, table, target, fit)]
+    def prepare(self, table: str) -> int:
+        """Rewrite the table's folders that a new boundary cuts; return the rows beyond it."""
+        with Change(self.family) as change:
+            present, unchecked = change.base.boundaries, self._unchecked(change, table)
+            strays = _rows_to_refile(change, table, unchecked, present.changed(self.add, self.drop))
+            written = rewrite(change, table, list(strays), boundaries=present.changed(self.add))
+        self.fitting.update(unchecked, written)
+        return sum(strays.values())
+
+    @retried
+    def publish(self) -> list[str]:
+        """Store the boundaries, or else return the tables that are not ready for them."""
+        with Change(self.family) as change:
+            waiting = [table for table in change.base.layout.partitioned if self._unchecked(change, table)]
             if not waiting:
-                change.set_boundaries(target)
+                change.set_boundaries(change.base.boundaries.changed(self.add, self.drop))
             return waiting
 
-    waiting = family.layout().partitioned if add else []
-    while True:
-        in_parallel(family.spark, prepare, waiting)
-        if not (waiting := publish()):
-            return sum(refiled)
-
-
-def _unchecked(change: Change, table: str, target: Boundaries, fit: set[str]) -> list[str]:
-    cut = change.base.boundaries.cut_by(target)
-    return [folder for folder in change.base.layout.folders(table, cut) if folder not in fit]
+    def _unchecked(self, change: Change, table: str) -> list[str]:
+        present = change.base.boundaries
+        folders = change.base.layout.folders(table, present.cut_by(present.changed(self.add)))
+        return [folder for folder in folders if folder not in self.fitting]
 
 
 def _rows_to_refile(

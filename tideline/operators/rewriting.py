@@ -37,8 +37,7 @@ def rewrite(
         return []
     base = change.base
     rows = base.scan(table, folders, positions=True)
-    source = rows.drop(FILE, ROW_INDEX) if arrange is rebalanced else rows
-    written = change.add(table, source, arrange, codec, boundaries)
+    written = change.add(table, rows, arrange, codec, boundaries)
     schema = base.layout.table(table).schema
     if damaged := mismatched_partitions(rows, base.scan(table, written), schema):
         raise VerificationFailed(f"the new files of {table} differ in partitions {damaged}")
@@ -61,8 +60,7 @@ def cluster_partitions(
     """
 
     def in_order(rows: DataFrame) -> DataFrame:
-        spread = rows.withColumn("_salt", stored_salt()).drop(FILE, ROW_INDEX)
-        spread = spread.repartitionByRange(RANGE_START, *order, "_salt")
+        spread = rows.withColumn("_salt", stored_salt()).repartitionByRange(RANGE_START, *order, "_salt")
         return spread.sortWithinPartitions(RANGE_START, *order)
 
     with Change(family) as change:
@@ -109,7 +107,6 @@ def _into_files(wanted_files: dict[int, int], boundaries: Boundaries) -> Arrange
 
     def arrange(rows: DataFrame) -> DataFrame:
         file_no = F.pmod(stored_salt(), boundaries.count_of(wanted_files, F.col(PARTITION)))
-        dealt = rows.withColumn("_file_no", file_no).drop(FILE, ROW_INDEX)
-        return dealt.repartition(RANGE_START, "_file_no")
+        return rows.withColumn("_file_no", file_no).repartition(RANGE_START, "_file_no")
 
     return arrange

@@ -5,22 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.errors import InvalidSetup
+from tideline.errors import InvalidSetup, TooManyBoundaries
 from tideline.functions.boundaries import MAX_BOUNDARIES, Boundaries, Boundary, literal_sql
+from tideline.functions.names import quarantine_name
 from tideline.functions.periods import Unit
 from tideline.functions.time_keys import KeyClass, decode_key, encode_key, key_of_time, key_width
-from tideline.session import in_parallel
 from tideline.sources.change import Change
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import Table
 from tideline.sources.tables import KeyedTable
 
 
-def quarantine_name(table: str) -> str:
-    """The side table for rows that were meant for ``table`` but do not fit it."""
-    return f"{table}_quarantine"
-
-
 def declare(table: KeyedTable) -> Table:
     """An empty stored table with the structure of ``table``."""
     return Table(table.name, table.rows.schema.toNullable(), table.key)
@@ -30,10 +25,9 @@ def store_family(path: str, boundaries: Boundaries, tables: Sequence[KeyedTable]
     """Create a family at ``path`` and write its tables, with separate folders per partition."""
     if not tables:
         raise InvalidSetup("the function has no tables")
-    spark = tables[0].rows.sparkSession
-    family = Family.create(spark, path, boundaries, map(declare, tables))
+    family = Family.create(tables[0].rows.sparkSession, path, boundaries, map(declare, tables))
     with Change(family) as change:
-        in_parallel(spark, lambda table: change.add(table.name, table.rows), tables)
+        change.add_all({table.name: table.rows for table in tables})
     return family
 
 
@@ -57,7 +51,7 @@ def first_boundaries(table: KeyedTable, unit: Unit | str, ahead: int) -> Boundar
         return Boundaries([], is_integer)
     first, last = min(span.first for span in spans), max(span.last for span in spans)
     if unit.ordinal(last) + ahead - unit.ordinal(first) >= MAX_BOUNDARIES:
-        raise InvalidSetup(f"keys from {first} to {last} need too many {unit.name} partitions")
+        raise TooManyBoundaries(f"keys from {first} to {last} need too many {unit.name} partitions")
     starts = unit.series(unit.start(first), unit.start(last, ahead))
     if not is_integer:
         return Boundaries(starts)

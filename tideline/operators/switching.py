@@ -21,6 +21,9 @@ from tideline.sources.layout import Layout
 
 logger = logging.getLogger(__name__)
 
+# Set while a purge has expired rows in staging tables; says whether it created those.
+STAGED_MARK = "purge/staged"
+
 
 @retried
 def truncate_partitions(family: Family, partitions: Sequence[int]) -> RowCounts:
@@ -43,6 +46,8 @@ def stage(change: Change, table: str, folders: list[str], anew: bool) -> str:
     With ``anew`` the staging table is created; otherwise it must exist and fit.
     """
     layout, staging = change.base.layout, staging_name(table)
+    if STAGED_MARK in layout.marks:
+        raise PartitionOccupied(f"{staging} holds the rows of a purge that has not finished")
     if anew:
         change.create_table(replace(layout.table(table), name=staging))
     else:

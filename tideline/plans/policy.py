@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.sql import Row
+
 from tideline.functions.periods import Unit
 
 # A newest boundary further ahead than this is a placeholder, not the end of the real ones.
@@ -45,6 +47,21 @@ class Policy:
     def __post_init__(self):
         object.__setattr__(self, "unit", Unit.parse(self.unit))
 
+    @classmethod
+    def of_row(cls, row: Row) -> "Policy":
+        """The policy in a row of ``retention_policies``."""
+        return cls(
+            row.db_name,
+            row.function_name,
+            row.boundary_unit,
+            row.days_to_keep_data,
+            row.num_future_partitions,
+            merge=row.is_merge,
+            split=row.is_split,
+            archive=row.is_archive,
+            create_staging=row.create_staging,
+        )
+
     def cutoff(self, now: datetime) -> datetime:
         """Partitions that end strictly before this have expired."""
         return cutoff_at(now, self.days_to_keep)

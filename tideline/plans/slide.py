@@ -72,6 +72,11 @@ class Slide:
             due = {key_of_time(moment, width) for moment in due}.difference(self.boundaries.values)
         return sorted(due)
 
+    @property
+    def outcome(self) -> Boundaries:
+        """The boundaries after the slide."""
+        return self.boundaries.changed(add=self.splits, drop=self.merges)
+
     def remarks(self) -> list[str]:
         """Gaps and unexpected counts in the tail and the head. They inform; nothing is repaired."""
         ordinal, remarks = self.policy.unit.ordinal, []

@@ -35,7 +35,7 @@ PURGE_STEPS = (StepName.TRUNCATE, StepName.TRUNCATE_PARTITION)
 
 
 class Step(NamedTuple):
-    name: StepName
+    name: StepName | None
     table: str | None = None
     partition: int | None = None
     boundary: datetime | None = None

@@ -22,6 +22,11 @@ def staging_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return structure.staging_mismatches(Catalog.at(spark, sf_dir))
 
 
+def staging_definitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Spark schema, clustered key and compression for a clone of each partitioned table."""
+    return structure.staging_definitions(Catalog.at(spark, sf_dir))
+
+
 def expired_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The purge and merge work list of all databases."""
     return tail.expired_partitions(Catalog.at(spark, sf_dir), NOW)
@@ -32,6 +37,11 @@ def reclaimable_storage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tail.reclaimable_storage(Catalog.at(spark, sf_dir), NOW)
 
 
+def orphaned_storage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The storage that no partition uses any more, and that no run will therefore ever free."""
+    return tail.orphaned_storage(Catalog.at(spark, sf_dir))
+
+
 def expiry_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much will expire in each database on each day of the coming year."""
     return tail.expiry_calendar(Catalog.at(spark, sf_dir), NOW, days_ahead=365)
@@ -47,6 +57,11 @@ def head_runway(spark: SparkSession, sf_dir: str) -> DataFrame:
     return head.head_runway(Catalog.at(spark, sf_dir), NOW)
 
 
+def overrun_heads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The managed functions whose rows have run past their last boundary."""
+    return head.overrun_heads(Catalog.at(spark, sf_dir), NOW)
+
+
 def split_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The boundaries to add everywhere, with a warning where one would cut through rows."""
     return head.split_plan(Catalog.at(spark, sf_dir), NOW)

@@ -17,7 +17,7 @@ from tideline.operators.archiving import archive_census, archive_names, read_arc
 from tideline.operators.census import family_partitions
 from tideline.operators.conform import conform
 from tideline.operators.groups import stack
-from tideline.operators.loading import append, load_mark
+from tideline.operators.loading import append, is_loaded
 from tideline.operators.retention import is_expired
 from tideline.operators.switching import create_staging
 from tideline.plans.steps import PURGE_STEPS, StepName
@@ -135,11 +135,11 @@ def maintain_during_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     def load() -> None:
         for number in deliveries.numbers:
             delivery = messages.where(deliveries.holds("received_at", [number]))
-            append(family, "wagers", conform(delivery, arcade.FEED_AS_WAGERS), load_id=str(number))
+            append(family, "wagers", *conform(delivery, arcade.FEED_AS_WAGERS), load_id=str(number))
 
     def is_torn() -> bool:
         with family.pinned() as seen:
-            loaded = [n for n in retained if load_mark("wagers", str(n)) in seen.layout.marks]
+            loaded = [n for n in retained if is_loaded(seen.layout, "wagers", str(n))]
             expected = retained_at_first + sum(retained[number] for number in loaded)
             return seen.placed("wagers").where(is_retained).count() != expected
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tideline.fleet.inventory import warehouse_catalog
 from tideline.fleet.preview import expected_failure, preview_all
 from tideline.functions.time_keys import DECLARED_KEY_CLASSES
 from tideline.jobs.registry import PolicyRegistry
@@ -34,20 +35,32 @@ def maintain_all_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, catalog = arcade.new_warehouse(spark), Catalog.at(spark, sf_dir)
     _store_arcade(warehouse, catalog, sf_dir)
     policies = catalog.policies.where(F.lower("db_name") == arcade.DATABASE)
-    outcomes, error = maintain_all(policies, catalog, warehouse, arcade.NOW, dry_run=False)
+    outcomes, error = maintain_all(policies, warehouse, arcade.NOW, dry_run=False)
     if error is not None:
         logger.error("%s", error)
     return outcomes
 
 
+def stored_catalog_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store arcade's families, and read their catalog back from storage alone: rows by partition."""
+    warehouse, given = arcade.new_warehouse(spark), Catalog.at(spark, sf_dir)
+    _store_arcade(warehouse, given, sf_dir)
+    stored = warehouse_catalog(warehouse, given.policies)
+    return (
+        stored.base_sizes.join(stored.members, "table_id")
+        .join(stored.slots, ["function_id", "partition_number"])
+        .selectExpr("table_name", "partition_number", "boundary", "row_total AS row_count")
+    )
+
+
 def _store_arcade(warehouse: Warehouse, catalog: Catalog, sf_dir: str) -> None:
-    """Store each of arcade's families with those of its members that the snapshot has rows for."""
+    """Store each of arcade's functions with its members that have rows here, else with an empty one."""
     spark, name = warehouse.spark, F.lower("table_name")
     functions = catalog.functions.where(
         (F.lower("db_name") == arcade.DATABASE) & F.lower("key_type").isin(*DECLARED_KEY_CLASSES)
     )
     families = (
-        catalog.members.join(functions, "function_id")
+        functions.join(catalog.members, "function_id", "left")
         .groupBy("function_id", "function_name", "key_type")
         .agg(
             F.collect_set(F.when(name.isin(*arcade.PARTITIONING_KEYS), name)).alias("with_rows"),
@@ -62,7 +75,8 @@ def _store_arcade(warehouse: Warehouse, catalog: Catalog, sf_dir: str) -> None:
             store_family(path, boundaries, [arcade.keyed(spark, sf_dir, it) for it in family.with_rows])
         else:
             key_only = StructType().add("key", boundaries.data_type)
-            Family.create(spark, path, boundaries, [Table(family.lead, key_only, "key")])
+            members = [Table(family.lead, key_only, "key")] if family.lead else []
+            Family.create(spark, path, boundaries, members)
 
     in_parallel(spark, store, families.collect())
 

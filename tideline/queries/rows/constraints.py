@@ -7,7 +7,7 @@ from tideline.operators import profiling, unique_keys
 from tideline.operators.conform import DeclaredColumn, conform, list_reasons
 from tideline.queries import arcade
 from tideline.sources.catalog import Catalog
-from tideline.sources.folders import scratch_path
+from tideline.sources.folders import write_scratch
 from tideline.sources.tables import read_table
 
 NUMBERED_WAGERS = [
@@ -18,21 +18,26 @@ NUMBERED_WAGERS = [
 
 
 def conform_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sound messages in a declared structure, with a default, a computed column and identity."""
-    return conform(arcade.feed(spark, sf_dir), NUMBERED_WAGERS, arcade.FEED_ORDER).rows
+    """The sound messages in a declared structure, with a default, a computed column and identity.
+
+    The others are written to a table of rejects.
+    """
+    sound, rejects = conform(arcade.feed(spark, sf_dir), NUMBERED_WAGERS, arcade.FEED_ORDER)
+    write_scratch(rejects, "rejects")
+    return sound
 
 
 def quarantine_feed_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the messages that do not fit to a quarantine table; list each offending column."""
     rejects = conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS).rejects
-    quarantine = f"{scratch_path(spark)}/quarantine"
-    rejects.write.parquet(quarantine)
-    return list_reasons(spark.read.schema(rejects.schema).parquet(quarantine), "feed_id")
+    return list_reasons(write_scratch(rejects, "quarantine"), "feed_id")
 
 
-def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The values that would break the wagers' primary key."""
+def duplicate_keys(spark: SparkSession, sf_dir: str, *, strict: bool = False) -> DataFrame:
+    """The values that would break the wagers' primary key. If ``strict``, any of them is fatal."""
     wagers = read_table(spark, sf_dir, "wagers")
+    if strict:
+        unique_keys.require_unique(wagers, arcade.WAGER_KEY)
     return unique_keys.duplicate_keys(wagers, arcade.WAGER_KEY, "loaded_at")
 
 

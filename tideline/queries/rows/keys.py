@@ -2,23 +2,24 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.periods import Unit, time_literal
 from tideline.functions.time_keys import decode_key
 from tideline.operators import calendars, keys
 from tideline.queries import arcade
-from tideline.sources.folders import scratch_path
+from tideline.sources.catalog import Catalog
+from tideline.sources.folders import write_scratch
 from tideline.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 
-def decode_time_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every ad view's integer key as a time, flagged where it is empty or names no time."""
+def decode_time_keys(spark: SparkSession, sf_dir: str, *, strict: bool = False) -> DataFrame:
+    """Every ad view's integer key as a time. One that names none is flagged or, if ``strict``, fatal."""
     views = read_table(spark, sf_dir, "ad_impressions").select("impression_id", "time_key")
-    return keys.decode_keys(views, "time_key")
+    return keys.decode_keys(views, "time_key", strict)
 
 
 def encode_time_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def profile_time_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def assign_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one partition that each wager belongs to, with its edges."""
     wagers = read_table(spark, sf_dir, "wagers").select("wager_id", "placed_at")
-    return keys.assign_partitions(wagers, "placed_at", arcade.play_boundaries(spark, sf_dir))
+    return keys.assign_by_catalog(wagers, "placed_at", Catalog.at(spark, sf_dir), *arcade.PLAY)
 
 
 def assign_integer_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,10 +57,8 @@ def period_spine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every visit cut into days, weeks and months. Implausibly long ones are reported instead."""
     visits = read_table(spark, sf_dir, "play_sessions").select("session_id", "started_at", "ended_at")
     spine = calendars.period_spine(visits, "started_at", "ended_at", [Unit.DAY, Unit.WEEK, Unit.MONTH])
-    report, rejected = f"{scratch_path(spark)}/rejected_intervals", Observation()
-    spine.rejected.observe(rejected, F.expr("count(*) AS n")).write.parquet(report)
-    if rejected.get["n"]:
-        logger.warning("%s intervals need too many periods; see %s", rejected.get["n"], report)
+    if rejected := write_scratch(spine.rejected, "rejected_intervals").count():
+        logger.warning("%s pairs of visit and unit need too many periods and were rejected", rejected)
     return spine.periods.drop("started_at", "ended_at")
 
 

@@ -12,7 +12,6 @@ from tideline.operators import reshaping, switching
 from tideline.operators.census import family_partitions, partition_stats
 from tideline.operators.groups import stack
 from tideline.queries import arcade
-from tideline.session import in_parallel
 from tideline.sources.change import Change
 from tideline.sources.tables import read_table
 
@@ -56,10 +55,10 @@ def switch_in(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the staged partitions of recent wagers, refusing any whose target holds rows."""
     family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers", empty=True)
     switching.create_staging(family, "wagers")
-    wagers, is_recent = read_table(spark, sf_dir, "wagers"), F.col("loaded_at") >= time_literal(STAGED_SINCE)
+    wagers = read_table(spark, sf_dir, "wagers")
+    is_recent = F.col("loaded_at") >= time_literal(STAGED_SINCE)
     with Change(family) as change:
-        writes = [("wagers", wagers.where(~is_recent)), (STAGING, wagers.where(is_recent))]
-        in_parallel(spark, lambda write: change.add(*write), writes)
+        change.add_all({"wagers": wagers.where(~is_recent), STAGING: wagers.where(is_recent)})
 
     outcome = switching.switch_in(family, "wagers", strict=False)
 

@@ -21,8 +21,8 @@ def _money_by_partition(stored: Snapshot, *measures: Column, with_empty: bool) -
 def load_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the sound messages as wagers and quarantine the rest; then total each partition."""
     family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers")
-    messages = conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS)
-    folders = loading.append(family, "wagers", messages, load_id="wager_feed")
+    sound, rejects = conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS)
+    folders = loading.append(family, "wagers", sound, rejects, load_id="wager_feed")
     is_added = F.col(WRITE_ID).isin(sorted(set(map(write_id_of, folders))))
     added = F.count_if(is_added).alias("rows_added")
     return _money_by_partition(family.snapshot(), added, with_empty=False).select(
@@ -33,8 +33,8 @@ def load_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Let each wager's latest message replace it, wherever it lies; then total each partition."""
     family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers")
-    messages = conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS)
-    done = loading.upsert(family, "wagers", messages, ["wager_id"], arcade.LOAD_ORDER, "wager_feed")
+    sound, rejects = conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS)
+    done = loading.upsert(family, "wagers", sound, ["wager_id"], arcade.LOAD_ORDER, rejects, "wager_feed")
 
     stored = family.snapshot()
     added = done.added.groupBy(stored.boundaries.route("placed_at").alias("partition_number")).count()

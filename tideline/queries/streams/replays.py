@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import PARTITION
+from tideline.functions.names import late_name
 from tideline.operators.census import partition_stats
 from tideline.operators.conform import declared_schema
 from tideline.queries import arcade
@@ -17,7 +18,7 @@ from tideline.streaming.alerts import RunWatch
 from tideline.streaming.counters import count_stream
 from tideline.streaming.ingest import divert_late_rows, ingest_unique
 from tideline.streaming.replay import replay
-from tideline.streaming.sliding_window import late_name, maintain_stream
+from tideline.streaming.sliding_window import maintain_stream
 
 
 def _empty_feed_table(warehouse: Warehouse, sf_dir: str) -> Family:

@@ -97,11 +97,14 @@ class Journal:
         except RunStopped:
             raise
         except Exception as error:
-            self.record(*_failed_step(steps, error), error=error)
+            self.record(_failed_step(steps, error), error=error)
             raise
 
 
-def _failed_step(steps: tuple[Step, ...], error: Exception) -> list[Step]:
+def _failed_step(steps: tuple[Step, ...], error: Exception) -> Step:
+    """The step that an export failed at, or else only the kind of step that was under way."""
     if isinstance(error, ExportFailed):
-        return [each for each in steps if each[1:3] == (error.table, error.partition)]
-    return [Step(step.name) for step in steps[:1]]
+        for step in steps:
+            if (step.table, step.partition) == (error.table, error.partition):
+                return step
+    return Step(steps[0].name if steps else None)

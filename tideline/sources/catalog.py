@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.errors import InvalidSetup
+from tideline.errors import InvalidSetup, TooManyBoundaries
 from tideline.functions.boundaries import MAX_BOUNDARIES, Boundaries
 from tideline.functions.names import STAGING_SUFFIX
 from tideline.functions.time_keys import DECLARED_KEY_CLASSES, KeyClass, decode_key, time_of_key
@@ -74,25 +74,27 @@ class Catalog:
         """The counters of the tables' own rows, heap or clustered, without secondary indexes."""
         return self.sizes.where("index_no IN (0, 1)")
 
-    def boundaries(self, db_name: str, function_name: str) -> Boundaries:
-        """One function's boundaries. An unknown function or key type is refused."""
-        function = self.functions.where(
-            (F.lower("db_name") == db_name.lower())
-            & (F.lower("function_name") == function_name.lower())
+    def function(self, db_name: str, function_name: str) -> Row:
+        """The catalog's row for one function. An unknown one is refused."""
+        found = self.functions.where(
+            (F.lower("db_name") == db_name.lower()) & (F.lower("function_name") == function_name.lower())
         ).first()
-        if function is None:
+        if found is None:
             raise InvalidSetup(f"unknown function {function_name!r} in database {db_name!r}")
+        return found
+
+    def boundaries(self, db_name: str, function_name: str) -> Boundaries:
+        """One function's boundaries, fetched behind a check of their number."""
+        function = self.function(db_name, function_name)
         return self.boundaries_of(function.function_id, function.key_type)
 
     def boundaries_of(self, function_id: int, key_type: str) -> Boundaries:
         if key_type.lower() not in DECLARED_KEY_CLASSES:
             raise InvalidSetup(f"unsupported key type {key_type!r}")
         slots = self._load("partition_slots").where(F.col("function_id") == function_id)
-        edges = slots.select("boundary_time", "boundary_int")
-        found = edges.take(MAX_BOUNDARIES + 2)
+        found = slots.select("boundary_time", "boundary_int").take(MAX_BOUNDARIES + 2)
         if len(found) > MAX_BOUNDARIES + 1:
-            raise InvalidSetup(f"a function may have at most {MAX_BOUNDARIES} boundaries")
+            raise TooManyBoundaries(f"a function may have at most {MAX_BOUNDARIES} boundaries")
         if DECLARED_KEY_CLASSES[key_type.lower()] is KeyClass.TIME:
-            times = (moment or key is not None and time_of_key(key) for moment, key in found)
-            return Boundaries(filter(None, times))
+            return Boundaries(filter(None, (moment or time_of_key(key) for moment, key in found)))
         return Boundaries((key for _, key in found if key is not None), is_integer=True)

@@ -1,9 +1,10 @@
 """Writing to a stored family: new files first, then one commit that makes them visible."""
 
+import contextlib
 import functools
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from tideline.errors import ConcurrentChange
 from tideline.functions.boundaries import Boundaries
 from tideline.functions.names import folder_safe, quoted
+from tideline.session import in_parallel
 from tideline.sources.family import Family, check_table
 from tideline.sources.layout import RANGE_START, WRITE_ID, Layout, Table, write_folder_of
 
@@ -33,6 +35,11 @@ def rebalanced(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", RANGE_START)
 
 
+def unshuffled(rows: DataFrame) -> DataFrame:
+    """For rows that already come partition by partition, such as stored ones."""
+    return rows
+
+
 def retried(operation: Callable) -> Callable:
     """Run an operation again, from the newest state, when another job got in its way."""
 
@@ -57,7 +64,7 @@ class Change:
 
     def __init__(self, family: Family):
         self.family = family
-        self.base = family.snapshot()
+        self._pin = contextlib.ExitStack()
         self._boundaries: Boundaries | None = None
         self._defined: dict[str, Table | None] = {}
         self._added: dict[str, list[str]] = defaultdict(list)
@@ -67,15 +74,15 @@ class Change:
         self._writes: list[str] = []
 
     def __enter__(self) -> "Change":
+        self.base = self._pin.enter_context(self.family.pinned())
         return self
 
     def __exit__(self, kind, error, trace) -> None:
-        if error is not None:
-            self._discard_unused(self._writes, set())
-        elif self._revise(self.base.layout) != self.base.layout:
-            self._commit()
-        else:
-            self._discard_unused(self._writes, set())
+        with self._pin:
+            if error is None and self._revise(self.base.layout) != self.base.layout:
+                self._commit()
+            else:
+                self._discard(self._writes)
 
     def add(
         self,
@@ -90,31 +97,35 @@ class Change:
         Columns that the table lacks are left out. ``boundaries`` may add to the family's own, to
         file rows as finely as a coming split needs.
         """
-        target = self._claim(table)
-        self._write(table, rows, target, [RANGE_START], arrange, codec, boundaries)
+        filed, columns = self._filed(table, rows, boundaries or self.base.boundaries)
+        data, target = self.family.data, self._claim(table)
+        data.write_rows(arrange(filed).selectExpr(*columns, RANGE_START), target, [RANGE_START], codec)
         return self._attach(table, target)
 
+    def add_all(self, rows: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+        """``add`` to several tables side by side."""
+        written = in_parallel(self.family.spark, lambda table: self.add(table, rows[table]), rows)
+        return dict(zip(rows, written))
+
     def add_loads(
         self, table: str, rows: DataFrame, label: Column, arrange: Arrangement = rebalanced
     ) -> None:
         """Like ``add``, in one pass, but the rows of each ``label`` get folders of their own."""
         data, draft = self.family.data, self._claim(table)
-        self._write(table, rows.withColumn(LOAD, label), draft, [LOAD, RANGE_START], arrange)
+        filed, columns = self._filed(table, rows.withColumn(LOAD, label), self.base.boundaries)
+        data.write_rows(arrange(filed).selectExpr(*columns, LOAD, RANGE_START), draft, [LOAD, RANGE_START])
         for load in data.claim_children(draft, f"{LOAD}="):
             target = self._claim(table)
             data.publish(load, target)
             self._attach(table, target)
 
     def drop(self, table: str, folders: Iterable[str]) -> None:
-        """Take folders out of the table; ones that this change added are simply not committed."""
-        unwanted, added = set(folders), self._added[table]
-        self._dropped[table] |= unwanted.difference(added)
-        added[:] = [folder for folder in added if folder not in unwanted]
+        self._dropped[table].update(folders)
 
     def move(self, source: str, target: str, folders: list[str]) -> None:
         """Hand folders from one table to another. No file is touched."""
         self.drop(source, folders)
-        self._added[target] += folders
+        self._added[target].extend(folders)
 
     def create_table(self, table: Table) -> None:
         """Define an empty table, in place of any of the same name."""
@@ -149,48 +160,33 @@ class Change:
 
     def _attach(self, table: str, target: str) -> list[str]:
         folders = self.family.data.claim_children(target, f"{RANGE_START}=")
-        self._added[table] += folders
+        self._added[table].extend(folders)
         return folders
 
-    def _write(self, name, rows, target, levels, arrange, codec=None, boundaries=None) -> None:
-        table = self._defined.get(name) or self.base.layout.table(name)
-        boundaries, given = boundaries or self.base.boundaries, rows.schema
-        table.check_structure(
-            StructType([given[column] for column in table.schema.names if column in given.names]),
-            "the input",
-        )
+    def _filed(self, name: str, rows: DataFrame, boundaries: Boundaries) -> tuple[DataFrame, list[str]]:
+        """``rows`` with their ``RANGE_START``, and the SQL for the columns that the table stores."""
+        table, given = self._defined.get(name) or self.base.layout.table(name), rows.schema
+        offered = StructType([given[column] for column in table.schema.names if column in given.names])
+        table.check_structure(offered, "the input")
         number = boundaries.route(table.key) if table.key else F.lit(1)
-        columns = [
-            _required(field.name)
-            if given[field.name].nullable and not field.nullable
-            else quoted(field.name)
-            for field in table.schema
-        ]
-        arranged = arrange(rows.withColumn(RANGE_START, boundaries.lo(number)))
-        arranged.selectExpr(*columns, *levels).write.parquet(
-            self.family.data.uri_of(target), partitionBy=levels, compression=codec
-        )
+        columns = [quoted(each.name) if each.nullable else _required(each.name) for each in table.schema]
+        return rows.withColumn(RANGE_START, boundaries.lo(number)), columns
 
     def _commit(self) -> None:
+        # After any other error the commit may have happened, so the new files have to stay.
         try:
             before, after = self.family.commit(self._revise)
         except ConcurrentChange:
-            self._discard_unused(self._writes, set())
+            self._discard(self._writes)
             raise
-        live = after.live_folders
-        for folder in before.live_folders - live:
+        let_go = before.live_folders - after.live_folders
+        in_use = set(map(write_folder_of, after.live_folders))
+        self._discard(let_go)
+        self._discard({*self._writes, *map(write_folder_of, let_go)} - in_use)
+
+    def _discard(self, folders: Iterable[str]) -> None:
+        for folder in folders:
             self.family.data.discard(folder)
-        emptied = {write_folder_of(folder) for folder in before.live_folders - live}
-        for write in emptied - {write_folder_of(folder) for folder in live}:
-            self.family.data.discard(write)
-        self._discard_unused(self._writes, live)
-
-    def _discard_unused(self, writes: list[str], live: set[str]) -> None:
-        data = self.family.data
-        for write in writes:
-            folders = set(data.claim_children(write, f"{RANGE_START}=")) if live else set()
-            for unused in folders - live if folders & live else [write]:
-                data.discard(unused)
 
     def _revise(self, latest: Layout) -> Layout:
         if conflict := self._conflict(latest):
@@ -228,7 +224,7 @@ class Change:
         for name, folders in self._added.items():
             if folders and name not in latest.tables | self._defined:
                 return f"table {name}"
-            if cut and any(base.boundaries.number_of(base.start_of(it)) in cut for it in folders):
+            if cut and cut.intersection(map(base.partition_of, folders)):
                 return f"a range that {name} was writing to"
         return None
 

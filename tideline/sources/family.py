@@ -12,7 +12,7 @@ from tideline.errors import InvalidSetup
 from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.session import small_frame
 from tideline.sources.folders import open_folder
-from tideline.sources.layout import RANGE_START, WRITE_ID, Layout, Table, write_id_of
+from tideline.sources.layout import RANGE_START, WRITE_ID, Layout, Table, write_folder_of, write_id_of
 from tideline.sources.tables import KeyedTable
 
 # The columns that say where in storage a row lies.
@@ -88,6 +88,12 @@ class Family:
             self.commit(lambda now: replace(now, released=tuple(sorted({*now.released} - gone))))
         return [self.data.uri_of(folder) for folder in released if folder not in gone]
 
+    def leftovers(self) -> list[str]:
+        """Written folders that no commit knows: of jobs that were killed, or are still running."""
+        written, layout = self.data.names(), self.layout()
+        known = set(map(write_folder_of, [*layout.live_folders, *layout.released]))
+        return [self.data.uri_of(name) for name in written if name not in known]
+
     def _version_names(self) -> list[str]:
         return [name for name in self._versions.names() if name.endswith(".json")]
 

@@ -6,20 +6,23 @@ named, what ``claim_children`` found written there, and what ``write_new`` wrote
 
 import atexit
 import contextlib
+import logging
 import os
 import shutil
 import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 from py4j.protocol import Py4JError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tideline.session import shared_path, tune_if_local
 
+logger = logging.getLogger(__name__)
+
 _made: set[str] = set()
 _holders: Counter[str] = Counter()
 _postponed: dict[str, list[str]] = defaultdict(list)
@@ -29,6 +32,8 @@ _guard = threading.Lock()
 class Folder(ABC):
     """A folder, whose methods take names relative to it."""
 
+    write_options: Mapping[str, str] = {}
+
     def __init__(self, uri: str):
         self.uri = uri
 
@@ -93,6 +98,10 @@ class Folder(ABC):
         finally:
             self.discard(draft)
 
+    def write_rows(self, rows: DataFrame, name: str, by: list[str], codec: str | None = None) -> None:
+        """Write Parquet to a new folder, with a level of subfolders for each column in ``by``."""
+        rows.write.options(**self.write_options).parquet(self.uri_of(name), partitionBy=by, compression=codec)
+
     @abstractmethod
     def names(self, child: str = ".") -> list[str]:
         """The sorted entries of this folder or of a child; none if it does not exist."""
@@ -116,6 +125,12 @@ class Folder(ABC):
 class MountedFolder(Folder):
     """A local or mounted disk, where Hadoop's rename would silently replace its target."""
 
+    # Parquet pages carry checksums of their own, so Hadoop's side file for each is not needed.
+    write_options = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+
     def __init__(self, uri: str, path: str):
         super().__init__(uri)
         self._path = Path(path)
@@ -214,3 +229,11 @@ def scratch_path(spark: SparkSession) -> str:
             shared.discard(name)
 
     return shared.uri_of(name)
+
+
+def write_scratch(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a table in a new scratch folder, and return that table."""
+    path = f"{scratch_path(rows.sparkSession)}/{name}"
+    rows.write.parquet(path)
+    logger.info("wrote %s", path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -40,6 +40,14 @@ class Table:
         """Whether the table expires with its family. Side and staging tables do not."""
         return self.key is not None and not is_staging_name(self.name)
 
+    def to_json(self) -> dict:
+        return vars(self) | {"schema": self.schema.jsonValue()}
+
+    @classmethod
+    def from_json(cls, stored: dict) -> "Table":
+        schema = StructType.fromJson(stored["schema"])
+        return cls(stored["name"], schema, stored["key"], tuple(stored["folders"]))
+
     def check_structure(self, other: StructType, what: str) -> None:
         """Refuse other column names, another order or other types."""
         if other.simpleString() != self.schema.simpleString():
@@ -86,11 +94,14 @@ class Layout:
         text = unquote(folder.rpartition("=")[2])
         return None if text == OPEN_START else _boundary(text, self.boundaries.is_integer)
 
+    def partition_of(self, folder: str) -> int:
+        return self.boundaries.number_of(self.start_of(folder))
+
     def partitions(self, table: str) -> dict[int, list[str]]:
         """The folders of each partition that holds rows."""
         found = defaultdict(list)
         for folder in self.table(table).folders:
-            found[self.boundaries.number_of(self.start_of(folder))].append(folder)
+            found[self.partition_of(folder)].append(folder)
         return dict(found)
 
     def folders(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
@@ -106,10 +117,7 @@ class Layout:
                 "version": self.version,
                 "integer_key": self.boundaries.is_integer,
                 "boundaries": [str(value) for value in self.boundaries.values],
-                "tables": {
-                    name: {"key": each.key, "schema": each.schema.jsonValue(), "in": each.folders}
-                    for name, each in self.tables.items()
-                },
+                "tables": [table.to_json() for table in self.tables.values()],
                 "marks": self.marks,
                 "released": self.released,
             }
@@ -122,10 +130,7 @@ class Layout:
         return cls(
             stored["version"],
             Boundaries([_boundary(each, is_integer) for each in stored["boundaries"]], is_integer),
-            {
-                name: Table(name, StructType.fromJson(each["schema"]), each["key"], (*each["in"],))
-                for name, each in stored["tables"].items()
-            },
+            {each["name"]: Table.from_json(each) for each in stored["tables"]},
             stored["marks"],
             tuple(stored["released"]),
         )

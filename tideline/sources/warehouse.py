@@ -1,5 +1,6 @@
 """Where the scheduled job finds each function's tables and archives, and its own log."""
 
+import re
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -25,8 +26,12 @@ class Warehouse:
     def control_path(self) -> str:
         return f"{self.root}/control"
 
+    @property
+    def families_path(self) -> str:
+        return f"{self.root}/tables"
+
     def family_path(self, db_name: str, function_name: str) -> str:
-        return f"{self.root}/tables/{_segment(db_name)}/{_segment(function_name)}"
+        return f"{self.families_path}/{_segment(db_name)}/{_segment(function_name)}"
 
     def family(self, db_name: str, function_name: str) -> Family:
         return Family(self.spark, self.family_path(db_name, function_name))
@@ -37,5 +42,5 @@ class Warehouse:
 
 
 def _segment(name: str) -> str:
-    """A name as one folder, whatever its letter case, and unable to point outside the root."""
-    return quote(name.lower(), safe="").replace(".", "%2E")
+    """A name as one folder, whatever its letter case, that is neither hidden nor outside the root."""
+    return re.sub(r"^[._]", lambda lead: f"%{ord(lead[0]):X}", quote(name.lower(), safe=""))

@@ -1,6 +1,6 @@
 """Watching the audit log for runs that do not end in time."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +9,21 @@ from pyspark.sql.types import StructType
 
 from tideline.audit.deadlines import RUN_DEADLINE, signs_of_life, unfinished_runs
 from tideline.functions.boundaries import PARTITION, Boundaries
-from tideline.functions.periods import time_literal
+from tideline.functions.periods import Unit, time_literal
 from tideline.sources.change import Change, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.streaming.batches import StreamSettings, apply_once
 
 SIGNS = "signs_of_life"
+SIGNS_SCHEMA = """
+    log_id bigint, db_name string, function_name string, insert_time timestamp_ntz,
+    is_start boolean, ends int, errors int"""
+
 ALERTS = "alerts"
-SCHEMAS = {
-    SIGNS: """log_id bigint, db_name string, function_name string, insert_time timestamp_ntz,
-        is_start boolean, ends int, errors int""",
-    ALERTS: """log_id bigint, db_name string, function_name string, started_at timestamp_ntz,
-        error_count bigint, last_seen timestamp_ntz""",
-}
+ALERTS_SCHEMA = """
+    log_id bigint, db_name string, function_name string, started_at timestamp_ntz,
+    error_count bigint, last_seen timestamp_ntz"""
 
 # Every run that started before this time has been decided.
 HORIZON_MARK = "alerts/horizon"
@@ -31,26 +32,28 @@ HORIZON_MARK = "alerts/horizon"
 class RunWatch:
     """An alerts table at ``path`` with one row per run that missed its deadline.
 
-    A run is decided once the log has moved past its deadline; until then its rows wait in a table.
-    No row is dropped as late: one that concerns decided runs has those decided again.
+    A run is decided once the log has moved past its deadline. No row is dropped as late: one that
+    concerns decided runs has those decided again. The rows seen are kept by day in ``family``, which
+    can be put under a retention policy like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = Family(spark, path)
-        if not self._store.exists():
-            tables = [Table(name, StructType.fromDDL(ddl)) for name, ddl in SCHEMAS.items()]
-            Family.create(spark, path, Boundaries(), tables)
+        self.family = Family(spark, path)
+        if not self.family.exists():
+            signs = Table(SIGNS, StructType.fromDDL(SIGNS_SCHEMA), "insert_time")
+            alerts = Table(ALERTS, StructType.fromDDL(ALERTS_SCHEMA))
+            Family.create(spark, path, Boundaries(), [signs, alerts])
 
     def alerts(self) -> DataFrame:
-        return self._store.read(ALERTS)
+        return self.family.read(ALERTS)
 
     def start(self, log: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return apply_once(signs_of_life(log), self._store, settings, _take)
+        return apply_once(signs_of_life(log), self.family, settings, _take)
 
     @retried
     def finish(self) -> None:
         """Decide the runs that are still waiting, for when the log has ended."""
-        with Change(self._store) as change:
+        with Change(self.family) as change:
             _decide(change, [], _horizon(change), datetime.max)
 
 
@@ -60,19 +63,21 @@ def _horizon(change: Change) -> datetime:
 
 def _take(change: Change, batch: DataFrame) -> None:
     oldest, newest = batch.agg(F.min("insert_time"), F.max("insert_time")).first()
-    if oldest is not None:
-        horizon = _horizon(change)
-        since, until = min(horizon, oldest - RUN_DEADLINE), max(horizon, newest - RUN_DEADLINE)
-        _decide(change, change.add(SIGNS, batch), since, until)
+    if oldest is None:
+        return
+    horizon, days = _horizon(change), change.base.boundaries
+    since, until = min(horizon, oldest - RUN_DEADLINE), max(horizon, newest - RUN_DEADLINE)
+    _decide(change, change.add(SIGNS, batch), since, until)
+    if days.upper(days.number_of(newest)) is None:
+        # No row lies beyond the newest, so the coming midnight cuts no folder.
+        change.set_boundaries(days.changed(add=[Unit.DAY.start(newest, ahead=1)]))
 
 
 def _decide(change: Change, arrived: list[str], since: datetime, until: datetime) -> None:
-    """Write the alerts of the runs started from ``since`` up to ``until``, in place of any earlier.
-
-    File statistics keep the scan to the rows from ``since`` on.
-    """
+    """Write the alerts of the runs started from ``since`` up to ``until``, in place of any earlier."""
     base, started = change.base, F.col("started_at")
-    signs = base.scan(SIGNS, base.layout.folders(SIGNS) + arrived)
+    days = range(base.boundaries.number_of(since), base.boundaries.numbers.stop)
+    signs = base.scan(SIGNS, base.layout.folders(SIGNS, days) + arrived)
     recent = signs.where(F.col("insert_time") >= time_literal(since))
     alerts = unfinished_runs(recent).where(started < time_literal(until))
     if since < _horizon(change):

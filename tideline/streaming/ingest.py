@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tideline.functions.names import late_name
 from tideline.operators.conform import DeclaredColumn, conform
 from tideline.operators.keys import assign_partitions
-from tideline.operators.loading import add_conformed, new_keys
+from tideline.operators.loading import new_keys, quarantined
 from tideline.operators.retention import key_time
-from tideline.session import in_parallel
 from tideline.sources.change import Change
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.streaming.batches import StreamSettings, apply_once
-from tideline.streaming.sliding_window import late_name
 
 
 def ingest_unique(
@@ -34,9 +33,9 @@ def ingest_unique(
     """
 
     def store(change: Change, batch: DataFrame) -> None:
-        conformed = conform(batch, columns)
-        fresh = new_keys(change, table, conformed.rows, keys, order)
-        add_conformed(change, table, conformed._replace(rows=fresh))
+        sound, rejects = conform(batch, columns)
+        fresh = new_keys(change, table, sound, keys, order)
+        change.add_all({table: fresh, **quarantined(change, table, rejects)})
 
     return apply_once(stream, family, settings, store)
 
@@ -68,14 +67,11 @@ def divert_late_rows(
         )
 
     def store(change: Change, batch: DataFrame) -> None:
-        conformed = conform(batch, columns)
-        rows = judged(change, conformed.rows)
+        sound, rejects = conform(batch, columns)
+        rows = judged(change, sound)
         is_late = F.coalesce(key_time("hi", change.base.boundaries) < F.col("cutoff"), F.lit(False))
-        writes = [
-            lambda: add_conformed(change, table, conformed._replace(rows=rows.where(~is_late))),
-            lambda: change.add(late_name(table), rows.where(is_late)),
-        ]
-        in_parallel(family.spark, lambda write: write(), writes)
+        divided = {table: rows.where(~is_late), late_name(table): rows.where(is_late)}
+        change.add_all(divided | quarantined(change, table, rejects))
 
     with Change(family) as setup:
         schema = judged(setup, conform(stream, columns).rows).schema

@@ -33,7 +33,7 @@ def replay(
     folder = open_folder(spark, path)
     waiting, inbox = folder.claim("waiting-"), folder.claim("inbox-")
     placed = delivery_times(rows, arrival, deliveries).place(rows, arrival)
-    placed.write.parquet(folder.uri_of(waiting), partitionBy=PARTITION)
+    folder.write_rows(placed, waiting, [PARTITION])
 
     settings = StreamSettings(folder.uri_of(folder.claim("progress-")))
     written = folder.claim_children(waiting, f"{PARTITION}=")

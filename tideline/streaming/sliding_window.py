@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tideline.functions.names import late_name
 from tideline.jobs.maintenance import maintain
 from tideline.operators.retention import is_expired, key_time
 from tideline.plans.policy import Policy
-from tideline.session import in_parallel
 from tideline.sources.archive import Archive
 from tideline.sources.audit_log import AuditLog
 from tideline.sources.change import Change
@@ -19,11 +19,6 @@ from tideline.sources.layout import Layout, Table
 from tideline.streaming.batches import StreamSettings, apply_once
 
 
-def late_name(table: str) -> str:
-    """The side table for rows that arrive after their partition has expired."""
-    return f"{table}_late"
-
-
 def _clock_mark(table: str) -> str:
     return f"clock/{table}"
 
@@ -76,7 +71,6 @@ def maintain_stream(
         cutoff = policy.cutoff(clock) if clock else datetime.min
         is_late = is_expired(stored.key, change.base.boundaries, cutoff)
         change.ensure_table(Table(late_name(table), stored.schema))
-        writes = [(table, batch.where(~is_late)), (late_name(table), batch.where(is_late))]
-        in_parallel(family.spark, lambda write: change.add(*write), writes)
+        change.add_all({table: batch.where(~is_late), late_name(table): batch.where(is_late)})
 
     return apply_once(stream, family, settings, store, prepare=slide)
