@@ -85,11 +85,11 @@ def decode_key(column: str) -> Column:
         f"WHEN {key} < {10**width} THEN {key} * {_scale(width)} + {EARLIEST_KEY % _scale(width)}"
         for width in KEY_WIDTHS[:-1]
     )
-    full = f"(CASE {widenings} ELSE {key} END)"
+    full = f"(CASE WHEN {key} < 0 THEN 0 {widenings} ELSE {key} END)"
     fields = [f"{full} div {10**8}", *(f"{full} div {10**place} % 100" for place in (6, 4, 2, 0))]
     moment = f"try_make_timestamp_ntz({', '.join(f'int({field})' for field in fields)}, 0)"
     # A key of any other width comes out with more or fewer than twelve digits.
-    return F.expr(f"IF({key} > 0 AND {full} BETWEEN {EARLIEST_KEY} AND {LATEST_KEY}, {moment}, NULL)")
+    return F.expr(f"IF({full} BETWEEN {EARLIEST_KEY} AND {LATEST_KEY}, {moment}, NULL)")
 
 
 def encode_key(moment: Column, width: Column | int) -> Column:

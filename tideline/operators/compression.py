@@ -37,11 +37,12 @@ TRIAL = "partition_number int, codec string, row_count long, rows_using long, by
 class CompressionGoals:
     """When a rewrite pays: it saves this share of the bytes, and slows reads by no more than that.
 
-    A read costs the transfer of the bytes at ``bytes_per_second``, plus the time to decode them.
+    A read costs opening the partition, transferring its bytes and decoding them.
     """
 
     min_saving: float = 0.1
     max_slowdown: float = 1.1
+    seconds_to_open: float = 0.005
     bytes_per_second: int = 50 * MB
 
 
@@ -102,7 +103,8 @@ def choose_codecs(measured: DataFrame, goals: CompressionGoals = CompressionGoal
     """
     by_codec, by_partition = Window.partitionBy("codec"), Window.partitionBy("partition_number")
     seconds_per_row = F.sum("seconds").over(by_codec) / F.sum("row_count").over(by_codec)
-    cost = F.col("bytes") / goals.bytes_per_second + F.col("row_count") * seconds_per_row
+    transfer = goals.seconds_to_open + F.col("bytes") / goals.bytes_per_second
+    cost = transfer + F.col("row_count") * seconds_per_row
     options = measured.withColumn("cost", cost).selectExpr("*", "struct(bytes, codec, cost) AS new")
     gains = (
         f"new.bytes <= old.bytes * (1 - {goals.min_saving}) "

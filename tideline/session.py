@@ -27,9 +27,12 @@ LOCAL_TUNING = {
 }
 
 
-def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: dict[str, str] | None = None, memory: str = "8g"
+) -> SparkSession:
     """A session for one machine. On a cluster, pass in the session of ``spark-submit``."""
     defaults = {
+        "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -25,6 +25,7 @@ class AuditLog:
 
     Steps that one Spark job takes together are appended as one small file, without a job of its
     own. Ids are the clock's nanoseconds, so that runs need not agree on a counter. Times are UTC.
+    A table's schema is its family, and so goes by the function's name.
     """
 
     _next_id = 0
@@ -62,6 +63,7 @@ class AuditLog:
                 "step_name": step.name,
                 "db_name": db_name,
                 "function_name": function_name,
+                "schema_name": step.table and function_name,
                 "table_name": step.table,
                 "partition_number": step.partition,
                 "boundary_time": step.boundary,
