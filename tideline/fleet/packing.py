@@ -10,9 +10,11 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
 from tideline.fleet.tail import with_sizes
 from tideline.functions.periods import time_literal
@@ -21,11 +23,15 @@ from tideline.sources.catalog import Catalog
 
 BLOCK_SLOTS = 4096
 
-RANGE = "first_partition int, last_partition int, partition_count bigint, page_count bigint"
+# A block's pages, and its exits: if the range that comes into the block overflows on reaching ``reach``
+# more pages, the block ends with a range open that began at ``opened`` and holds ``filled`` pages.
+REPORT = "struct<pages: bigint, exits: array<struct<reach: bigint, opened: int, filled: bigint>>>"
 
-# If the range coming into a block overflows on reaching ``reach`` more pages, the block ends with a
-# range open that began at ``opened`` and holds ``filled`` pages.
-EXIT = "reach bigint, opened int, filled bigint"
+# The range that is open on entering a block.
+ENTRY = "function_id bigint, block bigint, opened int, filled bigint"
+
+# A block's share of each range that has slots in it.
+PIECES = "array<struct<first_partition: int, last_partition: int, slots: bigint, pages: bigint>>"
 
 
 def coalesce_small_partitions(catalog: Catalog, now: datetime, page_limit: int) -> DataFrame:
@@ -38,82 +44,79 @@ def pack_ranges(slots: DataFrame, page_limit: int, block_slots: int = BLOCK_SLOT
     """Pack (``function_id``, ``partition_number``, ``pages``). A slot over the limit stands alone."""
     block = F.floor(F.col("partition_number") / block_slots).alias("block")
     blocks = slots.groupBy("function_id", block).agg(
-        F.sort_array(F.collect_list(F.struct("partition_number", "pages"))).alias("slots"),
-        F.sum("pages").alias("pages"),
+        F.sort_array(F.collect_list(F.struct("partition_number", "pages"))).alias("slots")
     )
-    reports = blocks.select("function_id", "block", "pages", _exits(page_limit).alias("exits"))
-    entered = blocks.join(_chain(reports, page_limit), ["function_id", "block"])
+    reports = blocks.select("function_id", "block", _report(page_limit).alias("report"))
+    entered = blocks.join(_chain(reports, page_limit), ["function_id", "block"], "left")
     return (
-        entered.select("function_id", F.inline(_pieces(page_limit)))
+        entered.select("function_id", F.inline_outer(_pieces(page_limit)))
         .groupBy("function_id", "first_partition")
         .agg(
             F.expr("max(last_partition) AS last_partition"),
-            F.expr("sum(partition_count) AS partition_count"),
-            F.expr("sum(page_count) AS page_count"),
+            F.expr("sum(slots) AS partition_count"),
+            F.expr("sum(pages) AS page_count"),
         )
     )
 
 
-def _exits(limit: int) -> Column:
-    """A block's ``EXIT`` for each slot at which an incoming range can overflow."""
+def _report(limit: int) -> Column:
+    """A block's ``REPORT``."""
+    arrow_type = to_arrow_type(DataType.fromDDL(REPORT))
 
-    def exits_of(numbers: np.ndarray, pages: np.ndarray) -> list[dict]:
-        through = pages.cumsum()
-        before, places = through - pages, np.arange(len(pages))
+    def report_of(numbers: list[int], pages: list[int]) -> tuple:
+        through, places = np.cumsum(pages), np.arange(len(pages))
+        before = through - pages
+        # Where the next range starts if one starts here; doubling follows that to the last of them.
         following = np.maximum(through.searchsorted(before + limit, side="right"), places + 1)
-        last_start = np.where(following < len(pages), following, places)
+        last = np.where(following < len(pages), following, places)
         for _ in range(len(pages).bit_length()):
-            last_start = last_start[last_start]
-        reachable = (before <= limit) & ((pages > 0) | (places == 0))
-        return [
-            {"reach": through[at], "opened": numbers[last], "filled": through[-1] - before[last]}
-            for at, last in zip(places[reachable], last_start[reachable])
-        ]
+            last = last[last]
+        can_overflow = places[(before <= limit) & ((through > before) | (places == 0))]
+        exits = [(through[at], numbers[last[at]], through[-1] - before[last[at]]) for at in can_overflow]
+        return through[-1], exits
 
-    @F.pandas_udf(f"array<struct<{EXIT}>>")
-    def exits(numbers: pd.Series, pages: pd.Series) -> pd.Series:
-        return pd.Series(list(map(exits_of, numbers, pages)))
+    @F.arrow_udf(REPORT)
+    def report(numbers: pa.Array, pages: pa.Array) -> pa.Array:
+        return pa.array(map(report_of, numbers.to_pylist(), pages.to_pylist()), arrow_type)
 
-    return exits("slots.partition_number", "slots.pages")
+    return report("slots.partition_number", "slots.pages")
 
 
 def _chain(reports: DataFrame, limit: int) -> DataFrame:
-    """The range that is open on entering each block: where it ``opened``, and how ``filled``."""
+    """Every block's ``ENTRY``, from the reports of the blocks before it."""
+    arrow_type = pa.struct(to_arrow_schema(DataType.fromDDL(ENTRY)))
 
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        function = None
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
         for batch in batches:
             entries = []
-            for function_id, block, pages, exits in batch.itertuples(index=False):
-                if function_id != function:
+            for function_id, block, report in zip(*batch.to_pydict().values()):
+                if function_id != current:
                     # A function starts as if behind an overfull range.
-                    function, opened, filled = function_id, 0, limit + 1
+                    current, opened, filled = function_id, 0, limit + 1
                 entries.append((function_id, block, opened, filled))
-                way = next((each for each in exits if filled + each["reach"] > limit), None)
-                opened, filled = (way["opened"], way["filled"]) if way else (opened, filled + pages)
-            yield pd.DataFrame(entries, columns=["function_id", "block", "opened", "filled"])
+                way = next((each for each in report["exits"] if filled + each["reach"] > limit), None)
+                opened, filled = (way["opened"], way["filled"]) if way else (opened, filled + report["pages"])
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, arrow_type))
 
     in_order = reports.repartition("function_id").sortWithinPartitions("function_id", "block")
-    return in_order.mapInPandas(chain, "function_id bigint, block bigint, opened int, filled bigint")
+    return in_order.mapInArrow(chain, ENTRY)
 
 
 def _pieces(limit: int) -> Column:
-    """A block's share of each ``RANGE`` that has slots in it."""
+    """A block's ``PIECES``, given its ``ENTRY``."""
+    arrow_type = to_arrow_type(DataType.fromDDL(PIECES))
 
-    def pieces_of(numbers: np.ndarray, pages: np.ndarray, opened: int, filled: int) -> list[dict]:
+    def pieces_of(numbers: list[int], pages: list[int], opened: int, filled: int) -> list[tuple]:
         pieces = {}
-        for number, size in zip(numbers.tolist(), pages.tolist()):
+        for number, size in zip(numbers, pages):
             opened, filled = (opened, filled + size) if filled + size <= limit else (number, size)
-            piece = pieces.setdefault(
-                opened, {"first_partition": opened, "partition_count": 0, "page_count": 0}
-            )
-            piece["last_partition"] = number
-            piece["partition_count"] += 1
-            piece["page_count"] += size
-        return list(pieces.values())
-
-    @F.pandas_udf(f"array<struct<{RANGE}>>")
-    def pieces(numbers: pd.Series, pages: pd.Series, opened: pd.Series, filled: pd.Series) -> pd.Series:
-        return pd.Series(list(map(pieces_of, numbers, pages, opened, filled)))
+            _, count, total = pieces.get(opened, (None, 0, 0))
+            pieces[opened] = number, count + 1, total + size
+        return [(first, *piece) for first, piece in pieces.items()]
+
+    @F.arrow_udf(PIECES)
+    def pieces(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(pieces_of, *(column.to_pylist() for column in columns)), arrow_type)
 
     return pieces("slots.partition_number", "slots.pages", "opened", "filled")

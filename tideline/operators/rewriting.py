@@ -16,7 +16,7 @@ MB = 2**20
 SMALL_FILE_BYTES = 64 * MB
 
 # Compaction aims at files this many times the small-file limit, since merged files compress better.
-TARGET_FACTOR = 4
+TARGET_FACTOR = 2
 
 
 def stored_salt() -> Column:
@@ -73,7 +73,7 @@ def compact_partitions(
     """Fold files together until each of those partitions has at most one below ``small_bytes``.
 
     Folders without a small file are not rewritten. Every pass lowers the number of files, and a
-    second is needed only where the data shrank to less than a quarter.
+    second is needed only where the data shrank to less than half.
     """
     while partitions:
         partitions = _compact_once(family, table, partitions, small_bytes)

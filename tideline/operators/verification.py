@@ -3,35 +3,15 @@
 Both sides are placed rows: the table's columns and ``PARTITION``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from tideline.functions.boundaries import PARTITION
+from tideline.functions.hashing import row_hash
 from tideline.functions.names import quoted
 
 
-def row_hash(schema: StructType) -> Column:
-    """A 64-bit hash of a whole row.
-
-    Spark's hash skips nulls and refuses maps, so each column also contributes whether it is null,
-    and nested values go in as JSON, which keeps the places of the nulls inside them.
-    """
-    parts = []
-    for field in schema:
-        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
-        name = quoted(field.name)
-        value = f"to_json({name}, {_EXACT_JSON})" if is_nested else name
-        parts += [f"{name} IS NULL", value]
-    return F.expr(f"xxhash64({', '.join(parts)})")
-
-
-_EXACT_JSON = (
-    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', "
-    "'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-)
-
-
 def mismatched_partitions(original: DataFrame, copy: DataFrame, schema: StructType) -> list[int]:
     """The partitions whose row count or sum of row hashes differs. No row is shuffled.
 

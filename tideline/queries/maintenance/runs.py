@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.periods import time_literal
+from tideline.functions.boundaries import Boundaries
+from tideline.functions.periods import Unit
 from tideline.jobs.maintenance import rehearse
 from tideline.jobs.schedule import maintain_stored
 from tideline.operators.archiving import archive_census
-from tideline.operators.census import LiveTotals, family_partitions, partition_stats
+from tideline.operators.census import LiveTotals, count_rows, family_partitions, partition_stats
 from tideline.operators.groups import stack
 from tideline.operators.loading import append
 from tideline.operators.storing import store_family
@@ -18,7 +19,7 @@ from tideline.plans.steps import steps_frame
 from tideline.queries import arcade, shop
 from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME
-from tideline.sources.tables import read_table
+from tideline.sources.tables import KeyedTable, read_table
 
 QUIET_HOUR = datetime(2024, 7, 14, 3)
 ORDER_KEYS = {"orders": "o_orderkey", "lineitem": "l_orderkey"}
@@ -142,16 +143,17 @@ def maintain_daily_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Work through a week of daily runs: load the wagers that have arrived, then slide."""
     warehouse, wagers = arcade.new_warehouse(spark), read_table(spark, sf_dir, "wagers")
     family = arcade.store_play(warehouse, sf_dir, "wagers", empty=True)
-    live, waiting, reports = LiveTotals(family, "stake"), wagers, []
-    for now in (arcade.NOW - timedelta(days=back) for back in reversed(range(7))):
-        has_arrived = F.col("loaded_at") <= time_literal(now)
-        arrivals, waiting = waiting.where(has_arrived), wagers.where(~has_arrived)
-        rows_before, _ = live.read()
-        append(family, "wagers", arrivals, load_id=now.isoformat())
-        rows_after, _ = live.read()
+    run_times = Unit.DAY.series(arcade.NOW - timedelta(days=6), arcade.NOW)
+    # A run takes what has arrived up to and including its own time.
+    loads = Boundaries(now + timedelta(microseconds=1) for now in run_times)
+    arrived = count_rows([KeyedTable("wagers", wagers, "loaded_at")], loads, loads.numbers)["wagers"]
+
+    live, reports = LiveTotals(family, "stake"), []
+    for number, now in enumerate(run_times, 1):
+        append(family, "wagers", wagers.where(loads.holds("loaded_at", [number])), load_id=now.isoformat())
         run = maintain_stored(warehouse, arcade.PLAY_POLICY, now, dry_run=False)
         changes = len(run.slide.merges), len(run.slide.splits)
-        reports.append((now, rows_after - rows_before, run.rows_purged, *changes, *live.read()))
+        reports.append((now, arrived.get(number, 0), run.rows_purged, *changes, *live.read()))
     return small_frame(
         spark,
         reports,

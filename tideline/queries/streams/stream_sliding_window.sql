@@ -1,9 +1,10 @@
 WITH clock AS (
-    SELECT least(max(placed_at), max(loaded_at), TIMESTAMP '2024-07-10 12:30:00')::DATE AS today FROM wagers
+    SELECT least(max(placed_at), max(loaded_at), TIMESTAMP '2024-07-10 12:30:00')::DATE AS today
+    FROM wagers HAVING count(placed_at) > 0
 ), ends AS (
     SELECT today, (SELECT max(b) FROM play_bounds WHERE b < today - 180) AS tail_end,
         coalesce((SELECT max(b) FROM play_real_bounds WHERE b > today), today + INTERVAL 1 DAY) AS anchor
-    FROM clock
+    FROM (SELECT max(today) AS today FROM clock)
 ), slid AS (
     SELECT (row_number() OVER w)::INT AS partition_number, lag(b) OVER w AS lo, b AS hi
     FROM (

@@ -19,11 +19,12 @@ R = TypeVar("R")
 
 MAX_PARALLEL_JOBS = 8
 
-# On one machine, folders are listed faster in place than by a Spark job, and a small write that
-# fans out into many files is worth spreading over every core.
+# On one machine, folders are listed faster in place than by a Spark job, and even a small write or a
+# modestly hot partition is worth spreading over every core.
 LOCAL_TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 

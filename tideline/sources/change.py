@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tideline.errors import ConcurrentChange
 from tideline.functions.boundaries import Boundaries
+from tideline.functions.hashing import row_hash
 from tideline.functions.names import folder_safe, quoted
 from tideline.session import in_parallel
 from tideline.sources.family import Family, check_table
@@ -26,13 +27,22 @@ LOAD = "load_label"
 
 ATTEMPTS = 10
 
+# Enough buckets that few partitions share one, and few enough that Spark tracks their exact sizes.
+WRITE_BUCKETS = 1024
+
 # Decides which task writes which rows, in what order. Its input carries ``RANGE_START``.
 Arrangement = Callable[[DataFrame], DataFrame]
 
 
 def rebalanced(rows: DataFrame) -> DataFrame:
-    """Gather each partition's rows. Adaptive execution splits a hot partition over many tasks."""
-    return rows.hint("rebalance", RANGE_START)
+    """Gather each partition's rows, but never a hot partition's into one task.
+
+    Adaptive execution joins small buckets and splits large ones by their real size. Without it, a
+    range shuffle on a hash of the row does the splitting, at the price of a pass for sampling.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", WRITE_BUCKETS, RANGE_START)
+    return rows.repartitionByRange(RANGE_START, row_hash(rows.schema))
 
 
 def unshuffled(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators.census import partition_stats
 from tideline.session import setting
-from tideline.sources.change import Change
+from tideline.sources.change import Change, unshuffled
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.sources.tables import KeyedTable
@@ -38,7 +38,7 @@ def count_stream(
 
     def store(change: Change, batch: DataFrame) -> None:
         change.drop(counters, change.base.layout.folders(counters))
-        change.add(counters, batch)
+        change.add(counters, batch, unshuffled)
 
     with setting(family.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
         return apply_once(totals, family, settings, store, output_mode="complete")

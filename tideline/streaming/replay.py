@@ -32,12 +32,13 @@ def replay(
     spark = rows.sparkSession
     folder = open_folder(spark, path)
     waiting, inbox = folder.claim("waiting-"), folder.claim("inbox-")
-    placed = delivery_times(rows, arrival, deliveries).place(rows, arrival)
-    folder.write_rows(placed, waiting, [PARTITION])
+    times = delivery_times(rows, arrival, deliveries)
+    folder.write_rows(times.place(rows, arrival), waiting, [PARTITION])
 
     settings = StreamSettings(folder.uri_of(folder.claim("progress-")))
+    stream = spark.readStream.schema(rows.schema).parquet(folder.uri_of(f"{inbox}/*"))
     written = folder.claim_children(waiting, f"{PARTITION}=")
-    for number, delivery in sorted((int(name.rpartition("=")[2]), name) for name in written):
-        folder.publish(delivery, f"{inbox}/{number}")
-        stream = spark.readStream.schema(rows.schema).parquet(folder.uri_of(f"{inbox}/*"))
+    for number in times.numbers:
+        if (delivery := f"{waiting}/{PARTITION}={number}") in written:
+            folder.publish(delivery, f"{inbox}/{number}")
         start(stream, settings).awaitTermination()
