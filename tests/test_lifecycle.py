@@ -12,7 +12,7 @@ from tideline.functions.periods import time_literal
 from tideline.operators import reshaping
 from tideline.operators.reshaping import merge_boundaries, replace_boundaries, split_boundaries
 from tideline.operators.switching import create_staging, switch_in, switch_out, truncate_partitions
-from tideline.sources.change import Change
+from tideline.sources.change import changing
 from tideline.sources.layout import RANGE_START
 
 
@@ -57,7 +57,7 @@ def test_a_reused_staging_table_must_exist_and_fit_and_is_emptied_first(warehous
     switch_out(family, "bets", [1], anew=True)
     assert bag(family.read(switch_out(family, "bets", [2]))) == bag(ROWS["bets"][1:3])
 
-    with Change(family) as change:
+    with changing(family) as change:
         drifted = StructType.fromDDL(BETS.replace("bigint", "int"))
         change.create_table(replace(change.base.layout.table("bets_Empty"), schema=drifted))
     for switch in (switch_out, switch_in):
@@ -81,7 +81,7 @@ def test_an_occupied_partition_refuses_a_switch(spark, warehouse):
 def test_misfiled_rows_are_not_switched_in(spark, warehouse):
     family = store(warehouse)
     staging = create_staging(family, "bets")
-    with Change(family) as change:
+    with changing(family) as change:
         rows = bets(spark, [(20, day(9), "")])
         change.add(staging, rows, lambda filed: filed.withColumn(RANGE_START, time_literal(day(6))))
     with pytest.raises(ConstraintViolated):

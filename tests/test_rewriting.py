@@ -10,7 +10,7 @@ from tideline.errors import VerificationFailed
 from tideline.operators import profiling
 from tideline.operators.compression import CompressionGoals, recompress
 from tideline.operators.rewriting import cluster_partitions, compact_partitions, rewrite
-from tideline.sources.change import Change
+from tideline.sources.change import changing
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def test_a_clustered_partitions_files_continue_each_others_order(large):
 
 
 def test_compaction_leaves_at_most_one_small_file(spark, large):
-    with Change(large) as change:
+    with changing(large) as change:
         change.add_loads("t", change.base.placed("t", [1]), F.expr("pmod(hash(v), 40)"))
         change.drop("t", change.base.layout.folders("t", [1]))
     before, limit = bag(large.read("t")), 30_000
@@ -62,7 +62,7 @@ def test_compaction_leaves_at_most_one_small_file(spark, large):
 def test_a_damaged_rewrite_replaces_nothing(warehouse, damage):
     family = store(warehouse)
     before = family.layout(), files_under(family.path)
-    with pytest.raises(VerificationFailed, match=r"\[2\]"), Change(family) as change:
+    with pytest.raises(VerificationFailed, match=r"\[2\]"), changing(family) as change:
         rewrite(change, "bets", change.base.layout.folders("bets"), damage)
     assert (family.layout(), files_under(family.path)) == before
 
@@ -93,7 +93,7 @@ LAYOUTS = {
 def test_the_layout_is_measured_on_the_files(spark, warehouse, monkeypatch, files, is_sorted, overlapping):
     monkeypatch.setattr(profiling, "BLOCK_ROWS", 2)
     family = store(warehouse, {"bets": []}, Boundaries())
-    with Change(family) as change:
+    with changing(family) as change:
         for days in files:
             change.add("bets", bets(spark, [(0, n and day(n), "") for n in days]), lambda rows: rows.coalesce(1))
     keys = [number for days in files for number in days]

@@ -14,7 +14,7 @@ from tideline.operators.reshaping import merge_boundaries, split_boundaries
 from tideline.operators.storing import rekey
 from tideline.operators.switching import truncate_partitions
 from tideline.session import in_parallel, setting, small_frame
-from tideline.sources.change import Change
+from tideline.sources.change import changing
 from tideline.sources.layout import Table
 
 
@@ -46,9 +46,10 @@ def test_names_cannot_lead_out_of_the_warehouse(warehouse):
     assert warehouse.family_path("..", "a/b") == f"{warehouse.families_path}/%2E./a%2Fb"
 
 
-def test_a_hot_partition_is_written_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("name, value", [("advisoryPartitionSizeInBytes", "100k"), ("enabled", "false")])
+def test_a_hot_partition_is_written_by_many_tasks(spark, tmp_path, name, value):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 50) AS k", "md5(string(id)) AS v")
-    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
+    with setting(spark, f"spark.sql.adaptive.{name}", value), setting(spark, "spark.sql.shuffle.partitions", 16):
         family = store_family(str(tmp_path), Boundaries(range(1, 50), True), [KeyedTable("t", rows, "k")])
     stored = family.snapshot()
     assert len(stored.placed("t", [1]).inputFiles()) >= 4
@@ -127,12 +128,12 @@ def test_racing_loads_all_arrive(spark, warehouse):
 
 def test_a_load_survives_a_merge_but_not_a_split_of_its_range(spark, warehouse):
     family = store(warehouse)
-    with Change(family) as change:
+    with changing(family) as change:
         change.add("bets", bets(spark, [(20, day(2), "merged")]))
         merge_boundaries(family, [day(1), day(2)])
     assert family.snapshot().placed("bets", [1]).where("id = 20").count() == 1
 
-    with pytest.raises(ConcurrentChange), Change(family) as change:
+    with pytest.raises(ConcurrentChange), changing(family) as change:
         change.add("bets", bets(spark, [(21, day(20), "cut off")]))
         split_boundaries(family, [day(15)])
     assert family.read("bets").where("id = 21").count() == 0
@@ -141,7 +142,7 @@ def test_a_load_survives_a_merge_but_not_a_split_of_its_range(spark, warehouse):
 
 def test_a_rewrite_cannot_bring_back_purged_rows(warehouse):
     family = store(warehouse)
-    with pytest.raises(ConcurrentChange), Change(family) as change:
+    with pytest.raises(ConcurrentChange), changing(family) as change:
         truncate_partitions(family, [2])
         change.add("bets", change.base.placed("bets", [2]))
         change.drop("bets", change.base.layout.folders("bets", [2]))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from tests.support import NOW, POLICY, bag, column, day, store, table_of
+from tests.support import NOW, POLICY, ROWS, bag, bets, column, day, store, table_of
 from tideline import Boundaries, Family
 from tideline.operators.conform import DeclaredColumn, declared_schema
 from tideline.plans.slide import Slide
@@ -15,9 +15,10 @@ from tideline.session import small_frame
 from tideline.sources.change import Change
 from tideline.sources.layout import Table
 from tideline.streaming.alerts import RunWatch
-from tideline.streaming.batches import StreamSettings
+from tideline.streaming.batches import StreamSettings, apply_once
 from tideline.streaming.counters import count_stream
 from tideline.streaming.ingest import divert_late_rows, ingest_unique
+from tideline.streaming.replay import replay
 from tideline.streaming.sliding_window import maintain_stream, stream_clock
 
 MESSAGES = "id bigint, at string, note string, arrived timestamp_ntz"
@@ -33,7 +34,7 @@ COLUMNS = [
 def deliver(spark, tmp_path, monkeypatch):
     """Hand a job one batch twice: it dies right after committing it, and Spark then repeats it."""
     inbox, numbers = tmp_path / "inbox", count()
-    settings, commit = StreamSettings(str(tmp_path / "progress")), Change._commit
+    settings, commit = StreamSettings(str(tmp_path / "progress")), Change.commit
 
     def commit_and_die(change):
         commit(change)
@@ -44,7 +45,7 @@ def deliver(spark, tmp_path, monkeypatch):
         rows.coalesce(1).write.parquet(str(inbox / str(next(numbers))))
         stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
         with monkeypatch.context() as dying, pytest.raises(StreamingQueryException, match="killed"):
-            dying.setattr(Change, "_commit", commit_and_die)
+            dying.setattr(Change, "commit", commit_and_die)
             job(stream, settings).awaitTermination()
         job(stream, settings).awaitTermination()
 
@@ -100,6 +101,17 @@ def test_a_message_is_late_only_if_its_whole_partition_had_expired(spark, tmp_pa
     assert sorted(column(family.read("bets"), "id")) == [1, 3]
 
 
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_repeat(spark, warehouse, tmp_path):
+    family = store(warehouse, {"bets": []})
+
+    def job(stream, settings):
+        return apply_once(stream, family, settings, lambda change, batch: change.add("bets", batch))
+
+    for rows in ROWS.values():
+        replay(bets(spark, rows), "at", str(tmp_path), job, deliveries=2)
+    assert bag(family.read("bets")) == bag(ROWS["bets"] + ROWS["visits"])
+
+
 def test_counters_are_current_after_each_batch(spark, warehouse, deliver):
     family = store(warehouse, {"bets": []})
     job = partial(count_stream, family=family, counters="counters", key="at")

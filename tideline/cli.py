@@ -17,6 +17,7 @@ from tideline.operators.storing import first_boundaries, store_family
 from tideline.plans.policy import Policy
 from tideline.plans.steps import steps_frame
 from tideline.queries.index import all_queries
+from tideline.session import tune_if_local
 from tideline.sources.tables import SCHEMAS, KeyedTable
 from tideline.sources.warehouse import Warehouse
 
@@ -93,7 +94,9 @@ def query(args: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tideline").getOrCreate()
+    spark = SparkSession.builder.appName("tideline").getOrCreate()
+    tune_if_local(spark)
+    return spark
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:

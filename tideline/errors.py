@@ -43,16 +43,17 @@ class VerificationFailed(TidelineError):
 
 
 class ExportFailed(TidelineError):
-    """A partition could not be archived. The table's older partitions were."""
+    """A partition could not be archived. ``archived`` lists the older ones that were."""
 
     number = 70006
 
-    def __init__(self, table: str, partition: int, boundary: object, cause: BaseException):
+    def __init__(self, table: str, partition: int, boundary: object, cause: Exception, archived: list[int]):
         super().__init__(
             f"export of {table} failed at partition {partition}, boundary {boundary}: {cause}"
         )
         self.table = table
         self.partition = partition
+        self.archived = archived
 
 
 class ArchiveConflict(TidelineError):

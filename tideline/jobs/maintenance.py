@@ -41,16 +41,16 @@ def maintain(
         raise InvalidSetup("a real run needs an audit log")
 
     journal = Journal(log, policy.db_name, policy.function_name)
-    with journal.taking(Step(StepName.START)):
-        settle_staging(family)
-        snapshot = family.snapshot()
-        run = _plan(snapshot, policy, now, archive)
-    work, slide, released = Work(run, snapshot, journal, archive, should_stop), run.slide, []
+    with family.data.held():
+        with journal.taking(Step(StepName.START)):
+            settle_staging(family)
+            snapshot = family.snapshot()
+            run = _plan(snapshot, policy, now, archive)
+        work = Work(run, snapshot, journal, archive, should_stop)
+        purge = purge_via_staging if policy.via_staging else purge_in_place
+        purge(work)
 
-    if policy.via_staging:
-        purge_via_staging(work)
-    else:
-        purge_in_place(work)
+    slide, released = run.slide, []
     if slide.merges:
         with work.taking(StepName.MERGE):
             merge_boundaries(family, slide.merges)

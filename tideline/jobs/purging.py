@@ -3,39 +3,29 @@
 Either way, a partition under an archiving policy goes only once an archive holds all its rows.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection
 
 from tideline.errors import ArchiveConflict, ExportFailed
 from tideline.functions.names import staging_name
 from tideline.jobs.run import Work
 from tideline.operators.archiving import secure_partitions
 from tideline.operators.switching import STAGED_MARK, stage
-from tideline.plans.steps import ARCHIVE_STEPS, Step, StepName
+from tideline.plans.steps import ARCHIVE_STEPS, PURGE_STEPS, Step, StepName
 from tideline.session import in_parallel
-from tideline.sources.change import Change, retried
-from tideline.sources.family import Family
+from tideline.sources.change import changing, retried
+from tideline.sources.family import Family, Snapshot
 
 
 def purge_in_place(work: Work) -> None:
     """Archive all tables' expired partitions if the policy says so, then empty them."""
-    snapshot, expired = work.snapshot, work.run.slide.expired
-    tables, conflicts = snapshot.layout.members, []
-
-    def export(table: str) -> None:
-        work.safe_point(StepName.ARCHIVE, table)
-        lacking = secure_partitions(snapshot, table, expired, work.archive)
-        conflicts.extend((table, number) for number in lacking)
-
-    if work.run.slide.policy.archive:
-        with work.taking(*ARCHIVE_STEPS):
-            in_parallel(snapshot.family.spark, export, tables)
-    purges = _without(work.run.steps_named(StepName.TRUNCATE_PARTITION), conflicts)
-    for table in tables:
+    exports = _Exports(work)
+    exports.write(work.snapshot)
+    for table in work.snapshot.layout.members:
         work.safe_point(StepName.TRUNCATE_PARTITION, table)
-        steps = [step for step in purges if step.table == table]
-        with work.journal.taking(*steps), Change(snapshot.family) as change:
-            change.drop(table, snapshot.layout.folders(table, [step.partition for step in steps]))
-    _fail_on(conflicts, work)
+        steps = [step for step in exports.safe_purges() if step.table == table]
+        with work.journal.taking(*steps), changing(work.snapshot.family) as change:
+            change.drop(table, work.folders_of(steps))
+    exports.fail_on_conflicts()
 
 
 def purge_via_staging(work: Work) -> None:
@@ -43,72 +33,78 @@ def purge_via_staging(work: Work) -> None:
 
     Whatever could not be archived is switched back, also when the export fails or is stopped.
     """
-    family, layout = work.snapshot.family, work.snapshot.layout
-    policy, expired = work.run.slide.policy, work.run.slide.expired
-    with work.taking(StepName.SWITCH), Change(family) as change:
+    family, layout, slide = work.snapshot.family, work.snapshot.layout, work.run.slide
+    with work.taking(StepName.SWITCH), changing(family) as change:
         for table in layout.members:
-            stage(change, table, layout.folders(table, expired), policy.create_staging)
-        change.mark(STAGED_MARK, {"created": policy.create_staging})
-
-    staged, conflicts = family.snapshot(), []
-    exports = work.run.steps_named(*ARCHIVE_STEPS)
-    unsafe = {(step.table, step.partition) for step in exports}
-
-    def export(table: str) -> None:
-        work.safe_point(StepName.ARCHIVE, table)
-        try:
-            lacking = secure_partitions(staged, table, expired, work.archive, staging_name(table))
-        except ExportFailed as failure:
-            unsafe.difference_update(
-                (table, step.partition)
-                for step in work.run.steps_named(StepName.ARCHIVE, StepName.ARCHIVE_EMPTY)
-                if step.table == table and step.partition < failure.partition
-            )
-            raise
-        conflicts.extend((table, number) for number in lacking)
-        unsafe.difference_update((table, number) for number in expired if number not in lacking)
+            stage(change, table, layout.folders(table, slide.expired), slide.policy.create_staging)
+        change.mark(STAGED_MARK, {"tables": layout.members, "created": slide.policy.create_staging})
 
+    exports = _Exports(work)
     try:
-        if policy.archive:
-            with work.journal.taking(*exports):
-                in_parallel(family.spark, export, layout.members)
+        exports.write(family.snapshot(), from_staging=True)
     finally:
-        discards = _without(work.run.steps_named(StepName.TRUNCATE), unsafe)
-        with work.journal.taking(*discards):
-            settle_staging(family, discards)
-    _fail_on(conflicts, work)
+        steps = exports.safe_purges()
+        with work.journal.taking(*steps):
+            settle_staging(family, discard=work.folders_of(steps))
+    exports.fail_on_conflicts()
 
 
 @retried
-def settle_staging(family: Family, discards: Sequence[Step] = ()) -> None:
-    """End a purge by way of staging: discard those partitions and switch all others back.
+def settle_staging(family: Family, discard: Collection[str] = ()) -> None:
+    """End a purge by way of staging: discard those folders and switch all others back.
 
     Every run starts with this, in case an earlier one was killed with rows in staging.
     """
-    with Change(family) as change:
+    with changing(family) as change:
         layout = change.base.layout
-        if STAGED_MARK not in layout.marks:
+        if (purge := layout.marks.get(STAGED_MARK)) is None:
             return
-        for table in layout.members:
+        for table in purge["tables"]:
             staging = staging_name(table)
-            if staging not in layout.tables:
-                continue
-            done = {step.partition for step in discards if step.table == table}
-            change.drop(staging, layout.folders(staging, done))
-            change.move(staging, table, layout.folders(staging, {*layout.partitions(staging)} - done))
-            if layout.marks[STAGED_MARK]["created"]:
+            change.drop(staging, layout.folders(staging))
+            change.attach(table, (folder for folder in layout.folders(staging) if folder not in discard))
+            if purge["created"]:
                 change.drop_table(staging)
         change.mark(STAGED_MARK, None)
 
 
-def _without(steps: list[Step], partitions: Iterable[tuple[str, int]]) -> list[Step]:
-    excluded = set(partitions)
-    return [step for step in steps if (step.table, step.partition) not in excluded]
+class _Exports:
+    """A run's exports. Whether they finish or fail, it is known which partitions may be purged."""
 
+    def __init__(self, work: Work):
+        self._work = work
+        self._unsecured = {step.place: step for step in work.run.steps_named(*ARCHIVE_STEPS)}
 
-def _fail_on(conflicts: list[tuple[str, int]], work: Work) -> None:
-    if conflicts:
-        error = ArchiveConflict(sorted(conflicts))
-        exports = work.run.steps_named(*ARCHIVE_STEPS)
-        work.journal.record(*(it for it in exports if (it.table, it.partition) in conflicts), error=error)
-        raise error
+    def write(self, snapshot: Snapshot, from_staging: bool = False) -> None:
+        def export(table: str) -> None:
+            self._export(snapshot, table, staging_name(table) if from_staging else table)
+
+        if self._unsecured:
+            with self._work.taking(*ARCHIVE_STEPS):
+                in_parallel(snapshot.family.spark, export, self._work.snapshot.layout.members)
+
+    def safe_purges(self) -> list[Step]:
+        return [step for step in self._work.run.steps_named(*PURGE_STEPS) if step.place not in self._unsecured]
+
+    def fail_on_conflicts(self) -> None:
+        """After the exports, what is still unsecured has an older archive that lacks some of its rows."""
+        if self._unsecured:
+            error = ArchiveConflict(sorted(self._unsecured))
+            self._work.journal.record(*self._unsecured.values(), error=error)
+            raise error
+
+    def _export(self, snapshot: Snapshot, table: str, source: str) -> None:
+        work = self._work
+        steps = [step for step in work.run.steps_named(*ARCHIVE_STEPS) if step.table == table]
+        work.safe_point(StepName.ARCHIVE, table)
+        try:
+            lacking = secure_partitions(snapshot, table, work.run.slide.expired, work.archive, source)
+        except ExportFailed as failure:
+            for step in steps:
+                is_moot = step.name is StepName.ARCHIVE_EMPTY and step.partition < failure.partition
+                if is_moot or step.partition in failure.archived:
+                    del self._unsecured[step.place]
+            raise
+        for step in steps:
+            if step.partition not in lacking:
+                del self._unsecured[step.place]

@@ -12,7 +12,7 @@ from tideline.functions.periods import time_literal
 from tideline.operators.groups import number_rows
 from tideline.operators.unique_keys import keep_first, require_unique
 from tideline.sources.catalog import FUNCTION_NAME, lower_names
-from tideline.sources.change import Change, retried
+from tideline.sources.change import changing, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.sources.tables import SCHEMAS
@@ -51,7 +51,7 @@ class PolicyRegistry:
         store = Family.create(warehouse.spark, warehouse.control_path, Boundaries(), [table])
         warehouse.log.create()
         if policies is not None:
-            with Change(store) as change:
+            with changing(store) as change:
                 change.add(POLICIES, policies)
         return cls(warehouse)
 
@@ -66,7 +66,7 @@ class PolicyRegistry:
 
         New ids continue from the highest stored one, in ``function_id`` order.
         """
-        with Change(self._store) as change:
+        with changing(self._store) as change:
             change.rely_on(POLICIES)
             schema = change.base.layout.table(POLICIES).schema
             stored = change.base.placed(POLICIES).drop(PARTITION)

@@ -63,6 +63,14 @@ class Work:
         """Log the run's steps of those names, for the ``with`` block to take."""
         return self.journal.taking(*self.run.steps_named(*names))
 
+    def folders_of(self, steps: Sequence[Step]) -> set[str]:
+        """The counted folders of the partitions that those steps are about."""
+        return {
+            folder
+            for table in {step.table for step in steps}
+            for folder in self.snapshot.layout.folders(table, (it.partition for it in steps if it.table == table))
+        }
+
     def safe_point(self, step: StepName, table: str) -> None:
         if self.should_stop is not None and self.should_stop(step, table):
             raise RunStopped(f"stopped before {step} of {table}")

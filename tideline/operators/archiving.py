@@ -13,7 +13,7 @@ from tideline.operators.verification import compare_rows, mismatched_partitions
 from tideline.plans.steps import StepName
 from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME, Archive
-from tideline.sources.change import Change, retried
+from tideline.sources.change import changing, retried
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import Layout
 from tideline.sources.tables import KeyedTable
@@ -57,22 +57,18 @@ def write_archives(
     """
     if not partitions:
         return
-    definition, folder = layout.table(table), archive.folder
-    names, number = archive_names(layout, table, partitions), min(partitions)
+    definition, names = layout.table(table), archive_names(layout, table, partitions)
+    number, archived = min(partitions), []
     try:
-        with archive.draft() as draft:
-            folder.write_rows(placed, draft, [PARTITION])
-            written = folder.claim_children(draft, f"{PARTITION}=")
-            reader = archive.spark.read.schema(placed.schema).option("basePath", folder.uri_of(draft))
-            copy = reader.parquet(*map(folder.uri_of, written or [draft]))
+        with archive.drafts_of(placed) as (drafts, copy):
             damaged = mismatched_partitions(placed, copy, definition.schema)
-            drafts = {int(child.rpartition("=")[2]): child for child in written}
             for number in sorted({*drafts, *damaged}):
                 if number in damaged:
                     raise VerificationFailed("the copy differs from the partition")
                 archive.publish(drafts[number], names[number], definition)
+                archived.append(number)
     except Exception as error:
-        raise ExportFailed(table, number, layout.boundaries.upper(number), error) from error
+        raise ExportFailed(table, number, layout.boundaries.upper(number), error, archived) from error
 
 
 def read_archives(
@@ -138,7 +134,7 @@ def restore_archives(
 
     Nothing changes if an archive has another structure or a target partition holds rows.
     """
-    with Change(family) as change:
+    with changing(family) as change:
         layout = change.base.layout
         written = change.add(table, archive.read(layout.table(table), names).drop(ARCHIVE_NAME))
         targets = set(map(layout.partition_of, written))

@@ -8,16 +8,18 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideline.functions.boundaries import PARTITION
+from tideline.functions.names import quoted
 from tideline.operators.rewriting import MB, rewrite
 from tideline.session import small_frame
-from tideline.sources.change import Change, retried, unshuffled
-from tideline.sources.family import FILE, Family, Snapshot
+from tideline.sources.change import changing, retried, unshuffled
+from tideline.sources.family import Family, Snapshot
+from tideline.sources.layout import FILE
 
 # Each codec's name in Spark, its name and level in Arrow, and its mark in the names of files.
 CODECS = {
@@ -54,22 +56,22 @@ def measure_codecs(
     Every row is measured, in memory, by the task that reads it; nothing is shuffled or written.
     ``rows_using`` counts the rows that are stored with that codec now.
     """
-    rows = snapshot.scan(table, snapshot.layout.folders(table, partitions), positions=True)
-    files, columns = rows.inputFiles(), snapshot.layout.table(table).schema.names
-    tried = {
-        codec: settings
-        for codec, settings in CODECS.items()
-        if codec in codecs or any(file.endswith(settings[2]) for file in files)
-    }
-    in_use = F.coalesce(*(F.when(F.col(FILE).endswith(mark), codec) for codec, (*_, mark) in tried.items()))
+    folders, columns = snapshot.layout.folders(table, partitions), snapshot.layout.table(table).schema.names
+    in_use = [codec for (codec,) in snapshot.files(folders).select(_codec_of("path")).distinct().collect()]
+    tried = {codec: settings for codec, settings in CODECS.items() if codec in (*codecs, *in_use)}
     return (
-        rows.select(PARTITION, in_use.alias("_codec"), *columns)
+        snapshot.scan(table, folders, positions=True)
+        .select(PARTITION, _codec_of(FILE).alias("_codec"), *map(quoted, columns))
         .mapInArrow(_trials(tried), TRIAL)
         .groupBy("partition_number", "codec")
         .agg(*(F.sum(name).alias(name) for name in ("row_count", "rows_using", "bytes", "seconds")))
     )
 
 
+def _codec_of(path: str) -> Column:
+    return F.coalesce(*(F.when(F.col(path).endswith(mark), codec) for codec, (*_, mark) in CODECS.items()))
+
+
 def _trials(codecs: dict[str, tuple]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that turns batches of (partition, present codec, the table's columns) into ``TRIAL`` rows."""
     schema = to_arrow_schema(StructType.fromDDL(TRIAL))
@@ -134,7 +136,7 @@ def recompress(
     goals: CompressionGoals = CompressionGoals(),
 ) -> DataFrame:
     """Rewrite those of the partitions that gain from another codec, and return all choices."""
-    with Change(family) as change:
+    with changing(family) as change:
         base = change.base
         chosen = choose_codecs(measure_codecs(base, table, partitions), goals)
         choices = chosen.collect()

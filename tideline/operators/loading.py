@@ -16,7 +16,7 @@ from tideline.functions.names import quarantine_name
 from tideline.operators.groups import lookup
 from tideline.operators.unique_keys import keep_first, keep_last
 from tideline.session import materialize
-from tideline.sources.change import Change, retried
+from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import Layout, Table
 
@@ -50,7 +50,7 @@ def append(
     family: Family, table: str, rows: DataFrame, rejects: DataFrame | None = None, load_id: str | None = None
 ) -> list[str]:
     """Append rows, without rewriting stored ones, and quarantine ``rejects``; return the rows' folders."""
-    with Change(family) as change:
+    with changing(family) as change:
         if not _begin_load(change, table, load_id):
             return []
         return change.add_all({table: rows, **quarantined(change, table, rejects)})[table]
@@ -100,7 +100,7 @@ def upsert(
 
     @retried
     def merge() -> Upserted:
-        with Change(family) as change:
+        with changing(family) as change:
             if not _begin_load(change, table, load_id):
                 return Upserted({}, latest.where(F.lit(False)))
             change.rely_on(table)

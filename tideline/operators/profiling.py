@@ -13,7 +13,8 @@ from tideline.operators.groups import lookup, stack
 from tideline.operators.rewriting import MB
 from tideline.plans.policy import HEADROOM_MB
 from tideline.sources.catalog import Catalog
-from tideline.sources.family import FILE, ROW_INDEX, Snapshot
+from tideline.sources.family import Snapshot
+from tideline.sources.layout import FILE, ROW_INDEX
 
 DECLARATION = ["data_type", "max_length", "num_precision", "num_scale", "is_nullable"]
 
@@ -64,13 +65,14 @@ def profile_columns(
 
 def stored_order(snapshot: Snapshot, table: str, partitions: Sequence[int]) -> DataFrame:
     """The placed rows with ``row_pos``: their place, from 1, through their partition's files."""
-    rows = snapshot.scan(table, snapshot.layout.folders(table, partitions), positions=True)
+    folders = snapshot.layout.folders(table, partitions)
+    rows = snapshot.scan(table, folders, positions=True)
     # Task numbers in file names outgrow their padding, so shorter names come first.
     by_name = Window.partitionBy(PARTITION).orderBy(F.length(FILE), FILE)
     files = rows.groupBy(PARTITION, FILE).count()
     first_pos = F.sum("count").over(by_name) - F.col("count") + 1
     offsets = files.select(PARTITION, FILE, first_pos.alias("row_pos"))
-    if len(rows.inputFiles()) <= MAX_BROADCAST_FILES:
+    if snapshot.files(folders).count() <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     located = lookup(rows, offsets, [PARTITION, FILE])
     return located.withColumn("row_pos", F.col("row_pos") + F.col(ROW_INDEX))

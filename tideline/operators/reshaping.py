@@ -13,7 +13,7 @@ from tideline.errors import ConcurrentChange
 from tideline.functions.boundaries import Boundaries, Boundary
 from tideline.operators.rewriting import rewrite
 from tideline.session import in_parallel
-from tideline.sources.change import ATTEMPTS, Change, retried
+from tideline.sources.change import ATTEMPTS, Change, changing, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import RANGE_START
 
@@ -74,7 +74,7 @@ class _Reshaping:
     @retried
     def prepare(self, table: str) -> int:
         """Rewrite the table's folders that a new boundary cuts; return the rows beyond it."""
-        with Change(self.family) as change:
+        with changing(self.family) as change:
             present, unchecked = change.base.boundaries, self._unchecked(change, table)
             strays = _rows_to_refile(change, table, unchecked, present.changed(self.add, self.drop))
             written = rewrite(change, table, list(strays), boundaries=present.changed(self.add))
@@ -84,7 +84,7 @@ class _Reshaping:
     @retried
     def publish(self) -> list[str]:
         """Store the boundaries, or else return the tables that are not ready for them."""
-        with Change(self.family) as change:
+        with changing(self.family) as change:
             waiting = [table for table in change.base.layout.partitioned if self._unchecked(change, table)]
             if not waiting:
                 change.set_boundaries(change.base.boundaries.changed(self.add, self.drop))

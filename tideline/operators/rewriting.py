@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tideline.errors import VerificationFailed
 from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.operators.verification import mismatched_partitions
-from tideline.sources.change import Arrangement, Change, rebalanced, retried
-from tideline.sources.family import FILE, ROW_INDEX, Family
-from tideline.sources.layout import RANGE_START
+from tideline.sources.change import Arrangement, Change, changing, rebalanced, retried
+from tideline.sources.family import Family, Snapshot
+from tideline.sources.layout import FILE, RANGE_START, ROW_INDEX
 
 MB = 2**20
 SMALL_FILE_BYTES = 64 * MB
@@ -63,50 +63,60 @@ def cluster_partitions(
         spread = rows.withColumn("_salt", stored_salt()).repartitionByRange(RANGE_START, *order, "_salt")
         return spread.sortWithinPartitions(RANGE_START, *order)
 
-    with Change(family) as change:
+    with changing(family) as change:
         rewrite(change, table, change.base.layout.folders(table, partitions), in_order, codec)
 
 
 def compact_partitions(
-    family: Family, table: str, partitions: Sequence[int], small_bytes: int = SMALL_FILE_BYTES
+    family: Family,
+    table: str,
+    partitions: Sequence[int],
+    codec: str | None = None,
+    small_bytes: int = SMALL_FILE_BYTES,
 ) -> None:
     """Fold files together until each of those partitions has at most one below ``small_bytes``.
 
     Folders without a small file are not rewritten. Every pass lowers the number of files, and a
     second is needed only where the data shrank to less than half.
     """
-    while partitions:
-        partitions = _compact_once(family, table, partitions, small_bytes)
 
-
-@retried
-def _compact_once(
-    family: Family, table: str, partitions: Sequence[int], small_bytes: int
-) -> list[int]:
-    """Returns the partitions that were rewritten into several files."""
-    with Change(family) as change:
-        base, held = change.base, change.base.layout.partitions(table)
-        folders = base.layout.folders(table, partitions)
-        is_small = F.col("length") < small_bytes
-        sizes = base.per_folder(
-            base.files(folders), folders, F.count_if(is_small), F.count("*"), F.sum("length")
-        )
-        fragmented, wanted_files = [], {}
-        for number in set(partitions).intersection(held):
-            chosen = [folder for folder in held[number] if sizes[folder][0]]
-            small, files, length = (sum(sizes[it][at] for it in chosen) for at in range(3))
-            if small > 1:
-                fragmented += chosen
-                wanted_files[number] = min(files - 1, length // (TARGET_FACTOR * small_bytes) or 1)
-        rewrite(change, table, fragmented, _into_files(wanted_files, base.boundaries))
+    @retried
+    def compact(numbers: Sequence[int]) -> list[int]:
+        with changing(family) as change:
+            folders, wanted_files = _fragmented(change.base, table, numbers, small_bytes)
+            rewrite(change, table, folders, _into_files(wanted_files, change.base.boundaries), codec)
         return [number for number, files in wanted_files.items() if files > 1]
 
+    while partitions:
+        partitions = compact(partitions)
+
+
+def _fragmented(
+    snapshot: Snapshot, table: str, partitions: Sequence[int], small_bytes: int
+) -> tuple[list[str], dict[int, int]]:
+    """The folders to fold together, and the number of files that each partition's should become."""
+    held, listed = snapshot.layout.partitions(table), snapshot.layout.folders(table, partitions)
+    measures = F.count_if(F.col("length") < small_bytes), F.count("*"), F.sum("length")
+    sizes = snapshot.per_folder(snapshot.files(listed), listed, *measures)
+    with_small = {folder for folder, (small, *_) in sizes.items() if small}
+    folders, wanted_files = [], {}
+    for number in set(map(snapshot.layout.partition_of, with_small)):
+        chosen = with_small.intersection(held[number])
+        small, files, length = map(sum, zip(*(sizes[folder] for folder in chosen)))
+        if small > 1:
+            folders += chosen
+            wanted_files[number] = min(files - 1, length // (TARGET_FACTOR * small_bytes) or 1)
+    return sorted(folders), wanted_files
+
 
 def _into_files(wanted_files: dict[int, int], boundaries: Boundaries) -> Arrangement:
     """Deal each partition's rows evenly into at most its wanted number of files."""
 
     def arrange(rows: DataFrame) -> DataFrame:
         file_no = F.pmod(stored_salt(), boundaries.count_of(wanted_files, F.col(PARTITION)))
-        return rows.withColumn("_file_no", file_no).repartition(RANGE_START, "_file_no")
+        # Files of one partition that meet in a task become one, so large ones need a task each.
+        large_files = sum(files for files in wanted_files.values() if files > 1)
+        tasks = large_files + min(len(wanted_files), rows.sparkSession.sparkContext.defaultParallelism)
+        return rows.withColumn("_file_no", file_no).repartition(tasks, RANGE_START, "_file_no")
 
     return arrange

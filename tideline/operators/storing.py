@@ -10,7 +10,7 @@ from tideline.functions.boundaries import MAX_BOUNDARIES, Boundaries, Boundary,
 from tideline.functions.names import quarantine_name
 from tideline.functions.periods import Unit
 from tideline.functions.time_keys import KeyClass, decode_key, encode_key, key_of_time, key_width
-from tideline.sources.change import Change
+from tideline.sources.change import changing
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import Table
 from tideline.sources.tables import KeyedTable
@@ -26,7 +26,7 @@ def store_family(path: str, boundaries: Boundaries, tables: Sequence[KeyedTable]
     if not tables:
         raise InvalidSetup("the function has no tables")
     family = Family.create(tables[0].rows.sparkSession, path, boundaries, map(declare, tables))
-    with Change(family) as change:
+    with changing(family) as change:
         change.add_all({table.name: table.rows for table in tables})
     return family
 

@@ -15,7 +15,7 @@ from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import staging_name
 from tideline.operators.census import count_stored
 from tideline.plans.steps import RowCounts
-from tideline.sources.change import Change, retried
+from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import Layout
 
@@ -28,7 +28,7 @@ STAGED_MARK = "purge/staged"
 @retried
 def truncate_partitions(family: Family, partitions: Sequence[int]) -> RowCounts:
     """Empty those partitions in every member table and return the rows removed."""
-    with Change(family) as change:
+    with changing(family) as change:
         layout = change.base.layout
         for table in layout.members:
             change.drop(table, layout.folders(table, partitions))
@@ -60,7 +60,7 @@ def stage(change: Change, table: str, folders: list[str], anew: bool) -> str:
 @retried
 def switch_out(family: Family, table: str, partitions: Sequence[int], anew: bool = False) -> str:
     """Empty the table's staging table, move those partitions into it and return its name."""
-    with Change(family) as change:
+    with changing(family) as change:
         return stage(change, table, change.base.layout.folders(table, partitions), anew)
 
 
@@ -78,7 +78,7 @@ def switch_in(
     ``strict`` raises the first refusal and moves nothing; otherwise the others are moved and each
     refusal is logged and returned.
     """
-    with Change(family) as change:
+    with changing(family) as change:
         base, layout, staging = change.base, change.base.layout, staging_name(table)
         _check_staging(layout, table)
         staged = set(layout.partitions(staging))

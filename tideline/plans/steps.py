@@ -41,6 +41,10 @@ class Step(NamedTuple):
     boundary: datetime | None = None
     rows: int | None = None
 
+    @property
+    def place(self) -> tuple[str | None, int | None]:
+        return self.table, self.partition
+
 
 def _partition_steps(
     name: StepName, boundaries: Boundaries, partitions: Collection[int], counts: RowCounts

@@ -2,6 +2,8 @@
 
 import contextlib
 import logging
+import operator
+import threading
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tideline.audit.terms import is_step
 from tideline.errors import ExportFailed, RunStopped
-from tideline.functions.boundaries import PARTITION
+from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.functions.names import staging_name
 from tideline.jobs.maintenance import maintain
 from tideline.jobs.schedule import maintain_stored
@@ -24,6 +26,7 @@ from tideline.plans.steps import PURGE_STEPS, StepName
 from tideline.queries import arcade
 from tideline.session import in_parallel
 from tideline.sources.archive import ARCHIVE_NAME, Archive
+from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.streaming.replay import delivery_times
 
@@ -37,6 +40,7 @@ STOPS = [
 ]
 
 CONCURRENT_LOADS = 3
+READER_PAUSE_SECONDS = 0.2
 
 
 def maintain_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,9 +77,9 @@ class ObstructedArchive(Archive):
         super().__init__(archive.spark, archive.folder.uri)
         self._refused = refused
 
-    def publish(self, written: str, name: str, table: Table) -> None:
+    def publish(self, draft: str, name: str, table: Table) -> None:
         # No file system can move a folder into itself.
-        super().publish(written, f"{written}/{name}" if name in self._refused else name, table)
+        super().publish(draft, f"{draft}/{name}" if name in self._refused else name, table)
 
 
 def export_failure_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,13 +125,11 @@ def maintain_during_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     warehouse = arcade.new_warehouse(spark)
     family = arcade.store_play(warehouse, sf_dir, *arcade.PLAY_TABLES)
+    given = {table.name: table.rows for table in arcade.play_tables(spark, sf_dir)}
     messages = arcade.feed(spark, sf_dir)
-    deliveries = delivery_times(messages, "received_at", CONCURRENT_LOADS)
     arriving = conform(messages, arcade.FEED_AS_WAGERS).rows
-    is_retained = ~is_expired("placed_at", family.layout().boundaries, arcade.PLAY_CUTOFF)
-    retained = dict(arriving.where(is_retained).groupBy(deliveries.route("loaded_at")).count().collect())
-    given = {table.name: table.rows for table in arcade.play_tables(spark, sf_dir)}
-    retained_at_first = given["wagers"].where(is_retained).count()
+    deliveries = delivery_times(messages, "received_at", CONCURRENT_LOADS)
+    reader, writers_done = _Reader(family, given["wagers"], arriving, deliveries), threading.Event()
 
     def slide() -> None:
         maintain_stored(warehouse, arcade.PLAY_POLICY, arcade.NOW, dry_run=False)
@@ -137,33 +139,53 @@ def maintain_during_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
             delivery = messages.where(deliveries.holds("received_at", [number]))
             append(family, "wagers", *conform(delivery, arcade.FEED_AS_WAGERS), load_id=str(number))
 
-    def is_torn() -> bool:
-        with family.pinned() as seen:
-            loaded = [n for n in retained if is_loaded(seen.layout, "wagers", str(n))]
-            expected = retained_at_first + sum(retained[number] for number in loaded)
-            return seen.placed("wagers").where(is_retained).count() != expected
-
-    def read() -> int:
-        return sum(is_torn() for _ in deliveries.numbers)
+    def write() -> None:
+        try:
+            in_parallel(spark, operator.call, [slide, load])
+        finally:
+            writers_done.set()
 
-    *_, torn_reads = in_parallel(spark, lambda job: job(), [slide, load, read])
+    _, torn_reads = in_parallel(spark, operator.call, [write, lambda: reader.torn_reads(writers_done)])
     slide()
 
-    purges = warehouse.log.read().where(is_step(*PURGE_STEPS))
+    live = {table.name: table.rows for table in family.snapshot().members()}
+    ledger = _ledger({"given": given, "appended": {"wagers": arriving}, "live": live}, warehouse.log.read())
+    return ledger.withColumn("torn_reads", F.lit(torn_reads))
+
+
+class _Reader:
+    """Counts the stored wagers that are not due for a purge, and knows how many there should be."""
+
+    def __init__(self, family: Family, given: DataFrame, arriving: DataFrame, deliveries: Boundaries):
+        self._family = family
+        self._is_retained = ~is_expired("placed_at", family.layout().boundaries, arcade.PLAY_CUTOFF)
+        self._given = given.where(self._is_retained).count()
+        loads = arriving.where(self._is_retained).groupBy(deliveries.route("loaded_at")).count()
+        self._loads = {str(number): rows for number, rows in loads.collect()}
+
+    def torn_reads(self, until: threading.Event) -> int:
+        """Read the table whenever it has changed, and count the reads that came out wrong."""
+        torn, version = 0, None
+        while not until.wait(READER_PAUSE_SECONDS):
+            with self._family.pinned() as seen:
+                if seen.layout.version != version:
+                    version = seen.layout.version
+                    loaded = sum(n for load, n in self._loads.items() if is_loaded(seen.layout, "wagers", load))
+                    torn += seen.placed("wagers").where(self._is_retained).count() != self._given + loaded
+        return torn
+
+
+def _ledger(counted: dict[str, dict[str, DataFrame]], log: DataFrame) -> DataFrame:
+    """Per table, its rows of each ``counted`` kind, those logged as purged, and the difference."""
     entries = {
-        "given": stack({name: rows.select() for name, rows in given.items()}),
-        "appended": stack({"wagers": arriving.select()}),
-        "live": stack({table.name: table.rows.select() for table in family.snapshot().members()}),
+        kind: stack({name: rows.selectExpr("count(*) AS row_total") for name, rows in tables.items()})
+        for kind, tables in counted.items()
     }
-    ledger = stack(
-        {kind: rows.withColumn("row_total", F.lit(1)) for kind, rows in entries.items()}
-        | {"purged": purges.select("table_name", "row_total")},
-        "kind",
-    )
+    entries["purged"] = log.where(is_step(*PURGE_STEPS)).select("table_name", "row_total")
     kinds = ("given", "appended", "purged", "live")
     return (
-        ledger.groupBy("table_name")
+        stack(entries, "kind")
+        .groupBy("table_name")
         .agg(*(F.expr(f"sum(IF(kind = '{kind}', row_total, 0)) AS rows_{kind}") for kind in kinds))
         .withColumn("rows_lost", F.expr("rows_given + rows_appended - rows_purged - rows_live"))
-        .withColumn("torn_reads", F.lit(torn_reads))
     )

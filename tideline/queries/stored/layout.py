@@ -13,9 +13,9 @@ from tideline.operators.census import partition_stats
 from tideline.plans.policy import midnight
 from tideline.queries import arcade, shop
 from tideline.session import materialize
-from tideline.sources.change import LOAD, Change
+from tideline.sources.change import changing
 from tideline.sources.family import Snapshot
-from tideline.sources.layout import RANGE_START, WRITE_ID
+from tideline.sources.layout import LOAD, RANGE_START, WRITE_ID
 from tideline.sources.tables import read_table
 
 
@@ -90,7 +90,7 @@ def cluster_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the wagers month by month, then fold the small files that late loads left behind."""
     family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers", empty=True)
-    with Change(family) as change:
+    with changing(family) as change:
         change.add_loads("wagers", read_table(spark, sf_dir, "wagers"), _load_month())
     loaded = family.snapshot()
     before = materialize(_file_counts(loaded, "wagers").withColumnRenamed("file_count", "files_before"))
@@ -124,7 +124,7 @@ def profile_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
         return files.sortWithinPartitions(LOAD, RANGE_START, "loaded_at", "placed_at")
 
     family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers", empty=True)
-    with Change(family) as change:
+    with changing(family) as change:
         change.add_loads("wagers", read_table(spark, sf_dir, "wagers"), _load_month(), one_file_per_load)
     return profiling.profile_layout(family.snapshot(), "wagers", arcade.WAGER_KEY)
 

@@ -12,7 +12,7 @@ from tideline.operators import reshaping, switching
 from tideline.operators.census import family_partitions, partition_stats
 from tideline.operators.groups import stack
 from tideline.queries import arcade
-from tideline.sources.change import Change
+from tideline.sources.change import changing
 from tideline.sources.tables import read_table
 
 STAGING = staging_name("wagers")
@@ -57,7 +57,7 @@ def switch_in(spark: SparkSession, sf_dir: str) -> DataFrame:
     switching.create_staging(family, "wagers")
     wagers = read_table(spark, sf_dir, "wagers")
     is_recent = F.col("loaded_at") >= time_literal(STAGED_SINCE)
-    with Change(family) as change:
+    with changing(family) as change:
         change.add_all({"wagers": wagers.where(~is_recent), STAGING: wagers.where(is_recent)})
 
     outcome = switching.switch_in(family, "wagers", strict=False)

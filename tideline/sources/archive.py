@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import is_archive_of
 from tideline.functions.time_keys import KeyClass
 from tideline.session import small_frame
@@ -47,18 +48,25 @@ class Archive:
         return rows.withColumn(ARCHIVE_NAME, F.expr(parent))
 
     @contextlib.contextmanager
-    def draft(self) -> Iterator[str]:
-        """A hidden folder to write to. What has not been published from it is removed."""
-        name = self.folder.claim(".draft-")
+    def drafts_of(self, placed: DataFrame) -> Iterator[tuple[dict[int, str], DataFrame]]:
+        """Write placed rows to a hidden folder; give each partition's draft, and the rows read back.
+
+        Drafts that the block does not publish are removed.
+        """
+        hidden = self.folder.claim(".draft-")
         try:
-            yield name
+            self.folder.write_rows(placed, hidden, [PARTITION])
+            written = self.folder.claim_children(hidden, f"{PARTITION}=")
+            reader = self.spark.read.schema(placed.schema).option("basePath", self.folder.uri_of(hidden))
+            copy = reader.parquet(*map(self.folder.uri_of, written or [hidden]))
+            yield {int(draft.rpartition("=")[2]): draft for draft in written}, copy
         finally:
-            self.folder.discard(name)
+            self.folder.discard(hidden)
 
-    def publish(self, written: str, name: str, table: Table) -> None:
-        """Turn a verified folder of a draft into the archive ``name``."""
-        self.folder.write_new(f"{written}/{SCHEMA_FILE}", table.schema.json().encode())
-        self.folder.publish(written, name)
+    def publish(self, draft: str, name: str, table: Table) -> None:
+        """Turn a verified draft into the archive ``name``."""
+        self.folder.write_new(f"{draft}/{SCHEMA_FILE}", table.schema.json().encode())
+        self.folder.publish(draft, name)
 
     def _schema_of(self, name: str) -> StructType:
         if self.folder.exists(f"{name}/{SCHEMA_FILE}"):

@@ -107,6 +107,6 @@ def _failed_step(steps: tuple[Step, ...], error: Exception) -> Step:
     """The step that an export failed at, or else only the kind of step that was under way."""
     if isinstance(error, ExportFailed):
         for step in steps:
-            if (step.table, step.partition) == (error.table, error.partition):
+            if step.place == (error.table, error.partition):
                 return step
     return Step(steps[0].name if steps else None)

@@ -3,10 +3,8 @@
 import contextlib
 import functools
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +15,12 @@ from tideline.functions.boundaries import Boundaries
 from tideline.functions.hashing import row_hash
 from tideline.functions.names import folder_safe, quoted
 from tideline.session import in_parallel
-from tideline.sources.family import Family, check_table
-from tideline.sources.layout import RANGE_START, WRITE_ID, Layout, Table, write_folder_of
+from tideline.sources.family import Family, Snapshot
+from tideline.sources.layout import LOAD, RANGE_START, WRITE_ID, Layout, write_folder_of
+from tideline.sources.revision import Revision
 
 logger = logging.getLogger(__name__)
 
-# The column that tells apart the loads of ``Change.add_loads``.
-LOAD = "load_label"
-
 ATTEMPTS = 10
 
 # Enough buckets that few partitions share one, and few enough that Spark tracks their exact sizes.
@@ -65,34 +61,30 @@ def retried(operation: Callable) -> Callable:
     return attempt
 
 
-class Change:
-    """Changes to one family that take effect together when the ``with`` block ends, or not at all.
+@contextlib.contextmanager
+def changing(family: Family) -> Iterator["Change"]:
+    """A change whose parts take effect together when the block ends, or not at all.
 
-    Jobs may change a family side by side. A commit raises ``ConcurrentChange`` only if something
-    that this change dropped, set or relied on is no longer as it was in ``base``.
+    Jobs may change a family side by side; see ``Revision`` for when one of them has to start over.
     """
+    with family.pinned() as base:
+        change = Change(base)
+        try:
+            yield change
+        except BaseException:
+            change.abandon()
+            raise
+        change.commit()
 
-    def __init__(self, family: Family):
-        self.family = family
-        self._pin = contextlib.ExitStack()
-        self._boundaries: Boundaries | None = None
-        self._defined: dict[str, Table | None] = {}
-        self._added: dict[str, list[str]] = defaultdict(list)
-        self._dropped: dict[str, set[str]] = defaultdict(set)
-        self._relied_on: list[tuple[str, set[int] | None]] = []
-        self._marks: dict[str, Any] = {}
-        self._writes: list[str] = []
 
-    def __enter__(self) -> "Change":
-        self.base = self._pin.enter_context(self.family.pinned())
-        return self
+class Change(Revision):
+    """A revision of the snapshot ``base``, together with the files that are written for it."""
 
-    def __exit__(self, kind, error, trace) -> None:
-        with self._pin:
-            if error is None and self._revise(self.base.layout) != self.base.layout:
-                self._commit()
-            else:
-                self._discard(self._writes)
+    def __init__(self, base: Snapshot):
+        super().__init__(base.layout)
+        self.base = base
+        self._data = base.family.data
+        self._writes: list[str] = []
 
     def add(
         self,
@@ -108,136 +100,69 @@ class Change:
         file rows as finely as a coming split needs.
         """
         filed, columns = self._filed(table, rows, boundaries or self.base.boundaries)
-        data, target = self.family.data, self._claim(table)
-        data.write_rows(arrange(filed).selectExpr(*columns, RANGE_START), target, [RANGE_START], codec)
-        return self._attach(table, target)
+        target = self._claim(table)
+        self._data.write_rows(arrange(filed).selectExpr(*columns, RANGE_START), target, [RANGE_START], codec)
+        return self._attach_written(table, target)
 
     def add_all(self, rows: Mapping[str, DataFrame]) -> dict[str, list[str]]:
         """``add`` to several tables side by side."""
-        written = in_parallel(self.family.spark, lambda table: self.add(table, rows[table]), rows)
+        written = in_parallel(self.base.family.spark, lambda table: self.add(table, rows[table]), rows)
         return dict(zip(rows, written))
 
-    def add_loads(
-        self, table: str, rows: DataFrame, label: Column, arrange: Arrangement = rebalanced
-    ) -> None:
+    def add_loads(self, table: str, rows: DataFrame, label: Column, arrange: Arrangement = rebalanced) -> None:
         """Like ``add``, in one pass, but the rows of each ``label`` get folders of their own."""
-        data, draft = self.family.data, self._claim(table)
         filed, columns = self._filed(table, rows.withColumn(LOAD, label), self.base.boundaries)
-        data.write_rows(arrange(filed).selectExpr(*columns, LOAD, RANGE_START), draft, [LOAD, RANGE_START])
-        for load in data.claim_children(draft, f"{LOAD}="):
+        draft, levels = self._claim(table), [LOAD, RANGE_START]
+        self._data.write_rows(arrange(filed).selectExpr(*columns, *levels), draft, levels)
+        for load in self._data.claim_children(draft, f"{LOAD}="):
             target = self._claim(table)
-            data.publish(load, target)
-            self._attach(table, target)
-
-    def drop(self, table: str, folders: Iterable[str]) -> None:
-        self._dropped[table].update(folders)
-
-    def move(self, source: str, target: str, folders: list[str]) -> None:
-        """Hand folders from one table to another. No file is touched."""
-        self.drop(source, folders)
-        self._added[target].extend(folders)
-
-    def create_table(self, table: Table) -> None:
-        """Define an empty table, in place of any of the same name."""
-        check_table(table, self.base.boundaries)
-        self._defined[table.name] = replace(table, folders=())
-
-    def ensure_table(self, table: Table) -> None:
-        if table.name not in self.base.layout.tables:
-            self.create_table(table)
-
-    def drop_table(self, name: str) -> None:
-        self._defined[name] = None
-
-    def set_boundaries(self, boundaries: Boundaries) -> None:
-        """Replace the boundaries. No folder may hold rows of a partition other than its own."""
-        self._boundaries = boundaries
-        for table in self.base.layout.partitioned:
-            self.rely_on(table, self.base.boundaries.cut_by(boundaries))
+            self._data.publish(load, target)
+            self._attach_written(table, target)
+
+    def commit(self) -> None:
+        """Store the revised layout, then delete the folders of this process that it no longer uses."""
+        if self.applied_to(self.base.layout) == self.base.layout:
+            self.abandon()
+            return
+        try:
+            before, after = self.base.family.commit(self._releasing)
+        except ConcurrentChange:
+            # After any other error the commit may have happened, so the new files have to stay.
+            self.abandon()
+            raise
+        let_go = before.live_folders - after.live_folders
+        emptied = {*self._writes, *map(write_folder_of, let_go)} - set(map(write_folder_of, after.live_folders))
+        for folder in (*let_go, *emptied):
+            self._data.discard(folder)
 
-    def mark(self, name: str, value: Any) -> None:
-        """Store a JSON value with this change; None removes the mark."""
-        self._marks[name] = value
+    def abandon(self) -> None:
+        for folder in self._writes:
+            self._data.discard(folder)
 
-    def rely_on(self, table: str, partitions: Iterable[int] | None = None) -> None:
-        """Commit only if no other job has changed those partitions, or the table, meanwhile."""
-        self._relied_on.append((table, None if partitions is None else set(partitions)))
+    def _releasing(self, latest: Layout) -> Layout:
+        revised = self.applied_to(latest)
+        foreign = [folder for folder in latest.live_folders - revised.live_folders if not self._data.is_own(folder)]
+        return replace(revised, released=(*latest.released, *sorted(foreign)))
 
     def _claim(self, table: str) -> str:
-        target = self.family.data.claim(f"{WRITE_ID}={folder_safe(table)}-")
+        target = self._data.claim(f"{WRITE_ID}={folder_safe(table)}-")
         self._writes.append(target)
         return target
 
-    def _attach(self, table: str, target: str) -> list[str]:
-        folders = self.family.data.claim_children(target, f"{RANGE_START}=")
-        self._added[table].extend(folders)
+    def _attach_written(self, table: str, target: str) -> list[str]:
+        folders = self._data.claim_children(target, f"{RANGE_START}=")
+        self.attach(table, folders)
         return folders
 
     def _filed(self, name: str, rows: DataFrame, boundaries: Boundaries) -> tuple[DataFrame, list[str]]:
         """``rows`` with their ``RANGE_START``, and the SQL for the columns that the table stores."""
-        table, given = self._defined.get(name) or self.base.layout.table(name), rows.schema
+        table, given = self.table(name), rows.schema
         offered = StructType([given[column] for column in table.schema.names if column in given.names])
         table.check_structure(offered, "the input")
         number = boundaries.route(table.key) if table.key else F.lit(1)
         columns = [quoted(each.name) if each.nullable else _required(each.name) for each in table.schema]
         return rows.withColumn(RANGE_START, boundaries.lo(number)), columns
 
-    def _commit(self) -> None:
-        # After any other error the commit may have happened, so the new files have to stay.
-        try:
-            before, after = self.family.commit(self._revise)
-        except ConcurrentChange:
-            self._discard(self._writes)
-            raise
-        let_go = before.live_folders - after.live_folders
-        in_use = set(map(write_folder_of, after.live_folders))
-        self._discard(let_go)
-        self._discard({*self._writes, *map(write_folder_of, let_go)} - in_use)
-
-    def _discard(self, folders: Iterable[str]) -> None:
-        for folder in folders:
-            self.family.data.discard(folder)
-
-    def _revise(self, latest: Layout) -> Layout:
-        if conflict := self._conflict(latest):
-            raise ConcurrentChange(f"another job changed {conflict} at {self.family.path}")
-        tables = {}
-        for name, table in (latest.tables | self._defined).items():
-            if table is not None:
-                kept = [folder for folder in table.folders if folder not in self._dropped[name]]
-                tables[name] = replace(table, folders=(*kept, *self._added[name]))
-        marks = {name: it for name, it in (latest.marks | self._marks).items() if it is not None}
-        revised = Layout(latest.version, self._boundaries or latest.boundaries, tables, marks)
-        let_go = sorted(latest.live_folders - revised.live_folders)
-        foreign = [folder for folder in let_go if not self.family.data.is_own(folder)]
-        return replace(revised, released=(*latest.released, *foreign))
-
-    def _conflict(self, latest: Layout) -> str | None:
-        """What, of the things this change depends on, differs between its base and ``latest``."""
-        base = self.base.layout
-        for name in self._defined:
-            if latest.tables.get(name) != base.tables.get(name):
-                return f"table {name}"
-        for name in self._marks:
-            if latest.marks.get(name) != base.marks.get(name):
-                return f"mark {name}"
-        if self._relied_on or self._boundaries:
-            if (latest.boundaries, latest.partitioned) != (base.boundaries, base.partitioned):
-                return "the boundaries or the list of tables"
-        for name, partitions in self._relied_on:
-            if set(latest.folders(name, partitions)) != set(base.folders(name, partitions)):
-                return f"partitions of {name}"
-        for name, folders in self._dropped.items():
-            if folders and (name not in latest.tables or folders - set(latest.folders(name))):
-                return f"folders of {name}"
-        cut = base.boundaries.cut_by(latest.boundaries)
-        for name, folders in self._added.items():
-            if folders and name not in latest.tables | self._defined:
-                return f"table {name}"
-            if cut and cut.intersection(map(base.partition_of, folders)):
-                return f"a range that {name} was writing to"
-        return None
-
 
 def _required(column: str) -> str:
     """SQL that fails the write on a null in a column declared NOT NULL."""

@@ -12,20 +12,16 @@ from tideline.errors import InvalidSetup
 from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.session import small_frame
 from tideline.sources.folders import open_folder
-from tideline.sources.layout import RANGE_START, WRITE_ID, Layout, Table, write_folder_of, write_id_of
+from tideline.sources.layout import FILE, RANGE_START, ROW_INDEX, WRITE_ID, Layout, Table, write_folder_of, write_id_of
 from tideline.sources.tables import KeyedTable
 
-# The columns that say where in storage a row lies.
-FILE = "_file"
-ROW_INDEX = "_row_index"
-
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 VERSIONS_KEPT = 100
 
 
 class Family:
-    """The family stored at ``path``. Read it through a snapshot and write through a ``Change``."""
+    """The family stored at ``path``. Read it through a snapshot and write it with ``changing``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -40,7 +36,7 @@ class Family:
         """Store the boundaries and the empty tables of a new family."""
         layout = Layout(1, boundaries, {table.name: table for table in tables})
         for table in layout.tables.values():
-            check_table(table, boundaries)
+            table.check_storable(boundaries)
         family = cls(spark, path)
         if family.exists() or not family._try_publish(layout):
             raise InvalidSetup(f"there already is a family at {path}")
@@ -162,14 +158,5 @@ class Snapshot:
         return spark.read.load(list(map(data.uri_of, folders)), source, full, basePath=data.uri)
 
 
-def check_table(table: Table, boundaries: Boundaries) -> None:
-    """Refuse a table whose key does not fit, or that uses a column name the storage needs."""
-    reserved = {WRITE_ID, RANGE_START, PARTITION, FILE, ROW_INDEX}
-    if taken := reserved.intersection(name.lower() for name in table.schema.names):
-        raise InvalidSetup(f"{table.name} uses reserved column names: {sorted(taken)}")
-    if table.key is not None:
-        boundaries.check_key(table.schema, table.key)
-
-
 def _version_name(version: int) -> str:
     return f"{version:010}.json"

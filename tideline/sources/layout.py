@@ -16,11 +16,16 @@ from urllib.parse import unquote
 from pyspark.sql.types import StructType
 
 from tideline.errors import InvalidSetup, StructureMismatch
-from tideline.functions.boundaries import Boundaries, Boundary
+from tideline.functions.boundaries import PARTITION, Boundaries, Boundary
 from tideline.functions.names import is_staging_name
 
+# The columns that say where in storage a row lies, or is about to. No table may use these names.
 WRITE_ID = "write_id"
 RANGE_START = "range_start"
+LOAD = "load_label"
+FILE = "_file"
+ROW_INDEX = "_row_index"
+RESERVED_COLUMNS = {WRITE_ID, RANGE_START, LOAD, FILE, ROW_INDEX, PARTITION}
 
 # How Spark spells a null partition value: here, the open lower edge of the first partition.
 OPEN_START = "__HIVE_DEFAULT_PARTITION__"
@@ -48,6 +53,13 @@ class Table:
         schema = StructType.fromJson(stored["schema"])
         return cls(stored["name"], schema, stored["key"], tuple(stored["folders"]))
 
+    def check_storable(self, boundaries: Boundaries) -> None:
+        """Refuse a key that does not fit the boundaries, and reserved column names."""
+        if taken := RESERVED_COLUMNS.intersection(name.lower() for name in self.schema.names):
+            raise InvalidSetup(f"{self.name} uses reserved column names: {sorted(taken)}")
+        if self.key is not None:
+            boundaries.check_key(self.schema, self.key)
+
     def check_structure(self, other: StructType, what: str) -> None:
         """Refuse other column names, another order or other types."""
         if other.simpleString() != self.schema.simpleString():

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tideline.audit.deadlines import RUN_DEADLINE, signs_of_life, unfinished_runs
 from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.functions.periods import Unit, time_literal
-from tideline.sources.change import Change, retried
+from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.streaming.batches import StreamSettings, apply_once
@@ -53,7 +53,7 @@ class RunWatch:
     @retried
     def finish(self) -> None:
         """Decide the runs that are still waiting, for when the log has ended."""
-        with Change(self.family) as change:
+        with changing(self.family) as change:
             _decide(change, [], _horizon(change), datetime.max)
 
 

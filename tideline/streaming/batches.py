@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tideline.sources.change import Change, retried
+from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
 
 # Spark tells a batch which query it belongs to in this property. The id survives restarts.
@@ -42,7 +42,7 @@ def apply_once(
 
     @retried
     def commit(batch: DataFrame, mark: str, batch_id: int) -> None:
-        with Change(family) as change:
+        with changing(family) as change:
             if change.base.layout.marks.get(mark, -1) < batch_id:
                 change.mark(mark, batch_id)
                 apply(change, batch)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators.census import partition_stats
 from tideline.session import setting
-from tideline.sources.change import Change, unshuffled
+from tideline.sources.change import Change, changing, unshuffled
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.sources.tables import KeyedTable
@@ -31,7 +31,7 @@ def count_stream(
 
     There is no watermark: no row is too late or too early to count.
     """
-    with Change(family) as setup:
+    with changing(family) as setup:
         table = KeyedTable(counters, stream, key)
         totals = partition_stats(table, setup.base.boundaries, *measures, with_empty=False)
         setup.ensure_table(Table(counters, totals.schema.toNullable()))

@@ -11,7 +11,7 @@ from tideline.operators.conform import DeclaredColumn, conform
 from tideline.operators.keys import assign_partitions
 from tideline.operators.loading import new_keys, quarantined
 from tideline.operators.retention import key_time
-from tideline.sources.change import Change
+from tideline.sources.change import Change, changing
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.streaming.batches import StreamSettings, apply_once
@@ -73,7 +73,7 @@ def divert_late_rows(
         divided = {table: rows.where(~is_late), late_name(table): rows.where(is_late)}
         change.add_all(divided | quarantined(change, table, rejects))
 
-    with Change(family) as setup:
+    with changing(family) as setup:
         schema = judged(setup, conform(stream, columns).rows).schema
         setup.ensure_table(Table(late_name(table), schema.toNullable()))
     return apply_once(stream, family, settings, store)

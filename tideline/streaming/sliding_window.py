@@ -13,7 +13,7 @@ from tideline.operators.retention import is_expired, key_time
 from tideline.plans.policy import Policy
 from tideline.sources.archive import Archive
 from tideline.sources.audit_log import AuditLog
-from tideline.sources.change import Change
+from tideline.sources.change import Change, changing
 from tideline.sources.family import Family
 from tideline.sources.layout import Layout, Table
 from tideline.streaming.batches import StreamSettings, apply_once
@@ -49,7 +49,7 @@ def maintain_stream(
     stored = family.layout().table(table)
 
     def slide(batch: DataFrame) -> None:
-        with Change(family) as change:
+        with changing(family) as change:
             known = change.base.layout.marks.get(_clock_mark(table), {})
             newest = {name: datetime.fromisoformat(text) for name, text in known.items()}
             seen = batch.agg(
