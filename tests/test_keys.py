@@ -90,6 +90,8 @@ FUNCTIONS = {
     ),
     "month ends": Boundaries(Unit.MONTH.series(at("2020-01-31"), at("2026-01-01"))),
     "hours over a clock change": Boundaries(Unit.HOUR.series(at("2024-03-09"), at("2024-03-11"))),
+    "hours around 1970": Boundaries(Unit.HOUR.series(at("1969-12-31"), at("1970-01-02"))),
+    "days off the second": Boundaries(Unit.DAY.series(at("2024-01-01 00:00:00.003"), at("2024-04-01"))),
     "scattered": Boundaries(scattered(256)),
     "integer hours": Boundaries([key_of_time(day(30, hours), 10) for hours in range(80)], is_integer=True),
     "any integers": Boundaries([n**3 for n in range(-40, 40)], is_integer=True),

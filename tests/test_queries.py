@@ -74,6 +74,17 @@ def test_orders_expire_by_whole_months(spark, data_dir, scale, orders):
     assert (len(partitions), len(expired), sum(expired)) == (82, 24, orders)
 
 
+def test_each_unit_purges_and_moves_the_known_rows(spark, data_dir):
+    plans = QUERIES["plan_mixed_unit_policies"](spark, str(data_dir / "sf0.01")).collect()
+    assert {row.unit_name: (row.rows_to_purge, row.rows_to_move) for row in plans} == {
+        "YEAR": (2286, 0),
+        "QUARTER": (3966, 0),
+        "WEEK": (4339, 0),
+        "DAY": (4668, 0),
+        "HOUR": (9309, 127),
+    }
+
+
 def test_write_partitioned(run_partly_fixed):
     assert all(row["file_count"] >= 1 for row in run_partly_fixed("write_partitioned", "partition_contents"))
 

@@ -82,23 +82,30 @@ def test_the_registry_refuses_a_repeated_pair(spark, warehouse):
         PolicyRegistry.create(warehouse, table_of(spark, "retention_policies", twice, **USUAL))
 
 
-def test_the_command_line_from_onboarding_to_the_scheduled_job(spark, warehouse, tmp_path, capsys):
+def test_the_command_line_from_onboarding_to_a_restore(spark, warehouse, tmp_path, capsys):
     first, later, rules = (str(tmp_path / name) for name in ("first", "later", "rules"))
-    bets(spark, ROWS["bets"][:6]).write.parquet(first)
-    bets(spark, ROWS["bets"][6:]).write.parquet(later)
-    table_of(spark, "retention_policies", POLICIES[1:3], **USUAL).write.parquet(rules)
-    family, now = [warehouse.root, "db", "pf"], ["--now", str(NOW)]
-    window = ["--unit", "day", "--ahead", "3"]
+    bets(spark, ROWS["bets"][:7]).write.parquet(first)
+    bets(spark, ROWS["bets"][7:]).write.parquet(later)
+    table_of(spark, "retention_policies", POLICIES[2:3], **USUAL).write.parquet(rules)
+    stored, family = warehouse.family("db", "pf"), [warehouse.root, "db", "pf"]
+    window, now = ["--unit", "day", "--ahead", "0"], ["--now", str(NOW)]
 
     assert main(["onboard", *family, *window, "--table", "bets", first, "at"]) == 0
     assert main(["load", *family, "bets", later]) == main(["load", *family, "bets", later]) == 0
+    assert main(["compact", *family, "bets"]) == 0
+    assert len(stored.layout().folders("bets", [13])) == 1
     assert main(["maintain", *family, *window, *now, "--keep-days", "5"]) == 0
     assert capsys.readouterr().out.count("TRUNCATE PARTITION") == 4
-    assert bag(warehouse.family("db", "pf").read("bets")) == bag(ROWS["bets"])
+    assert bag(stored.read("bets")) == bag(ROWS["bets"])
 
-    assert main(["run-policies", warehouse.root, rules, *now, "--execute"]) == 1
+    assert [main(["register", *family, *window, "--keep-days", "5", "--archive"]) for _ in range(2)] == [0, 1]
+    assert main(["run-policies", warehouse.root, *now, "--execute"]) == 0
+    assert bag(stored.read("bets")) == bag(KEPT["bets"])
+    assert main(["restore", *family, "bets"]) == 0
+    assert bag(stored.read("bets")) == bag(ROWS["bets"])
+
+    assert main(["run-policies", warehouse.root, "--policies", rules, "--database", "db"]) == 1
     assert "maintenance failed for missing" in capsys.readouterr().err
-    assert bag(warehouse.family("db", "pf").read("bets")) == bag(KEPT["bets"])
     assert main(["released", *family, "--leftovers"]) == 0
     assert capsys.readouterr().out == ""
 

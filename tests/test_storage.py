@@ -4,12 +4,13 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from tests.support import BETS, DAYS, ROWS, at, bag, bets, day, files_under, store
-from tideline import Boundaries, Family, KeyedTable, append, onboard, read_range, store_family, upsert
+from tideline import Boundaries, Family, KeyedTable, append, load_raw, onboard, read_range, store_family, upsert
 from tideline.errors import ConcurrentChange, InvalidSetup, StructureMismatch
 from tideline.functions.boundaries import PARTITION
+from tideline.operators.conform import DeclaredColumn, declared_schema
 from tideline.operators.reshaping import merge_boundaries, split_boundaries
 from tideline.operators.storing import rekey
 from tideline.operators.switching import truncate_partitions
@@ -94,6 +95,23 @@ def test_a_load_rewrites_nothing_and_counts_once(spark, warehouse):
     assert before.items() <= files_under(family.path).items()
 
 
+def test_raw_loads_follow_the_stored_declaration_and_never_reuse_an_identity(spark, tmp_path):
+    columns = [
+        DeclaredColumn("id", LongType(), required=True, identity=True),
+        DeclaredColumn("at", TimestampNTZType(), required=True),
+        DeclaredColumn("note", StringType(), max_length=4, default="'none'"),
+    ]
+    family = Family.create(spark, str(tmp_path), DAYS, [Table("bets", declared_schema(columns), "at")])
+    append(family, "bets", bets(spark, [(7, day(9), "old")]))
+    load_raw(family, "bets", small_frame(spark, [(str(day(2)),), ("soon",)], "at string"), ["at"])
+    assert bag(family.read("bets")) == bag([(7, day(9), "old"), (8, day(2), "none")])
+
+    truncate_partitions(family, DAYS.numbers)
+    load_raw(family, "bets", bets(spark, [(0, day(3), "new"), (0, day(3), "too long")]).drop("id"), ["at"])
+    assert bag(family.read("bets")) == bag([(9, day(3), "new")])
+    assert family.read("bets_quarantine").count() == family.read("bets_quarantine_2").count() == 1
+
+
 def test_a_failed_load_leaves_nothing_behind(spark, tmp_path):
     schema = StructType.fromDDL(BETS.replace("id bigint", "id bigint NOT NULL"))
     family = Family.create(spark, str(tmp_path), DAYS, [Table("bets", schema, "at")])

@@ -5,7 +5,7 @@ from tideline.functions.periods import Unit
 from tideline.jobs.maintenance import maintain
 from tideline.jobs.registry import PolicyRegistry
 from tideline.jobs.schedule import maintain_all
-from tideline.operators.loading import append, upsert
+from tideline.operators.loading import append, load_raw, upsert
 from tideline.operators.storing import onboard, read_range, store_family
 from tideline.plans.policy import Policy
 from tideline.session import local_session
@@ -28,6 +28,7 @@ __all__ = [
     "Unit",
     "Warehouse",
     "append",
+    "load_raw",
     "local_session",
     "maintain",
     "maintain_all",

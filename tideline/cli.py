@@ -4,20 +4,27 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.errors import TidelineError
-from tideline.jobs.schedule import maintain_all, maintain_stored
-from tideline.operators.loading import append
+from tideline.errors import ConstraintViolated, TidelineError
+from tideline.functions.periods import Unit
+from tideline.jobs import maintenance
+from tideline.jobs.registry import PolicyRegistry
+from tideline.jobs.schedule import maintain_all
+from tideline.operators.archiving import restore_archives
+from tideline.operators.loading import load_raw
+from tideline.operators.rewriting import compact_partitions
 from tideline.operators.storing import first_boundaries, store_family
 from tideline.plans.policy import Policy
 from tideline.plans.steps import steps_frame
 from tideline.queries.index import all_queries
-from tideline.session import tune_if_local
+from tideline.session import small_frame, tune_if_local
+from tideline.sources.archive import Archive
 from tideline.sources.tables import SCHEMAS, KeyedTable
 from tideline.sources.warehouse import Warehouse
 
@@ -44,25 +51,55 @@ def onboard(args: argparse.Namespace) -> None:
 
 
 def load(args: argparse.Namespace) -> None:
-    """Append Parquet rows to a stored table. Loading the same path again adds nothing."""
+    """Append Parquet rows to a table, quarantining misfits. Loading the same path again adds nothing."""
     family = _warehouse(args).family(args.database, args.function)
-    folders = append(family, args.table, family.spark.read.parquet(args.path), load_id=args.path)
+    raw = family.spark.read.parquet(args.path)
+    folders = load_raw(family, args.table, raw, args.order, load_id=args.path)
     print(f"{len(folders)} partitions received rows")
 
 
 def maintain(args: argparse.Namespace) -> None:
     """Slide one family's window, or list the steps that this would take."""
-    switches = {name: getattr(args, name) for name in ("merge", "split", "archive", "via_staging")}
-    policy = Policy(args.database, args.function, args.unit, args.keep_days, args.ahead, **switches)
-    warehouse = _warehouse(args)
-    run = maintain_stored(warehouse, policy, args.now, dry_run=not args.execute)
+    warehouse, names = _warehouse(args), (args.database, args.function)
+    switches = {name: getattr(args, name) for name in ("merge", "split", "via_staging")}
+    archiving = args.archive or args.archive_folder is not None
+    policy = Policy(*names, args.unit, args.keep_days, args.ahead, archive=archiving, **switches)
+    run = maintenance.maintain(
+        warehouse.family(*names),
+        policy,
+        args.now,
+        log=warehouse.log,
+        archive=_archive(args),
+        dry_run=not args.execute,
+    )
     _show_all(steps_frame(warehouse.spark, run.steps))
 
 
+def register(args: argparse.Namespace) -> None:
+    """Put a function under a policy for the scheduled job. A function can have only one."""
+    warehouse = _warehouse(args)
+    registry = PolicyRegistry(warehouse)
+    if not registry.exists():
+        PolicyRegistry.create(warehouse)
+    settings = {
+        "boundary_unit": Unit.parse(args.unit).name,
+        "days_to_keep_data": args.keep_days,
+        "num_future_partitions": args.ahead,
+        **{f"is_{name}": getattr(args, name) for name in ("merge", "split", "archive")},
+    }
+    schema = "function_id bigint, db_name string, function_name string"
+    function = small_frame(warehouse.spark, [(0, args.database, args.function)], schema)
+    if not registry.submit(function, datetime.now(), settings):
+        raise ConstraintViolated(f"{args.database}.{args.function} already has a policy")
+
+
 def run_policies(args: argparse.Namespace) -> None:
     """Maintain the family of every active policy; fail at the end if any of them failed."""
     warehouse = _warehouse(args)
-    policies = warehouse.spark.read.schema(SCHEMAS["retention_policies"]).parquet(args.policies)
+    if args.policies:
+        policies = warehouse.spark.read.schema(SCHEMAS["retention_policies"]).parquet(args.policies)
+    else:
+        policies = PolicyRegistry(warehouse).read()
     if args.database:
         policies = policies.where(F.lower("db_name") == args.database.lower())
     outcomes, error = maintain_all(policies, warehouse, args.now, dry_run=not args.execute)
@@ -71,6 +108,18 @@ def run_policies(args: argparse.Namespace) -> None:
         raise error
 
 
+def restore(args: argparse.Namespace) -> None:
+    """Copy a table's archives back into it."""
+    family = _warehouse(args).family(args.database, args.function)
+    print(f"restored into partitions {restore_archives(family, args.table, _archive(args))}")
+
+
+def compact(args: argparse.Namespace) -> None:
+    """Fold together the small files in each partition of a table."""
+    family = _warehouse(args).family(args.database, args.function)
+    compact_partitions(family, args.table, list(family.layout().partitions(args.table)))
+
+
 def released(args: argparse.Namespace) -> None:
     """Print the folders that a family no longer uses and that may now be deleted."""
     family = _warehouse(args).family(args.database, args.function)
@@ -103,57 +152,64 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse)
 
 
-def _show_all(report: DataFrame) -> None:
-    report.show(report.count(), truncate=False)
+def _archive(args: argparse.Namespace) -> Archive:
+    if args.archive_folder:
+        return Archive(_session(), args.archive_folder)
+    return _warehouse(args).archive(args.database, args.function)
 
 
-def _parser() -> argparse.ArgumentParser:
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("warehouse", help="the folder with the tables, archives and audit log")
+def _show_all(report: DataFrame) -> None:
+    report.show(report.count(), truncate=False)
 
-    family = argparse.ArgumentParser(add_help=False, parents=[warehouse])
-    family.add_argument("database")
-    family.add_argument("function")
 
-    window = argparse.ArgumentParser(add_help=False)
-    window.add_argument("--unit", required=True, help="YEAR, QUARTER, MONTH, WEEK, DAY or HOUR")
-    window.add_argument("--ahead", type=int, required=True, help="future partitions to hold ready")
+def _shared_options() -> SimpleNamespace:
+    """The groups of arguments that several commands have in common."""
+    names = ("warehouse", "function", "table", "window", "policy", "archive", "run")
+    options = SimpleNamespace(**{name: argparse.ArgumentParser(add_help=False) for name in names})
+    options.warehouse.add_argument("warehouse", help="the folder with the tables, archives and audit log")
+    options.function.add_argument("database")
+    options.function.add_argument("function")
+    options.table.add_argument("table")
+    options.window.add_argument("--unit", required=True, help="YEAR, QUARTER, MONTH, WEEK, DAY or HOUR")
+    options.window.add_argument("--ahead", type=int, required=True, help="future partitions to hold ready")
+    options.policy.add_argument("--keep-days", type=int, required=True)
+    options.policy.add_argument("--archive", action="store_true", help="export partitions before purging them")
+    options.policy.add_argument("--no-merge", dest="merge", action="store_false")
+    options.policy.add_argument("--no-split", dest="split", action="store_false")
+    options.archive.add_argument("--archive-folder", help="use these archives instead of the warehouse's")
+    options.run.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="a zone-less time")
+    options.run.add_argument("--execute", action="store_true", help="take the steps instead of listing them")
+    return options
 
-    run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="a zone-less time")
-    run.add_argument("--execute", action="store_true", help="take the steps instead of listing them")
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tideline", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands, options = parser.add_subparsers(required=True, metavar="command"), _shared_options()
+    family = options.warehouse, options.function
 
-    def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, parents=parents)
         added.set_defaults(command=command)
         return added
 
-    add(onboard, family, window).add_argument(
+    add(onboard, *family, options.window).add_argument(
         "--table", nargs=3, action="append", required=True, metavar=("NAME", "PATH", "KEY")
     )
-
-    loading = add(load, family)
-    loading.add_argument("table")
+    loading = add(load, *family, options.table)
     loading.add_argument("path")
-
-    sliding = add(maintain, family, window, run)
-    sliding.add_argument("--keep-days", type=int, required=True)
-    sliding.add_argument("--archive", action="store_true", help="export partitions before purging them")
-    sliding.add_argument("--via-staging", action="store_true", help="switch partitions out first")
-    sliding.add_argument("--no-merge", dest="merge", action="store_false")
-    sliding.add_argument("--no-split", dest="split", action="store_false")
-
-    scheduled = add(run_policies, warehouse, run)
-    scheduled.add_argument("policies", help="a Parquet table of retention policies")
+    loading.add_argument("--order", nargs="+", default=(), help="the columns that an identity counts along")
+    add(maintain, *family, options.window, options.policy, options.archive, options.run).add_argument(
+        "--via-staging", action="store_true", help="switch partitions out before archiving them"
+    )
+    add(register, *family, options.window, options.policy)
+    scheduled = add(run_policies, options.warehouse, options.run)
+    scheduled.add_argument("--policies", help="a Parquet table to use instead of the registered policies")
     scheduled.add_argument("--database", help="run only this database's policies")
-
-    add(released, family).add_argument(
+    add(restore, *family, options.table, options.archive)
+    add(compact, *family, options.table)
+    add(released, *family).add_argument(
         "--leftovers", action="store_true", help="also folders of killed jobs; use while no job is writing"
     )
-
     add(list_queries)
     querying = add(query)
     querying.add_argument("name", choices=all_queries(), metavar="name")

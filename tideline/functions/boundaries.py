@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, LongType, StructType, TimestampNTZType
 
 from tideline.errors import InvalidSetup, TooManyBoundaries
 from tideline.functions.names import quoted
-from tideline.functions.periods import Unit
+from tideline.functions.periods import UNIX_EPOCH, Unit
 from tideline.functions.time_keys import KeyClass, time_of_key
 
 Boundary = datetime | int
@@ -170,20 +170,28 @@ def literal_sql(value: Boundary) -> str:
 
 
 def _width(lo: Boundary, hi: Boundary) -> tuple[str, int]:
+    """A partition's width, in the measure that is cheapest to count in."""
     if isinstance(lo, int):
-        return "number", hi - lo
+        return "numbers", hi - lo
     if Unit.MONTH.start(lo) == lo and Unit.MONTH.start(hi) == hi:
         return "months", Unit.MONTH.ordinal(hi) - Unit.MONTH.ordinal(lo)
+    if lo >= UNIX_EPOCH and lo.microsecond == hi.microsecond == 0:
+        return "seconds", (hi - lo) // timedelta(seconds=1)
     return "microseconds", (hi - lo) // timedelta(microseconds=1)
 
 
 def _offset_sql(key: str, start: Boundary, width: tuple[str, int]) -> str:
     """How many whole widths ``key`` lies beyond ``start``."""
-    measure, size = width
-    if measure == "months":
-        return f"(year({key}) * 12 + month({key}) - {start.year * 12 + start.month}) div {size}"
-    divisor = f"INTERVAL {size} MICROSECONDS" if measure == "microseconds" else size
-    return f"({key} - {literal_sql(start)}) div {divisor}"
+    match width:
+        case "months", size:
+            return f"(year({key}) * 12 + month({key}) - {start.year * 12 + start.month}) div {size}"
+        case "seconds", size:
+            # Of a zone-less time this takes the whole seconds as they are, without any calendar.
+            return f"(unix_timestamp({key}) - {(start - UNIX_EPOCH) // timedelta(seconds=1)}) div {size}"
+        case "microseconds", size:
+            return f"({key} - {literal_sql(start)}) div INTERVAL {size} MICROSECONDS"
+        case _, size:
+            return f"({key} - {literal_sql(start)}) div {size}"
 
 
 def _decide(key: str, stretches: list[tuple[Boundary | None, str]]) -> str:

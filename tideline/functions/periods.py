@@ -16,6 +16,8 @@ from tideline.errors import InvalidSetup
 # Midnight on a New Year's Day that was a Sunday: a period of every unit starts here.
 EPOCH = datetime(2023, 1, 1)
 
+UNIX_EPOCH = datetime(1970, 1, 1)
+
 
 class Unit(Enum):
     """The distance between boundaries, as a number of either months or hours."""

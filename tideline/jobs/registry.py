@@ -55,16 +55,20 @@ class PolicyRegistry:
                 change.add(POLICIES, policies)
         return cls(warehouse)
 
+    def exists(self) -> bool:
+        return self._store.exists()
+
     def read(self) -> DataFrame:
         return self._store.read(POLICIES)
 
     @retried
     def submit(
         self, functions: DataFrame, now: datetime, settings: Mapping[str, object] | None = None
-    ) -> None:
+    ) -> bool:
         """Give each function the standard policy, amended by ``settings``, unless it has one.
 
-        New ids continue from the highest stored one, in ``function_id`` order.
+        New ids continue from the highest stored one, in ``function_id`` order. Returns whether
+        any policy was added.
         """
         with changing(self._store) as change:
             change.rely_on(POLICIES)
@@ -81,4 +85,4 @@ class PolicyRegistry:
                 for name, value in {**STANDARD_POLICY, **(settings or {})}.items()
             }
             numbered = number_rows(fresh, ["function_id"], "policy_id", first=(highest or 0) + 1)
-            change.add(POLICIES, numbered.withColumns({"insert_time": time_literal(now), **values}))
+            return bool(change.add(POLICIES, numbered.withColumns({"insert_time": time_literal(now), **values})))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.names import storage_names
 from tideline.functions.periods import (
+    AnyUnit,
     Unit,
     add_units,
     ordinal_start,
@@ -22,6 +23,12 @@ from tideline.sources.tables import KeyedTable
 MAX_PERIOD_NO = 2000
 
 
+def label_rows(table: KeyedTable, unit: AnyUnit) -> DataFrame:
+    """The rows with their period's ``label``, and the ``group_name`` and ``file_stem`` of its storage."""
+    labelled = table.rows.withColumn("label", period_label(F.col(table.key).cast("timestamp_ntz"), unit))
+    return labelled.select("*", *storage_names(F.lit(table.name), F.col("label")))
+
+
 def label_totals(
     table: KeyedTable, sums: Mapping[str, str], units: Iterable[Unit] = tuple(Unit)
 ) -> DataFrame:
@@ -36,12 +43,11 @@ def label_totals(
         .agg(F.count("*").alias("row_count"), *(F.sum(sums[name]).alias(name) for name in sums))
         .withColumn("hour_start", ordinal_start(F.col("hour_no"), Unit.HOUR))
     )
-    totals = ["row_count", *sums]
+    in_units = hours.withColumn("unit_name", F.explode(F.lit([unit.name for unit in units])))
     return (
-        hours.withColumn("unit_name", F.explode(F.lit([unit.name for unit in units])))
-        .groupBy("unit_name", period_label(F.col("hour_start"), F.col("unit_name")).alias("label"))
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .select("unit_name", "label", *storage_names(F.lit(table.name), F.col("label")), *totals)
+        label_rows(KeyedTable(table.name, in_units, "hour_start"), F.col("unit_name"))
+        .groupBy("unit_name", "label", "group_name", "file_stem")
+        .agg(*(F.sum(name).alias(name) for name in ["row_count", *sums]))
     )
 
 

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tideline.errors import StructureMismatch
+from tideline.functions.names import quoted
 from tideline.functions.parsing import parse_text
 from tideline.operators.groups import number_rows
 
 # The column of a rejected row that lists its faults: column_name, reason and raw_value.
 REASONS = "reasons"
 
+# The parts of a declaration that a Spark schema has no place for.
+RULES = ("source", "max_length", "default", "computed", "identity")
+
 
 @dataclass(frozen=True)
 class DeclaredColumn:
@@ -49,7 +53,26 @@ class _Reading(NamedTuple):
 
 
 def declared_schema(columns: Sequence[DeclaredColumn]) -> StructType:
-    return StructType([StructField(each.name, each.data_type, not each.required) for each in columns])
+    """The schema for a stored table, which keeps the rest of each declaration as field metadata."""
+    return StructType(
+        [
+            StructField(each.name, each.data_type, not each.required, {it: getattr(each, it) for it in RULES})
+            for each in columns
+        ]
+    )
+
+
+def declared_columns(schema: StructType) -> list[DeclaredColumn]:
+    """The reverse of ``declared_schema``. Any other schema declares just types and required columns."""
+    return [
+        DeclaredColumn(
+            field.name,
+            field.dataType,
+            required=not field.nullable,
+            **{rule: value for rule, value in field.metadata.items() if rule in RULES},
+        )
+        for field in schema
+    ]
 
 
 def conform(
@@ -97,7 +120,7 @@ def _read(column: DeclaredColumn, schema: StructType) -> _Reading:
             raise StructureMismatch(f"the input lacks {source}, which is required")
         return _Reading(F.expr(column.default or "NULL").cast(column.data_type), {})
 
-    given, given_type, faults = F.col(source), schema[source].dataType, {}
+    given, given_type, faults = F.col(quoted(source)), schema[source].dataType, {}
     if given_type.simpleString() == column.data_type.simpleString():
         value, is_missing = given, given.isNull()
     elif isinstance(given_type, StringType):
@@ -117,11 +140,10 @@ def _read(column: DeclaredColumn, schema: StructType) -> _Reading:
 def _reason(column: DeclaredColumn, reading: _Reading) -> Column:
     source = column.source or column.name
     reason = F.coalesce(*(F.when(fault, name) for name, fault in reading.faults.items()))
-    return F.when(reason.isNotNull(), F.struct(F.lit(source), reason, F.col(source).cast("string")))
+    raw_value = F.col(quoted(source)).cast("string")
+    return F.when(reason.isNotNull(), F.struct(F.lit(source), reason, raw_value))
 
 
-def _finished(column: DeclaredColumn) -> Column | str:
-    if column.computed or column.identity:
-        value = F.expr(column.computed) if column.computed else F.col(column.name)
-        return value.cast(column.data_type).alias(column.name)
-    return column.name
+def _finished(column: DeclaredColumn) -> Column:
+    value = F.expr(column.computed or quoted(column.name))
+    return value.cast(column.data_type).alias(column.name) if column.computed or column.identity else value

@@ -1,4 +1,4 @@
-"""Loading rows into a stored table: appending, appending new keys only, and upserting.
+"""Loading rows into a stored table: as they are, conformed, new keys only, or as an upsert.
 
 A load may carry a ``load_id``. It is committed together with the rows, so a load that is repeated
 under the same id, for example after a stop, changes nothing.
@@ -6,6 +6,7 @@ under the same id, for example after a stop, changes nothing.
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import quarantine_name
+from tideline.operators.conform import conform, declared_columns
 from tideline.operators.groups import lookup
 from tideline.operators.unique_keys import keep_first, keep_last
 from tideline.session import materialize
@@ -38,11 +40,17 @@ def _begin_load(change: Change, table: str, load_id: str | None) -> bool:
 
 
 def quarantined(change: Change, table: str, rejects: DataFrame | None) -> dict[str, DataFrame]:
-    """The rejects by the name of the table's quarantine, which is created if need be; for ``add_all``."""
+    """The rejects by the name of the table's quarantine, which is created if need be; for ``add_all``.
+
+    Rejects are kept unchanged, so those of another structure get a second quarantine, and so on.
+    """
     if rejects is None:
         return {}
-    change.ensure_table(Table(quarantine_name(table), rejects.schema.toNullable()))
-    return {quarantine_name(table): rejects}
+    quarantine, tables = quarantine_name(table), change.base.layout.tables
+    names = chain([quarantine], (f"{quarantine}_{number}" for number in count(2)))
+    name = next(name for name in names if name not in tables or tables[name].has_structure(rejects.schema))
+    change.ensure_table(Table(name, rejects.schema.toNullable()))
+    return {name: rejects}
 
 
 @retried
@@ -56,6 +64,30 @@ def append(
         return change.add_all({table: rows, **quarantined(change, table, rejects)})[table]
 
 
+@retried
+def load_raw(
+    family: Family, table: str, raw: DataFrame, order: Sequence[str] = (), load_id: str | None = None
+) -> list[str]:
+    """Conform raw rows to the table's stored declaration, append the sound ones and quarantine the rest.
+
+    An identity column counts on in ``order``. Its last number is stored, so a purge never frees one.
+    """
+    with changing(family) as change:
+        if not _begin_load(change, table, load_id):
+            return []
+        base, counter = change.base, f"identity/{table}"
+        columns = declared_columns(base.layout.table(table).schema)
+        identity = next((column.name for column in columns if column.identity), None)
+        last_id = base.layout.marks.get(counter)
+        if identity and last_id is None:
+            (last_id,) = base.placed(table).agg(F.max(identity)).first()
+        sound, rejects = conform(raw, columns, order, first_id=(last_id or 0) + 1)
+        folders = change.add_all({table: sound, **quarantined(change, table, rejects)})[table]
+        if identity:
+            change.mark(counter, (last_id or 0) + sound.count())
+        return folders
+
+
 def new_keys(
     change: Change, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -111,8 +143,8 @@ def upsert(
             change.add_all({table: staying.union(latest), **quarantined(change, table, rejects)})
             change.drop(table, hits)
         removed = Counter()
-        for folder, (count,) in hits.items():
-            removed[base.layout.partition_of(folder)] += count
+        for folder, (replaced,) in hits.items():
+            removed[base.layout.partition_of(folder)] += replaced
         return Upserted(dict(removed), latest)
 
     return merge()

@@ -6,7 +6,7 @@ import threading
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tideline.errors import ExportFailed, RunStopped
 from tideline.functions.error_events import render_event
+from tideline.functions.periods import UNIX_EPOCH
 from tideline.plans.steps import Step
 from tideline.session import arrow_table
 from tideline.sources.folders import open_folder
@@ -55,7 +56,7 @@ class AuditLog:
         with AuditLog._id_guard:
             first_id = max(time.time_ns(), AuditLog._next_id)
             AuditLog._next_id = first_id + len(steps) + 1
-        moment = datetime(1970, 1, 1) + timedelta(microseconds=first_id // 1000)
+        moment = UNIX_EPOCH + timedelta(microseconds=first_id // 1000)
         rows = [
             {
                 "log_id": log_id,

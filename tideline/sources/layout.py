@@ -60,9 +60,12 @@ class Table:
         if self.key is not None:
             boundaries.check_key(self.schema, self.key)
 
+    def has_structure(self, other: StructType) -> bool:
+        """Whether ``other`` has the same column names, order and types."""
+        return other.simpleString() == self.schema.simpleString()
+
     def check_structure(self, other: StructType, what: str) -> None:
-        """Refuse other column names, another order or other types."""
-        if other.simpleString() != self.schema.simpleString():
+        if not self.has_structure(other):
             raise StructureMismatch(
                 f"{what} has {other.simpleString()}, "
                 f"but {self.name} has {self.schema.simpleString()}"
