@@ -132,11 +132,13 @@ def test_a_staging_definition_is_a_schema_that_spark_reads(spark):
         {"column_no": 1, "column_name": "x", "data_type": "cursor", "table_id": 1},
     ]
     declared = table_of(spark, "catalog_columns", columns, table_id=0, is_nullable=True, is_descending=True)
-    known, unknown = sorted(
+    *known, unknown = sorted(
         structure.staging_definitions(fleet_of(spark, [slide_of([])] * 2, catalog_columns=declared)).collect()
     )
-    assert StructType.fromDDL(known.spark_schema).simpleString() == "struct<id:smallint,a `b`:decimal(9,2)>"
-    assert (known.staging_name, known.clustered_key, unknown.spark_schema) == ("t_Empty", "`id` DESC", None)
+    schema = StructType.fromDDL(", ".join(row.definition for row in known))
+    assert (schema.simpleString(), schema["id"].nullable) == ("struct<id:smallint,a `b`:decimal(9,2)>", False)
+    assert [(row.staging_name, row.key_direction) for row in known] == [("t_Empty", "DESC"), ("t_Empty", None)]
+    assert unknown.definition is None
 
 
 @pytest.mark.parametrize("block_slots", [1, 8, 4096])

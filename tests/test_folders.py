@@ -3,8 +3,8 @@ from pathlib import Path
 import pytest
 
 from tideline.errors import InvalidSetup
-from tideline.session import shared_path
-from tideline.sources.folders import HadoopFolder, open_folder, scratch_path
+from tideline.sources.folders import HadoopFolder, open_folder
+from tideline.sources.scratch import scratch_path, shared_path
 
 
 @pytest.fixture(params=["mounted", "hadoop"])

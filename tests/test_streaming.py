@@ -137,7 +137,7 @@ def test_alerts_do_not_depend_on_how_the_log_arrives(spark, tmp_path, deliver, i
     if in_order:
         log.sort(key=lambda row: row["insert_time"])
     for start in range(0, len(log), 80):
-        watch = RunWatch(spark, str(tmp_path / "watch"))
+        watch = RunWatch(spark, str(tmp_path / "watch"), deadline=timedelta(hours=1))
         deliver(watch.start, table_of(spark, "maintenance_log", log[start : start + 80]))
         assert watch.alerts().count()
     watch.finish()

@@ -2,16 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.audit.terms import is_error, is_step
-from tideline.functions.periods import Unit, unit_start
+from tideline.audit.terms import is_error, is_step, log_chunk
+from tideline.operators.groups import max_before, scan_groups, sum_before
 from tideline.plans.steps import StepName
 from tideline.sources.catalog import FUNCTION_NAME, lower_names
 
-RUN_DEADLINE = timedelta(hours=1)
-
 
 def signs_of_life(log: DataFrame) -> DataFrame:
     """The log reduced to what decides whether a run ended in time."""
@@ -25,39 +23,34 @@ def signs_of_life(log: DataFrame) -> DataFrame:
     )
 
 
-def unfinished_runs(signs: DataFrame) -> DataFrame:
-    """The starts with no End of their function in the hour that follows, both edges included.
+def unfinished_runs(signs: DataFrame, deadline: timedelta) -> DataFrame:
+    """The starts with no End of their function from their own time through ``deadline`` later.
 
-    That hour is the rest of one clock hour and the beginning of the next. Running totals within
-    each clock hour give both parts, so starts are never paired with the rows that follow them.
+    Each start reads its function's running totals just before that span and just after it. The
+    difference is what lies between, so starts are never paired with the rows that follow them.
     """
-    # Every row counts towards both parts of its own hour; a start also looks into the next hour.
-    # ``reach`` orders a part from its outer edge inwards.
-    entries = """stack(3,
-        hour, 'rest', hour - insert_time, true, is_start,
-        hour, 'beginning', insert_time - hour, true, false,
-        hour + INTERVAL 1 HOUR, 'beginning', insert_time - hour, false, is_start
-    ) AS (clock_hour, part, reach, counts, asks)"""
-    so_far = Window.partitionBy(*FUNCTION_NAME, "clock_hour", "part").orderBy("reach")
-    parts = (
-        signs.withColumn("hour", unit_start(F.col("insert_time"), Unit.HOUR))
-        .selectExpr("*", entries)
-        .where("counts OR asks")
-        .withColumns(
-            {
-                "ends": F.expr("sum(IF(counts, ends, 0))").over(so_far),
-                "errors": F.expr("sum(IF(counts, errors, 0))").over(so_far),
-                "last_seen": F.expr("max(IF(counts, insert_time, NULL))").over(so_far),
-            }
-        )
+    # ``side`` is 0 for the row itself, -1 for a reading before its moment and 1 for one after.
+    timeline = (
+        signs.withColumn("due", F.col("insert_time") + F.lit(deadline))
+        .selectExpr("*", "stack(3, insert_time, 0, insert_time, -1, due, 1) AS (moment, side)")
+        .where("side = 0 OR is_start")
+    )
+    totalled = scan_groups(
+        timeline,
+        FUNCTION_NAME,
+        ["moment", "side"],
+        log_chunk("moment"),
+        ends=sum_before(F.expr("IF(side = 0, ends, 0)")),
+        errors=sum_before(F.expr("IF(side = 0, errors, 0)")),
+        last_seen=max_before(F.expr("IF(side = 0, insert_time, NULL)")),
     )
     return (
-        parts.where("asks")
+        totalled.where("side != 0")
         .groupBy("log_id", *FUNCTION_NAME, F.col("insert_time").alias("started_at"))
         .agg(
-            F.expr("sum(errors) AS error_count"),
+            F.expr("sum(side * errors) AS error_count"),
             F.expr("max(last_seen) AS last_seen"),
-            F.expr("sum(ends) AS ends"),
+            F.expr("sum(side * ends) AS ends"),
         )
         .where("ends = 0")
         .drop("ends")

@@ -11,8 +11,9 @@ from tideline.functions.error_events import FIELD_PATHS, event_texts
 from tideline.functions.parsing import CLOCK_TEXT, DATE_TEXT, parse_text
 from tideline.functions.periods import time_literal
 from tideline.operators.groups import lookup, next_row
-from tideline.session import materialize, small_frame
+from tideline.session import small_frame
 from tideline.sources.catalog import FUNCTION_NAME, lower_names
+from tideline.sources.scratch import materialize
 
 # A database's own record is weighed against this many failures that went just as expected.
 PRIOR_FAILURES = 5
@@ -80,7 +81,7 @@ def boundary_failure_risk(log: DataFrame, trained_until: datetime) -> DataFrame:
     The risk is the failure rate of that step at that hour of day, times how much more often than
     so expected the attempt's database has failed. That factor is shrunk towards 1.
     """
-    attempts, border = materialize(boundary_attempts(log)), time_literal(trained_until)
+    attempts, border = materialize(boundary_attempts(log), "attempts"), time_literal(trained_until)
     known = attempts.where(F.col("insert_time") < border)
     failures = F.count_if(F.col("failed_at") < border)
 

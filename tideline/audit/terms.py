@@ -4,10 +4,12 @@ A step is logged before it is tried, as a plain row; a failure adds an error row
 ``error_xml``. A run is a plain Start row and the rows of its function up to the next one.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.periods import Unit, unit_ordinal
+from tideline.functions.periods import EPOCH, elapsed, time_literal
 from tideline.operators.groups import Measure, scan_groups
 from tideline.plans.steps import StepName
 from tideline.sources.catalog import FUNCTION_NAME, lower_names
@@ -32,7 +34,12 @@ def is_step(*names: str) -> Column:
     return F.expr(f"error_xml IS NULL AND step_name IS NOT NULL AND step_name IN ({listed})")
 
 
+def log_chunk(moment: str) -> Column:
+    """The minute by which a busy function's rows are dealt out to tasks."""
+    return elapsed(time_literal(EPOCH), F.col(moment), timedelta(minutes=1))
+
+
 def in_log_order(log: DataFrame, **measures: Measure) -> DataFrame:
     """``log``, names in lower case, with window measures along each function's rows."""
-    hour = unit_ordinal(F.col("insert_time"), Unit.HOUR)
-    return scan_groups(log.withColumns(lower_names()), FUNCTION_NAME, LOG_ORDER, hour, **measures)
+    named = log.withColumns(lower_names())
+    return scan_groups(named, FUNCTION_NAME, LOG_ORDER, log_chunk("insert_time"), **measures)

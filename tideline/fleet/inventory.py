@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.groups import lookup, scan_groups, sum_before
-from tideline.session import materialize
 from tideline.sources.catalog import PAGES_PER_MB, Catalog
+from tideline.sources.scratch import materialize
 from tideline.sources.warehouse import Warehouse
 
 PAGE_BYTES = 2**20 // PAGES_PER_MB
@@ -45,14 +45,13 @@ class _Inventory:
             .selectExpr(f"slice({PATH}, -4, 2) AS family", "layout")
         )
         newest = versions.groupBy("family").agg(F.expr("max_by(layout, layout.version) AS layout"))
-        return materialize(
-            newest.selectExpr(
-                "xxhash64(family) AS function_id",
-                "url_decode(family[0]) AS db_name",
-                "url_decode(family[1]) AS function_name",
-                "layout.*",
-            )
+        named = newest.selectExpr(
+            "xxhash64(family) AS function_id",
+            "url_decode(family[0]) AS db_name",
+            "url_decode(family[1]) AS function_name",
+            "layout.*",
         )
+        return materialize(named, "layouts")
 
     @cached_property
     def partition_functions(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.names import STAGING_SUFFIX
 from tideline.functions.time_keys import DECLARED_KEY_CLASSES, key_width
+from tideline.operators.groups import lookup
 from tideline.sources.catalog import Catalog, lower_names
 
 TABLE_NAME = ["db_name", "schema_name", "table_name"]
@@ -98,34 +99,26 @@ def staging_mismatches(catalog: Catalog) -> DataFrame:
 
 
 def staging_definitions(catalog: Catalog) -> DataFrame:
-    """Per member table with columns: what a clone needs so that partitions can be switched into it.
+    """Per column of a member table: what a clone needs so that partitions can be switched into it.
 
-    ``spark_schema`` is DDL that ``StructType.fromDDL`` reads; it is null if a column has a type that
-    Spark lacks. The compression is that of the oldest partition, the next to be switched out.
+    ``definition`` is DDL that ``StructType.fromDDL`` reads, or null for a type that Spark lacks. The
+    compression is that of the table's oldest partition, the next to be switched out.
     """
     pairs = ", ".join(f"'{name}', '{spark}'" for spark, names in SPARK_TYPES.items() for name in names)
     spark_type = f"""IF(lower(data_type) IN ('decimal', 'numeric'),
         concat('DECIMAL(', coalesce(num_precision, 18), ',', coalesce(num_scale, 0), ')'),
         try_element_at(map({pairs}), lower(data_type)))"""
     name = "concat('`', replace(column_name, '`', '``'), '`')"
-    structures = (
-        catalog.columns.selectExpr(
-            "*",
-            f"concat({name}, ' ', {spark_type}, IF(is_nullable, '', ' NOT NULL')) AS field",
-            f"IF(key_ordinal IS NULL, NULL, concat({name}, IF(is_descending, ' DESC', ' ASC'))) AS sort",
-        )
-        .groupBy("table_id")
-        .agg(
-            F.expr("count(*) AS column_count"),
-            F.when(
-                F.count("field") == F.count("*"),
-                F.expr("listagg(field, ', ') WITHIN GROUP (ORDER BY column_no)"),
-            ).alias("spark_schema"),
-            F.expr("listagg(sort, ', ') WITHIN GROUP (ORDER BY key_ordinal, column_no) AS clustered_key"),
-        )
-    )
     compressions = catalog.base_sizes.groupBy("table_id").agg(
-        F.expr("min_by(compression_kind, partition_number * 2L + index_no) AS compression_kind")
+        F.min_by("compression_kind", F.struct("partition_number", "index_no")).alias("compression_kind")
+    )
+    clones = catalog.members.join(compressions, "table_id", "left")
+    return lookup(catalog.columns, clones, ["table_id"]).selectExpr(
+        "table_id",
+        f"concat(table_name, '{STAGING_SUFFIX}') AS staging_name",
+        "column_no",
+        f"concat({name}, ' ', {spark_type}, IF(is_nullable, '', ' NOT NULL')) AS definition",
+        "key_ordinal",
+        "IF(key_ordinal IS NULL, NULL, IF(is_descending, 'DESC', 'ASC')) AS key_direction",
+        "compression_kind",
     )
-    clones = catalog.members.selectExpr("table_id", f"concat(table_name, '{STAGING_SUFFIX}') AS staging_name")
-    return clones.join(structures, "table_id").join(compressions, "table_id", "left")

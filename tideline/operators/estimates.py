@@ -17,6 +17,10 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
+# Every task sends a summary per group to be merged. With at most this many tasks, that merge does
+# not grow with the table.
+SUMMARY_TASKS = 4096
+
 
 def sketch_partitions(table: KeyedTable, boundaries: Boundaries, columns: Sequence[str]) -> DataFrame:
     """A summary per non-empty partition: its ``lo``, ``row_count`` and a sketch of each column.
@@ -26,6 +30,7 @@ def sketch_partitions(table: KeyedTable, boundaries: Boundaries, columns: Sequen
     sketches = [F.hll_sketch_agg(column, SKETCH_BITS).alias(column) for column in columns]
     return (
         boundaries.place(table.rows, table.key)
+        .coalesce(SUMMARY_TASKS)
         .groupBy(PARTITION)
         .agg(F.count("*").alias("row_count"), *sketches)
         .select(boundaries.lo(F.col(PARTITION)).alias("lo"), "row_count", *columns)
@@ -50,7 +55,7 @@ def balanced_boundaries(table: KeyedTable, partitions: int) -> DataFrame:
     """Keys of the table that cut it into that many partitions of about equal size."""
     shares = ", ".join(f"{number / partitions}D" for number in range(1, partitions))
     cuts = F.percentile_approx(table.key, F.expr(f"array({shares})"), QUANTILE_ACCURACY)
-    summary = table.rows.agg(
+    summary = table.rows.coalesce(SUMMARY_TASKS).agg(
         cuts.alias("cuts"), F.count(table.key).alias("keyed_rows"), F.max(table.key).alias("greatest")
     )
     # The summary works in doubles, in which an end-of-time key such as 9999-12-31 overshoots.
@@ -74,7 +79,7 @@ def arrival_delays(table: KeyedTable, arrival: str) -> DataFrame:
         (F.to_date(arrived) > F.to_date(happened)).alias("is_next_day"),
         elapsed(happened, arrived, timedelta(seconds=1)).alias("delay"),
     )
-    return delays.groupBy("week_start").agg(
+    return delays.coalesce(SUMMARY_TASKS).groupBy("week_start").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(is_next_day) AS next_day_rows"),
         F.expr("max(delay) AS max_seconds"),

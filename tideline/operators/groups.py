@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tideline.functions.names import quoted
-from tideline.session import materialize
+from tideline.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps a row's place within its task in this many low bits.
 ROW_BITS = 33
@@ -59,6 +59,10 @@ def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
+def _max_before(value: Column, window: WindowSpec) -> Column:
+    return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _sum_of_all(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
@@ -72,6 +76,11 @@ def sum_before(value: Column) -> Measure:
     return Measure(value, lambda each, position: F.sum(each), _sum_before, _sum_before)
 
 
+def max_before(value: Column) -> Measure:
+    """The maximum over the group's earlier rows; null without any."""
+    return Measure(value, lambda each, position: F.max(each), _max_before, _max_before)
+
+
 def group_sum(value: Column) -> Measure:
     """The sum over the whole group."""
     return Measure(value, lambda each, position: F.sum(each), _sum_of_all, _carried)
@@ -122,7 +131,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     of the sort ranges would number other rows.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    fixed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+    fixed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "sorted_rows")
     task = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(fixed.groupBy(task).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first)

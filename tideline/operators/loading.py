@@ -17,10 +17,10 @@ from tideline.functions.names import quarantine_name
 from tideline.operators.conform import conform, declared_columns
 from tideline.operators.groups import lookup
 from tideline.operators.unique_keys import keep_first, keep_last
-from tideline.session import materialize
 from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import Layout, Table
+from tideline.sources.scratch import materialize
 
 
 def is_loaded(layout: Layout, table: str, load_id: str) -> bool:
@@ -127,7 +127,7 @@ def upsert(
     A scan of the key columns finds the folders that hold such rows; only those are rewritten.
     """
     columns = family.layout().table(table).schema.names
-    latest = materialize(keep_last(rows, keys, order).select(*columns))
+    latest = materialize(keep_last(rows, keys, order).select(*columns), "latest_rows")
     changed = latest.select(*keys)
 
     @retried

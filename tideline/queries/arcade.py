@@ -14,7 +14,7 @@ from tideline.plans.slide import Slide
 from tideline.session import tune_if_local
 from tideline.sources.catalog import Catalog
 from tideline.sources.family import Family
-from tideline.sources.folders import scratch_path
+from tideline.sources.scratch import scratch_path
 from tideline.sources.tables import KeyedTable, read_table
 from tideline.sources.warehouse import Warehouse
 

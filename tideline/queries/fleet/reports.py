@@ -23,7 +23,7 @@ def staging_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def staging_definitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The Spark schema, clustered key and compression for a clone of each partitioned table."""
+    """Column by column, the Spark type, clustered key and compression for a clone of each table."""
     return structure.staging_definitions(Catalog.at(spark, sf_dir))
 
 

@@ -11,12 +11,9 @@ WITH fields AS (
         END AS spark_type
     FROM (SELECT *, lower(data_type) AS kind FROM catalog_columns)
 )
-SELECT table_id, table_name || '_Empty' AS staging_name, count(*) AS column_count,
-    CASE WHEN count(spark_type) = count(*) THEN
-        string_agg(name || ' ' || spark_type || if(is_nullable, '', ' NOT NULL'), ', ' ORDER BY column_no)
-    END AS spark_schema,
-    string_agg(name || if(is_descending, ' DESC', ' ASC'), ', ' ORDER BY key_ordinal, column_no)
-        FILTER (key_ordinal IS NOT NULL) AS clustered_key,
+SELECT table_id, table_name || '_Empty' AS staging_name, column_no,
+    name || ' ' || spark_type || if(is_nullable, '', ' NOT NULL') AS definition, key_ordinal,
+    CASE WHEN key_ordinal IS NOT NULL THEN if(is_descending, 'DESC', 'ASC') END AS key_direction,
     (SELECT first(compression_kind ORDER BY partition_number, index_no) FROM base_sizes s
         WHERE s.table_id = m.table_id) AS compression_kind
-FROM members m JOIN fields USING (table_id) GROUP BY m.table_id, table_name
+FROM members m JOIN fields USING (table_id)

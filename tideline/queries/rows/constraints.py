@@ -7,7 +7,7 @@ from tideline.operators import profiling, unique_keys
 from tideline.operators.conform import DeclaredColumn, conform, list_reasons
 from tideline.queries import arcade
 from tideline.sources.catalog import Catalog
-from tideline.sources.folders import write_scratch
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import read_table
 
 NUMBERED_WAGERS = [
@@ -23,14 +23,14 @@ def conform_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     The others are written to a table of rejects.
     """
     sound, rejects = conform(arcade.feed(spark, sf_dir), NUMBERED_WAGERS, arcade.FEED_ORDER)
-    write_scratch(rejects, "rejects")
+    materialize(rejects, "rejects")
     return sound
 
 
 def quarantine_feed_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the messages that do not fit to a quarantine table; list each offending column."""
     rejects = conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS).rejects
-    return list_reasons(write_scratch(rejects, "quarantine"), "feed_id")
+    return list_reasons(materialize(rejects, "quarantine"), "feed_id")
 
 
 def duplicate_keys(spark: SparkSession, sf_dir: str, *, strict: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators import estimates
 from tideline.queries import arcade
-from tideline.sources.folders import write_scratch
+from tideline.sources.scratch import materialize
 
 
 def approx_partition_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -12,7 +12,7 @@ def approx_partition_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
     counted = {"approx_players": "player_id", "approx_wagers": "wager_id"}
     wagers, boundaries = arcade.keyed(spark, sf_dir, "wagers"), arcade.play_boundaries(spark, sf_dir)
     sketches = estimates.sketch_partitions(wagers, boundaries, list(counted.values()))
-    stored = write_scratch(sketches, "sketches")
+    stored = materialize(sketches, "sketches")
     return estimates.estimate_distinct(stored, boundaries, arcade.PLAY_CUTOFF, counted)
 
 

@@ -10,7 +10,7 @@ from tideline.functions.time_keys import decode_key
 from tideline.operators import calendars, keys
 from tideline.queries import arcade
 from tideline.sources.catalog import Catalog
-from tideline.sources.folders import write_scratch
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def period_spine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every visit cut into days, weeks and months. Implausibly long ones are reported instead."""
     visits = read_table(spark, sf_dir, "play_sessions").select("session_id", "started_at", "ended_at")
     spine = calendars.period_spine(visits, "started_at", "ended_at", [Unit.DAY, Unit.WEEK, Unit.MONTH])
-    if rejected := write_scratch(spine.rejected, "rejected_intervals").count():
+    if rejected := materialize(spine.rejected, "rejected_intervals").count():
         logger.warning("%s pairs of visit and unit need too many periods and were rejected", rejected)
     return spine.periods.drop("started_at", "ended_at")
 

@@ -12,10 +12,10 @@ from tideline.operators import compression, profiling, rewriting, storing
 from tideline.operators.census import partition_stats
 from tideline.plans.policy import midnight
 from tideline.queries import arcade, shop
-from tideline.session import materialize
 from tideline.sources.change import changing
 from tideline.sources.family import Snapshot
 from tideline.sources.layout import LOAD, RANGE_START, WRITE_ID
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import read_table
 
 
@@ -93,7 +93,7 @@ def compact_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     with changing(family) as change:
         change.add_loads("wagers", read_table(spark, sf_dir, "wagers"), _load_month())
     loaded = family.snapshot()
-    before = materialize(_file_counts(loaded, "wagers").withColumnRenamed("file_count", "files_before"))
+    before = materialize(_file_counts(loaded, "wagers"), "files").withColumnRenamed("file_count", "files_before")
 
     reloaded = [n for n, loads in loaded.layout.partitions("wagers").items() if len(loads) > 1]
     rewriting.compact_partitions(family, "wagers", reloaded)

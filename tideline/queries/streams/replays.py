@@ -1,5 +1,6 @@
 """Each query replays a table in order of arrival, stopping and resuming its job between batches."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,7 @@ def stream_partition_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_unfinished_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the log and return an alert for every run that did not end within an hour."""
     root = arcade.new_warehouse(spark).root
-    watch = RunWatch(spark, f"{root}/run_watch")
+    watch = RunWatch(spark, f"{root}/run_watch", deadline=timedelta(hours=1))
     replay(read_table(spark, sf_dir, "maintenance_log"), "insert_time", root, watch.start)
     watch.finish()
     return watch.alerts()

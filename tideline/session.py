@@ -1,7 +1,6 @@
 """Session settings and the few helpers that every job needs."""
 
 import contextlib
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideline.errors import InvalidSetup
-
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -70,28 +67,6 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def shared_path(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``.
-
-    Only a single-machine session may go without the setting; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if path is None:
-        if not is_local(spark):
-            raise InvalidSetup("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="tideline-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return path
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Fix ``rows`` in the shared folder, where they outlive any executor."""
-    shared_path(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def arrow_table(records: Iterable[Sequence], schema: StructType) -> pa.Table:
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

@@ -136,7 +136,9 @@ class Snapshot:
     def files(self, folders: list[str]) -> DataFrame:
         """The ``path`` and ``length`` of every data file in those folders. None is opened."""
         listed = self._load("binaryFile", StructType.fromDDL(FILE_LISTING), folders).drop("content")
-        return listed.withColumn(PARTITION, self.boundaries.route(RANGE_START))
+        # Spark would plan as many tasks as reading the files takes.
+        tasks = self.family.spark.sparkContext.defaultParallelism
+        return listed.coalesce(tasks).withColumn(PARTITION, self.boundaries.route(RANGE_START))
 
     def per_folder(self, scanned: DataFrame, folders: list[str], *measures) -> dict[str, tuple]:
         """Aggregate a ``scan`` or ``files`` result by folder; one without rows is left out."""

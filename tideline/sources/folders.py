@@ -4,9 +4,7 @@ This is the only module that deletes, and it deletes only what this process made
 named, what ``claim_children`` found written there, and what ``write_new`` wrote.
 """
 
-import atexit
 import contextlib
-import logging
 import os
 import shutil
 import threading
@@ -16,13 +14,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
-from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.session import shared_path
-
-logger = logging.getLogger(__name__)
-
 _made: set[str] = set()
 _holders: Counter[str] = Counter()
 _postponed: dict[str, list[str]] = defaultdict(list)
@@ -215,24 +208,3 @@ def open_folder(spark: SparkSession, path: str) -> Folder:
     if root.toUri().getScheme() == "file":
         return MountedFolder(root.toString(), root.toUri().getPath())
     return HadoopFolder(root, file_system, spark._jvm)
-
-
-def scratch_path(spark: SparkSession) -> str:
-    """A new folder in the session's shared storage, removed when this process ends."""
-    shared = open_folder(spark, shared_path(spark))
-    name = shared.claim("tideline-")
-
-    @atexit.register
-    def clean_up() -> None:
-        with contextlib.suppress(OSError, Py4JError):
-            shared.discard(name)
-
-    return shared.uri_of(name)
-
-
-def write_scratch(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` as a table in a new scratch folder, and return that table."""
-    path = f"{scratch_path(rows.sparkSession)}/{name}"
-    rows.write.parquet(path)
-    logger.info("wrote %s", path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

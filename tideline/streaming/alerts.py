@@ -1,16 +1,16 @@
 """Watching the audit log for runs that do not end in time."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tideline.audit.deadlines import RUN_DEADLINE, signs_of_life, unfinished_runs
+from tideline.audit.deadlines import signs_of_life, unfinished_runs
 from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.functions.periods import Unit, time_literal
-from tideline.sources.change import Change, changing, retried
+from tideline.sources.change import Change, changing, retried, unshuffled
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.streaming.batches import StreamSettings, apply_once
@@ -30,14 +30,15 @@ HORIZON_MARK = "alerts/horizon"
 
 
 class RunWatch:
-    """An alerts table at ``path`` with one row per run that missed its deadline.
+    """An alerts table at ``path`` with one row per run that had not ended ``deadline`` after its start.
 
     A run is decided once the log has moved past its deadline. No row is dropped as late: one that
     concerns decided runs has those decided again. The rows seen are kept by day in ``family``, which
     can be put under a retention policy like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, deadline: timedelta):
+        self.deadline = deadline
         self.family = Family(spark, path)
         if not self.family.exists():
             signs = Table(SIGNS, StructType.fromDDL(SIGNS_SCHEMA), "insert_time")
@@ -48,41 +49,39 @@ class RunWatch:
         return self.family.read(ALERTS)
 
     def start(self, log: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return apply_once(signs_of_life(log), self.family, settings, _take)
+        return apply_once(signs_of_life(log), self.family, settings, self._take)
 
     @retried
     def finish(self) -> None:
         """Decide the runs that are still waiting, for when the log has ended."""
         with changing(self.family) as change:
-            _decide(change, [], _horizon(change), datetime.max)
+            self._decide(change, [], _horizon(change), datetime.max)
+
+    def _take(self, change: Change, batch: DataFrame) -> None:
+        oldest, newest = batch.agg(F.min("insert_time"), F.max("insert_time")).first()
+        if oldest is None:
+            return
+        horizon, days = _horizon(change), change.base.boundaries
+        since, until = min(horizon, oldest - self.deadline), max(horizon, newest - self.deadline)
+        self._decide(change, change.add(SIGNS, batch, unshuffled), since, until)
+        if days.upper(days.number_of(newest)) is None:
+            # No row lies beyond the newest, so the coming midnight cuts no folder.
+            change.set_boundaries(days.changed(add=[Unit.DAY.start(newest, ahead=1)]))
+
+    def _decide(self, change: Change, arrived: list[str], since: datetime, until: datetime) -> None:
+        """Write the alerts of the runs started from ``since`` up to ``until``, in place of any earlier."""
+        base, started = change.base, F.col("started_at")
+        days = range(base.boundaries.number_of(since), base.boundaries.numbers.stop)
+        signs = base.scan(SIGNS, base.layout.folders(SIGNS, days) + arrived)
+        recent = signs.where(F.col("insert_time") >= time_literal(since))
+        alerts = unfinished_runs(recent, self.deadline).where(started < time_literal(until))
+        if since < _horizon(change):
+            standing = base.placed(ALERTS).drop(PARTITION).where(started < time_literal(since))
+            alerts = alerts.unionByName(standing)
+            change.drop(ALERTS, base.layout.folders(ALERTS))
+        change.add(ALERTS, alerts)
+        change.mark(HORIZON_MARK, str(until))
 
 
 def _horizon(change: Change) -> datetime:
     return datetime.fromisoformat(change.base.layout.marks.get(HORIZON_MARK, str(datetime.min)))
-
-
-def _take(change: Change, batch: DataFrame) -> None:
-    oldest, newest = batch.agg(F.min("insert_time"), F.max("insert_time")).first()
-    if oldest is None:
-        return
-    horizon, days = _horizon(change), change.base.boundaries
-    since, until = min(horizon, oldest - RUN_DEADLINE), max(horizon, newest - RUN_DEADLINE)
-    _decide(change, change.add(SIGNS, batch), since, until)
-    if days.upper(days.number_of(newest)) is None:
-        # No row lies beyond the newest, so the coming midnight cuts no folder.
-        change.set_boundaries(days.changed(add=[Unit.DAY.start(newest, ahead=1)]))
-
-
-def _decide(change: Change, arrived: list[str], since: datetime, until: datetime) -> None:
-    """Write the alerts of the runs started from ``since`` up to ``until``, in place of any earlier."""
-    base, started = change.base, F.col("started_at")
-    days = range(base.boundaries.number_of(since), base.boundaries.numbers.stop)
-    signs = base.scan(SIGNS, base.layout.folders(SIGNS, days) + arrived)
-    recent = signs.where(F.col("insert_time") >= time_literal(since))
-    alerts = unfinished_runs(recent).where(started < time_literal(until))
-    if since < _horizon(change):
-        standing = base.placed(ALERTS).drop(PARTITION).where(started < time_literal(since))
-        alerts = alerts.unionByName(standing)
-        change.drop(ALERTS, base.layout.folders(ALERTS))
-    change.add(ALERTS, alerts)
-    change.mark(HORIZON_MARK, str(until))
