@@ -10,6 +10,7 @@ from tideline import Boundaries, Policy, Unit
 from tideline.fleet import capacity, head, structure, tail
 from tideline.fleet.packing import pack_ranges
 from tideline.fleet.policies import validate_policies
+from tideline.fleet.preview import preview_all
 from tideline.jobs.registry import STANDARD_POLICY
 from tideline.plans.slide import Slide
 from tideline.session import small_frame
@@ -69,6 +70,8 @@ def test_the_fleet_plans_what_a_single_family_would(spark):
         (n, new, slide.boundaries.number_of(new)) for n, slide in enumerate(slides) for new in slide.splits
     )
     assert "row_number(), 2, Partial" in plan_of(splits)
+    counts = preview_all(catalog, NOW).select("policy_id", "expired_count", "merge_count", "split_count")
+    assert bag(counts) == bag((n, *map(len, (it.expired, it.merges, it.splits))) for n, it in enumerate(slides))
     expired = tail.expired_partitions(catalog, NOW).select("policy_id", "partition_number", "will_merge")
     assert bag(expired) == bag(
         (n, number, slide.boundaries.upper(number) in slide.merges)
@@ -81,6 +84,13 @@ def test_the_fleet_plans_what_a_single_family_would(spark):
     )
 
 
+def test_an_absurd_policy_does_not_spoil_the_preview_of_others(spark):
+    slides = [slide_of([day(1)], days=2**31 - 1, ahead=2**31 - 1), slide_of([day(1)])]
+    counts = preview_all(fleet_of(spark, slides), NOW).select("policy_id", "expired_count", "split_count")
+    assert bag(counts) == bag([(0, 0, 2**31 - 2), (1, 1, 2)])
+    assert slides[0].expired == []
+
+
 def test_only_a_literal_staging_suffix_excludes_a_table(spark):
     names = ["t_EMPTY", "tNotEmpty", "system"]
     tables = [

@@ -19,7 +19,7 @@ from tideline.streaming.batches import StreamSettings, apply_once
 from tideline.streaming.counters import count_stream
 from tideline.streaming.ingest import divert_late_rows, ingest_unique
 from tideline.streaming.replay import replay
-from tideline.streaming.sliding_window import maintain_stream, stream_clock
+from tideline.streaming.sliding_window import EventClock, maintain_stream
 
 MESSAGES = "id bigint, at string, note string, arrived timestamp_ntz"
 COLUMNS = [
@@ -71,7 +71,7 @@ def test_the_window_slides_with_event_time_but_no_faster_than_arrivals(spark, wa
     ]
     for rows, clock in batches:
         deliver(job, small_frame(spark, rows, declared_schema(COLUMNS)))
-        assert stream_clock(family.layout(), "bets") == clock
+        assert EventClock.load(family.layout(), "bets").now == clock
 
     assert family.layout().boundaries == expected
     assert sorted(column(family.read("bets"), "id")) == [3, 6]

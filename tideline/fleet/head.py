@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.fleet.capacity import last_partition_sizes
@@ -52,24 +52,24 @@ def _reach(catalog: Catalog, now: datetime) -> DataFrame:
 
 
 def with_reach(policies: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
-    """Resolved policies with their function's reach, and ``due``: the array of new boundaries."""
+    """Resolved policies with their function's reach, and how many boundaries are due.
+
+    New boundaries are ``anchor`` plus 1 to ``steps`` units. Of these only a placeholder can exist
+    already, which ``due_count`` leaves out.
+    """
     unit, period, last = F.col("unit"), F.col("period"), F.col("last_boundary")
-    anchor = F.when(last > time_literal(midnight(now)), last).otherwise(
-        ordinal_start(period + 1, unit)
-    )
-    reached = (
+    anchor, newest, steps = F.col("anchor"), F.col("newest"), F.col("steps")
+    start = F.when(last > time_literal(midnight(now)), last).otherwise(ordinal_start(period + 1, unit))
+    to_newest = F.col("steps_to_newest")
+    meets_placeholder = to_newest.between(1, steps) & (add_units(anchor, to_newest, unit) == newest)
+    return (
         policies.join(_reach(catalog, now), "function_id", "left")
         .withColumn("period", unit_ordinal(time_literal(now), unit))
-        .withColumns({"anchor": anchor, "target_period": period + F.col("num_future_partitions")})
+        .withColumns({"anchor": start, "target_period": period + F.col("num_future_partitions")})
+        .withColumn("steps", F.greatest(F.col("target_period") - unit_ordinal(anchor, unit), F.lit(0)))
+        .withColumn("steps_to_newest", units_between(anchor, newest, unit))
+        .withColumn("due_count", F.when(meets_placeholder, steps - 1).otherwise(steps))
     )
-    steps = F.greatest(F.col("target_period") - unit_ordinal(F.col("anchor"), unit), F.lit(0))
-    series = F.transform(F.sequence(F.lit(0), steps), lambda n: add_units(F.col("anchor"), n, unit))
-
-    def is_due(boundary: Column) -> Column:
-        # Beyond the anchor, only a placeholder can exist already.
-        return (boundary > F.col("anchor")) & ~boundary.eqNullSafe(F.col("newest"))
-
-    return reached.withColumn("due", F.filter(series, is_due))
 
 
 def head_runway(catalog: Catalog, now: datetime) -> DataFrame:
@@ -88,7 +88,11 @@ def head_runway(catalog: Catalog, now: datetime) -> DataFrame:
 
 
 def _due_boundaries(policies: DataFrame) -> DataFrame:
-    return policies.withColumn("boundary", F.explode_outer("due")).where("boundary IS NOT NULL")
+    return (
+        policies.selectExpr("*", "explode(sequence(0, steps)) AS step")
+        .withColumn("boundary", add_units(F.col("anchor"), F.col("step"), F.col("unit")))
+        .where("step > 0 AND boundary IS DISTINCT FROM newest")
+    )
 
 
 def split_plan(catalog: Catalog, now: datetime) -> DataFrame:

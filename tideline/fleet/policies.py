@@ -38,7 +38,7 @@ def resolve_policies(catalog: Catalog, now: datetime) -> DataFrame:
     return named.join(_families(catalog), FUNCTION_NAME, "left").withColumns(
         {
             "unit": F.upper("boundary_unit"),
-            "cutoff": F.date_sub(date_literal(now), "days_to_keep_data").cast("timestamp_ntz"),
+            "cutoff": F.date_sub(date_literal(now), "days_to_keep_data").try_cast("timestamp_ntz"),
             "fault": F.coalesce(*_named(FAULTS)),
         }
     )

@@ -18,6 +18,9 @@ FULL_WIDTH = 12
 EARLIEST_KEY = 1753_01_01_00_00
 LATEST_KEY = 9999_12_31_23_59
 
+# Year to second at the start of a period, for the fields that a shorter key leaves out.
+PERIOD_START = (None, 1, 1, 0, 0, 0)
+
 
 class KeyClass(IntEnum):
     """What kind of column a table is partitioned by."""
@@ -57,14 +60,12 @@ def _scale(width: int) -> int:
 
 def time_of_key(key: int | None) -> datetime | None:
     """The start of the period that ``key`` names, or None if it names none."""
-    width = len(str(key))
-    if key is None or width not in KEY_WIDTHS:
-        return None
-    digits = str(key) + str(EARLIEST_KEY)[width:]
-    if int(digits) < EARLIEST_KEY:
+    digits = str(key)
+    if key is None or len(digits) not in KEY_WIDTHS or key < EARLIEST_KEY // _scale(len(digits)):
         return None
+    fields = [int(digits[:4]), *(int(digits[at : at + 2]) for at in range(4, len(digits), 2))]
     try:
-        return datetime(int(digits[:4]), *(int(digits[at : at + 2]) for at in (4, 6, 8, 10)))
+        return datetime(*fields, *PERIOD_START[len(fields) :])
     except ValueError:
         return None
 
@@ -79,17 +80,17 @@ def key_width(key: Column) -> Column:
 
 
 def decode_key(column: str) -> Column:
-    """Column form of ``time_of_key``: widen the key to twelve digits, then cut out its fields."""
-    key = f"bigint({quoted(column)})"
-    widenings = " ".join(
-        f"WHEN {key} < {10**width} THEN {key} * {_scale(width)} + {EARLIEST_KEY % _scale(width)}"
-        for width in KEY_WIDTHS[:-1]
-    )
-    full = f"(CASE WHEN {key} < 0 THEN 0 {widenings} ELSE {key} END)"
-    fields = [f"{full} div {10**8}", *(f"{full} div {10**place} % 100" for place in (6, 4, 2, 0))]
-    moment = f"try_make_timestamp_ntz({', '.join(f'int({field})' for field in fields)}, 0)"
-    # A key of any other width comes out with more or fewer than twelve digits.
-    return F.expr(f"IF({full} BETWEEN {EARLIEST_KEY} AND {LATEST_KEY}, {moment}, NULL)")
+    """Column form of ``time_of_key``."""
+    key, branches = quoted(column), []
+    for width in KEY_WIDTHS:
+        year, *rest = (f"{key} div {10**place}" if place else key for place in range(width - 4, -1, -2))
+        fields = [f"int({year})", *(f"int({digits} % 100)" for digits in rest)]
+        fields += PERIOD_START[len(fields) :]
+        branches.append(
+            f"WHEN {key} >= {EARLIEST_KEY // _scale(width)} AND {key} <= {LATEST_KEY // _scale(width)} "
+            f"THEN try_make_timestamp_ntz({', '.join(map(str, fields))})"
+        )
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def encode_key(moment: Column, width: Column | int) -> Column:

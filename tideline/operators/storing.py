@@ -72,7 +72,9 @@ def rekey(path: str, table: KeyedTable, new_key: str, width: int) -> Family:
     key_type = "int" if width <= 8 else "long"
 
     def rekeyed(rows: DataFrame) -> DataFrame:
-        valid = rows.withColumn(new_key, decode_key(table.key)).where(F.col(new_key).isNotNull())
+        # Exploding a single value keeps Spark from decoding each key a second time for the filter.
+        decoded = rows.withColumn(new_key, F.explode(F.array(decode_key(table.key))))
+        valid = decoded.where(F.col(new_key).isNotNull())
         return valid.withColumn(new_key, encode_key(F.col(new_key), width).cast(key_type))
 
     present = rekeyed(table.rows.select(table.key).distinct()).select(new_key).distinct()

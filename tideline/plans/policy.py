@@ -20,7 +20,7 @@ def midnight(now: datetime) -> datetime:
 
 def cutoff_at(now: datetime, days_to_keep: int) -> datetime:
     """Retention is counted in days from today's midnight, whatever the boundary unit."""
-    return midnight(now) - timedelta(days=days_to_keep)
+    return midnight(now) - timedelta(days=min(days_to_keep, (now - datetime.min).days))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ import contextlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -33,12 +33,14 @@ class Family:
     def create(
         cls, spark: SparkSession, path: str, boundaries: Boundaries, tables: Iterable[Table]
     ) -> "Family":
-        """Store the boundaries and the empty tables of a new family."""
+        """Store the boundaries and the empty tables of a new family. Safe to repeat until it has rows."""
         layout = Layout(1, boundaries, {table.name: table for table in tables})
         for table in layout.tables.values():
             table.check_storable(boundaries)
         family = cls(spark, path)
-        if family.exists() or not family._try_publish(layout):
+        if not family.exists():
+            family._try_publish(layout)
+        if family.layout() != layout:
             raise InvalidSetup(f"there already is a family at {path}")
         return family
 
@@ -116,11 +118,11 @@ class Snapshot:
         """The rows of those partitions, or of all, with the ``PARTITION`` they are stored in."""
         return self.scan(table, self.layout.folders(table, partitions)).drop(WRITE_ID, RANGE_START)
 
-    def keyed(self, table: str, partitions: Iterable[int] | None = None) -> KeyedTable:
-        return KeyedTable(table, self.placed(table, partitions), self.layout.table(table).key)
+    def keyed(self, table: str) -> KeyedTable:
+        return KeyedTable(table, self.placed(table), self.layout.table(table).key)
 
-    def members(self, partitions: list[int] | None = None) -> list[KeyedTable]:
-        return [self.keyed(name, partitions) for name in self.layout.members]
+    def members(self) -> list[KeyedTable]:
+        return [self.keyed(name) for name in self.layout.members]
 
     def scan(self, table: str, folders: list[str], positions: bool = False) -> DataFrame:
         """The rows of those folders, with ``WRITE_ID``, ``RANGE_START`` and ``PARTITION``.
@@ -140,7 +142,7 @@ class Snapshot:
         tasks = self.family.spark.sparkContext.defaultParallelism
         return listed.coalesce(tasks).withColumn(PARTITION, self.boundaries.route(RANGE_START))
 
-    def per_folder(self, scanned: DataFrame, folders: list[str], *measures) -> dict[str, tuple]:
+    def per_folder(self, scanned: DataFrame, folders: list[str], *measures: Column) -> dict[str, tuple]:
         """Aggregate a ``scan`` or ``files`` result by folder; one without rows is left out."""
         named = {(write_id_of(each), self.layout.start_of(each)): each for each in folders}
         totals = scanned.groupBy(WRITE_ID, RANGE_START).agg(*measures).collect() if folders else []

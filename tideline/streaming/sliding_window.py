@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,32 @@ from tideline.sources.layout import Layout, Table
 from tideline.streaming.batches import StreamSettings, apply_once
 
 
-def _clock_mark(table: str) -> str:
-    return f"clock/{table}"
+class EventClock(NamedTuple):
+    """How far a table's stream has come. ``now`` is None until a key has been seen."""
 
+    newest_key: datetime | None = None
+    newest_arrival: datetime | None = None
+    now: datetime | None = None
 
-def stream_clock(layout: Layout, table: str) -> datetime | None:
-    """The time that the table's stream has reached, if it has seen a key yet."""
-    reading = layout.marks.get(_clock_mark(table), {}).get("clock")
-    return reading and datetime.fromisoformat(reading)
+    @classmethod
+    def load(cls, layout: Layout, table: str) -> "EventClock":
+        return cls(*(text and datetime.fromisoformat(text) for text in layout.marks.get(f"clock/{table}", [])))
+
+    def save(self, change: Change, table: str) -> None:
+        change.mark(f"clock/{table}", [moment and str(moment) for moment in self])
+
+    def advanced(self, key: datetime | None, arrival: datetime | None, wall_clock: datetime) -> "EventClock":
+        """Follow the newest key, but not beyond the arrivals or the wall clock, and never backwards.
+
+        Otherwise one row from the far future would purge the table.
+        """
+        key, arrival = _later(self.newest_key, key), _later(self.newest_arrival, arrival)
+        reached = min(key, arrival, wall_clock) if key and arrival else None
+        return EventClock(key, arrival, _later(self.now, reached))
+
+
+def _later(*moments: datetime | None) -> datetime | None:
+    return max(filter(None, moments), default=None)
 
 
 def maintain_stream(
@@ -43,32 +62,21 @@ def maintain_stream(
 ) -> StreamingQuery:
     """With each batch: advance the clock, slide the window to it, then store the batch.
 
-    The clock is the newest key seen, but never later than the newest ``arrival`` or ``wall_clock``,
-    so that one row from the far future cannot purge the table.
+    Rows for partitions that have expired by then go to the table's late-rows table.
     """
     stored = family.layout().table(table)
 
     def slide(batch: DataFrame) -> None:
         with changing(family) as change:
-            known = change.base.layout.marks.get(_clock_mark(table), {})
-            newest = {name: datetime.fromisoformat(text) for name, text in known.items()}
-            seen = batch.agg(
-                F.max(key_time(stored.key, change.base.boundaries)).alias("key"),
-                F.max(arrival).alias("arrival"),
-            ).first()
-            for name, moment in seen.asDict().items():
-                if moment is not None:
-                    newest[name] = max(moment, newest.get(name, moment))
-            if {"key", "arrival"} <= newest.keys():
-                reached = min(newest["key"], newest["arrival"], wall_clock())
-                newest["clock"] = max(reached, newest.get("clock", reached))
-            change.mark(_clock_mark(table), {name: str(moment) for name, moment in newest.items()})
-        if "clock" in newest:
-            maintain(family, policy, newest["clock"], log=log, archive=archive, dry_run=False)
+            newest = batch.agg(F.max(key_time(stored.key, change.base.boundaries)), F.max(arrival)).first()
+            clock = EventClock.load(change.base.layout, table).advanced(*newest, wall_clock())
+            clock.save(change, table)
+        if clock.now is not None:
+            maintain(family, policy, clock.now, log=log, archive=archive, dry_run=False)
 
     def store(change: Change, batch: DataFrame) -> None:
-        clock = stream_clock(change.base.layout, table)
-        cutoff = policy.cutoff(clock) if clock else datetime.min
+        clock = EventClock.load(change.base.layout, table)
+        cutoff = policy.cutoff(clock.now) if clock.now else datetime.min
         is_late = is_expired(stored.key, change.base.boundaries, cutoff)
         change.ensure_table(Table(late_name(table), stored.schema))
         change.add_all({table: batch.where(~is_late), late_name(table): batch.where(is_late)})
