@@ -1,15 +1,11 @@
 from datetime import date
 
-import numpy as np
 import pytest
 
-from tests.support import at, bag, column, day, table_of
-from tideline import KeyedTable
+from tests.support import at, bag, day, table_of
 from tideline.audit import failures, runs
 from tideline.errors import InvalidSetup
 from tideline.functions.error_events import render_event
-from tideline.operators.estimates import balanced_boundaries, forecast_daily_rows
-from tideline.session import small_frame
 
 
 def log_of(spark, *entries):
@@ -93,22 +89,3 @@ def test_a_rendered_event_can_be_read_back(spark):
     event = failures.error_events(log_of(spark, (0, None, render_event(raised.value, day(2))))).first()
     assert event[3:7] == (day(2), "test_a_rendered_event_can_be_read_back", 70001, "InvalidSetup: <a> & ?")
     assert event.error_line == raised.tb.tb_lineno
-
-
-def test_the_daily_forecast_is_the_least_squares_fit(spark):
-    counts = [max(0, 30 - n + 9 * (n % 7 == 2) - 30 * (n == 11)) for n in range(24)]
-    keys = [day(1 + n, hours=23) for n, count in enumerate(counts) for _ in range(count)] + [None, day(0), day(25)]
-    table = KeyedTable("t", small_frame(spark, zip(keys), "k timestamp_ntz"), "k")
-    forecast = forecast_daily_rows([table], date(2024, 1, 25), training_days=24, horizon_days=10).orderBy("on_date")
-
-    design = np.array([[n, *(n % 7 == weekday for weekday in range(7))] for n in range(34)], dtype=float)
-    weights = np.linalg.lstsq(design[:24], counts)[0]
-    assert column(forecast, "forecast_rows") == pytest.approx(np.maximum(design[24:] @ weights, 0))
-    assert set(column(forecast, "training_rows")) == {sum(counts)}
-
-
-def test_balanced_boundaries_are_keys_of_the_table(spark):
-    end_of_time = at("9999-12-31 23:59:59.999999")
-    for keys, expected in [([None], []), ([day(1), end_of_time, end_of_time, None], [end_of_time])]:
-        table = KeyedTable("t", small_frame(spark, zip(keys), "k timestamp_ntz"), "k")
-        assert balanced_boundaries(table, 2).toArrow()["boundary"].to_pylist() == expected

@@ -29,16 +29,14 @@ def replay(
 
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
-    spark = rows.sparkSession
+    spark, times = rows.sparkSession, delivery_times(rows, arrival, deliveries)
     folder = open_folder(spark, path)
-    waiting, inbox = folder.claim("waiting-"), folder.claim("inbox-")
-    times = delivery_times(rows, arrival, deliveries)
+    waiting, inbox, progress = map(folder.claim, ("waiting-", "inbox-", "progress-"))
     folder.write_rows(times.place(rows, arrival), waiting, [PARTITION])
 
-    settings = StreamSettings(folder.uri_of(folder.claim("progress-")))
     stream = spark.readStream.schema(rows.schema).parquet(folder.uri_of(f"{inbox}/*"))
     written = folder.claim_children(waiting, f"{PARTITION}=")
     for number in times.numbers:
         if (delivery := f"{waiting}/{PARTITION}={number}") in written:
             folder.publish(delivery, f"{inbox}/{number}")
-        start(stream, settings).awaitTermination()
+        start(stream, StreamSettings(folder.uri_of(progress))).awaitTermination()
