@@ -11,11 +11,13 @@ from tideline.audit.failures import error_events
 from tideline.audit.runs import run_history
 from tideline.errors import ArchiveConflict, ExportFailed, InvalidSetup, RunStopped
 from tideline.jobs.maintenance import rehearse
+from tideline.jobs.purging import settle_staging
 from tideline.jobs.schedule import maintain_stored
 from tideline.operators.archiving import archive_partitions
-from tideline.operators.switching import create_staging
+from tideline.operators.switching import STAGED_MARK, create_staging
 from tideline.plans.steps import StepName
 from tideline.sources.archive import ARCHIVE_NAME
+from tideline.sources.change import Change
 from tideline.sources.folders import MountedFolder
 
 ARCHIVING = replace(POLICY, archive=True)
@@ -132,6 +134,22 @@ def test_a_failed_export_is_switched_back_and_earlier_work_stands(warehouse, mon
     assert not {"MERGE", "SPLIT", "End"} & set(column(logged(warehouse), "step_name"))
 
 
+def test_a_second_run_that_takes_over_the_staging_tables_causes_no_loss(warehouse, monkeypatch):
+    family, commit, rivals = store(warehouse), Change.commit, ["one"]
+
+    def commit_and_be_overtaken(change):
+        commit(change)
+        if STAGED_MARK in family.layout().marks and rivals and rivals.pop():
+            settle_staging(family)
+
+    monkeypatch.setattr(Change, "commit", commit_and_be_overtaken)
+    execute(warehouse, replace(ARCHIVING, via_staging=True, merge=False))
+    for table in ROWS:
+        assert (bag(family.read(table)), archived(warehouse, table)) == (bag(ROWS[table]), bag(EXPIRED[table]))
+    execute(warehouse, replace(ARCHIVING, via_staging=True))
+    assert_finished(warehouse)
+
+
 def test_a_stopped_run_is_finished_by_the_next(warehouse):
     family = store(warehouse)
 

@@ -41,7 +41,7 @@ def purge_via_staging(work: Work) -> None:
 
     exports = _Exports(work)
     try:
-        exports.write(family.snapshot(), from_staging=True)
+        exports.write(change.result, from_staging=True)
     finally:
         steps = exports.safe_purges()
         with work.journal.taking(*steps):

@@ -145,6 +145,9 @@ def restore_archives(
 
 
 def full_history(snapshot: Snapshot, table: str, archive: Archive) -> DataFrame:
-    """The table and its archives as one; ``ARCHIVE_NAME`` is null on live rows."""
+    """The table and its archives as one; ``ARCHIVE_NAME`` is null on live rows.
+
+    A row that is in both, as after a restore or before the purge that follows its export, comes twice.
+    """
     archived = archive.read(snapshot.layout.table(table))
     return snapshot.placed(table).drop(PARTITION).unionByName(archived, allowMissingColumns=True)

@@ -78,11 +78,14 @@ def changing(family: Family) -> Iterator["Change"]:
 
 
 class Change(Revision):
-    """A revision of the snapshot ``base``, together with the files that are written for it."""
+    """A revision of the snapshot ``base``, together with the files that are written for it.
+
+    Once it is committed, ``result`` is the snapshot that it led to, whatever other jobs did next.
+    """
 
     def __init__(self, base: Snapshot):
         super().__init__(base.layout)
-        self.base = base
+        self.base = self.result = base
         self._data = base.family.data
         self._writes: list[str] = []
 
@@ -130,6 +133,7 @@ class Change(Revision):
             # After any other error the commit may have happened, so the new files have to stay.
             self.abandon()
             raise
+        self.result = Snapshot(self.base.family, after)
         let_go = before.live_folders - after.live_folders
         emptied = {*self._writes, *map(write_folder_of, let_go)} - set(map(write_folder_of, after.live_folders))
         for folder in (*let_go, *emptied):
