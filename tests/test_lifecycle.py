@@ -111,18 +111,18 @@ def test_a_split_rewrites_only_folders_with_rows_beyond_it(spark, warehouse):
     assert family.layout() == done
 
 
-def test_rows_that_arrive_during_a_split_are_moved_too(spark, warehouse, monkeypatch):
+def test_rows_that_keep_arriving_during_a_split_land_in_the_new_partitions(spark, warehouse, monkeypatch):
     family, arriving = store(warehouse, {"bets": ROWS["bets"]}), [(20, day(14), "just arrived")]
-    rewrite, waiting = reshaping.rewrite, [arriving]
+    rewrite = reshaping.rewrite
 
-    def rewrite_while_loading(*args, **kwargs):
-        if waiting:
-            append(family, "bets", bets(spark, waiting.pop()))
-        return rewrite(*args, **kwargs)
+    def rewrite_while_loading(*args):
+        append(family, "bets", bets(spark, arriving))
+        return rewrite(*args)
 
     monkeypatch.setattr(reshaping, "rewrite", rewrite_while_loading)
-    assert split_boundaries(family, [day(13), day(14)]) == 2
+    assert split_boundaries(family, [day(13), day(14)]) == 1
     assert_rows_lie_in_their_ranges(family, {"bets": ROWS["bets"] + arriving})
+    assert not family.layout().announced
 
 
 @pytest.mark.parametrize("values", [[], [day(0), day(7), day(14)], [day(n, hours=12) for n in range(15)]])

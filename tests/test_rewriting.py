@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAYS, ROWS, bag, bets, day, files_under, store
-from tideline import Boundaries, KeyedTable, store_family
+from tideline import Boundaries, KeyedTable, append, store_family
 from tideline.errors import VerificationFailed
 from tideline.operators import profiling
 from tideline.operators.compression import CompressionGoals, recompress
@@ -54,6 +54,17 @@ def test_compaction_leaves_at_most_one_small_file(spark, large):
     assert large.layout() == stored.layout
 
 
+def test_compaction_respects_a_split_that_is_under_way(large):
+    with changing(large) as change:
+        change.announce(range(10, 100, 10))
+    before = bag(large.read("t"))
+    append(large, "t", large.read("t"))
+    compact_partitions(large, "t", [1])
+    layout = large.layout()
+    assert sorted(map(layout.start_of, layout.folders("t", [1])), key=str) == [*range(10, 100, 10), None]
+    assert bag(large.read("t")) == before + before
+
+
 @pytest.mark.parametrize(
     "damage",
     [lambda rows: rows.dropDuplicates(["id"]), lambda rows: rows.fillna("", ["note"])],

@@ -1,30 +1,28 @@
 """Changing a stored family's boundaries: merging, splitting or replacing them.
 
 A merge moves no data, since a folder stays inside the wider range. A new boundary rewrites only the
-folders that really hold rows beyond it, so opening empty future partitions costs one commit.
+folders that really hold rows beyond it, so opening empty future partitions touches no data file.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection
 
 from pyspark.sql import functions as F
 
-from tideline.errors import ConcurrentChange
 from tideline.functions.boundaries import Boundaries, Boundary
 from tideline.operators.rewriting import rewrite
 from tideline.session import in_parallel
-from tideline.sources.change import ATTEMPTS, Change, changing, retried
-from tideline.sources.family import Family
+from tideline.sources.change import changing, retried
+from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import RANGE_START
 
 
-def merge_boundaries(family: Family, boundaries: Iterable[Boundary]) -> None:
+def merge_boundaries(family: Family, boundaries: Collection[Boundary]) -> None:
     """Remove boundaries. Rows on both sides of one end up in the merged range."""
     reshape(family, drop=boundaries)
 
 
 def split_boundaries(
-    family: Family, boundaries: Iterable[Boundary], before_table: Callable[[str], None] | None = None
+    family: Family, boundaries: Collection[Boundary], before_table: Callable[[str], None] | None = None
 ) -> int:
     """Add boundaries and return how many stored rows had to move into the new partitions."""
     return reshape(family, add=boundaries, before_table=before_table)
@@ -36,73 +34,44 @@ def replace_boundaries(family: Family, boundaries: Boundaries) -> int:
     return reshape(family, add=boundaries.values, drop=obsolete)
 
 
+@retried
 def reshape(
     family: Family,
-    add: Iterable[Boundary] = (),
-    drop: Iterable[Boundary] = (),
+    add: Collection[Boundary] = (),
+    drop: Collection[Boundary] = (),
     before_table: Callable[[str], None] | None = None,
 ) -> int:
     """Add and drop boundaries; return the rows that had to be filed under another partition.
 
-    Each table first commits folders fine enough for both the old boundaries and the new, and the
-    boundaries are stored last. A stop at any point therefore leaves a sound family. Folders that
-    other jobs append meanwhile are dealt with in another pass.
+    New boundaries are announced first, and from then on every job files its rows by them too. Then
+    each table's older folders are rewritten where needed, and the boundaries take effect last. So a
+    stop at any point leaves a sound family, and no stream of loads can keep a split from finishing.
     """
-    reshaping = _Reshaping(family, list(add), list(drop))
-
-    def prepare(table: str) -> int:
-        if before_table is not None:
-            before_table(table)
-        return reshaping.prepare(table)
-
-    waiting, refiled = family.layout().partitioned if reshaping.add else [], 0
-    for _ in range(ATTEMPTS):
-        refiled += sum(in_parallel(family.spark, prepare, waiting))
-        if not (waiting := reshaping.publish()):
-            return refiled
-    raise ConcurrentChange(f"rows keep arriving in the ranges of {', '.join(waiting)} that are to be split")
-
-
-@dataclass
-class _Reshaping:
-    family: Family
-    add: list[Boundary]
-    drop: list[Boundary]
-    # The folders known to hold no rows beyond a new boundary.
-    fitting: set[str] = field(default_factory=set)
-
-    @retried
-    def prepare(self, table: str) -> int:
-        """Rewrite the table's folders that a new boundary cuts; return the rows beyond it."""
-        with changing(self.family) as change:
-            present, unchecked = change.base.boundaries, self._unchecked(change, table)
-            strays = _rows_to_refile(change, table, unchecked, present.changed(self.add, self.drop))
-            written = rewrite(change, table, list(strays), boundaries=present.changed(self.add))
-        self.fitting.update(unchecked, written)
-        return sum(strays.values())
-
-    @retried
-    def publish(self) -> list[str]:
-        """Store the boundaries, or else return the tables that are not ready for them."""
-        with changing(self.family) as change:
-            waiting = [table for table in change.base.layout.partitioned if self._unchecked(change, table)]
-            if not waiting:
-                change.set_boundaries(change.base.boundaries.changed(self.add, self.drop))
-            return waiting
-
-    def _unchecked(self, change: Change, table: str) -> list[str]:
-        present = change.base.boundaries
-        folders = change.base.layout.folders(table, present.cut_by(present.changed(self.add)))
-        return [folder for folder in folders if folder not in self.fitting]
-
-
-def _rows_to_refile(
-    change: Change, table: str, folders: list[str], target: Boundaries
-) -> dict[str, int]:
+    with family.data.held():
+        with changing(family) as announcement:
+            announcement.announce(add)
+        base = announcement.result
+        target = base.boundaries.changed(add, drop)
+
+        def refile(table: str) -> int:
+            if before_table is not None:
+                before_table(table)
+            strays = _rows_beyond_new_boundaries(base, table, target)
+            with changing(family, base) as change:
+                rewrite(change, table, list(strays))
+            return sum(strays.values())
+
+        refiled = in_parallel(family.spark, refile, base.layout.partitioned if add else [])
+        with changing(family, base) as switchover:
+            switchover.set_boundaries(target)
+    return sum(refiled)
+
+
+def _rows_beyond_new_boundaries(base: Snapshot, table: str, target: Boundaries) -> dict[str, int]:
     """Per folder, the rows that ``target`` puts into another partition than the folder itself."""
+    folders, key = base.layout.folders(table, base.boundaries.cut_by(target)), base.layout.table(table).key
     if not folders:
         return {}
-    base, key = change.base, change.base.layout.table(table).key
     opened = {target.number_of(new) for new in set(target.values) - set(base.boundaries.values)}
     # The range test adds nothing to the second, but lets file statistics skip most of the data.
     is_stray = target.holds(key, opened) & (target.route(key) != target.route(RANGE_START))

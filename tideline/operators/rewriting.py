@@ -1,12 +1,14 @@
 """Rewriting stored partitions without changing their rows: clustering and compaction."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import VerificationFailed
-from tideline.functions.boundaries import PARTITION, Boundaries
+from tideline.functions.boundaries import Boundaries
 from tideline.operators.verification import mismatched_partitions
 from tideline.sources.change import Arrangement, Change, changing, rebalanced, retried
 from tideline.sources.family import Family, Snapshot
@@ -25,19 +27,14 @@ def stored_salt() -> Column:
 
 
 def rewrite(
-    change: Change,
-    table: str,
-    folders: list[str],
-    arrange: Arrangement = rebalanced,
-    codec: str | None = None,
-    boundaries: Boundaries | None = None,
+    change: Change, table: str, folders: list[str], arrange: Arrangement = rebalanced, codec: str | None = None
 ) -> list[str]:
     """Replace folders by a new copy of their rows, once it has been read back and verified."""
     if not folders:
         return []
     base = change.base
     rows = base.scan(table, folders, positions=True)
-    written = change.add(table, rows, arrange, codec, boundaries)
+    written = change.add(table, rows, arrange, codec)
     schema = base.layout.table(table).schema
     if damaged := mismatched_partitions(rows, base.scan(table, written), schema):
         raise VerificationFailed(f"the new files of {table} differ in partitions {damaged}")
@@ -76,47 +73,51 @@ def compact_partitions(
 ) -> None:
     """Fold files together until each of those partitions has at most one below ``small_bytes``.
 
-    Folders without a small file are not rewritten. Every pass lowers the number of files, and a
-    second is needed only where the data shrank to less than half.
+    Folders without a small file are not rewritten. A second pass is needed only where the data shrank
+    to less than half, or where a split that is under way has divided a folder.
     """
 
     @retried
-    def compact(numbers: Sequence[int]) -> list[int]:
+    def compact() -> bool:
+        """One pass. Returns whether another might find more to do."""
         with changing(family) as change:
-            folders, wanted_files = _fragmented(change.base, table, numbers, small_bytes)
-            rewrite(change, table, folders, _into_files(wanted_files, change.base.boundaries), codec)
-        return [number for number, files in wanted_files.items() if files > 1]
+            layout = change.base.layout
+            folders, wanted_files = _fragmented(change.base, layout.folders(table, partitions), small_bytes)
+            written = rewrite(change, table, folders, _into_files(wanted_files, layout.filing), codec)
+        return len(written) > len(wanted_files) or any(files > 1 for files in wanted_files.values())
 
-    while partitions:
-        partitions = compact(partitions)
+    while compact():
+        pass
 
 
-def _fragmented(
-    snapshot: Snapshot, table: str, partitions: Sequence[int], small_bytes: int
-) -> tuple[list[str], dict[int, int]]:
-    """The folders to fold together, and the number of files that each partition's should become."""
-    held, listed = snapshot.layout.partitions(table), snapshot.layout.folders(table, partitions)
+def _fragmented(snapshot: Snapshot, folders: list[str], small_bytes: int) -> tuple[list[str], dict[int, int]]:
+    """The folders to fold together, and how many files those of each filing range should become."""
     measures = F.count_if(F.col("length") < small_bytes), F.count("*"), F.sum("length")
-    sizes = snapshot.per_folder(snapshot.files(listed), listed, *measures)
-    with_small = {folder for folder, (small, *_) in sizes.items() if small}
-    folders, wanted_files = [], {}
-    for number in set(map(snapshot.layout.partition_of, with_small)):
-        chosen = with_small.intersection(held[number])
+    sizes, filing = snapshot.per_folder(snapshot.files(folders), folders, *measures), snapshot.layout.filing
+    with_small_files = defaultdict(list)
+    for folder, (small, *_) in sizes.items():
+        if small:
+            with_small_files[filing.number_of(snapshot.layout.start_of(folder))].append(folder)
+
+    fragmented, wanted_files = [], {}
+    for number, chosen in with_small_files.items():
         small, files, length = map(sum, zip(*(sizes[folder] for folder in chosen)))
         if small > 1:
-            folders += chosen
+            fragmented += chosen
             wanted_files[number] = min(files - 1, length // (TARGET_FACTOR * small_bytes) or 1)
-    return sorted(folders), wanted_files
+    return fragmented, wanted_files
 
 
-def _into_files(wanted_files: dict[int, int], boundaries: Boundaries) -> Arrangement:
-    """Deal each partition's rows evenly into at most its wanted number of files."""
+def _into_files(wanted_files: dict[int, int], filing: Boundaries) -> Arrangement:
+    """Deal each range's rows evenly into at most its wanted number of files."""
 
     def arrange(rows: DataFrame) -> DataFrame:
-        file_no = F.pmod(stored_salt(), boundaries.count_of(wanted_files, F.col(PARTITION)))
-        # Files of one partition that meet in a task become one, so large ones need a task each.
-        large_files = sum(files for files in wanted_files.values() if files > 1)
-        tasks = large_files + min(len(wanted_files), rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.withColumn("_file_no", file_no).repartition(tasks, RANGE_START, "_file_no")
+        number, cores = filing.route(RANGE_START), rows.sparkSession.sparkContext.defaultParallelism
+        first_file = dict(zip(wanted_files, accumulate(wanted_files.values(), initial=0)))
+        share = F.pmod(stored_salt(), F.greatest(filing.count_of(wanted_files, number), F.lit(1)))
+        file_no = filing.count_of(first_file, number) + share
+        # The files of a large range get a task each; ranges that become one file share tasks.
+        tasks = sum(files for files in wanted_files.values() if files > 1) + min(len(wanted_files), cores)
+        return rows.withColumn("_task", (file_no % tasks).cast("int")).repartitionById(tasks, "_task")
 
     return arrange

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.errors import ConcurrentChange
-from tideline.functions.boundaries import Boundaries
 from tideline.functions.hashing import row_hash
 from tideline.functions.names import folder_safe, quoted
 from tideline.session import in_parallel
@@ -62,13 +61,14 @@ def retried(operation: Callable) -> Callable:
 
 
 @contextlib.contextmanager
-def changing(family: Family) -> Iterator["Change"]:
+def changing(family: Family, base: Snapshot | None = None) -> Iterator["Change"]:
     """A change whose parts take effect together when the block ends, or not at all.
 
-    Jobs may change a family side by side; see ``Revision`` for when one of them has to start over.
+    It starts from ``base``, or else from the newest snapshot. Jobs may change a family side by side;
+    see ``Revision`` for when one of them has to start over.
     """
-    with family.pinned() as base:
-        change = Change(base)
+    with family.data.held():
+        change = Change(base or family.snapshot())
         try:
             yield change
         except BaseException:
@@ -90,19 +90,13 @@ class Change(Revision):
         self._writes: list[str] = []
 
     def add(
-        self,
-        table: str,
-        rows: DataFrame,
-        arrange: Arrangement = rebalanced,
-        codec: str | None = None,
-        boundaries: Boundaries | None = None,
+        self, table: str, rows: DataFrame, arrange: Arrangement = rebalanced, codec: str | None = None
     ) -> list[str]:
         """Write ``rows`` into new folders of the table, one per partition, and return those.
 
-        Columns that the table lacks are left out. ``boundaries`` may add to the family's own, to
-        file rows as finely as a coming split needs.
+        Columns that the table lacks are left out.
         """
-        filed, columns = self._filed(table, rows, boundaries or self.base.boundaries)
+        filed, columns = self._filed(table, rows)
         target = self._claim(table)
         self._data.write_rows(arrange(filed).selectExpr(*columns, RANGE_START), target, [RANGE_START], codec)
         return self._attach_written(table, target)
@@ -114,7 +108,7 @@ class Change(Revision):
 
     def add_loads(self, table: str, rows: DataFrame, label: Column, arrange: Arrangement = rebalanced) -> None:
         """Like ``add``, in one pass, but the rows of each ``label`` get folders of their own."""
-        filed, columns = self._filed(table, rows.withColumn(LOAD, label), self.base.boundaries)
+        filed, columns = self._filed(table, rows.withColumn(LOAD, label))
         draft, levels = self._claim(table), [LOAD, RANGE_START]
         self._data.write_rows(arrange(filed).selectExpr(*columns, *levels), draft, levels)
         for load in self._data.claim_children(draft, f"{LOAD}="):
@@ -158,9 +152,9 @@ class Change(Revision):
         self.attach(table, folders)
         return folders
 
-    def _filed(self, name: str, rows: DataFrame, boundaries: Boundaries) -> tuple[DataFrame, list[str]]:
+    def _filed(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """``rows`` with their ``RANGE_START``, and the SQL for the columns that the table stores."""
-        table, given = self.table(name), rows.schema
+        table, given, boundaries = self.table(name), rows.schema, self.base.layout.filing
         offered = StructType([given[column] for column in table.schema.names if column in given.names])
         table.check_structure(offered, "the input")
         number = boundaries.route(table.key) if table.key else F.lit(1)

@@ -86,6 +86,12 @@ class Layout:
     tables: dict[str, Table]
     marks: dict[str, Any] = field(default_factory=dict)
     released: tuple[str, ...] = ()
+    announced: frozenset[Boundary] = frozenset()
+
+    @property
+    def filing(self) -> Boundaries:
+        """What new rows are filed by: the boundaries, and those ``announced`` by a split under way."""
+        return self.boundaries.changed(add=self.announced)
 
     @property
     def members(self) -> list[str]:
@@ -135,6 +141,7 @@ class Layout:
                 "tables": [table.to_json() for table in self.tables.values()],
                 "marks": self.marks,
                 "released": self.released,
+                "announced": sorted(map(str, self.announced)),
             }
         )
 
@@ -148,6 +155,7 @@ class Layout:
             {each["name"]: Table.from_json(each) for each in stored["tables"]},
             stored["marks"],
             tuple(stored["released"]),
+            frozenset(_boundary(each, is_integer) for each in stored["announced"]),
         )
 
 

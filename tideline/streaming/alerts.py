@@ -66,6 +66,7 @@ class RunWatch:
         self._decide(change, change.add(SIGNS, batch, unshuffled), since, until)
         if days.upper(days.number_of(newest)) is None:
             # No row lies beyond the newest, so the coming midnight cuts no folder.
+            change.rely_on(SIGNS)
             change.set_boundaries(days.changed(add=[Unit.DAY.start(newest, ahead=1)]))
 
     def _decide(self, change: Change, arrived: list[str], since: datetime, until: datetime) -> None:
