@@ -9,7 +9,7 @@ from tideline.functions.names import archive_name
 from tideline.operators import archiving
 from tideline.operators.reshaping import merge_boundaries
 from tideline.operators.switching import truncate_partitions
-from tideline.operators.verification import compare_rows, mismatched_partitions
+from tideline.operators.verification import compare_rows, mismatched_partitions, missing_rows
 from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME
 
@@ -78,6 +78,7 @@ def test_an_archive_of_another_structure_is_refused(spark, warehouse, archive):
 DIFFERENCES = {
     "nulls swap places": ("a int, b int", (None, 1), (1, None)),
     "null against empty": ("a string", (None,), ("",)),
+    "the sign of zero": ("a double", (-0.0,), (0.0,)),
     "inside an array": ("a array<int>", ([None, 1],), ([1, None],)),
     "inside a struct": ("a struct<x: int, y: int>", ({"x": 1},), ({"y": 1},)),
     "inside a map": ("a map<string, int>", ([("k", None)],), ([("k", 0)],)),
@@ -92,6 +93,7 @@ def test_both_comparisons_see_subtle_differences(spark, schema, row, altered):
     columns = table.drop(PARTITION).schema
     assert mismatched_partitions(table, copy, columns) == [2]
     assert bag(compare_rows(table, copy, columns)) == bag([(1, 1, 1, 0, 0, True), (2, 2, 2, 1, 1, False)])
+    assert missing_rows(table, copy, columns).collect() == table.collect()[2:]
 
 
 def test_variant_columns_can_be_compared(spark):
@@ -99,3 +101,4 @@ def test_variant_columns_can_be_compared(spark):
     columns = table.drop(PARTITION).schema
     assert (mismatched_partitions(table, table, columns), mismatched_partitions(table, copy, columns)) == ([], [1])
     assert not compare_rows(table, copy, columns).first().is_match
+    assert missing_rows(table, copy, columns).first().v.toPython() == 1

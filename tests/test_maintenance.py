@@ -113,6 +113,19 @@ def test_late_rows_missing_from_an_archive_are_kept(spark, warehouse, policy, tm
     assert_finished(warehouse)
 
 
+@pytest.mark.parametrize("policy", WAYS.values(), ids=WAYS)
+def test_supplements_take_just_the_copies_that_an_archive_lacks(spark, warehouse, policy, monkeypatch):
+    monkeypatch.setattr("tideline.operators.verification.COPIES_AT_ONCE", 2)
+    family, archive, expected = store(warehouse), warehouse.archive("db", "pf"), bag(EXPIRED["bets"])
+    archive_partitions(family.snapshot(), "bets", [4], archive)
+    for late in (ROWS["bets"][3:4] * 5, [(20, None, "after the merge")]):
+        append(family, "bets", bets(spark, late))
+        execute(warehouse, replace(policy, supplement=True))
+        expected += bag(late)
+        assert (archived(warehouse, "bets"), bag(family.read("bets"))) == (expected, bag(KEPT["bets"]))
+    assert [name for name in archive.names() if "late" in name] == [f"bets_20240104_000000000_late{n}" for n in (1, 2)]
+
+
 def test_a_failed_export_is_switched_back_and_earlier_work_stands(warehouse, monkeypatch):
     family, publish = store(warehouse), Archive.publish
     for table in ROWS:

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL definition, on a snapshot with many odd rows."""
 
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from statistics import fmean
 from xml.dom import minidom
@@ -24,7 +25,9 @@ def snapshot(data_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def run(spark, snapshot):
+def run(spark, snapshot, request):
+    """A query's result. Small jobs leave most cores idle, so the selected ones run a few at a time."""
+
     def result_of(name):
         frame = QUERIES[name](spark, snapshot)
         result = frame.toArrow()
@@ -32,7 +35,11 @@ def run(spark, snapshot):
             assert unwanted not in plan_of(frame)
         return result
 
-    return result_of
+    selected = [test for test in request.session.items if test.function is test_query_equals_its_sql]
+    pool = ThreadPoolExecutor(4)
+    started = {name: pool.submit(result_of, name) for name in (test.callspec.params["name"] for test in selected)}
+    yield lambda name: started.pop(name).result() if name in started else result_of(name)
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")

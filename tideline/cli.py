@@ -61,7 +61,7 @@ def load(args: argparse.Namespace) -> None:
 def maintain(args: argparse.Namespace) -> None:
     """Slide one family's window, or list the steps that this would take."""
     warehouse, names = _warehouse(args), (args.database, args.function)
-    switches = {name: getattr(args, name) for name in ("merge", "split", "via_staging")}
+    switches = {name: getattr(args, name) for name in ("merge", "split", "supplement", "via_staging")}
     archiving = args.archive or args.archive_folder is not None
     policy = Policy(*names, args.unit, args.keep_days, args.ahead, archive=archiving, **switches)
     run = maintenance.maintain(
@@ -102,7 +102,7 @@ def run_policies(args: argparse.Namespace) -> None:
         policies = PolicyRegistry(warehouse).read()
     if args.database:
         policies = policies.where(F.lower("db_name") == args.database.lower())
-    outcomes, error = maintain_all(policies, warehouse, args.now, dry_run=not args.execute)
+    outcomes, error = maintain_all(policies, warehouse, args.now, dry_run=not args.execute, supplement=args.supplement)
     _show_all(outcomes)
     if error is not None:
         raise error
@@ -178,6 +178,7 @@ def _shared_options() -> SimpleNamespace:
     options.policy.add_argument("--no-split", dest="split", action="store_false")
     options.archive.add_argument("--archive-folder", help="use these archives instead of the warehouse's")
     options.run.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="a zone-less time")
+    options.run.add_argument("--supplement", action="store_true", help="archive late rows instead of failing")
     options.run.add_argument("--execute", action="store_true", help="take the steps instead of listing them")
     return options
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType, VariantType
 
 from tideline.functions.names import quoted
 
@@ -17,11 +17,14 @@ def row_hash(schema: StructType) -> Column:
     """A 64-bit hash of the columns in ``schema``.
 
     Spark's hash skips nulls and refuses maps, so each column also contributes whether it is null,
-    and nested values go in as JSON, which keeps the places of the nulls inside them.
+    and nested values go in as JSON, which keeps the places of the nulls inside them. It also takes
+    -0.0 for 0.0, so a zero contributes its text.
     """
     parts = []
     for field in schema:
         name = quoted(field.name)
         is_nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
         parts += [f"{name} IS NULL", f"to_json({name}, {JSON_OPTIONS})" if is_nested else name]
+        if isinstance(field.dataType, DoubleType | FloatType):
+            parts.append(f"IF({name} = 0, string({name}), NULL)")
     return F.expr(f"xxhash64({', '.join(parts)})")

@@ -1,7 +1,9 @@
 """Naming rules for staging and side tables, storage groups and archives."""
 
 import re
+from collections.abc import Collection
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +54,16 @@ def archive_name(table: str, boundary: datetime | int) -> str:
     return f"{folder_safe(table)}_{boundary}"
 
 
+def supplement_name(archive: str, taken: Collection[str]) -> str:
+    """The name for the next batch of rows that came too late for an archive: ``<archive>_late1``, ..."""
+    return next(name for number in count(1) if (name := f"{archive}_late{number}") not in taken)
+
+
+def supplemented(name: str) -> str:
+    """The archive that ``name`` is, or is a supplement to."""
+    return re.sub(r"_late\d+$", "", name)
+
+
 def is_archive_of(name: str, table: str, integer_key: bool) -> bool:
     stamp = r"-?\d+" if integer_key else r"\d{8}_\d{9}"
-    return re.fullmatch(f"{folder_safe(table)}_{stamp}", name) is not None
+    return re.fullmatch(f"{folder_safe(table)}_{stamp}", supplemented(name)) is not None

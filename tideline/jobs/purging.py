@@ -94,11 +94,11 @@ class _Exports:
             raise error
 
     def _export(self, snapshot: Snapshot, table: str, source: str) -> None:
-        work = self._work
+        work, slide = self._work, self._work.run.slide
         steps = [step for step in work.run.steps_named(*ARCHIVE_STEPS) if step.table == table]
         work.safe_point(StepName.ARCHIVE, table)
         try:
-            lacking = secure_partitions(snapshot, table, work.run.slide.expired, work.archive, source)
+            lacking = secure_partitions(snapshot, table, slide.expired, work.archive, source, slide.policy.supplement)
         except ExportFailed as failure:
             for step in steps:
                 is_moot = step.name is StepName.ARCHIVE_EMPTY and step.partition < failure.partition

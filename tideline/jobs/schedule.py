@@ -1,6 +1,7 @@
 """The scheduled job: every active policy in id order, carrying on past failures."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -63,18 +64,19 @@ def maintain_stored(
 
 
 def maintain_all(
-    policies: DataFrame, warehouse: Warehouse, now: datetime, dry_run: bool = True
+    policies: DataFrame, warehouse: Warehouse, now: datetime, dry_run: bool = True, supplement: bool = False
 ) -> ScheduledRun:
     """Maintain the stored family of each policy. A policy is skipped, failed, done or only planned.
 
     Policies are fetched a few at a time; the work on each family's rows is done by Spark jobs.
+    ``supplement`` is passed on to every policy, since the policy table has no column for it.
     """
     outcomes = []
     for row in policies.orderBy("policy_id").toLocalIterator():
         outcome = PolicyOutcome(row.policy_id, row.function_name, "skipped")
         if row.is_active:
             try:
-                outcome = _run_policy(row, warehouse, now, dry_run)
+                outcome = _run_policy(row, warehouse, now, dry_run, supplement)
             except Exception as error:
                 logger.warning("%s.%s failed: %s", row.db_name, row.function_name, error)
                 outcome = outcome._replace(status="failed", error_text=str(error))
@@ -86,9 +88,9 @@ def maintain_all(
     )
 
 
-def _run_policy(row: Row, warehouse: Warehouse, now: datetime, dry_run: bool) -> PolicyOutcome:
+def _run_policy(row: Row, warehouse: Warehouse, now: datetime, dry_run: bool, supplement: bool) -> PolicyOutcome:
     try:
-        policy = Policy.of_row(row)
+        policy = replace(Policy.of_row(row), supplement=supplement)
     except InvalidSetup as error:
         if not dry_run:
             Journal(warehouse.log, row.db_name, row.function_name).record(Step(StepName.START), error=error)

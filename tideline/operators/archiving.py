@@ -1,21 +1,22 @@
 """Exporting partitions to archives, checking and restoring them, and reading across both."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import ExportFailed, PartitionOccupied, VerificationFailed
 from tideline.functions.boundaries import PARTITION
-from tideline.functions.names import archive_name
+from tideline.functions.names import archive_name, supplement_name, supplemented
 from tideline.operators.census import partition_stats
-from tideline.operators.verification import compare_rows, mismatched_partitions
+from tideline.operators.verification import compare_rows, mismatched_partitions, missing_rows
 from tideline.plans.steps import StepName
 from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME, Archive
 from tideline.sources.change import changing, retried
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import Layout
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import KeyedTable
 
 
@@ -38,27 +39,26 @@ def archive_partitions(
     staging table if the rows have been switched out of ``table``.
     """
     existing, filled = set(archive.names()), snapshot.layout.partitions(source or table)
-    outcomes = {}
-    for number, name in archive_names(snapshot.layout, table, partitions).items():
+    names, outcomes = archive_names(snapshot.layout, table, partitions), {}
+    for number, name in names.items():
         missing = StepName.ARCHIVE if number in filled else StepName.ARCHIVE_EMPTY
         outcomes[number] = StepName.ARCHIVE_EXISTS if name in existing else missing
-    if due := [number for number, outcome in outcomes.items() if outcome is StepName.ARCHIVE]:
+    if due := {number: name for number, name in names.items() if outcomes[number] is StepName.ARCHIVE}:
         write_archives(snapshot.layout, table, snapshot.placed(source or table, due), due, archive)
     return outcomes
 
 
 def write_archives(
-    layout: Layout, table: str, placed: DataFrame, partitions: Sequence[int], archive: Archive
+    layout: Layout, table: str, placed: DataFrame, names: Mapping[int, str], archive: Archive
 ) -> None:
-    """Write placed rows of those partitions as archives of ``table``, in one Spark job.
+    """Write placed rows as archives of ``table``, under each partition's name, in one Spark job.
 
     Stored rows are already filed by partition, so nothing is shuffled. The copies are read back and
     verified, then named oldest first; ``ExportFailed`` says where that stopped.
     """
-    if not partitions:
+    if not names:
         return
-    definition, names = layout.table(table), archive_names(layout, table, partitions)
-    number, archived = min(partitions), []
+    definition, number, archived = layout.table(table), min(names), []
     try:
         with archive.drafts_of(placed) as (drafts, copy):
             damaged = mismatched_partitions(placed, copy, definition.schema)
@@ -74,20 +74,19 @@ def write_archives(
 def read_archives(
     layout: Layout, table: str, partitions: Sequence[int], archive: Archive
 ) -> DataFrame:
-    """The archived rows of those partitions, placed by the archive that holds them."""
-    existing = set(archive.names())
-    found = [(n, it) for n, it in archive_names(layout, table, partitions).items() if it in existing]
+    """The archived rows of those partitions, placed by the archive or supplement that holds them."""
+    wanted = {name: number for number, name in archive_names(layout, table, partitions).items()}
+    found = [(wanted[supplemented(name)], name) for name in archive.names() if supplemented(name) in wanted]
     numbers = small_frame(archive.spark, found, f"{PARTITION} int, {ARCHIVE_NAME} string")
     rows = archive.read(layout.table(table), [name for _, name in found])
-    # At most one short row per boundary, and ``Boundaries`` limits those.
-    return rows.join(F.broadcast(numbers), ARCHIVE_NAME)
+    return rows.join(numbers, ARCHIVE_NAME)
 
 
 def archive_census(layout: Layout, table: str, archive: Archive, *measures: Column) -> DataFrame:
     """``partition_stats`` of each archive, numbered as in the ``layout`` that it was taken from."""
     rows = read_archives(layout, table, layout.boundaries.numbers, archive)
     archived = KeyedTable(table, rows, layout.table(table).key)
-    name = F.first(ARCHIVE_NAME).alias("archive_name")
+    name = F.min(ARCHIVE_NAME).alias("archive_name")
     return partition_stats(archived, layout.boundaries, name, *measures, with_empty=False)
 
 
@@ -112,18 +111,33 @@ def secure_partitions(
     partitions: Sequence[int],
     archive: Archive,
     source: str | None = None,
+    supplement: bool = False,
 ) -> list[int]:
     """Archive those partitions and return the ones that still must not be purged.
 
-    These had an archive already, and it lacks some of their rows: rows that arrived late.
+    These had an archive already, and it lacks some of their rows: rows that arrived late. With
+    ``supplement`` those rows get an archive of their own beside it, and no partition is returned.
     """
     outcomes = archive_partitions(snapshot, table, partitions, archive, source)
     filled = snapshot.layout.partitions(source or table)
     doubtful = [n for n, it in outcomes.items() if it is StepName.ARCHIVE_EXISTS and n in filled]
     if not doubtful:
         return []
-    lacking = verify_archives(snapshot, table, doubtful, archive, source).where("missing_rows > 0")
-    return sorted(row.partition_number for row in lacking.collect())
+    compared = verify_archives(snapshot, table, doubtful, archive, source)
+    lacking = sorted(row.partition_number for row in compared.where("missing_rows > 0").collect())
+    if not (lacking and supplement):
+        return lacking
+    _write_supplements(snapshot.layout, table, snapshot.placed(source or table, lacking), lacking, archive)
+    return []
+
+
+def _write_supplements(
+    layout: Layout, table: str, placed: DataFrame, partitions: Sequence[int], archive: Archive
+) -> None:
+    missing = missing_rows(placed, read_archives(layout, table, partitions, archive), layout.table(table).schema)
+    taken = set(archive.names())
+    names = {number: supplement_name(name, taken) for number, name in archive_names(layout, table, partitions).items()}
+    write_archives(layout, table, materialize(missing.hint("rebalance", PARTITION), "late_rows"), names, archive)
 
 
 @retried

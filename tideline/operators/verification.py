@@ -3,6 +3,8 @@
 Both sides are placed rows: the table's columns and ``PARTITION``.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,9 @@ from tideline.functions.boundaries import PARTITION
 from tideline.functions.hashing import row_hash
 from tideline.functions.names import quoted
 
+# The copies of one row are made in batches of this many, which different tasks can take.
+COPIES_AT_ONCE = 65_536
+
 
 def mismatched_partitions(original: DataFrame, copy: DataFrame, schema: StructType) -> list[int]:
     """The partitions whose row count or sum of row hashes differs. No row is shuffled.
@@ -34,22 +39,38 @@ def compare_rows(table: DataFrame, archive: DataFrame, schema: StructType) -> Da
     Per partition: the rows on each side, the copies that the archive lacks (``missing_rows``) or
     alone has (``extra_rows``), and ``is_match``.
     """
-    values = [
-        f"to_json({quoted(field.name)})"
-        if "variant" in field.dataType.simpleString()
-        else quoted(field.name)
-        for field in schema
-    ]
-    names = [f"value_{position}" for position in range(len(values))]
-    columns = [PARTITION, *(f"{value} AS {name}" for value, name in zip(values, names))]
-    both = table.selectExpr(*columns, "true AS is_live").union(archive.selectExpr(*columns, "false"))
-    copies = both.groupBy(PARTITION, *names).agg(
-        F.expr("count_if(is_live) AS live"), F.expr("count_if(NOT is_live) AS archived")
-    )
+    copies = _copies(table, archive, schema)
     return copies.groupBy(F.col(PARTITION).alias("partition_number")).agg(
-        F.expr("sum(live) AS rows_table"),
-        F.expr("sum(archived) AS rows_archive"),
-        F.expr("sum(greatest(live - archived, 0)) AS missing_rows"),
-        F.expr("sum(greatest(archived - live, 0)) AS extra_rows"),
-        F.expr("bool_and(live = archived) AS is_match"),
+        F.expr("sum(_live) AS rows_table"),
+        F.expr("sum(_archived) AS rows_archive"),
+        F.expr("sum(greatest(_live - _archived, 0)) AS missing_rows"),
+        F.expr("sum(greatest(_archived - _live, 0)) AS extra_rows"),
+        F.expr("bool_and(_live = _archived) AS is_match"),
+    )
+
+
+def missing_rows(table: DataFrame, archive: DataFrame, schema: StructType) -> DataFrame:
+    """The placed rows that ``compare_rows`` counts as missing from the archive."""
+    last_copy = f"least(_first_copy + {COPIES_AT_ONCE} - 1, _live)"
+    return (
+        _copies(table, archive, schema)
+        .where("_live > _archived")
+        .withColumn("_first_copy", F.expr(f"explode(sequence(_archived + 1, _live, {COPIES_AT_ONCE}))"))
+        .repartition(PARTITION, "_first_copy", row_hash(schema))
+        .withColumn("_copy", F.expr(f"explode(sequence(_first_copy, {last_copy}))"))
+        .selectExpr(*map(quoted, schema.names), PARTITION)
+    )
+
+
+def _copies(table: DataFrame, archive: DataFrame, schema: StructType) -> DataFrame:
+    """Every distinct placed row, with how often it is ``_live`` and how often ``_archived``."""
+    columns = [PARTITION, *map(quoted, schema.names)]
+    # Grouping refuses variants and would turn -0.0 into 0.0, so those columns go by their JSON.
+    as_json = [quoted(field.name) for field in schema if re.search("variant|double|float", field.dataType.json())]
+    keys = [F.expr(f"to_json(struct({name}))" if name in as_json else name) for name in columns]
+    both = table.selectExpr(*columns, "true AS _is_live").union(archive.selectExpr(*columns, "false"))
+    return both.groupBy(*keys).agg(
+        F.expr("count_if(_is_live) AS _live"),
+        F.expr("count_if(NOT _is_live) AS _archived"),
+        *(F.expr(f"any_value({name}) AS {name}") for name in as_json),
     )

@@ -30,7 +30,8 @@ class Policy:
     The purge always runs. ``merge`` and ``split`` can be switched off to leave boundary changes
     for a quiet hour. ``via_staging`` switches expired partitions out before they are archived and
     discarded, into a staging table that is created for the run or, without ``create_staging``,
-    reused. ``unit`` may be given by name, in any letter case.
+    reused. ``supplement`` archives rows that came too late for their partition's archive beside it,
+    instead of failing the run. ``unit`` may be given by name, in any letter case.
     """
 
     db_name: str
@@ -41,6 +42,7 @@ class Policy:
     merge: bool = True
     split: bool = True
     archive: bool = False
+    supplement: bool = False
     via_staging: bool = False
     create_staging: bool = True
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import Boundaries
-from tideline.functions.periods import Unit
+from tideline.functions.periods import Unit, time_literal
 from tideline.jobs.maintenance import rehearse
 from tideline.jobs.schedule import maintain_stored
-from tideline.operators.archiving import archive_census
+from tideline.operators.archiving import archive_census, full_history
 from tideline.operators.census import LiveTotals, count_rows, family_partitions, partition_stats
 from tideline.operators.groups import stack
 from tideline.operators.loading import append
@@ -21,6 +21,7 @@ from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME
 from tideline.sources.tables import KeyedTable, read_table
 
+EARLIER_RUN = datetime(2024, 7, 1)
 QUIET_HOUR = datetime(2024, 7, 14, 3)
 ORDER_KEYS = {"orders": "o_orderkey", "lineitem": "l_orderkey"}
 
@@ -62,6 +63,24 @@ def maintain_with_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stack({name: places(name) for name in stored.layout.members})
 
 
+def maintain_with_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the wagers, load those that arrive afterwards, and archive again, with supplements.
+
+    The result describes each archive, each supplement and the live table, which together hold all rows.
+    """
+    warehouse, wagers = arcade.new_warehouse(spark), read_table(spark, sf_dir, "wagers")
+    family = arcade.store_play(warehouse, sf_dir, "wagers", empty=True)
+    policy = replace(arcade.PLAY_POLICY, archive=True, supplement=True, split=False)
+    is_early = F.col("loaded_at") < time_literal(EARLIER_RUN)
+    for now, arrivals in [(EARLIER_RUN, wagers.where(is_early)), (arcade.NOW, wagers.where(~is_early))]:
+        append(family, "wagers", arrivals)
+        maintain_stored(warehouse, policy, now, dry_run=False)
+    history = full_history(family.snapshot(), "wagers", warehouse.archive(*arcade.PLAY))
+    return history.groupBy(F.coalesce(ARCHIVE_NAME, F.lit("live")).alias("place")).agg(
+        F.count("*").alias("row_count"), F.sum("stake").alias("stake_sum")
+    )
+
+
 def maintain_integer_family(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Slide the hourly, integer-keyed ad views; describe each live partition and each archive."""
     warehouse, views = arcade.new_warehouse(spark), arcade.keyed(spark, sf_dir, "ad_impressions")
