@@ -1,4 +1,4 @@
-"""A dry run of the scheduled job for every database, as one query over the catalog."""
+"""A dry run of the scheduled job for every database, from the catalog alone."""
 
 from datetime import datetime
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import PoliciesFailed
-from tideline.fleet.head import with_reach
-from tideline.fleet.policies import resolve_policies
-from tideline.fleet.tail import SLOT, managed_slots
+from tideline.fleet.head import split_plan, with_reach
+from tideline.fleet.policies import resolve_policies, runnable_policies
+from tideline.fleet.tail import SLOT, expired_partitions, managed_slots
+from tideline.operators.groups import lookup, scan_groups, sum_before, union_all
+from tideline.plans.steps import StepName
 from tideline.sources.catalog import Catalog
+from tideline.sources.scratch import materialize
 
 # A message names this many functions at most. The rows of the preview always list them all.
 NAMED_FAILURES = 10_000
@@ -58,6 +61,33 @@ def preview_all(catalog: Catalog, now: datetime) -> DataFrame:
     )
 
 
+def preview_steps(catalog: Catalog, now: datetime) -> DataFrame:
+    """The numbered steps of every runnable policy. A partition's steps stand for all its family's tables."""
+    policies = runnable_policies(catalog, now).select("policy_id", "is_archive")
+    expired = materialize(lookup(expired_partitions(catalog, now), policies, ["policy_id"]), "expired")
+    partition, merging = ["policy_id", "partition_number", "boundary", "row_count"], expired.where("will_merge")
+    kinds = [
+        (1, StepName.START, policies.select("policy_id")),
+        (2, StepName.ARCHIVE, expired.where("is_archive AND row_count > 0").select(partition)),
+        (2, StepName.TRUNCATE_PARTITION, expired.select(partition)),
+        (3, StepName.MERGE, merging.select("policy_id", "boundary").distinct()),
+        (4, StepName.RECLAIM, merging.select("policy_id").distinct()),
+        (5, StepName.SPLIT, split_plan(catalog, now).select("policy_id", "boundary")),
+        (6, StepName.END, policies.select("policy_id")),
+    ]
+    steps = union_all(
+        rows.withColumns({"phase": F.lit(phase), "step_name": F.lit(name)}) for phase, name, rows in kinds
+    )
+    numbered = scan_groups(
+        materialize(steps, "steps"),
+        ["policy_id"],
+        ["phase", "boundary", "partition_number", "step_name"],
+        F.struct("phase", F.trunc("boundary", "month")),
+        earlier=sum_before(F.lit(1)),
+    )
+    return numbered.selectExpr("policy_id", "earlier + 1 AS step_no", "step_name", *partition[1:])
+
+
 def expected_failure(catalog: Catalog, now: datetime) -> PoliciesFailed | None:
     """The error that the scheduled job would end with, if any."""
     failing = resolve_policies(catalog, now).where("is_active AND fault IS NOT NULL")

@@ -1,14 +1,13 @@
 """Counting the rows in each partition of a table or a family."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.errors import InvalidSetup
 from tideline.functions.boundaries import PARTITION, Boundaries
-from tideline.operators.groups import stack
+from tideline.operators.groups import stack, union_all
 from tideline.plans.policy import midnight
 from tideline.plans.slide import Slide
 from tideline.plans.steps import RowCounts
@@ -164,11 +163,7 @@ def window_census(tables: Sequence[KeyedTable], slide: Slide) -> DataFrame:
         )
         return table.rows.groupBy(zone.alias("zone_name")).agg(F.count("*").alias(table.name))
 
-    parts = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        map(rows_by_zone, tables),
-        zones,
-    )
+    parts = union_all([zones, *map(rows_by_zone, tables)])
     return parts.groupBy("zone_name").agg(
         F.expr("max(boundary_count) AS boundary_count"),
         F.expr("max(expected_count) AS expected_count"),

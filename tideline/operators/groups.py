@@ -4,7 +4,7 @@ A plain window or join sends each group to one task. One function, table or key
 share of all rows, so these helpers never do.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -19,10 +19,14 @@ from tideline.sources.scratch import materialize
 ROW_BITS = 33
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All frames as one, by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """All frames as one, with a first column that says which each row came from."""
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-    return reduce(lambda left, right: left.unionByName(right), labelled)
+    """``union_all`` with a first column that says which frame each row came from."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
 def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

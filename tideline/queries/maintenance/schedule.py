@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.fleet.inventory import warehouse_catalog
-from tideline.fleet.preview import expected_failure, preview_all
+from tideline.fleet.preview import expected_failure, preview_all, preview_steps
 from tideline.functions.time_keys import DECLARED_KEY_CLASSES
 from tideline.jobs.registry import PolicyRegistry
 from tideline.jobs.schedule import maintain_all
@@ -30,6 +30,11 @@ def maintain_all_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return preview_all(catalog, arcade.NOW)
 
 
+def maintain_all_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The scheduled job's work order: every step that it would take in every database, in sequence."""
+    return preview_steps(Catalog.at(spark, sf_dir), arcade.NOW)
+
+
 def maintain_all_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all of arcade's policies for real. One that fails is reported and stops no other."""
     warehouse, catalog = arcade.new_warehouse(spark), Catalog.at(spark, sf_dir)

@@ -1,11 +1,10 @@
 """How rows are spread over partitions, and what retention would do to them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import census, retention
+from tideline.operators.groups import union_all
 from tideline.plans.slide import Slide
 from tideline.queries import arcade, shop
 
@@ -54,11 +53,10 @@ def retention_what_if(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def plan_mixed_unit_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What policies from yearly to hourly would purge from orders and events, and move in them."""
-    compared = (
+    return union_all(
         retention.compare_slides(shop.keyed(spark, sf_dir, name), slides)
         for name, slides in shop.ALTERNATIVES.items()
     )
-    return reduce(lambda left, right: left.unionByName(right), compared)
 
 
 def purge_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
