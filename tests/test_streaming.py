@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -112,6 +113,17 @@ def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_repeat(spark, warehou
     assert bag(family.read("bets")) == bag(ROWS["bets"] + ROWS["visits"])
 
 
+def test_a_stream_folds_its_small_files_from_time_to_time(spark, warehouse, tmp_path):
+    family = store(warehouse, {"bets": []}, Boundaries())
+
+    def job(stream, settings):
+        return apply_once(stream, family, replace(settings, compact_every=3), lambda it, rows: it.add("bets", rows))
+
+    replay(bets(spark, [(n, day(n), "") for n in range(40)]), "at", str(tmp_path), job, deliveries=4)
+    assert sorted(column(family.read("bets"), "id")) == list(range(40))
+    assert len(family.layout().folders("bets")) == 2
+
+
 def test_counters_are_current_after_each_batch(spark, warehouse, deliver):
     family = store(warehouse, {"bets": []})
     job = partial(count_stream, family=family, counters="counters", key="at")

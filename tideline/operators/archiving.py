@@ -146,7 +146,8 @@ def restore_archives(
 ) -> list[int]:
     """Copy archives back under the present boundaries; return the partitions that they filled.
 
-    Nothing changes if an archive has another structure or a target partition holds rows.
+    Nothing changes if an archive has another structure or a target partition holds rows. Restored
+    rows expire again with the next run, so lengthen or pause the policy first.
     """
     with changing(family) as change:
         layout = change.base.layout

@@ -95,8 +95,7 @@ def compact_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     loaded = family.snapshot()
     before = materialize(_file_counts(loaded, "wagers"), "files").withColumnRenamed("file_count", "files_before")
 
-    reloaded = [n for n, loads in loaded.layout.partitions("wagers").items() if len(loads) > 1]
-    rewriting.compact_partitions(family, "wagers", reloaded)
+    rewriting.compact_partitions(family, "wagers", loaded.layout.reloaded("wagers"))
 
     stored = family.snapshot()
     stake = F.expr("sum(stake) AS stake_sum")

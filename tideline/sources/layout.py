@@ -125,6 +125,10 @@ class Layout:
             found[self.partition_of(folder)].append(folder)
         return dict(found)
 
+    def reloaded(self, table: str) -> list[int]:
+        """The partitions that hold rows of more than one write."""
+        return [number for number, folders in self.partitions(table).items() if len(folders) > 1]
+
     def folders(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
         """The folders of those partitions, or of the whole table."""
         if partitions is None:

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tideline.operators.rewriting import compact_partitions
 from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
 
@@ -19,10 +20,12 @@ class StreamSettings:
     """Where a stream keeps its progress, and the arguments of its trigger.
 
     By default it takes what has arrived and ends; pass ``{"processingTime": "1 minute"}`` to run on.
+    Each batch adds small files, which are folded together after every ``compact_every`` batches.
     """
 
     checkpoint: str
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
+    compact_every: int = 50
 
 
 def apply_once(
@@ -56,6 +59,8 @@ def apply_once(
         if prepare is not None:
             prepare(batch)
         commit(batch, mark, batch_id)
+        if (batch_id + 1) % settings.compact_every == 0:
+            _compact(family)
 
     return (
         stream.writeStream.foreachBatch(take)
@@ -64,3 +69,9 @@ def apply_once(
         .trigger(**settings.trigger)
         .start()
     )
+
+
+def _compact(family: Family) -> None:
+    layout = family.layout()
+    for table in layout.tables:
+        compact_partitions(family, table, layout.reloaded(table))
