@@ -121,6 +121,8 @@ def test_a_failed_load_leaves_nothing_behind(spark, tmp_path):
     for misfit in (rows.drop("note"), rows.withColumn("id", F.lit(1))):
         with pytest.raises(StructureMismatch):
             append(family, "bets", misfit)
+    with pytest.raises(StructureMismatch, match="partitioned"):
+        load_raw(family, "bets", rows.drop("at"))
     assert family.layout().version == 1
     assert not files_under(family.path)
 

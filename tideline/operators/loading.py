@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import quarantine_name
-from tideline.operators.conform import conform, declared_columns
+from tideline.operators.conform import DeclaredColumn, conform, declared_columns
 from tideline.operators.groups import lookup
 from tideline.operators.unique_keys import keep_first, keep_last
 from tideline.sources.change import Change, changing, retried
@@ -76,7 +76,7 @@ def load_raw(
         if not _begin_load(change, table, load_id):
             return []
         base, counter = change.base, f"identity/{table}"
-        columns = declared_columns(base.layout.table(table).schema)
+        columns = _columns_to_load(base.layout.table(table), raw)
         identity = next((column.name for column in columns if column.identity), None)
         last_id = base.layout.marks.get(counter)
         if identity and last_id is None:
@@ -88,6 +88,16 @@ def load_raw(
         return folders
 
 
+def _columns_to_load(table: Table, raw: DataFrame) -> list[DeclaredColumn]:
+    """Refuses input without the partitioning key, whose rows would all be purged by the next run."""
+    columns = declared_columns(table.schema)
+    for column in columns:
+        is_filled = (column.source or column.name) in raw.columns or column.default or column.computed
+        if column.name == table.key and not is_filled:
+            raise StructureMismatch(f"the input lacks {table.key}, by which {table.name} is partitioned")
+    return columns
+
+
 def new_keys(
     change: Change, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -119,6 +119,7 @@ def profile_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What monthly loads in order of arrival do to a partition's uniqueness, order and overlaps."""
 
     def one_file_per_load(rows: DataFrame) -> DataFrame:
+        # One file has one writer. Only this layout is written so; measuring it is spread by block.
         files = rows.repartition(LOAD, RANGE_START)
         return files.sortWithinPartitions(LOAD, RANGE_START, "loaded_at", "placed_at")
 
