@@ -59,7 +59,9 @@ def divert_late_rows(
 
     def judged(change: Change, rows: DataFrame) -> DataFrame:
         boundaries = change.base.boundaries
-        return assign_partitions(rows, key, boundaries).withColumns(
+        # Exploding a single value keeps Spark from parsing the key again for every comparison.
+        parsed = rows.withColumn(key, F.explode(F.array(key)))
+        return assign_partitions(parsed, key, boundaries).withColumns(
             {
                 "cutoff": F.date_sub(arrival, days_to_keep).cast("timestamp_ntz"),
                 "age_days": F.datediff(arrival, key_time(key, boundaries)),
