@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tideline.session import setting
-from tideline.sources.folders import open_folder
+from tideline.sources.folders import MountedFolder, open_folder
 from tideline.sources.scratch import scratch_path
 
 # Once a table is written, nothing goes back to the shuffles behind it, so Spark may free them.
@@ -40,3 +40,11 @@ class Workspace:
         """Delete tables that ``keep`` returned and that nothing will read again."""
         for table in tables:
             self._folder.discard(self._names.pop(table))
+
+    def release_all_but(self, table: DataFrame) -> None:
+        self.release(*(other for other in self._names if other is not table))
+
+    @property
+    def mounted_path(self) -> str | None:
+        """The folder as tasks can open it without Hadoop, if it is on a disk that all machines mount."""
+        return self._folder.uri.removeprefix("file:") if isinstance(self._folder, MountedFolder) else None
