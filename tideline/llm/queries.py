@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tideline.llm.exact_dedup import index_texts
 from tideline.llm.jaccard_join import jaccard_components
+from tideline.llm.line_dedup import remove_similar_lines
 from tideline.llm.mixing import cyclic_weights, plan_mix
 from tideline.llm.packing import cut_documents, pack_pieces
 from tideline.llm.quality import QualityModel, train_quality_model
+from tideline.llm.secret_scan import BASE_RULES, scan_secrets
+from tideline.llm.substring_dedup import remove_repeated_passages
+from tideline.llm.suffix_dedup import remove_repeated_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -66,6 +70,46 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_components(read_documents(spark, sf_dir))
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text without the lines whose words are four fifths or more those of an earlier line."""
+    return remove_similar_lines(read_documents(spark, sf_dir))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of what the three base rules found."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes seen before, with a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_bytes(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text without the passages of 50 words or more that an earlier text has, word for word or nearly."""
+    return remove_repeated_passages(read_documents(spark, sf_dir))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 3, 1, 2 in turn."""
     docs = read_documents(spark, sf_dir)
