@@ -123,5 +123,6 @@ def repeated_keys(
         return pa.record_batch(own | first | {"crowded": records[-1][kept] > 0})
 
     schema = ", ".join(f"{name} long" for name in [*names, "first_doc", "first_version", "first_at"])
-    blocks = corpus.select("doc", "version", "text").mapInArrow(deal, BLOCKS)
+    # Where a crowded mark goes depends on its batch, so a task that runs again must form the same batches.
+    blocks = corpus.select("doc", "version", "text").sortWithinPartitions("doc", "version").mapInArrow(deal, BLOCKS)
     return per_shard(blocks, shards, len(names) + 1, repeats, f"{schema}, crowded boolean")
