@@ -11,7 +11,6 @@ from tideline.operators.conform import DeclaredColumn
 from tideline.operators.storing import declare, store_family
 from tideline.plans.policy import Policy
 from tideline.plans.slide import Slide
-from tideline.session import tune_if_local
 from tideline.sources.catalog import Catalog
 from tideline.sources.family import Family
 from tideline.sources.scratch import scratch_path
@@ -84,7 +83,6 @@ def play_slide(family: Family) -> Slide:
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in shared storage, which lasts as long as this process."""
-    tune_if_local(spark)
     return Warehouse(spark, scratch_path(spark))
 
 

@@ -48,23 +48,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def tune_if_local(spark: SparkSession) -> None:
-    """Apply ``LOCAL_TUNING`` to a single-machine session, keeping whatever its owner has set."""
-    if is_local(spark):
-        for name, value in LOCAL_TUNING.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-
-
 @contextlib.contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a session setting for the length of the block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def arrow_table(records: Iterable[Sequence], schema: StructType) -> pa.Table:
