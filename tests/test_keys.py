@@ -128,9 +128,10 @@ def test_every_key_is_routed_to_exactly_its_range(spark, boundaries):
     assert as_tuples(held) == bag((key, number in chosen) for key, number, *_ in expected)
 
 
-def test_routing_needs_no_join_and_no_shuffle(spark):
-    plan = plan_of(keys.assign_partitions(spark.range(9), "id", FUNCTIONS["integer hours"]))
-    assert plan.startswith("*(1) Project") and "Exchange" not in plan
+@pytest.mark.parametrize("name", ["integer hours", "any integers"])
+def test_routing_is_generated_code_without_join_or_shuffle(spark, name):
+    plan = plan_of(keys.assign_partitions(spark.range(9), "id", FUNCTIONS[name]))
+    assert plan.startswith("*(1) Project") and "Exchange" not in plan and "lambda" not in plan
 
 
 def test_a_date_key_is_its_midnight(spark):
@@ -139,7 +140,14 @@ def test_a_date_key_is_its_midnight(spark):
     assert column(routed, "partition_number") == [1, 3]
 
 
-def test_boundaries_too_many_to_collect_are_routed_by_sorting(spark, monkeypatch):
+def test_a_function_may_have_more_than_a_million_boundaries(spark):
+    slots = spark.range(1_000_002).selectExpr("1L AS function_id", "NULL AS boundary_time", "2 * id AS boundary_int")
+    boundaries = catalog_of(spark, partition_slots=slots).boundaries_of(1, "bigint")
+    placed = boundaries.place(small_frame(spark, [(-1,), (7,), (2_000_001,), (2_000_002,)], "k bigint"), "k")
+    assert bag(placed) == bag([(-1, 1), (7, 5), (2_000_001, 1_000_002), (2_000_002, 1_000_003)])
+
+
+def test_boundaries_that_stay_in_a_table_are_routed_by_sorting(spark):
     boundaries = FUNCTIONS["days with gaps"]
     slots = [{"boundary_time": value} for value in (*boundaries.values, day(1), None)]
     function = {"function_id": 1, "db_name": "DB", "function_name": "PF", "key_type": "DateTime"}
@@ -152,9 +160,8 @@ def test_boundaries_too_many_to_collect_are_routed_by_sorting(spark, monkeypatch
     with pytest.raises(InvalidSetup, match="unknown function"):
         catalog.boundaries("db", "other")
 
-    monkeypatch.setattr("tideline.sources.catalog.MAX_BOUNDARIES", 10)
     rows = [(key,) for key in probes(boundaries) * 2]
-    routed = keys.assign_by_catalog(small_frame(spark, rows, "k timestamp_ntz"), "k", catalog, "db", "pf")
+    routed = keys.assign_by_sort(small_frame(spark, rows, "k timestamp_ntz"), "k", catalog.slots.select("boundary"))
     assert "Join" in plan_of(routed)
     assert as_tuples(routed) == bag(by_brute_force(boundaries, key) for (key,) in rows)
 

@@ -15,7 +15,7 @@ class InvalidSetup(TidelineError, ValueError):
 
 
 class TooManyBoundaries(InvalidSetup):
-    """A function has more boundaries than one family's layout, or a query plan, may hold."""
+    """A table's keys ask for more partitions than the caller allows, as one stray key can."""
 
 
 class StructureMismatch(TidelineError):

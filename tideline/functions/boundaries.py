@@ -2,6 +2,7 @@
 
 k boundaries make partitions 1 to k + 1, each from its lower edge (inclusive) to its upper edge
 (exclusive). Null keys lie in partition 1. Routing is a projection: no join and no shuffle.
+Boundaries travel inside the plan at 8 bytes each, so a century of hours takes 7 MB.
 """
 
 from bisect import bisect_right
@@ -12,9 +13,10 @@ from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.types import DataType, LongType, StructType, TimestampNTZType
 
-from tideline.errors import InvalidSetup, TooManyBoundaries
+from tideline.errors import InvalidSetup
 from tideline.functions.names import quoted
 from tideline.functions.periods import UNIX_EPOCH, Unit
 from tideline.functions.time_keys import KeyClass, time_of_key
@@ -24,9 +26,6 @@ Boundary = datetime | int
 # The column in which "placed" rows carry their partition's number.
 PARTITION = "_partition"
 
-# Boundaries travel inside query plans, at 8 bytes each. This allows a century of hourly partitions.
-MAX_BOUNDARIES = 1_000_000
-
 # With more stretches than this, the generated method grows too large for the JVM to compile.
 MAX_INLINE_STRETCHES = 32
 
@@ -40,8 +39,6 @@ class Boundaries:
 
     def __init__(self, values: Iterable[Boundary] = (), is_integer: bool = False):
         distinct = set(values)
-        if len(distinct) > MAX_BOUNDARIES:
-            raise TooManyBoundaries(f"a function may have at most {MAX_BOUNDARIES} boundaries")
         for value in distinct:
             is_time = isinstance(value, datetime) and value.tzinfo is None
             if not (isinstance(value, int) if is_integer else is_time):
@@ -108,12 +105,16 @@ class Boundaries:
         """The number of the partition that holds the value of column ``key``.
 
         Boundaries mostly come in a few evenly spaced stretches, so a few comparisons find the
-        stretch and one division the partition. Wholly irregular ones are searched by bisection.
+        stretch and one division the partition. Irregular ones are searched by bisection. Either
+        way it is generated code.
         """
         key = self._key_sql(key)
         stretches = self._stretches(key)
-        fits = len(stretches) <= MAX_INLINE_STRETCHES
-        return F.expr(f"coalesce({_decide(key, stretches) if fits else self._bisect(key)}, 1)")
+        if len(stretches) <= MAX_INLINE_STRETCHES:
+            return F.expr(f"coalesce({_decide(key, stretches)}, 1)")
+        # A key on the boundary at place p gives p; one that would be inserted at p gives -p - 1.
+        place = InternalFunction.array_binary_search(F.expr(self._array_sql()), F.expr(key))
+        return F.coalesce(F.shiftright(F.abs(2 * place + 2), 1) + 1, F.lit(1))
 
     def lo(self, number: Column) -> Column:
         """The lower edge of the partition with that number; null for the first."""
@@ -158,12 +159,6 @@ class Boundaries:
             number += count
         return stretches + [(last, str(number)) for last in self.values[-1:]]
 
-    def _bisect(self, key: str) -> str:
-        strides = ", ".join(str(2**bit) for bit in reversed(range(len(self.values).bit_length())))
-        reached = f"{key} >= get({self._array_sql()}, _number + _stride - 2)"
-        step = f"(_number, _stride) -> IF({reached}, _number + _stride, _number)"
-        return f"aggregate(array({strides}), 1, {step})"
-
 
 def literal_sql(value: Boundary) -> str:
     return f"TIMESTAMP_NTZ '{value}'" if isinstance(value, datetime) else f"({value}L)"

@@ -6,11 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.errors import TooManyBoundaries
 from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.functions.time_keys import KEY_WIDTHS, KeyClass, decode_key, encode_key, key_width
 from tideline.operators.groups import lookup, number_rows, stack
-from tideline.sources.catalog import Catalog
 from tideline.sources.tables import KeyedTable
 
 # Keys of these lengths are too short to be meant as a time; they stand for "none".
@@ -77,21 +75,8 @@ def assign_partitions(rows: DataFrame, key: str, boundaries: Boundaries) -> Data
     return boundaries.place(rows, key).withColumns(added).drop(PARTITION)
 
 
-def assign_by_catalog(
-    rows: DataFrame, key: str, catalog: Catalog, db_name: str, function_name: str
-) -> DataFrame:
-    """``assign_partitions`` by a function of the catalog, however many boundaries it has."""
-    function = catalog.function(db_name, function_name)
-    try:
-        return assign_partitions(rows, key, catalog.boundaries_of(function.function_id, function.key_type))
-    except TooManyBoundaries:
-        slots = catalog.slots.where(F.col("function_id") == function.function_id)
-        is_time = KeyClass.of(rows.schema[key].dataType) is KeyClass.TIME
-        return assign_by_sort(rows, key, slots.select("boundary" if is_time else "boundary_int"))
-
-
 def assign_by_sort(rows: DataFrame, key: str, boundaries: DataFrame) -> DataFrame:
-    """``assign_partitions`` for boundaries, given as one column, that are too many to collect.
+    """``assign_partitions`` for boundaries that are given as a one-column table and stay on the cluster.
 
     Distinct keys are numbered once among themselves and once mixed with the boundaries. The two
     numbers of a key differ by the boundaries at or before it.

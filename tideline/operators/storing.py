@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import InvalidSetup, TooManyBoundaries
-from tideline.functions.boundaries import MAX_BOUNDARIES, Boundaries, Boundary, literal_sql
+from tideline.functions.boundaries import Boundaries, Boundary, literal_sql
 from tideline.functions.names import quarantine_name
 from tideline.functions.periods import Unit
 from tideline.functions.time_keys import KeyClass, decode_key, encode_key, key_of_time, key_width
@@ -15,6 +15,9 @@ from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import Table
 from tideline.sources.tables import KeyedTable
 
+# The default for ``max_boundaries``: more than a century of hours.
+PLAUSIBLE_BOUNDARIES = 1_000_000
+
 
 def declare(table: KeyedTable) -> Table:
     """An empty stored table with the structure of ``table``."""
@@ -31,10 +34,13 @@ def store_family(path: str, boundaries: Boundaries, tables: Sequence[KeyedTable]
     return family
 
 
-def first_boundaries(table: KeyedTable, unit: Unit | str, ahead: int) -> Boundaries:
+def first_boundaries(
+    table: KeyedTable, unit: Unit | str, ahead: int, max_boundaries: int = PLAUSIBLE_BOUNDARIES
+) -> Boundaries:
     """Unit starts from the period of the earliest key to ``ahead`` periods after the latest.
 
-    Integer boundaries take the width that most of the valid keys have.
+    Integer boundaries take the width that most of the valid keys have. Keys that span more than
+    ``max_boundaries`` periods are refused, since a stray one would open them all.
     """
     unit, key = Unit.parse(unit), F.col(table.key)
     is_integer = KeyClass.of(table.rows.schema[table.key].dataType) is not KeyClass.TIME
@@ -50,7 +56,7 @@ def first_boundaries(table: KeyedTable, unit: Unit | str, ahead: int) -> Boundar
     if not spans:
         return Boundaries([], is_integer)
     first, last = min(span.first for span in spans), max(span.last for span in spans)
-    if unit.ordinal(last) + ahead - unit.ordinal(first) >= MAX_BOUNDARIES:
+    if unit.ordinal(last) + ahead - unit.ordinal(first) >= max_boundaries:
         raise TooManyBoundaries(f"keys from {first} to {last} need too many {unit.name} partitions")
     starts = unit.series(unit.start(first), unit.start(last, ahead))
     if not is_integer:
@@ -59,15 +65,20 @@ def first_boundaries(table: KeyedTable, unit: Unit | str, ahead: int) -> Boundar
     return Boundaries([key_of_time(start, usual) for start in starts], is_integer=True)
 
 
-def onboard(path: str, table: KeyedTable, unit: Unit | str, ahead: int) -> Family:
-    """Store an unpartitioned table under boundaries derived from its own keys."""
-    return store_family(path, first_boundaries(table, unit, ahead), [table])
+def onboard(
+    path: str, table: KeyedTable, unit: Unit | str, ahead: int, max_boundaries: int = PLAUSIBLE_BOUNDARIES
+) -> Family:
+    """Store an unpartitioned table under the ``first_boundaries`` of its own keys."""
+    return store_family(path, first_boundaries(table, unit, ahead, max_boundaries), [table])
 
 
-def rekey(path: str, table: KeyedTable, new_key: str, width: int) -> Family:
+def rekey(
+    path: str, table: KeyedTable, new_key: str, width: int, max_boundaries: int = PLAUSIBLE_BOUNDARIES
+) -> Family:
     """Store a table with integer keys of mixed widths under ``new_key``, all of one width.
 
-    Every key present starts a partition. Rows whose key names no time go to the quarantine.
+    Every key present starts a partition, and more than ``max_boundaries`` of them are refused. Rows
+    whose key names no time go to the quarantine.
     """
     key_type = "int" if width <= 8 else "long"
 
@@ -78,7 +89,9 @@ def rekey(path: str, table: KeyedTable, new_key: str, width: int) -> Family:
         return valid.withColumn(new_key, encode_key(F.col(new_key), width).cast(key_type))
 
     present = rekeyed(table.rows.select(table.key).distinct()).select(new_key).distinct()
-    boundaries = Boundaries((key for (key,) in present.take(MAX_BOUNDARIES + 1)), is_integer=True)
+    boundaries = Boundaries((key for (key,) in present.take(max_boundaries + 1)), is_integer=True)
+    if len(boundaries.values) > max_boundaries:
+        raise TooManyBoundaries(f"{table.name} has more than {max_boundaries} keys of width {width}")
     valid = KeyedTable(table.name, rekeyed(table.rows), new_key)
     unusable = table.rows.where(decode_key(table.key).isNull())
     return store_family(path, boundaries, [valid, KeyedTable(quarantine_name(table.name), unusable)])

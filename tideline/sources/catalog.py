@@ -6,8 +6,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.errors import InvalidSetup, TooManyBoundaries
-from tideline.functions.boundaries import MAX_BOUNDARIES, Boundaries
+from tideline.errors import InvalidSetup
+from tideline.functions.boundaries import Boundaries
 from tideline.functions.names import STAGING_SUFFIX
 from tideline.functions.time_keys import DECLARED_KEY_CLASSES, KeyClass, decode_key, time_of_key
 from tideline.sources.tables import read_table
@@ -84,7 +84,7 @@ class Catalog:
         return found
 
     def boundaries(self, db_name: str, function_name: str) -> Boundaries:
-        """One function's boundaries, fetched behind a check of their number."""
+        """One function's boundaries: one value per partition, however many rows its tables have."""
         function = self.function(db_name, function_name)
         return self.boundaries_of(function.function_id, function.key_type)
 
@@ -92,9 +92,7 @@ class Catalog:
         if key_type.lower() not in DECLARED_KEY_CLASSES:
             raise InvalidSetup(f"unsupported key type {key_type!r}")
         slots = self._load("partition_slots").where(F.col("function_id") == function_id)
-        found = slots.select("boundary_time", "boundary_int").take(MAX_BOUNDARIES + 2)
-        if len(found) > MAX_BOUNDARIES + 1:
-            raise TooManyBoundaries(f"a function may have at most {MAX_BOUNDARIES} boundaries")
+        found = slots.select("boundary_time", "boundary_int").collect()
         if DECLARED_KEY_CLASSES[key_type.lower()] is KeyClass.TIME:
             return Boundaries(filter(None, (moment or time_of_key(key) for moment, key in found)))
         return Boundaries((key for _, key in found if key is not None), is_integer=True)
