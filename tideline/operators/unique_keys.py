@@ -9,26 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import ConstraintViolated
+from tideline.operators.groups import lookup
+
+
+def _repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], loaded: str) -> DataFrame:
-    """Each key that repeats: its ``copies``, distinct rows (``variants``) and when they came."""
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return (
-        variants.groupBy(*keys)
-        .agg(
-            F.sum("_copies").alias("copies"),
-            F.count("*").alias("variants"),
-            F.min(loaded).alias("first_loaded"),
-            F.max(loaded).alias("last_loaded"),
-        )
-        .where("copies > 1")
+    """Each key that repeats: its ``copies``, distinct rows (``variants``) and when they came.
+
+    The keys are counted on their own, and only the rows of repeated ones are compared in full.
+    """
+    suspects = lookup(rows, _repeated(rows, keys).select(*keys), keys, "left_semi")
+    variants = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return variants.groupBy(*keys).agg(
+        F.sum("_copies").alias("copies"),
+        F.count("*").alias("variants"),
+        F.min(loaded).alias("first_loaded"),
+        F.max(loaded).alias("last_loaded"),
     )
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` if no key repeats. The check runs at once, so a failure comes before any write."""
-    repeated = rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1").first()
+    repeated = _repeated(rows, keys).first()
     if repeated is not None:
         raise ConstraintViolated(f"a unique key repeats, for example {repeated.asDict()}")
     return rows
