@@ -18,9 +18,6 @@ from tideline.sources.scratch import materialize
 # A database's own record is weighed against this many failures that went just as expected.
 PRIOR_FAILURES = 5
 
-# With fewer attempts than this to learn from, differences between databases are mostly chance.
-MIN_ATTEMPTS = 200
-
 
 def error_events(log: DataFrame) -> DataFrame:
     """Every error row's XML event as typed columns, all null unless it ``is_parsed``."""
@@ -101,8 +98,7 @@ def boundary_failure_risk(log: DataFrame, trained_until: datetime) -> DataFrame:
     # Decimals add up alike in any order, which keeps the risks repeatable.
     expected = F.expr("double(sum(CAST(rate AS decimal(12, 9))))")
     factor = (failures + PRIOR_FAILURES) / (expected + PRIOR_FAILURES)
-    evidence = rated(known).where(F.lit(tried >= MIN_ATTEMPTS))
-    factors = evidence.groupBy("db_name").agg(factor.alias("factor"))
+    factors = rated(known).groupBy("db_name").agg(factor.alias("factor"))
     upcoming = rated(attempts.where(F.col("insert_time") >= border))
     return lookup(upcoming, factors, ["db_name"], "left").selectExpr(
         "log_id",
