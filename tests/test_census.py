@@ -1,6 +1,6 @@
 """Counting and estimating the rows of partitions."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -89,3 +89,17 @@ def test_the_daily_forecast_is_the_least_squares_fit(spark):
     weights = np.linalg.lstsq(design[:24], counts)[0]
     assert column(forecast, "forecast_rows") == pytest.approx(np.maximum(design[24:] @ weights, 0))
     assert set(column(forecast, "training_rows")) == {sum(counts)}
+
+
+@pytest.mark.parametrize(
+    "kind, keys",
+    [
+        ("timestamp_ntz", [at("1900-01-01 00:00:00.000001"), at("9999-12-31 23:59:59.997"), datetime.max]),
+        ("date", [date(1753, 1, 1), date(2024, 2, 29), date.max]),
+        ("bigint", [-(2**62) - 1, 2**62 + 1, 2**62 + 3]),
+    ],
+)
+def test_balanced_boundaries_are_keys_of_the_table_however_far_out(spark, kind, keys):
+    table = KeyedTable("t", small_frame(spark, zip([*keys, None] * 8), f"k {kind}"), "k")
+    assert estimates.balanced_boundaries(table, 4).toArrow()["boundary"].to_pylist() == keys
+    assert estimates.balanced_boundaries(table._replace(rows=table.rows.where("k IS NULL")), 4).collect() == []

@@ -8,7 +8,7 @@ from tests.support import plan_of
 from tideline.operators.retention import is_expired
 from tideline.queries import arcade
 from tideline.queries.index import all_queries
-from tideline.session import setting
+from tideline.session import LOCAL_TUNING, setting
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def plan(spark, folder):
         ("period_spine", 0, {"session_id", "started_at", "ended_at"}),
         ("expiring_order_partitions", 1, {"o_orderdate"}),
         ("partition_stats", 1, {"time_key"}),
-        ("approx_balanced_boundaries", 1, {"placed_at"}),
+        ("approx_balanced_boundaries", 2, {"placed_at"}),
         ("retention_what_if", 2, {"placed_at", "started_at"}),
     ],
 )
@@ -55,3 +55,24 @@ def test_a_range_read_pushes_its_edges_down(plan):
 @pytest.mark.parametrize("name", ["keep_first_per_key", "duplicate_keys", "expired_partitions", "reclaimable_storage"])
 def test_groups_of_any_size_are_aggregated_not_windowed(plan, name):
     assert "Window" not in plan(name)
+
+
+def test_only_the_rows_of_repeated_keys_are_grouped_at_full_width(plan):
+    text = plan("duplicate_keys")
+    assert re.search(r"keys=\[[^]]*remark", text).start() < text.index("LeftSemi")
+    assert not re.search(r"keys=\[[^]]*remark", text[text.index("LeftSemi") :])
+    assert "ReadSchema: struct<wager_id:bigint,placed_at:timestamp_ntz>" in text
+
+
+@pytest.mark.parametrize("name", ["approx_balanced_boundaries", "approx_arrival_delay"])
+def test_summaries_do_not_limit_the_tasks_of_their_scan(plan, name):
+    assert "Coalesce" not in plan(name)
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, folder):
+    session = spark.newSession()
+    for name in LOCAL_TUNING:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    all_queries()["register_policies"](session, folder).collect()
+    assert session.conf.getAll == before

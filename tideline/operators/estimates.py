@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import PARTITION, Boundaries
-from tideline.functions.periods import date_literal, elapsed, time_literal, week_start
+from tideline.functions.periods import UNIX_EPOCH, date_literal, elapsed, time_literal, week_start
+from tideline.functions.time_keys import KeyClass
 from tideline.operators.groups import stack
 from tideline.sources.tables import KeyedTable
 
@@ -17,9 +18,16 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
-# Every task sends a summary per group to be merged. With at most this many tasks, that merge does
-# not grow with the table.
-SUMMARY_TASKS = 4096
+# The size of a KLL sketch of one group and of a whole table, whose ranks are off by 0.04% and 0.01%.
+GROUP_SKETCH_SIZE = 8192
+TABLE_SKETCH_SIZE = 32_768
+
+# The summaries of this many tasks are merged with each other before they meet the rest.
+MERGE_FAN_IN = 1024
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / MERGE_FAN_IN)
 
 
 def sketch_partitions(table: KeyedTable, boundaries: Boundaries, columns: Sequence[str]) -> DataFrame:
@@ -30,9 +38,10 @@ def sketch_partitions(table: KeyedTable, boundaries: Boundaries, columns: Sequen
     sketches = [F.hll_sketch_agg(column, SKETCH_BITS).alias(column) for column in columns]
     return (
         boundaries.place(table.rows, table.key)
-        .coalesce(SUMMARY_TASKS)
-        .groupBy(PARTITION)
+        .groupBy(PARTITION, _merge_group())
         .agg(F.count("*").alias("row_count"), *sketches)
+        .groupBy(PARTITION)
+        .agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in columns))
         .select(boundaries.lo(F.col(PARTITION)).alias("lo"), "row_count", *columns)
     )
 
@@ -52,15 +61,24 @@ def estimate_distinct(
 
 
 def balanced_boundaries(table: KeyedTable, partitions: int) -> DataFrame:
-    """Keys of the table that cut it into that many partitions of about equal size."""
-    shares = ", ".join(f"{number / partitions}D" for number in range(1, partitions))
-    cuts = F.percentile_approx(table.key, F.expr(f"array({shares})"), QUANTILE_ACCURACY)
-    summary = table.rows.coalesce(SUMMARY_TASKS).agg(
-        cuts.alias("cuts"), F.count(table.key).alias("keyed_rows"), F.max(table.key).alias("greatest")
+    """Keys of the table that cut it into that many partitions of about equal size.
+
+    The sketch keeps a random choice of the keys as they are, so every cut is one, to the microsecond.
+    """
+    key, key_type, epoch = F.col(table.key), table.rows.schema[table.key].dataType, time_literal(UNIX_EPOCH)
+    number, cut = key, F.col("col")
+    if KeyClass.of(key_type) is KeyClass.TIME:
+        number = elapsed(epoch, key.cast("timestamp_ntz"), timedelta(microseconds=1))
+        cut = F.timestamp_add("MICROSECOND", cut, epoch)
+    summary = (
+        table.rows.groupBy(_merge_group())
+        .agg(F.kll_sketch_agg_bigint(number, TABLE_SKETCH_SIZE).alias("keys"), F.count(key).alias("keyed_rows"))
+        .agg(F.kll_merge_agg_bigint("keys", TABLE_SKETCH_SIZE).alias("keys"), F.sum("keyed_rows").alias("keyed_rows"))
     )
-    # The summary works in doubles, in which an end-of-time key such as 9999-12-31 overshoots.
-    return summary.selectExpr("*", "posexplode(cuts)").selectExpr(
-        "pos + 1 AS boundary_no", "least(col, greatest) AS boundary", "keyed_rows"
+    shares = F.lit([place / partitions for place in range(1, partitions)]).cast("array<double>")
+    cuts = F.when(F.col("keyed_rows") > 0, F.kll_sketch_get_quantile_bigint("keys", shares))
+    return summary.select("keyed_rows", F.posexplode(cuts)).select(
+        F.expr("pos + 1 AS boundary_no"), cut.cast(key_type).alias("boundary"), "keyed_rows"
     )
 
 
@@ -79,11 +97,22 @@ def arrival_delays(table: KeyedTable, arrival: str) -> DataFrame:
         (F.to_date(arrived) > F.to_date(happened)).alias("is_next_day"),
         elapsed(happened, arrived, timedelta(seconds=1)).alias("delay"),
     )
-    return delays.coalesce(SUMMARY_TASKS).groupBy("week_start").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(is_next_day) AS next_day_rows"),
-        F.expr("max(delay) AS max_seconds"),
-        *quantiles("delay", [50, 95, 99], "seconds"),
+    merged = F.kll_merge_agg_bigint("delays", GROUP_SKETCH_SIZE)
+    return (
+        delays.groupBy("week_start", _merge_group())
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(is_next_day) AS next_day_rows"),
+            F.expr("max(delay) AS max_seconds"),
+            F.kll_sketch_agg_bigint("delay", GROUP_SKETCH_SIZE).alias("delays"),
+        )
+        .groupBy("week_start")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(next_day_rows) AS next_day_rows"),
+            F.expr("max(max_seconds) AS max_seconds"),
+            *(F.kll_sketch_get_quantile_bigint(merged, F.lit(p / 100)).alias(f"p{p}_seconds") for p in (50, 95, 99)),
+        )
     )
 
 
