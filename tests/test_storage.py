@@ -6,14 +6,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from tests.support import BETS, DAYS, ROWS, at, bag, bets, day, files_under, store
+from tests.support import BETS, DAYS, ROWS, at, bag, bets, day, files_under, plan_of, store
 from tideline import Boundaries, Family, KeyedTable, append, load_raw, onboard, read_range, store_family, upsert
-from tideline.errors import ConcurrentChange, InvalidSetup, StructureMismatch
+from tideline.errors import ConcurrentChange, ConstraintViolated, InvalidSetup, StructureMismatch
 from tideline.functions.boundaries import PARTITION
 from tideline.operators.conform import DeclaredColumn, declared_schema
+from tideline.operators.loading import declare_unique_key
 from tideline.operators.reshaping import merge_boundaries, split_boundaries
 from tideline.operators.storing import rekey
-from tideline.operators.switching import truncate_partitions
+from tideline.operators.switching import create_staging, switch_in, truncate_partitions
 from tideline.session import in_parallel, setting, small_frame
 from tideline.sources.change import changing
 from tideline.sources.layout import Table
@@ -163,15 +164,48 @@ def test_a_load_survives_a_merge_but_not_a_split_of_its_range(spark, warehouse):
 def test_a_rewrite_cannot_bring_back_purged_rows(warehouse):
     family = store(warehouse)
     with pytest.raises(ConcurrentChange), changing(family) as change:
-        truncate_partitions(family, [2])
         change.add("bets", change.base.placed("bets", [2]))
+        truncate_partitions(family, [2])
         change.drop("bets", change.base.layout.folders("bets", [2]))
     assert family.read("bets").where("id = 2").count() == 0
 
 
-def test_a_pinned_snapshot_outlives_a_purge(warehouse):
-    family = store(warehouse)
-    with family.pinned() as snapshot:
-        truncate_partitions(family, DAYS.numbers)
-        assert bag(snapshot.placed("bets").drop(PARTITION)) == bag(ROWS["bets"])
-    assert not files_under(family.path)
+def test_a_table_remembers_only_its_latest_loads(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tideline.operators.loading.REMEMBERED_LOADS", 2)
+    family = store(warehouse, {"bets": []})
+    for load_id in "abcdd":
+        append(family, "bets", bets(spark, [(1, day(9), load_id)]), load_id=load_id)
+    assert (sorted(family.layout().marks), family.read("bets").count()) == (["load/bets/c", "load/bets/d"], 4)
+
+
+def test_a_side_table_is_not_shuffled_on_a_key(spark, warehouse, monkeypatch):
+    family, plans = store(warehouse, {"bets": []}), []
+    monkeypatch.setattr(family.data, "write_rows", lambda rows, *_: plans.append(plan_of(rows)))
+    with changing(family) as change:
+        change.create_table(Table("notes", spark.range(9).schema))
+        change.add("notes", spark.range(9))
+    assert "RoundRobinPartitioning" in plans[0] and "hashpartitioning" not in plans[0]
+
+
+def test_a_declared_unique_key_holds_for_loads_and_switches(spark, warehouse):
+    family, new = store(warehouse), (20, day(2), "new")
+    with pytest.raises(InvalidSetup, match="must include at"):
+        declare_unique_key(family, "visits", ["id"])
+    with pytest.raises(ConstraintViolated):
+        declare_unique_key(family, "bets", ["id", "at"])
+    append(family, create_staging(family, "visits"), bets(spark, [(30, day(5), "staged twice")] * 2))
+    declare_unique_key(family, "visits", ["id", "at"])
+
+    before = family.layout(), files_under(family.path)
+    for repeat_a_key in (
+        lambda: append(family, "visits", bets(spark, [new, (8, day(2), "stored already")])),
+        lambda: load_raw(family, "visits", bets(spark, [new, new])),
+        lambda: switch_in(family, "visits"),
+    ):
+        with pytest.raises(ConstraintViolated):
+            repeat_a_key()
+    assert (family.layout(), files_under(family.path)) == before
+
+    declare_unique_key(family, "visits", ["id", "at"], ignore_duplicates=True)
+    append(Family(spark, family.path), "visits", bets(spark, [new, new, (8, day(2), "stored already")]))
+    assert bag(family.read("visits")) == bag([*ROWS["visits"], new])

@@ -5,7 +5,8 @@ from tideline.functions.periods import Unit
 from tideline.jobs.maintenance import maintain
 from tideline.jobs.registry import PolicyRegistry
 from tideline.jobs.schedule import maintain_all
-from tideline.operators.loading import append, load_raw, upsert
+from tideline.operators.loading import append, declare_unique_key, load_raw, upsert
+from tideline.operators.rewriting import cluster_partitions
 from tideline.operators.storing import onboard, read_range, store_family
 from tideline.plans.policy import Policy
 from tideline.session import local_session
@@ -13,6 +14,7 @@ from tideline.sources.archive import Archive
 from tideline.sources.audit_log import AuditLog
 from tideline.sources.catalog import Catalog
 from tideline.sources.family import Family
+from tideline.sources.layout import SortKey
 from tideline.sources.tables import KeyedTable
 from tideline.sources.warehouse import Warehouse
 
@@ -25,9 +27,12 @@ __all__ = [
     "KeyedTable",
     "Policy",
     "PolicyRegistry",
+    "SortKey",
     "Unit",
     "Warehouse",
     "append",
+    "cluster_partitions",
+    "declare_unique_key",
     "load_raw",
     "local_session",
     "maintain",

@@ -1,7 +1,8 @@
 """Loading rows into a stored table: as they are, conformed, new keys only, or as an upsert.
 
 A load may carry a ``load_id``. It is committed together with the rows, so a load that is repeated
-under the same id, for example after a stop, changes nothing.
+under the same id, for example after a stop, changes nothing. A table remembers the ids of its last
+``REMEMBERED_LOADS`` loads.
 """
 
 from collections import Counter
@@ -14,30 +15,49 @@ from pyspark.sql import functions as F
 
 from tideline.errors import StructureMismatch
 from tideline.functions.boundaries import PARTITION
+from tideline.functions.hashing import row_hash
 from tideline.functions.names import quarantine_name
 from tideline.operators.conform import DeclaredColumn, conform, declared_columns
 from tideline.operators.groups import lookup
-from tideline.operators.unique_keys import keep_first, keep_last
+from tideline.operators.unique_keys import keep_first, keep_last, require_unique
 from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
-from tideline.sources.layout import Layout, Table
+from tideline.sources.layout import Table
 from tideline.sources.scratch import materialize
 
-
-def is_loaded(layout: Layout, table: str, load_id: str) -> bool:
-    return _load_mark(table, load_id) in layout.marks
-
-
-def _load_mark(table: str, load_id: str) -> str:
-    return f"load/{table}/{load_id}"
+REMEMBERED_LOADS = 1000
 
 
 def _begin_load(change: Change, table: str, load_id: str | None) -> bool:
-    """Record the load in the change, unless it has been done before."""
+    """Record the load in the change and forget the oldest, unless it has been done before."""
+    layout, prefix = change.base.layout, f"load/{table}/"
     if load_id is None:
         return True
-    change.mark(_load_mark(table, load_id), True)
-    return not is_loaded(change.base.layout, table, load_id)
+    if prefix + load_id in layout.marks:
+        return False
+    earlier = sorted((mark for mark in layout.marks if mark.startswith(prefix)), key=layout.marks.get, reverse=True)
+    for mark in earlier[REMEMBERED_LOADS - 1 :]:
+        change.mark(mark, None)
+    change.mark(prefix + load_id, layout.version)
+    return True
+
+
+@retried
+def declare_unique_key(family: Family, table: str, keys: Sequence[str], ignore_duplicates: bool = False) -> None:
+    """From now on, refuse every load, switch or restore that would repeat a key. Stored rows must not repeat one.
+
+    With ``ignore_duplicates``, ``append`` and ``load_raw`` instead store one row of each new key.
+    """
+    with changing(family) as change:
+        change.alter_table(table, unique_key=tuple(keys), ignore_duplicates=ignore_duplicates)
+        require_unique(change.base.placed(table), keys)
+
+
+def _admitted(change: Change, name: str, rows: DataFrame) -> DataFrame:
+    table = change.table(name)
+    if not table.ignore_duplicates:
+        return rows
+    return new_keys(change, name, rows.withColumn("_hash", row_hash(rows.schema)), table.unique_key, ["_hash"])
 
 
 def quarantined(change: Change, table: str, rejects: DataFrame | None) -> dict[str, DataFrame]:
@@ -62,7 +82,7 @@ def append(
     with changing(family) as change:
         if not _begin_load(change, table, load_id):
             return []
-        return change.add_all({table: rows, **quarantined(change, table, rejects)})[table]
+        return change.add_all({table: _admitted(change, table, rows), **quarantined(change, table, rejects)})[table]
 
 
 @retried
@@ -83,7 +103,7 @@ def load_raw(
         if identity and last_id is None:
             (last_id,) = base.placed(table).agg(F.max(identity)).first()
         sound, rejects = conform(raw, columns, order, first_id=(last_id or 0) + 1)
-        folders = change.add_all({table: sound, **quarantined(change, table, rejects)})[table]
+        folders = change.add_all({table: _admitted(change, table, sound), **quarantined(change, table, rejects)})[table]
         if identity:
             change.mark(counter, (last_id or 0) + sound.count())
         return folders

@@ -3,16 +3,18 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import VerificationFailed
 from tideline.functions.boundaries import Boundaries
 from tideline.operators.verification import mismatched_partitions
-from tideline.sources.change import Arrangement, Change, changing, rebalanced, retried
+from tideline.session import in_parallel
+from tideline.sources.change import Arrangement, Change, Clustered, changing, retried, row_salt
 from tideline.sources.family import Family, Snapshot
-from tideline.sources.layout import FILE, RANGE_START, ROW_INDEX
+from tideline.sources.layout import RANGE_START, SortKey
 
 MB = 2**20
 SMALL_FILE_BYTES = 64 * MB
@@ -21,15 +23,17 @@ SMALL_FILE_BYTES = 64 * MB
 TARGET_FACTOR = 2
 
 
-def stored_salt() -> Column:
-    """Tells apart even equal rows, and is the same whenever a lost task reads them again."""
-    return F.xxhash64(FILE, ROW_INDEX)
+class _Fold(NamedTuple):
+    """The folders of one filing range that are to become so many files."""
 
+    folders: list[str]
+    files: int
 
-def rewrite(
-    change: Change, table: str, folders: list[str], arrange: Arrangement = rebalanced, codec: str | None = None
+
+def copy_folders(
+    change: Change, table: str, folders: list[str], arrange: Arrangement | None = None, codec: str | None = None
 ) -> list[str]:
-    """Replace folders by a new copy of their rows, once it has been read back and verified."""
+    """Add a new copy of the folders' rows to the table, read it back and verify it."""
     if not folders:
         return []
     base = change.base
@@ -38,6 +42,14 @@ def rewrite(
     schema = base.layout.table(table).schema
     if damaged := mismatched_partitions(rows, base.scan(table, written), schema):
         raise VerificationFailed(f"the new files of {table} differ in partitions {damaged}")
+    return written
+
+
+def rewrite(
+    change: Change, table: str, folders: list[str], arrange: Arrangement | None = None, codec: str | None = None
+) -> list[str]:
+    """Replace folders by a verified copy of their rows, by default in the table's order and codec."""
+    written = copy_folders(change, table, folders, arrange, codec)
     change.drop(table, folders)
     return written
 
@@ -47,21 +59,20 @@ def cluster_partitions(
     family: Family,
     table: str,
     partitions: Sequence[int],
-    order: Sequence[Column | str],
+    order: Sequence[SortKey | str],
     codec: str = "zstd",
 ) -> None:
-    """Rewrite partitions in clustered-key order and compressed; the others are left alone.
+    """Make ``order`` and ``codec`` the table's, and rewrite those of the partitions that are not so yet.
 
-    The sort is spread by range, so a large partition becomes several files that, taken by name,
+    All later writes keep to both. A large partition becomes several files that, taken by name,
     continue each other's order.
     """
-
-    def in_order(rows: DataFrame) -> DataFrame:
-        spread = rows.withColumn("_salt", stored_salt()).repartitionByRange(RANGE_START, *order, "_salt")
-        return spread.sortWithinPartitions(RANGE_START, *order)
-
+    with changing(family) as declaration:
+        keys = tuple(SortKey(each) if isinstance(each, str) else each for each in order)
+        declaration.alter_table(table, order=keys, codec=codec)
     with changing(family) as change:
-        rewrite(change, table, change.base.layout.folders(table, partitions), in_order, codec)
+        layout = change.base.layout
+        rewrite(change, table, layout.folders(table, set(partitions).intersection(layout.unclustered(table))))
 
 
 def compact_partitions(
@@ -73,39 +84,56 @@ def compact_partitions(
 ) -> None:
     """Fold files together until each of those partitions has at most one below ``small_bytes``.
 
-    Folders without a small file are not rewritten. A second pass is needed only where the data shrank
-    to less than half, or where a split that is under way has divided a folder.
+    Folders without a small file are not rewritten, unless the table is clustered: its partitions become
+    one sorted run again. A second pass is needed only where the data shrank to less than half, or where
+    a split that is under way has divided a folder.
     """
 
     @retried
     def compact() -> bool:
         """One pass. Returns whether another might find more to do."""
         with changing(family) as change:
-            layout = change.base.layout
-            folders, wanted_files = _fragmented(change.base, layout.folders(table, partitions), small_bytes)
-            written = rewrite(change, table, folders, _into_files(wanted_files, layout.filing), codec)
-        return len(written) > len(wanted_files) or any(files > 1 for files in wanted_files.values())
+            folds = _fragmented(change.base, table, partitions, small_bytes)
+            jobs = _folding_jobs(change, table, folds)
+            written = in_parallel(family.spark, lambda job: rewrite(change, table, *job, codec), jobs)
+        return sum(map(len, written)) > len(folds) or any(fold.files > 1 for fold in folds.values())
 
     while compact():
         pass
 
 
-def _fragmented(snapshot: Snapshot, folders: list[str], small_bytes: int) -> tuple[list[str], dict[int, int]]:
-    """The folders to fold together, and how many files those of each filing range should become."""
+def _fragmented(snapshot: Snapshot, table: str, partitions: Sequence[int], small_bytes: int) -> dict[int, _Fold]:
+    """What to fold together in each filing range that has several small files."""
+    layout, folders = snapshot.layout, snapshot.layout.folders(table, partitions)
     measures = F.count_if(F.col("length") < small_bytes), F.count("*"), F.sum("length")
-    sizes, filing = snapshot.per_folder(snapshot.files(folders), folders, *measures), snapshot.layout.filing
-    with_small_files = defaultdict(list)
+    sizes, filing = snapshot.per_folder(snapshot.files(folders), folders, *measures), layout.filing
+    eligible = defaultdict(list)
     for folder, (small, *_) in sizes.items():
-        if small:
-            with_small_files[filing.number_of(snapshot.layout.start_of(folder))].append(folder)
+        if small or layout.table(table).order:
+            eligible[filing.number_of(layout.start_of(folder))].append(folder)
 
-    fragmented, wanted_files = [], {}
-    for number, chosen in with_small_files.items():
+    folds = {}
+    for number, chosen in eligible.items():
         small, files, length = map(sum, zip(*(sizes[folder] for folder in chosen)))
         if small > 1:
-            fragmented += chosen
-            wanted_files[number] = min(files - 1, length // (TARGET_FACTOR * small_bytes) or 1)
-    return fragmented, wanted_files
+            folds[number] = _Fold(chosen, min(files - 1, length // (TARGET_FACTOR * small_bytes) or 1))
+    return folds
+
+
+def _folding_jobs(change: Change, table: str, folds: dict[int, _Fold]) -> list[tuple[list[str], Arrangement]]:
+    """One write for all ranges, except that a clustered range of several files needs a sort of its own."""
+    order = change.table(table).order
+    together = {number: fold for number, fold in folds.items() if fold.files == 1 or not order}
+    deal = _into_files({number: fold.files for number, fold in together.items()}, change.base.layout.filing)
+    folders = [folder for fold in together.values() for folder in fold.folders]
+
+    def sorted_into(files: int) -> Arrangement:
+        return Clustered(order, lambda rows, keys: rows.repartitionByRange(files, *keys))
+
+    return [
+        (folders, Clustered(order, lambda rows, keys: deal(rows)) if order else deal),
+        *((fold.folders, sorted_into(fold.files)) for number, fold in folds.items() if number not in together),
+    ]
 
 
 def _into_files(wanted_files: dict[int, int], filing: Boundaries) -> Arrangement:
@@ -114,7 +142,7 @@ def _into_files(wanted_files: dict[int, int], filing: Boundaries) -> Arrangement
     def arrange(rows: DataFrame) -> DataFrame:
         number, cores = filing.route(RANGE_START), rows.sparkSession.sparkContext.defaultParallelism
         first_file = dict(zip(wanted_files, accumulate(wanted_files.values(), initial=0)))
-        share = F.pmod(stored_salt(), F.greatest(filing.count_of(wanted_files, number), F.lit(1)))
+        share = F.pmod(row_salt(rows), F.greatest(filing.count_of(wanted_files, number), F.lit(1)))
         file_no = filing.count_of(first_file, number) + share
         # The files of a large range get a task each; ranges that become one file share tasks.
         tasks = sum(files for files in wanted_files.values() if files > 1) + min(len(wanted_files), cores)

@@ -14,7 +14,7 @@ from tideline.plans.policy import midnight
 from tideline.queries import arcade, shop
 from tideline.sources.change import changing
 from tideline.sources.family import Snapshot
-from tideline.sources.layout import LOAD, RANGE_START, WRITE_ID
+from tideline.sources.layout import LOAD, RANGE_START, WRITE_ID, SortKey
 from tideline.sources.scratch import materialize
 from tideline.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def cluster_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sort and compress the closed partitions of the wagers; return their rows as now stored."""
     family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers")
     closed = family.layout().boundaries.closed(midnight(arcade.NOW))
-    order = [F.asc_nulls_first("placed_at"), F.desc("wager_id")]
+    order = [SortKey("placed_at"), SortKey("wager_id", descending=True)]
     rewriting.cluster_partitions(family, "wagers", closed, order, codec="zstd")
     rows = profiling.stored_order(family.snapshot(), "wagers", closed)
     return rows.select(F.col(PARTITION).alias("partition_number"), "row_pos", "placed_at", "wager_id")

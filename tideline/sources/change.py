@@ -3,19 +3,19 @@
 import contextlib
 import functools
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tideline.errors import ConcurrentChange
+from tideline.errors import ConcurrentChange, ConstraintViolated
 from tideline.functions.hashing import row_hash
 from tideline.functions.names import folder_safe, quoted
 from tideline.session import in_parallel
 from tideline.sources.family import Family, Snapshot
-from tideline.sources.layout import LOAD, RANGE_START, WRITE_ID, Layout, write_folder_of
+from tideline.sources.layout import FILE, LOAD, RANGE_START, ROW_INDEX, WRITE_ID, Layout, SortKey, write_folder_of
 from tideline.sources.revision import Revision
 
 logger = logging.getLogger(__name__)
@@ -45,6 +45,32 @@ def unshuffled(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def evened_out(rows: DataFrame) -> DataFrame:
+    """For a table without partitions: files of even size, without any key to shuffle on."""
+    return rows.hint("rebalance")
+
+
+def row_salt(rows: DataFrame) -> Column:
+    """Tells rows apart, stored ones even if they are equal, and is the same when a lost task runs again."""
+    return F.xxhash64(FILE, ROW_INDEX) if FILE in rows.columns else row_hash(rows.schema)
+
+
+@dataclass(frozen=True)
+class Clustered:
+    """A sort that is spread by range, so that a partition's files, taken by name, continue each other's order.
+
+    ``deal`` replaces that spreading, and must keep the promise.
+    """
+
+    order: Sequence[SortKey]
+    deal: Callable[[DataFrame, list[Column]], DataFrame] = lambda rows, keys: rows.repartitionByRange(*keys)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        levels = [F.col(name) for name in (LOAD, RANGE_START) if name in rows.columns]
+        keys = [*levels, *((F.desc if descending else F.asc)(quoted(column)) for column, descending in self.order)]
+        return self.deal(rows.withColumn("_salt", row_salt(rows)), [*keys, F.col("_salt")]).sortWithinPartitions(*keys)
+
+
 def retried(operation: Callable) -> Callable:
     """Run an operation again, from the newest state, when another job got in its way."""
 
@@ -67,14 +93,14 @@ def changing(family: Family, base: Snapshot | None = None) -> Iterator["Change"]
     It starts from ``base``, or else from the newest snapshot. Jobs may change a family side by side;
     see ``Revision`` for when one of them has to start over.
     """
-    with family.data.held():
-        change = Change(base or family.snapshot())
-        try:
-            yield change
-        except BaseException:
-            change.abandon()
-            raise
-        change.commit()
+    change = Change(base or family.snapshot())
+    try:
+        yield change
+        change.check_unique_keys()
+    except BaseException:
+        change.abandon()
+        raise
+    change.commit()
 
 
 class Change(Revision):
@@ -90,14 +116,15 @@ class Change(Revision):
         self._writes: list[str] = []
 
     def add(
-        self, table: str, rows: DataFrame, arrange: Arrangement = rebalanced, codec: str | None = None
+        self, table: str, rows: DataFrame, arrange: Arrangement | None = None, codec: str | None = None
     ) -> list[str]:
         """Write ``rows`` into new folders of the table, one per partition, and return those.
 
-        Columns that the table lacks are left out.
+        Columns that the table lacks are left out. Order and codec are the table's unless given.
         """
         filed, columns = self._filed(table, rows)
-        target = self._claim(table)
+        arrange, codec = arrange or self._usual_arrangement(table), codec or self.table(table).codec
+        target = self._claim(table, arrange, codec)
         self._data.write_rows(arrange(filed).selectExpr(*columns, RANGE_START), target, [RANGE_START], codec)
         return self._attach_written(table, target)
 
@@ -106,15 +133,35 @@ class Change(Revision):
         written = in_parallel(self.base.family.spark, lambda table: self.add(table, rows[table]), rows)
         return dict(zip(rows, written))
 
-    def add_loads(self, table: str, rows: DataFrame, label: Column, arrange: Arrangement = rebalanced) -> None:
+    def add_loads(self, table: str, rows: DataFrame, label: Column, arrange: Arrangement | None = None) -> None:
         """Like ``add``, in one pass, but the rows of each ``label`` get folders of their own."""
-        filed, columns = self._filed(table, rows.withColumn(LOAD, label))
-        draft, levels = self._claim(table), [LOAD, RANGE_START]
-        self._data.write_rows(arrange(filed).selectExpr(*columns, *levels), draft, levels)
-        for load in self._data.claim_children(draft, f"{LOAD}="):
-            target = self._claim(table)
-            self._data.publish(load, target)
-            self._attach_written(table, target)
+        self._add_labelled(table, *self._filed(table, rows.withColumn(LOAD, label)), {}, arrange)
+
+    def add_diverting(self, table: str, rows: DataFrame, is_diverted: Column, side_table: str) -> None:
+        """Like ``add``, in one pass, but some rows go to an unpartitioned table of the same structure."""
+        self.table(side_table).check_structure(self.table(table).schema, table)
+        filed, columns = self._filed(table, rows.withColumn(LOAD, is_diverted))
+        unfiled = filed.withColumn(RANGE_START, F.expr(f"IF({LOAD}, NULL, {RANGE_START})"))
+        self._add_labelled(table, unfiled, columns, {"true": side_table})
+
+    def take_back(self, table: str, folders: Iterable[str]) -> None:
+        """Delete folders that this change has just added to the table."""
+        folders = list(folders)
+        self.detach(table, folders)
+        for folder in folders:
+            self._data.discard(folder)
+
+    def check_unique_keys(self) -> None:
+        """Refuse the change if it repeats a unique key. Only the key columns of partitions that gain rows are read."""
+        for name in [name for name, folders in self._attached.items() if folders and self.table(name).unique_key]:
+            revised = self.applied_to(self.base.layout)
+            touched = set(map(revised.partition_of, self._attached[name]))
+            rows = Snapshot(self.base.family, revised).placed(name, touched)
+            keys = rows.groupBy(*map(quoted, self.table(name).unique_key)).agg(F.count("*").alias("_copies"))
+            if repeated := keys.where("_copies > 1").drop("_copies").first():
+                raise ConstraintViolated(f"the unique key of {name} would repeat, for example {repeated.asDict()}")
+            if name in self.base.layout.tables:
+                self.rely_on(name, touched)
 
     def commit(self) -> None:
         """Store the revised layout, then delete the folders of this process that it no longer uses."""
@@ -142,8 +189,35 @@ class Change(Revision):
         foreign = [folder for folder in latest.live_folders - revised.live_folders if not self._data.is_own(folder)]
         return replace(revised, released=(*latest.released, *sorted(foreign)))
 
-    def _claim(self, table: str) -> str:
-        target = self._data.claim(f"{WRITE_ID}={folder_safe(table)}-")
+    def _usual_arrangement(self, name: str) -> Arrangement:
+        table = self.table(name)
+        if table.order:
+            return Clustered(table.order)
+        return evened_out if table.key is None else rebalanced
+
+    def _add_labelled(
+        self,
+        table: str,
+        filed: DataFrame,
+        columns: list[str],
+        others: Mapping[str, str],
+        arrange: Arrangement | None = None,
+    ) -> None:
+        """Write filed rows by their ``LOAD``. A label in ``others`` belongs to the table named there."""
+        arrange, codec = arrange or self._usual_arrangement(table), self.table(table).codec
+        draft, levels = self._claim(table), [LOAD, RANGE_START]
+        self._data.write_rows(arrange(filed).selectExpr(*columns, *levels), draft, levels, codec)
+        for load in self._data.claim_children(draft, f"{LOAD}="):
+            owner = others.get(load.rpartition("=")[2], table)
+            target = self._claim(owner, arrange, codec)
+            self._data.publish(load, target)
+            self._attach_written(owner, target)
+
+    def _claim(self, name: str, arrange: Arrangement | None = None, codec: str | None = None) -> str:
+        table = self.table(name)
+        is_clustered = isinstance(arrange, Clustered) and (arrange.order, codec) == (table.order, table.codec)
+        tag = f"{table.clustering_tag}-" if is_clustered else ""
+        target = self._data.claim(f"{WRITE_ID}={folder_safe(name)}-{tag}")
         self._writes.append(target)
         return target
 

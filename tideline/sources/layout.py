@@ -6,11 +6,12 @@ partitions changes this description and no data file.
 """
 
 import json
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql.types import StructType
@@ -31,14 +32,34 @@ RESERVED_COLUMNS = {WRITE_ID, RANGE_START, LOAD, FILE, ROW_INDEX, PARTITION}
 OPEN_START = "__HIVE_DEFAULT_PARTITION__"
 
 
+class SortKey(NamedTuple):
+    """One column of a clustered order. Nulls count as the least value."""
+
+    column: str
+    descending: bool = False
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Without a key it is an unpartitioned side table, such as a quarantine."""
+    """A stored table. Without a key it is an unpartitioned side table, such as a quarantine.
+
+    Every write sorts its rows in the clustered ``order`` and compresses them with ``codec``, if the table
+    has these. No change may repeat a ``unique_key``; with ``ignore_duplicates`` loads drop such rows.
+    """
 
     name: str
     schema: StructType
     key: str | None = None
     folders: tuple[str, ...] = ()
+    order: tuple[SortKey, ...] = ()
+    codec: str | None = None
+    unique_key: tuple[str, ...] = ()
+    ignore_duplicates: bool = False
+
+    @property
+    def clustering_tag(self) -> str:
+        """Stands in the id of each write whose files continue each other in this order and have this codec."""
+        return f"sorted{zlib.crc32(json.dumps([self.order, self.codec]).encode()):08x}"
 
     @property
     def is_member(self) -> bool:
@@ -50,11 +71,20 @@ class Table:
 
     @classmethod
     def from_json(cls, stored: dict) -> "Table":
-        schema = StructType.fromJson(stored["schema"])
-        return cls(stored["name"], schema, stored["key"], tuple(stored["folders"]))
+        parsed = {
+            "schema": StructType.fromJson(stored["schema"]),
+            "folders": tuple(stored["folders"]),
+            "order": tuple(SortKey(*each) for each in stored.get("order", ())),
+            "unique_key": tuple(stored.get("unique_key", ())),
+        }
+        return cls(**stored | parsed)
 
     def check_storable(self, boundaries: Boundaries) -> None:
-        """Refuse a key that does not fit the boundaries, and reserved column names."""
+        """Refuse keys that do not fit the columns, the boundaries or each other, and reserved column names."""
+        if unknown := {*self.unique_key, *(each.column for each in self.order)}.difference(self.schema.names):
+            raise InvalidSetup(f"{self.name} has no columns {sorted(unknown)}")
+        if self.unique_key and self.key is not None and self.key not in self.unique_key:
+            raise InvalidSetup(f"a unique key of {self.name} must include {self.key}, by which it is partitioned")
         if taken := RESERVED_COLUMNS.intersection(name.lower() for name in self.schema.names):
             raise InvalidSetup(f"{self.name} uses reserved column names: {sorted(taken)}")
         if self.key is not None:
@@ -129,6 +159,11 @@ class Layout:
         """The partitions that hold rows of more than one write."""
         return [number for number, folders in self.partitions(table).items() if len(folders) > 1]
 
+    def unclustered(self, table: str) -> list[int]:
+        """The partitions whose rows are not one sorted run in the table's order and codec."""
+        tag = self.table(table).clustering_tag
+        return [number for number, (first, *more) in self.partitions(table).items() if more or tag not in first]
+
     def folders(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
         """The folders of those partitions, or of the whole table."""
         if partitions is None:
