@@ -112,16 +112,17 @@ class LiveTotals:
 
     def read(self) -> tuple:
         """The number of rows, then each sum; a sum without values is None."""
-        with self._family.pinned() as snapshot:
-            layout = snapshot.layout
+        snapshot = self._family.snapshot()
+        layout = snapshot.layout
 
-            def scan_new(table: str) -> None:
-                if new := [folder for folder in layout.folders(table) if folder not in self._known]:
-                    rows = snapshot.scan(table, new)
-                    self._known.update(snapshot.per_folder(rows, new, *self._measures))
+        def scan_new(table: str) -> None:
+            if new := [folder for folder in layout.folders(table) if folder not in self._known]:
+                rows = snapshot.scan(table, new)
+                self._known.update(snapshot.per_folder(rows, new, *self._measures))
 
-            in_parallel(self._family.spark, scan_new, layout.members)
-        live = [self._known[folder] for table in layout.members for folder in layout.folders(table)]
+        in_parallel(self._family.spark, scan_new, layout.members)
+        self._known = {folder: self._known[folder] for table in layout.members for folder in layout.folders(table)}
+        live = self._known.values()
         rows, *sums = ([it[at] for it in live if it[at] is not None] for at in range(len(self._measures)))
         return sum(rows), *(sum(values) if values else None for values in sums)
 

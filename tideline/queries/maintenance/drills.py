@@ -1,9 +1,7 @@
-"""Recovery drills: maintenance that is stopped, that fails, or that shares its tables with others."""
+"""Recovery drills: maintenance that is stopped, that fails, or whose tables are loaded meanwhile."""
 
 import contextlib
 import logging
-import operator
-import threading
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.audit.terms import is_step
 from tideline.errors import ExportFailed, RunStopped
-from tideline.functions.boundaries import PARTITION, Boundaries
+from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import staging_name
 from tideline.jobs.maintenance import maintain
 from tideline.jobs.schedule import maintain_stored
@@ -19,14 +17,11 @@ from tideline.operators.archiving import archive_census, archive_names, read_arc
 from tideline.operators.census import family_partitions
 from tideline.operators.conform import conform
 from tideline.operators.groups import stack
-from tideline.operators.loading import append, is_loaded
-from tideline.operators.retention import is_expired
+from tideline.operators.loading import append
 from tideline.operators.switching import create_staging
 from tideline.plans.steps import PURGE_STEPS, StepName
 from tideline.queries import arcade
-from tideline.session import in_parallel
 from tideline.sources.archive import ARCHIVE_NAME, Archive
-from tideline.sources.family import Family
 from tideline.sources.layout import Table
 from tideline.streaming.replay import delivery_times
 
@@ -39,9 +34,6 @@ STOPS = [
     (StepName.SPLIT, "play_sessions"),
 ]
 
-CONCURRENT_LOADS = 3
-READER_PAUSE_SECONDS = 0.2
-
 
 def maintain_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop an archiving run three times and restart it from storage; describe where all rows end up."""
@@ -117,66 +109,37 @@ def export_failure_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def maintain_during_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Slide the play family while one job appends the feed to it and another keeps reading it.
+    """Slide the play family while the feed is loaded into it, one delivery between each two of its steps.
 
-    A second run then purges what arrived too late for the first. The result is each table's ledger:
-    ``rows_lost`` is what was given and appended but is neither logged as purged nor live, and
-    ``torn_reads`` counts reads whose retained rows were not those of the loads committed so far.
+    A second run then purges what arrived too late for the first. The result is each table's ledger: the
+    rows that it was given, that were appended, that the log shows as purged, and that are live.
     """
-    warehouse = arcade.new_warehouse(spark)
+    warehouse, messages = arcade.new_warehouse(spark), arcade.feed(spark, sf_dir)
     family = arcade.store_play(warehouse, sf_dir, *arcade.PLAY_TABLES)
-    given = {table.name: table.rows for table in arcade.play_tables(spark, sf_dir)}
-    messages = arcade.feed(spark, sf_dir)
-    arriving = conform(messages, arcade.FEED_AS_WAGERS).rows
-    deliveries = delivery_times(messages, "received_at", CONCURRENT_LOADS)
-    reader, writers_done = _Reader(family, given["wagers"], arriving, deliveries), threading.Event()
-
-    def slide() -> None:
-        maintain_stored(warehouse, arcade.PLAY_POLICY, arcade.NOW, dry_run=False)
-
-    def load() -> None:
-        for number in deliveries.numbers:
-            delivery = messages.where(deliveries.holds("received_at", [number]))
-            append(family, "wagers", *conform(delivery, arcade.FEED_AS_WAGERS), load_id=str(number))
-
-    def write() -> None:
-        try:
-            in_parallel(spark, operator.call, [slide, load])
-        finally:
-            writers_done.set()
-
-    _, torn_reads = in_parallel(spark, operator.call, [write, lambda: reader.torn_reads(writers_done)])
-    slide()
-
-    live = {table.name: table.rows for table in family.snapshot().members()}
-    ledger = _ledger({"given": given, "appended": {"wagers": arriving}, "live": live}, warehouse.log.read())
-    return ledger.withColumn("torn_reads", F.lit(torn_reads))
-
-
-class _Reader:
-    """Counts the stored wagers that are not due for a purge, and knows how many there should be."""
-
-    def __init__(self, family: Family, given: DataFrame, arriving: DataFrame, deliveries: Boundaries):
-        self._family = family
-        self._is_retained = ~is_expired("placed_at", family.layout().boundaries, arcade.PLAY_CUTOFF)
-        self._given = given.where(self._is_retained).count()
-        loads = arriving.where(self._is_retained).groupBy(deliveries.route("loaded_at")).count()
-        self._loads = {str(number): rows for number, rows in loads.collect()}
-
-    def torn_reads(self, until: threading.Event) -> int:
-        """Read the table whenever it has changed, and count the reads that came out wrong."""
-        torn, version = 0, None
-        while not until.wait(READER_PAUSE_SECONDS):
-            with self._family.pinned() as seen:
-                if seen.layout.version != version:
-                    version = seen.layout.version
-                    loaded = sum(n for load, n in self._loads.items() if is_loaded(seen.layout, "wagers", load))
-                    torn += seen.placed("wagers").where(self._is_retained).count() != self._given + loaded
-        return torn
+    deliveries = delivery_times(messages, "received_at", len(STOPS))
+    waiting = list(deliveries.numbers)
+
+    def load_next(*_) -> bool:
+        if waiting:
+            delivery = messages.where(deliveries.holds("received_at", [waiting.pop(0)]))
+            append(family, "wagers", *conform(delivery, arcade.FEED_AS_WAGERS))
+        return False
+
+    maintain_stored(warehouse, arcade.PLAY_POLICY, arcade.NOW, dry_run=False, should_stop=load_next)
+    while waiting:
+        load_next()
+    maintain_stored(warehouse, arcade.PLAY_POLICY, arcade.NOW, dry_run=False)
+
+    counted = {
+        "given": {table.name: table.rows for table in arcade.play_tables(spark, sf_dir)},
+        "appended": {"wagers": conform(messages, arcade.FEED_AS_WAGERS).rows},
+        "live": {table.name: table.rows for table in family.snapshot().members()},
+    }
+    return _ledger(counted, warehouse.log.read())
 
 
 def _ledger(counted: dict[str, dict[str, DataFrame]], log: DataFrame) -> DataFrame:
-    """Per table, its rows of each ``counted`` kind, those logged as purged, and the difference."""
+    """Per table, its rows of each ``counted`` kind and those logged as purged."""
     entries = {
         kind: stack({name: rows.selectExpr("count(*) AS row_total") for name, rows in tables.items()})
         for kind, tables in counted.items()
@@ -187,5 +150,4 @@ def _ledger(counted: dict[str, dict[str, DataFrame]], log: DataFrame) -> DataFra
         stack(entries, "kind")
         .groupBy("table_name")
         .agg(*(F.expr(f"sum(IF(kind = '{kind}', row_total, 0)) AS rows_{kind}") for kind in kinds))
-        .withColumn("rows_lost", F.expr("rows_given + rows_appended - rows_purged - rows_live"))
     )

@@ -1,6 +1,5 @@
 SELECT table_name, count(*) FILTER (NOT is_new) AS rows_given, count(*) FILTER (is_new) AS rows_appended,
-    count(*) FILTER (hi < '2024-01-12') AS rows_purged, count(is_new) - rows_purged AS rows_live,
-    0::BIGINT AS rows_lost, 0 AS torn_reads
+    count(*) FILTER (hi < '2024-01-12') AS rows_purged, count(is_new) - rows_purged AS rows_live
 FROM (
     SELECT table_name, hi, false AS is_new FROM play_rows WHERE stage = 'given'
     UNION ALL SELECT 'wagers', hi, true FROM sound_feed

@@ -1,7 +1,6 @@
 """A stored family: tables that share one list of boundaries and expire together."""
 
-import contextlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,12 +55,6 @@ class Family:
     def snapshot(self) -> "Snapshot":
         return Snapshot(self, self.layout())
 
-    @contextlib.contextmanager
-    def pinned(self) -> Iterator["Snapshot"]:
-        """A snapshot whose files this process keeps until the block ends, whatever it purges."""
-        with self.data.held():
-            yield self.snapshot()
-
     def read(self, table: str) -> DataFrame:
         """The rows that the table holds now."""
         return self.snapshot().placed(table).drop(PARTITION)
@@ -78,6 +71,11 @@ class Family:
                 self._versions.discard(_version_name(after.version - VERSIONS_KEPT))
                 return before, after
 
+    def released(self) -> dict[str, int]:
+        """The bytes in each folder that no table uses any more and that its owner has yet to delete."""
+        waiting = filter(self.data.exists, self.layout().released)
+        return {self.data.uri_of(folder): self.data.size(folder) for folder in waiting}
+
     def reclaim(self) -> list[str]:
         """Forget released folders that have been deleted, and return those still to delete."""
         released = self.layout().released

@@ -7,19 +7,14 @@ named, what ``claim_children`` found written there, and what ``write_new`` wrote
 import contextlib
 import os
 import shutil
-import threading
 import uuid
 from abc import ABC, abstractmethod
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 _made: set[str] = set()
-_holders: Counter[str] = Counter()
-_postponed: dict[str, list[str]] = defaultdict(list)
-_guard = threading.Lock()
 
 
 class Folder(ABC):
@@ -51,28 +46,9 @@ class Folder(ABC):
 
     def discard(self, name: str) -> None:
         """Delete ``name`` if this process made it. Anything else is left alone."""
-        if not self.is_own(name):
-            return
-        with _guard:
-            if _holders[self.uri]:
-                _postponed[self.uri].append(name)
-                return
-        self._delete(name)
-        _made.discard(self.uri_of(name))
-
-    @contextlib.contextmanager
-    def held(self) -> Iterator[None]:
-        """Postpone every ``discard`` in this folder until its last holder has left."""
-        with _guard:
-            _holders[self.uri] += 1
-        try:
-            yield
-        finally:
-            with _guard:
-                _holders[self.uri] -= 1
-                due = [] if _holders[self.uri] else _postponed.pop(self.uri, [])
-            for name in due:
-                self.discard(name)
+        if self.is_own(name):
+            self._delete(name)
+            _made.discard(self.uri_of(name))
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its name, in one step. Raises FileExistsError if that is taken."""
@@ -102,6 +78,10 @@ class Folder(ABC):
     @abstractmethod
     def exists(self, name: str) -> bool: ...
 
+    @abstractmethod
+    def size(self, child: str) -> int:
+        """The bytes of the files in a child folder; 0 if it does not exist."""
+
     @abstractmethod
     def read(self, name: str) -> bytes: ...
 
@@ -134,6 +114,9 @@ class MountedFolder(Folder):
     def exists(self, name: str) -> bool:
         return (self._path / name).exists()
 
+    def size(self, child: str) -> int:
+        return sum((self._path / child / name).stat().st_size for name in self.names(child))
+
     def read(self, name: str) -> bytes:
         return (self._path / name).read_bytes()
 
@@ -182,6 +165,9 @@ class HadoopFolder(Folder):
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def size(self, child: str) -> int:
+        return self._fs.getContentSummary(self._path(child)).getLength() if self.exists(child) else 0
+
     def read(self, name: str) -> bytes:
         with contextlib.closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes())
