@@ -112,7 +112,7 @@ def test_choose_partition_compression(run_partly_fixed):
     rows = run_partly_fixed("choose_partition_compression", "closed_partition_rows")
     assert any(row["is_rewritten"] for row in rows)
     for row in rows:
-        assert row["is_rewritten"] == (row["codec_after"] != row["codec_before"]) == (row["size_saving"] > 0)
+        assert row["is_rewritten"] == (row["codec_after"] != row["codec_before"]) == (row["size_saving"] >= 0.1)
         assert row["read_cost_ratio"] <= 1.1
 
 
@@ -178,6 +178,13 @@ def test_failure_risk_is_about_as_good_as_hourly_rates_on_a_short_log(run, sql):
     assert risks.sort_by("log_id") == run(name).sort_by("log_id")
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_same_failure_model_holds_its_bound_on_thin_logs(spark, data_dir, scale):
+    query, folder = QUERIES["boundary_failure_risk"], str(data_dir / scale)
+    baseline = duckdb_over(folder).sql(sql_definition(query, "hourly_failure_rates")).to_arrow_table()
+    assert squared_error(query(spark, folder).toArrow(), "risk") <= 0.002 + 1.05 * squared_error(baseline, "baseline")
+
+
 def test_failure_risk_beats_hourly_rates_on_a_long_log(spark, data_dir):
     query, folder = QUERIES["boundary_failure_risk"], str(data_dir / "sf0.1")
     baseline = duckdb_over(folder).sql(sql_definition(query, "hourly_failure_rates")).to_arrow_table()

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAYS, ROWS, bag, bets, day, files_under, store
-from tideline import Boundaries, KeyedTable, append, store_family
+from tideline import Boundaries, KeyedTable, SortKey, append, store_family, upsert
 from tideline.errors import VerificationFailed
 from tideline.operators import profiling
-from tideline.operators.compression import CompressionGoals, recompress
+from tideline.operators.compression import CompressionGoals, measure_codecs, recompress
+from tideline.operators.reshaping import split_boundaries
 from tideline.operators.rewriting import cluster_partitions, compact_partitions, rewrite
 from tideline.sources.change import changing
 
@@ -28,7 +29,7 @@ def codecs(family):
 
 def test_a_clustered_partitions_files_continue_each_others_order(large):
     before, other = bag(large.read("t")), large.layout().folders("t", [2])
-    cluster_partitions(large, "t", [1], ["k", F.desc("v")], codec="gzip")
+    cluster_partitions(large, "t", [1], ["k", SortKey("v", descending=True)], codec="gzip")
 
     files = sorted(files_under(large.path, "*.gz.parquet"))
     stored = [(row["k"], row["v"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
@@ -39,6 +40,29 @@ def test_a_clustered_partitions_files_continue_each_others_order(large):
     assert (bag(large.read("t")), large.layout().folders("t", [2])) == (before, other)
 
 
+def test_a_clustered_table_stays_so_through_compaction_split_and_upsert(spark, large):
+    def assert_clustered():
+        layout = large.layout()
+        for [folder] in layout.partitions("t").values():
+            files = sorted(files_under(f"{large.path}/data/{folder}"))
+            stored = [text for file in files for text in pq.ParquetFile(file).read()["v"].to_pylist()]
+            assert stored == sorted(stored)
+        cluster_partitions(large, "t", layout.boundaries.numbers, ["v"])
+        assert (codecs(large), large.layout()) == ({"ZSTD"}, layout)
+
+    cluster_partitions(large, "t", [1, 2], ["v"])
+    late = spark.range(1).selectExpr("7L AS k", "'8 late' AS v")
+    for small_bytes in (40_000, 10**9):
+        append(large, "t", late)
+        append(large, "t", late)
+        compact_partitions(large, "t", [1], small_bytes=small_bytes)
+        assert_clustered()
+    split_boundaries(large, [50])
+    assert_clustered()
+    upsert(large, "t", late, ["k"], ["v"])
+    assert_clustered()
+
+
 def test_compaction_leaves_at_most_one_small_file(spark, large):
     with changing(large) as change:
         change.add_loads("t", change.base.placed("t", [1]), F.expr("pmod(hash(v), 40)"))
@@ -90,6 +114,20 @@ def test_only_partitions_that_gain_are_recompressed(large):
     assert bag(large.read("t")) == before
 
 
+def test_a_new_codec_is_judged_by_the_files_that_were_written(large, monkeypatch):
+    def size():
+        return sum(map(large.data.size, large.layout().folders("t", [1])))
+
+    def flattering(*arguments):
+        return measure_codecs(*arguments).withColumn("bytes", F.expr("IF(codec = 'zstd', 1, bytes)"))
+
+    monkeypatch.setattr("tideline.operators.compression.measure_codecs", flattering)
+    before, files = size(), files_under(large.path)
+    assert not recompress(large, "t", [1], CompressionGoals(min_saving=0.9, max_slowdown=99)).first().is_rewritten
+    assert files_under(large.path) == files
+    assert recompress(large, "t", [1], CompressionGoals(max_slowdown=99)).first().size_saving == 1 - size() / before > 0.1
+
+
 LAYOUTS = {
     "in order": ([[None, 1, 2, 2, 3], [4, 5]], True, 0),
     "falls inside a block": ([[2, 1]], False, 0),

@@ -8,16 +8,16 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import quoted
-from tideline.operators.rewriting import MB, rewrite
+from tideline.operators.rewriting import MB, copy_folders
 from tideline.session import small_frame
-from tideline.sources.change import changing, retried, unshuffled
+from tideline.sources.change import Change, changing, retried, unshuffled
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import FILE
 
@@ -33,6 +33,8 @@ CODECS = {
 USUAL_CODECS = ("lz4_raw", "snappy", "zstd")
 
 TRIAL = "partition_number int, codec string, row_count long, rows_using long, bytes long, seconds double"
+CHOICE = """partition_number int, row_count long, codec_before string, codec_after string,
+    size_saving double, read_cost_ratio double, is_rewritten boolean"""
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,9 @@ class CompressionGoals:
     seconds_to_open: float = 0.005
     bytes_per_second: int = 50 * MB
 
+    def read_cost(self, size: Column | int, decoding_seconds: Column | float) -> Column | float:
+        return self.seconds_to_open + size / self.bytes_per_second + decoding_seconds
+
 
 def measure_codecs(
     snapshot: Snapshot, table: str, partitions: Sequence[int], codecs: Sequence[str] = USUAL_CODECS
@@ -98,36 +103,43 @@ def _trials(codecs: dict[str, tuple]) -> Callable[[Iterator[pa.RecordBatch]], It
 
 
 def choose_codecs(measured: DataFrame, goals: CompressionGoals = CompressionGoals()) -> DataFrame:
-    """Per partition: the smallest codec that meets ``goals``, else the one that it has.
+    """Per partition: the trial of its ``old`` codec, and as ``new`` the smallest that meets ``goals``, if any.
 
     Decoding speed is pooled over all partitions, because the timing of a small one is noise. The
     windows run over one row per partition and codec.
     """
     by_codec, by_partition = Window.partitionBy("codec"), Window.partitionBy("partition_number")
-    seconds_per_row = F.sum("seconds").over(by_codec) / F.sum("row_count").over(by_codec)
-    transfer = goals.seconds_to_open + F.col("bytes") / goals.bytes_per_second
-    cost = transfer + F.col("row_count") * seconds_per_row
-    options = measured.withColumn("cost", cost).selectExpr("*", "struct(bytes, codec, cost) AS new")
-    gains = (
-        f"new.bytes <= old.bytes * (1 - {goals.min_saving}) "
-        f"AND new.cost <= old.cost * {goals.max_slowdown}"
-    )
+    seconds = F.col("row_count") * F.sum("seconds").over(by_codec) / F.sum("row_count").over(by_codec)
+    options = measured.withColumn("trial", F.struct("bytes", "codec", seconds.alias("seconds")))
+    new_cost, old_cost = (goals.read_cost(F.col(f"{it}.bytes"), F.col(f"{it}.seconds")) for it in ("trial", "old"))
+    is_smaller = F.col("trial.bytes") <= F.col("old.bytes") * (1 - goals.min_saving)
     return (
-        options.withColumn("old", F.max_by("new", F.struct("rows_using", "new")).over(by_partition))
+        options.withColumn("old", F.max_by("trial", F.struct("rows_using", "trial")).over(by_partition))
         .groupBy("partition_number", "row_count", "old")
-        .agg(F.expr(f"min(IF({gains}, new, NULL)) AS best"))
-        .selectExpr(
-            "partition_number",
-            "row_count",
-            "old.codec AS codec_before",
-            "coalesce(best, old).codec AS codec_after",
-            "1 - coalesce(best, old).bytes / old.bytes AS size_saving",
-            "coalesce(best, old).cost / old.cost AS read_cost_ratio",
-            "best IS NOT NULL AS is_rewritten",
-        )
+        .agg(F.min(F.when(is_smaller & (new_cost <= old_cost * goals.max_slowdown), F.col("trial"))).alias("new"))
     )
 
 
+def _bytes_by_partition(snapshot: Snapshot, folders: list[str]) -> dict[int, int]:
+    return dict(snapshot.files(folders).groupBy(PARTITION).sum("length").collect())
+
+
+def _keep_gains(change: Change, table: str, choices: list[Row], goals: CompressionGoals) -> dict[int, tuple]:
+    """Write partitions with their one new codec, and keep those whose real files meet the goals."""
+    base, layout, codec = change.base, change.base.layout, choices[0].new.codec
+    folders = layout.folders(table, (choice.partition_number for choice in choices))
+    written = copy_folders(change, table, folders, None if layout.table(table).order else unshuffled, codec)
+    before, after, gains = _bytes_by_partition(base, folders), _bytes_by_partition(base, written), {}
+    for number, _, old, new in choices:
+        saving = 1 - after[number] / before[number]
+        slowdown = goals.read_cost(after[number], new.seconds) / goals.read_cost(before[number], old.seconds)
+        if saving >= goals.min_saving and slowdown <= goals.max_slowdown:
+            gains[number] = codec, saving, slowdown
+    change.take_back(table, (folder for folder in written if layout.partition_of(folder) not in gains))
+    change.drop(table, layout.folders(table, gains))
+    return gains
+
+
 @retried
 def recompress(
     family: Family,
@@ -135,15 +147,20 @@ def recompress(
     partitions: Sequence[int],
     goals: CompressionGoals = CompressionGoals(),
 ) -> DataFrame:
-    """Rewrite those of the partitions that gain from another codec, and return all choices."""
+    """Rewrite those of the partitions that gain from another codec, and return a ``CHOICE`` for each.
+
+    Trials in memory propose a codec. Whether it stays, and the saving reported, go by the files written.
+    """
     with changing(family) as change:
-        base = change.base
-        chosen = choose_codecs(measure_codecs(base, table, partitions), goals)
-        choices = chosen.collect()
-        due = defaultdict(list)
+        choices = choose_codecs(measure_codecs(change.base, table, partitions), goals).collect()
+        proposed, gains = defaultdict(list), {}
         for choice in choices:
-            if choice.is_rewritten:
-                due[choice.codec_after].append(choice.partition_number)
-        for codec, numbers in due.items():
-            rewrite(change, table, base.layout.folders(table, numbers), unshuffled, codec)
-    return small_frame(family.spark, choices, chosen.schema)
+            if choice.new is not None:
+                proposed[choice.new.codec].append(choice)
+        for alike in proposed.values():
+            gains |= _keep_gains(change, table, alike, goals)
+    outcomes = [
+        (number, rows, old.codec, *gains.get(number, (old.codec, 0.0, 1.0)), number in gains)
+        for number, rows, old, _ in choices
+    ]
+    return small_frame(family.spark, outcomes, CHOICE)
