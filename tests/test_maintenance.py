@@ -1,3 +1,4 @@
+import contextlib
 import itertools
 import shutil
 from dataclasses import replace
@@ -8,7 +9,7 @@ import pytest
 from tests.support import DAYS, EXPIRED, KEPT, NOW, POLICY, ROWS, bag, bets, column, day, files_under, store
 from tideline import Archive, Family, KeyedTable, Warehouse, append, maintain
 from tideline.audit.failures import error_events
-from tideline.audit.runs import run_history
+from tideline.audit.runs import maintenance_totals, run_history
 from tideline.errors import ArchiveConflict, ExportFailed, InvalidSetup, RunStopped
 from tideline.jobs.maintenance import rehearse
 from tideline.jobs.purging import settle_staging
@@ -44,7 +45,8 @@ def assert_finished(warehouse):
     for table in ROWS:
         assert bag(stored.placed(table)) == bag((*row, stored.boundaries.number_of(row[1])) for row in KEPT[table])
         assert archived(warehouse, table) == bag(EXPIRED[table])
-    assert (sorted(stored.layout.tables), stored.layout.marks) == (["bets", "visits"], {})
+    assert sorted(stored.layout.tables) == ["bets", "visits"]
+    assert sorted(stored.layout.marks) == ["sealed/bets", "sealed/visits"]
 
 
 @pytest.mark.parametrize("policy", WAYS.values(), ids=WAYS)
@@ -126,6 +128,21 @@ def test_supplements_take_just_the_copies_that_an_archive_lacks(spark, warehouse
     assert [name for name in archive.names() if "late" in name] == [f"bets_20240104_000000000_late{n}" for n in (1, 2)]
 
 
+@pytest.mark.parametrize("policy", WAYS.values(), ids=WAYS)
+def test_a_late_row_that_equals_a_purged_one_is_archived_too_and_logged(spark, warehouse, policy):
+    first, other = (1, None, "same"), (2, None, "new")
+    family = store(warehouse, {"bets": [(3, day(3), "same")]})
+    execute(warehouse, policy)
+    for late in ([(3, day(3), "same"), first], [first, other]):
+        expected = archived(warehouse, "bets") + bag(late)
+        append(family, "bets", bets(spark, late))
+        with pytest.raises(ArchiveConflict):
+            execute(warehouse, policy)
+        run = execute(warehouse, replace(policy, supplement=True))
+        assert (run.rows_archived, run.rows_purged, archived(warehouse, "bets")) == (2, 2, expected)
+    assert column(logged(warehouse).where("step_name = 'ARCHIVE'"), "row_total") == [1, 2, 2]
+
+
 def test_a_failed_export_is_switched_back_and_earlier_work_stands(warehouse, monkeypatch):
     family, publish = store(warehouse), Archive.publish
     for table in ROWS:
@@ -221,9 +238,25 @@ def test_folders_of_an_earlier_process_are_released_but_not_deleted(spark, wareh
     run = execute(inherited, ARCHIVING)
     assert_finished(inherited)
     assert before.items() <= files_under(inherited.root).items()
-    assert bag(spark.read.parquet(*run.released)) == bag(EXPIRED["bets"] + EXPIRED["visits"])
+    split = [*ROWS["bets"][-2:], ROWS["visits"][-1]]
+    assert bag(spark.read.parquet(*run.released)) == bag(EXPIRED["bets"] + EXPIRED["visits"] + split)
+    assert sum(run.released.values()) > run.expired_bytes > 0
+    reclaimed = logged(inherited).where("step_name = 'RECLAIM'").select("size_mb", "command_text")
+    assert bag(reclaimed) == bag([(1, "5 released folders of 1 MB await deletion")])
+    assert maintenance_totals(inherited.log.read()).where("level_name = 'all'").first().freed_mb == 1
 
     for folder in family.reclaim():
         shutil.rmtree(Path(folder.removeprefix("file:")))
     assert (family.reclaim(), family.layout().released) == ([], ())
     assert_finished(inherited)
+
+
+def test_after_restarts_in_new_processes_every_folder_on_disk_is_live_or_reported(warehouse, monkeypatch):
+    family = store(warehouse)
+    for stop in [(StepName.TRUNCATE_PARTITION, "visits"), (StepName.SPLIT, "visits"), None]:
+        monkeypatch.setattr("tideline.sources.folders._made", set())
+        with contextlib.suppress(RunStopped):
+            run = execute(warehouse, ARCHIVING, should_stop=lambda *point: point == stop)
+    assert_finished(warehouse)
+    live = set(map(family.data.uri_of, family.layout().live_folders))
+    assert {f"file:{file.parent}" for file in files_under(family.path)} == live | set(run.released)

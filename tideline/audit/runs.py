@@ -113,7 +113,7 @@ def maintenance_totals(log: DataFrame) -> DataFrame:
         "split_count": F.count_if(is_step(StepName.SPLIT)),
         "error_count": F.count_if(is_error()),
         "rows_purged": F.sum(F.when(is_step(*PURGE_STEPS), F.col("row_total"))),
-        "freed_mb": F.sum(F.when(is_step(SERVER_FILE_REMOVAL), F.col("size_mb"))),
+        "freed_mb": F.sum(F.when(is_step(SERVER_FILE_REMOVAL, StepName.RECLAIM), F.col("size_mb"))),
     }
     weeks = log.groupBy(
         F.lower("db_name").alias("db_name"), week_start(F.col("insert_time")).alias("week_start")

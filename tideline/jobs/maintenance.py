@@ -10,12 +10,14 @@ from tideline.jobs.purging import purge_in_place, purge_via_staging, settle_stag
 from tideline.jobs.run import Run, StopRequest, Work
 from tideline.operators.census import count_rows, count_stored
 from tideline.operators.reshaping import merge_boundaries, split_boundaries
+from tideline.operators.switching import STAGED_MARK
 from tideline.plans.policy import Policy
 from tideline.plans.slide import Slide
 from tideline.plans.steps import Step, StepName
 from tideline.sources.archive import Archive
 from tideline.sources.audit_log import AuditLog, Journal
 from tideline.sources.family import Family, Snapshot
+from tideline.sources.layout import Layout
 from tideline.sources.tables import KeyedTable
 
 
@@ -33,7 +35,7 @@ def maintain(
 
     A real run logs each step before it takes it, and logs a failure before it raises it. It can be
     stopped or killed at any moment: running it again finishes the work, and running a finished one
-    again changes nothing. Other jobs may append to the family and read it meanwhile.
+    again changes nothing. Other jobs may append to the family meanwhile.
     """
     if dry_run:
         return _plan(family.snapshot(), policy, now, archive)
@@ -41,27 +43,34 @@ def maintain(
         raise InvalidSetup("a real run needs an audit log")
 
     journal = Journal(log, policy.db_name, policy.function_name)
-    with family.data.held():
-        with journal.taking(Step(StepName.START)):
-            settle_staging(family)
-            snapshot = family.snapshot()
-            run = _plan(snapshot, policy, now, archive)
-        work = Work(run, snapshot, journal, archive, should_stop)
-        purge = purge_via_staging if policy.via_staging else purge_in_place
-        purge(work)
+    with journal.taking(Step(StepName.START)):
+        settle_staging(family)
+        snapshot = family.snapshot()
+        run = _plan(snapshot, policy, now, archive)
+    work, slide = Work(run, snapshot, journal, archive, should_stop), run.slide
+    purge = purge_via_staging if policy.via_staging else purge_in_place
+    purge(work)
 
-    slide, released = run.slide, []
     if slide.merges:
         with work.taking(StepName.MERGE):
             merge_boundaries(family, slide.merges)
-        with work.taking(StepName.RECLAIM):
-            released = family.reclaim()
+        run = replace(run, released=family.released())
+        waiting = f"{len(run.released)} released folders of {run.released_mb} MB await deletion"
+        with journal.taking(Step(StepName.RECLAIM), size_mb=run.reclaimed_mb, command_text=waiting):
+            family.reclaim()
     with work.taking(StepName.SPLIT):
         moved = split_boundaries(
             family, slide.splits, before_table=lambda table: work.safe_point(StepName.SPLIT, table)
         )
     journal.record(Step(StepName.END))
-    return replace(run, rows_moved=moved, released=released)
+    return replace(run, rows_moved=moved, released=family.released(), supplements=work.supplements)
+
+
+def is_due(layout: Layout, policy: Policy, now: datetime) -> bool:
+    """Whether a run would change anything. This takes no Spark job."""
+    slide = Slide(layout.boundaries, policy, now)
+    has_expired_rows = any(layout.folders(table, slide.expired) for table in layout.members)
+    return bool(has_expired_rows or slide.merges or slide.splits or STAGED_MARK in layout.marks)
 
 
 def rehearse(
@@ -77,5 +86,7 @@ def _plan(snapshot: Snapshot, policy: Policy, now: datetime, archive: Archive |
         raise InvalidSetup(f"function {policy.function_name} has no tables")
     if policy.archive and archive is None:
         raise InvalidSetup(f"the policy of {policy.function_name} needs a place for its archives")
-    slide = Slide(snapshot.boundaries, policy, now)
-    return Run.plan(slide, count_stored(snapshot, snapshot.layout.members, slide.expired), archive)
+    slide, layout = Slide(snapshot.boundaries, policy, now), snapshot.layout
+    run = Run.plan(slide, count_stored(snapshot, layout.members, slide.expired), archive)
+    expired = (folder for table in layout.members for folder in layout.folders(table, slide.expired))
+    return replace(run, expired_bytes=sum(map(snapshot.family.data.size, expired)))

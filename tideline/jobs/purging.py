@@ -3,16 +3,16 @@
 Either way, a partition under an archiving policy goes only once an archive holds all its rows.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 
 from tideline.errors import ArchiveConflict, ExportFailed
 from tideline.functions.names import staging_name
 from tideline.jobs.run import Work
-from tideline.operators.archiving import secure_partitions
+from tideline.operators.archiving import seal_archives, secure_partitions, write_supplements
 from tideline.operators.switching import STAGED_MARK, stage
 from tideline.plans.steps import ARCHIVE_STEPS, PURGE_STEPS, Step, StepName
 from tideline.session import in_parallel
-from tideline.sources.change import changing, retried
+from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family, Snapshot
 
 
@@ -25,6 +25,7 @@ def purge_in_place(work: Work) -> None:
         steps = [step for step in exports.safe_purges() if step.table == table]
         with work.journal.taking(*steps), changing(work.snapshot.family) as change:
             change.drop(table, work.folders_of(steps))
+            exports.seal(change, steps)
     exports.fail_on_conflicts()
 
 
@@ -45,12 +46,14 @@ def purge_via_staging(work: Work) -> None:
     finally:
         steps = exports.safe_purges()
         with work.journal.taking(*steps):
-            settle_staging(family, discard=work.folders_of(steps))
+            settle_staging(family, work.folders_of(steps), lambda settling: exports.seal(settling, steps))
     exports.fail_on_conflicts()
 
 
 @retried
-def settle_staging(family: Family, discard: Collection[str] = ()) -> None:
+def settle_staging(
+    family: Family, discard: Collection[str] = (), along_with: Callable[[Change], None] | None = None
+) -> None:
     """End a purge by way of staging: discard those folders and switch all others back.
 
     Every run starts with this, in case an earlier one was killed with rows in staging.
@@ -66,6 +69,8 @@ def settle_staging(family: Family, discard: Collection[str] = ()) -> None:
             if purge["created"]:
                 change.drop_table(staging)
         change.mark(STAGED_MARK, None)
+        if along_with is not None:
+            along_with(change)
 
 
 class _Exports:
@@ -86,6 +91,13 @@ class _Exports:
     def safe_purges(self) -> list[Step]:
         return [step for step in self._work.run.steps_named(*PURGE_STEPS) if step.place not in self._unsecured]
 
+    def seal(self, change: Change, purges: Sequence[Step]) -> None:
+        """Seal the archives of the partitions that ``change`` empties."""
+        work = self._work
+        for table in {step.table for step in purges if step.rows and work.run.slide.policy.archive}:
+            partitions = [step.partition for step in purges if step.table == table]
+            seal_archives(change, work.snapshot.layout, table, partitions, work.archive)
+
     def fail_on_conflicts(self) -> None:
         """After the exports, what is still unsecured has an older archive that lacks some of its rows."""
         if self._unsecured:
@@ -98,7 +110,7 @@ class _Exports:
         steps = [step for step in work.run.steps_named(*ARCHIVE_STEPS) if step.table == table]
         work.safe_point(StepName.ARCHIVE, table)
         try:
-            lacking = secure_partitions(snapshot, table, slide.expired, work.archive, source, slide.policy.supplement)
+            late = secure_partitions(snapshot, table, slide.expired, work.archive, source)
         except ExportFailed as failure:
             for step in steps:
                 is_moot = step.name is StepName.ARCHIVE_EMPTY and step.partition < failure.partition
@@ -106,5 +118,12 @@ class _Exports:
                     del self._unsecured[step.place]
             raise
         for step in steps:
-            if step.partition not in lacking:
+            if step.partition not in late:
+                del self._unsecured[step.place]
+        if late and slide.policy.supplement:
+            added = [it._replace(name=StepName.ARCHIVE, rows=late[it.partition]) for it in steps if it.partition in late]
+            work.journal.record(*added)
+            write_supplements(snapshot, table, list(late), work.archive, source)
+            for step in added:
+                work.supplements.append(step)
                 del self._unsecured[step.place]

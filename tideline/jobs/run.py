@@ -1,9 +1,10 @@
 """A maintenance run: what it will do, and what it works with."""
 
 import logging
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from tideline.errors import RunStopped
 from tideline.plans.slide import Slide
@@ -22,13 +23,17 @@ StopRequest = Callable[[StepName, str], bool]
 class Run:
     """The steps of a run and, once it is over, what else came of it.
 
-    ``released`` are the folders that no table uses and that their owner may now delete.
+    ``expired_bytes`` is the size of the expired partitions' files. ``released`` has the bytes of each
+    folder that no table uses and that its owner has yet to delete, from this run or an earlier one.
+    ``supplements`` are the exports of late rows, which no dry run foresees.
     """
 
     slide: Slide
     steps: list[Step]
+    expired_bytes: int = 0
     rows_moved: int = 0
-    released: Sequence[str] = ()
+    released: Mapping[str, int] = field(default_factory=dict)
+    supplements: Sequence[Step] = ()
 
     @classmethod
     def plan(cls, slide: Slide, counts: RowCounts, archive: Archive | None = None) -> "Run":
@@ -46,7 +51,15 @@ class Run:
 
     @property
     def rows_archived(self) -> int:
-        return sum(step.rows for step in self.steps_named(StepName.ARCHIVE))
+        return sum(step.rows for step in [*self.steps_named(StepName.ARCHIVE), *self.supplements])
+
+    @property
+    def reclaimed_mb(self) -> int:
+        return math.ceil(self.expired_bytes / 2**20)
+
+    @property
+    def released_mb(self) -> int:
+        return math.ceil(sum(self.released.values()) / 2**20)
 
 
 @dataclass(frozen=True)
@@ -58,6 +71,7 @@ class Work:
     journal: Journal
     archive: Archive | None
     should_stop: StopRequest | None
+    supplements: list[Step] = field(default_factory=list)
 
     def taking(self, *names: StepName) -> AbstractContextManager[None]:
         """Log the run's steps of those names, for the ``with`` block to take."""

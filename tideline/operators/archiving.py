@@ -13,7 +13,7 @@ from tideline.operators.verification import compare_rows, mismatched_partitions,
 from tideline.plans.steps import StepName
 from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME, Archive
-from tideline.sources.change import changing, retried
+from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import Layout
 from tideline.sources.scratch import materialize
@@ -71,15 +71,46 @@ def write_archives(
         raise ExportFailed(table, number, layout.boundaries.upper(number), error, archived) from error
 
 
+def _archives_of(layout: Layout, table: str, partitions: Sequence[int], archive: Archive) -> dict[str, int]:
+    """The partition of each archive and supplement that those partitions have."""
+    wanted = {name: number for number, name in archive_names(layout, table, partitions).items()}
+    return {name: wanted[supplemented(name)] for name in archive.names() if supplemented(name) in wanted}
+
+
+def _sealed_mark(table: str) -> str:
+    return f"sealed/{table}"
+
+
+def seal_archives(change: Change, layout: Layout, table: str, partitions: Sequence[int], archive: Archive) -> None:
+    """Record, together with the purge of those partitions of ``layout``, that their archives' rows have left.
+
+    A row that arrives afterwards is a new one, even if it equals an archived row in every column. The
+    record is kept for as long as a partition has the archive's name.
+    """
+    named = set(archive_names(layout, table, layout.boundaries.numbers).values())
+    earlier = change.base.layout.marks.get(_sealed_mark(table), {})
+    sealed = {name: stamp for name, stamp in earlier.items() if supplemented(name) in named}
+    sealed |= {name: archive.stamp(name) for name in _archives_of(layout, table, partitions, archive)}
+    change.mark(_sealed_mark(table), sealed or None)
+
+
+def _read_placed(layout: Layout, table: str, found: Mapping[str, int], archive: Archive) -> DataFrame:
+    numbers = small_frame(archive.spark, found.items(), f"{ARCHIVE_NAME} string, {PARTITION} int")
+    return archive.read(layout.table(table), list(found)).join(numbers, ARCHIVE_NAME)
+
+
 def read_archives(
     layout: Layout, table: str, partitions: Sequence[int], archive: Archive
 ) -> DataFrame:
     """The archived rows of those partitions, placed by the archive or supplement that holds them."""
-    wanted = {name: number for number, name in archive_names(layout, table, partitions).items()}
-    found = [(wanted[supplemented(name)], name) for name in archive.names() if supplemented(name) in wanted]
-    numbers = small_frame(archive.spark, found, f"{PARTITION} int, {ARCHIVE_NAME} string")
-    rows = archive.read(layout.table(table), [name for _, name in found])
-    return rows.join(numbers, ARCHIVE_NAME)
+    return _read_placed(layout, table, _archives_of(layout, table, partitions, archive), archive)
+
+
+def _read_unsealed(layout: Layout, table: str, partitions: Sequence[int], archive: Archive) -> DataFrame:
+    """The part of ``read_archives`` whose originals may still be in the table."""
+    sealed, found = layout.marks.get(_sealed_mark(table), {}), _archives_of(layout, table, partitions, archive)
+    unsealed = {name: number for name, number in found.items() if sealed.get(name) != archive.stamp(name)}
+    return _read_placed(layout, table, unsealed, archive)
 
 
 def archive_census(layout: Layout, table: str, archive: Archive, *measures: Column) -> DataFrame:
@@ -106,36 +137,29 @@ def verify_archives(
 
 
 def secure_partitions(
-    snapshot: Snapshot,
-    table: str,
-    partitions: Sequence[int],
-    archive: Archive,
-    source: str | None = None,
-    supplement: bool = False,
-) -> list[int]:
-    """Archive those partitions and return the ones that still must not be purged.
+    snapshot: Snapshot, table: str, partitions: Sequence[int], archive: Archive, source: str | None = None
+) -> dict[int, int]:
+    """Archive those partitions, and return the ones that still must not be purged with their late rows.
 
-    These had an archive already, and it lacks some of their rows: rows that arrived late. With
-    ``supplement`` those rows get an archive of their own beside it, and no partition is returned.
+    These had an archive already, and it lacks so many of their rows.
     """
-    outcomes = archive_partitions(snapshot, table, partitions, archive, source)
-    filled = snapshot.layout.partitions(source or table)
+    layout, outcomes = snapshot.layout, archive_partitions(snapshot, table, partitions, archive, source)
+    filled = layout.partitions(source or table)
     doubtful = [n for n, it in outcomes.items() if it is StepName.ARCHIVE_EXISTS and n in filled]
     if not doubtful:
-        return []
-    compared = verify_archives(snapshot, table, doubtful, archive, source)
-    lacking = sorted(row.partition_number for row in compared.where("missing_rows > 0").collect())
-    if not (lacking and supplement):
-        return lacking
-    _write_supplements(snapshot.layout, table, snapshot.placed(source or table, lacking), lacking, archive)
-    return []
+        return {}
+    archived = _read_unsealed(layout, table, doubtful, archive)
+    compared = compare_rows(snapshot.placed(source or table, doubtful), archived, layout.table(table).schema)
+    return dict(sorted(compared.where("missing_rows > 0").select("partition_number", "missing_rows").collect()))
 
 
-def _write_supplements(
-    layout: Layout, table: str, placed: DataFrame, partitions: Sequence[int], archive: Archive
+def write_supplements(
+    snapshot: Snapshot, table: str, partitions: Sequence[int], archive: Archive, source: str | None = None
 ) -> None:
-    missing = missing_rows(placed, read_archives(layout, table, partitions, archive), layout.table(table).schema)
-    taken = set(archive.names())
+    """Give the late rows of those partitions archives of their own, beside the ones that lack them."""
+    layout, taken = snapshot.layout, set(archive.names())
+    archived = _read_unsealed(layout, table, partitions, archive)
+    missing = missing_rows(snapshot.placed(source or table, partitions), archived, layout.table(table).schema)
     names = {number: supplement_name(name, taken) for number, name in archive_names(layout, table, partitions).items()}
     write_archives(layout, table, materialize(missing.hint("rebalance", PARTITION), "late_rows"), names, archive)
 
@@ -156,6 +180,9 @@ def restore_archives(
         if occupied := sorted(targets.intersection(layout.partitions(table))):
             raise PartitionOccupied(f"partitions {occupied} of {table} already hold rows")
         change.rely_on(table, targets)
+        sealed = layout.marks.get(_sealed_mark(table), {})
+        still_out = {name: stamp for name, stamp in sealed.items() if names is not None and name not in names}
+        change.mark(_sealed_mark(table), still_out or None)
         return sorted(targets)
 
 

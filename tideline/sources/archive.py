@@ -68,6 +68,10 @@ class Archive:
         self.folder.write_new(f"{draft}/{SCHEMA_FILE}", table.schema.json().encode())
         self.folder.publish(draft, name)
 
+    def stamp(self, name: str) -> str:
+        """Tells an archive from another of its name, wherever it is moved: Spark gave its files a unique id."""
+        return max(self.folder.names(name), default="")
+
     def _schema_of(self, name: str) -> StructType:
         if self.folder.exists(f"{name}/{SCHEMA_FILE}"):
             return StructType.fromJson(json.loads(self.folder.read(f"{name}/{SCHEMA_FILE}")))

@@ -52,7 +52,9 @@ class AuditLog:
         function_name: str | None,
         steps: list[Step],
         error: BaseException | None = None,
+        **details: object,
     ) -> None:
+        """Log steps; ``details`` fill further columns of each of their rows."""
         with AuditLog._id_guard:
             first_id = max(time.time_ns(), AuditLog._next_id)
             AuditLog._next_id = first_id + len(steps) + 1
@@ -70,6 +72,7 @@ class AuditLog:
                 "boundary_time": step.boundary,
                 "row_total": step.rows,
                 "error_xml": error and render_event(error, moment),
+                **details,
             }
             for log_id, step in enumerate(steps, first_id)
         ]
@@ -87,14 +90,14 @@ class Journal:
     db_name: str
     function_name: str
 
-    def record(self, *steps: Step, error: BaseException | None = None) -> None:
+    def record(self, *steps: Step, error: BaseException | None = None, **details: object) -> None:
         if steps:
-            self.log.append(self.db_name, self.function_name, list(steps), error)
+            self.log.append(self.db_name, self.function_name, list(steps), error, **details)
 
     @contextlib.contextmanager
-    def taking(self, *steps: Step) -> Iterator[None]:
+    def taking(self, *steps: Step, **details: object) -> Iterator[None]:
         """Log the steps before the block takes them; if it fails, log the error and raise it."""
-        self.record(*steps)
+        self.record(*steps, **details)
         try:
             yield
         except RunStopped:
