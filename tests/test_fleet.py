@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.support import at, bag, catalog_of, column, day, plan_of, table_of
-from tideline import Boundaries, Policy, Unit
+from tideline import Boundaries, Catalog, Policy, Unit
 from tideline.fleet import capacity, head, structure, tail
 from tideline.fleet.packing import pack_ranges
 from tideline.fleet.policies import validate_policies
@@ -70,7 +70,7 @@ def test_the_fleet_plans_what_a_single_family_would(spark):
         (n, new, slide.boundaries.number_of(new)) for n, slide in enumerate(slides) for new in slide.splits
     )
     assert "row_number(), 2, Partial" in plan_of(splits)
-    counts = preview_all(catalog, NOW).select("policy_id", "expired_count", "merge_count", "split_count")
+    counts = preview_all(catalog, NOW).outcomes.select("policy_id", "expired_count", "merge_count", "split_count")
     assert bag(counts) == bag((n, *map(len, (it.expired, it.merges, it.splits))) for n, it in enumerate(slides))
     expired = tail.expired_partitions(catalog, NOW).select("policy_id", "partition_number", "will_merge")
     assert bag(expired) == bag(
@@ -84,9 +84,19 @@ def test_the_fleet_plans_what_a_single_family_would(spark):
     )
 
 
+def test_the_preview_names_every_failure_and_reads_the_slots_once(spark, data_dir):
+    given = Catalog.at(spark, str(data_dir / "sf0.001"))
+    unknown = [{"policy_id": -number, "function_name": f"pf{number}"} for number in range(10_001)]
+    policies = table_of(spark, "retention_policies", unknown, **STANDARD_POLICY, db_name="db")
+    catalog = catalog_of(spark, retention_policies=policies, partition_slots=given.slots)
+    outcomes, error = preview_all(catalog, NOW)
+    assert error.functions == [f"db.pf{number}" for number in reversed(range(10_001))]
+    assert plan_of(outcomes).count("partition_slots.parquet") == 1
+
+
 def test_an_absurd_policy_does_not_spoil_the_preview_of_others(spark):
     slides = [slide_of([day(1)], days=2**31 - 1, ahead=2**31 - 1), slide_of([day(1)])]
-    counts = preview_all(fleet_of(spark, slides), NOW).select("policy_id", "expired_count", "split_count")
+    counts = preview_all(fleet_of(spark, slides), NOW).outcomes.select("policy_id", "expired_count", "split_count")
     assert bag(counts) == bag([(0, 0, 2**31 - 2), (1, 1, 2)])
     assert slides[0].expired == []
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.fleet.capacity import last_partition_sizes
@@ -24,6 +24,13 @@ from tideline.plans.policy import PLACEHOLDER_DISTANCE, midnight
 from tideline.sources.catalog import PAGES_PER_MB, Catalog
 
 
+def head_ends(now: datetime) -> list[Column]:
+    """The aggregates ``newest`` and ``last_boundary`` of boundaries whose ``place`` counts from the newest."""
+    newest, second = (F.expr(f"max(IF(place = {place}, boundary, NULL))") for place in (1, 2))
+    last_real = F.when(newest <= time_literal(now + PLACEHOLDER_DISTANCE), newest).otherwise(second)
+    return [newest.alias("newest"), last_real.alias("last_boundary")]
+
+
 def _reach(catalog: Catalog, now: datetime) -> DataFrame:
     """Per function with boundaries: how many, the ``newest``, and the ``last_boundary`` that counts.
 
@@ -38,21 +45,17 @@ def _reach(catalog: Catalog, now: datetime) -> DataFrame:
         key_width(F.min("key")).alias("key_width"),
     )
     place = F.row_number().over(Window.partitionBy("function_id").orderBy(F.desc("boundary")))
-    newest = F.max("boundary")
-    last_real = F.when(newest <= time_literal(now + PLACEHOLDER_DISTANCE), newest).otherwise(
-        F.expr("max(IF(place = 2, boundary, NULL))")
-    )
-    ends = (
-        boundaries.withColumn("place", place)
-        .where("place <= 2")
-        .groupBy("function_id")
-        .agg(newest.alias("newest"), last_real.alias("last_boundary"))
-    )
+    ends = boundaries.withColumn("place", place).where("place <= 2").groupBy("function_id").agg(*head_ends(now))
     return ends.join(counts, "function_id", "left")
 
 
 def with_reach(policies: DataFrame, catalog: Catalog, now: datetime) -> DataFrame:
-    """Resolved policies with their function's reach, and how many boundaries are due.
+    """Resolved policies with their function's reach, and ``with_due_count``."""
+    return with_due_count(policies.join(_reach(catalog, now), "function_id", "left"), now)
+
+
+def with_due_count(policies: DataFrame, now: datetime) -> DataFrame:
+    """Resolved policies that have their ``head_ends``, with how many boundaries are due.
 
     New boundaries are ``anchor`` plus 1 to ``steps`` units. Of these only a placeholder can exist
     already, which ``due_count`` leaves out.
@@ -63,8 +66,7 @@ def with_reach(policies: DataFrame, catalog: Catalog, now: datetime) -> DataFram
     to_newest = F.col("steps_to_newest")
     meets_placeholder = to_newest.between(1, steps) & (add_units(anchor, to_newest, unit) == newest)
     return (
-        policies.join(_reach(catalog, now), "function_id", "left")
-        .withColumn("period", unit_ordinal(time_literal(now), unit))
+        policies.withColumn("period", unit_ordinal(time_literal(now), unit))
         .withColumns({"anchor": start, "target_period": period + F.col("num_future_partitions")})
         .withColumn("steps", F.greatest(F.col("target_period") - unit_ordinal(anchor, unit), F.lit(0)))
         .withColumn("steps_to_newest", units_between(anchor, newest, unit))

@@ -5,11 +5,13 @@ from a database server. Ids are hashes of names, so they stay the same from one
 """
 
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.groups import lookup, scan_groups, sum_before
+from tideline.session import small_frame
 from tideline.sources.catalog import PAGES_PER_MB, Catalog
 from tideline.sources.scratch import materialize
 from tideline.sources.warehouse import Warehouse
@@ -22,6 +24,7 @@ LAYOUT = """
 
 # The folder and file names that lead to the file being read. Spark gives its path as a URI.
 PATH = "split(url_decode(replace(path, '+', '%2B')), '/')"
+FAMILY = f"slice({PATH}, -4, 2)"
 
 
 def warehouse_catalog(warehouse: Warehouse, policies: DataFrame) -> Catalog:
@@ -37,18 +40,24 @@ class _Inventory:
 
     @cached_property
     def _layouts(self) -> DataFrame:
-        """Each family's newest layout, fixed so that all catalog tables describe the same moment."""
-        versions = (
+        """Each family's newest layout, fixed so that all catalog tables describe the same moment.
+
+        Versions are told apart by the names of their files, so only one file per family is opened.
+        """
+        versions = self._spark.read.format("binaryFile").load(f"{self._root}/*/*/layout")
+        versions = versions.selectExpr("_metadata.file_path AS path").selectExpr("path", f"{FAMILY} AS family")
+        paths = [unquote(path) for _, path in versions.groupBy("family").agg(F.max("path")).collect()]
+        newest = (
             self._spark.read.schema(LAYOUT)
-            .json(f"{self._root}/*/*/layout")
+            .json(paths)
             .selectExpr("_metadata.file_path AS path", "struct(*) AS layout")
-            .selectExpr(f"slice({PATH}, -4, 2) AS family", "layout")
+            .selectExpr(f"{FAMILY} AS family", "layout")
         )
-        newest = versions.groupBy("family").agg(F.expr("max_by(layout, layout.version) AS layout"))
         named = newest.selectExpr(
             "xxhash64(family) AS function_id",
             "url_decode(family[0]) AS db_name",
             "url_decode(family[1]) AS function_name",
+            "array_join(family, '/') AS family_path",
             "layout.*",
         )
         return materialize(named, "layouts")
@@ -108,17 +117,21 @@ class _Inventory:
             folders.unionByName(boundaries, allowMissingColumns=True),
             ["function_id"],
             [*edge, "table_id"],
-            F.struct(*edge),
+            F.struct(F.trunc("boundary_time", "month"), F.floor(F.col("boundary_int") / 10_000)),
             passed=sum_before(F.expr("int(table_id IS NULL)")),
         )
         return merged.where("table_id IS NOT NULL").withColumn("partition_number", F.expr("int(passed + 1)"))
 
     def _files(self) -> DataFrame:
-        """The rows and bytes of every data file. Asking for a column that none has reads only footers."""
+        """The rows and bytes of every live data file. Asking for a column that none has reads only footers."""
+        tables = self._layouts.selectExpr("family_path", "inline(tables)").where("key IS NOT NULL")
+        live = tables.selectExpr("family_path", "explode(folders)").collect()
+        if not live:
+            return small_frame(self._spark, [], "function_id bigint, folder string, length bigint, count bigint")
         return (
             self._spark.read.schema("_none int")
-            .options(recursiveFileLookup=True, pathGlobFilter="*.parquet", ignoreMissingFiles=True)
-            .parquet(self._root)
+            .options(recursiveFileLookup=True, ignoreMissingFiles=True)
+            .parquet(*(f"{self._root}/{family}/data/{folder}" for family, folder in live))
             .selectExpr("_metadata.file_path AS path", "_metadata.file_size AS length")
             .groupBy("path", "length")
             .count()

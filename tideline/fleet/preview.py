@@ -1,25 +1,35 @@
 """A dry run of the scheduled job for every database, from the catalog alone."""
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.errors import PoliciesFailed
-from tideline.fleet.head import split_plan, with_reach
+from tideline.fleet.head import head_ends, split_plan, with_due_count
 from tideline.fleet.policies import resolve_policies, runnable_policies
-from tideline.fleet.tail import SLOT, expired_partitions, managed_slots
+from tideline.fleet.tail import SLOT, expired_partitions
+from tideline.functions.periods import time_literal
 from tideline.operators.groups import lookup, scan_groups, sum_before, union_all
+from tideline.plans.policy import midnight
 from tideline.plans.steps import StepName
 from tideline.sources.catalog import Catalog
 from tideline.sources.scratch import materialize
 
-# A message names this many functions at most. The rows of the preview always list them all.
-NAMED_FAILURES = 10_000
 
+class Preview(NamedTuple):
+    """One row per policy, and beside them the error that the scheduled job would end with, if any."""
 
-def preview_all(catalog: Catalog, now: datetime) -> DataFrame:
-    """Per policy: skipped, failed or planned, and what it would archive, purge, merge and split."""
+    outcomes: DataFrame
+    error: PoliciesFailed | None
+
+
+def _window_ends(catalog: Catalog, cutoffs: DataFrame, now: datetime) -> DataFrame:
+    """Per function, the totals of its tail and its ``head_ends``, from one pass over the slots.
+
+    Each tail boundary is a window of its own, so the top-two filter trims only the head.
+    """
     per_table = catalog.base_sizes.groupBy("table_id", "partition_number").agg(
         F.expr("sum(row_total) AS row_count")
     )
@@ -28,18 +38,32 @@ def preview_all(catalog: Catalog, now: datetime) -> DataFrame:
         .groupBy(*SLOT)
         .agg(F.expr("sum(row_count) AS row_count"), F.expr("count_if(row_count > 0) AS archives"))
     )
-    tails = (
-        managed_slots(catalog, now)
-        .where("boundary < cutoff")
+    boundary, is_tail = F.col("boundary"), F.col("is_tail")
+    ends = F.array(F.when(boundary < F.col("cutoff"), True), F.when(boundary > time_literal(midnight(now)), False))
+    place = F.row_number().over(Window.partitionBy("function_id", F.when(is_tail, boundary)).orderBy(boundary.desc()))
+    return (
+        lookup(catalog.slots, cutoffs, ["function_id"])
+        .select(*SLOT, boundary, F.explode(ends).alias("is_tail"))
+        .where(is_tail.isNotNull())
         .join(per_slot, SLOT, "left")
+        .groupBy("function_id", "is_tail", "boundary")
+        .agg(F.expr("count(*) AS slots"), F.expr("sum(row_count) AS row_count"), F.expr("sum(archives) AS archives"))
+        .withColumn("place", place)
+        .where("place <= 2")
+        .withColumn("place", F.when(~is_tail, F.col("place")))
         .groupBy("function_id")
         .agg(
-            F.expr("count(*) AS slots"),
-            F.expr("count(DISTINCT boundary) AS boundaries"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(archives) AS archives"),
+            F.count_if(is_tail).alias("boundaries"),
+            *(F.sum(F.when(is_tail, F.col(name))).alias(name) for name in ("slots", "row_count", "archives")),
+            *head_ends(now),
         )
     )
+
+
+def preview_all(catalog: Catalog, now: datetime) -> Preview:
+    """Per policy: skipped, failed or planned, and what it would archive, purge, merge and split."""
+    policies = materialize(resolve_policies(catalog, now), "policies")
+    cutoffs = policies.where("is_active AND fault IS NULL").select("function_id", "cutoff")
     figures = {
         "cutoff": "cutoff",
         "expired_count": "coalesce(slots, 0)",
@@ -49,9 +73,8 @@ def preview_all(catalog: Catalog, now: datetime) -> DataFrame:
         "split_count": "IF(is_split, due_count, 0)",
     }
     status = "CASE WHEN NOT is_active THEN 'skipped' WHEN fault IS NULL THEN 'planned' ELSE 'failed' END"
-    return (
-        with_reach(resolve_policies(catalog, now), catalog, now)
-        .join(tails, "function_id", "left")
+    outcomes = (
+        with_due_count(policies.join(_window_ends(catalog, cutoffs, now), "function_id", "left"), now)
         .withColumn("status", F.expr(status))
         .selectExpr(
             "policy_id",
@@ -59,6 +82,9 @@ def preview_all(catalog: Catalog, now: datetime) -> DataFrame:
             *(f"IF(status = 'planned', {sql}, NULL) AS {name}" for name, sql in figures.items()),
         )
     )
+    failing = policies.where("is_active AND fault IS NOT NULL").select("policy_id", "db_name", "given_name")
+    names = [f"{db_name}.{name}" for _, db_name, name in sorted(failing.collect())]
+    return Preview(outcomes, PoliciesFailed(names) if names else None)
 
 
 def preview_steps(catalog: Catalog, now: datetime) -> DataFrame:
@@ -86,13 +112,3 @@ def preview_steps(catalog: Catalog, now: datetime) -> DataFrame:
         earlier=sum_before(F.lit(1)),
     )
     return numbered.selectExpr("policy_id", "earlier + 1 AS step_no", "step_name", *partition[1:])
-
-
-def expected_failure(catalog: Catalog, now: datetime) -> PoliciesFailed | None:
-    """The error that the scheduled job would end with, if any."""
-    failing = resolve_policies(catalog, now).where("is_active AND fault IS NOT NULL")
-    first = failing.orderBy("policy_id").select("db_name", "given_name").take(NAMED_FAILURES + 1)
-    names = [f"{db_name}.{name}" for db_name, name in first[:NAMED_FAILURES]]
-    if len(first) > NAMED_FAILURES:
-        names.append(f"and {failing.count() - NAMED_FAILURES} more")
-    return PoliciesFailed(names) if names else None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.fleet.inventory import warehouse_catalog
-from tideline.fleet.preview import expected_failure, preview_all, preview_steps
+from tideline.fleet.preview import preview_all, preview_steps
 from tideline.functions.time_keys import DECLARED_KEY_CLASSES
 from tideline.jobs.registry import PolicyRegistry
 from tideline.jobs.schedule import maintain_all
@@ -24,10 +24,10 @@ logger = logging.getLogger(__name__)
 
 def maintain_all_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the scheduled job would do under each policy of every database, from the catalog alone."""
-    catalog = Catalog.at(spark, sf_dir)
-    if error := expected_failure(catalog, arcade.NOW):
+    outcomes, error = preview_all(Catalog.at(spark, sf_dir), arcade.NOW)
+    if error is not None:
         logger.warning("a real run would end with: %s", error)
-    return preview_all(catalog, arcade.NOW)
+    return outcomes
 
 
 def maintain_all_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,10 +40,10 @@ def maintain_all_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, catalog = arcade.new_warehouse(spark), Catalog.at(spark, sf_dir)
     _store_arcade(warehouse, catalog, sf_dir)
     policies = catalog.policies.where(F.lower("db_name") == arcade.DATABASE)
-    outcomes, error = maintain_all(policies, warehouse, arcade.NOW, dry_run=False)
+    outcomes, error = maintain_all(policies, warehouse, arcade.NOW, dry_run=False, count_live=True)
     if error is not None:
         logger.error("%s", error)
-    return outcomes
+    return outcomes.drop("reclaimed_mb", "released_folders", "released_mb")
 
 
 def stored_catalog_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
