@@ -1,5 +1,11 @@
 """The scheduled job, its policy table, its catalog and its command line."""
 
+import os
+import subprocess
+import sys
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -10,8 +16,10 @@ from tideline.audit.reconciling import purges_without_archive, unapplied_boundar
 from tideline.cli import main
 from tideline.errors import ConstraintViolated
 from tideline.fleet.inventory import warehouse_catalog
-from tideline.fleet.preview import expected_failure, preview_all
+from tideline.fleet.preview import preview_all
 from tideline.jobs.registry import STANDARD_POLICY
+from tideline.operators.archiving import restore_archives
+from tideline.operators.switching import truncate_partitions
 from tideline.session import small_frame
 
 USUAL = STANDARD_POLICY | {"insert_time": NOW, "db_name": "DB", "days_to_keep_data": 5, "num_future_partitions": 4}
@@ -33,7 +41,7 @@ def policies(spark, warehouse):
 
 
 def test_failures_stop_no_other_policy_and_end_in_one_error(warehouse, policies):
-    outcomes, error = maintain_all(policies, warehouse, NOW, dry_run=False)
+    outcomes, error = maintain_all(policies, warehouse, NOW, dry_run=False, count_live=True)
     assert [row[2:7] for row in outcomes.collect()] == [
         ("done", 6, 0, 6, 14),
         ("failed", None, None, None, None),
@@ -56,13 +64,61 @@ def test_a_dry_run_writes_nothing_and_agrees_with_the_preview_from_the_catalog(w
     before = files_under(warehouse.root, "*")
     outcomes, error = maintain_all(policies, warehouse, NOW)
     catalog, shared = warehouse_catalog(warehouse, policies), ["policy_id", "status", "rows_purged"]
-    preview = preview_all(catalog, NOW).withColumnRenamed("rows_to_purge", "rows_purged").collect()
+    planned, expected_error = preview_all(catalog, NOW)
+    preview = planned.withColumnRenamed("rows_to_purge", "rows_purged").collect()
     assert bag([row[name] for name in shared] for row in preview) == bag(outcomes.select(*shared))
     assert max(preview)[3:] == (4, 6, 5, 3, 2)
-    assert expected_failure(catalog, NOW).functions == [f"db.{name}" for name in error.functions]
+    assert expected_error.functions == [f"db.{name}" for name in error.functions]
     assert files_under(warehouse.root, "*") == before
 
 
+def test_each_policy_archives_where_the_caller_says(spark, warehouse, tmp_path):
+    named = {"near": tmp_path / "never written", "far": "X:\\archives"}
+    roots = {str(path): str(tmp_path / f"{function} storage") for function, path in named.items()}
+    rows = [{"policy_id": n, "function_name": name, "archive_path": str(named[name])} for n, name in enumerate(named)]
+    families = {function: store(warehouse, {"bets": ROWS["bets"]}, function=function) for function in named}
+    mapped = replace(warehouse, archive_roots=roots)
+    policies = table_of(spark, "retention_policies", rows, **USUAL | {"is_archive": True})
+    assert maintain_all(policies, mapped, NOW, dry_run=False).error is None
+    for function, family in families.items():
+        assert files_under(tmp_path / f"{function} storage")
+        restore_archives(family, "bets", mapped.archive("db", function, str(named[function])))
+        assert bag(family.read("bets")) == bag(ROWS["bets"])
+    assert not named["near"].exists() and not files_under(f"{warehouse.root}/archives")
+
+
+def test_a_job_in_another_process_reports_what_it_may_not_delete(spark, warehouse, tmp_path):
+    family, listed = store(warehouse), str(tmp_path / "policies")
+    table_of(spark, "retention_policies", POLICIES[1:2], **USUAL | {"is_split": False}).write.parquet(listed)
+    before = files_under(family.path)
+    arguments = ["run-policies", warehouse.root, "--policies", listed, "--now", NOW.isoformat(), "--execute"]
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": "--master local[1] --conf spark.ui.enabled=false pyspark-shell"}
+    job = subprocess.run(
+        [sys.executable, "-m", "tideline", *arguments],
+        cwd=Path(__file__).parents[1],
+        env=environment,
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    names, values = ([cell.strip() for cell in line.split("|")] for line in job.stdout.splitlines() if "|" in line)
+    expected = {"rows_purged": "6", "rows_live": "NULL", "released_folders": "5", "released_mb": "1"}
+    assert dict(zip(names, values)).items() >= expected.items()
+    assert (files_under(family.path), len(family.released())) == (before, 5)
+    assert bag(family.read("bets")) == bag(KEPT["bets"])
+
+
+def test_the_catalog_opens_neither_old_layouts_nor_released_files(warehouse, monkeypatch):
+    family = store(warehouse)
+    monkeypatch.setattr("tideline.sources.folders._made", set())
+    truncate_partitions(family, [1, 2, 3, 4])
+    released = [file for folder in family.released() for file in files_under(folder.removeprefix("file:"))]
+    for file in [*released, *sorted(files_under(family.path, "*.json"))[:-1]]:
+        # Spoilt on purpose for the test.
+        file.write_text('{"version": 99}')
+    assert sum(column(warehouse_catalog(warehouse, None).sizes, "row_total")) == 6
+
+
 def test_the_registry_keeps_one_policy_per_function(spark, warehouse):
     registry = PolicyRegistry.create(warehouse, table_of(spark, "retention_policies", POLICIES[4:], **USUAL))
     offered = [(9, "db", "Late"), (7, "db", "PAUSED"), (8, "db", "early"), (10, "DB", "late")]

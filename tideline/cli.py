@@ -23,7 +23,7 @@ from tideline.operators.storing import first_boundaries, store_family
 from tideline.plans.policy import Policy
 from tideline.plans.steps import steps_frame
 from tideline.queries.index import all_queries
-from tideline.session import small_frame, tune_if_local
+from tideline.session import small_frame
 from tideline.sources.archive import Archive
 from tideline.sources.tables import SCHEMAS, KeyedTable
 from tideline.sources.warehouse import Warehouse
@@ -73,6 +73,9 @@ def maintain(args: argparse.Namespace) -> None:
         dry_run=not args.execute,
     )
     _show_all(steps_frame(warehouse.spark, run.steps))
+    print(f"{run.reclaimed_mb} MB have expired")
+    if run.released:
+        print(f"{len(run.released)} folders of {run.released_mb} MB await deletion; see the command 'released'")
 
 
 def register(args: argparse.Namespace) -> None:
@@ -85,6 +88,7 @@ def register(args: argparse.Namespace) -> None:
         "boundary_unit": Unit.parse(args.unit).name,
         "days_to_keep_data": args.keep_days,
         "num_future_partitions": args.ahead,
+        "archive_path": args.archive_path,
         **{f"is_{name}": getattr(args, name) for name in ("merge", "split", "archive")},
     }
     schema = "function_id bigint, db_name string, function_name string"
@@ -95,7 +99,7 @@ def register(args: argparse.Namespace) -> None:
 
 def run_policies(args: argparse.Namespace) -> None:
     """Maintain the family of every active policy; fail at the end if any of them failed."""
-    warehouse = _warehouse(args)
+    warehouse = Warehouse(_session(), args.warehouse, dict(args.archive_root))
     if args.policies:
         policies = warehouse.spark.read.schema(SCHEMAS["retention_policies"]).parquet(args.policies)
     else:
@@ -143,9 +147,7 @@ def query(args: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    spark = SparkSession.builder.appName("tideline").getOrCreate()
-    tune_if_local(spark)
-    return spark
+    return SparkSession.builder.appName("tideline").getOrCreate()
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -202,10 +204,20 @@ def _parser() -> argparse.ArgumentParser:
     add(maintain, *family, options.window, options.policy, options.archive, options.run).add_argument(
         "--via-staging", action="store_true", help="switch partitions out before archiving them"
     )
-    add(register, *family, options.window, options.policy)
+    add(register, *family, options.window, options.policy).add_argument(
+        "--archive-path", help="a name for the place of its archives; see run-policies"
+    )
     scheduled = add(run_policies, options.warehouse, options.run)
     scheduled.add_argument("--policies", help="a Parquet table to use instead of the registered policies")
     scheduled.add_argument("--database", help="run only this database's policies")
+    scheduled.add_argument(
+        "--archive-root",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("ARCHIVE_PATH", "FOLDER"),
+        help="where the policies with that archive path keep their archives",
+    )
     add(restore, *family, options.table, options.archive)
     add(compact, *family, options.table)
     add(released, *family).add_argument(

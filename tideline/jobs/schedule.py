@@ -29,11 +29,15 @@ class PolicyOutcome(NamedTuple):
     rows_live: int | None = None
     boundary_count: int | None = None
     error_text: str | None = None
+    reclaimed_mb: int | None = None
+    released_folders: int | None = None
+    released_mb: int | None = None
 
 
 OUTCOME_SCHEMA = """
     policy_id bigint, function_name string, status string, rows_purged bigint,
-    rows_archived bigint, rows_live bigint, boundary_count bigint, error_text string"""
+    rows_archived bigint, rows_live bigint, boundary_count bigint, error_text string,
+    reclaimed_mb bigint, released_folders bigint, released_mb bigint"""
 
 
 class ScheduledRun(NamedTuple):
@@ -57,26 +61,33 @@ def maintain_stored(
         policy,
         now,
         log=warehouse.log,
-        archive=warehouse.archive(*names),
+        archive=warehouse.archive(*names, policy.archive_path),
         dry_run=dry_run,
         should_stop=should_stop,
     )
 
 
 def maintain_all(
-    policies: DataFrame, warehouse: Warehouse, now: datetime, dry_run: bool = True, supplement: bool = False
+    policies: DataFrame,
+    warehouse: Warehouse,
+    now: datetime,
+    dry_run: bool = True,
+    supplement: bool = False,
+    count_live: bool = False,
 ) -> ScheduledRun:
     """Maintain the stored family of each policy. A policy is skipped, failed, done or only planned.
 
     Policies are fetched a few at a time; the work on each family's rows is done by Spark jobs.
     ``supplement`` is passed on to every policy, since the policy table has no column for it.
+    ``rows_live`` is filled only with ``count_live``, as that opens every file of every family.
+    ``released_folders`` and ``released_mb`` say what a family has for its owner to delete.
     """
     outcomes = []
     for row in policies.orderBy("policy_id").toLocalIterator():
         outcome = PolicyOutcome(row.policy_id, row.function_name, "skipped")
         if row.is_active:
             try:
-                outcome = _run_policy(row, warehouse, now, dry_run, supplement)
+                outcome = _run_policy(row, warehouse, now, dry_run, supplement, count_live)
             except Exception as error:
                 logger.warning("%s.%s failed: %s", row.db_name, row.function_name, error)
                 outcome = outcome._replace(status="failed", error_text=str(error))
@@ -88,21 +99,28 @@ def maintain_all(
     )
 
 
-def _run_policy(row: Row, warehouse: Warehouse, now: datetime, dry_run: bool, supplement: bool) -> PolicyOutcome:
+def _run_policy(
+    row: Row, warehouse: Warehouse, now: datetime, dry_run: bool, supplement: bool, count_live: bool
+) -> PolicyOutcome:
     try:
         policy = replace(Policy.of_row(row), supplement=supplement)
     except InvalidSetup as error:
         if not dry_run:
             Journal(warehouse.log, row.db_name, row.function_name).record(Step(StepName.START), error=error)
         raise
-    run = maintain_stored(warehouse, policy, now, dry_run)
-    (stored,) = LiveTotals(warehouse.family(row.db_name, row.function_name)).read()
+    run, rows_live = maintain_stored(warehouse, policy, now, dry_run), None
+    if count_live:
+        (stored,) = LiveTotals(warehouse.family(row.db_name, row.function_name)).read()
+        rows_live = stored - run.rows_purged if dry_run else stored
     return PolicyOutcome(
         row.policy_id,
         row.function_name,
         "planned" if dry_run else "done",
         run.rows_purged,
         run.rows_archived,
-        stored - run.rows_purged if dry_run else stored,
+        rows_live,
         len(run.slide.outcome.values),
+        reclaimed_mb=run.reclaimed_mb,
+        released_folders=None if dry_run else len(run.released),
+        released_mb=None if dry_run else run.released_mb,
     )

@@ -31,7 +31,8 @@ class Policy:
     for a quiet hour. ``via_staging`` switches expired partitions out before they are archived and
     discarded, into a staging table that is created for the run or, without ``create_staging``,
     reused. ``supplement`` archives rows that came too late for their partition's archive beside it,
-    instead of failing the run. ``unit`` may be given by name, in any letter case.
+    instead of failing the run. ``unit`` may be given by name, in any letter case. ``archive_path`` is
+    the name under which the warehouse looks up where the archives go.
     """
 
     db_name: str
@@ -45,6 +46,7 @@ class Policy:
     supplement: bool = False
     via_staging: bool = False
     create_staging: bool = True
+    archive_path: str | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "unit", Unit.parse(self.unit))
@@ -62,6 +64,7 @@ class Policy:
             split=row.is_split,
             archive=row.is_archive,
             create_staging=row.create_staging,
+            archive_path=row.archive_path,
         )
 
     def cutoff(self, now: datetime) -> datetime:

@@ -1,7 +1,8 @@
 """Where the scheduled job finds each function's tables and archives, and its own log."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -13,10 +14,15 @@ from tideline.sources.family import Family
 
 @dataclass(frozen=True)
 class Warehouse:
-    """``root`` holds ``tables/<db>/<function>``, ``archives/<db>/<function>`` and ``audit``."""
+    """``root`` holds ``tables/<db>/<function>``, ``archives/<db>/<function>`` and ``audit``.
+
+    ``archive_roots`` gives, for the ``archive_path`` of some policies, a folder to use in place of
+    ``archives``. A policy's own path is never written to, as it may be that of another machine.
+    """
 
     spark: SparkSession
     root: str
+    archive_roots: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def log(self) -> AuditLog:
@@ -36,9 +42,9 @@ class Warehouse:
     def family(self, db_name: str, function_name: str) -> Family:
         return Family(self.spark, self.family_path(db_name, function_name))
 
-    def archive(self, db_name: str, function_name: str) -> Archive:
-        path = f"{self.root}/archives/{_segment(db_name)}/{_segment(function_name)}"
-        return Archive(self.spark, path)
+    def archive(self, db_name: str, function_name: str, archive_path: str | None = None) -> Archive:
+        root = self.archive_roots.get(archive_path, f"{self.root}/archives")
+        return Archive(self.spark, f"{root}/{_segment(db_name)}/{_segment(function_name)}")
 
 
 def _segment(name: str) -> str:
