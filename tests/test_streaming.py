@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from tests.support import NOW, POLICY, ROWS, bag, bets, column, day, store, table_of
+from tests.support import BETS, DAYS, NOW, POLICY, ROWS, bag, bets, column, day, store, table_of
 from tideline import Boundaries, Family
 from tideline.operators.conform import DeclaredColumn, declared_schema
 from tideline.plans.slide import Slide
@@ -80,6 +80,18 @@ def test_the_window_slides_with_event_time_but_no_faster_than_arrivals(spark, wa
     assert sum(column(warehouse.log.read().where("step_name = 'TRUNCATE PARTITION'"), "row_total")) == 2
 
 
+@pytest.mark.parametrize("batches, opened", [([[9, 16]], [18, 19, 20]), ([[9], [9], [12], [15], [16]], range(13, 21))])
+def test_each_slide_starts_where_the_last_ended_and_only_if_something_is_due(spark, warehouse, tmp_path, batches, opened):
+    family, policy = store(warehouse, {"bets": []}), replace(POLICY, days_to_keep=99)
+    for number, days in enumerate(batches):
+        bets(spark, [(0, day(each), "") for each in days]).coalesce(1).write.parquet(f"{tmp_path}/inbox/{number}")
+    stream = spark.readStream.schema(BETS).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox/*")
+    options = {"family": family, "table": "bets", "policy": policy, "arrival": "at", "log": warehouse.log}
+    maintain_stream(stream, StreamSettings(f"{tmp_path}/progress"), wall_clock=lambda: day(99), **options).awaitTermination()
+    assert family.layout().boundaries == DAYS.changed(add=map(day, opened))
+    assert warehouse.log.read().where("step_name = 'Start'").count() == len({max(days) for days in batches})
+
+
 def test_a_key_is_stored_once_however_it_is_spelled_and_whenever_it_comes(spark, warehouse, deliver):
     family = store(warehouse, {"bets": [(9, day(5), "stored")]})
     job = partial(ingest_unique, family=family, table="bets", columns=COLUMNS, keys=["id", "at"], order=["arrived"])

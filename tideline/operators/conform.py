@@ -1,7 +1,8 @@
 """Making raw rows fit a table's declared structure. No value is ever cut or adjusted to fit."""
 
+import contextlib
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -83,10 +84,8 @@ def conform(
     An identity column numbers the sound rows from ``first_id`` in the ``order`` of those raw
     columns. Without one this is a filter and a projection, and works on a stream too.
     """
-    filled = [column for column in columns if not (column.computed or column.identity)]
-    readings = [(column, _read(column, raw.schema)) for column in filled]
-    faults = [fault for _, reading in readings for fault in reading.faults.values()]
-    is_faulty = reduce(operator.or_, faults, F.lit(False))
+    readings = _readings(columns, raw.schema)
+    is_faulty = _is_faulty(readings)
 
     identity = next((column for column in columns if column.identity), None)
     values = [reading.value.alias(column.name) for column, reading in readings]
@@ -99,12 +98,29 @@ def conform(
         ranks = [f"_rank_{position}" for position in range(len(order))]
         ranked = rows.select(*values, *(F.col(name).alias(rank) for name, rank in zip(order, ranks)))
         rows = number_rows(ranked, ranks, identity.name, first_id)
-    rows = rows.select(*map(_finished, columns))
+    rejects = raw.where(is_faulty).withColumn(REASONS, _reasons(readings))
+    return Conformed(rows.select(*map(_finished, columns)), rejects)
 
-    listed = [_reason(column, reading) for column, reading in readings if reading.faults]
-    reason_type = "array<struct<column_name: string, reason: string, raw_value: string>>"
-    reasons = F.array_compact(F.array(*listed).cast(reason_type))
-    return Conformed(rows, raw.where(is_faulty).withColumn(REASONS, reasons))
+
+@contextlib.contextmanager
+def conformed_once(batch: DataFrame, columns: Sequence[DeclaredColumn]) -> Iterator[Conformed]:
+    """``conform`` without an identity, for a micro-batch whose results the block reads several times.
+
+    Each row is parsed once and cached until the block ends; what an executor loses is parsed again.
+    """
+    if any(column.identity for column in columns):
+        raise StructureMismatch("a batch has no order for an identity column to count in")
+    readings = _readings(columns, batch.schema)
+    values = F.struct(*(reading.value.alias(column.name) for column, reading in readings))
+    outcome = F.when(_is_faulty(readings), F.struct(F.lit(None).alias("row"), F.struct("*").alias("raw"))).otherwise(
+        F.struct(values.alias("row"), F.lit(None).alias("raw"))
+    )
+    parsed = batch.select(F.inline(F.array(outcome))).persist()
+    try:
+        rows, rejects = (parsed.where(F.isnotnull(name)).select(f"{name}.*") for name in ("row", "raw"))
+        yield Conformed(rows.select(*map(_finished, columns)), rejects.withColumn(REASONS, _reasons(readings)))
+    finally:
+        parsed.unpersist()
 
 
 def list_reasons(rejects: DataFrame, row_id: str) -> DataFrame:
@@ -112,6 +128,20 @@ def list_reasons(rejects: DataFrame, row_id: str) -> DataFrame:
     return rejects.select(row_id, F.inline(REASONS))
 
 
+def _readings(columns: Sequence[DeclaredColumn], schema: StructType) -> list[tuple[DeclaredColumn, _Reading]]:
+    return [(column, _read(column, schema)) for column in columns if not (column.computed or column.identity)]
+
+
+def _is_faulty(readings: Sequence[tuple[DeclaredColumn, _Reading]]) -> Column:
+    return reduce(operator.or_, (fault for _, reading in readings for fault in reading.faults.values()), F.lit(False))
+
+
+def _reasons(readings: Sequence[tuple[DeclaredColumn, _Reading]]) -> Column:
+    listed = [_reason(column, reading) for column, reading in readings if reading.faults]
+    reason_type = "array<struct<column_name: string, reason: string, raw_value: string>>"
+    return F.array_compact(F.array(*listed).cast(reason_type))
+
+
 def _read(column: DeclaredColumn, schema: StructType) -> _Reading:
     """A column's value in a sound row, and a never-null test for each way it can be at fault."""
     source = column.source or column.name

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.functions.names import late_name
-from tideline.operators.conform import DeclaredColumn, conform
+from tideline.operators.conform import DeclaredColumn, conform, conformed_once
 from tideline.operators.keys import assign_partitions
 from tideline.operators.loading import new_keys, quarantined
 from tideline.operators.retention import key_time
@@ -33,9 +33,9 @@ def ingest_unique(
     """
 
     def store(change: Change, batch: DataFrame) -> None:
-        sound, rejects = conform(batch, columns)
-        fresh = new_keys(change, table, sound, keys, order)
-        change.add_all({table: fresh, **quarantined(change, table, rejects)})
+        with conformed_once(batch, columns) as (sound, rejects):
+            fresh = new_keys(change, table, sound, keys, order)
+            change.add_all({table: fresh, **quarantined(change, table, rejects)})
 
     return apply_once(stream, family, settings, store)
 
@@ -59,9 +59,7 @@ def divert_late_rows(
 
     def judged(change: Change, rows: DataFrame) -> DataFrame:
         boundaries = change.base.boundaries
-        # Exploding a single value keeps Spark from parsing the key again for every comparison.
-        parsed = rows.withColumn(key, F.explode(F.array(key)))
-        return assign_partitions(parsed, key, boundaries).withColumns(
+        return assign_partitions(rows, key, boundaries).withColumns(
             {
                 "cutoff": F.date_sub(arrival, days_to_keep).cast("timestamp_ntz"),
                 "age_days": F.datediff(arrival, key_time(key, boundaries)),
@@ -69,11 +67,11 @@ def divert_late_rows(
         )
 
     def store(change: Change, batch: DataFrame) -> None:
-        sound, rejects = conform(batch, columns)
-        rows = judged(change, sound)
-        is_late = F.coalesce(key_time("hi", change.base.boundaries) < F.col("cutoff"), F.lit(False))
-        divided = {table: rows.where(~is_late), late_name(table): rows.where(is_late)}
-        change.add_all(divided | quarantined(change, table, rejects))
+        with conformed_once(batch, columns) as (sound, rejects):
+            rows = judged(change, sound)
+            is_late = F.coalesce(key_time("hi", change.base.boundaries) < F.col("cutoff"), F.lit(False))
+            divided = {table: rows.where(~is_late), late_name(table): rows.where(is_late)}
+            change.add_all(divided | quarantined(change, table, rejects))
 
     with changing(family) as setup:
         schema = judged(setup, conform(stream, columns).rows).schema

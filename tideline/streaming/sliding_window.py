@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.functions.names import late_name
-from tideline.jobs.maintenance import maintain
+from tideline.jobs.maintenance import is_due, maintain
 from tideline.operators.retention import is_expired, key_time
 from tideline.plans.policy import Policy
 from tideline.sources.archive import Archive
@@ -62,7 +62,9 @@ def maintain_stream(
 ) -> StreamingQuery:
     """With each batch: advance the clock, slide the window to it, then store the batch.
 
-    Rows for partitions that have expired by then go to the table's late-rows table.
+    Rows for partitions that have expired by then go to the table's late-rows table. A batch that
+    finds nothing due starts no run and logs nothing. Each slide starts from the boundaries that the last
+    one left, so a clock that leaps past them all leaves a gap, which smaller batches would have filled.
     """
     stored = family.layout().table(table)
 
@@ -71,7 +73,7 @@ def maintain_stream(
             newest = batch.agg(F.max(key_time(stored.key, change.base.boundaries)), F.max(arrival)).first()
             clock = EventClock.load(change.base.layout, table).advanced(*newest, wall_clock())
             clock.save(change, table)
-        if clock.now is not None:
+        if clock.now is not None and is_due(change.result.layout, policy, clock.now):
             maintain(family, policy, clock.now, log=log, archive=archive, dry_run=False)
 
     def store(change: Change, batch: DataFrame) -> None:
@@ -79,6 +81,6 @@ def maintain_stream(
         cutoff = policy.cutoff(clock.now) if clock.now else datetime.min
         is_late = is_expired(stored.key, change.base.boundaries, cutoff)
         change.ensure_table(Table(late_name(table), stored.schema))
-        change.add_all({table: batch.where(~is_late), late_name(table): batch.where(is_late)})
+        change.add_diverting(table, batch, is_late, late_name(table))
 
     return apply_once(stream, family, settings, store, prepare=slide)
