@@ -1,4 +1,5 @@
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -21,7 +22,9 @@ def brute_force(text, chain_length=3, spot_distance=1):
     for word in words:
         before += word not in ANCHORS + STOP_WORDS
         spots += [(word, before)] * (word in ANCHORS)
-    spots = spots or [(word, place + 1) for place, word in enumerate(content)]
+    for start, end in pairwise([0, *(at for _, at in spots), len(content)]):
+        if end - start > 32 or len(content) <= 32:
+            spots += [(content[place], place + 1) for place in range(start, end)]
     reach = chain_length * spot_distance
     return {(word, *content[at + spot_distance - 1 : at + reach : spot_distance]) for word, at in spots} or {text or ""}
 
@@ -30,6 +33,7 @@ def brute_force(text, chain_length=3, spot_distance=1):
 def test_fingerprints_and_likeness_match_brute_force(spark, shape):
     texts = [*ODD_TEXTS, "of and", "?!", "the", "no anchor here at all", text_of(article(0, 40_000))]
     texts += [text_of(edited(article(0, 50 * number), number, 4 * number)) for number in range(1, 9)]
+    texts += [text_of(prose(0, 90)), text_of(prose(0, 45) + article(1, 45))]
     pairs = [*zip(texts, texts), *zip(texts, texts[1:])]
     rows = small_frame(spark, pairs, "text string, other string").selectExpr("*", "1 AS fingerprint", "2 AS near_other")
     compared = compare_texts(rows, {"other": "other"}, floor=0.1, spots=SpotSigs(**shape))
@@ -48,7 +52,7 @@ def test_a_menu_before_an_article_leaves_its_fingerprint_alone(spark):
 
 
 def test_matches_are_those_of_brute_force(spark):
-    texts = [*ODD_TEXTS, *(text_of(edited(article(number % 9, 150 + number), number, number % 7)) for number in range(90))]
+    texts = [*ODD_TEXTS, *(text_of(edited(article(n % 9, 150 + n), n, n % 7)) for n in range(90))]
     sets = list(map(brute_force, texts))
     found = match_documents(documents(spark, [*texts, (8, texts[8]), (None, texts[8])])).collect()
     assert bag(row for row in found if row.doc_id in (8, None)) == bag([(8, False, None)] * 2 + [(None, True, 8)])

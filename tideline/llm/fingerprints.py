@@ -39,12 +39,17 @@ STOP_WORDS = tuple(
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """A chain has ``chain_length`` content words, taking every ``spot_distance``-th after its anchor."""
+    """A chain has ``chain_length`` content words, taking every ``spot_distance``-th after its anchor.
+
+    Anchors leave little of a text with at most ``sparse_words`` content words, and nothing of a longer
+    stretch without them, such as a table or another language. There every content word acts as one.
+    """
 
     anchors: tuple[str, ...] = ANCHORS
     stop_words: tuple[str, ...] = STOP_WORDS
     chain_length: int = 3
     spot_distance: int = 1
+    sparse_words: int = 32
 
     def _chains(self, words: Column, content: Column) -> Column:
         def signature(anchor: Column, content_before: Column) -> Column:
@@ -52,12 +57,21 @@ class SpotSigs:
             return F.hash(anchor, *(F.get(content, place) for place in places))
 
         def at_stop(place: Column, stops_before: Column) -> Column:
-            return F.when(words[place].isin(*self.anchors), signature(words[place], place - stops_before))
+            spot = F.struct(words[place].alias("anchor"), (place - stops_before).alias("content_before"))
+            return F.when(words[place].isin(*self.anchors), spot)
+
+        def if_sparse(start: Column, end: Column) -> Column:
+            is_sparse = (end - start > self.sparse_words) | (F.size(content) <= self.sparse_words)
+            each = F.transform(F.sequence(start, end - 1), lambda place: signature(content[place], place + 1))
+            return F.when(is_sparse & (start < end), each)
+
+        def of_spots(spots: Column) -> Column:
+            cuts = spots["content_before"]
+            stretches = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(content)), if_sparse)
+            return F.concat(F.zip_with(spots["anchor"], cuts, signature), F.flatten(F.array_compact(stretches)))
 
         stops = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda place: self._is_skipped(words[place]))
-        everywhere = F.transform(content, lambda word, place: signature(word, place + 1))
-        anchored = F.array_compact(F.transform(stops, at_stop))
-        return let(anchored, lambda found: F.when(F.size(found) > 0, found).when(F.size(content) > 0, everywhere))
+        return let(F.array_compact(F.transform(stops, at_stop)), of_spots)
 
     def _is_skipped(self, word: Column) -> Column:
         return word.isin(*self.anchors, *self.stop_words)
@@ -65,16 +79,19 @@ class SpotSigs:
     def signatures(self, text: Column | str) -> Column:
         """The sorted set of a text's signatures, as 32-bit hashes. It is never empty.
 
-        Words are runs of letters and digits, in lower case. In a text without an anchor every content word
-        acts as one. A text without either is its own one signature, and null counts as empty.
+        Words are runs of letters and digits, in lower case. A text without anchors or content words is its
+        own one signature, and null counts as empty.
         """
 
         def of_words(words: Column) -> Column:
             content = F.filter(words, lambda word: ~self._is_skipped(word))
             return F.when(F.size(words) > 0, let(content, lambda bound: self._chains(words, bound)))
 
-        chains = let(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), of_words)
-        return F.sort_array(F.array_distinct(F.coalesce(chains, F.array(F.hash(or_empty(text))))))
+        def or_whole_text(chains: Column) -> Column:
+            return F.when(F.size(chains) > 0, chains).otherwise(F.array(F.hash(or_empty(text))))
+
+        words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+        return F.sort_array(F.array_distinct(let(let(words, of_words), or_whole_text)))
 
 
 def fingerprint(signatures: Column | str) -> Column:
