@@ -3,7 +3,8 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, edited, jaccard, prose, text_of, words_of
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, text_of
 from tests.support import bag, plan_of
 from tideline.llm import prefix_join
 from tideline.llm.line_dedup import remove_similar_lines
@@ -27,23 +28,11 @@ TEXTS = [
 ]
 
 
-def brute_force(texts, threshold):
-    earlier = set()
-    for doc_id, text in enumerate(texts):
-        lines, kept = (text or "").split("\n"), []
-        for line in lines:
-            words = frozenset(words_of(line))
-            if not words or not any(jaccard(words, other) >= threshold for other in earlier):
-                kept.append(line)
-            earlier.add(words)
-        yield doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)
-
-
 @pytest.mark.parametrize(("threshold", "crowded_holders"), [(0.8, prefix_join.CROWDED_HOLDERS), (0.6, 16)])
 def test_lines_match_brute_force(spark, monkeypatch, threshold, crowded_holders):
     monkeypatch.setattr(prefix_join, "CROWDED_HOLDERS", crowded_holders)
     cleaned = remove_similar_lines(documents(spark, TEXTS), threshold)
-    assert bag(cleaned) == Counter(brute_force(TEXTS, threshold))
+    assert bag(cleaned) == Counter(brute_force.similar_lines(enumerate(TEXTS), threshold))
     assert "Python" not in plan_of(cleaned)
 
 

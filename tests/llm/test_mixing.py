@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.support import documents, prose, words_of
 from tests.support import bag
 from tideline.llm.mixing import cyclic_weights, mix_documents, plan_mix
@@ -25,16 +26,6 @@ ROWS = [
 ]
 
 
-def brute_force_targets(sizes, weights, budget):
-    targets, left = {}, budget * sum(sizes.values())
-    while open_sources := [source for source in sizes if source not in targets]:
-        shares = {source: left * weights[source] / sum(map(weights.get, open_sources)) for source in open_sources}
-        full = {source: 2 * sizes[source] for source in open_sources if shares[source] > 2 * sizes[source]}
-        targets |= full or shares
-        left -= sum(full.values())
-    return targets
-
-
 @pytest.fixture(scope="module")
 def docs(spark):
     return documents(spark, ROWS)
@@ -49,8 +40,7 @@ def test_each_source_gives_its_target(docs, plan):
     sizes, taken = Counter(), Counter()
     for row in docs.collect():
         sizes[row.source] += len(words_of(row.text))
-    in_order = sorted(sizes, key=lambda source: (source is None, source))
-    targets = brute_force_targets(sizes, {source: (3, 1, 2)[place % 3] for place, source in enumerate(in_order)}, BUDGET)
+    targets = brute_force.mix_targets(sizes, BUDGET)
     assert len(plan) == len(ROWS)
     for row in plan:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
@@ -70,7 +60,8 @@ def test_copies_are_roundings_of_exponentially_tilted_rates(plan):
 def test_the_mix_has_the_planned_copies_however_the_input_is_split(docs, plan):
     mixed = mix_documents(docs.repartition(5), cyclic_weights(docs, (3, 1, 2)), BUDGET)
     assert mixed.columns == docs.columns
-    assert bag(mixed.select("doc_id", "source")) == Counter((it.doc_id, it.source) for it in plan for _ in range(it.copies))
+    planned = Counter((row.doc_id, row.source) for row in plan for _ in range(row.copies))
+    assert bag(mixed.select("doc_id", "source")) == planned
 
 
 def test_a_source_without_weight_gives_nothing_and_a_large_budget_stops_at_the_cap(spark):

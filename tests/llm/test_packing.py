@@ -1,6 +1,5 @@
 import os
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +7,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, documents, prose, text_of
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, assert_gapless, documents, prose, text_of
 from tideline.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from tideline.llm.packing_plan import LEAST_GRADIENT, filling_combinations, nonnegative_least_squares, plan_packing
 from tideline.llm.queries import tokenizer_path
@@ -19,15 +18,9 @@ from tideline.llm.tokenizing import Encoder, splits_at_spaces
 HISTOGRAMS = st.lists(st.integers(0, 400) | st.just(0), min_size=1, max_size=40).map(lambda each: np.array([0, *each]))
 
 
-def whole_text_encoder(path):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.fixture(scope="module")
 def encode():
-    return whole_text_encoder(tokenizer_path())
+    return brute_force.encoder(tokenizer_path())
 
 
 @pytest.fixture(scope="module")
@@ -37,17 +30,6 @@ def encoder():
     return Encoder(definition, by_word=True)
 
 
-def assert_gapless(pieces, window):
-    sequences = defaultdict(list)
-    for piece in pieces:
-        sequences[piece.sequence_id].append((piece.offset, piece.length))
-    assert sorted(sequences) == list(range(len(sequences)))
-    for places in sequences.values():
-        offsets, lengths = zip(*sorted(places))
-        assert list(offsets) == list(accumulate(lengths[:-1], initial=0)) and sum(lengths) <= window
-    return len(sequences)
-
-
 FRAGMENTS = st.sampled_from([*" \t\n\x1c\x85\xa0 　'1.éя🙂", " ", " the", "s", "ll", "<|endoftext|>"])
 
 
@@ -61,7 +43,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, encode, texts):
 def test_a_tokenizer_of_another_kind_gets_whole_texts(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  WORDS, and more"
     [piece] = cut_documents(documents(spark, [text]), path, end_id=7).collect()
-    assert np.frombuffer(piece.ids, "<u4").tolist() == [*whole_text_encoder(path)(text), 7]
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*brute_force.encoder(path)(text), 7]
 
 
 @settings(deadline=None)
@@ -107,7 +89,8 @@ def test_every_id_of_every_row_comes_back_from_the_sequences(spark, encode):
 
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed, 64).collect()}
     assert expected == Counter(
-        (it.doc_id, it.start, it.doc_tokens, *sequences[it.sequence_id][it.offset : it.offset + it.length]) for it in pieces
+        (it.doc_id, it.start, it.doc_tokens, *sequences[it.sequence_id][it.offset : it.offset + it.length])
+        for it in pieces
     )
     assert sum(piece.length for piece in pieces) > 0.98 * 64 * assert_gapless(pieces, 64)
 

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, documents, junk, prose
 from tests.support import bag, column
 from tideline.llm.network import fit_network, fit_temperature, sigmoid
 from tideline.llm.quality import DIMENSIONS, learn_word_vectors, pool_vectors, train_quality_model
@@ -10,11 +10,6 @@ from tideline.llm.quality import DIMENSIONS, learn_word_vectors, pool_vectors, t
 LABELS = "doc_id long, label int"
 
 
-def junk(number):
-    """Text spoilt on purpose, made up for the test: shouted, or one word over and over."""
-    return [f"{word.upper()}!!" for word in prose(number, 60)] if number % 2 else prose(number, 1) * 60
-
-
 def test_held_out_documents_are_told_apart(spark):
     rows = [(number, junk(number) if number % 3 == 0 else prose(number, 60)) for number in range(400)]
     odd = [*enumerate([*ODD_TEXTS, prose(0, 100_000)], 1000), (None, rows[1][1]), rows[1]]

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, text_of
 from tests.support import plan_of
 from tideline.llm.secret_scan import RULES, Rule, scan_secrets, trigram_postings
@@ -25,16 +26,6 @@ SECRETS = [
 ]
 
 
-def brute_force(text, rules=RULES):
-    found = [
-        (match.start(), order, rule.kind, match.end())
-        for order, rule in enumerate(rules)
-        for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_length
-    ]
-    return tuple((kind, start, end) for start, _, kind, end in sorted(found))
-
-
 def spans_of(frame):
     return Counter((doc_id, tuple(map(tuple, spans))) for doc_id, spans in frame.collect())
 
@@ -46,10 +37,11 @@ def satisfies(text, query):
 
 
 def test_spans_match_a_scan_of_every_text_with_every_rule(spark):
-    rows = [*enumerate([*ODD_TEXTS, *SECRETS], -3), (63, SECRETS[0]), (63, SECRETS[0]), (63, "clean"), (None, SECRETS[2])]
+    rows = [*enumerate([*ODD_TEXTS, *SECRETS], -3), *[(63, SECRETS[0])] * 2, (63, "clean"), (None, SECRETS[2])]
     found = scan_secrets(documents(spark, rows))
-    assert spans_of(found) == Counter((doc_id, brute_force(text)) for doc_id, text in rows)
-    assert {span[0] for text in SECRETS for span in brute_force(text)} == {rule.kind for rule in RULES}
+    assert spans_of(found) == Counter((doc_id, brute_force.secret_spans(text, RULES)) for doc_id, text in rows)
+    kinds = {span[0] for text in SECRETS for span in brute_force.secret_spans(text, RULES)}
+    assert kinds == {rule.kind for rule in RULES}
     assert "Python" not in plan_of(found)
 
 
@@ -61,7 +53,8 @@ def test_a_stored_index_decides_which_texts_an_indexed_rule_sees(spark, tmp_path
 
 
 def test_rules_without_trigrams_alone_and_no_rows(spark):
-    assert spans_of(scan_secrets(documents(spark, ["a É"]), [Rule("capital", r"\p{Lu}")])) == {(0, (("capital", 2, 3),)): 1}
+    found = scan_secrets(documents(spark, ["a É"]), [Rule("capital", r"\p{Lu}")])
+    assert spans_of(found) == {(0, (("capital", 2, 3),)): 1}
     assert scan_secrets(documents(spark, [])).count() == 0
 
 
@@ -76,6 +69,7 @@ def test_a_query_is_as_strict_as_its_literals():
     assert not satisfies("api key left", query) and not satisfies("apikey", query)
 
 
+TEXTS = st.lists(st.sampled_from(["a", "b", "Ab", "abc", " "]), max_size=8).map("".join)
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "Ab", "abc", "[ab]", "[^a]", ".", r"\b"]),
     lambda inner: st.builds("{}{}".format, inner, inner)
@@ -86,7 +80,7 @@ PATTERNS = st.recursive(
 
 
 @settings(deadline=None, max_examples=300)
-@given(PATTERNS, st.lists(st.lists(st.sampled_from(["a", "b", "Ab", "abc", " "]), max_size=8).map("".join), min_size=20))
+@given(PATTERNS, st.lists(TEXTS, min_size=20))
 def test_a_query_never_loses_a_match(pattern, texts):
     query = trigram_query(pattern)
     assert all(satisfies(text, query) for text in texts if re.search(pattern, text))

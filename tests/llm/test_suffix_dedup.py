@@ -1,6 +1,5 @@
 import io
 import os
-import re
 from collections import Counter
 from unittest.mock import patch
 
@@ -9,6 +8,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, text_of
 from tideline.llm import bwt
 from tideline.llm.suffix_dedup import MAX_ANCHOR_SEGMENTS, remove_repeated_bytes
@@ -26,31 +26,21 @@ TEXTS = [
 ]
 
 
-def brute_force(texts, width):
-    seen = set()
-    for doc_id, text in enumerate(texts):
-        data = (text or "").encode()
-        removed = bytearray(len(data))
-        for start in range(len(data) - width + 1):
-            if data[start : start + width] in seen:
-                removed[start : start + width] = b"\1" * width
-            seen.add(data[start : start + width])
-        spans = tuple(run.span() for run in re.finditer(b"\1+", removed))
-        yield doc_id, len(data), spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
+def results(frame):
+    return Counter((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in frame.collect())
 
 
-def results(frame):
-    return Counter((doc_id, size, tuple(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in frame.collect())
+STRINGS = st.text("ab", max_size=9).map(str.encode) | st.binary(max_size=4)
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab", max_size=9).map(str.encode) | st.binary(max_size=4), min_size=1, max_size=8), st.integers(1, 40))
+@given(st.lists(STRINGS, min_size=1, max_size=8), st.integers(1, 40))
 @example([bytes(range(256)) * 2, bytes(300)], 500)
 def test_the_index_lists_all_suffixes_in_order_however_the_files_are_read(strings, chunk_rows):
     joined = bytes_of(pa.array(strings, pa.binary()))
     with patch.object(bwt, "CHUNK_ROWS", chunk_rows):
         index = bwt.index_suffixes(joined, (io.BytesIO(), io.BytesIO()))
-    suffixes = sorted((each[at:], offset + at) for each, offset in zip(strings, joined.offsets) for at in range(len(each)))
+    suffixes = sorted((it[at:], offset + at) for it, offset in zip(strings, joined.offsets) for at in range(len(it)))
     texts = [b"", *(text for text, _ in suffixes)]
     assert index.starts.tolist() == [start for _, start in suffixes]
     assert index.common.tolist() == [len(os.path.commonprefix(pair)) for pair in zip(texts, texts[1:])]
@@ -59,7 +49,7 @@ def test_the_index_lists_all_suffixes_in_order_however_the_files_are_read(string
 @pytest.mark.parametrize(("width", "max_anchor_segments"), [(100, MAX_ANCHOR_SEGMENTS), (100, 2), (13, 50)])
 def test_removed_bytes_match_brute_force_however_crowded_the_anchors(spark, width, max_anchor_segments):
     found = remove_repeated_bytes(documents(spark, TEXTS), width, max_anchor_segments)
-    assert results(found) == Counter(brute_force(TEXTS, width))
+    assert results(found) == Counter(brute_force.repeated_bytes(enumerate(TEXTS), width))
 
 
 def test_repeated_rows_shared_ids_and_null_ids(spark):
