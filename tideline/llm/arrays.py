@@ -34,6 +34,11 @@ def owners_of(counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(counts)), counts)
 
 
+def rows_of(lists: pa.ListArray) -> np.ndarray:
+    """For each element of a column of lists, its row."""
+    return owners_of(lists.value_lengths().to_numpy())
+
+
 def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and count, end to end."""
     offsets = offsets_of(counts)

@@ -27,6 +27,9 @@ MAX_STEPS = 100
 
 ROW = ["doc_id", "row_hash"]
 
+# The documents of one class have one rate.
+CLASS = ["source", "size"]
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources in order of code points, null last, take the weights in turn."""
@@ -62,7 +65,8 @@ def _solve_tilts(classes: DataFrame, targets: DataFrame, max_copies: int, worksp
     guess = F.when((target >= max_copies * F.col("source_size")) | (target == 0), log_ratio).otherwise(
         log_ratio * F.col("source_size") / F.col("squares")
     )
-    state = targets.withColumns({"tilt": guess, "low": F.least(log_ratio, F.lit(0.0)), "high": F.log(F.lit(max_copies))})
+    bracket = {"low": F.least(log_ratio, F.lit(0.0)), "high": F.log(F.lit(max_copies))}
+    state = targets.withColumns({"tilt": guess, **bracket})
     carried = ["source", "source_size", "target", "tilt", "low", "high"]
     words = F.col("docs") * F.col("size") * _rate(max_copies)
     curvature = F.sum(F.when(_rate(max_copies) < max_copies, words * F.col("size")))
@@ -111,7 +115,7 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: float, max_copies: int) -
     workspace = Workspace(docs.sparkSession)
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
     sized = workspace.keep(docs.select("doc_id", row_hash(docs.schema).alias("row_hash"), "source", size), "sizes")
-    classes = workspace.keep(sized.groupBy("source", "size").agg(F.count("*").alias("docs")), "classes")
+    classes = workspace.keep(sized.groupBy(CLASS).agg(F.count("*").alias("docs")), "classes")
 
     words = F.col("docs") * F.col("size")
     totals = classes.groupBy("source").agg(
@@ -119,13 +123,14 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: float, max_copies: int) -
     )
     given = weights.groupBy("source").agg(F.max(F.col("weight").cast("double")).alias("weight"))
     sources = lookup(totals, given, ["source"], "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    tilts = _solve_tilts(classes, _targets(workspace.keep(sources, "sources"), budget, max_copies), max_copies, workspace)
+    targets = _targets(workspace.keep(sources, "sources"), budget, max_copies)
+    tilts = _solve_tilts(classes, targets, max_copies, workspace)
 
     rate = F.when(F.col("target") > 0, _rate(max_copies)).otherwise(0.0)
     rated = lookup(classes, tilts, ["source"]).withColumn("rate", rate)
     schema = rated.withColumn("rounded_up", F.col("docs")).schema
     rounded = workspace.keep(rated.groupBy("source").applyInArrow(_round_classes, schema), "rates")
-    ranked = rank_in_class(lookup(sized, rounded, ["source", "size"]), ["source", "size"], F.col("docs"), F.col("row_hash"))
+    ranked = rank_in_class(lookup(sized, rounded, CLASS), CLASS, F.col("docs"), F.col("row_hash"))
     return ranked.withColumn("copies", F.floor("rate") + (F.col("rank") < F.col("rounded_up")).cast("long"))
 
 

@@ -81,7 +81,8 @@ def nonnegative_least_squares(combinations: np.ndarray, histogram: np.ndarray) -
     tolerance = max(LEAST_GRADIENT, 1e-7 * histogram.max())
     for _ in range(3 * len(repeats)):
         members = active.members
-        residual = histogram - np.bincount(combinations[:, members].ravel(), np.tile(repeats[members], 3), len(histogram))
+        used = np.bincount(combinations[:, members].ravel(), np.tile(repeats[members], 3), len(histogram))
+        residual = histogram - used
         residual[0] = 0
         gradient = residual[combinations].sum(axis=0)
         if gradient.max() <= tolerance or not active.add(gradient.argmax()):

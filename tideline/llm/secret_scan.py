@@ -119,15 +119,14 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     indexed = {name: query for name, query in queries.items() if query != ANYTHING}
     wanted = sorted(set().union(*(query.trigrams() for query in indexed.values())))
     postings = (trigram_postings(docs) if index is None else index).where(F.col("trigram").isin(*map(_code, wanted)))
-    lists = postings.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "holders"))).alias("lists"))
+    lists = postings.groupBy("block").agg(F.expr("map_from_entries(collect_list(struct(trigram, holders))) AS lists"))
     candidates = lists.select("block", *(_holders(query).alias(name) for name, query in indexed.items()))
 
     found = [
         F.when(F.col(name).bitwiseAND(_bit()) != 0, _spans(rule)) if name in indexed else _spans(rule)
         for name, rule in zip(queries, rules)
     ]
-    keyed = F.transform(
-        F.flatten(F.array_compact(F.array(*found))), lambda span, place: F.struct(span["start"], place, span.alias("span"))
-    )
+    by_rule = F.flatten(F.array_compact(F.array(*found)))
+    keyed = F.transform(by_rule, lambda span, place: F.struct(span["start"], place, span.alias("span")))
     texts = corpus_of(docs).select("*", _block())
     return texts.join(candidates, "block", "left").select("doc_id", F.sort_array(keyed)["span"].alias("spans"))

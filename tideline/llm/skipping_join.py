@@ -94,7 +94,8 @@ def similar_sets(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tu
         if not known.all():
             overlaps[number, others[~known]] = index.count_overlaps(number, others[~known])
 
-        partners = others[overlaps[number, others] >= least_overlap(index.sizes[number], index.sizes[others], threshold)]
+        needed = least_overlap(index.sizes[number], index.sizes[others], threshold)
+        partners = others[overlaps[number, others] >= needed]
         if len(partners):
             shared = overlaps[number, partners]
             similarity = shared / (index.sizes[number] + index.sizes[partners] - shared)

@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import binary_array, merge_intervals, odd_multipliers, offsets_of, owners_of, ranges, runs
+from tideline.llm.arrays import binary_array, merge_intervals, odd_multipliers, offsets_of, ranges, rows_of, runs
 from tideline.llm.columns import DOCUMENT, corpus_of, similarity_ratio
 from tideline.llm.compact_windows import compact_windows, covered_by, overlaps_and_unions
 from tideline.llm.exchange import count_shards, repeated_keys, shards_for
@@ -108,7 +108,7 @@ class _Matcher:
         """32 bits of each shingle under the passages of the wanted ``pages``, as far as the texts have them."""
         for batch in text_batches(batches):
             shingles, offsets = hash_shingles(batch["text"], self.shingle_words)
-            pages, rows = batch["pages"].flatten().to_numpy(), owners_of(batch["pages"].value_lengths().to_numpy())
+            pages, rows = batch["pages"].flatten().to_numpy(), rows_of(batch["pages"])
             starts = offsets[rows] + pages * PAGE_PASSAGES
             counts = np.clip(offsets[rows + 1] - starts, 0, PAGE_PASSAGES + self.width - 1)
             contents = binary_array(shingles[ranges(starts, counts)].astype(np.uint32), offsets_of(counts))
@@ -158,12 +158,13 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         texts, every_row = bytes_of(batch["text"]), np.arange(len(batch) + 1)
         words, given = find_words(texts), batch["spans"].flatten()
-        origins = owners_of(batch["spans"].value_lengths().to_numpy()) << 32
+        origins = rows_of(batch["spans"]) << 32
         starts, ends = merge_intervals(*(given.field(name).to_numpy() + origins for name in ("start", "end")))
         rows, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
         first_bytes = words.starts[words.offsets[rows] + starts]
         next_bytes = np.append(words.starts, len(texts.values))[words.offsets[rows] + ends]
         lengths = np.minimum(next_bytes, texts.offsets[rows + 1]) - first_bytes
+        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         span_offsets = np.searchsorted(rows, every_row)
         kept = np.delete(texts.values, ranges(first_bytes, lengths))
         yield pa.record_batch(
@@ -171,7 +172,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch["doc_id"].cast(pa.int64()),
                 "n_words": np.diff(words.offsets),
                 "n_removed": np.diff(offsets_of(ends - starts)[span_offsets]),
-                "spans": pa.ListArray.from_arrays(span_offsets, pa.StructArray.from_arrays([starts, ends], ["start", "end"])),
+                "spans": pa.ListArray.from_arrays(span_offsets, spans),
                 "source_ids": batch["source_ids"],
                 "text": binary_array(kept, texts.offsets - offsets_of(lengths)[span_offsets]).cast(pa.string()),
             }
@@ -217,7 +218,8 @@ def _verified(corpus: DataFrame, candidates: DataFrame, matcher: _Matcher, works
     """``FINDINGS`` for the candidates."""
     with_itself = F.expr("doc = source_doc AND version = source_version AND shift = 0")
     pairs = _by_page(candidates, "source_page", F.col("shift"))
-    wanted = pairs.select(PAGE).union(pairs.select(SOURCE_PAGE)).groupBy(DOCUMENT).agg(F.collect_set("page").alias("pages"))
+    both_sides = pairs.select(PAGE).union(pairs.select(SOURCE_PAGE))
+    wanted = both_sides.groupBy(DOCUMENT).agg(F.collect_set("page").alias("pages"))
     texts = corpus.drop("doc_id").join(wanted, DOCUMENT).dropDuplicates(DOCUMENT)
     pages = workspace.keep(texts.mapInArrow(matcher.cut_pages, f"{_longs(PAGE)}, shingles binary"), "pages")
 
@@ -226,7 +228,8 @@ def _verified(corpus: DataFrame, candidates: DataFrame, matcher: _Matcher, works
         pairs.where(kind).groupBy(*PAGE, *SOURCE_PAGE).agg(F.flatten(F.collect_list(F.expr(on_page))).alias("ranges"))
         for kind in (with_itself, ~with_itself)
     )
-    sources = proposed.join(pages.toDF(*SOURCE_PAGE, "shingles"), SOURCE_PAGE).unionByName(sure, allowMissingColumns=True)
+    fetched = proposed.join(pages.toDF(*SOURCE_PAGE, "shingles"), SOURCE_PAGE)
+    sources = fetched.unionByName(sure, allowMissingColumns=True)
     gathered = sources.groupBy(PAGE).agg(F.collect_list(F.struct("source_doc", "ranges", "shingles")).alias("sources"))
     return workspace.keep(gathered.join(pages, PAGE).mapInArrow(matcher.verify, _longs(FINDINGS)), "findings")
 
@@ -239,7 +242,7 @@ def remove_repeated_passages(
     hashes: int = 8,
     votes: int = 4,
 ) -> DataFrame:
-    """Per input row, ``CLEANED``: the ``text`` without its repeated passages, their ``spans`` in words, and their sources.
+    """Per input row, ``CLEANED``: the ``text`` without repeated passages, their ``spans`` in words and sources.
 
     A passage goes if its shingles have a Jaccard similarity of ``threshold`` or more to those of an earlier one:
     in a document with a smaller id, or before it in the same text. Words end at ASCII white space and A-Z count
@@ -260,7 +263,8 @@ def remove_repeated_passages(
     alike = with_totals(findings.where("content IS NOT NULL"), ["content"], F.min(place).alias("first"))
     repeats = alike.where(F.col("first") < place).withColumn("source_doc", F.col("first.doc")).select(FINDINGS)
     spans = findings.where("content IS NULL").union(repeats).groupBy(DOCUMENT).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("source_doc")).alias("source_ids")
+        F.collect_list(F.struct("start", "end")).alias("spans"),
+        F.sort_array(F.collect_set("source_doc")).alias("source_ids"),
     )
     spans = workspace.keep(spans, "spans")
     workspace.release_all_but(spans)

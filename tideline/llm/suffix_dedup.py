@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import binary_array, odd_multipliers, offsets_of, owners_of, ranges, runs
+from tideline.llm.arrays import binary_array, odd_multipliers, offsets_of, ranges, rows_of, runs
 from tideline.llm.bwt import index_suffixes
 from tideline.llm.columns import DOCUMENT, corpus_of, let
 from tideline.llm.exchange import count_shards, repeated_keys
@@ -82,7 +82,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     """``SEGMENTS`` for each text's ``suspects``, which hold place, windows and lead in 32, 16 and 16 bits."""
     for batch in text_batches(batches):
         data, offsets = bytes_of(batch["text"])
-        suspects, owners = batch["suspects"].flatten().to_numpy(), owners_of(batch["suspects"].value_lengths().to_numpy())
+        suspects, owners = batch["suspects"].flatten().to_numpy(), rows_of(batch["suspects"])
         for start in range(0, len(suspects), STRIDE // 4):
             codes, rows = suspects[start : start + STRIDE // 4], owners[start : start + STRIDE // 4]
             places, lengths = codes >> 32, (codes >> 16 & 0xFFFF) + width - 1
@@ -103,7 +103,8 @@ def _narrow(segments: DataFrame, width: int, windows: int) -> DataFrame:
     The cuts lie at fixed distances from the old anchor, so equal windows still get equal anchors.
     """
     last = f"length(bytes) - {width}"
-    parts = segments.withColumn("part", F.expr(f"explode(sequence((lead - ({last})) div {windows}, lead div {windows}))"))
+    numbers = f"sequence((lead - ({last})) div {windows}, lead div {windows})"
+    parts = segments.withColumn("part", F.explode(F.expr(numbers)))
     anchored = parts.withColumn("anchor", F.col("lead") - F.col("part") * windows)
     return anchored.withColumn("first", F.greatest(F.col("anchor") - windows + 1, F.lit(0))).selectExpr(
         *DOCUMENT,
@@ -119,7 +120,8 @@ def _spread_crowds(segments: DataFrame, width: int, limit: int, workspace: Works
     segments, total = workspace.keep_counting(_earliest_copies(segments, _anchor_bytes(width)), "segments")
     limit = min(limit, max(total // shuffle_partitions(segments.sparkSession), BLOCK_SEGMENTS))
     while windows > 1:
-        crowded, count = workspace.keep_counting(segments.groupBy("key").count().where(F.col("count") > limit), "crowded")
+        sizes = segments.groupBy("key").count()
+        crowded, count = workspace.keep_counting(sizes.where(F.col("count") > limit), "crowded")
         if not count:
             break
         settled.append(segments.join(crowded, "key", "left_anti"))
@@ -172,7 +174,7 @@ def _find_originals(batches: Iterator[pa.RecordBatch], width: int, folder: str |
 
 
 def _covered_spans(edges: Column, width: int) -> Column:
-    """The maximal runs of bytes under the windows that lie between the first and second edge, the third and fourth..."""
+    """The maximal runs of bytes under the windows from the first edge to the second, the third to the fourth..."""
 
     def merged(repeats: Column) -> Column:
         starts = F.filter(repeats["start"], lambda start, at: (at == 0) | (start > F.get(repeats, at - 1)["end"]))
@@ -195,7 +197,9 @@ def _outside(content: Column, spans: Column) -> Column:
     return F.array_join(pieces, "").cast("binary")
 
 
-def remove_repeated_bytes(docs: DataFrame, width: int = 100, max_anchor_segments: int = MAX_ANCHOR_SEGMENTS) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, width: int = 100, max_anchor_segments: int = MAX_ANCHOR_SEGMENTS
+) -> DataFrame:
     """Per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the ``kept`` bytes.
 
     A byte of a text's UTF-8 goes if it lies in a window that also starts earlier: in a document with a smaller
