@@ -125,7 +125,8 @@ def test_a_new_codec_is_judged_by_the_files_that_were_written(large, monkeypatch
     before, files = size(), files_under(large.path)
     assert not recompress(large, "t", [1], CompressionGoals(min_saving=0.9, max_slowdown=99)).first().is_rewritten
     assert files_under(large.path) == files
-    assert recompress(large, "t", [1], CompressionGoals(max_slowdown=99)).first().size_saving == 1 - size() / before > 0.1
+    choice = recompress(large, "t", [1], CompressionGoals(max_slowdown=99)).first()
+    assert choice.size_saving == 1 - size() / before > 0.1
 
 
 LAYOUTS = {

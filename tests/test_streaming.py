@@ -81,13 +81,14 @@ def test_the_window_slides_with_event_time_but_no_faster_than_arrivals(spark, wa
 
 
 @pytest.mark.parametrize("batches, opened", [([[9, 16]], [18, 19, 20]), ([[9], [9], [12], [15], [16]], range(13, 21))])
-def test_each_slide_starts_where_the_last_ended_and_only_if_something_is_due(spark, warehouse, tmp_path, batches, opened):
+def test_a_slide_starts_where_the_last_ended_and_only_if_work_is_due(spark, warehouse, tmp_path, batches, opened):
     family, policy = store(warehouse, {"bets": []}), replace(POLICY, days_to_keep=99)
     for number, days in enumerate(batches):
         bets(spark, [(0, day(each), "") for each in days]).coalesce(1).write.parquet(f"{tmp_path}/inbox/{number}")
     stream = spark.readStream.schema(BETS).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox/*")
     options = {"family": family, "table": "bets", "policy": policy, "arrival": "at", "log": warehouse.log}
-    maintain_stream(stream, StreamSettings(f"{tmp_path}/progress"), wall_clock=lambda: day(99), **options).awaitTermination()
+    settings = StreamSettings(f"{tmp_path}/progress")
+    maintain_stream(stream, settings, wall_clock=lambda: day(99), **options).awaitTermination()
     assert family.layout().boundaries == DAYS.changed(add=map(day, opened))
     assert warehouse.log.read().where("step_name = 'Start'").count() == len({max(days) for days in batches})
 

@@ -121,7 +121,8 @@ class _Exports:
             if step.partition not in late:
                 del self._unsecured[step.place]
         if late and slide.policy.supplement:
-            added = [it._replace(name=StepName.ARCHIVE, rows=late[it.partition]) for it in steps if it.partition in late]
+            lacking = (step for step in steps if step.partition in late)
+            added = [step._replace(name=StepName.ARCHIVE, rows=late[step.partition]) for step in lacking]
             work.journal.record(*added)
             write_supplements(snapshot, table, list(late), work.archive, source)
             for step in added:
