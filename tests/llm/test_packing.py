@@ -54,7 +54,7 @@ def test_least_squares_meets_the_conditions_for_an_optimum(histogram):
     matrix = (combinations == np.arange(1, len(histogram))[:, None, None]).sum(axis=1)
     repeats = nonnegative_least_squares(combinations, histogram)
     gradient = matrix.T @ (histogram[1:] - matrix @ repeats)
-    assert repeats.min() >= 0 and gradient.max() <= LEAST_GRADIENT + 1e-6
+    assert (repeats >= 0).all() and (gradient <= LEAST_GRADIENT + 1e-6).all()
     assert np.allclose(gradient[repeats > 0], 0, atol=1e-6)
 
 
