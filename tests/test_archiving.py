@@ -47,9 +47,9 @@ def test_a_copy_that_fails_its_check_gets_no_name(warehouse, archive, monkeypatc
 
 def test_an_archive_must_hold_every_copy_of_a_row(spark, warehouse, archive):
     family = store(warehouse, {"größe x": ROWS["bets"]})
-    assert archiving.secure_partitions(family.snapshot(), "größe x", TAIL, archive) == []
+    assert archiving.secure_partitions(family.snapshot(), "größe x", TAIL, archive) == {}
     append(family, "größe x", bets(spark, ROWS["bets"][1:2]))
-    assert archiving.secure_partitions(family.snapshot(), "größe x", TAIL, archive) == [2]
+    assert archiving.secure_partitions(family.snapshot(), "größe x", TAIL, archive) == {2: 1}
 
 
 def test_archives_are_restored_under_merged_boundaries(warehouse, archive):
