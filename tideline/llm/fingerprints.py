@@ -138,11 +138,13 @@ def match_documents(docs: DataFrame, threshold: float = 0.75, spots: SpotSigs =
     without an id come last, and no rows give no rows.
     """
     workspace = Workspace(docs.sparkSession)
-    tokens = F.transform(spots.signatures("text"), lambda each: F.xxhash64(each)).alias("tokens")
-    signed = workspace.keep(corpus_of(docs).select(F.struct(*DOCUMENT, "doc_id").alias("place"), tokens), "signatures")
-    sets = distinct_sets(signed, workspace)
-    known = sets.join(earlier_matches(sets, threshold, workspace), "id", "left").withColumnRenamed("place", "first")
+    place = F.struct(*DOCUMENT, "doc_id").alias("place")
+    signed = workspace.keep(corpus_of(docs).select(place, spots.signatures("text").alias("content")), "signatures")
+    sets = distinct_sets(signed, lambda content: F.transform(content, lambda each: each * 2**32), workspace)
+    members = sets.select("id", F.col("tokens").alias("members"))
+    matches = earlier_matches(sets, lambda suspects: suspects.join(members, "id"), threshold, workspace)
+    known = sets.join(matches, "id", "left").withColumnsRenamed({"place": "first", "tokens": "content"})
     match = F.when(F.col("first") < F.col("place"), F.col("first")).otherwise(F.col("match"))
-    return lookup(signed, known, ["tokens"]).select(
+    return lookup(signed, known, ["content"]).select(
         "place.doc_id", match.isNotNull().alias("is_copy"), match["doc_id"].alias("match_id")
     )

@@ -1,17 +1,37 @@
 """Removing the lines that an earlier line of the corpus repeats, word for word or nearly. Built-in functions only."""
 
+import operator
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.columns import DOCUMENT, WORD, corpus_of
+from tideline.llm.columns import DOCUMENT, WORD, corpus_of, let
 from tideline.llm.prefix_join import distinct_sets, earlier_matches
 from tideline.llm.workspace import Workspace
 
 
-def _tokens(line: Column) -> Column:
-    """64-bit hashes of the distinct words of a line whose only white space is the space."""
-    hashes = F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+def _words(line: Column) -> Column:
+    """The words of a line. Most lines have no white space but spaces, and need no regular expression."""
+    is_plain = reduce(operator.and_, (~line.contains(space) for space in "\t\v\f\r"))
+    between_spaces = F.array_remove(F.split(line, " "), "")
+    return F.when(is_plain, between_spaces).otherwise(F.regexp_extract_all(line, F.lit(WORD), 0))
+
+
+def _word_hashes(line: Column) -> Column:
+    return F.transform(_words(line), lambda word: F.xxhash64(word))
+
+
+def _with_words(sets: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``sets`` with the words of the line at their ``place`` as ``members``."""
+    wanted = sets.groupBy(*(f"place.{name}" for name in DOCUMENT)).agg(F.collect_list(F.struct("*")).alias("sets"))
+    texts = corpus.drop("doc_id").join(wanted, DOCUMENT).dropDuplicates(DOCUMENT)
+
+    def with_lines(lines: Column) -> Column:
+        return F.transform("sets", lambda each: each.withField("line", lines[each["place"]["number"]]))
+
+    found = texts.select(F.inline(let(F.split("text", "\n"), with_lines)))
+    return found.withColumn("members", F.array_distinct(_words(F.col("line")))).drop("line")
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -26,15 +46,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     id are taken in a fixed order. No rows give no rows.
     """
     workspace, corpus = Workspace(docs.sparkSession), corpus_of(docs)
-    spaced = F.regexp_replace("text", r"[\x09\x0B-\x0D]", " ")
-    numbered = corpus.select(*DOCUMENT, F.posexplode(F.split(spaced, "\n")).alias("number", "line"))
-    worded = numbered.where(F.col("line").rlike(WORD))
-    sets = distinct_sets(
-        worded.select(F.struct(*DOCUMENT, "number").alias("place"), _tokens(F.col("line")).alias("tokens")), workspace
-    )
-    originals = sets.join(earlier_matches(sets, threshold, workspace), "id", "left_anti").select("place.*")
+    numbered = corpus.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "content"))
+    worded = numbered.where(F.col("content").rlike(WORD))
+    sets = distinct_sets(worded.withColumn("place", F.struct(*DOCUMENT, "number")), _word_hashes, workspace)
+    matches = earlier_matches(sets, partial(_with_words, corpus=corpus), threshold, workspace)
+    originals = sets.join(matches, "id", "left_anti").select("place.*")
     staying = workspace.keep(originals.groupBy(DOCUMENT).agg(F.collect_list("number").alias("staying")), "staying")
-    workspace.release(sets)
+    workspace.release_all_but(staying)
 
     lines = F.col("lines")
     blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: ~lines[number].rlike(WORD))

@@ -5,7 +5,10 @@ does must still pass three filters, none of which can lose a match: its sizes ar
 enough tokens follow the shared one in both sets (position), and their bitmaps differ in few enough bits.
 """
 
+import contextlib
 import math
+import uuid
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +18,9 @@ from tideline.llm.columns import similarity_ratio
 from tideline.llm.workspace import Workspace
 from tideline.operators.groups import lookup
 
-# Tokens are counted in this many slots, by hash, so that the order of rarity is a table of fixed size.
-# Any order gives the same matches; tokens that share a slot only look commoner than they are.
-RARITY_SLOTS = 1 << 20
+# Tokens are counted in about one slot per set and at most 2 ** MAX_SLOT_BITS, so the order of rarity is a
+# table of bounded size. Any order gives the same matches; tokens that share a slot only look commoner.
+MAX_SLOT_BITS = 20
 
 # The postings of a token that this many sets hold are never gathered in one task.
 CROWDED_HOLDERS = 4096
@@ -28,46 +31,59 @@ LARGE_SET = 64
 POSTING = ["id", "size", "bits", "more_bits", "rest"]
 
 
-def _rarity_levels(sets: DataFrame) -> bytes:
-    """For each slot, twice the binary logarithm of the number of tokens in all sets that fall into it."""
-    slots = sets.select(F.explode("tokens").alias("token")).groupBy(F.col("token").bitwiseAND(RARITY_SLOTS - 1).alias("slot"))
-    levels = slots.count().groupBy(F.floor(2 * F.log2("count")), F.shiftright("slot", 12)).agg(F.collect_list("slot"))
-    table = bytearray(RARITY_SLOTS)
-    for level, _, members in levels.collect():
-        for slot in members:
-            table[slot] = level
-    return bytes(table)
+def _least_code(holders: int) -> int:
+    return int(2 * math.log2(holders)) << 32
 
 
-def _bitmap(tokens: Column | str) -> Column:
-    """64 bits, of which each token flips one."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
+@contextlib.contextmanager
+def _rarity_codes(sets: DataFrame) -> Iterator[Callable[[Column], Column]]:
+    """Gives a token its code: twice the binary logarithm of its slot's count, followed by its own 32 bits.
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+    The table is held in a session variable, which a lambda can index and which stays out of the plan's text.
+    """
+    spark, name = sets.sparkSession, f"rarity_{uuid.uuid4().hex}"
+    bits = min(MAX_SLOT_BITS, (sets.count() + 1).bit_length())
+
+    def slot(token: Column) -> Column:
+        return F.shiftrightunsigned(token, 32 - bits)
+
+    # Several files to a task, so that most counting is done before the shuffle.
+    tasks = max(spark.sparkContext.defaultParallelism, len(sets.inputFiles()) // 8)
+    tokens = sets.coalesce(tasks).select(F.explode("tokens").alias("token"))
+    slots = tokens.select(slot(F.col("token")).cast("long").alias("slot")).union(spark.range(1 << bits))
+    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 8) + floor(2 * log2(count(*))) AS entry"))
+    pages = entries.groupBy(F.shiftright("slot", 10)).agg(F.expr("sort_array(collect_list(entry)) AS page"))
+    table = "transform(flatten(sort_array(collect_list(page))), entry -> shiftleft(entry & 255, 32) + 2147483648)"
+    spark.sql(f"DECLARE VARIABLE {name} ARRAY<BIGINT>")
+    try:
+        spark.sql(f"SET VARIABLE ({name}) = (SELECT {table} FROM {{pages}})", pages=pages)
+        yield lambda token: F.col(name)[slot(token)] + token
+    finally:
+        spark.sql(f"DROP TEMPORARY VARIABLE {name}")
 
 
-def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``POSTING`` and a ``code`` for each token of each prefix. ``rest`` counts that token and those after it."""
-    levels = F.lit(_rarity_levels(sets))
+def _bitmap(tokens: Column | str) -> Column:
+    """64 bits, of which each token flips one."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    return F.aggregate(tokens, zero, lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", one, token)))
 
-    def code(token: Column) -> Column:
-        level = F.ascii(F.substring(levels, token.bitwiseAND(RARITY_SLOTS - 1).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 32).bitwiseOR(F.shiftrightunsigned(token, 32))
 
-    length = F.expr(f"int(size * {threshold.denominator - threshold.numerator}L div {threshold.denominator}) + 1")
-    prefix = F.slice(F.sort_array(F.transform("tokens", code)), 1, length)
-    more_bits = F.when(F.size("tokens") >= LARGE_SET, _bitmap(F.filter("tokens", lambda token: token < 0))).otherwise(0)
+def _postings(sets: DataFrame, code_of: Callable[[Column], Column], threshold: Fraction) -> DataFrame:
+    """``POSTING`` and a ``code`` for each token of each prefix. ``rest`` counts that token and those after it."""
+    length = F.expr(f"int(size * {threshold.denominator - threshold.numerator} div {threshold.denominator}) + 1")
+    prefix = F.slice(F.sort_array(F.transform("tokens", code_of)), 1, length)
+    upper_half = F.filter("tokens", lambda token: token < 0)
+    more_bits = F.when(F.size("tokens") >= LARGE_SET, _bitmap(upper_half)).otherwise(0)
     return (
         sets.withColumns({"size": F.size("tokens").cast("long"), "bits": _bitmap("tokens"), "more_bits": more_bits})
-        .select(*POSTING[:-1], F.posexplode(prefix).alias("position", "code"))
+        .select(*POSTING[:-1], prefix.alias("prefix"))
+        .select(*POSTING[:-1], F.posexplode_outer("prefix").alias("position", "code"))
         .select(*POSTING[:-1], (F.col("size") - F.col("position")).alias("rest"), "code")
     )
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in [*POSTING, "place", "tokens"]})
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in [*POSTING, "place", "members"]})
 
 
 def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Column:
@@ -87,30 +103,29 @@ def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Col
     return are_few(F.bit_count(flipped)) & (rest * (above + below) >= sizes * above) & (has_small | are_few(by_halves))
 
 
-def _suspects(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
+def _hopeful_postings(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
     """The sets that may match some other, each with the ``postings`` through which it may.
 
-    A semi-join stops at the first partner, so it makes no pairs. A crowded token's postings meet only
-    themselves here, and all pass.
+    A semi-join stops at the first partner, so it makes no pairs. A crowded token's postings are put in
+    lists of their own set, and all pass.
     """
-    crowded = F.col("code") >= int(2 * math.log2(CROWDED_HOLDERS)) << 32
-    postings = _postings(sets, threshold).withColumn("salt", F.when(crowded, F.col("id")).otherwise(-1))
-    meets = F.expr("own.code = other.code AND own.salt = other.salt")
-    partner = _may_match(threshold, "own.", "other.") & F.expr("own.id != other.id") | F.expr("own.salt >= 0")
-    others = postings.hint("merge").alias("other")
-    hopeful = postings.alias("own").join(others, meets & partner, "left_semi").groupBy(POSTING[:-1])
-    hopeful = workspace.keep(hopeful.agg(F.collect_list(F.struct("code", "rest")).alias("postings")), "postings")
-    suspects = workspace.keep(sets.join(hopeful, "id"), "suspects")
-    workspace.release(hopeful)
-    return suspects
+    crowded = _least_code(CROWDED_HOLDERS)
+    with _rarity_codes(sets) as code_of:
+        postings = _postings(sets, code_of, threshold)
+        postings = postings.withColumn("list", F.expr(f"coalesce(IF(code < {crowded}, code, -1 - id), 0)"))
+        partner = _may_match(threshold, "own.", "other.") & F.expr("own.id != other.id")
+        passes = F.expr("own.list = other.list") & (partner | (F.col("other.code") >= crowded))
+        passing = postings.alias("own").join(postings.hint("merge").alias("other"), passes, "left_semi")
+        by_set = passing.groupBy(POSTING[:-1]).agg(F.collect_list(F.struct("code", "rest")).alias("postings"))
+        return workspace.keep(by_set, "postings")
 
 
 def _verify(candidates: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = candidates.where(_may_match(threshold) & (F.col("other_place") < F.col("place")))
-    contents = suspects.select("id", "place", "tokens")
+    contents = suspects.select("id", "place", "members")
     both = pairs.select("id", "other_id").distinct().join(contents, "id").join(_as_other(contents), "other_id")
-    shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    sizes = (F.size("tokens") + F.size("other_tokens")).cast("long")
+    shared = F.size(F.array_intersect("members", "other_members")).cast("long")
+    sizes = (F.size("members") + F.size("other_members")).cast("long")
     similar = both.where(shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator)
     return similar.groupBy("id").agg(F.min("other_place").alias("match"))
 
@@ -120,21 +135,33 @@ def length_partition(size: Column, threshold: float) -> Column:
     return F.floor(F.log(size) / math.log(1.01 / threshold))
 
 
-def distinct_sets(rows: DataFrame, workspace: Workspace) -> DataFrame:
-    """A table of the distinct ``tokens`` of ``rows``, each with its earliest ``place`` and an ``id``."""
-    firsts = rows.groupBy(F.xxhash64("tokens"), "tokens").agg(F.min("place").alias("place"))
-    return workspace.keep(firsts.select(F.monotonically_increasing_id().alias("id"), "place", "tokens"), "sets")
+def distinct_sets(rows: DataFrame, hashes_of: Callable[[Column], Column], workspace: Workspace) -> DataFrame:
+    """A table with an ``id``, the earliest ``place`` and the ``tokens`` of each distinct ``content`` of ``rows``.
 
+    ``hashes_of`` gives a 64-bit hash of each of a content's members, which may repeat; there is at least
+    one. The tokens are the upper halves of the distinct hashes.
+    """
+    firsts = rows.groupBy(F.xxhash64("content"), "content").agg(F.min("place").alias("place"))
+    hashes = F.array_distinct(hashes_of(F.col("content"))).alias("hashes")
+    hashed = firsts.select(F.monotonically_increasing_id().alias("id"), "place", hashes)
+    tokens = F.transform("hashes", lambda each: F.shiftright(each, 32).cast("int")).alias("tokens")
+    return workspace.keep(hashed.select("id", "place", tokens), "sets")
 
-def earlier_matches(sets: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
+
+def earlier_matches(
+    sets: DataFrame, with_members: Callable[[DataFrame], DataFrame], threshold: float, workspace: Workspace
+) -> DataFrame:
     """The ``id`` of each set with a Jaccard similarity of ``threshold`` or more to one of an earlier place.
 
-    ``match`` is the place of one such set. ``sets`` comes from ``distinct_sets``; its tokens are distinct
-    64-bit hashes, at least one to a set. Each set first tries the earliest holder of each of its prefix
-    tokens, which settles a crowd of near copies in linear time. Those that remain try all earlier holders.
+    ``match`` is the place of one such set. ``sets`` comes from ``distinct_sets``. Their tokens only find
+    candidates; ``with_members`` adds to those, which have a ``place``, the ``members`` that decide.
+
+    Each set first tries the earliest holder of each of its prefix tokens, which settles a crowd of near
+    copies in linear time. Those that remain try all earlier holders.
     """
     ratio = similarity_ratio(threshold)
-    suspects = _suspects(sets, ratio, workspace)
+    hopeful = _hopeful_postings(sets, ratio, workspace).join(sets.select("id", "place"), "id")
+    suspects = workspace.keep(with_members(hopeful), "suspects")
     partition = length_partition(F.col("size"), threshold).alias("partition")
     postings = suspects.select("place", *POSTING[:-1], partition, F.inline("postings"))
     lists = ["code", "partition"]
@@ -145,5 +172,4 @@ def earlier_matches(sets: DataFrame, threshold: float, workspace: Workspace) ->
     nearby = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1))
     probes = postings.join(settled, "id", "left_anti").withColumn("partition", nearby)
     others = workspace.keep(_verify(probes.join(_as_other(postings), lists), suspects, ratio), "matches")
-    workspace.release(suspects)
     return settled.union(others)
