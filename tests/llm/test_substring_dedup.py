@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, jaccard, prose, text_of, words_of
@@ -50,10 +50,11 @@ def cleaned(spark):
     return dict(zip(TEXTS, rows, strict=True))
 
 
-@given(st.lists(st.lists(st.integers(0, 6), max_size=14), min_size=1, max_size=4), st.integers(1, 5))
+@given(st.lists(st.lists(st.integers(0, 6), max_size=24), min_size=1, max_size=3), st.integers(1, 12))
+@example([[6, 5] * 9 + [0, 6], [5] * 13], 12)
 def test_each_passage_lies_in_the_one_window_of_its_leftmost_minimum(texts, width):
-    hashes, offsets = np.array(sum(texts, []), np.uint32), offsets_of([len(text) for text in texts])
-    windows = compact_windows(hashes, offsets, width).T.tolist()
+    hashes, offsets = np.array(sum(texts, []), np.uint32) << 29, offsets_of([len(text) for text in texts])
+    windows = compact_windows(hashes, offsets[:-1], offsets[1:], width).T.tolist()
     for first, last in zip(offsets, offsets[1:]):
         for start, end in ((start, end) for start in range(first, last) for end in range(start + width, last + 1)):
             holding = [centre for left, centre, right in windows if left <= start <= centre < end <= right]

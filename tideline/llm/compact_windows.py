@@ -7,23 +7,36 @@ and a text of n tokens has only about 2 n / w windows wide enough for a passage
 
 import numpy as np
 
-from tideline.llm.arrays import offsets_of, ranges, runs
+from tideline.llm.arrays import odd_multipliers, offsets_of, owners_of, ranges, runs
 
+# A hash is low if a passage has this many like it on average.
+LOW_HASHES = 6
 
-def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+
+def _contenders(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The places that can hold the least of ``width`` hashes in a row: low ones, and all where those are far apart."""
+    is_contender = hashes <= int(min(1, LOW_HASHES / width) * np.iinfo(hashes.dtype).max)
+    posts = np.concatenate([[-1], np.flatnonzero(is_contender), [len(hashes)]])
+    bare = np.flatnonzero(np.diff(posts) > width)
+    is_contender[ranges(posts[bare] + 1, posts[bare + 1] - posts[bare] - 1)] = True
+    return np.flatnonzero(is_contender)
+
+
+def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> np.ndarray:
     """Rows ``left``, ``centre`` and ``right`` (exclusive) for the tree nodes at least ``width`` wide.
 
-    The trees of all texts, which lie between ``offsets``, grow together from their roots, one level at a time.
-    Of equal minima the leftmost is the ancestor; they are all taken in one level, so repetitive text stays shallow.
+    The trees over all the given ranges of hashes grow together from their roots, one level at a time. Of equal
+    minima the leftmost is the ancestor; they are all taken in one level, so repetitive text stays shallow.
     """
-    lefts, rights, windows = offsets[:-1], offsets[1:], [np.empty((3, 0), np.int64)]
+    places, windows = _contenders(hashes, width), [np.empty((3, 0), np.int64)]
     while (wide := rights - lefts >= width).any():
         lefts, rights = lefts[wide], rights[wide]
-        starts = offsets_of(rights - lefts)[:-1]
-        inside = hashes[ranges(lefts, rights - lefts)]
-        minima = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, starts), rights - lefts))
-        nodes = np.searchsorted(starts, minima, "right") - 1
-        centres = (lefts - starts)[nodes] + minima
+        first_places = np.searchsorted(places, lefts)
+        sizes = np.searchsorted(places, rights) - first_places
+        inside, starts = places[ranges(first_places, sizes)], offsets_of(sizes)[:-1]
+        values = hashes[inside]
+        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, starts), sizes))
+        nodes, centres = np.searchsorted(starts, minima, "right") - 1, inside[minima]
         firsts, counts = runs(nodes)
         own_lefts = np.roll(centres + 1, 1)
         own_lefts[firsts] = lefts
@@ -32,6 +45,31 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return np.hstack(windows)
 
 
+def split_off_repeats(tokens: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of passages that are new within their own text, and of those that it has had word for word.
+
+    Each is two rows: the start of the first passage, and the end of the last.
+    """
+    contents, covered, texts = tokens, 1, owners_of(np.diff(offsets))
+    for multiplier in odd_multipliers((width - 1).bit_length()):
+        step = min(covered, width - covered)
+        contents, covered = contents[:-step] * multiplier + contents[step:], covered + step
+    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
+    place_bits = np.uint64((1 << len(tokens).bit_length()) - 1)
+    keys = np.sort(contents[starts] & ~place_bits | starts.view(np.uint64))
+    alike = np.flatnonzero(keys[1:] ^ keys[:-1] <= place_bits)
+    earlier, later = keys[alike] & place_bits, keys[alike + 1] & place_bits
+    is_passage, is_repeat = np.zeros((2, len(tokens)), bool)
+    is_passage[starts] = True
+    is_repeat[later[(contents[earlier] == contents[later]) & (texts[earlier] == texts[later])]] = True
+
+    def as_ranges(chosen: np.ndarray) -> np.ndarray:
+        edges = np.flatnonzero(np.diff(chosen, prepend=False, append=False))
+        return np.stack([edges[::2], edges[1::2] + width - 1])
+
+    return as_ranges(is_passage & ~is_repeat), as_ranges(is_repeat)
+
+
 def covered_by(starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """The maximal intervals in which at least ``least`` of the given half-open ones overlap."""
     events = np.sort(np.append(2 * starts, 2 * ends + 1))

@@ -20,14 +20,19 @@ BLOCKS = "shard int, records long, block binary"
 # What one task sorts in memory, on average.
 SHARD_RECORDS = 1_000_000
 
+# A mark of ``repeated_keys`` takes as much memory as this many plain records.
+MARK_WEIGHT = 2.5
+
+RESULT_BATCH_ROWS = 20_000
+
 # A key that one batch holds this often is spread over all shards.
 CROWD = 16
 
 
-def count_shards(corpus: DataFrame, records_per_byte: float) -> int:
-    """Enough shards for the records that the texts of ``corpus`` will give."""
+def count_shards(corpus: DataFrame, marks_per_byte: float) -> int:
+    """Enough shards for the marks that the texts of ``corpus`` will give."""
     text_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return shards_for(corpus, text_bytes * records_per_byte)
+    return shards_for(corpus, text_bytes * marks_per_byte * MARK_WEIGHT)
 
 
 def shards_for(rows: DataFrame, records: float) -> int:
@@ -72,7 +77,7 @@ def per_shard(
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = np.hstack([np.empty((width, 0), np.int64), *unpack(batches, width)])
         if records.size:
-            yield work(records)
+            yield from pa.table(work(records)).to_batches(RESULT_BATCH_ROWS)
 
     return blocks.repartitionById(shards, "shard").mapInArrow(gather, schema)
 

@@ -9,22 +9,23 @@ hashes, ``compact_windows`` groups the passages of a text that share a min-hash
 
 Verbatim repeats are never missed. If no pair of a repeat points to its original, every signature of that
 original was itself seen earlier; such passages are therefore also matched among themselves, by content.
+What a text repeats of itself word for word needs no signatures, and is cut without leaving its task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.arrays import binary_array, merge_intervals, odd_multipliers, offsets_of, ranges, rows_of, runs
 from tideline.llm.columns import DOCUMENT, corpus_of, similarity_ratio
-from tideline.llm.compact_windows import compact_windows, covered_by, overlaps_and_unions
-from tideline.llm.exchange import count_shards, repeated_keys, shards_for
+from tideline.llm.compact_windows import compact_windows, covered_by, overlaps_and_unions, split_off_repeats
+from tideline.llm.exchange import MARK_WEIGHT, count_shards, repeated_keys, shards_for
 from tideline.llm.words import bytes_of, find_words, hash_shingles, text_batches
 from tideline.llm.workspace import Workspace
 from tideline.operators.groups import with_totals
@@ -62,13 +63,17 @@ class _Matcher:
     hashes: int
     votes: int
 
+    @property
+    def words(self) -> int:
+        return self.width + self.shingle_words - 1
+
     def signatures(self, texts: pa.Array) -> list[np.ndarray]:
         """Each window's signature, row and centre, its hash, and how far back its passages start and end."""
         shingles, offsets = hash_shingles(texts, self.shingle_words)
-        found = []
+        found, (new, _) = [], split_off_repeats(shingles, offsets, self.width)
         for number, multiplier in enumerate(odd_multipliers(self.hashes)):
             hashes = shingles * multiplier
-            left, centre, right = compact_windows((hashes >> np.uint64(32)).astype(np.uint32), offsets, self.width)
+            left, centre, right = compact_windows((hashes >> np.uint64(32)).astype(np.uint32), *new, self.width)
             back = np.minimum(centre - left, self.width - 1), np.maximum(centre + self.width - right, 0)
             found.append(np.stack([hashes[centre].view(np.int64), centre, np.full_like(centre, number), *back]))
         found = np.hstack(found)
@@ -116,33 +121,34 @@ class _Matcher:
             yield pa.record_batch(documents | {"page": pages, "shingles": contents}).filter(counts >= self.width)
 
     def _passages(self, shingles: bytes) -> np.ndarray:
-        return sliding_window_view(np.frombuffer(shingles, np.uint32), self.width)
+        """A page's passages as overlapping rows."""
+        return np.ndarray((len(shingles) // 4 - self.width + 1, self.width), np.uint32, shingles, strides=(4, 4))
+
+    def _similar_spans(self, own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of those of some consecutive passages that are like their counterparts."""
+        overlaps, unions = overlaps_and_unions(own, others)
+        similar = np.flatnonzero(overlaps * self.threshold.denominator >= unions * self.threshold.numerator)
+        agree = own[similar] == others[similar]
+        return merge_intervals(similar + agree.argmax(axis=1), similar + self.words - agree[:, ::-1].argmax(axis=1))
 
     def _findings(self, page: dict) -> Iterator[tuple]:
         passages, origin = self._passages(page["shingles"]), page["page"] * PAGE_PASSAGES
         sure, verbatim = np.zeros((2, len(passages)), bool)
         for source in page["sources"]:
-            own_starts, source_starts, counts = np.array(source["ranges"]).reshape(-1, 3).T
-            own, theirs = ranges(own_starts, counts), ranges(source_starts, counts)
-            if source["shingles"] is None:
-                sure[own] = True
-                continue
-            others = self._passages(source["shingles"])
-            own, others = own[theirs < len(others)], others[theirs[theirs < len(others)]]
-            agree = passages[own] == others
-            similar = agree.all(axis=1)
-            verbatim[own[similar]] = True
-            if len(doubtful := np.flatnonzero(~similar)):
-                overlaps, unions = overlaps_and_unions(passages[own[doubtful]], others[doubtful])
-                similar[doubtful] = overlaps * self.threshold.denominator >= unions * self.threshold.numerator
-            starts = own + agree.argmax(axis=1)
-            ends = own + self.width - agree[:, ::-1].argmax(axis=1) + self.shingle_words - 1
-            for start, end in zip(*merge_intervals(origin + starts[similar], origin + ends[similar])):
-                yield int(start), int(end), source["source_doc"], None
+            for first, source_first, count in np.reshape(source["ranges"], (-1, 3)).tolist():
+                if source["shingles"] is None:
+                    sure[first : first + count] = True
+                elif len(others := self._passages(source["shingles"])[source_first : source_first + count]):
+                    own = slice(first, first + len(others))
+                    equal = (passages[own] == others).all(axis=1)
+                    verbatim[own] |= equal
+                    whole = [0], [len(others) + self.words - 1]
+                    for start, end in zip(*(whole if equal.all() else self._similar_spans(passages[own], others))):
+                        yield origin + first + int(start), origin + first + int(end), source["source_doc"], None
         unexplained = np.flatnonzero(sure & ~verbatim)
         contents = (passages[unexplained] @ odd_multipliers(self.width)).view(np.int64)
         for start, content in zip((origin + unexplained).tolist(), contents.tolist()):
-            yield start, start + self.width + self.shingle_words - 1, None, content
+            yield start, start + self.words, None, content
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``FINDINGS``. A span leaves out the words at a passage's ends that differ from its source."""
@@ -152,15 +158,23 @@ class _Matcher:
                 if rows := [(page["doc"], page["version"], *each) for page in pages for each in self._findings(page)]:
                     yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], FINDINGS)
 
+    def all_spans(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, start and end of the maximal spans: the batch's ``spans`` and what its texts repeat themselves."""
+        shingles, offsets = hash_shingles(batch["text"], self.shingle_words)
+        _, repeats = split_off_repeats(shingles, offsets, self.width)
+        rows = np.searchsorted(offsets, repeats[0], "right") - 1
+        repeats[1] += self.shingle_words - 1
+        given = np.stack([field.to_numpy() for field in batch["spans"].flatten().flatten()])
+        on_one_line = np.hstack([repeats - offsets[rows] + (rows << 32), given + (rows_of(batch["spans"]) << 32)])
+        starts, ends = merge_intervals(*on_one_line)
+        return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
 
-def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_spans(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator[pa.RecordBatch]:
     """``CLEANED``. A span takes the white space after its last word with it."""
     for batch in text_batches(batches):
         texts, every_row = bytes_of(batch["text"]), np.arange(len(batch) + 1)
-        words, given = find_words(texts), batch["spans"].flatten()
-        origins = rows_of(batch["spans"]) << 32
-        starts, ends = merge_intervals(*(given.field(name).to_numpy() + origins for name in ("start", "end")))
-        rows, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+        words, (rows, starts, ends) = find_words(texts), matcher.all_spans(batch)
         first_bytes = words.starts[words.offsets[rows] + starts]
         next_bytes = np.append(words.starts, len(texts.values))[words.offsets[rows] + ends]
         lengths = np.minimum(next_bytes, texts.offsets[rows + 1]) - first_bytes
@@ -208,7 +222,7 @@ def _candidates(corpus: DataFrame, matcher: _Matcher, workspace: Workspace) -> D
         "at - start_back AS start",
         "at - end_back + 1 AS end",
     )
-    paged = _by_page(pairs, "page", F.lit(0)).repartition(shards_for(corpus, 2 * count), *PAGE)
+    paged = _by_page(pairs, "page", F.lit(0)).repartition(shards_for(corpus, MARK_WEIGHT * count), *PAGE)
     candidates = workspace.keep(paged.mapInArrow(matcher.join_intervals, _longs(PAIR)), "candidates")
     workspace.release(marks)
     return candidates
@@ -270,4 +284,4 @@ def remove_repeated_passages(
     workspace.release_all_but(spans)
     marked = corpus.join(spans, DOCUMENT, "left")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "source_ids"))
-    return marked.select("doc_id", "text", *lists).mapInArrow(_cut_spans, CLEANED)
+    return marked.select("doc_id", "text", *lists).mapInArrow(partial(_cut_spans, matcher=matcher), CLEANED)
