@@ -129,8 +129,9 @@ def _prefix_leaders(records: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
     starts, counts = runs(ids, sizes)
     before = offsets_of(shingles)
     reach = np.minimum(np.repeat(before[starts + counts], counts) - before[:-1], sizes)
-    early = reach * threshold.denominator >= sizes * threshold.numerator
-    return pa.record_batch({"doc_id": ids, "n_shingles": sizes, "leader": leaders, "reach": reach}).filter(early)
+    firsts, _ = runs(ids, sizes, leaders)
+    early = firsts[reach[firsts] * threshold.denominator >= sizes[firsts] * threshold.numerator]
+    return pa.record_batch({"doc_id": ids, "n_shingles": sizes, "leader": leaders, "reach": reach}).take(early)
 
 
 def _attach_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
