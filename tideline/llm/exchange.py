@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import runs
+from tideline.llm.arrays import runs, scramble
 from tideline.llm.words import text_batches
 from tideline.llm.workspace import shuffle_partitions
 
@@ -118,7 +118,9 @@ def repeated_keys(
             records = np.stack([keys.view(np.int64), *documents, *places])
             holders, earliest = _group_by_key(records)
             crowded, own = holders >= CROWD, np.arange(len(keys))
-            yield pack(np.where(crowded & (earliest != own), own % shards, shard_of(keys, shards)), *records, crowded)
+            # Keys need not be spread evenly: a min-hash is nearly always small.
+            home = shard_of(scramble(keys.view(np.uint64)), shards)
+            yield pack(np.where(crowded & (earliest != own), own % shards, home), *records, crowded)
 
     def repeats(records: np.ndarray) -> pa.RecordBatch:
         holders, earliest = _group_by_key(records)
