@@ -40,9 +40,10 @@ def test_the_index_lists_all_suffixes_in_order_however_the_files_are_read(string
     joined = bytes_of(pa.array(strings, pa.binary()))
     with patch.object(bwt, "CHUNK_ROWS", chunk_rows):
         index = bwt.index_suffixes(joined, (io.BytesIO(), io.BytesIO()))
-    suffixes = sorted((it[at:], offset + at) for it, offset in zip(strings, joined.offsets) for at in range(len(it)))
-    texts = [b"", *(text for text, _ in suffixes)]
-    assert index.starts.tolist() == [start for _, start in suffixes]
+    placed = zip(strings, joined.offsets)
+    suffixes = sorted((each[at:], -len(each), offset + at) for each, offset in placed for at in range(len(each)))
+    texts = [b"", *(text for text, *_ in suffixes)]
+    assert index.starts.tolist() == [start for *_, start in suffixes]
     assert index.common.tolist() == [len(os.path.commonprefix(pair)) for pair in zip(texts, texts[1:])]
 
 

@@ -1,8 +1,9 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
 
-After Bauer, Cox and Rosone (2011) and their LCP extension with Sciortino (2012). Step j inserts the suffix of
-length j of every string. It is one pass from start to end over the file that the step before wrote: new
-symbols are merged in, and counting the symbols on the way tells where the next suffixes will belong.
+After Bauer, Cox and Rosone (2011) and their LCP extension with Sciortino (2012). The columns are taken from right
+to left, and each step inserts the suffix that starts in its column of every string that reaches it. A step is one
+pass from start to end over the file that the step before wrote: new symbols are merged in, and counting the
+symbols on the way tells where the next suffixes will belong.
 """
 
 from typing import BinaryIO, NamedTuple
@@ -21,7 +22,7 @@ END = 0
 
 class SuffixIndex(NamedTuple):
     """For all non-empty suffixes in order: where each starts in the strings' bytes, and its prefix in common
-    with the one before. Equal suffixes are in the order of their strings."""
+    with the one before. Of equal suffixes, that of the longer and then the earlier string is first."""
 
     starts: np.ndarray
     common: np.ndarray
@@ -121,20 +122,25 @@ def index_suffixes(strings: Ragged, files: tuple[BinaryIO, BinaryIO]) -> SuffixI
     field = np.min_scalar_type(max(codes[-1], lengths.max()))
     record, text = np.dtype([("symbol", field), ("common", field)]), np.append(codes[strings.values], END)
 
-    everyone, nothing = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
-    new, total, (source, target) = _Insertions(everyone, everyone, nothing, nothing), 0, files
-    for step in range(lengths.max() + 1):
-        symbols = np.where(lengths[new.strings] > step, text[ends[new.strings] - step - 1], END).astype(field)
+    by_length = np.argsort(-lengths, kind="stable")
+    joining = offsets_of(np.bincount(lengths)[::-1])
+    new, total, (source, target) = _Insertions(*np.empty((4, 0), np.int64)), 0, files
+    for column, first, end in zip(range(lengths.max(), -1, -1), joining, joining[1:]):
+        # A string joins with its empty suffix, which sorts before all others.
+        empty = _Insertions(by_length[first:end], np.arange(first, end), *np.zeros((2, end - first), np.int64))
+        new = _Insertions(*map(np.append, empty, new))
+        symbols = (text[strings.offsets[new.strings] + column - 1] * (column > 0)).astype(field)
         total += len(symbols)
         scan = _Scan(codes[-1] + 1, len(symbols))
         _insert_column(source, target, total, new, symbols, record, scan)
         source, target = target, source
 
-        scan.seen[END] = len(lengths)
-        going = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]
-        rows = offsets_of(scan.seen)[symbols[going]] + scan.ranks[going]
-        new = _Insertions(new.strings[going], rows, scan.above[going] + 1, scan.below[going] + 1)
+        scan.seen[END] = np.count_nonzero(lengths >= column - 1)
+        order = np.argsort(symbols, kind="stable")
+        rows = offsets_of(scan.seen)[symbols[order]] + scan.ranks[order]
+        new = _Insertions(new.strings[order], rows, scan.above[order] + 1, scan.below[order] + 1)
 
     source.seek(0)
     table = np.frombuffer(source.read(total * record.itemsize), record)
-    return SuffixIndex(_suffix_starts(table["symbol"], ends)[len(lengths) :], table["common"][len(lengths) :])
+    starts = _suffix_starts(table["symbol"], ends[by_length])
+    return SuffixIndex(starts[len(lengths) :], table["common"][len(lengths) :])

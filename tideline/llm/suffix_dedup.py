@@ -6,8 +6,8 @@ neighbouring windows with one anchor form a *segment*.
 
 1. A segment whose anchor occurs nowhere else has no repeated window, and its bytes are never shuffled.
 2. Of equal segments only the earliest goes on, so a crowd of copies weighs as much as one.
-3. Blocks of segments are indexed by ``bwt``. Suffixes with ``width`` bytes in common are equal windows, and
-   the earliest of each run is an original.
+3. Segments that may share a window are indexed together by ``bwt``. Suffixes with ``width`` bytes in common
+   are equal windows, and the earliest of each run is an original, as is a window without any rival.
 4. Every other window of the segments of step 1 is a repeat.
 """
 
@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import binary_array, odd_multipliers, offsets_of, ranges, rows_of, runs
+from tideline.llm.arrays import binary_array, odd_multipliers, offsets_of, owners_of, ranges, rows_of, runs
 from tideline.llm.bwt import index_suffixes
 from tideline.llm.columns import DOCUMENT, corpus_of, let
 from tideline.llm.exchange import count_shards, repeated_keys
-from tideline.llm.words import bytes_of, hash_ranges, text_batches
+from tideline.llm.words import Ragged, bytes_of, hash_ranges, text_batches
 from tideline.llm.workspace import Workspace, shuffle_partitions
 from tideline.operators.groups import union_all
 
@@ -145,32 +145,59 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pending
 
 
-def _originals_among(rivals: pa.Table, width: int, files: tuple[BinaryIO, BinaryIO]) -> pa.Table:
-    """``ORIGINALS``: the stretches of windows that no earlier window of these segments equals."""
-    rivals = rivals.sort_by([(name, "ascending") for name in PLACE])
-    strings = bytes_of(rivals["bytes"].combine_chunks())
+def _contested(segments: Ragged, keys: np.ndarray, leads: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The range of each segment's windows outside which no other segment of the block can hold one.
+
+    Segments with one anchor are cut as by ``_narrow``, and a part is contested if its long anchor is shared too.
+    """
+    step, windows, (_, counts) = max(1, width // 6), segments.counts - width + 1, runs(keys)
+    lowest = (leads - windows + 1) // step
+    parts = np.where(np.repeat(counts > 1, counts), leads // step - lowest + 1, 0)
+    rows = owners_of(parts)
+    anchors = leads[rows] - step * ranges(lowest, parts)
+    starts = segments.offsets[rows] + anchors
+    found = np.unique_all(hash_ranges(segments.values, starts, starts + width - step + 1))
+    shared = found.counts[found.inverse_indices] > 1
+    firsts, ends = windows.copy(), np.zeros_like(windows)
+    np.minimum.at(firsts, rows[shared], np.maximum(anchors[shared] - step + 1, 0))
+    np.maximum.at(ends, rows[shared], anchors[shared] + 1)
+    return firsts, np.clip(ends, firsts, windows)
+
+
+def _first_windows(strings: Ragged, width: int, files: tuple[BinaryIO, BinaryIO]) -> tuple[np.ndarray, ...]:
+    """The string, the start and the length of each stretch of windows that equal no earlier one."""
     suffixes = index_suffixes(strings, files)
     firsts = np.sort(np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.common < width)))
     rows = np.searchsorted(strings.offsets, firsts, "right") - 1
     whole = firsts + width <= strings.offsets[rows + 1]
     firsts, rows = firsts[whole], rows[whole]
     starts, windows = runs(firsts - np.arange(len(firsts)), rows)
-    rows = rows[starts]
-    places = rivals["at"].to_numpy()[rows] + firsts[starts] - strings.offsets[rows]
-    return pa.table({name: rivals[name].take(rows) for name in DOCUMENT} | {"at": places, "windows": windows})
+    return rows[starts], firsts[starts] - strings.offsets[rows[starts]], windows
+
+
+def _originals_in(block: pa.Table, width: int, files: tuple[BinaryIO, BinaryIO]) -> pa.RecordBatch:
+    """``ORIGINALS``: the windows of a block's segments that no earlier one equals."""
+    segments = bytes_of(block["bytes"].combine_chunks())
+    keys, leads, docs, versions, places = (block[name].to_numpy() for name in ["key", "lead", *PLACE])
+    firsts, ends = _contested(segments, keys, leads, width)
+    everyone = np.arange(len(block))
+    stretches = [(everyone, np.zeros_like(firsts), firsts), (everyone, ends, segments.counts - width + 1 - ends)]
+    if len(rivals := np.flatnonzero(firsts < ends)):
+        rivals = rivals[np.lexsort((places[rivals], versions[rivals], docs[rivals]))]
+        lengths = (ends - firsts)[rivals] + width - 1
+        contents = segments.values[ranges(segments.offsets[rivals] + firsts[rivals], lengths)]
+        rows, starts, windows = _first_windows(Ragged(contents, offsets_of(lengths)), width, files)
+        stretches.append((rivals[rows], firsts[rivals[rows]] + starts, windows))
+    rows, starts, windows = np.hstack(stretches)
+    originals = {"doc": docs[rows], "version": versions[rows], "at": places[rows] + starts, "windows": windows}
+    return pa.record_batch(originals).filter(windows > 0)
 
 
 def _find_originals(batches: Iterator[pa.RecordBatch], width: int, folder: str | None) -> Iterator[pa.RecordBatch]:
     new_file = partial(tempfile.TemporaryFile, dir=folder) if folder else io.BytesIO
     with new_file() as one, new_file() as other:
         for block in _blocks(batches):
-            _, counts = runs(block["key"].to_numpy())
-            has_rival = np.repeat(counts > 1, counts)
-            alone = block.filter(~has_rival)
-            windows = bytes_of(alone["bytes"].combine_chunks()).counts - width + 1
-            yield from alone.select(PLACE).append_column("windows", pa.array(windows)).to_batches()
-            if has_rival.any():
-                yield from _originals_among(block.filter(has_rival), width, (one, other)).to_batches()
+            yield _originals_in(block, width, (one, other))
 
 
 def _covered_spans(edges: Column, width: int) -> Column:
