@@ -232,7 +232,7 @@ class _Join:
         hopeful = with_totals(prefixes, ["leader"], smallest).where(reaches(F.col("smallest")))
         blocks = F.ceil(F.greatest(F.count("*") / self.block_sets, F.sum(size) / BLOCK_SHINGLES))
         counted = with_totals(hopeful, ["leader"], F.count("*").alias("sets"), blocks.alias("blocks"))
-        homes = counted.where("sets > 1").groupBy("doc_id").agg(F.collect_set(F.struct("leader", "blocks")).alias("homes"))
+        homes = counted.where("sets > 1").groupBy("doc_id").agg(F.expr("collect_set(struct(leader, blocks)) AS homes"))
         schema = "doc_id long, homes array<struct<leader: long, blocks: long>>, shingles binary"
         sets = self.corpus.join(homes, "doc_id").mapInArrow(partial(_attach_sets, width=self.width), schema)
         kept = self.workspace.keep(sets.distinct(), "neighbours")
@@ -299,4 +299,4 @@ def jaccard_components(
         links = join.join_tiles(large.join(unsettled, "leader"), tiles, _spanning_links, schema)
         roots = connected_components(roots.union(links), workspace)
     workspace.release(join.neighbours, unsettled)
-    return with_root(join.members, "class_id", roots).select("doc_id", "n_shingles", F.col("root").alias("component_id"))
+    return with_root(join.members, "class_id", roots).selectExpr("doc_id", "n_shingles", "root AS component_id")
