@@ -141,8 +141,8 @@ def match_documents(docs: DataFrame, threshold: float = 0.75, spots: SpotSigs =
     place = F.struct(*DOCUMENT, "doc_id").alias("place")
     signed = workspace.keep(corpus_of(docs).select(place, spots.signatures("text").alias("content")), "signatures")
     sets = distinct_sets(signed, lambda content: F.transform(content, lambda each: each * 2**32), workspace)
-    members = sets.select("id", F.col("tokens").alias("members"))
-    matches = earlier_matches(sets, lambda suspects: suspects.join(members, "id"), threshold, workspace)
+    contents = sets.select("id", F.col("tokens").alias("content"))
+    matches = earlier_matches(sets, lambda some: some.join(contents, "id"), lambda own: own, threshold, workspace)
     known = sets.join(matches, "id", "left").withColumnsRenamed({"place": "first", "tokens": "content"})
     match = F.when(F.col("first") < F.col("place"), F.col("first")).otherwise(F.col("match"))
     return lookup(signed, known, ["content"]).select(

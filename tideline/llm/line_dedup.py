@@ -11,27 +11,33 @@ from tideline.llm.prefix_join import distinct_sets, earlier_matches
 from tideline.llm.workspace import Workspace
 
 
-def _words(line: Column) -> Column:
-    """The words of a line. Most lines have no white space but spaces, and need no regular expression."""
+def _has_words(line: Column) -> Column:
+    return (F.ascii(line) > ord(" ")) | line.rlike(WORD)
+
+
+def _pieces(line: Column) -> Column:
+    """The words of a line, and perhaps empty texts. A line with no white space but spaces needs no pattern."""
     is_plain = reduce(operator.and_, (~line.contains(space) for space in "\t\v\f\r"))
-    between_spaces = F.array_remove(F.split(line, " "), "")
-    return F.when(is_plain, between_spaces).otherwise(F.regexp_extract_all(line, F.lit(WORD), 0))
+    return F.when(is_plain, F.split(line, " ")).otherwise(F.regexp_extract_all(line, F.lit(WORD), 0))
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(_pieces(line), "")
 
 
 def _word_hashes(line: Column) -> Column:
-    return F.transform(_words(line), lambda word: F.xxhash64(word))
+    return F.array_remove(F.transform(_pieces(line), lambda piece: F.xxhash64(piece)), F.xxhash64(F.lit("")))
 
 
-def _with_words(sets: DataFrame, corpus: DataFrame) -> DataFrame:
-    """``sets`` with the words of the line at their ``place`` as ``members``."""
+def _with_lines(sets: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``sets`` with the line at their ``place`` as ``content``."""
     wanted = sets.groupBy(*(f"place.{name}" for name in DOCUMENT)).agg(F.collect_list(F.struct("*")).alias("sets"))
     texts = corpus.drop("doc_id").join(wanted, DOCUMENT).dropDuplicates(DOCUMENT)
 
-    def with_lines(lines: Column) -> Column:
-        return F.transform("sets", lambda each: each.withField("line", lines[each["place"]["number"]]))
+    def fetch(lines: Column) -> Column:
+        return F.transform("sets", lambda each: each.withField("content", lines[each["place"]["number"]]))
 
-    found = texts.select(F.inline(let(F.split("text", "\n"), with_lines)))
-    return found.withColumn("members", F.array_distinct(_words(F.col("line")))).drop("line")
+    return texts.select(F.inline(let(F.split("text", "\n"), fetch)))
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -47,15 +53,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     workspace, corpus = Workspace(docs.sparkSession), corpus_of(docs)
     numbered = corpus.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    worded = numbered.where(F.col("content").rlike(WORD))
+    worded = numbered.where(_has_words(F.col("content")))
     sets = distinct_sets(worded.withColumn("place", F.struct(*DOCUMENT, "number")), _word_hashes, workspace)
-    matches = earlier_matches(sets, partial(_with_words, corpus=corpus), threshold, workspace)
+    matches = earlier_matches(sets, partial(_with_lines, corpus=corpus), _words, threshold, workspace)
     originals = sets.join(matches, "id", "left_anti").select("place.*")
     staying = workspace.keep(originals.groupBy(DOCUMENT).agg(F.collect_list("number").alias("staying")), "staying")
     workspace.release_all_but(staying)
 
     lines = F.col("lines")
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: ~lines[number].rlike(WORD))
+    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: ~_has_words(lines[number]))
     return (
         corpus.join(staying, DOCUMENT, "left")
         .withColumn("lines", F.split("text", "\n"))

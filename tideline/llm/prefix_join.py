@@ -50,8 +50,9 @@ def _rarity_codes(sets: DataFrame) -> Iterator[Callable[[Column], Column]]:
     # Several files to a task, so that most counting is done before the shuffle.
     tasks = max(spark.sparkContext.defaultParallelism, len(sets.inputFiles()) // 8)
     tokens = sets.coalesce(tasks).select(F.explode("tokens").alias("token"))
-    slots = tokens.select(slot(F.col("token")).cast("long").alias("slot")).union(spark.range(1 << bits))
-    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 8) + floor(2 * log2(count(*))) AS entry"))
+    counts = tokens.groupBy(slot(F.col("token")).alias("slot")).count()
+    slots = counts.union(spark.range(1 << bits).withColumn("count", F.lit(1)))
+    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 8) + floor(2 * log2(sum(count))) AS entry"))
     pages = entries.groupBy(F.shiftright("slot", 10)).agg(F.expr("sort_array(collect_list(entry)) AS page"))
     table = "transform(flatten(sort_array(collect_list(page))), entry -> shiftleft(entry & 255, 32) + 2147483648)"
     spark.sql(f"DECLARE VARIABLE {name} ARRAY<BIGINT>")
@@ -83,7 +84,7 @@ def _postings(sets: DataFrame, code_of: Callable[[Column], Column], threshold: F
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in [*POSTING, "place", "members"]})
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in [*POSTING, "place", "content"]})
 
 
 def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Column:
@@ -120,12 +121,14 @@ def _hopeful_postings(sets: DataFrame, threshold: Fraction, workspace: Workspace
         return workspace.keep(by_set, "postings")
 
 
-def _verify(candidates: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
+def _verify(
+    candidates: DataFrame, suspects: DataFrame, members_of: Callable[[Column], Column], threshold: Fraction
+) -> DataFrame:
     pairs = candidates.where(_may_match(threshold) & (F.col("other_place") < F.col("place")))
-    contents = suspects.select("id", "place", "members")
+    contents = suspects.select("id", "place", "size", "content")
     both = pairs.select("id", "other_id").distinct().join(contents, "id").join(_as_other(contents), "other_id")
-    shared = F.size(F.array_intersect("members", "other_members")).cast("long")
-    sizes = (F.size("members") + F.size("other_members")).cast("long")
+    shared = F.size(F.array_intersect(members_of(F.col("content")), members_of(F.col("other_content")))).cast("long")
+    sizes = F.col("size") + F.col("other_size")
     similar = both.where(shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator)
     return similar.groupBy("id").agg(F.min("other_place").alias("match"))
 
@@ -149,27 +152,33 @@ def distinct_sets(rows: DataFrame, hashes_of: Callable[[Column], Column], worksp
 
 
 def earlier_matches(
-    sets: DataFrame, with_members: Callable[[DataFrame], DataFrame], threshold: float, workspace: Workspace
+    sets: DataFrame,
+    with_content: Callable[[DataFrame], DataFrame],
+    members_of: Callable[[Column], Column],
+    threshold: float,
+    workspace: Workspace,
 ) -> DataFrame:
     """The ``id`` of each set with a Jaccard similarity of ``threshold`` or more to one of an earlier place.
 
     ``match`` is the place of one such set. ``sets`` comes from ``distinct_sets``. Their tokens only find
-    candidates; ``with_members`` adds to those, which have a ``place``, the ``members`` that decide.
+    candidates; ``with_content`` fetches the ``content`` of those, and the ``members_of`` it decide.
 
     Each set first tries the earliest holder of each of its prefix tokens, which settles a crowd of near
     copies in linear time. Those that remain try all earlier holders.
     """
     ratio = similarity_ratio(threshold)
     hopeful = _hopeful_postings(sets, ratio, workspace).join(sets.select("id", "place"), "id")
-    suspects = workspace.keep(with_members(hopeful), "suspects")
+    suspects = workspace.keep(with_content(hopeful), "suspects")
     partition = length_partition(F.col("size"), threshold).alias("partition")
     postings = suspects.select("place", *POSTING[:-1], partition, F.inline("postings"))
     lists = ["code", "partition"]
 
+    def matches_among(candidates: DataFrame) -> DataFrame:
+        return workspace.keep(_verify(candidates, suspects, members_of, ratio), "matches")
+
     heads = postings.groupBy(lists).agg(F.min(F.struct("place", *POSTING)).alias("head")).select(*lists, "head.*")
-    settled = workspace.keep(_verify(lookup(postings, _as_other(heads), lists), suspects, ratio), "matches")
+    settled = matches_among(lookup(postings, _as_other(heads), lists))
 
     nearby = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1))
     probes = postings.join(settled, "id", "left_anti").withColumn("partition", nearby)
-    others = workspace.keep(_verify(probes.join(_as_other(postings), lists), suspects, ratio), "matches")
-    return settled.union(others)
+    return settled.union(matches_among(probes.join(_as_other(postings), lists)))
