@@ -28,19 +28,29 @@ TEXTS = [
 ]
 
 
+@pytest.fixture(params=[False, True], ids=["vectorised", "built_in"])
+def built_in_only(request):
+    return request.param
+
+
 @pytest.mark.parametrize(("threshold", "crowded_holders"), [(0.8, prefix_join.CROWDED_HOLDERS), (0.6, 16)])
-def test_lines_match_brute_force(spark, monkeypatch, threshold, crowded_holders):
+def test_lines_match_brute_force(spark, monkeypatch, threshold, crowded_holders, built_in_only):
     monkeypatch.setattr(prefix_join, "CROWDED_HOLDERS", crowded_holders)
-    cleaned = remove_similar_lines(documents(spark, TEXTS), threshold)
+    cleaned = remove_similar_lines(documents(spark, TEXTS), threshold, built_in_only)
     assert bag(cleaned) == Counter(brute_force.similar_lines(enumerate(TEXTS), threshold))
     assert "Python" not in plan_of(cleaned)
 
 
-def test_repeated_rows_shared_ids_and_null_ids(spark):
+def test_repeated_rows_shared_ids_and_null_ids(spark, built_in_only):
     rows = [(None, "a b\nnew"), (4, "a b\nc"), (4, "a b\nc"), (4, "d\ne\nf"), (-1, "c")]
-    cleaned = remove_similar_lines(documents(spark, rows)).select("doc_id", "text")
+    cleaned = remove_similar_lines(documents(spark, rows), built_in_only=built_in_only).select("doc_id", "text")
     assert bag(cleaned) == bag([(None, "new"), (4, "a b"), (4, "a b"), (4, "d\ne\nf"), (-1, "c")])
 
 
-def test_no_rows_give_no_rows(spark):
-    assert remove_similar_lines(documents(spark, [])).count() == 0
+def test_no_rows_give_no_rows(spark, built_in_only):
+    assert remove_similar_lines(documents(spark, []), built_in_only=built_in_only).count() == 0
+
+
+def test_a_corpus_without_words_stays_whole(spark):
+    cleaned = remove_similar_lines(documents(spark, [None, "", " \n\t", " \n\t"]))
+    assert bag(cleaned) == bag([(0, 1, 0, ""), (1, 1, 0, ""), (2, 2, 0, " \n\t"), (3, 2, 0, " \n\t")])

@@ -1,4 +1,4 @@
-"""Removing the lines that an earlier line of the corpus repeats, word for word or nearly. Built-in functions only."""
+"""Removing the lines that an earlier line of the corpus repeats, word for word or nearly."""
 
 import operator
 from functools import partial, reduce
@@ -6,8 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.columns import DOCUMENT, WORD, corpus_of, let
-from tideline.llm.prefix_join import distinct_sets, earlier_matches
+from tideline.llm.columns import DOCUMENT, WORD, corpus_of, let, similarity_ratio
+from tideline.llm.line_sets import distinct_line_sets, hopeful_line_sets
+from tideline.llm.prefix_join import distinct_sets, earlier_matches, hopeful_sets
 from tideline.llm.workspace import Workspace
 
 
@@ -29,18 +30,27 @@ def _word_hashes(line: Column) -> Column:
     return F.array_remove(F.transform(_pieces(line), lambda piece: F.xxhash64(piece)), F.xxhash64(F.lit("")))
 
 
-def _with_lines(sets: DataFrame, corpus: DataFrame) -> DataFrame:
-    """``sets`` with the line at their ``place`` as ``content``."""
+def _with_lines(sets: DataFrame, corpus: DataFrame, workspace: Workspace) -> DataFrame:
+    """``sets`` with the line at their ``place`` as ``content``.
+
+    The requests are written first, so that Spark knows their size before it decides to shuffle the texts.
+    """
     wanted = sets.groupBy(*(f"place.{name}" for name in DOCUMENT)).agg(F.collect_list(F.struct("*")).alias("sets"))
-    texts = corpus.drop("doc_id").join(wanted, DOCUMENT).dropDuplicates(DOCUMENT)
+    texts = corpus.drop("doc_id").join(workspace.keep(wanted, "wanted"), DOCUMENT)
 
     def fetch(lines: Column) -> Column:
         return F.transform("sets", lambda each: each.withField("content", lines[each["place"]["number"]]))
 
-    return texts.select(F.inline(let(F.split("text", "\n"), fetch)))
+    return texts.select(F.inline(let(F.split("text", "\n"), fetch))).dropDuplicates(["id"])
+
 
+def _built_in_sets(corpus: DataFrame, workspace: Workspace) -> DataFrame:
+    numbered = corpus.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "content"))
+    worded = numbered.where(_has_words(F.col("content")))
+    return distinct_sets(worded.withColumn("place", F.struct(*DOCUMENT, "number")), _word_hashes, workspace)
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, built_in_only: bool = False) -> DataFrame:
     """Per input row: ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` without those lines.
 
     A line goes if its set of words has a Jaccard similarity of ``threshold`` or more to that of any earlier
@@ -50,12 +60,16 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines without words always stay. A null text becomes an empty one, which is one such line. Repeats of
     a row are one document and get the same result; rows without an id come last; different texts under one
     id are taken in a fixed order. No rows give no rows.
+
+    With ``built_in_only`` no Python runs on the executors; the result is the same and takes more CPU time.
     """
     workspace, corpus = Workspace(docs.sparkSession), corpus_of(docs)
-    numbered = corpus.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    worded = numbered.where(_has_words(F.col("content")))
-    sets = distinct_sets(worded.withColumn("place", F.struct(*DOCUMENT, "number")), _word_hashes, workspace)
-    matches = earlier_matches(sets, partial(_with_lines, corpus=corpus), _words, threshold, workspace)
+    if built_in_only:
+        sets, hopeful_among = _built_in_sets(corpus, workspace), hopeful_sets
+    else:
+        sets, hopeful_among = distinct_line_sets(corpus, similarity_ratio(threshold), workspace), hopeful_line_sets
+    with_lines = partial(_with_lines, corpus=corpus, workspace=workspace)
+    matches = earlier_matches(sets, with_lines, _words, threshold, workspace, hopeful_among)
     originals = sets.join(matches, "id", "left_anti").select("place.*")
     staying = workspace.keep(originals.groupBy(DOCUMENT).agg(F.collect_list("number").alias("staying")), "staying")
     workspace.release_all_but(staying)

@@ -1,0 +1,189 @@
+"""The word sets of a corpus's lines and the filters of ``prefix_join`` on them, with NumPy inside tasks.
+
+Lambdas over arrays are interpreted, so built-in functions are slow at work that touches every word. Here
+that work is vectorised, and only a set's prefix, bitmaps and digest leave the task that read its line.
+"""
+
+from collections.abc import Callable, Iterator
+from fractions import Fraction
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tideline.llm import prefix_join
+from tideline.llm.arrays import binary_array, offsets_of, owners_of, ranges, rows_of, runs, scramble, slices_of
+from tideline.llm.columns import DOCUMENT
+from tideline.llm.exchange import BLOCKS, pack, per_shard, shard_of, shards_for
+from tideline.llm.prefix_join import MAX_SLOT_BITS, POSTING, postings_by_set
+from tideline.llm.words import Ragged, bytes_of, hash_words, text_batches
+from tideline.llm.workspace import Workspace
+
+SLOTS = 1 << MAX_SLOT_BITS
+
+# Pairs of postings that a task compares at a time.
+PAIRS_AT_ONCE = 100_000
+
+LINES = """doc long, version long, number int, digest long, more_digest long, bits long, more_bits long, size long,
+    prefix binary"""
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _tokens(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _slots(tokens: np.ndarray) -> np.ndarray:
+    return tokens >> (32 - MAX_SLOT_BITS)
+
+
+def _prefixes(batch: pa.RecordBatch) -> Ragged:
+    data, offsets = bytes_of(batch["prefix"])
+    return Ragged(data.view(np.uint32), offsets // 4)
+
+
+def _count_by_slot(rows: DataFrame, tokens_in: Callable[[Batches], Iterator[np.ndarray]]) -> np.ndarray:
+    """How many tokens of all ``rows`` fall in each of the ``SLOTS``. Each task adds its own up before the shuffle."""
+    shards = min(SLOTS, shards_for(rows, rows.rdd.getNumPartitions() * SLOTS))
+
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(SLOTS, np.int64)
+        for tokens in tokens_in(batches):
+            np.add.at(counts, _slots(tokens).astype(np.intp), 1)
+        used = np.flatnonzero(counts)
+        yield pack(used * shards // SLOTS, used, counts[used])
+
+    def add_up(records: np.ndarray) -> pa.RecordBatch:
+        slots, counts = records[:, np.argsort(records[0])]
+        starts, _ = runs(slots)
+        return pa.record_batch({"slot": slots[starts], "tokens": np.add.reduceat(counts, starts)})
+
+    found = per_shard(rows.mapInArrow(count, BLOCKS), shards, 2, add_up, "slot long, tokens long").toArrow()
+    totals = np.zeros(SLOTS, np.int64)
+    totals[found["slot"].to_numpy()] = found["tokens"].to_numpy()
+    return totals
+
+
+def _rarest_first(words: Ragged, commonness: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """A batch's distinct word hashes from rare to common, and each line's set as rising places among them."""
+    encoded = pc.dictionary_encode(words.values)
+    hashes = encoded.dictionary.to_numpy()
+    tokens = _tokens(hashes)
+    order = np.argsort(commonness[_slots(tokens)].astype(np.int64) << 32 | tokens)
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    members = np.sort(owners_of(words.counts) << 32 | places[encoded.indices.to_numpy()])
+    members = members[np.append(True, members[1:] != members[:-1])]
+    return hashes[order], Ragged(members & 0xFFFFFFFF, np.searchsorted(members, np.arange(len(words.offsets)) << 32))
+
+
+def _describe_lines(batches: Batches, commonness: Broadcast, threshold: Fraction) -> Batches:
+    """``LINES`` for the lines that have words."""
+    above, below = threshold.as_integer_ratio()
+    for batch in text_batches(batches):
+        lines = pc.split_pattern(batch["text"], "\n")
+        words = hash_words(lines.flatten())
+        if not len(words.values):
+            continue
+        hashes, sets = _rarest_first(words, commonness.value)
+        worded = np.flatnonzero(sets.counts)
+        starts, sizes, rows = sets.offsets[worded], sets.counts[worded], rows_of(lines)[worded]
+        lengths = sizes * (below - above) // below + 1
+        bits = np.uint64(1) << (hashes & np.uint64(63))
+        folds = {
+            "digest": (np.add, hashes),
+            "more_digest": (np.add, scramble(hashes)),
+            "bits": (np.bitwise_xor, bits),
+            "more_bits": (np.bitwise_xor, bits * (hashes >> np.uint64(63))),
+        }
+        folded = {name: how.reduceat(of[sets.values], starts).view(np.int64) for name, (how, of) in folds.items()}
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(rows) for name in DOCUMENT},
+                "number": ranges(0, lines.value_lengths().to_numpy())[worded].astype(np.int32),
+                **folded,
+                "size": sizes,
+                "prefix": binary_array(_tokens(hashes)[sets.values[ranges(starts, lengths)]], offsets_of(lengths)),
+            }
+        )
+
+
+def distinct_line_sets(corpus: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
+    """A table with an ``id``, the earliest ``place``, size, bitmaps and ``prefix`` of each distinct set of words.
+
+    Two sets count as equal if their sizes and two 64-bit sums over their words' 64-bit hashes are.
+    """
+
+    def all_words(batches: Batches) -> Iterator[np.ndarray]:
+        return (_tokens(hash_words(batch["text"]).values) for batch in text_batches(batches))
+
+    counts = _count_by_slot(corpus.select("text"), all_words)
+    commonness = corpus.sparkSession.sparkContext.broadcast((4 * np.log2(counts + 1)).astype(np.uint8))
+    describe = partial(_describe_lines, commonness=commonness, threshold=threshold)
+    lines = corpus.select(*DOCUMENT, "text").mapInArrow(describe, LINES)
+    line = F.struct(F.struct(*DOCUMENT, "number").alias("place"), "bits", "more_bits", "prefix")
+    firsts = lines.groupBy("digest", "more_digest", "size").agg(F.min(line).alias("line"))
+    return workspace.keep(firsts.select(F.monotonically_increasing_id().alias("id"), "size", "line.*"), "sets")
+
+
+def _deal_postings(batches: Batches, crowded: Broadcast, shards: int) -> Batches:
+    """Records of a token and ``POSTING``. Those of a crowded token are spread by their set's id."""
+    for batch in batches:
+        prefixes = _prefixes(batch)
+        ids, sizes, *bitmaps = (np.repeat(batch[name].to_numpy(), prefixes.counts) for name in POSTING[:-1])
+        homes = np.where(crowded.value[_slots(prefixes.values)], ids, prefixes.values).view(np.uint64)
+        rests = sizes - ranges(0, prefixes.counts)
+        yield pack(shard_of(scramble(homes), shards), prefixes.values, ids, sizes, *bitmaps, rests)
+
+
+def _filter_postings(records: np.ndarray, crowded: Broadcast, threshold: Fraction) -> pa.RecordBatch:
+    """The postings that pass all filters with another of their token, and those of crowded tokens.
+
+    Lists are ordered by set size. A posting looks back only, at the stretch of sizes that the length and
+    positional filters leave it, and there only at the postings early enough to be the smaller of a pair.
+    """
+    above, below = threshold.as_integer_ratio()
+    records = records[:, np.argsort(records[0] << 31 | records[2])]
+    tokens, _, sizes, bits, more_bits, rests = records
+    passing = crowded.value[_slots(tokens)]
+    largest = rests * (above + below) // above - sizes
+    is_indexed = ~passing & (largest >= sizes)
+    indexed = np.flatnonzero(is_indexed)
+    keys, indexed_bits = tokens[indexed] << 31 | sizes[indexed], bits[indexed]
+    starts = np.searchsorted(keys, tokens << 31 | -(-sizes * above // below))
+    ends = np.searchsorted(keys, tokens << 31 | np.clip(largest, 0, sizes), "right")
+    counts = np.maximum(np.minimum(ends, offsets_of(is_indexed)[:-1]) - starts, 0)
+    most_flips = np.minimum(2 * sizes * (below - above) // (above + below), 64).astype(np.uint8)
+
+    def ones(bitmaps: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(bitmaps.view(np.uint64))
+
+    for probes in slices_of(counts, PAIRS_AT_ONCE):
+        entries, own = ranges(starts[probes], counts[probes]), probes.start + owners_of(counts[probes])
+        close = np.flatnonzero(ones(indexed_bits[entries] ^ bits[own]) <= most_flips[own])
+        own, other = own[close], indexed[entries[close]]
+        undecided = ~(passing[own] & passing[other])
+        own, other = own[undecided], other[undecided]
+        some_flipped = more_bits[own] ^ more_bits[other]
+        flips = (ones(some_flipped) + ones(some_flipped ^ bits[own] ^ bits[other])).astype(np.int64)
+        are_few = flips * (above + below) <= (sizes[own] + sizes[other]) * (below - above)
+        hopeful = are_few & (largest[other] >= sizes[own])
+        passing[own[hopeful]] = passing[other[hopeful]] = True
+    return pa.record_batch({name: field[passing] for name, field in zip(["code", *POSTING], records)})
+
+
+def hopeful_line_sets(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
+    """Those of ``distinct_line_sets`` that may match some other, each with the ``postings`` through which it may."""
+    holders = _count_by_slot(sets.select("prefix"), lambda batches: (_prefixes(batch).values for batch in batches))
+    crowded = sets.sparkSession.sparkContext.broadcast(holders >= prefix_join.CROWDED_HOLDERS)
+    shards = shards_for(sets, 2 * int(holders.sum()))
+    blocks = sets.drop("place").mapInArrow(partial(_deal_postings, crowded=crowded, shards=shards), BLOCKS)
+    keep_passing = partial(_filter_postings, crowded=crowded, threshold=threshold)
+    schema = ", ".join(f"{name} long" for name in ["code", *POSTING])
+    passing = per_shard(blocks, shards, 1 + len(POSTING), keep_passing, schema)
+    return workspace.keep(postings_by_set(passing), "postings")

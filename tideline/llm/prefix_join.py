@@ -104,7 +104,11 @@ def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Col
     return are_few(F.bit_count(flipped)) & (rest * (above + below) >= sizes * above) & (has_small | are_few(by_halves))
 
 
-def _hopeful_postings(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
+def postings_by_set(postings: DataFrame) -> DataFrame:
+    return postings.groupBy(POSTING[:-1]).agg(F.collect_list(F.struct("code", "rest")).alias("postings"))
+
+
+def hopeful_sets(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
     """The sets that may match some other, each with the ``postings`` through which it may.
 
     A semi-join stops at the first partner, so it makes no pairs. A crowded token's postings are put in
@@ -117,8 +121,7 @@ def _hopeful_postings(sets: DataFrame, threshold: Fraction, workspace: Workspace
         partner = _may_match(threshold, "own.", "other.") & F.expr("own.id != other.id")
         passes = F.expr("own.list = other.list") & (partner | (F.col("other.code") >= crowded))
         passing = postings.alias("own").join(postings.hint("merge").alias("other"), passes, "left_semi")
-        by_set = passing.groupBy(POSTING[:-1]).agg(F.collect_list(F.struct("code", "rest")).alias("postings"))
-        return workspace.keep(by_set, "postings")
+        return workspace.keep(postings_by_set(passing), "postings")
 
 
 def _verify(
@@ -157,17 +160,18 @@ def earlier_matches(
     members_of: Callable[[Column], Column],
     threshold: float,
     workspace: Workspace,
+    hopeful_among: Callable[[DataFrame, Fraction, Workspace], DataFrame] = hopeful_sets,
 ) -> DataFrame:
     """The ``id`` of each set with a Jaccard similarity of ``threshold`` or more to one of an earlier place.
 
-    ``match`` is the place of one such set. ``sets`` comes from ``distinct_sets``. Their tokens only find
-    candidates; ``with_content`` fetches the ``content`` of those, and the ``members_of`` it decide.
+    ``match`` is the place of one such set. ``sets`` has an ``id``, a ``place`` and what ``hopeful_among`` needs
+    to find candidates; ``with_content`` fetches the ``content`` of those, and the ``members_of`` it decide.
 
     Each set first tries the earliest holder of each of its prefix tokens, which settles a crowd of near
     copies in linear time. Those that remain try all earlier holders.
     """
     ratio = similarity_ratio(threshold)
-    hopeful = _hopeful_postings(sets, ratio, workspace).join(sets.select("id", "place"), "id")
+    hopeful = hopeful_among(sets, ratio, workspace).join(sets.select("id", "place"), "id")
     suspects = workspace.keep(with_content(hopeful), "suspects")
     partition = length_partition(F.col("size"), threshold).alias("partition")
     postings = suspects.select("place", *POSTING[:-1], partition, F.inline("postings"))
