@@ -69,7 +69,7 @@ def preview_all(catalog: Catalog, now: datetime) -> Preview:
         "expired_count": "coalesce(slots, 0)",
         "rows_to_purge": "coalesce(row_count, 0)",
         "archive_count": "IF(is_archive, coalesce(archives, 0), 0)",
-        "merge_count": "IF(is_merge, coalesce(boundaries - 1, 0), 0)",
+        "merge_count": "IF(is_merge, greatest(boundaries - 1, 0), 0)",
         "split_count": "IF(is_split, due_count, 0)",
     }
     status = "CASE WHEN NOT is_active THEN 'skipped' WHEN fault IS NULL THEN 'planned' ELSE 'failed' END"
