@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, jaccard, prose, text_of, words_of
 from tests.support import bag
+from tideline.llm import substring_dedup
 from tideline.llm.arrays import offsets_of
 from tideline.llm.compact_windows import compact_windows, covered_by
 from tideline.llm.substring_dedup import remove_repeated_passages
@@ -95,6 +96,25 @@ def test_a_near_copy_without_any_verbatim_passage_goes_and_a_loose_one_stays(cle
     assert cleaned["loose copy"].n_removed == cleaned["short quote"].n_removed == 0
 
 
+@pytest.mark.parametrize("tile_windows", [None, 2])
+def test_a_passage_like_a_later_holder_of_its_signatures_goes(spark, monkeypatch, tile_windows):
+    if tile_windows:
+        monkeypatch.setattr(substring_dedup, "TILE_WINDOWS", tile_windows)
+    texts = []
+    for chain in range(60):
+        words = prose(f"chain {chain}", 50)
+        for place in (8, 16, 24, 32, 40):
+            words = [*words[:place], f"edit{chain}at{place}", *words[place + 1 :]]
+            texts.append(words)
+    sets = [{tuple(words[at : at + 5]) for at in range(46)} for words in texts]
+    likes = [{other for other in range(own) if jaccard(sets[own], sets[other]) >= 0.75} for own in range(len(sets))]
+    rows = remove_repeated_passages(documents(spark, texts)).collect()
+    assert all(set(row.source_ids) <= likes[row.doc_id] for row in rows)
+    assert all(row.n_removed == 50 * bool(row.source_ids) for row in rows)
+    # At a similarity of 0.8, one passage in a hundred has too few votes.
+    assert sum(row.n_removed > 0 for row in rows) >= 0.97 * sum(map(bool, likes))
+
+
 def test_texts_lose_their_spans_and_nothing_else(cleaned):
     for name, row in cleaned.items():
         text, removed = text_of(TEXTS[name]) or "", removed_words(row)

@@ -6,6 +6,8 @@ hashes, ``compact_windows`` groups the passages of a text that share a min-hash
 1. Each window is paired with the earliest window of its signature. A crowd of copies thus gives one pair each.
 2. An interval join finds the passages that have such a pair under enough of the hashes.
 3. Those are compared, exactly, with each passage that their pairs point to.
+4. Those still *unsettled*, as they are like none of these, meet all other earlier holders of their signatures in
+   ``aligned_search``. Identical holders count once, and a common signature is cut into tiles that all meet.
 
 Verbatim repeats are never missed. If no pair of a repeat points to its original, every signature of that
 original was itself seen earlier; such passages are therefore also matched among themselves, by content.
@@ -22,17 +24,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.llm.aligned_search import are_alike, earlier_likes
 from tideline.llm.arrays import binary_array, merge_intervals, odd_multipliers, offsets_of, ranges, rows_of, runs
 from tideline.llm.columns import DOCUMENT, corpus_of, similarity_ratio
-from tideline.llm.compact_windows import compact_windows, covered_by, overlaps_and_unions, split_off_repeats
+from tideline.llm.compact_windows import compact_windows, covered_by, split_off_repeats
 from tideline.llm.exchange import MARK_WEIGHT, count_shards, repeated_keys, shards_for
 from tideline.llm.words import bytes_of, find_words, hash_shingles, text_batches
 from tideline.llm.workspace import Workspace
-from tideline.operators.groups import with_totals
+from tideline.operators.groups import lookup, with_totals
 
 # Texts are worked on in pages of this many passages, so that no row grows with the length of a text.
 PAGE_PASSAGES = 256
 
+# The windows of one signature are searched in tiles of about this many.
+TILE_WINDOWS = 8192
+
 # For sizing the shuffle only.
 BYTES_PER_WORD = 6
 
@@ -43,8 +49,12 @@ SOURCE_PAGE = [f"source_{name}" for name in PAGE]
 PAIR = [*PAGE, "source_doc", "source_version", "shift", "start", "end"]
 
 # A verified span of words with its source, or else a passage to match by the ``content`` of its shingles.
+# With neither, a range of unsettled passages.
 FINDINGS = ["doc", "version", "start", "end", "source_doc", "content"]
 
+# A window centred ``at`` a shingle. It ``seeks`` (1) or holds (0) the passages at these offsets of its surroundings.
+WINDOW = ["at", "signature", "seeks", "start", "end"]
+
 CLEANED = """doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>,
     source_ids array<long>, text string"""
 
@@ -84,7 +94,7 @@ class _Matcher:
     def join_intervals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs that cover a passage with enough votes, one for each page, source and shift.
 
-        The passages that have every vote follow, as pairs of a page with itself.
+        The passages with enough votes follow as pairs of a page with itself, and once more if they have every vote.
         """
         columns = [np.stack([batch[name].to_numpy() for name in [*PAIR, "hash"]]) for batch in batches]
         table = np.hstack([np.empty((len(PAIR) + 1, 0), np.int64), *columns])
@@ -103,9 +113,10 @@ class _Matcher:
         starts = np.minimum.reduceat(np.maximum(starts[hit], voted_starts[first[hit]]), groups)
         ends = np.maximum.reduceat(np.minimum(ends[hit], voted_ends[last[hit]]), groups)
 
-        sure_pages = table[:3, page_rows[sure_starts // (2 * PAGE_PASSAGES)]]
-        sure = np.vstack([sure_pages, sure_pages[:2], np.zeros_like(sure_starts), sure_starts, sure_ends])
-        pairs = np.hstack([np.vstack([table[:-2, hit[groups]], starts, ends]), sure])
+        own_starts, own_ends = np.append(voted_starts, sure_starts), np.append(voted_ends, sure_ends)
+        own_pages = table[:3, page_rows[own_starts // (2 * PAGE_PASSAGES)]]
+        own = np.vstack([own_pages, own_pages[:2], np.zeros_like(own_starts), own_starts, own_ends])
+        pairs = np.hstack([np.vstack([table[:-2, hit[groups]], starts, ends]), own])
         pairs[-2:] -= origins[pairs[-2] // (2 * PAGE_PASSAGES)]
         yield pa.record_batch(dict(zip(PAIR, pairs)))
 
@@ -124,27 +135,38 @@ class _Matcher:
         """A page's passages as overlapping rows."""
         return np.ndarray((len(shingles) // 4 - self.width + 1, self.width), np.uint32, shingles, strides=(4, 4))
 
-    def _similar_spans(self, own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words of those of some consecutive passages that are like their counterparts."""
-        overlaps, unions = overlaps_and_unions(own, others)
-        similar = np.flatnonzero(overlaps * self.threshold.denominator >= unions * self.threshold.numerator)
-        agree = own[similar] == others[similar]
-        return merge_intervals(similar + agree.argmax(axis=1), similar + self.words - agree[:, ::-1].argmax(axis=1))
+    def _shared_words(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Two rows: the word at which each passage starts to agree with its counterpart, and where that ends."""
+        agree = own == others
+        return np.stack([agree.argmax(axis=1), self.words - agree[:, ::-1].argmax(axis=1)])
 
     def _findings(self, page: dict) -> Iterator[tuple]:
         passages, origin = self._passages(page["shingles"]), page["page"] * PAGE_PASSAGES
-        sure, verbatim = np.zeros((2, len(passages)), bool)
+        voted, sure, verbatim, matched = np.zeros((4, len(passages)), bool)
+        stays = np.ones(len(passages) + self.words - 1, bool)
         for source in page["sources"]:
             for first, source_first, count in np.reshape(source["ranges"], (-1, 3)).tolist():
                 if source["shingles"] is None:
-                    sure[first : first + count] = True
+                    sure[first : first + count] |= voted[first : first + count]
+                    voted[first : first + count] = True
                 elif len(others := self._passages(source["shingles"])[source_first : source_first + count]):
                     own = slice(first, first + len(others))
                     equal = (passages[own] == others).all(axis=1)
                     verbatim[own] |= equal
-                    whole = [0], [len(others) + self.words - 1]
-                    for start, end in zip(*(whole if equal.all() else self._similar_spans(passages[own], others))):
-                        yield origin + first + int(start), origin + first + int(end), source["source_doc"], None
+                    if equal.all():
+                        spans = [(first, own.stop + self.words - 1)]
+                    elif len(like := first + np.flatnonzero(are_alike(passages[own], others, self.threshold))):
+                        matched[like] = True
+                        spans = zip(*merge_intervals(*like + self._shared_words(passages[like], others[like - first])))
+                    else:
+                        continue
+                    for start, end in spans:
+                        stays[start:end] = False
+                        yield origin + int(start), origin + int(end), source["source_doc"], None
+        staying = offsets_of(stays)
+        unsettled = origin + np.flatnonzero(voted & ~matched & (staying[self.words :] > staying[: -self.words]))
+        for start, end in zip(*merge_intervals(unsettled, unsettled + 1)):
+            yield int(start), int(end), None, None
         unexplained = np.flatnonzero(sure & ~verbatim)
         contents = (passages[unexplained] @ odd_multipliers(self.width)).view(np.int64)
         for start, content in zip((origin + unexplained).tolist(), contents.tolist()):
@@ -158,6 +180,46 @@ class _Matcher:
                 if rows := [(page["doc"], page["version"], *each) for page in pages for each in self._findings(page)]:
                     yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], FINDINGS)
 
+    def cut_surroundings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``windows`` of each text with their surroundings, less the offsets at which it has no passage."""
+        for batch in text_batches(batches):
+            shingles, offsets = hash_shingles(batch["text"], self.shingle_words)
+            shingles, all_rows = shingles.astype(np.uint32), rows_of(batch["windows"])
+            table = np.stack([field.to_numpy() for field in batch["windows"].flatten().flatten()])
+            for first in range(0, len(all_rows), TILE_WINDOWS):
+                rows = all_rows[first : first + TILE_WINDOWS]
+                windows = dict(zip(WINDOW, table[:, first : first + TILE_WINDOWS]))
+                origins, lengths = windows["at"] - self.width + 1, offsets[rows + 1] - offsets[rows]
+                windows["start"] = np.maximum(windows["start"], -origins)
+                windows["end"] = np.minimum(windows["end"], lengths - windows["at"])
+                places = np.clip(origins[:, None] + np.arange(2 * self.width - 1), 0, lengths[:, None] - 1)
+                around = shingles[offsets[rows, None] + places]
+                contents = binary_array(around.ravel(), np.arange(len(rows) + 1) * around.shape[1])
+                documents = {name: batch[name].take(rows) for name in DOCUMENT}
+                yield pa.record_batch(documents | windows | {"shingles": contents})
+
+    def search_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``FINDINGS``: the spans of the sought passages that are like an earlier one of their cell."""
+        offsets, room = np.arange(self.width), self.width + self.words
+        for batch in _whole_cells(batches):
+            doc, version, at, seeks, start, end, cell = (
+                batch[name].to_numpy() for name in [*DOCUMENT, "at", "seeks", "start", "end", "cell"]
+            )
+            around = bytes_of(batch["shingles"]).values.view(np.uint32).reshape(len(batch), -1)
+            given, is_seeker = (start[:, None] <= offsets) & (offsets < end[:, None]), seeks[:, None] > 0
+            cells, spans = np.unique(cell, return_inverse=True)[1], [np.empty((2, 0), np.int64)]
+            likes = earlier_likes(around, cells, given & is_seeker, given & ~is_seeker, self.threshold)
+            for offset, own, others in likes:
+                passages = around[:, offset : offset + self.width]
+                # All pairs of windows on one line, with room between them.
+                origins = (own * len(batch) + others) * room + offset
+                spans.append(origins + self._shared_words(passages[own], passages[others]))
+            starts, ends = merge_intervals(*np.hstack(spans))
+            own, others = np.divmod(starts // room, len(batch))
+            words = (at[own] - self.width + 1 + edges % room for edges in (starts, ends))
+            no_content = pa.nulls(len(own), pa.int64())
+            yield pa.record_batch([doc[own], version[own], *words, doc[others], no_content], FINDINGS)
+
     def all_spans(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, start and end of the maximal spans: the batch's ``spans`` and what its texts repeat themselves."""
         shingles, offsets = hash_shingles(batch["text"], self.shingle_words)
@@ -170,6 +232,18 @@ class _Matcher:
         return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``cell``, in batches that divide none."""
+    rest = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*rest, batch])
+        last = runs(batch["cell"].to_numpy())[0][-1]
+        rest = [batch[last:]]
+        if last:
+            yield batch[:last]
+    yield from rest
+
+
 def _cut_spans(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator[pa.RecordBatch]:
     """``CLEANED``. A span takes the white space after its last word with it."""
     for batch in text_batches(batches):
@@ -201,8 +275,8 @@ def _by_page(pairs: DataFrame, page: str, shift: Column) -> DataFrame:
     return paged.withColumns({"start": F.greatest(start, origin), "end": F.least(end, origin + PAGE_PASSAGES)})
 
 
-def _candidates(corpus: DataFrame, matcher: _Matcher, workspace: Workspace) -> DataFrame:
-    """``PAIR`` rows from the interval join."""
+def _later_windows(corpus: DataFrame, matcher: _Matcher, workspace: Workspace) -> tuple[DataFrame, int]:
+    """All windows but the earliest of each signature, paired with that one, and enough shards for them."""
     shards = count_shards(corpus, 2 * matcher.hashes / (matcher.width + 1) / BYTES_PER_WORD)
     marks = repeated_keys(corpus, matcher.signatures, ["hash", "start_back", "end_back"], shards)
     first = F.struct(*(F.col(f"first_{name}").alias(name) for name in [*DOCUMENT, "at"]))
@@ -215,17 +289,22 @@ def _candidates(corpus: DataFrame, matcher: _Matcher, workspace: Workspace) -> D
     crowded = crowded.withColumn("first", F.col("earliest")).drop("earliest").where(is_later)
     pairs = marks.where("NOT crowded").unionByName(crowded).selectExpr(
         *DOCUMENT,
+        "at",
         "hash",
+        "xxhash64(hash, first) AS signature",
         "first.doc AS source_doc",
         "first.version AS source_version",
         "first.at - at AS shift",
         "at - start_back AS start",
         "at - end_back + 1 AS end",
     )
-    paged = _by_page(pairs, "page", F.lit(0)).repartition(shards_for(corpus, MARK_WEIGHT * count), *PAGE)
-    candidates = workspace.keep(paged.mapInArrow(matcher.join_intervals, _longs(PAIR)), "candidates")
-    workspace.release(marks)
-    return candidates
+    return pairs, shards_for(corpus, MARK_WEIGHT * count)
+
+
+def _candidates(windows: DataFrame, shards: int, matcher: _Matcher, workspace: Workspace) -> DataFrame:
+    """``PAIR`` rows from the interval join."""
+    paged = _by_page(windows, "page", F.lit(0)).select(*PAIR, "hash").repartition(shards, *PAGE)
+    return workspace.keep(paged.mapInArrow(matcher.join_intervals, _longs(PAIR)), "candidates")
 
 
 def _verified(corpus: DataFrame, candidates: DataFrame, matcher: _Matcher, workspace: Workspace) -> DataFrame:
@@ -245,7 +324,52 @@ def _verified(corpus: DataFrame, candidates: DataFrame, matcher: _Matcher, works
     fetched = proposed.join(pages.toDF(*SOURCE_PAGE, "shingles"), SOURCE_PAGE)
     sources = fetched.unionByName(sure, allowMissingColumns=True)
     gathered = sources.groupBy(PAGE).agg(F.collect_list(F.struct("source_doc", "ranges", "shingles")).alias("sources"))
-    return workspace.keep(gathered.join(pages, PAGE).mapInArrow(matcher.verify, _longs(FINDINGS)), "findings")
+    findings = workspace.keep(gathered.join(pages, PAGE).mapInArrow(matcher.verify, _longs(FINDINGS)), "findings")
+    workspace.release(candidates, pages)
+    return findings
+
+
+def _seekers_and_holders(windows: DataFrame, unsettled: DataFrame, width: int, workspace: Workspace) -> DataFrame:
+    """``WINDOW`` rows: the windows over ``unsettled`` passages, and all ``windows`` of their signatures before them."""
+    place, origin = F.struct(*DOCUMENT, "at"), F.col("at") - width + 1
+    gaps = unsettled.selectExpr(*DOCUMENT, f"start div {PAGE_PASSAGES} AS page", "start AS low", "end AS high")
+    # Packed tables of small numbers look far smaller than they would be as a broadcast.
+    over = _by_page(windows, "page", F.lit(0)).join(gaps.hint("shuffle_hash"), PAGE).where("start < high AND low < end")
+    seekers = over.groupBy(*DOCUMENT, "at", "signature").agg(
+        F.min(F.greatest("start", "low") - origin).alias("start"), F.max(F.least("end", "high") - origin).alias("end")
+    )
+    seekers = workspace.keep(seekers.withColumn("seeks", F.lit(1)), "seekers")
+    last = seekers.groupBy("signature").agg(F.max(place).alias("last")).hint("shuffle_hash")
+    holders = lookup(windows, last, ["signature"]).where(place < F.col("last"))
+    holders = holders.selectExpr(*DOCUMENT, "at", "signature", "0 AS seeks", "0L AS start", f"{width}L AS end")
+    holders = workspace.keep(holders, "holders")
+    return lookup(seekers, holders.select("signature").distinct(), ["signature"]).unionByName(holders)
+
+
+def _searched(corpus: DataFrame, windows: DataFrame, shards: int, matcher: _Matcher, workspace: Workspace) -> DataFrame:
+    """``FINDINGS`` for ``WINDOW`` rows. A cell has one tile of a signature's seekers and one of its holders."""
+    wanted = windows.groupBy(DOCUMENT).agg(F.array_distinct(F.collect_list(F.struct(*WINDOW))).alias("windows"))
+    texts = corpus.drop("doc_id").join(wanted.hint("merge"), DOCUMENT).dropDuplicates(DOCUMENT)
+    cut = texts.mapInArrow(matcher.cut_surroundings, f"{_longs([*DOCUMENT, *WINDOW])}, shingles binary")
+    cut = workspace.keep(cut, "surroundings")
+    same = [*WINDOW[1:], "shingles"]
+    distinct = cut.where("seeks = 0").groupBy(same).agg(F.min(F.struct(*DOCUMENT, "at")).alias("first"))
+    members = cut.where("seeks = 1").unionByName(workspace.keep(distinct.select(*same, "first.*"), "distinct"))
+
+    tiles = members.groupBy("signature").agg(
+        F.ceil(F.sum("seeks") / TILE_WINDOWS).alias("across"),
+        F.ceil(F.sum(1 - F.col("seeks")) / TILE_WINDOWS).alias("down"),
+    )
+    tiles = workspace.keep(tiles.where("across > 1 OR down > 1"), "tiles")
+    tiled = lookup(members, tiles, ["signature"], "left").fillna(1, ["across", "down"])
+    lot = "xxhash64(doc, version, at)"
+    square = f"IF(seeks = 1, pmod({lot}, across) * down + other, other * down + pmod({lot}, down))"
+    cells = tiled.selectExpr("*", "explode(sequence(0L, IF(seeks = 1, down, across) - 1)) AS other").selectExpr(
+        *members.columns, f"xxhash64(signature, {square}) AS cell"
+    )
+    # A window seeks before it holds, so that it does not find itself.
+    ordered = cells.repartition(shards, "cell").sortWithinPartitions("cell", *DOCUMENT, "at", F.desc("seeks"))
+    return ordered.mapInArrow(matcher.search_cells, _longs(FINDINGS))
 
 
 def remove_repeated_passages(
@@ -271,12 +395,16 @@ def remove_repeated_passages(
         raise ValueError("a passage must be longer than a shingle, and needs from 1 to all of the hashes' votes")
     matcher = _Matcher(shingle_words, passage_words - shingle_words + 1, similarity_ratio(threshold), hashes, votes)
     workspace, corpus = Workspace(docs.sparkSession), corpus_of(docs)
-    findings = _verified(corpus, _candidates(corpus, matcher, workspace), matcher, workspace)
+    windows, shards = _later_windows(corpus, matcher, workspace)
+    findings = _verified(corpus, _candidates(windows, shards, matcher, workspace), matcher, workspace)
+    unsettled = findings.where("source_doc IS NULL AND content IS NULL")
+    rivals = _seekers_and_holders(windows, unsettled, matcher.width, workspace)
+    verified = findings.where("source_doc IS NOT NULL").union(_searched(corpus, rivals, shards, matcher, workspace))
 
     place = F.struct(*DOCUMENT, "start")
     alike = with_totals(findings.where("content IS NOT NULL"), ["content"], F.min(place).alias("first"))
     repeats = alike.where(F.col("first") < place).withColumn("source_doc", F.col("first.doc")).select(FINDINGS)
-    spans = findings.where("content IS NULL").union(repeats).groupBy(DOCUMENT).agg(
+    spans = verified.union(repeats).groupBy(DOCUMENT).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"),
         F.sort_array(F.collect_set("source_doc")).alias("source_ids"),
     )
