@@ -23,8 +23,7 @@ def brute_force(text, chain_length=3, spot_distance=1):
         before += word not in ANCHORS + STOP_WORDS
         spots += [(word, before)] * (word in ANCHORS)
     for start, end in pairwise([0, *(at for _, at in spots), len(content)]):
-        if end - start > 32 or len(content) <= 32:
-            spots += [(content[place], place + 1) for place in range(start, end)]
+        spots += [(content[at], at + 1) for at in range(start, end) if end - start > 32 or len(content) - 32 <= at < 32]
     reach = chain_length * spot_distance
     return {(word, *content[at + spot_distance - 1 : at + reach : spot_distance]) for word, at in spots} or {text or ""}
 
@@ -51,6 +50,18 @@ def test_a_menu_before_an_article_leaves_its_fingerprint_alone(spark):
     assert compare_texts(rows, {"page": "page"}).first().near_page == 1
 
 
+@pytest.mark.parametrize("anchor", ["the", ""])
+def test_one_more_word_leaves_a_near_copy_at_every_length(spark, anchor):
+    def text(seed, count):
+        return text_of([f"{anchor * (place % 4 == 0)} w{seed}x{place}" for place in range(count)])
+
+    pairs = [(text(count, count), text(count, count + 1)) for count in range(24, 72)]
+    compared = compare_texts(small_frame(spark, pairs, "text string, longer string"), {"longer": "longer"})
+    assert min(row.near_longer for row in compared.collect()) >= 0.75
+    found = match_documents(documents(spark, [text(0, 32), text(0, 33)]))
+    assert bag(found) == bag([(0, False, None), (1, True, 0)])
+
+
 def test_matches_are_those_of_brute_force(spark):
     texts = [*ODD_TEXTS, *(text_of(edited(article(n % 9, 150 + n), n, n % 7)) for n in range(90))]
     sets = list(map(brute_force, texts))

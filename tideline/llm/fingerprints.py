@@ -41,8 +41,10 @@ STOP_WORDS = tuple(
 class SpotSigs:
     """A chain has ``chain_length`` content words, taking every ``spot_distance``-th after its anchor.
 
-    Anchors leave little of a text with at most ``sparse_words`` content words, and nothing of a longer
-    stretch without them, such as a table or another language. There every content word acts as one.
+    Anchors leave little of a short text, so a content word acts as one if it is among both the first and the last
+    ``sparse_words`` of its text. As a text grows it loses these one at a time, and so stays like its near copies.
+    Anchors leave nothing of a longer stretch without them, such as a table or another language. There every
+    content word acts as one.
     """
 
     anchors: tuple[str, ...] = ANCHORS
@@ -61,9 +63,11 @@ class SpotSigs:
             return F.when(words[place].isin(*self.anchors), spot)
 
         def if_sparse(start: Column, end: Column) -> Column:
-            is_sparse = (end - start > self.sparse_words) | (F.size(content) <= self.sparse_words)
+            is_bare = end - start > self.sparse_words
+            start = F.when(is_bare, start).otherwise(F.greatest(start, F.size(content) - self.sparse_words))
+            end = F.when(is_bare, end).otherwise(F.least(end, F.lit(self.sparse_words)))
             each = F.transform(F.sequence(start, end - 1), lambda place: signature(content[place], place + 1))
-            return F.when(is_sparse & (start < end), each)
+            return F.when(start < end, each)
 
         def of_spots(spots: Column) -> Column:
             cuts = spots["content_before"]
