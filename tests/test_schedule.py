@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameReader
 
-from tests.support import KEPT, NOW, ROWS, bag, bets, column, files_under, store, table_of
-from tideline import PolicyRegistry, maintain_all
+from tests.support import DAYS, KEPT, NOW, ROWS, bag, bets, column, files_under, store, table_of
+from tideline import KeyedTable, PolicyRegistry, maintain_all, store_family
 from tideline.audit.failures import failed_functions_digest
 from tideline.audit.reconciling import purges_without_archive, unapplied_boundary_changes
 from tideline.cli import main
@@ -119,6 +120,25 @@ def test_the_catalog_opens_neither_old_layouts_nor_released_files(warehouse, mon
     assert sum(column(warehouse_catalog(warehouse, None).sizes, "row_total")) == 6
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_the_catalog_never_gathers_all_live_folders(spark, warehouse, monkeypatch, is_mounted):
+    rows = bets(spark, ROWS["bets"]).selectExpr("*", "parse_json(string(id)) AS details")
+    store_family(warehouse.family_path("db", "größe +"), DAYS, [KeyedTable("bets", rows, "at")])
+    listed, read = [], DataFrameReader.parquet
+
+    def watched(reader, *paths):
+        listed.append(sum("/data/" in path for path in paths))
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    if not is_mounted:
+        monkeypatch.setattr("tideline.fleet.inventory.open_folder", lambda spark, path: None)
+        monkeypatch.setattr("tideline.fleet.inventory.FOLDERS_PER_SCAN", 3)
+    sizes = warehouse_catalog(warehouse, None).sizes.select("partition_number", "row_total")
+    assert bag(sizes) == bag([(1, 1), (2, 2), (4, 1), (5, 1), (10, 1), (13, 2)])
+    assert max(listed) == (0 if is_mounted else 3)
+
+
 def test_the_registry_keeps_one_policy_per_function(spark, warehouse):
     registry = PolicyRegistry.create(warehouse, table_of(spark, "retention_policies", POLICIES[4:], **USUAL))
     offered = [(9, "db", "Late"), (7, "db", "PAUSED"), (8, "db", "early"), (10, "DB", "late")]

@@ -4,16 +4,22 @@ With it, the fleet's plans and reports work on stored families just as on a cata
 from a database server. Ids are hashes of names, so they stay the same from one reading to the next.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSelector, LocalFileSystem
+from pyarrow.parquet import read_metadata
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tideline.operators.groups import lookup, scan_groups, sum_before
 from tideline.session import small_frame
 from tideline.sources.catalog import PAGES_PER_MB, Catalog
-from tideline.sources.scratch import materialize
+from tideline.sources.folders import MountedFolder, open_folder
+from tideline.sources.scratch import materialize, scratch_path
 from tideline.sources.warehouse import Warehouse
 
 PAGE_BYTES = 2**20 // PAGES_PER_MB
@@ -26,6 +32,11 @@ LAYOUT = """
 PATH = "split(url_decode(replace(path, '+', '%2B')), '/')"
 FAMILY = f"slice({PATH}, -4, 2)"
 
+FILES = "function_id bigint, folder string, length bigint, count bigint"
+
+# Spark's readers keep their list of files on the client, so one scan is given no more folders than this.
+FOLDERS_PER_SCAN = 10_000
+
 
 def warehouse_catalog(warehouse: Warehouse, policies: DataFrame) -> Catalog:
     """The warehouse's functions, slots, tables and counters under ``policies``. It has no file groups."""
@@ -123,11 +134,25 @@ class _Inventory:
         return merged.where("table_id IS NOT NULL").withColumn("partition_number", F.expr("int(passed + 1)"))
 
     def _files(self) -> DataFrame:
-        """The rows and bytes of every live data file. Asking for a column that none has reads only footers."""
-        tables = self._layouts.selectExpr("family_path", "inline(tables)").where("key IS NOT NULL")
-        live = tables.selectExpr("family_path", "explode(folders)").collect()
-        if not live:
-            return small_frame(self._spark, [], "function_id bigint, folder string, length bigint, count bigint")
+        """The rows and bytes of every live data file.
+
+        Tasks list a mounted disk themselves. Storage that only Spark's readers can open is scanned in turns.
+        """
+        tables = self._layouts.selectExpr("function_id", "family_path", "inline(tables)").where("key IS NOT NULL")
+        live = tables.selectExpr("function_id", "family_path", "explode(folders) AS folder")
+        if not (count := live.count()):
+            return small_frame(self._spark, [], FILES)
+        tasks = max(self._spark.sparkContext.defaultParallelism, count // FOLDERS_PER_SCAN + 1)
+        live, root = live.repartition(tasks, "family_path", "folder"), open_folder(self._spark, self._root)
+        if isinstance(root, MountedFolder):
+            return materialize(_mounted_files(live, root.uri.removeprefix("file:")), "files")
+        waiting, counted = live.select("family_path", "folder").toLocalIterator(), scratch_path(self._spark)
+        while some := list(islice(waiting, FOLDERS_PER_SCAN)):
+            self._scanned_files(some).write.parquet(counted, mode="append")
+        return self._spark.read.schema(FILES).parquet(counted)
+
+    def _scanned_files(self, live: list[Row]) -> DataFrame:
+        """``FILES`` of those folders. Asking for a column that none has reads only footers."""
         return (
             self._spark.read.schema("_none int")
             .options(recursiveFileLookup=True, ignoreMissingFiles=True)
@@ -144,6 +169,26 @@ class _Inventory:
         )
 
 
+def _mounted_files(live: DataFrame, root: str) -> DataFrame:
+    """``FILES`` of the ``live`` folders, from their footers."""
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = [
+                {"function_id": row["function_id"], "folder": row["folder"], "length": file.size, "count": count}
+                for row in batch.to_pylist()
+                for file in LocalFileSystem().get_file_info(
+                    FileSelector(f"{root}/{row['family_path']}/data/{row['folder']}", recursive=True)
+                )
+                if file.is_file and not file.base_name.startswith(("_", "."))
+                if (count := read_metadata(file.path).num_rows)
+            ]
+            if files:
+                yield pa.RecordBatch.from_pylist(files)
+
+    return live.mapInArrow(read_footers, FILES)
+
+
 def _typed(text: str) -> list[str]:
     return [
         f"IF(integer_key, NULL, try_cast(url_decode({text}) AS timestamp_ntz)) AS boundary_time",
