@@ -1,6 +1,11 @@
 """The operators' definitions as plain loops. Documents are pairs of id and text, in order of id."""
 
+import hashlib
+import math
 import re
+import zlib
+from collections import Counter
+from itertools import chain
 
 from tokenizers import Tokenizer
 
@@ -63,3 +68,66 @@ def mix_targets(sizes, budget):
         targets |= full or shares
         left -= sum(full.values())
     return targets
+
+
+def ngram_words(text):
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def ngram_buckets(text):
+    words = ngram_words(text)
+    return [zlib.crc32(b" ".join(words[at : at + n])) % 10_000 for n in (1, 2, 3) for at in range(len(words) - n + 1)]
+
+
+def importance_sample(rows, target, percent):
+    """``(doc_id, n_features, weight, score, rank)`` of each ``(doc_id, text)``."""
+    features = [ngram_buckets(text) for _, text in rows]
+    own, wanted = Counter(chain(*features)), Counter(chain(*map(ngram_buckets, target)))
+    own_total, wanted_total = own.total() + 10_000, wanted.total() + 10_000
+    gains = {
+        bucket: math.floor(1000 * math.log((wanted[bucket] + 1) * own_total / ((hits + 1) * wanted_total)))
+        for bucket, hits in own.items()
+    }
+    scored = []
+    for (doc_id, _), buckets in zip(rows, features):
+        lot = int(sha256(f"42:{'' if doc_id is None else doc_id}")[:8], 16)
+        weight, noise = sum(map(gains.get, buckets)), math.floor(-1000 * math.log(-math.log((lot + 0.5) / 2**32)))
+        scored.append([doc_id, len(buckets), weight, weight + noise, None])
+    eligible = [row for row, (_, text) in zip(scored, rows) if len(ngram_words(text)) >= 20]
+    eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row[4] = rank
+    return scored
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(fields):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_levels(leaves):
+    levels = [leaves]
+    while len(nodes := levels[-1]) > 1:
+        levels.append([sha256("".join(nodes[at : at + 2])) for at in range(0, len(nodes), 2)])
+    return levels
+
+
+def merkle_path(levels, index):
+    siblings = [(nodes, (index >> level) ^ 1) for level, nodes in enumerate(levels[:-1])]
+    return tuple(("".join(nodes[at : at + 1]), at % 2 == 0) for nodes, at in siblings)
+
+
+def merkle_proofs(rows):
+    """The root, and ``(doc_id, leaf, subroot, path)`` of each ``(doc_id, source, lang, n_chars, text)``."""
+    langs = sorted({row[2] for row in rows}, key=lambda lang: (lang is not None, (lang or "").encode()))
+    groups = [sorted((row[0] is not None, row[0], merkle_leaf(row)) for row in rows if row[2] == it) for it in langs]
+    trees = [merkle_levels([leaf for *_, leaf in group]) for group in groups]
+    top = merkle_levels([levels[-1][0] for levels in trees])
+    return top[-1][0], [
+        (doc_id, leaf, levels[-1][0], merkle_path(levels, index) + merkle_path(top, number))
+        for number, (group, levels) in enumerate(zip(groups, trees))
+        for index, (_, doc_id, leaf) in enumerate(group)
+    ]

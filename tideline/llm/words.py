@@ -56,12 +56,17 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 def find_words(texts: Ragged) -> Words:
     """Words are the stretches between ASCII white space."""
     solid = (texts.values != ord(" ")) & ((texts.values < ord("\t")) | (texts.values > ord("\r")))
+    return find_stretches(solid, texts.offsets)
+
+
+def find_stretches(solid: np.ndarray, offsets: np.ndarray) -> Words:
+    """The longest stretches of ``solid`` bytes within each of the texts that start at ``offsets``."""
     joined = np.zeros(len(solid) + 1, bool)
     joined[1:-1] = solid[:-1] & solid[1:]
-    joined[texts.offsets] = False
+    joined[offsets] = False
     starts = np.flatnonzero(solid & ~joined[:-1])
     ends = np.flatnonzero(solid & ~joined[1:]) + 1
-    return Words(starts, ends, np.searchsorted(starts, texts.offsets))
+    return Words(starts, ends, np.searchsorted(starts, offsets))
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
