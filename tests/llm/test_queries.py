@@ -117,3 +117,18 @@ def test_quality_scores_are_accurate_on_held_out_labels_and_never_see_them(spark
     flipped = labels.withColumn("quality", labels.quality.bitwiseXOR(queries.is_held_out().cast("int")))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(rows)
+
+
+def test_importance_sample(spark, folder):
+    target = pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()
+    drawn = queries.importance_sample(spark, folder)
+    assert {kind for _, kind in drawn.dtypes} == {"bigint"}
+    assert bag(drawn) == bag(brute_force.importance_sample(list(texts_in(folder).items()), target, percent=5))
+
+
+def test_token_round_trip(spark, folder):
+    encode = brute_force.encoder(queries.tokenizer_path())
+    assert bag(queries.token_round_trip(spark, folder)) == bag(
+        (doc_id, len(ids := encode(text)), sha256(",".join(map(str, ids)).encode()), sha256(text.encode()))
+        for doc_id, text in texts_in(folder).items()
+    )

@@ -1,0 +1,62 @@
+"""Joining every element of an array column to a broadcast table, and getting the arrays back without a shuffle.
+
+A broadcast join leaves rows in their task and in their order. So the elements of one array are still side by side
+after it, and their positions say where the next array begins. ``groupBy`` would sort and shuffle them all.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tideline.functions.names import quoted
+
+# Elements that are put together at a time, unless one array has more.
+BATCH_ELEMENTS = 200_000
+
+# Takes the other columns of some rows and, per row, the values that its elements found; null where one found none.
+Assembly = Callable[[pa.RecordBatch, pa.ListArray], pa.RecordBatch]
+
+
+def join_elements(rows: DataFrame, column: str, table: DataFrame, assemble: Assembly, schema: StructType) -> DataFrame:
+    """Look up the elements of ``column`` in ``table`` and let ``assemble`` make rows of ``schema`` of the results.
+
+    ``table`` has two columns, a unique key and a value. It is broadcast, so the caller must have bounded its size.
+    A null or empty array comes as one element that found nothing.
+    """
+    # The first field is a filler, as Arrow cannot carry a struct without any.
+    others = F.struct(F.lit(0).alias(column), *map(quoted, rows.drop(column).columns))
+    elements = rows.select(others.alias("others"), F.col(column).alias("array")).select(
+        "others", F.posexplode_outer("array").alias("position", "key")
+    )
+    position = F.coalesce("position", F.lit(0))
+    joined = elements.join(F.broadcast(table.toDF("key", "value")), "key", "left").select(
+        position.alias("position"), "value", F.when(position == 0, F.col("others")).alias("others")
+    )
+
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_arrays(batches):
+            positions = batch["position"].to_numpy()
+            firsts = np.flatnonzero(positions == 0)
+            if np.count_nonzero(np.diff(positions) == 1) + len(firsts) != len(positions):
+                raise RuntimeError("the elements of an array did not stay in their order")
+            values = pa.ListArray.from_arrays(np.append(firsts, len(batch)).astype(np.int32), batch["value"])
+            yield assemble(pa.RecordBatch.from_struct_array(batch["others"].take(firsts)).remove_column(0), values)
+
+    return joined.mapInArrow(regroup, schema)
+
+
+def _whole_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same elements in larger batches that end where an array does."""
+    held, count = [], 0
+    for batch in batches:
+        if count >= BATCH_ELEMENTS and (first := batch["position"].index(0).as_py()) >= 0:
+            yield pa.concat_batches([*held, batch[:first]])
+            held, count, batch = [], 0, batch[first:]
+        held.append(batch)
+        count += len(batch)
+    if count:
+        yield pa.concat_batches(held)

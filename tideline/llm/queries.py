@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a snapshot folder with ``documents.parquet`` and ``labels.parquet``."""
+"""Ready-made corpus queries over a snapshot folder with the tables ``documents``, ``labels`` and ``benchmark``."""
 
 import os
 from collections.abc import Callable
@@ -7,15 +7,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.llm.bpe import decode_ids, encode_texts
 from tideline.llm.exact_dedup import index_texts
 from tideline.llm.jaccard_join import jaccard_components
 from tideline.llm.line_dedup import remove_similar_lines
 from tideline.llm.mixing import cyclic_weights, plan_mix
 from tideline.llm.packing import cut_documents, pack_pieces
 from tideline.llm.quality import QualityModel, train_quality_model
+from tideline.llm.resampling import resample
 from tideline.llm.secret_scan import BASE_RULES, scan_secrets
 from tideline.llm.substring_dedup import remove_repeated_passages
 from tideline.llm.suffix_dedup import remove_repeated_bytes
+from tideline.llm.vocabulary import Vocabulary
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -122,3 +125,17 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return quality_model(docs, sf_dir).score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and its rank if it is in the twentieth that is drawn."""
+    return resample(read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
+    vocabulary = Vocabulary.load(tokenizer_path())
+    encoded = encode_texts(read_documents(spark, sf_dir), vocabulary).withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256)}
+    )
+    return decode_ids(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
