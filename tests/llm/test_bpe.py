@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, text_of
 from tests.support import bag, plan_of
-from tideline.llm.bpe import decode_ids, encode_texts, word_table
+from tideline.llm.bpe import encode_texts, word_table
 from tideline.llm.queries import tokenizer_path
+from tideline.llm.tokens import Tokens
 from tideline.llm.vocabulary import Vocabulary
 from tideline.session import small_frame
 
@@ -47,10 +48,10 @@ def test_ids_are_the_tokenizers_and_decode_to_the_text(spark, vocabulary, tokeni
     rows = [(number, text_of(text)) for number, text in enumerate(texts)]
     rows += [(5, "same id"), (5, "same id"), (None, "no id"), (None, "none either")]
     encoded = encode_texts(documents(spark, rows), vocabulary, frequent_words)
-    assert bag((doc_id, tuple(ids)) for doc_id, ids in encoded.collect()) == bag(
+    assert bag((doc_id, tuple(ids)) for doc_id, ids in encoded.rows().collect()) == bag(
         (doc_id, tuple(tokenizer.encode(text or "", add_special_tokens=False).ids)) for doc_id, text in rows
     )
-    assert bag(decode_ids(encoded, vocabulary)) == bag((doc_id, text or "") for doc_id, text in rows)
+    assert bag(encoded.decode(vocabulary).drop("ids")) == bag((doc_id, text or "") for doc_id, text in rows)
 
 
 def test_the_table_holds_each_word_once(spark, vocabulary, tokenizer):
@@ -62,8 +63,8 @@ def test_the_table_holds_each_word_once(spark, vocabulary, tokenizer):
 def test_any_ids_decode_as_in_the_tokenizer_without_a_shuffle(spark, vocabulary, tokenizer):
     lists = [random.Random(seed).choices([*range(94, 256), 50256, 60000, 1000], k=seed % 9) for seed in range(400)]
     rows = [(number, ids, "old", "kept") for number, ids in enumerate([*lists, None, [None, 64]])]
-    clashing = small_frame(spark, rows, "position int, ids array<int>, decoded string, key string")
-    decoded = decode_ids(clashing, vocabulary)
+    clashing = small_frame(spark, rows, "id int, ids array<int>, decoded string, rows string")
+    decoded = Tokens.of(clashing).decode(vocabulary).drop("ids")
     assert bag(decoded) == bag(
         (number, "kept", tokenizer.decode([each for each in ids or [] if each], skip_special_tokens=False))
         for number, ids, *_ in rows
@@ -71,9 +72,11 @@ def test_any_ids_decode_as_in_the_tokenizer_without_a_shuffle(spark, vocabulary,
     assert "BroadcastHashJoin" in plan_of(decoded) and "hashpartitioning" not in plan_of(decoded)
 
 
-def test_no_documents_and_no_other_columns(spark, vocabulary):
-    assert decode_ids(encode_texts(documents(spark, []), vocabulary), vocabulary).collect() == []
-    assert bag(decode_ids(small_frame(spark, [([64],), ([],)], "ids array<int>"), vocabulary)) == bag([("a",), ("",)])
+def test_no_documents_and_every_id_at_once(spark, vocabulary, tokenizer):
+    assert encode_texts(documents(spark, []), vocabulary).decode(vocabulary).collect() == []
+    ids = list(range(tokenizer.get_vocab_size()))
+    decoded = Tokens.of(small_frame(spark, [(ids,)], "ids array<long>")).decode(vocabulary).first().decoded
+    assert decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
 def test_a_tokenizer_that_rewrites_its_input_is_refused():

@@ -1,8 +1,8 @@
-"""Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
+"""Byte-pair encoding through a table of distinct words.
 
 Texts are split into words, the tokenizer sees each distinct word of the corpus once, and joins bring the ids back
 to the words' positions. Words are heavily skewed, so that join has two parts. A bounded number of the most frequent
-words is broadcast. All others, none of which can be hot, meet the table in a shuffle and return to their document.
+words is broadcast and joined where the texts are. All others meet the table in a shuffle and return to their document.
 """
 
 from collections.abc import Iterator
@@ -10,42 +10,42 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from tideline.llm.arrays import slices_of
+from tideline.llm.arrays import offsets_of, slices_of
 from tideline.llm.columns import DOCUMENT, corpus_of
-from tideline.llm.elementwise import join_elements
+from tideline.llm.tokens import Tokens, as_one_row
 from tideline.llm.vocabulary import Vocabulary
-from tideline.llm.words import BATCH_BYTES, text_batches
+from tideline.llm.words import BATCH_BYTES, bytes_of, hash_ranges, text_batches
 from tideline.llm.workspace import Workspace
-from tideline.session import small_frame
 
-# What is broadcast: at most so many words of at most so many bytes, and so at most 40 MB with their ids.
-FREQUENT_WORDS = 2**18
+# What is broadcast: at most so many words of at most so many bytes. With their ids that is about 40 MB, 180 at worst.
+FREQUENT_WORDS = 2**20
 FREQUENT_WORD_BYTES = 32
 
-# A task counts words until it knows so many, then passes the counts on and starts afresh.
-COUNTED_WORDS = 1_000_000
+# A task adds up its batches' counts until it holds so many, then passes them on and starts afresh.
+HELD_COUNTS = 400_000
 
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct ``word`` of the texts with its number of ``uses``."""
 
-    def added_up(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        totals = pa.Table.from_batches(tallies).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return totals.rename_columns(["word", "uses"]).to_batches()
+    def added_up(tallies: list[pa.StructArray]) -> pa.RecordBatch:
+        words, counts = pa.concat_arrays(tallies).flatten()
+        words = words.dictionary_encode()
+        return pa.record_batch({"word": words.dictionary, "uses": np.bincount(words.indices, counts).astype(np.int64)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
         for batch in text_batches(batches):
-            tallies.append(pa.RecordBatch.from_struct_array(vocabulary.split(batch["text"]).flatten().value_counts()))
-            if sum(map(len, tallies)) >= COUNTED_WORDS:
-                yield from added_up(tallies)
+            tallies.append(vocabulary.split(batch["text"]).flatten().value_counts())
+            if sum(map(len, tallies)) >= HELD_COUNTS:
+                yield added_up(tallies)
                 tallies = []
         if tallies:
-            yield from added_up(tallies)
+            yield added_up(tallies)
 
     tallies = corpus_of(docs).select("text").mapInArrow(count, "word string, uses long")
     return tallies.groupBy("word").agg(F.sum("uses").alias("uses"))
@@ -62,31 +62,57 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return count_words(docs, vocabulary).mapInArrow(encode, "word string, uses long, ids array<int>")
 
 
-def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` short words with the most uses, cut off by a histogram so that no task ranks them all."""
-    short = table.where(F.octet_length("word") <= FREQUENT_WORD_BYTES).withColumn("step", F.floor(8 * F.log2("uses")))
-    for step, words in sorted(short.groupBy("step").count().collect(), reverse=True):
-        limit -= words
-        if limit < 0:
-            return short.where(F.col("step") > step).select("word", "ids")
-    return short.select("word", "ids")
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = bytes_of(words)
+    return hash_ranges(data, offsets[:-1], offsets[1:])
 
 
-def _rare_ids(corpus: DataFrame, vocabulary: Vocabulary, table: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Per document with words that are not ``frequent``, the ids of each of them by position, as ``rare``."""
+class _FrequentWords:
+    """The head of the word table, indexed by hash: the broadcast side of the join."""
+
+    def __init__(self, table: DataFrame, limit: int):
+        self._words, self.ids = (column.combine_chunks() for column in self._head(table, limit).toArrow().columns)
+        hashes = _hashes(self._words)
+        self._rows = np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._rows]
+
+    @staticmethod
+    def _head(table: DataFrame, limit: int) -> DataFrame:
+        """At most ``limit`` short words with the most uses, cut off by a histogram so that no task ranks them all."""
+        short = table.where(F.octet_length("word") <= FREQUENT_WORD_BYTES)
+        step = F.floor(8 * F.log2("uses"))
+        for reached, words in sorted(short.groupBy(step).count().collect(), reverse=True):
+            limit -= words
+            if limit < 0:
+                return short.where(step > reached).select("word", "ids")
+        return short.select("word", "ids")
+
+    def rows_of(self, words: pa.Array) -> np.ndarray:
+        """The row that joins with each word, or -1. Words are compared, not just their hashes."""
+        if not len(self._rows):
+            return np.full(len(words), -1)
+        distinct = words.dictionary_encode()
+        rows = self._rows.take(np.searchsorted(self._hashes, _hashes(distinct.dictionary)), mode="clip")
+        return np.where(pc.equal(self._words.take(rows), distinct.dictionary), rows, -1).take(distinct.indices)
+
+
+def _rare_ids(corpus: DataFrame, vocabulary: Vocabulary, table: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Per document with words that are not ``frequent``, the ids of each of them in their order, as ``rare``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            yield batch.select(DOCUMENT).append_column("words", vocabulary.split(batch["text"]))
+            words = vocabulary.split(batch["text"])
+            is_rare = frequent.value.rows_of(words.values) < 0
+            rare = pa.ListArray.from_arrays(offsets_of(is_rare)[words.offsets], words.values.filter(is_rare))
+            yield batch.select(DOCUMENT).append_column("words", rare)
 
     words = corpus.select(*DOCUMENT, "text").mapInArrow(split, "doc long, version long, words array<string>")
-    uses = words.select(*DOCUMENT, F.posexplode("words").alias("position", "word"))
-    rare = uses.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(table.hint("merge"), "word")
-    return rare.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
+    uses = words.select(*DOCUMENT, F.posexplode("words").alias("position", "word")).join(table.hint("merge"), "word")
+    return uses.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
 
 
-def _words_with(corpus: DataFrame, vocabulary: Vocabulary, rare: DataFrame) -> DataFrame:
-    """``doc_id``, ``words`` and ``rare`` of every row. The texts are the bulk of this shuffle and go compressed."""
+def _compressed(corpus: DataFrame) -> DataFrame:
+    """The corpus with ``size`` and ``packed`` in place of each text, which is the bulk of the last shuffle."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 1)
@@ -95,33 +121,25 @@ def _words_with(corpus: DataFrame, vocabulary: Vocabulary, rare: DataFrame) -> D
             sized = batch.drop_columns("text").append_column("size", pc.binary_length(batch["text"]).cast("int64"))
             yield sized.append_column("packed", pa.array(packed, pa.binary()))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for batch in (each[rows] for each in batches for rows in slices_of(each["size"].to_numpy(), BATCH_BYTES)):
-            packed = zip(batch["packed"].to_pylist(), batch["size"].to_pylist())
-            texts = pa.array([codec.decompress(*each, asbytes=True) for each in packed], pa.binary())
-            yield batch.select(["doc_id", "rare"]).append_column("words", vocabulary.split(texts))
-
-    doc_id = f"doc_id {corpus.schema['doc_id'].dataType.simpleString()}"
-    packed = corpus.mapInArrow(compress, f"{doc_id}, doc long, version long, size long, packed binary")
-    joined = packed.join(rare.hint("merge"), DOCUMENT, "left").drop(*DOCUMENT)
-    return joined.mapInArrow(split, f"{doc_id}, rare array<array<int>>, words array<string>")
-
-
-def _splice(documents: pa.RecordBatch, found: pa.ListArray) -> pa.RecordBatch:
-    """Each document's ids: those that its frequent words found, with the rare ones in the gaps."""
-    no_word = pa.scalar([[]], documents["rare"].type)
-    words, is_gap = found.values, found.values.is_null().to_numpy(zero_copy_only=False)
-    # An empty text comes as one gap for which there is no word.
-    is_empty = pc.and_(documents["rare"].is_null(), is_gap[found.offsets[:-1]])
-    rare = pc.if_else(is_empty, no_word, documents["rare"]).flatten()
-    sources = np.where(is_gap, len(words) + np.cumsum(is_gap) - 1, np.arange(len(words)))
-    whole = pa.concat_arrays([words, rare.cast(words.type)]).take(sources)
-    ids = pa.ListArray.from_arrays(whole.offsets.take(found.offsets), whole.values)
-    return pa.record_batch({"doc_id": documents["doc_id"], "ids": ids})
-
-
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    return corpus.mapInArrow(compress, "doc_id long, doc long, version long, size long, packed binary")
+
+
+def _decompressed(batch: pa.RecordBatch) -> pa.Array:
+    codec, packed = pa.Codec("zstd"), zip(batch["packed"].to_pylist(), batch["size"].to_pylist())
+    return pa.array([codec.decompress(*each, asbytes=True) for each in packed], pa.binary())
+
+
+def _ids_by_position(words: pa.ListArray, frequent: _FrequentWords, rare: pa.ListArray) -> pa.ListArray:
+    """Each text's ids: those of its frequent words, with the ``rare`` ones in the gaps between them."""
+    rows = frequent.rows_of(words.values)
+    is_rare = rows < 0
+    found = frequent.ids.take(rows[~is_rare])
+    sources = np.where(is_rare, len(found) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
+    ids = pa.concat_arrays([found, rare.cast(found.type)]).take(sources)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUENT_WORDS) -> Tokens:
     """``doc_id`` and the ``ids`` of every row's text, exactly as the tokenizer gives them for the whole of it.
 
     No special token is added, but the name of one inside a text becomes its id. ``frequent_words`` moves work
@@ -132,28 +150,16 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int =
     is encoded whole, by a task that needs some thirty times its size in memory.
     """
     workspace = Workspace(docs.sparkSession)
-    corpus = corpus_of(docs).withColumn("version", F.xxhash64("text"))
+    corpus = corpus_of(docs).withColumns({"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")})
     table = workspace.keep(word_table(docs, vocabulary), "words")
-    frequent = workspace.keep(_most_frequent(table, frequent_words).hint("rebalance"), "frequent")
+    frequent = docs.sparkSession.sparkContext.broadcast(_FrequentWords(table, frequent_words))
     rare = workspace.keep(_rare_ids(corpus, vocabulary, table, frequent), "rare")
     workspace.release(table)
-    schema = StructType([docs.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))]).toNullable()
-    return join_elements(_words_with(corpus, vocabulary, rare), "words", frequent, _splice, schema)
-
 
-def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``rows`` with their ``ids`` replaced by the ``decoded`` text, which also replaces any column of that name.
-
-    Special tokens are spelt out. Null ids and ids that the vocabulary lacks are skipped, a null or empty list gives
-    an empty text, and bytes that are no UTF-8 become U+FFFD. All other columns pass through, whatever their names.
-    """
-    others = rows.drop("ids", "decoded").schema
-    schema = StructType([*others, StructField("decoded", BinaryType())]).toNullable()
-
-    def concatenate(batch: pa.RecordBatch, found: pa.ListArray) -> pa.RecordBatch:
-        known = pa.ListArray.from_arrays(found.offsets, found.values.fill_null(b""))
-        return batch.append_column("decoded", pc.binary_join(known, pa.scalar(b"", found.values.type)))
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (each[rows] for each in batches for rows in slices_of(each["size"].to_numpy(), BATCH_BYTES)):
+            ids = _ids_by_position(vocabulary.split(_decompressed(batch)), frequent.value, batch["rare"].flatten())
+            yield as_one_row(batch.select(["doc_id"]).append_column("ids", ids))
 
-    pieces = small_frame(rows.sparkSession, vocabulary.pieces().items(), "id int, piece binary")
-    joined = join_elements(rows.drop("decoded"), "ids", pieces, concatenate, schema)
-    return joined.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    joined = _compressed(corpus).join(rare.hint("merge"), DOCUMENT, "left").drop(*DOCUMENT)
+    return Tokens(joined.mapInArrow(assemble, "rows array<struct<doc_id: long, ids: array<int>>>"))

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.bpe import decode_ids, encode_texts
+from tideline.llm.bpe import encode_texts
 from tideline.llm.exact_dedup import index_texts
 from tideline.llm.jaccard_join import jaccard_components
 from tideline.llm.line_dedup import remove_similar_lines
@@ -135,7 +135,9 @@ def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     vocabulary = Vocabulary.load(tokenizer_path())
-    encoded = encode_texts(read_documents(spark, sf_dir), vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256)}
+    return encode_texts(read_documents(spark, sf_dir), vocabulary).decode(vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return decode_ids(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
