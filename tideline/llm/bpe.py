@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import offsets_of, slices_of
+from tideline.llm.arrays import frugal, offsets_of, slices_of
 from tideline.llm.columns import DOCUMENT, corpus_of
 from tideline.llm.tokens import Tokens, as_one_row
 from tideline.llm.vocabulary import Vocabulary
@@ -37,6 +37,7 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         words = words.dictionary_encode()
         return pa.record_batch({"word": words.dictionary, "uses": np.bincount(words.indices, counts).astype(np.int64)})
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
         for batch in text_batches(batches):
@@ -54,6 +55,7 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``count_words`` with each word's ``ids``. This is the only place where the tokenizer runs."""
 
+    @frugal
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_of(pc.binary_length(batch["word"]).to_numpy(), BATCH_BYTES):
@@ -99,6 +101,7 @@ class _FrequentWords:
 def _rare_ids(corpus: DataFrame, vocabulary: Vocabulary, table: DataFrame, frequent: Broadcast) -> DataFrame:
     """Per document with words that are not ``frequent``, the ids of each of them in their order, as ``rare``."""
 
+    @frugal
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words = vocabulary.split(batch["text"])
@@ -114,6 +117,7 @@ def _rare_ids(corpus: DataFrame, vocabulary: Vocabulary, table: DataFrame, frequ
 def _compressed(corpus: DataFrame) -> DataFrame:
     """The corpus with ``size`` and ``packed`` in place of each text, which is the bulk of the last shuffle."""
 
+    @frugal
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 1)
         for batch in text_batches(batches):
@@ -156,6 +160,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int =
     rare = workspace.keep(_rare_ids(corpus, vocabulary, table, frequent), "rare")
     workspace.release(table)
 
+    @frugal
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (each[rows] for each in batches for rows in slices_of(each["size"].to_numpy(), BATCH_BYTES)):
             ids = _ids_by_position(vocabulary.split(_decompressed(batch)), frequent.value, batch["rare"].flatten())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from tideline.llm.arrays import offsets_of, slices_of
+from tideline.llm.arrays import frugal, offsets_of, slices_of
 from tideline.llm.vocabulary import Vocabulary
 from tideline.session import small_frame
 
@@ -59,6 +59,7 @@ class Tokens:
         bounds, are broadcast, so each batch follows right after the pieces that its ids have joined with.
         """
 
+        @frugal
         def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             joined = []
             for batch in batches:
@@ -70,8 +71,10 @@ class Tokens:
                 joined.append(batch.drop_columns("rows"))
 
         pieces = small_frame(self.batches.sparkSession, vocabulary.pieces().items(), "id int, piece binary")
-        wanted = F.array_append(F.array_compact(F.array_distinct(F.flatten("rows.ids"))), F.lit(None).cast("int"))
-        joined = self.batches.select("rows", F.explode(wanted).alias("id")).join(F.broadcast(pieces), "id", "left")
-        stream = joined.select("id", "piece", F.when(F.col("id").isNull(), F.col("rows")).alias("rows"))
+        no_id, no_rows = F.lit(None).cast("int"), F.lit(None).cast(self.batches.schema["rows"].dataType)
+        distinct = F.array_except(F.flatten("rows.ids"), F.array(no_id))
+        wanted = F.transform(distinct, lambda each: F.struct(each.alias("id"), no_rows.alias("rows")))
+        probes = self.batches.select(F.inline(F.array_append(wanted, F.struct(no_id.alias("id"), "rows"))))
+        stream = probes.join(F.broadcast(pieces), "id", "left")
         decoded = stream.mapInArrow(concatenate, self.rows().schema.toNullable().add("decoded", BinaryType()))
         return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
