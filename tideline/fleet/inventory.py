@@ -4,22 +4,15 @@ With it, the fleet's plans and reports work on stored families just as on a cata
 from a database server. Ids are hashes of names, so they stay the same from one reading to the next.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, LocalFileSystem
-from pyarrow.parquet import read_metadata
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.groups import lookup, scan_groups, sum_before
-from tideline.session import small_frame
 from tideline.sources.catalog import PAGES_PER_MB, Catalog
-from tideline.sources.folders import MountedFolder, open_folder
-from tideline.sources.scratch import materialize, scratch_path
+from tideline.sources.listing import Listing
+from tideline.sources.scratch import materialize
 from tideline.sources.warehouse import Warehouse
 
 PAGE_BYTES = 2**20 // PAGES_PER_MB
@@ -28,15 +21,6 @@ LAYOUT = """
     version bigint, integer_key boolean, boundaries array<string>,
     tables array<struct<name: string, key: string, folders: array<string>>>"""
 
-# The folder and file names that lead to the file being read. Spark gives its path as a URI.
-PATH = "split(url_decode(replace(path, '+', '%2B')), '/')"
-FAMILY = f"slice({PATH}, -4, 2)"
-
-FILES = "function_id bigint, folder string, length bigint, count bigint"
-
-# Spark's readers keep their list of files on the client, so one scan is given no more folders than this.
-FOLDERS_PER_SCAN = 10_000
-
 
 def warehouse_catalog(warehouse: Warehouse, policies: DataFrame) -> Catalog:
     """The warehouse's functions, slots, tables and counters under ``policies``. It has no file groups."""
@@ -53,17 +37,12 @@ class _Inventory:
     def _layouts(self) -> DataFrame:
         """Each family's newest layout, fixed so that all catalog tables describe the same moment.
 
-        Versions are told apart by the names of their files, so only one file per family is opened.
+        Versions are told apart by the names of their files.
         """
-        versions = self._spark.read.format("binaryFile").load(f"{self._root}/*/*/layout")
-        versions = versions.selectExpr("_metadata.file_path AS path").selectExpr("path", f"{FAMILY} AS family")
-        paths = [unquote(path) for _, path in versions.groupBy("family").agg(F.max("path")).collect()]
-        newest = (
-            self._spark.read.schema(LAYOUT)
-            .json(paths)
-            .selectExpr("_metadata.file_path AS path", "struct(*) AS layout")
-            .selectExpr(f"{FAMILY} AS family", "layout")
-        )
+        versions = Listing(self._spark, self._root, "*/*/layout")
+        texts = versions.texts(versions.files().groupBy("folder").agg(F.max("name")).drop("folder"))
+        family = F.slice(F.split("name", "/"), 1, 2)
+        newest = texts.select(family.alias("family"), F.from_json("text", LAYOUT, {"mode": "FAILFAST"}).alias("layout"))
         named = newest.selectExpr(
             "xxhash64(family) AS function_id",
             "url_decode(family[0]) AS db_name",
@@ -98,6 +77,7 @@ class _Inventory:
             "key AS key_column",
             "false AS is_system",
             "integer_key",
+            "family_path",
             "folders",
         )
 
@@ -106,14 +86,16 @@ class _Inventory:
         folders = (
             self.catalog_tables.where("function_id IS NOT NULL")
             .selectExpr("*", "explode(folders) AS folder")
+            .withColumn("folder", F.concat("family_path", F.lit("/data/"), "folder"))
             .selectExpr("function_id", "table_id", "folder", *_typed("substring_index(folder, '=', -1)"))
         )
+        files = Listing(self._spark, self._root, "*/*/data/*/*").footers(folders.select("folder"))
         return (
-            lookup(self._files(), self._numbered(folders), ["function_id", "folder"])
+            lookup(materialize(files, "files"), self._numbered(folders), ["folder"])
             .groupBy("table_id", "partition_number")
             .agg(
                 F.expr("0 AS index_no"),
-                F.expr("sum(count) AS row_total"),
+                F.expr("sum(row_count) AS row_total"),
                 F.expr(f"ceil(sum(length) / {PAGE_BYTES}) AS in_row_pages"),
                 F.expr("0L AS lob_pages"),
             )
@@ -133,61 +115,6 @@ class _Inventory:
         )
         return merged.where("table_id IS NOT NULL").withColumn("partition_number", F.expr("int(passed + 1)"))
 
-    def _files(self) -> DataFrame:
-        """The rows and bytes of every live data file.
-
-        Tasks list a mounted disk themselves. Storage that only Spark's readers can open is scanned in turns.
-        """
-        tables = self._layouts.selectExpr("function_id", "family_path", "inline(tables)").where("key IS NOT NULL")
-        live = tables.selectExpr("function_id", "family_path", "explode(folders) AS folder")
-        if not (count := live.count()):
-            return small_frame(self._spark, [], FILES)
-        tasks = max(self._spark.sparkContext.defaultParallelism, count // FOLDERS_PER_SCAN + 1)
-        live, root = live.repartition(tasks, "family_path", "folder"), open_folder(self._spark, self._root)
-        if isinstance(root, MountedFolder):
-            return materialize(_mounted_files(live, root.uri.removeprefix("file:")), "files")
-        waiting, counted = live.select("family_path", "folder").toLocalIterator(), scratch_path(self._spark)
-        while some := list(islice(waiting, FOLDERS_PER_SCAN)):
-            self._scanned_files(some).write.parquet(counted, mode="append")
-        return self._spark.read.schema(FILES).parquet(counted)
-
-    def _scanned_files(self, live: list[Row]) -> DataFrame:
-        """``FILES`` of those folders. Asking for a column that none has reads only footers."""
-        return (
-            self._spark.read.schema("_none int")
-            .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-            .parquet(*(f"{self._root}/{family}/data/{folder}" for family, folder in live))
-            .selectExpr("_metadata.file_path AS path", "_metadata.file_size AS length")
-            .groupBy("path", "length")
-            .count()
-            .selectExpr(
-                f"xxhash64(slice({PATH}, -6, 2)) AS function_id",
-                f"array_join(slice({PATH}, -3, 2), '/') AS folder",
-                "length",
-                "count",
-            )
-        )
-
-
-def _mounted_files(live: DataFrame, root: str) -> DataFrame:
-    """``FILES`` of the ``live`` folders, from their footers."""
-
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = [
-                {"function_id": row["function_id"], "folder": row["folder"], "length": file.size, "count": count}
-                for row in batch.to_pylist()
-                for file in LocalFileSystem().get_file_info(
-                    FileSelector(f"{root}/{row['family_path']}/data/{row['folder']}", recursive=True)
-                )
-                if file.is_file and not file.base_name.startswith(("_", "."))
-                if (count := read_metadata(file.path).num_rows)
-            ]
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-    return live.mapInArrow(read_footers, FILES)
-
 
 def _typed(text: str) -> list[str]:
     return [

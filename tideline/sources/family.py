@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,9 @@ from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.session import small_frame
 from tideline.sources.folders import open_folder
 from tideline.sources.layout import FILE, RANGE_START, ROW_INDEX, WRITE_ID, Layout, Table, write_folder_of, write_id_of
+from tideline.sources.listing import FILE_LISTING, Listing
 from tideline.sources.tables import KeyedTable
 
-FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 VERSIONS_KEPT = 100
 
 
@@ -71,10 +71,21 @@ class Family:
                 self._versions.discard(_version_name(after.version - VERSIONS_KEPT))
                 return before, after
 
+    @cached_property
+    def listing(self) -> Listing:
+        return Listing(self.spark, self.data.uri, "*/*")
+
+    def unused_bytes(self) -> dict[str, int]:
+        """The bytes in each folder that storage holds and no table uses, from one listing."""
+        files = self.listing.files()
+        live = small_frame(self.spark, zip(self.layout().live_folders), "folder string")
+        return dict(files.join(live, "folder", "left_anti").groupBy("folder").sum("length").collect())
+
     def released(self) -> dict[str, int]:
         """The bytes in each folder that no table uses any more and that its owner has yet to delete."""
-        waiting = filter(self.data.exists, self.layout().released)
-        return {self.data.uri_of(folder): self.data.size(folder) for folder in waiting}
+        waiting = set(self.layout().released)
+        unused = self.unused_bytes() if waiting else {}
+        return {self.data.uri_of(folder): size for folder, size in unused.items() if folder in waiting}
 
     def reclaim(self) -> list[str]:
         """Forget released folders that have been deleted, and return those still to delete."""
@@ -112,6 +123,10 @@ class Snapshot:
     def boundaries(self) -> Boundaries:
         return self.layout.boundaries
 
+    def is_intact(self) -> bool:
+        """Whether no later commit has let go of any of its folders."""
+        return self.layout.live_folders <= self.family.layout().live_folders
+
     def placed(self, table: str, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of those partitions, or of all, with the ``PARTITION`` they are stored in."""
         return self.scan(table, self.layout.folders(table, partitions)).drop(WRITE_ID, RANGE_START)
