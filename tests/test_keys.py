@@ -161,13 +161,14 @@ def test_boundaries_that_stay_in_a_table_are_routed_by_sorting(spark):
         catalog.boundaries("db", "other")
 
     rows = [(key,) for key in probes(boundaries) * 2]
-    routed = keys.assign_by_sort(small_frame(spark, rows, "k timestamp_ntz"), "k", catalog.slots.select("boundary"))
+    frame = small_frame(spark, rows, "k timestamp_ntz")
+    routed = keys.assign_partitions(frame, "k", catalog.boundary_table("db", "pf"))
     assert "Join" in plan_of(routed)
     assert as_tuples(routed) == bag(by_brute_force(boundaries, key) for (key,) in rows)
 
 
 def test_a_key_of_the_wrong_width_is_exposed(spark):
-    boundaries = Boundaries([2024010100, 2024010200, 2024010300], is_integer=True)
+    boundaries = small_frame(spark, zip([2024010100, 2024010200, 2024010300]), "boundary bigint")
     rows = [
         (2024010205, 3, 3, False, False),
         (20240102, 1, 3, True, True),

@@ -25,8 +25,6 @@ def plan(spark, folder):
 @pytest.mark.parametrize(
     "name, shuffles, columns",
     [
-        ("assign_partitions", 0, {"wager_id", "placed_at"}),
-        ("assign_integer_partitions", 0, {"impression_id", "time_key"}),
         ("apply_retention", 0, {"wager_id", "placed_at", "stake"}),
         ("period_spine", 0, {"session_id", "started_at", "ended_at"}),
         ("expiring_order_partitions", 1, {"o_orderdate"}),
@@ -42,6 +40,19 @@ def test_only_the_needed_columns_are_read_and_little_is_shuffled(plan, name, shu
     assert "Python" not in text
 
 
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        ("assign_partitions", "wager_id:bigint,placed_at:timestamp_ntz"),
+        ("assign_integer_partitions", "impression_id:bigint,time_key:bigint"),
+    ],
+)
+def test_routing_by_a_small_table_of_boundaries_is_a_hash_join_that_shuffles_no_row(plan, name, columns):
+    text = plan(name)
+    assert re.findall(r"\w*(?:Exchange|Join|Python)\w*", text) == ["BroadcastHashJoin", "BroadcastExchange"]
+    assert f"ReadSchema: struct<{columns}>" in text
+
+
 def test_the_test_for_expiry_reaches_the_scan(spark, folder):
     expired = is_expired("placed_at", arcade.play_boundaries(spark, folder), arcade.PLAY_CUTOFF)
     text = plan_of(arcade.keyed(spark, folder, "wagers").rows.where(expired))

@@ -3,12 +3,16 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import PARTITION, Boundaries
+from tideline.functions.periods import time_literal
 from tideline.functions.time_keys import KEY_WIDTHS, KeyClass, decode_key, encode_key, key_width
-from tideline.operators.groups import lookup, number_rows, stack
+from tideline.operators.groups import lookup, stack
+from tideline.operators.range_join import HI, LO, join_ranges
+from tideline.session import in_parallel
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import KeyedTable
 
 # Keys of these lengths are too short to be meant as a time; they stand for "none".
@@ -68,49 +72,41 @@ def _profile_key(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def assign_partitions(rows: DataFrame, key: str, boundaries: Boundaries) -> DataFrame:
-    """``rows`` with their ``partition_number`` and that partition's edges ``lo`` and ``hi``."""
+def assign_partitions(rows: DataFrame, key: str, boundaries: Boundaries | DataFrame) -> DataFrame:
+    """``rows`` with their ``partition_number`` and that partition's edges ``lo`` and ``hi``.
+
+    Boundaries that are given as a table with a column ``boundary`` stay on the cluster; see ``join_ranges``.
+    """
+    if isinstance(boundaries, DataFrame):
+        names = {PARTITION: "partition_number", LO: "lo", HI: "hi"}
+        return join_ranges(rows, key, boundaries).drop(*names.values()).withColumnsRenamed(names)
     number = F.col(PARTITION)
     added = {"partition_number": number, "lo": boundaries.lo(number), "hi": boundaries.hi(number)}
     return boundaries.place(rows, key).withColumns(added).drop(PARTITION)
 
 
-def assign_by_sort(rows: DataFrame, key: str, boundaries: DataFrame) -> DataFrame:
-    """``assign_partitions`` for boundaries that are given as a one-column table and stay on the cluster.
-
-    Distinct keys are numbered once among themselves and once mixed with the boundaries. The two
-    numbers of a key differ by the boundaries at or before it.
-    """
-    edges = number_rows(boundaries.toDF("_value").dropna().distinct(), ["_value"], "_edge_no")
-    keys = number_rows(rows.select(F.col(key).alias("_value")).distinct(), ["_value"], "_key_no")
-    mixed = number_rows(keys.unionByName(edges, allowMissingColumns=True), ["_value", "_key_no"], "_place")
-    number = F.expr("int(_place - _key_no + 1) AS partition_number")
-    routes = mixed.where("_key_no IS NOT NULL").select(F.col("_value").alias(key), number)
-    for name, offset in (("lo", 1), ("hi", 0)):
-        edge = edges.selectExpr(f"int(_edge_no + {offset}) AS partition_number", f"_value AS {name}")
-        routes = lookup(routes, edge, ["partition_number"], "left")
-    return lookup(rows, routes, [key])
-
-
-def audit_integer_routing(
-    rows: DataFrame, key: str, boundaries: Boundaries, cutoff: datetime
-) -> DataFrame:
+def audit_integer_routing(rows: DataFrame, key: str, boundaries: DataFrame, cutoff: datetime) -> DataFrame:
     """Compare where each integer key goes as a number with where it belongs as a time.
 
     A key of the wrong width, such as a day among hours, is ``is_misrouted``. It is also
     ``is_purged_early`` if that puts it into an expired partition while its own is still kept.
+    Integer keys repeat heavily, so each distinct one is judged once.
     """
-    as_times = Boundaries(boundaries.times.values())
-    routed = boundaries.place(rows, key).withColumn("_moment", decode_key(key))
-    time_partition = F.when(F.col("_moment").isNotNull(), as_times.route("_moment"))
-    routed = routed.withColumn("time_partition", time_partition)
+    distinct = materialize(rows.select(key).distinct().withColumn("_moment", decode_key(key)), "keys")
+    as_times = boundaries.select(decode_key("boundary").alias("boundary"))
+    sides = [(distinct.select(key), key, boundaries), (distinct.dropna(), "_moment", as_times)]
+    as_number, as_time = in_parallel(rows.sparkSession, lambda side: join_ranges(*side), sides)
+
+    def is_expired(end: Column) -> Column:
+        return F.coalesce(end < time_literal(cutoff), F.lit(False))
+
+    timed = as_time.select(key, F.col(PARTITION).alias("time_partition"), is_expired(F.col(HI)).alias("_is_due"))
     is_misrouted = F.coalesce(F.col("time_partition") != F.col(PARTITION), F.lit(False))
-    is_purged = boundaries.holds(key, boundaries.expired(cutoff))
-    is_due = as_times.holds("_moment", as_times.expired(cutoff))
-    return routed.select(
-        *rows.columns,
+    verdicts = as_number.join(timed, key, "left").select(
+        key,
         F.col(PARTITION).alias("partition_number"),
         "time_partition",
         is_misrouted.alias("is_misrouted"),
-        (is_misrouted & is_purged & ~is_due).alias("is_purged_early"),
+        (is_misrouted & is_expired(decode_key(HI)) & ~F.col("_is_due")).alias("is_purged_early"),
     )
+    return lookup(rows, materialize(verdicts, "verdicts"), [key])

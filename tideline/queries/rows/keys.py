@@ -9,6 +9,7 @@ from tideline.functions.periods import Unit, time_literal
 from tideline.functions.time_keys import decode_key
 from tideline.operators import calendars, keys
 from tideline.queries import arcade
+from tideline.sources.catalog import Catalog
 from tideline.sources.scratch import materialize
 from tideline.sources.tables import read_table
 
@@ -36,14 +37,14 @@ def profile_time_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def assign_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one partition that each wager belongs to, with its edges."""
     wagers = read_table(spark, sf_dir, "wagers").select("wager_id", "placed_at")
-    return keys.assign_partitions(wagers, "placed_at", arcade.play_boundaries(spark, sf_dir))
+    return keys.assign_partitions(wagers, "placed_at", Catalog.at(spark, sf_dir).boundary_table(*arcade.PLAY))
 
 
 def assign_integer_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ad view's partition, and whether a key of the wrong width misroutes or dooms it."""
     views = read_table(spark, sf_dir, "ad_impressions").select("impression_id", "time_key")
-    cutoff = arcade.ADS_POLICY.cutoff(arcade.NOW)
-    return keys.audit_integer_routing(views, "time_key", arcade.ads_boundaries(spark, sf_dir), cutoff)
+    boundaries = Catalog.at(spark, sf_dir).boundary_table(*arcade.ADS)
+    return keys.audit_integer_routing(views, "time_key", boundaries, arcade.ADS_POLICY.cutoff(arcade.NOW))
 
 
 def label_periods(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -89,10 +89,20 @@ class Catalog:
         return self.boundaries_of(function.function_id, function.key_type)
 
     def boundaries_of(self, function_id: int, key_type: str) -> Boundaries:
-        if key_type.lower() not in DECLARED_KEY_CLASSES:
-            raise InvalidSetup(f"unsupported key type {key_type!r}")
         slots = self._load("partition_slots").where(F.col("function_id") == function_id)
-        found = slots.select("boundary_time", "boundary_int").collect()
-        if DECLARED_KEY_CLASSES[key_type.lower()] is KeyClass.TIME:
+        is_time, found = _is_time(key_type), slots.select("boundary_time", "boundary_int").collect()
+        if is_time:
             return Boundaries(filter(None, (moment or time_of_key(key) for moment, key in found)))
         return Boundaries((key for _, key in found if key is not None), is_integer=True)
+
+    def boundary_table(self, db_name: str, function_name: str) -> DataFrame:
+        """One function's boundaries, left on the cluster, as times or integers in a column ``boundary``."""
+        function = self.function(db_name, function_name)
+        column = F.col("boundary" if _is_time(function.key_type) else "boundary_int")
+        return self.slots.where(F.col("function_id") == function.function_id).select(column.alias("boundary"))
+
+
+def _is_time(key_type: str) -> bool:
+    if key_type.lower() not in DECLARED_KEY_CLASSES:
+        raise InvalidSetup(f"unsupported key type {key_type!r}")
+    return DECLARED_KEY_CLASSES[key_type.lower()] is KeyClass.TIME
