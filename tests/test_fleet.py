@@ -3,11 +3,12 @@ import statistics
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import at, bag, catalog_of, column, day, plan_of, table_of
 from tideline import Boundaries, Catalog, Policy, Unit
-from tideline.fleet import capacity, head, structure, tail
+from tideline.fleet import capacity, exports, head, structure, tail
 from tideline.fleet.packing import pack_ranges
 from tideline.fleet.policies import validate_policies
 from tideline.fleet.preview import preview_all
@@ -174,3 +175,24 @@ def test_packing_in_blocks_equals_packing_one_by_one(spark, block_slots):
                 ranges.append([function, number, number, 1, pages])
     frame = small_frame(spark, slots, "function_id bigint, partition_number int, pages bigint")
     assert bag(pack_ranges(frame, 10, block_slots)) == bag(ranges)
+
+
+def test_exports_of_different_databases_can_claim_the_same_archive(spark):
+    # The first boundary lies in the hour that the session's time zone skips.
+    edges, now = Boundaries([at("2024-03-10 02:30:05.0079"), at("2024-03-11")]), at("2024-06-01")
+    catalog = fleet_of(spark, [Slide(edges, Policy("db", "pf", Unit.DAY, 5, 0), now)] * 4)
+    paths = F.get(F.lit(["X:\\Cold", "x:\\cold\\", "X:\\Cold ", None]), F.col("policy_id").cast("int"))
+    counters = [{"table_id": n, "partition_number": it, "row_total": 2 - it} for n in range(4) for it in (1, 2)]
+    planned = exports.archive_targets(
+        catalog_of(
+            spark,
+            retention_policies=catalog.policies.withColumns({"is_archive": F.lit(True), "archive_path": paths}),
+            partition_functions=catalog.functions,
+            partition_slots=catalog.slots,
+            catalog_tables=catalog.tables,
+            partition_sizes=table_of(spark, "partition_sizes", counters, **COUNTER),
+        ),
+        now,
+    )
+    name, clashes = "\\t_20240310_023005007", {"X:\\Cold": 1, "x:\\cold": 1, "X:\\Cold ": 0, "NONE": 0}
+    assert bag(planned.select("target", "clash_count")) == bag((path + name, it) for path, it in clashes.items())

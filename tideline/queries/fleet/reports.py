@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.fleet import capacity, head, packing, policies, structure, tail
+from tideline.fleet import capacity, exports, head, packing, policies, structure, tail
 from tideline.queries.arcade import NOW
 from tideline.sources.catalog import PAGES_PER_MB, Catalog
 
@@ -27,6 +27,11 @@ def staging_definitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return structure.staging_definitions(Catalog.at(spark, sf_dir))
 
 
+def archive_target_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each export that is due would land, and how many others would claim the same archive."""
+    return exports.archive_targets(Catalog.at(spark, sf_dir), NOW)
+
+
 def expired_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The purge and merge work list of all databases."""
     return tail.expired_partitions(Catalog.at(spark, sf_dir), NOW)
