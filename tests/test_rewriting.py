@@ -10,7 +10,9 @@ from tideline.errors import VerificationFailed
 from tideline.operators import profiling
 from tideline.operators.compression import CompressionGoals, measure_codecs, recompress
 from tideline.operators.reshaping import split_boundaries
-from tideline.operators.rewriting import cluster_partitions, compact_partitions, rewrite
+from tideline.operators.rewriting import cluster_partitions, compact_partitions, declare_layout, rewrite
+from tideline.operators.sorted_runs import find_stretches
+from tideline.session import setting, small_frame
 from tideline.sources.change import changing
 
 
@@ -27,6 +29,13 @@ def codecs(family):
     return {pq.read_metadata(file).row_group(0).column(0).compression for file in files_under(family.path)}
 
 
+def contents(family, partition, column="v"):
+    """The values in each file of a partition, as stored."""
+    folders = family.layout().folders("t", [partition])
+    files = [file for folder in folders for file in files_under(f"{family.path}/data/{folder}")]
+    return {file: pq.ParquetFile(file).read()[column].to_pylist() for file in files}
+
+
 def test_a_clustered_partitions_files_continue_each_others_order(large):
     before, other = bag(large.read("t")), large.layout().folders("t", [2])
     cluster_partitions(large, "t", [1], ["k", SortKey("v", descending=True)], codec="gzip")
@@ -43,9 +52,8 @@ def test_a_clustered_partitions_files_continue_each_others_order(large):
 def test_a_clustered_table_stays_so_through_compaction_split_and_upsert(spark, large):
     def assert_clustered():
         layout = large.layout()
-        for [folder] in layout.partitions("t").values():
-            files = sorted(files_under(f"{large.path}/data/{folder}"))
-            stored = [text for file in files for text in pq.ParquetFile(file).read()["v"].to_pylist()]
+        for number in layout.partitions("t"):
+            stored = [text for texts in sorted(contents(large, number).values()) for text in texts]
             assert stored == sorted(stored)
         cluster_partitions(large, "t", layout.boundaries.numbers, ["v"])
         assert (codecs(large), large.layout()) == ({"ZSTD"}, layout)
@@ -63,6 +71,40 @@ def test_a_clustered_table_stays_so_through_compaction_split_and_upsert(spark, l
     assert_clustered()
 
 
+def test_late_rows_are_merged_with_just_the_large_files_that_they_overlap(spark, large):
+    cluster_partitions(large, "t", [1, 2], [SortKey("v", descending=True)])
+    before, rows = contents(large, 1), bag(large.read("t"))
+    late = [(7, "3 late"), (8, "c late")]
+    for row in late:
+        append(large, "t", small_frame(spark, [row], "k long, v string"))
+    overlapped = {file for file, texts in before.items() if any(texts[0] > text > texts[-1] for _, text in late)}
+    smallest = min(file.stat().st_size for file in overlapped)
+    tiny = {file for file in before if file.stat().st_size < smallest}
+    compact_partitions(large, "t", [1], small_bytes=smallest)
+
+    after = contents(large, 1)
+    stored = [text for texts in sorted(after.values(), reverse=True) for text in texts]
+    assert stored == sorted(stored, reverse=True) and bag(large.read("t")) == rows + bag(late)
+    assert len(overlapped) == 2 and overlapped.isdisjoint(after) and (set(before) - overlapped - tiny) & set(after)
+
+
+def test_runs_that_only_touch_are_left_alone_and_nulls_come_first(spark, warehouse):
+    family = store(warehouse, {"t": []}, Boundaries())
+    declare_layout(family, "t", ["note"])
+    for notes in (["c", "d"], [None, "a"], ["a", "a"], ["a", "c"], ["e", "h"], ["f", "f"], ["g", "i"]):
+        with setting(spark, "spark.sql.shuffle.partitions", 1):
+            append(family, "t", bets(spark, [(0, None, note) for note in notes]))
+    loads = family.layout().folders("t")
+    (found,) = find_stretches(family.snapshot(), "t", [1]).values()
+    stretches = [({*map(loads.index, folders)}, is_ordered) for folders, is_ordered in found]
+    assert stretches == [({1}, True), ({2}, True), ({3}, True), ({0}, True), ({4, 5, 6}, False)]
+
+    compact_partitions(family, "t", [1], small_bytes=min(file.stat().st_size for file in files_under(family.path)))
+    assert set(loads).intersection(family.layout().folders("t")) == set(loads[:4])
+    stored = profiling.stored_order(family.snapshot(), "t").orderBy("row_pos").collect()
+    assert [(row.note, row.codec) for row in stored] == [(note, "zstd") for note in [None, *"aaaaccdeffghi"]]
+
+
 def test_compaction_leaves_at_most_one_small_file(spark, large):
     with changing(large) as change:
         change.add_loads("t", change.base.placed("t", [1]), F.expr("pmod(hash(v), 40)"))
@@ -116,7 +158,7 @@ def test_only_partitions_that_gain_are_recompressed(large):
 
 def test_a_new_codec_is_judged_by_the_files_that_were_written(large, monkeypatch):
     def size():
-        return sum(map(large.data.size, large.layout().folders("t", [1])))
+        return sum(file.stat().st_size for file in contents(large, 1))
 
     def flattering(*arguments):
         return measure_codecs(*arguments).withColumn("bytes", F.expr("IF(codec = 'zstd', 1, bytes)"))

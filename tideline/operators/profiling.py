@@ -11,10 +11,13 @@ from tideline.functions.names import quoted
 from tideline.functions.periods import whole_div
 from tideline.operators.groups import lookup, stack
 from tideline.operators.rewriting import MB
+from tideline.operators.sorted_runs import file_spans
 from tideline.plans.policy import HEADROOM_MB
+from tideline.session import small_frame
 from tideline.sources.catalog import Catalog
 from tideline.sources.family import Snapshot
 from tideline.sources.layout import FILE, ROW_INDEX
+from tideline.sources.listing import last_parts
 
 DECLARATION = ["data_type", "max_length", "num_precision", "num_scale", "is_nullable"]
 
@@ -63,15 +66,18 @@ def profile_columns(
     )
 
 
-def stored_order(snapshot: Snapshot, table: str, partitions: Sequence[int]) -> DataFrame:
-    """The placed rows with ``row_pos``: their place, from 1, through their partition's files."""
-    folders = snapshot.layout.folders(table, partitions)
+def stored_order(snapshot: Snapshot, table: str, partitions: Sequence[int] | None = None) -> DataFrame:
+    """The placed rows of a clustered table with their file's ``codec`` and ``row_pos``, both as stored.
+
+    ``row_pos`` counts from 1 through a partition's files, which are taken in the order of their first keys.
+    """
+    folders, family = snapshot.layout.folders(table, partitions), snapshot.family
     rows = snapshot.scan(table, folders, positions=True)
-    # Task numbers in file names outgrow their padding, so shorter names come first.
-    by_name = Window.partitionBy(PARTITION).orderBy(F.length(FILE), FILE)
-    files = rows.groupBy(PARTITION, FILE).count()
-    first_pos = F.sum("count").over(by_name) - F.col("count") + 1
-    offsets = files.select(PARTITION, FILE, first_pos.alias("row_pos"))
+    in_order = Window.partitionBy(PARTITION).orderBy("first", "last", FILE)
+    first_pos = F.sum("row_count").over(in_order) - F.col("row_count") + 1
+    codecs = family.listing.footers(small_frame(family.spark, zip(folders), "folder string")).select("name", "codec")
+    spans = file_spans(snapshot, table, folders).join(codecs, last_parts(FILE, 3) == F.col("name"))
+    offsets = spans.select(PARTITION, FILE, "codec", first_pos.alias("row_pos"))
     if snapshot.files(folders).count() <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     located = lookup(rows, offsets, [PARTITION, FILE])

@@ -1,8 +1,8 @@
 """Rewriting stored partitions without changing their rows: clustering and compaction."""
 
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tideline.errors import VerificationFailed
 from tideline.functions.boundaries import Boundaries
+from tideline.operators.sorted_runs import Stretch, find_stretches
 from tideline.operators.verification import mismatched_partitions
 from tideline.session import in_parallel
 from tideline.sources.change import Arrangement, Change, Clustered, changing, retried, row_salt
@@ -24,10 +25,21 @@ TARGET_FACTOR = 2
 
 
 class _Fold(NamedTuple):
-    """The folders of one filing range that are to become so many files."""
+    """Folders of the filing range with that ``number`` that are to become so many files."""
 
+    number: int
     folders: list[str]
     files: int
+    leaves_others: bool = False
+
+
+class _Size(NamedTuple):
+    small_files: int = 0
+    files: int = 0
+    length: int = 0
+
+    def __add__(self, other: "_Size") -> "_Size":
+        return _Size(*map(sum, zip(self, other)))
 
 
 def copy_folders(
@@ -54,6 +66,15 @@ def rewrite(
     return written
 
 
+@retried
+def declare_layout(family: Family, table: str, order: Sequence[SortKey | str], codec: str = "zstd") -> None:
+    """Store a clustered order and a codec with the table and its staging table. All later writes keep to both."""
+    keys = tuple(SortKey(each) if isinstance(each, str) else each for each in order)
+    with changing(family) as change:
+        for name in change.base.layout.with_staging(table):
+            change.alter_table(name, order=keys, codec=codec)
+
+
 @retried
 def cluster_partitions(
     family: Family,
@@ -62,17 +83,15 @@ def cluster_partitions(
     order: Sequence[SortKey | str],
     codec: str = "zstd",
 ) -> None:
-    """Make ``order`` and ``codec`` the table's, and rewrite those of the partitions that are not so yet.
+    """``declare_layout``, and rewrite those of the partitions that do not have it yet.
 
-    All later writes keep to both. A large partition becomes several files that, taken by name,
-    continue each other's order.
+    A large partition becomes several files that continue each other's order.
     """
-    with changing(family) as declaration:
-        keys = tuple(SortKey(each) if isinstance(each, str) else each for each in order)
-        declaration.alter_table(table, order=keys, codec=codec)
+    declare_layout(family, table, order, codec)
     with changing(family) as change:
-        layout = change.base.layout
-        rewrite(change, table, layout.folders(table, set(partitions).intersection(layout.unclustered(table))))
+        ranges = find_stretches(change.base, table, partitions).values()
+        unordered = (stretch for found in ranges if not all(it.is_ordered for it in found) for stretch in found)
+        rewrite(change, table, [folder for stretch in unordered for folder in stretch.folders])
 
 
 def compact_partitions(
@@ -84,56 +103,85 @@ def compact_partitions(
 ) -> None:
     """Fold files together until each of those partitions has at most one below ``small_bytes``.
 
-    Folders without a small file are not rewritten, unless the table is clustered: its partitions become
-    one sorted run again. A second pass is needed only where the data shrank to less than half, or where
-    a split that is under way has divided a folder.
+    In a clustered table, files whose keys overlap are merged too, whatever their size, so that each partition is
+    one sorted run again; it keeps its declared codec. Folders without a small or overlapping file stay as they
+    are, unless a small file has only them to join. Another pass is needed only where the data shrank to less
+    than half, or where a split that is under way has divided a folder.
     """
 
     @retried
     def compact() -> bool:
         """One pass. Returns whether another might find more to do."""
         with changing(family) as change:
-            folds = _fragmented(change.base, table, partitions, small_bytes)
-            jobs = _folding_jobs(change, table, folds)
-            written = in_parallel(family.spark, lambda job: rewrite(change, table, *job, codec), jobs)
-        return sum(map(len, written)) > len(folds) or any(fold.files > 1 for fold in folds.values())
+            base, is_clustered = change.base, bool(change.table(table).order)
+            folders = base.layout.folders(table, partitions)
+            measures = F.count_if(F.col("length") < small_bytes), F.count("*"), F.sum("length")
+            sizes = {it: _Size(*size) for it, size in base.per_folder(base.files(folders), folders, *measures).items()}
+            if is_clustered:
+                ranges = find_stretches(base, table, partitions).items()
+                folds = [fold for each in ranges for fold in _merges(*each, sizes, small_bytes)]
+            else:
+                folds = list(_small_file_folds(base, sizes, small_bytes))
+            jobs, new_codec = _folding_jobs(change, table, folds), None if is_clustered else codec
+            written = in_parallel(family.spark, lambda job: rewrite(change, table, *job, new_codec), jobs)
+        return sum(map(len, written)) > len(folds) or any(fold.files > 1 or fold.leaves_others for fold in folds)
 
     while compact():
         pass
 
 
-def _fragmented(snapshot: Snapshot, table: str, partitions: Sequence[int], small_bytes: int) -> dict[int, _Fold]:
-    """What to fold together in each filing range that has several small files."""
-    layout, folders = snapshot.layout, snapshot.layout.folders(table, partitions)
-    measures = F.count_if(F.col("length") < small_bytes), F.count("*"), F.sum("length")
-    sizes, filing = snapshot.per_folder(snapshot.files(folders), folders, *measures), layout.filing
-    eligible = defaultdict(list)
-    for folder, (small, *_) in sizes.items():
-        if small or layout.table(table).order:
-            eligible[filing.number_of(layout.start_of(folder))].append(folder)
-
-    folds = {}
-    for number, chosen in eligible.items():
-        small, files, length = map(sum, zip(*(sizes[folder] for folder in chosen)))
-        if small > 1:
-            folds[number] = _Fold(chosen, min(files - 1, length // (TARGET_FACTOR * small_bytes) or 1))
-    return folds
-
-
-def _folding_jobs(change: Change, table: str, folds: dict[int, _Fold]) -> list[tuple[list[str], Arrangement]]:
-    """One write for all ranges, except that a clustered range of several files needs a sort of its own."""
-    order = change.table(table).order
-    together = {number: fold for number, fold in folds.items() if fold.files == 1 or not order}
-    deal = _into_files({number: fold.files for number, fold in together.items()}, change.base.layout.filing)
-    folders = [folder for fold in together.values() for folder in fold.folders]
-
-    def sorted_into(files: int) -> Arrangement:
-        return Clustered(order, lambda rows, keys: rows.repartitionByRange(files, *keys))
-
-    return [
-        (folders, Clustered(order, lambda rows, keys: deal(rows)) if order else deal),
-        *((fold.folders, sorted_into(fold.files)) for number, fold in folds.items() if number not in together),
-    ]
+def _total(sizes: Mapping[str, _Size], folders: Sequence[str]) -> _Size:
+    return sum(map(sizes.get, folders), _Size())
+
+
+def _files_for(size: _Size, small_bytes: int) -> int:
+    return size.length // (TARGET_FACTOR * small_bytes) or 1
+
+
+def _small_file_folds(snapshot: Snapshot, sizes: Mapping[str, _Size], small_bytes: int) -> Iterator[_Fold]:
+    """The folders with a small file, in each filing range that has several such files."""
+    eligible, filing = defaultdict(list), snapshot.layout.filing
+    for folder in filter(lambda each: sizes[each].small_files, sizes):
+        eligible[filing.number_of(snapshot.layout.start_of(folder))].append(folder)
+    for number, folders in eligible.items():
+        if (size := _total(sizes, folders)).small_files > 1:
+            yield _Fold(number, folders, min(size.files - 1, _files_for(size, small_bytes)))
+
+
+def _merges(number: int, stretches: list[Stretch], sizes: Mapping[str, _Size], small_bytes: int) -> Iterator[_Fold]:
+    """The stretches that are out of order and, if several small files would remain, their neighbours in the order."""
+
+    def small_files_left(stretch: Stretch) -> int:
+        size = _total(sizes, stretch.folders)
+        return size.small_files if stretch.is_ordered else size.length < small_bytes
+
+    is_fragmented, groups = sum(map(small_files_left, stretches)) > 1, []
+    for stretch in stretches:
+        if is_fragmented and groups and _total(sizes, groups[-1].folders).length < small_bytes:
+            groups[-1] = Stretch(groups[-1].folders + stretch.folders, groups[-1].is_ordered and stretch.is_ordered)
+        else:
+            groups.append(stretch)
+    for folders, is_ordered in groups:
+        size = _total(sizes, folders)
+        if not is_ordered:
+            yield _Fold(number, folders, _files_for(size, small_bytes), len(groups) > 1)
+        elif is_fragmented and size.small_files and size.files > 1:
+            yield _Fold(number, folders, min(size.files - 1, _files_for(size, small_bytes)), len(groups) > 1)
+
+
+def _folding_jobs(change: Change, table: str, folds: list[_Fold]) -> Iterator[tuple[list[str], Arrangement]]:
+    """Folds of different ranges share a write, except that a clustered one of several files needs its own sort."""
+    order, sharing = change.table(table).order, defaultdict(list)
+    for fold in folds:
+        if order and fold.files > 1:
+            yield fold.folders, Clustered(order, lambda rows, keys, n=fold.files: rows.repartitionByRange(n, *keys))
+        else:
+            sharing[fold.number].append(fold)
+    for turn in zip_longest(*sharing.values()):
+        together = list(filter(None, turn))
+        deal = _into_files({fold.number: fold.files for fold in together}, change.base.layout.filing)
+        folders = [folder for fold in together for folder in fold.folders]
+        yield folders, Clustered(order, lambda rows, keys, deal=deal: deal(rows)) if order else deal
 
 
 def _into_files(wanted_files: dict[int, int], filing: Boundaries) -> Arrangement:

@@ -3,6 +3,7 @@
 import contextlib
 import functools
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,6 +18,7 @@ from tideline.session import in_parallel
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import FILE, LOAD, RANGE_START, ROW_INDEX, WRITE_ID, Layout, SortKey, write_folder_of
 from tideline.sources.revision import Revision
+from tideline.sources.tally import Tally
 
 logger = logging.getLogger(__name__)
 
@@ -66,9 +68,17 @@ class Clustered:
     deal: Callable[[DataFrame, list[Column]], DataFrame] = lambda rows, keys: rows.repartitionByRange(*keys)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.sort(self.spread(rows))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        return self.deal(rows.withColumn("_salt", row_salt(rows)), [*self._keys(rows), F.col("_salt")])
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._keys(rows))
+
+    def _keys(self, rows: DataFrame) -> list[Column]:
         levels = [F.col(name) for name in (LOAD, RANGE_START) if name in rows.columns]
-        keys = [*levels, *((F.desc if descending else F.asc)(quoted(column)) for column, descending in self.order)]
-        return self.deal(rows.withColumn("_salt", row_salt(rows)), [*keys, F.col("_salt")]).sortWithinPartitions(*keys)
+        return [*levels, *(key.ordering() for key in self.order)]
 
 
 def retried(operation: Callable) -> Callable:
@@ -116,22 +126,36 @@ class Change(Revision):
         self._writes: list[str] = []
 
     def add(
-        self, table: str, rows: DataFrame, arrange: Arrangement | None = None, codec: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        arrange: Arrangement | None = None,
+        codec: str | None = None,
+        tally: Tally | None = None,
     ) -> list[str]:
-        """Write ``rows`` into new folders of the table, one per partition, and return those.
+        """Write ``rows`` into new folders of the table and return those.
 
+        Each partition gets a folder. In a sorted write each file does, so that it can later be merged on its own.
         Columns that the table lacks are left out. Order and codec are the table's unless given.
         """
         filed, columns = self._filed(table, rows)
         arrange, codec = arrange or self._usual_arrangement(table), codec or self.table(table).codec
-        target = self._claim(table, arrange, codec)
-        self._data.write_rows(arrange(filed).selectExpr(*columns, RANGE_START), target, [RANGE_START], codec)
+        counted = tally.on if tally else unshuffled
+        if isinstance(arrange, Clustered):
+            by_task = counted(arrange.spread(filed)).withColumn(LOAD, F.spark_partition_id())
+            ordered = arrange.sort(by_task).selectExpr(*columns, LOAD, RANGE_START)
+            return self._write_labelled(table, ordered, {}, arrange, codec, series=uuid.uuid4().hex)
+        target = self._claim(table)
+        self._data.write_rows(counted(arrange(filed)).selectExpr(*columns, RANGE_START), target, [RANGE_START], codec)
         return self._attach_written(table, target)
 
-    def add_all(self, rows: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+    def add_all(self, rows: Mapping[str, DataFrame], tallies: Mapping[str, Tally] = {}) -> dict[str, list[str]]:
         """``add`` to several tables side by side."""
-        written = in_parallel(self.base.family.spark, lambda table: self.add(table, rows[table]), rows)
-        return dict(zip(rows, written))
+
+        def add(table: str) -> list[str]:
+            return self.add(table, rows[table], tally=tallies.get(table))
+
+        return dict(zip(rows, in_parallel(self.base.family.spark, add, rows)))
 
     def add_loads(self, table: str, rows: DataFrame, label: Column, arrange: Arrangement | None = None) -> None:
         """Like ``add``, in one pass, but the rows of each ``label`` get folders of their own."""
@@ -205,19 +229,33 @@ class Change(Revision):
     ) -> None:
         """Write filed rows by their ``LOAD``. A label in ``others`` belongs to the table named there."""
         arrange, codec = arrange or self._usual_arrangement(table), self.table(table).codec
-        draft, levels = self._claim(table), [LOAD, RANGE_START]
-        self._data.write_rows(arrange(filed).selectExpr(*columns, *levels), draft, levels, codec)
+        self._write_labelled(table, arrange(filed).selectExpr(*columns, LOAD, RANGE_START), others, arrange, codec)
+
+    def _write_labelled(
+        self,
+        table: str,
+        arranged: DataFrame,
+        others: Mapping[str, str],
+        arrange: Arrangement,
+        codec: str | None,
+        series: str | None = None,
+    ) -> list[str]:
+        """Give the rows of each ``LOAD`` their own folders. In a ``series``, labels number the parts of one write."""
+        draft, folders = self._claim(table), []
+        self._data.write_rows(arranged, draft, [LOAD, RANGE_START], codec)
         for load in self._data.claim_children(draft, f"{LOAD}="):
-            owner = others.get(load.rpartition("=")[2], table)
-            target = self._claim(owner, arrange, codec)
+            label = load.rpartition("=")[2]
+            owner = others.get(label, table)
+            target = self._claim(owner, arrange, codec, f"{series}.{label:0>7}-" if series else "")
             self._data.publish(load, target)
-            self._attach_written(owner, target)
+            folders += self._attach_written(owner, target)
+        return folders
 
-    def _claim(self, name: str, arrange: Arrangement | None = None, codec: str | None = None) -> str:
+    def _claim(self, name: str, arrange: Arrangement | None = None, codec: str | None = None, part: str = "") -> str:
         table = self.table(name)
         is_clustered = isinstance(arrange, Clustered) and (arrange.order, codec) == (table.order, table.codec)
         tag = f"{table.clustering_tag}-" if is_clustered else ""
-        target = self._data.claim(f"{WRITE_ID}={folder_safe(name)}-{tag}")
+        target = self._data.claim(f"{WRITE_ID}={folder_safe(name)}-{tag}{part}")
         self._writes.append(target)
         return target
 

@@ -14,11 +14,13 @@ from datetime import datetime
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql.types import StructType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tideline.errors import InvalidSetup, StructureMismatch
 from tideline.functions.boundaries import PARTITION, Boundaries, Boundary
-from tideline.functions.names import is_staging_name
+from tideline.functions.names import is_staging_name, quoted, staging_name
 
 # The columns that say where in storage a row lies, or is about to. No table may use these names.
 WRITE_ID = "write_id"
@@ -31,6 +33,10 @@ RESERVED_COLUMNS = {WRITE_ID, RANGE_START, LOAD, FILE, ROW_INDEX, PARTITION}
 # How Spark spells a null partition value: here, the open lower edge of the first partition.
 OPEN_START = "__HIVE_DEFAULT_PARTITION__"
 
+# In a column's metadata: what Spark reads where a file lacks the column, and the types that it was widened from.
+EXISTS_DEFAULT = "EXISTS_DEFAULT"
+EARLIER_TYPES = "earlier_types"
+
 
 class SortKey(NamedTuple):
     """One column of a clustered order. Nulls count as the least value."""
@@ -38,13 +44,17 @@ class SortKey(NamedTuple):
     column: str
     descending: bool = False
 
+    def ordering(self) -> Column:
+        return (F.desc if self.descending else F.asc)(quoted(self.column))
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Without a key it is an unpartitioned side table, such as a quarantine.
 
     Every write sorts its rows in the clustered ``order`` and compresses them with ``codec``, if the table
-    has these. No change may repeat a ``unique_key``; with ``ignore_duplicates`` loads drop such rows.
+    has these. No change may repeat a ``unique_key``; with ``ignore_duplicates`` loads drop such rows, and
+    of a new key's rows keep the one that comes ``first_by`` those columns.
     """
 
     name: str
@@ -55,6 +65,7 @@ class Table:
     codec: str | None = None
     unique_key: tuple[str, ...] = ()
     ignore_duplicates: bool = False
+    first_by: tuple[str, ...] = ()
 
     @property
     def clustering_tag(self) -> str:
@@ -76,12 +87,14 @@ class Table:
             "folders": tuple(stored["folders"]),
             "order": tuple(SortKey(*each) for each in stored.get("order", ())),
             "unique_key": tuple(stored.get("unique_key", ())),
+            "first_by": tuple(stored.get("first_by", ())),
         }
         return cls(**stored | parsed)
 
     def check_storable(self, boundaries: Boundaries) -> None:
         """Refuse keys that do not fit the columns, the boundaries or each other, and reserved column names."""
-        if unknown := {*self.unique_key, *(each.column for each in self.order)}.difference(self.schema.names):
+        named = {*self.unique_key, *self.first_by, *(each.column for each in self.order)}
+        if unknown := named.difference(self.schema.names):
             raise InvalidSetup(f"{self.name} has no columns {sorted(unknown)}")
         if self.unique_key and self.key is not None and self.key not in self.unique_key:
             raise InvalidSetup(f"a unique key of {self.name} must include {self.key}, by which it is partitioned")
@@ -94,6 +107,16 @@ class Table:
         """Whether ``other`` has the same column names, order and types."""
         return other.simpleString() == self.schema.simpleString()
 
+    def has_had_structure(self, other: StructType) -> bool:
+        """Whether adding and widening columns has led from ``other`` to the present structure."""
+
+        def fits(then: StructField, now: StructField) -> bool:
+            types = [*now.metadata.get(EARLIER_TYPES, []), now.dataType.simpleString()]
+            return then.name == now.name and then.dataType.simpleString() in types
+
+        were_added = (EXISTS_DEFAULT in each.metadata for each in self.schema.fields[len(other) :])
+        return len(other) <= len(self.schema) and all(map(fits, other, self.schema)) and all(were_added)
+
     def check_structure(self, other: StructType, what: str) -> None:
         if not self.has_structure(other):
             raise StructureMismatch(
@@ -141,6 +164,10 @@ class Layout:
             raise InvalidSetup(f"the family has no table {name!r}")
         return self.tables[name]
 
+    def with_staging(self, table: str) -> list[str]:
+        """The table, and its staging table if it has one."""
+        return [table, *self.tables.keys() & {staging_name(table)}]
+
     def start_of(self, folder: str) -> Boundary | None:
         text = unquote(folder.rpartition("=")[2])
         return None if text == OPEN_START else _boundary(text, self.boundaries.is_integer)
@@ -157,12 +184,7 @@ class Layout:
 
     def reloaded(self, table: str) -> list[int]:
         """The partitions that hold rows of more than one write."""
-        return [number for number, folders in self.partitions(table).items() if len(folders) > 1]
-
-    def unclustered(self, table: str) -> list[int]:
-        """The partitions whose rows are not one sorted run in the table's order and codec."""
-        tag = self.table(table).clustering_tag
-        return [number for number, (first, *more) in self.partitions(table).items() if more or tag not in first]
+        return [number for number, folders in self.partitions(table).items() if len({*map(series_of, folders)}) > 1]
 
     def folders(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
         """The folders of those partitions, or of the whole table."""
@@ -207,5 +229,10 @@ def write_id_of(folder: str) -> str:
     return write_folder_of(folder).partition("=")[2]
 
 
+def series_of(folder: str) -> str:
+    """What the folders of one write have in common, even if each of its files got an id of its own."""
+    return write_id_of(folder).partition(".")[0]
+
+
 def _boundary(text: str, is_integer: bool) -> Boundary:
     return int(text) if is_integer else datetime.fromisoformat(text)
