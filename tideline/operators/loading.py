@@ -1,8 +1,7 @@
 """Loading rows into a stored table: as they are, conformed, new keys only, or as an upsert.
 
 A load may carry a ``load_id``. It is committed together with the rows, so a load that is repeated
-under the same id, for example after a stop, changes nothing. A table remembers the ids of its last
-``REMEMBERED_LOADS`` loads.
+under the same id, however much later, changes nothing.
 """
 
 from collections import Counter
@@ -15,49 +14,48 @@ from pyspark.sql import functions as F
 
 from tideline.errors import StructureMismatch
 from tideline.functions.boundaries import PARTITION
-from tideline.functions.hashing import row_hash
-from tideline.functions.names import quarantine_name
+from tideline.functions.names import quarantine_name, quoted
 from tideline.operators.conform import DeclaredColumn, conform, declared_columns
 from tideline.operators.groups import lookup
-from tideline.operators.unique_keys import keep_first, keep_last, require_unique
+from tideline.operators.unique_keys import first_offered, keep_last, require_unique
 from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
 from tideline.sources.layout import Table
+from tideline.sources.load_ids import record_load
 from tideline.sources.scratch import materialize
+from tideline.sources.tally import Tally
 
-REMEMBERED_LOADS = 1000
 
+class Loaded(NamedTuple):
+    """The new folders of a load, and the rows that its own writes added to the table and to its quarantine."""
 
-def _begin_load(change: Change, table: str, load_id: str | None) -> bool:
-    """Record the load in the change and forget the oldest, unless it has been done before."""
-    layout, prefix = change.base.layout, f"load/{table}/"
-    if load_id is None:
-        return True
-    if prefix + load_id in layout.marks:
-        return False
-    earlier = sorted((mark for mark in layout.marks if mark.startswith(prefix)), key=layout.marks.get, reverse=True)
-    for mark in earlier[REMEMBERED_LOADS - 1 :]:
-        change.mark(mark, None)
-    change.mark(prefix + load_id, layout.version)
-    return True
+    folders: Sequence[str] = ()
+    rows: int = 0
+    rejected: int = 0
 
 
 @retried
-def declare_unique_key(family: Family, table: str, keys: Sequence[str], ignore_duplicates: bool = False) -> None:
+def declare_unique_key(
+    family: Family, table: str, keys: Sequence[str], ignore_duplicates: bool = False, first_by: Sequence[str] = ()
+) -> None:
     """From now on, refuse every load, switch or restore that would repeat a key. Stored rows must not repeat one.
 
-    With ``ignore_duplicates``, ``append`` and ``load_raw`` instead store one row of each new key.
+    With ``ignore_duplicates``, appends, raw loads and switches instead add the first row of each new key: first
+    by the columns ``first_by``, nulls lowest, and then as offered. The table's staging table takes the key over.
     """
     with changing(family) as change:
-        change.alter_table(table, unique_key=tuple(keys), ignore_duplicates=ignore_duplicates)
+        for name in change.base.layout.with_staging(table):
+            rule = {"ignore_duplicates": ignore_duplicates, "first_by": tuple(first_by)}
+            change.alter_table(name, unique_key=tuple(keys), **rule)
         require_unique(change.base.placed(table), keys)
 
 
-def _admitted(change: Change, name: str, rows: DataFrame) -> DataFrame:
-    table = change.table(name)
-    if not table.ignore_duplicates:
-        return rows
-    return new_keys(change, name, rows.withColumn("_hash", row_hash(rows.schema)), table.unique_key, ["_hash"])
+def _load(change: Change, name: str, rows: DataFrame, rejects: DataFrame | None, tally: Tally) -> Loaded:
+    table, set_aside, rejected = change.table(name), quarantined(change, name, rejects), Tally()
+    if table.ignore_duplicates:
+        rows = new_keys(change, name, rows, table.unique_key, table.first_by)
+    written = change.add_all({name: rows} | set_aside, {name: tally} | dict.fromkeys(set_aside, rejected))
+    return Loaded(written[name], tally["rows"], rejected["rows"] if set_aside else 0)
 
 
 def quarantined(change: Change, table: str, rejects: DataFrame | None) -> dict[str, DataFrame]:
@@ -77,25 +75,23 @@ def quarantined(change: Change, table: str, rejects: DataFrame | None) -> dict[s
 @retried
 def append(
     family: Family, table: str, rows: DataFrame, rejects: DataFrame | None = None, load_id: str | None = None
-) -> list[str]:
-    """Append rows, without rewriting stored ones, and quarantine ``rejects``; return the rows' folders."""
+) -> Loaded:
+    """Append rows, without rewriting stored ones, and quarantine ``rejects``."""
     with changing(family) as change:
-        if not _begin_load(change, table, load_id):
-            return []
-        return change.add_all({table: _admitted(change, table, rows), **quarantined(change, table, rejects)})[table]
+        return _load(change, table, rows, rejects, Tally()) if record_load(change, table, load_id) else Loaded()
 
 
 @retried
 def load_raw(
     family: Family, table: str, raw: DataFrame, order: Sequence[str] = (), load_id: str | None = None
-) -> list[str]:
+) -> Loaded:
     """Conform raw rows to the table's stored declaration, append the sound ones and quarantine the rest.
 
     An identity column counts on in ``order``. Its last number is stored, so a purge never frees one.
     """
     with changing(family) as change:
-        if not _begin_load(change, table, load_id):
-            return []
+        if not record_load(change, table, load_id):
+            return Loaded()
         base, counter = change.base, f"identity/{table}"
         columns = _columns_to_load(base.layout.table(table), raw)
         identity = next((column.name for column in columns if column.identity), None)
@@ -103,10 +99,11 @@ def load_raw(
         if identity and last_id is None:
             (last_id,) = base.placed(table).agg(F.max(identity)).first()
         sound, rejects = conform(raw, columns, order, first_id=(last_id or 0) + 1)
-        folders = change.add_all({table: _admitted(change, table, sound), **quarantined(change, table, rejects)})[table]
+        tally = Tally(last_id=F.max(quoted(identity))) if identity else Tally()
+        loaded = _load(change, table, sound, rejects, tally)
         if identity:
-            change.mark(counter, (last_id or 0) + sound.count())
-        return folders
+            change.mark(counter, tally["last_id"] if loaded.rows else last_id)
+        return loaded
 
 
 def _columns_to_load(table: Table, raw: DataFrame) -> list[DeclaredColumn]:
@@ -122,7 +119,7 @@ def _columns_to_load(table: Table, raw: DataFrame) -> list[DeclaredColumn]:
 def new_keys(
     change: Change, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The first row in ``order`` of each key that the table does not hold yet.
+    """The first row, in ``order`` and then as offered, of each key that the table does not hold yet.
 
     If the unique key includes the partitioning key, only the key columns of the partitions that
     ``rows`` fall into are read.
@@ -133,8 +130,7 @@ def new_keys(
         numbers = base.boundaries.place(rows, partitioning_key).select(PARTITION).distinct()
         touched = [number for (number,) in numbers.collect()]
     change.rely_on(table, touched)
-    first = keep_first(rows, keys, order).drop("ignored_rows")
-    return lookup(first, base.placed(table, touched).select(*keys), keys, "left_anti")
+    return lookup(first_offered(rows, keys, order), base.placed(table, touched).select(*keys), keys, "left_anti")
 
 
 class Upserted(NamedTuple):
@@ -164,7 +160,7 @@ def upsert(
     @retried
     def merge() -> Upserted:
         with changing(family) as change:
-            if not _begin_load(change, table, load_id):
+            if not record_load(change, table, load_id):
                 return Upserted({}, latest.where(F.lit(False)))
             change.rely_on(table)
             base, folders = change.base, change.base.layout.folders(table)

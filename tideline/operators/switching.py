@@ -14,6 +14,7 @@ from tideline.errors import ConstraintViolated, PartitionOccupied, StructureMism
 from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import staging_name
 from tideline.operators.census import count_stored
+from tideline.operators.unique_keys import first_offered, repeated_keys
 from tideline.plans.steps import RowCounts
 from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
@@ -76,7 +77,8 @@ def switch_in(
     """Move staged partitions into the table. One whose target holds rows is refused.
 
     ``strict`` raises the first refusal and moves nothing; otherwise the others are moved and each
-    refusal is logged and returned.
+    refusal is logged and returned. If the table ignores duplicates, a staged partition that repeats a key
+    is the one case in which rows are written again: the first of each key.
     """
     with changing(family) as change:
         base, layout, staging = change.base, change.base.layout, staging_name(table)
@@ -96,10 +98,22 @@ def switch_in(
         if moved and base.placed(staging, moved).where(belongs_in != F.col(PARTITION)).count():
             raise ConstraintViolated(f"{staging} holds rows outside their partition's range")
         change.rely_on(table, moved)
-        change.move(staging, table, layout.folders(staging, moved))
+        repeating = _add_first_rows(change, staging, table, moved) if layout.table(table).ignore_duplicates else ()
+        change.move(staging, table, layout.folders(staging, set(moved).difference(repeating)))
         return SwitchedIn(moved, refused)
 
 
+def _add_first_rows(change: Change, staging: str, name: str, partitions: Sequence[int]) -> list[int]:
+    """Bring over the staged partitions that repeat a key, one row per key, and return which they were."""
+    base, table = change.base, change.table(name)
+    repeats = repeated_keys(base.placed(staging, partitions), [PARTITION, *table.unique_key])
+    repeating = [number for (number,) in repeats.select(PARTITION).distinct().collect()]
+    if repeating:
+        change.add(name, first_offered(base.placed(staging, repeating), table.unique_key, table.first_by))
+        change.drop(staging, base.layout.folders(staging, repeating))
+    return repeating
+
+
 def _check_staging(layout: Layout, name: str) -> None:
     table, staging = layout.table(name), layout.table(staging_name(name))
     table.check_structure(staging.schema, staging.name)

@@ -12,7 +12,8 @@ from tideline.errors import ConstraintViolated
 from tideline.operators.groups import lookup
 
 
-def _repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key that occurs more than once, with its ``copies``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
@@ -21,7 +22,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], loaded: str) -> DataFra
 
     The keys are counted on their own, and only the rows of repeated ones are compared in full.
     """
-    suspects = lookup(rows, _repeated(rows, keys).select(*keys), keys, "left_semi")
+    suspects = lookup(rows, repeated_keys(rows, keys).select(*keys), keys, "left_semi")
     variants = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return variants.groupBy(*keys).agg(
         F.sum("_copies").alias("copies"),
@@ -33,7 +34,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], loaded: str) -> DataFra
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` if no key repeats. The check runs at once, so a failure comes before any write."""
-    repeated = _repeated(rows, keys).first()
+    repeated = repeated_keys(rows, keys).first()
     if repeated is not None:
         raise ConstraintViolated(f"a unique key repeats, for example {repeated.asDict()}")
     return rows
@@ -44,6 +45,12 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(rows, keys, order, first=True)
 
 
+def first_offered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key in ``order``; of rows that tie, the one that stands first in ``rows``."""
+    numbered = rows.withColumn("_offered", F.monotonically_increasing_id())
+    return keep_first(numbered, keys, [*order, "_offered"]).drop("_offered", "ignored_rows")
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``, with the number of ``ignored_rows``."""
     return _one_per_key(rows, keys, order, first=False)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import PARTITION
-from tideline.functions.periods import Unit
+from tideline.functions.periods import Unit, time_literal
 from tideline.functions.time_keys import encode_key, key_width
-from tideline.operators import compression, profiling, rewriting, storing
+from tideline.jobs.schedule import maintain_stored
+from tideline.operators import compression, loading, profiling, rewriting, storing
 from tideline.operators.census import partition_stats
+from tideline.operators.conform import conform
 from tideline.plans.policy import midnight
 from tideline.queries import arcade, shop
 from tideline.sources.change import changing
@@ -18,6 +20,11 @@ from tideline.sources.layout import LOAD, RANGE_START, WRITE_ID, SortKey
 from tideline.sources.scratch import materialize
 from tideline.sources.tables import read_table
 
+WAGER_ORDER = [SortKey("placed_at"), SortKey("wager_id", descending=True)]
+
+# Messages received from this time on are taken as corrections.
+CORRECTIONS_FROM = datetime(2024, 7, 4)
+
 
 def _file_counts(snapshot: Snapshot, table: str) -> DataFrame:
     files = snapshot.files(snapshot.layout.folders(table))
@@ -81,8 +88,7 @@ def cluster_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sort and compress the closed partitions of the wagers; return their rows as now stored."""
     family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers")
     closed = family.layout().boundaries.closed(midnight(arcade.NOW))
-    order = [SortKey("placed_at"), SortKey("wager_id", descending=True)]
-    rewriting.cluster_partitions(family, "wagers", closed, order, codec="zstd")
+    rewriting.cluster_partitions(family, "wagers", closed, WAGER_ORDER, codec="zstd")
     rows = profiling.stored_order(family.snapshot(), "wagers", closed)
     return rows.select(F.col(PARTITION).alias("partition_number"), "row_pos", "placed_at", "wager_id")
 
@@ -115,6 +121,24 @@ def compact_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def keep_declared_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Declare the wagers' order and codec once; load, correct, maintain and compact; return the rows as stored."""
+    warehouse, messages = arcade.new_warehouse(spark), arcade.feed(spark, sf_dir)
+    family = arcade.store_play(warehouse, sf_dir, "wagers", empty=True)
+    rewriting.declare_layout(family, "wagers", WAGER_ORDER, codec="zstd")
+    loading.append(family, "wagers", read_table(spark, sf_dir, "wagers"))
+
+    is_correction = F.col("received_at") >= time_literal(CORRECTIONS_FROM)
+    loading.append(family, "wagers", *conform(messages.where(~is_correction), arcade.FEED_AS_WAGERS))
+    corrections, rejects = conform(messages.where(is_correction), arcade.FEED_AS_WAGERS)
+    loading.upsert(family, "wagers", corrections, ["wager_id"], arcade.LOAD_ORDER, rejects)
+    maintain_stored(warehouse, arcade.PLAY_POLICY, arcade.NOW, dry_run=False)
+    rewriting.compact_partitions(family, "wagers", family.layout().reloaded("wagers"))
+
+    rows = profiling.stored_order(family.snapshot(), "wagers")
+    return rows.select(F.col(PARTITION).alias("partition_number"), "row_pos", "placed_at", "wager_id", "codec")
+
+
 def profile_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What monthly loads in order of arrival do to a partition's uniqueness, order and overlaps."""
 

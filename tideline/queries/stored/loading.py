@@ -1,15 +1,25 @@
 """Loading the raw feed into the stored wagers."""
 
+import logging
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.errors import ConstraintViolated
 from tideline.operators import loading
 from tideline.operators.census import partition_stats
 from tideline.operators.conform import conform
+from tideline.operators.groups import lookup
+from tideline.operators.switching import create_staging, switch_in
+from tideline.operators.unique_keys import repeated_keys
 from tideline.queries import arcade
-from tideline.sources.family import Snapshot
+from tideline.session import in_parallel, small_frame
+from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import WRITE_ID, write_id_of
-from tideline.sources.tables import KeyedTable
+from tideline.sources.tables import KeyedTable, read_table
+
+logger = logging.getLogger(__name__)
 
 
 def _money_by_partition(stored: Snapshot, *measures: Column, with_empty: bool) -> DataFrame:
@@ -22,7 +32,7 @@ def load_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the sound messages as wagers and quarantine the rest; then total each partition."""
     family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers")
     sound, rejects = conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS)
-    folders = loading.append(family, "wagers", sound, rejects, load_id="wager_feed")
+    folders = loading.append(family, "wagers", sound, rejects, load_id="wager_feed").folders
     is_added = F.col(WRITE_ID).isin(sorted(set(map(write_id_of, folders))))
     added = F.count_if(is_added).alias("rows_added")
     return _money_by_partition(family.snapshot(), added, with_empty=False).select(
@@ -51,3 +61,44 @@ def upsert_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         .where("row_count > 0 OR rows_removed > 0")
     )
+
+
+def load_under_unique_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Offer three loads to a table that ignores duplicate keys and to one that refuses them; say what each took.
+
+    The wagers whose key is their own are switched in from staging, the others are appended, and the feed comes last.
+    """
+    wagers = read_table(spark, sf_dir, "wagers")
+    repeated = repeated_keys(wagers, arcade.WAGER_KEY)
+    loads = [
+        (_through_staging, lookup(wagers, repeated, arcade.WAGER_KEY, "left_anti")),
+        (loading.append, lookup(wagers, repeated, arcade.WAGER_KEY, "left_semi")),
+        (loading.load_raw, conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS).rows),
+    ]
+    offered = in_parallel(spark, lambda load: load[1].count(), loads)
+
+    def take_loads(rule: str) -> Iterator[tuple]:
+        family = arcade.store_play(arcade.new_warehouse(spark), sf_dir, "wagers", empty=True)
+        loading.declare_unique_key(family, "wagers", arcade.WAGER_KEY, rule == "ignore", ["loaded_at", "stake"])
+        for number, (load, rows) in enumerate(loads):
+            try:
+                status, added = "loaded", load(Family(spark, family.path), "wagers", rows).rows
+            except ConstraintViolated as refusal:
+                logger.error("load %s was refused: %s", number + 1, refusal)
+                status, added = "refused", 0
+            stored = family.read("wagers").agg(F.count("*"), F.sum("stake")).first()
+            yield rule, number + 1, status, offered[number], added, *stored
+
+    outcomes = in_parallel(spark, lambda rule: list(take_loads(rule)), ["ignore", "refuse"])
+    return small_frame(
+        spark,
+        [outcome for of_table in outcomes for outcome in of_table],
+        "on_duplicate string, load_no int, status string, rows_offered bigint, rows_added bigint, "
+        "row_count bigint, stake_sum decimal(29,4)",
+    )
+
+
+def _through_staging(family: Family, table: str, rows: DataFrame) -> loading.Loaded:
+    staged = loading.append(family, create_staging(family, table), rows)
+    switch_in(family, table)
+    return staged
