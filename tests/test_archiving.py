@@ -39,7 +39,9 @@ def test_an_export_skips_empty_partitions_and_never_overwrites(spark, warehouse,
 
 
 def test_a_copy_that_fails_its_check_gets_no_name(warehouse, archive, monkeypatch):
-    monkeypatch.setattr(archiving, "mismatched_partitions", lambda *args: [2])
+    write = archive.folder.write_rows
+    # Damage made up for the test: the nulls of partition 2 become text on their way to storage.
+    monkeypatch.setattr(archive.folder, "write_rows", lambda rows, *rest: write(rows.fillna("", ["note"]), *rest))
     with pytest.raises(ExportFailed, match="partition 2, boundary 2024-01-02"):
         archiving.archive_partitions(store(warehouse).snapshot(), "bets", TAIL, archive)
     assert archive.folder.names() == ["bets_20240101_000000000"]
@@ -47,9 +49,9 @@ def test_a_copy_that_fails_its_check_gets_no_name(warehouse, archive, monkeypatc
 
 def test_an_archive_must_hold_every_copy_of_a_row(spark, warehouse, archive):
     family = store(warehouse, {"größe x": ROWS["bets"]})
-    assert archiving.secure_partitions(family.snapshot(), "größe x", TAIL, archive) == {}
+    assert archiving.secure_partitions(family.snapshot(), "größe x", TAIL, archive) == (4, {})
     append(family, "größe x", bets(spark, ROWS["bets"][1:2]))
-    assert archiving.secure_partitions(family.snapshot(), "größe x", TAIL, archive) == {2: 1}
+    assert archiving.secure_partitions(family.snapshot(), "größe x", TAIL, archive) == (0, {2: 1})
 
 
 def test_archives_are_restored_under_merged_boundaries(warehouse, archive):

@@ -51,12 +51,6 @@ def test_a_published_draft_replaces_nothing_and_is_never_discarded(folder, spark
     assert folder.names() == ["done"]
 
 
-def test_a_folder_is_as_large_as_its_files(folder):
-    folder.write_new("a/b", b"12")
-    folder.write_new("a/c", b"345")
-    assert (folder.size("a"), folder.size("missing")) == (5, 0)
-
-
 def test_scratch_folders_lie_in_shared_storage(spark):
     first, second = scratch_path(spark), scratch_path(spark)
     assert first != second

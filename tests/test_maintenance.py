@@ -242,8 +242,8 @@ def test_folders_of_an_earlier_process_are_released_but_not_deleted(spark, wareh
     assert bag(spark.read.parquet(*run.released)) == bag(EXPIRED["bets"] + EXPIRED["visits"] + split)
     assert sum(run.released.values()) > run.expired_bytes > 0
     reclaimed = logged(inherited).where("step_name = 'RECLAIM'").select("size_mb", "command_text")
-    assert bag(reclaimed) == bag([(1, "5 released folders of 1 MB await deletion")])
-    assert maintenance_totals(inherited.log.read()).where("level_name = 'all'").first().freed_mb == 1
+    assert bag(reclaimed) == bag([(0, "0 bytes freed; 5 released folders of 1 MB await deletion")])
+    assert maintenance_totals(inherited.log.read()).where("level_name = 'all'").first().freed_mb == 0
 
     for folder in family.reclaim():
         shutil.rmtree(Path(folder.removeprefix("file:")))

@@ -8,9 +8,8 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrameReader
 
-from tests.support import DAYS, KEPT, NOW, ROWS, bag, bets, column, files_under, store, table_of
+from tests.support import DAYS, KEPT, NOW, POLICY, ROWS, bag, bets, column, files_under, store, table_of
 from tideline import KeyedTable, PolicyRegistry, maintain_all, store_family
 from tideline.audit.failures import failed_functions_digest
 from tideline.audit.reconciling import purges_without_archive, unapplied_boundary_changes
@@ -19,6 +18,7 @@ from tideline.errors import ConstraintViolated
 from tideline.fleet.inventory import warehouse_catalog
 from tideline.fleet.preview import preview_all
 from tideline.jobs.registry import STANDARD_POLICY
+from tideline.jobs.schedule import policy_table
 from tideline.operators.archiving import restore_archives
 from tideline.operators.switching import truncate_partitions
 from tideline.session import small_frame
@@ -88,6 +88,24 @@ def test_each_policy_archives_where_the_caller_says(spark, warehouse, tmp_path):
     assert not named["near"].exists() and not files_under(f"{warehouse.root}/archives")
 
 
+def test_a_policy_whose_location_is_unusable_keeps_its_rows_and_stops_no_other(spark, warehouse, tmp_path):
+    (tmp_path / "a file").write_text("")
+    roots = {"blocked": tmp_path / "a file", "inside": warehouse.family_path("db", "inside"), "good": tmp_path / "cold"}
+    names = ["unmapped", *roots]
+    families = [store(warehouse, {"bets": ROWS["bets"]}, function=name) for name in names]
+    policies = policy_table(spark, [replace(POLICY, function_name=it, archive=True, archive_path=it) for it in names])
+    outcomes, error = maintain_all(policies, replace(warehouse, archive_roots=roots), NOW, dry_run=False)
+
+    assert error.functions == names[:3] and column(outcomes, "rows_archived") == [None, None, None, 4]
+    assert [bag(family.read("bets")) for family in families] == [bag(ROWS["bets"])] * 3 + [bag(KEPT["bets"])]
+    assert all(family.layout().boundaries == DAYS for family in families[:3])
+    log = warehouse.log.read()
+    assert column(failed_functions_digest(log), "failed_functions") == [", ".join(names[:3])]
+    located = column(log.where("step_name = 'ARCHIVE'"), "physical_name")
+    assert set(located) == {f"file:{file.parent}" for file in files_under(tmp_path / "cold")}
+    assert not files_under(f"{warehouse.root}/archives")
+
+
 def test_a_job_in_another_process_reports_what_it_may_not_delete(spark, warehouse, tmp_path):
     family, listed = store(warehouse), str(tmp_path / "policies")
     table_of(spark, "retention_policies", POLICIES[1:2], **USUAL | {"is_split": False}).write.parquet(listed)
@@ -120,23 +138,24 @@ def test_the_catalog_opens_neither_old_layouts_nor_released_files(warehouse, mon
     assert sum(column(warehouse_catalog(warehouse, None).sizes, "row_total")) == 6
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_the_catalog_never_gathers_all_live_folders(spark, warehouse, monkeypatch, is_mounted):
+@pytest.mark.parametrize("opened_by", ["tasks", "Spark's readers"])
+def test_no_folder_name_of_the_catalog_passes_through_the_client(spark, warehouse, monkeypatch, opened_by):
     rows = bets(spark, ROWS["bets"]).selectExpr("*", "parse_json(string(id)) AS details")
-    store_family(warehouse.family_path("db", "größe +"), DAYS, [KeyedTable("bets", rows, "at")])
-    listed, read = [], DataFrameReader.parquet
-
-    def watched(reader, *paths):
-        listed.append(sum("/data/" in path for path in paths))
-        return read(reader, *paths)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", watched)
-    if not is_mounted:
-        monkeypatch.setattr("tideline.fleet.inventory.open_folder", lambda spark, path: None)
-        monkeypatch.setattr("tideline.fleet.inventory.FOLDERS_PER_SCAN", 3)
-    sizes = warehouse_catalog(warehouse, None).sizes.select("partition_number", "row_total")
+    family = store_family(warehouse.family_path("db", "größe +"), DAYS, [KeyedTable("bets", rows, "at")])
+    # Made up for the test: what a killed job has left behind.
+    (leftover := Path(family.path, "data", "write_id=bets-0", "range_start=1")).mkdir(parents=True)
+    (leftover / "part-0.parquet").write_text("half a file")
+    if opened_by != "tasks":
+        monkeypatch.setattr("tideline.sources.listing.ARROW_SCHEMES", {})
+    with monkeypatch.context() as watched:
+        for action in ("collect", "toLocalIterator", "toArrow"):
+            watched.setattr(type(rows), action, None)
+        sizes = warehouse_catalog(warehouse, None).sizes.select("partition_number", "row_total")
     assert bag(sizes) == bag([(1, 1), (2, 2), (4, 1), (5, 1), (10, 1), (13, 2)])
-    assert max(listed) == (0 if is_mounted else 3)
+
+
+def test_an_empty_warehouse_has_an_empty_catalog(warehouse):
+    assert warehouse_catalog(warehouse, None).sizes.count() == 0
 
 
 def test_the_registry_keeps_one_policy_per_function(spark, warehouse):

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from operator import call
+
+from pyspark.sql import functions as F
 
 from tideline.errors import InvalidSetup
 from tideline.functions.boundaries import Boundaries
@@ -14,6 +17,7 @@ from tideline.operators.switching import STAGED_MARK
 from tideline.plans.policy import Policy
 from tideline.plans.slide import Slide
 from tideline.plans.steps import Step, StepName
+from tideline.session import in_parallel
 from tideline.sources.archive import Archive
 from tideline.sources.audit_log import AuditLog, Journal
 from tideline.sources.family import Family, Snapshot
@@ -36,6 +40,9 @@ def maintain(
     A real run logs each step before it takes it, and logs a failure before it raises it. It can be
     stopped or killed at any moment: running it again finishes the work, and running a finished one
     again changes nothing. Other jobs may append to the family meanwhile.
+
+    The space that the purge has freed is measured afterwards and logged with ``RECLAIM`` or, in a run that
+    merges nothing, with ``End``.
     """
     if dry_run:
         return _plan(family.snapshot(), policy, now, archive)
@@ -46,24 +53,33 @@ def maintain(
     with journal.taking(Step(StepName.START)):
         settle_staging(family)
         snapshot = family.snapshot()
+        if policy.archive and archive is not None:
+            archive.check_usable(apart_from=family.path)
         run = _plan(snapshot, policy, now, archive)
     work, slide = Work(run, snapshot, journal, archive, should_stop), run.slide
     purge = purge_via_staging if policy.via_staging else purge_in_place
     purge(work)
+    run = _measured(replace(run, supplements=work.supplements, rows_exported=sum(work.exported)), family)
 
     if slide.merges:
         with work.taking(StepName.MERGE):
             merge_boundaries(family, slide.merges)
-        run = replace(run, released=family.released())
-        waiting = f"{len(run.released)} released folders of {run.released_mb} MB await deletion"
-        with journal.taking(Step(StepName.RECLAIM), size_mb=run.reclaimed_mb, command_text=waiting):
+        with journal.taking(Step(StepName.RECLAIM), **run.space_details()):
             family.reclaim()
     with work.taking(StepName.SPLIT):
         moved = split_boundaries(
             family, slide.splits, before_table=lambda table: work.safe_point(StepName.SPLIT, table)
         )
-    journal.record(Step(StepName.END))
-    return replace(run, rows_moved=moved, released=family.released(), supplements=work.supplements)
+    journal.record(Step(StepName.END), **({} if slide.merges else run.space_details()))
+    return replace(run, rows_moved=moved, released=family.released() if moved else run.released)
+
+
+def _measured(run: Run, family: Family) -> Run:
+    """The run with what its purge has freed, and what is left to delete, as storage now shows it."""
+    waiting = {*run.expired, *family.layout().released}
+    left = {folder: size for folder, size in (family.unused_bytes() if waiting else {}).items() if folder in waiting}
+    freed = sum(size - left.get(folder, 0) for folder, size in run.expired.items())
+    return replace(run, freed_bytes=freed, released={family.data.uri_of(it): size for it, size in left.items()})
 
 
 def is_due(layout: Layout, policy: Policy, now: datetime) -> bool:
@@ -87,6 +103,10 @@ def _plan(snapshot: Snapshot, policy: Policy, now: datetime, archive: Archive |
     if policy.archive and archive is None:
         raise InvalidSetup(f"the policy of {policy.function_name} needs a place for its archives")
     slide, layout = Slide(snapshot.boundaries, policy, now), snapshot.layout
-    run = Run.plan(slide, count_stored(snapshot, layout.members, slide.expired), archive)
-    expired = (folder for table in layout.members for folder in layout.folders(table, slide.expired))
-    return replace(run, expired_bytes=sum(map(snapshot.family.data.size, expired)))
+    expired = [folder for table in layout.members for folder in layout.folders(table, slide.expired)]
+    jobs = [
+        lambda: count_stored(snapshot, layout.members, slide.expired),
+        lambda: snapshot.per_folder(snapshot.files(expired), expired, F.sum("length")) if expired else {},
+    ]
+    counts, sizes = in_parallel(snapshot.family.spark, call, jobs)
+    return replace(Run.plan(slide, counts, archive), expired={folder: size for folder, (size,) in sizes.items()})

@@ -6,7 +6,7 @@ Either way, a partition under an archiving policy goes only once an archive hold
 from collections.abc import Callable, Collection, Sequence
 
 from tideline.errors import ArchiveConflict, ExportFailed
-from tideline.functions.names import staging_name
+from tideline.functions.names import staging_name, supplement_name
 from tideline.jobs.run import Work
 from tideline.operators.archiving import seal_archives, secure_partitions, write_supplements
 from tideline.operators.switching import STAGED_MARK, stage
@@ -85,7 +85,7 @@ class _Exports:
             self._export(snapshot, table, staging_name(table) if from_staging else table)
 
         if self._unsecured:
-            with self._work.taking(*ARCHIVE_STEPS):
+            with self._work.taking(*ARCHIVE_STEPS, physical_name=self._location):
                 in_parallel(snapshot.family.spark, export, self._work.snapshot.layout.members)
 
     def safe_purges(self) -> list[Step]:
@@ -105,26 +105,31 @@ class _Exports:
             self._work.journal.record(*self._unsecured.values(), error=error)
             raise error
 
+    def _location(self, step: Step) -> str:
+        return self._work.archive.folder.uri_of(self._work.run.archive_of(step))
+
     def _export(self, snapshot: Snapshot, table: str, source: str) -> None:
         work, slide = self._work, self._work.run.slide
         steps = [step for step in work.run.steps_named(*ARCHIVE_STEPS) if step.table == table]
         work.safe_point(StepName.ARCHIVE, table)
         try:
-            late = secure_partitions(snapshot, table, slide.expired, work.archive, source)
+            written, late = secure_partitions(snapshot, table, slide.expired, work.archive, source)
         except ExportFailed as failure:
             for step in steps:
                 is_moot = step.name is StepName.ARCHIVE_EMPTY and step.partition < failure.partition
                 if is_moot or step.partition in failure.archived:
                     del self._unsecured[step.place]
             raise
+        work.exported.append(written)
         for step in steps:
             if step.partition not in late:
                 del self._unsecured[step.place]
         if late and slide.policy.supplement:
             lacking = (step for step in steps if step.partition in late)
             added = [step._replace(name=StepName.ARCHIVE, rows=late[step.partition]) for step in lacking]
-            work.journal.record(*added)
-            write_supplements(snapshot, table, list(late), work.archive, source)
+            taken = set(map(work.archive.folder.uri_of, work.archive.names()))
+            work.journal.record(*added, physical_name=lambda step: supplement_name(self._location(step), taken))
+            work.exported.append(write_supplements(snapshot, table, list(late), work.archive, source))
             for step in added:
                 work.supplements.append(step)
                 del self._unsecured[step.place]

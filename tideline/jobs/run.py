@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from tideline.errors import RunStopped
+from tideline.functions.names import archive_name
 from tideline.plans.slide import Slide
 from tideline.plans.steps import PURGE_STEPS, RowCounts, Step, StepName, list_steps
 from tideline.sources.archive import Archive
@@ -23,17 +24,20 @@ StopRequest = Callable[[StepName, str], bool]
 class Run:
     """The steps of a run and, once it is over, what else came of it.
 
-    ``expired_bytes`` is the size of the expired partitions' files. ``released`` has the bytes of each
-    folder that no table uses and that its owner has yet to delete, from this run or an earlier one.
-    ``supplements`` are the exports of late rows, which no dry run foresees.
+    ``expired`` has the bytes in each folder of the expired partitions, and ``freed_bytes`` those of them that
+    storage no longer held after the purge. ``released`` has the bytes of each folder that no table uses and that
+    its owner has yet to delete, from this run or an earlier one. ``supplements`` are the exports of late rows,
+    which no dry run foresees. ``rows_exported`` is what the exports of a real run counted as they wrote.
     """
 
     slide: Slide
     steps: list[Step]
-    expired_bytes: int = 0
+    expired: Mapping[str, int] = field(default_factory=dict)
+    freed_bytes: int = 0
     rows_moved: int = 0
     released: Mapping[str, int] = field(default_factory=dict)
     supplements: Sequence[Step] = ()
+    rows_exported: int | None = None
 
     @classmethod
     def plan(cls, slide: Slide, counts: RowCounts, archive: Archive | None = None) -> "Run":
@@ -45,22 +49,40 @@ class Run:
     def steps_named(self, *names: StepName) -> list[Step]:
         return [step for step in self.steps if step.name in names]
 
+    def archive_of(self, step: Step) -> str:
+        """The name of the archive that a step is about."""
+        return archive_name(step.table, self.slide.boundaries.upper(step.partition))
+
     @property
     def rows_purged(self) -> int:
         return sum(step.rows for step in self.steps_named(*PURGE_STEPS))
 
     @property
     def rows_archived(self) -> int:
-        return sum(step.rows for step in [*self.steps_named(StepName.ARCHIVE), *self.supplements])
+        planned = sum(step.rows for step in self.steps_named(StepName.ARCHIVE))
+        return planned if self.rows_exported is None else self.rows_exported
+
+    @property
+    def expired_bytes(self) -> int:
+        return sum(self.expired.values())
 
     @property
-    def reclaimed_mb(self) -> int:
-        return math.ceil(self.expired_bytes / 2**20)
+    def expired_mb(self) -> int:
+        return self.expired_bytes // 2**20
+
+    @property
+    def freed_mb(self) -> int:
+        return self.freed_bytes // 2**20
 
     @property
     def released_mb(self) -> int:
         return math.ceil(sum(self.released.values()) / 2**20)
 
+    def space_details(self) -> dict[str, object]:
+        """What the audit log says of storage: only what is really gone counts as freed."""
+        waiting = f"{len(self.released)} released folders of {self.released_mb} MB await deletion"
+        return {"size_mb": self.freed_mb, "command_text": f"{self.freed_bytes} bytes freed; {waiting}"}
+
 
 @dataclass(frozen=True)
 class Work:
@@ -72,10 +94,11 @@ class Work:
     archive: Archive | None
     should_stop: StopRequest | None
     supplements: list[Step] = field(default_factory=list)
+    exported: list[int] = field(default_factory=list)
 
-    def taking(self, *names: StepName) -> AbstractContextManager[None]:
+    def taking(self, *names: StepName, **details: object) -> AbstractContextManager[None]:
         """Log the run's steps of those names, for the ``with`` block to take."""
-        return self.journal.taking(*self.run.steps_named(*names))
+        return self.journal.taking(*self.run.steps_named(*names), **details)
 
     def folders_of(self, steps: Sequence[Step]) -> set[str]:
         """The counted folders of the partitions that those steps are about."""

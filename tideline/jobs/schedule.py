@@ -1,20 +1,24 @@
 """The scheduled job: every active policy in id order, carrying on past failures."""
 
+import contextlib
 import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from tideline.errors import InvalidSetup, PoliciesFailed
 from tideline.jobs.maintenance import maintain
 from tideline.jobs.run import Run, StopRequest
 from tideline.operators.census import LiveTotals
-from tideline.plans.policy import Policy
+from tideline.plans.policy import POLICY_COLUMNS, Policy
 from tideline.plans.steps import Step, StepName
 from tideline.session import small_frame
 from tideline.sources.audit_log import Journal
+from tideline.sources.tables import SCHEMAS
 from tideline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,7 +33,8 @@ class PolicyOutcome(NamedTuple):
     rows_live: int | None = None
     boundary_count: int | None = None
     error_text: str | None = None
-    reclaimed_mb: int | None = None
+    expired_mb: int | None = None
+    freed_mb: int | None = None
     released_folders: int | None = None
     released_mb: int | None = None
 
@@ -37,7 +42,7 @@ class PolicyOutcome(NamedTuple):
 OUTCOME_SCHEMA = """
     policy_id bigint, function_name string, status string, rows_purged bigint,
     rows_archived bigint, rows_live bigint, boundary_count bigint, error_text string,
-    reclaimed_mb bigint, released_folders bigint, released_mb bigint"""
+    expired_mb bigint, freed_mb bigint, released_folders bigint, released_mb bigint"""
 
 
 class ScheduledRun(NamedTuple):
@@ -47,6 +52,13 @@ class ScheduledRun(NamedTuple):
     error: PoliciesFailed | None
 
 
+def policy_table(spark: SparkSession, policies: Sequence[Policy]) -> DataFrame:
+    """Policies that are given in code as a table for ``maintain_all``: all active, and to be run in this order."""
+    declared = StructType.fromDDL(SCHEMAS["retention_policies"])
+    schema = StructType([declared[name] for name in ["policy_id", "is_active", *POLICY_COLUMNS]])
+    return small_frame(spark, [(number, True, *it.as_row()) for number, it in enumerate(policies, 1)], schema)
+
+
 def maintain_stored(
     warehouse: Warehouse,
     policy: Policy,
@@ -56,17 +68,30 @@ def maintain_stored(
 ) -> Run:
     """Maintain the policy's family, starting from nothing but what the warehouse has stored."""
     names = policy.db_name, policy.function_name
+    with _logged_refusal(warehouse, *names, dry_run):
+        archive = warehouse.archive(*names, policy.archive_path) if policy.archive else None
     return maintain(
         warehouse.family(*names),
         policy,
         now,
         log=warehouse.log,
-        archive=warehouse.archive(*names, policy.archive_path),
+        archive=archive,
         dry_run=dry_run,
         should_stop=should_stop,
     )
 
 
+@contextlib.contextmanager
+def _logged_refusal(warehouse: Warehouse, db_name: str, function_name: str, dry_run: bool) -> Iterator[None]:
+    """Log it as a failed start if the block finds that a real run cannot begin."""
+    try:
+        yield
+    except InvalidSetup as error:
+        if not dry_run:
+            Journal(warehouse.log, db_name, function_name).record(Step(StepName.START), error=error)
+        raise
+
+
 def maintain_all(
     policies: DataFrame,
     warehouse: Warehouse,
@@ -102,12 +127,8 @@ def maintain_all(
 def _run_policy(
     row: Row, warehouse: Warehouse, now: datetime, dry_run: bool, supplement: bool, count_live: bool
 ) -> PolicyOutcome:
-    try:
+    with _logged_refusal(warehouse, row.db_name, row.function_name, dry_run):
         policy = replace(Policy.of_row(row), supplement=supplement)
-    except InvalidSetup as error:
-        if not dry_run:
-            Journal(warehouse.log, row.db_name, row.function_name).record(Step(StepName.START), error=error)
-        raise
     run, rows_live = maintain_stored(warehouse, policy, now, dry_run), None
     if count_live:
         (stored,) = LiveTotals(warehouse.family(row.db_name, row.function_name)).read()
@@ -120,7 +141,8 @@ def _run_policy(
         run.rows_archived,
         rows_live,
         len(run.slide.outcome.values),
-        reclaimed_mb=run.reclaimed_mb,
+        expired_mb=run.expired_mb,
+        freed_mb=None if dry_run else run.freed_mb,
         released_folders=None if dry_run else len(run.released),
         released_mb=None if dry_run else run.released_mb,
     )

@@ -1,15 +1,16 @@
 """Exporting partitions to archives, checking and restoring them, and reading across both."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import ExportFailed, PartitionOccupied, VerificationFailed
 from tideline.functions.boundaries import PARTITION
-from tideline.functions.names import archive_name, supplement_name, supplemented
+from tideline.functions.names import archive_name, quoted, supplement_name, supplemented
 from tideline.operators.census import partition_stats
-from tideline.operators.verification import compare_rows, mismatched_partitions, missing_rows
+from tideline.operators.verification import Checksum, compare_rows, mismatched_partitions, missing_rows
 from tideline.plans.steps import StepName
 from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME, Archive
@@ -38,30 +39,39 @@ def archive_partitions(
     An existing archive is left as it is and an empty partition gets none. ``source`` names the
     staging table if the rows have been switched out of ``table``.
     """
+    return _export(snapshot, table, partitions, archive, source)[0]
+
+
+def _export(
+    snapshot: Snapshot, table: str, partitions: Sequence[int], archive: Archive, source: str | None
+) -> tuple[dict[int, StepName], int]:
+    """What became of each partition, and the rows that were written."""
     existing, filled = set(archive.names()), snapshot.layout.partitions(source or table)
     names, outcomes = archive_names(snapshot.layout, table, partitions), {}
     for number, name in names.items():
         missing = StepName.ARCHIVE if number in filled else StepName.ARCHIVE_EMPTY
         outcomes[number] = StepName.ARCHIVE_EXISTS if name in existing else missing
     if due := {number: name for number, name in names.items() if outcomes[number] is StepName.ARCHIVE}:
-        write_archives(snapshot.layout, table, snapshot.placed(source or table, due), due, archive)
-    return outcomes
+        return outcomes, write_archives(snapshot.layout, table, snapshot.placed(source or table, due), due, archive)
+    return outcomes, 0
 
 
 def write_archives(
     layout: Layout, table: str, placed: DataFrame, names: Mapping[int, str], archive: Archive
-) -> None:
-    """Write placed rows as archives of ``table``, under each partition's name, in one Spark job.
+) -> int:
+    """Write placed rows as archives of ``table``, under each partition's name, in one Spark job; return how many.
 
-    Stored rows are already filed by partition, so nothing is shuffled. The copies are read back and
-    verified, then named oldest first; ``ExportFailed`` says where that stopped.
+    Stored rows are already filed by partition, so nothing is shuffled, and they are read only once: the write
+    itself takes their count and checksum. The copies are read back and verified against these, then named
+    oldest first; ``ExportFailed`` says where that stopped.
     """
     if not names:
-        return
-    definition, number, archived = layout.table(table), min(names), []
+        return 0
+    definition, number, archived, checksum = layout.table(table), min(names), [], Checksum()
+    placed = placed.select(*map(quoted, definition.schema.names), PARTITION)
     try:
-        with archive.drafts_of(placed) as (drafts, copy):
-            damaged = mismatched_partitions(placed, copy, definition.schema)
+        with archive.drafts_of(checksum.on(placed)) as (drafts, copy):
+            damaged = [] if checksum.matches(copy) else mismatched_partitions(placed, copy, definition.schema)
             for number in sorted({*drafts, *damaged}):
                 if number in damaged:
                     raise VerificationFailed("the copy differs from the partition")
@@ -69,6 +79,7 @@ def write_archives(
                 archived.append(number)
     except Exception as error:
         raise ExportFailed(table, number, layout.boundaries.upper(number), error, archived) from error
+    return checksum["rows"]
 
 
 def _archives_of(layout: Layout, table: str, partitions: Sequence[int], archive: Archive) -> dict[str, int]:
@@ -136,48 +147,60 @@ def verify_archives(
     )
 
 
+class Secured(NamedTuple):
+    """The rows that an export wrote, and per partition the ``late`` ones that its older archive lacks."""
+
+    rows: int
+    late: dict[int, int]
+
+
 def secure_partitions(
     snapshot: Snapshot, table: str, partitions: Sequence[int], archive: Archive, source: str | None = None
-) -> dict[int, int]:
-    """Archive those partitions, and return the ones that still must not be purged with their late rows.
-
-    These had an archive already, and it lacks so many of their rows.
-    """
-    layout, outcomes = snapshot.layout, archive_partitions(snapshot, table, partitions, archive, source)
+) -> Secured:
+    """Archive those partitions. The ones with late rows still must not be purged."""
+    layout, (outcomes, written) = snapshot.layout, _export(snapshot, table, partitions, archive, source)
     filled = layout.partitions(source or table)
     doubtful = [n for n, it in outcomes.items() if it is StepName.ARCHIVE_EXISTS and n in filled]
     if not doubtful:
-        return {}
-    archived = _read_unsealed(layout, table, doubtful, archive)
-    compared = compare_rows(snapshot.placed(source or table, doubtful), archived, layout.table(table).schema)
+        return Secured(written, {})
+    placed = snapshot.placed(source or table, doubtful)
+    return Secured(written, unarchived_rows(layout, table, placed, doubtful, archive))
+
+
+def unarchived_rows(
+    layout: Layout, table: str, placed: DataFrame, partitions: Sequence[int], archive: Archive
+) -> dict[int, int]:
+    """How many of the placed rows of those partitions their archives lack, where they lack any."""
+    compared = compare_rows(placed, _read_unsealed(layout, table, partitions, archive), layout.table(table).schema)
     return dict(sorted(compared.where("missing_rows > 0").select("partition_number", "missing_rows").collect()))
 
 
 def write_supplements(
     snapshot: Snapshot, table: str, partitions: Sequence[int], archive: Archive, source: str | None = None
-) -> None:
-    """Give the late rows of those partitions archives of their own, beside the ones that lack them."""
+) -> int:
+    """Give the late rows of those partitions archives beside the ones that lack them; return how many."""
     layout, taken = snapshot.layout, set(archive.names())
     archived = _read_unsealed(layout, table, partitions, archive)
     missing = missing_rows(snapshot.placed(source or table, partitions), archived, layout.table(table).schema)
     names = {number: supplement_name(name, taken) for number, name in archive_names(layout, table, partitions).items()}
-    write_archives(layout, table, materialize(missing.hint("rebalance", PARTITION), "late_rows"), names, archive)
+    return write_archives(layout, table, materialize(missing.hint("rebalance", PARTITION), "late_rows"), names, archive)
 
 
 @retried
 def restore_archives(
-    family: Family, table: str, archive: Archive, names: list[str] | None = None
+    family: Family, table: str, archive: Archive, names: list[str] | None = None, into_occupied: bool = False
 ) -> list[int]:
     """Copy archives back under the present boundaries; return the partitions that they filled.
 
-    Nothing changes if an archive has another structure or a target partition holds rows. Restored
-    rows expire again with the next run, so lengthen or pause the policy first.
+    Nothing changes if an archive has another structure or, unless ``into_occupied`` vouches that none of its
+    rows is still live, if a target partition holds rows. Restored rows expire again with the next run, so
+    lengthen or pause the policy first.
     """
     with changing(family) as change:
         layout = change.base.layout
         written = change.add(table, archive.read(layout.table(table), names).drop(ARCHIVE_NAME))
         targets = set(map(layout.partition_of, written))
-        if occupied := sorted(targets.intersection(layout.partitions(table))):
+        if not into_occupied and (occupied := sorted(targets.intersection(layout.partitions(table)))):
             raise PartitionOccupied(f"partitions {occupied} of {table} already hold rows")
         change.rely_on(table, targets)
         sealed = layout.marks.get(_sealed_mark(table), {})

@@ -12,10 +12,29 @@ from pyspark.sql.types import StructType
 from tideline.functions.boundaries import PARTITION
 from tideline.functions.hashing import row_hash
 from tideline.functions.names import quoted
+from tideline.sources.tally import Tally
 
 # The copies of one row are made in batches of this many, which different tasks can take.
 COPIES_AT_ONCE = 65_536
 
+# Thirds of a row's hash can be summed over trillions of rows without leaving a bigint.
+HASH_THIRDS = [f"(shiftright(_hash, {bits}) & {2**22 - 1})" for bits in (0, 21, 42)]
+
+
+class Checksum(Tally):
+    """The number and the summed hashes of the rows that a write was given, to be held against what it stored."""
+
+    def __init__(self):
+        super().__init__(**{f"sum_{number}": F.expr(f"sum({third})") for number, third in enumerate(HASH_THIRDS)})
+
+    def on(self, rows: DataFrame) -> DataFrame:
+        return super().on(rows.withColumn("_hash", row_hash(rows.schema))).drop("_hash")
+
+    def matches(self, copy: DataFrame) -> bool:
+        """Whether rows that were read back, with their columns in the same order, are the ones written."""
+        found = copy.select(row_hash(copy.schema).alias("_hash")).agg(*self._measures.values()).first()
+        return list(found) == [self[name] for name in self._measures]
+
 
 def mismatched_partitions(original: DataFrame, copy: DataFrame, schema: StructType) -> list[int]:
     """The partitions whose row count or sum of row hashes differs. No row is shuffled.
@@ -23,12 +42,10 @@ def mismatched_partitions(original: DataFrame, copy: DataFrame, schema: StructTy
     This guards a copy that was just written; ``compare_rows`` says exactly how two sides differ.
     """
     signed = [
-        rows.select(PARTITION, F.lit(sign).alias("sign"), row_hash(schema).alias("hash"))
+        rows.select(PARTITION, F.lit(sign).alias("sign"), row_hash(schema).alias("_hash"))
         for rows, sign in ((original, 1), (copy, -1))
     ]
-    # Thirds of the hash can be summed over trillions of rows without leaving a bigint.
-    thirds = [f"sum(sign * (shiftright(hash, {bits}) & {2**22 - 1}))" for bits in (0, 21, 42)]
-    differs = " OR ".join(f"{balance} != 0" for balance in ["sum(sign)", *thirds])
+    differs = " OR ".join(f"sum(sign * {term}) != 0" for term in ["1", *HASH_THIRDS])
     balances = signed[0].union(signed[1]).groupBy(PARTITION).agg(F.expr(differs).alias("differs"))
     return sorted(number for number, _ in balances.where("differs").collect())
 

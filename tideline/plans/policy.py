@@ -13,6 +13,20 @@ PLACEHOLDER_DISTANCE = timedelta(days=1000)
 # A new partition starts this much larger than the last completed one.
 HEADROOM_MB = 64
 
+# The field of a ``Policy`` that each column of the policy table fills.
+POLICY_COLUMNS = {
+    "db_name": "db_name",
+    "function_name": "function_name",
+    "boundary_unit": "unit",
+    "days_to_keep_data": "days_to_keep",
+    "num_future_partitions": "partitions_ahead",
+    "is_merge": "merge",
+    "is_split": "split",
+    "is_archive": "archive",
+    "create_staging": "create_staging",
+    "archive_path": "archive_path",
+}
+
 
 def midnight(now: datetime) -> datetime:
     return Unit.DAY.start(now)
@@ -54,18 +68,12 @@ class Policy:
     @classmethod
     def of_row(cls, row: Row) -> "Policy":
         """The policy in a row of ``retention_policies``."""
-        return cls(
-            row.db_name,
-            row.function_name,
-            row.boundary_unit,
-            row.days_to_keep_data,
-            row.num_future_partitions,
-            merge=row.is_merge,
-            split=row.is_split,
-            archive=row.is_archive,
-            create_staging=row.create_staging,
-            archive_path=row.archive_path,
-        )
+        return cls(**{name: row[column] for column, name in POLICY_COLUMNS.items()})
+
+    def as_row(self) -> Row:
+        """The reverse of ``of_row``."""
+        fields = vars(self) | {"unit": self.unit.name}
+        return Row(**{column: fields[name] for column, name in POLICY_COLUMNS.items()})
 
     def cutoff(self, now: datetime) -> datetime:
         """Partitions that end strictly before this have expired."""

@@ -23,11 +23,15 @@ DEFAULT_KEY_WIDTHS = {
 
 @dataclass(frozen=True)
 class Slide:
-    """What ``policy`` asks of ``boundaries`` at ``now``."""
+    """What ``policy`` asks of ``boundaries`` at ``now``.
+
+    ``occupied`` are expired partitions that cannot be emptied yet; merging stops short of the oldest.
+    """
 
     boundaries: Boundaries
     policy: Policy
     now: datetime
+    occupied: frozenset[int] = frozenset()
 
     @cached_property
     def expired(self) -> list[int]:
@@ -51,7 +55,9 @@ class Slide:
         """Every expired boundary but the newest, which keeps late rows apart from live ones."""
         if not self.policy.merge:
             return []
-        return sorted(map(self.boundaries.upper, self.expired), key=self.boundaries.time_of)[:-1]
+        first_occupied = min(self.occupied, default=self.boundaries.numbers.stop)
+        emptied = [number for number in self.expired if number < first_occupied]
+        return sorted(map(self.boundaries.upper, emptied), key=self.boundaries.time_of)[:-1]
 
     @cached_property
     def anchor(self) -> datetime:

@@ -24,6 +24,7 @@ class StepName(StrEnum):
     ARCHIVE_EMPTY = "ARCHIVE EMPTY"
     TRUNCATE = "TRUNCATE"
     TRUNCATE_PARTITION = "TRUNCATE PARTITION"
+    RELEASE = "RELEASE PARTITION"
     MERGE = "MERGE"
     RECLAIM = "RECLAIM"
     SPLIT = "SPLIT"

@@ -14,11 +14,13 @@ from tideline.operators.archiving import archive_census, full_history
 from tideline.operators.census import LiveTotals, count_rows, family_partitions, partition_stats
 from tideline.operators.groups import stack
 from tideline.operators.loading import append
+from tideline.operators.space import space_used
 from tideline.operators.storing import store_family
-from tideline.plans.steps import steps_frame
+from tideline.plans.steps import PURGE_STEPS, steps_frame
 from tideline.queries import arcade, shop
 from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import KeyedTable, read_table
 
 EARLIER_RUN = datetime(2024, 7, 1)
@@ -179,3 +181,35 @@ def maintain_daily_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
         "run_time timestamp_ntz, rows_loaded bigint, rows_purged bigint, merge_count bigint, "
         "split_count bigint, rows_live bigint, stake_live decimal(29,4)",
     )
+
+
+def free_expired_storage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep only a month of the play family; set what a dry run forecasts against its files before and after."""
+    warehouse, policy = arcade.new_warehouse(spark), replace(arcade.PLAY_POLICY, days_to_keep=30, split=False)
+    stored = arcade.store_play(warehouse, sf_dir, *arcade.PLAY_TABLES).snapshot()
+    forecast = maintain_stored(warehouse, policy, arcade.NOW)
+    before = materialize(space_used(stored).selectExpr("table_name", "bytes_stored AS bytes_before"), "space")
+    purges = maintain_stored(warehouse, policy, arcade.NOW, dry_run=False).steps_named(*PURGE_STEPS)
+
+    runs = [
+        (
+            table,
+            sum(step.rows for step in purges if step.table == table),
+            sum(forecast.expired.get(folder, 0) for folder in stored.layout.folders(table)),
+        )
+        for table in stored.layout.members
+    ]
+    return (
+        small_frame(spark, runs, "table_name string, rows_purged bigint, bytes_planned bigint")
+        .join(before, "table_name")
+        .join(space_used(stored.family.snapshot(), count_rows=True), "table_name")
+        .selectExpr(
+            "table_name",
+            "rows_purged",
+            "rows_stored AS rows_on_disk",
+            "bytes_before",
+            "bytes_planned",
+            "bytes_stored AS bytes_after",
+            f"(bytes_before - bytes_stored) div {2**20} AS freed_mb",
+        )
+    )

@@ -43,7 +43,7 @@ def maintain_all_policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     outcomes, error = maintain_all(policies, warehouse, arcade.NOW, dry_run=False, count_live=True)
     if error is not None:
         logger.error("%s", error)
-    return outcomes.drop("reclaimed_mb", "released_folders", "released_mb")
+    return outcomes.drop("expired_mb", "freed_mb", "released_folders", "released_mb")
 
 
 def stored_catalog_counters(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tideline.functions.boundaries import PARTITION
 from tideline.jobs.maintenance import maintain
+from tideline.jobs.schedule import maintain_all, policy_table
 from tideline.operators import archiving
-from tideline.operators.groups import stack
+from tideline.operators.groups import stack, union_all
+from tideline.operators.storing import store_family
+from tideline.plans.policy import Policy
 from tideline.queries import arcade
 from tideline.session import in_parallel, small_frame
 from tideline.sources.archive import ARCHIVE_NAME, Archive
 from tideline.sources.family import Family
+from tideline.sources.scratch import scratch_path
 
 
 def _archived_and_purged(spark: SparkSession, sf_dir: str, table: str) -> tuple[Family, Archive]:
@@ -76,6 +80,35 @@ def restore_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archive_to_policy_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Let the scheduled job archive two families to cold storage of their own, then restore them; list the archives."""
+    policies = [
+        replace(arcade.PLAY_POLICY, archive=True, archive_path="cold_play"),
+        replace(arcade.ADS_POLICY, archive_path="cold_ads"),
+    ]
+    roots = {policy.archive_path: scratch_path(spark) for policy in policies}
+    warehouse = replace(arcade.new_warehouse(spark), archive_roots=roots)
+    arcade.store_play(warehouse, sf_dir, *arcade.PLAY_TABLES)
+    views = arcade.keyed(spark, sf_dir, "ad_impressions")
+    store_family(warehouse.family_path(*arcade.ADS), arcade.ads_boundaries(spark, sf_dir), [views])
+    if error := maintain_all(policy_table(spark, policies), warehouse, arcade.NOW, dry_run=False).error:
+        raise error
+
+    def restore(policy: Policy) -> DataFrame:
+        names, archived = (policy.db_name, policy.function_name), {}
+        family, archive = warehouse.family(*names), warehouse.archive(*names, policy.archive_path)
+        for table in family.layout().members:
+            archiving.restore_archives(family, table, archive, into_occupied=True)
+            archived[table] = archive.read(family.layout().table(table)).select(ARCHIVE_NAME, "player_id")
+        return stack(archived).withColumn("archive_path", F.lit(policy.archive_path))
+
+    return (
+        union_all(in_parallel(spark, restore, policies))
+        .groupBy("archive_path", F.col(ARCHIVE_NAME).alias("archive_name"), "table_name")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("player_id").alias("player_count"))
+    )
+
+
 def live_and_archive_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly totals per game over the full history, from the purged table and its archives."""
     family, archive = _archived_and_purged(spark, sf_dir, "wagers")

@@ -4,10 +4,12 @@ import contextlib
 import json
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tideline.errors import InvalidSetup
 from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import is_archive_of
 from tideline.functions.time_keys import KeyClass
@@ -28,6 +30,18 @@ class Archive:
         self.spark = spark
         self.folder = open_folder(spark, path)
 
+    def check_usable(self, apart_from: str | None = None) -> None:
+        """Refuse a folder that lies inside that other one, or to which a file cannot be written and read back."""
+        if apart_from and f"{self.folder.uri}/".startswith(f"{open_folder(self.spark, apart_from).uri}/"):
+            raise InvalidSetup(f"the archives at {self.folder.uri} would lie inside their tables' storage")
+        probe = self.folder.claim(".probe-")
+        try:
+            self.folder.write_new(probe, probe.encode())
+            self.folder.read(probe)
+            self.folder.discard(probe)
+        except (OSError, Py4JError) as error:
+            raise InvalidSetup(f"archives cannot be written to {self.folder.uri}: {error}") from error
+
     def names(self, table: Table | None = None) -> list[str]:
         """The finished archives, or those of one table."""
         names = [name for name in self.folder.names() if not name.startswith(".")]
@@ -37,12 +51,16 @@ class Archive:
         return [name for name in names if is_archive_of(name, table.name, integer_key)]
 
     def read(self, table: Table, names: list[str] | None = None) -> DataFrame:
-        """The table's archived rows with their ``ARCHIVE_NAME``. Another structure is refused."""
+        """The table's archived rows with their ``ARCHIVE_NAME``, under its present columns.
+
+        An archive with a structure that the table has never had is refused.
+        """
         names = self.names(table) if names is None else names
         if not names:
             return small_frame(self.spark, [], table.schema.toNullable().add(ARCHIVE_NAME, "string"))
         for name in names:
-            table.check_structure(self._schema_of(name), f"archive {name}")
+            if not table.has_had_structure(schema := self._schema_of(name)):
+                table.check_structure(schema, f"archive {name}")
         rows = self.spark.read.schema(table.schema).parquet(*map(self.folder.uri_of, names))
         parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
         return rows.withColumn(ARCHIVE_NAME, F.expr(parent))

@@ -6,16 +6,18 @@ import threading
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.errors import ExportFailed, RunStopped
 from tideline.functions.error_events import render_event
-from tideline.functions.periods import UNIX_EPOCH
-from tideline.plans.steps import Step
+from tideline.functions.periods import UNIX_EPOCH, time_literal
+from tideline.operators.groups import number_rows
+from tideline.plans.steps import Step, StepName
 from tideline.session import arrow_table
 from tideline.sources.folders import open_folder
 from tideline.sources.tables import SCHEMAS
@@ -54,11 +56,8 @@ class AuditLog:
         error: BaseException | None = None,
         **details: object,
     ) -> None:
-        """Log steps; ``details`` fill further columns of each of their rows."""
-        with AuditLog._id_guard:
-            first_id = max(time.time_ns(), AuditLog._next_id)
-            AuditLog._next_id = first_id + len(steps) + 1
-        moment = UNIX_EPOCH + timedelta(microseconds=first_id // 1000)
+        """Log steps; ``details`` fill further columns of their rows, each with a value or a function of the step."""
+        first_id, moment = self._reserve(len(steps))
         rows = [
             {
                 "log_id": log_id,
@@ -72,7 +71,7 @@ class AuditLog:
                 "boundary_time": step.boundary,
                 "row_total": step.rows,
                 "error_xml": error and render_event(error, moment),
-                **details,
+                **{name: value(step) if callable(value) else value for name, value in details.items()},
             }
             for log_id, step in enumerate(steps, first_id)
         ]
@@ -81,6 +80,23 @@ class AuditLog:
         pq.write_table(arrow_table(records, self.schema), content)
         self._folder.write_new(f"{first_id}.parquet", content.getvalue())
 
+    def append_all(self, name: StepName, steps: DataFrame) -> None:
+        """Log a step of that name for each row of a table of any size, with those of the log's columns that it has."""
+        first_id, moment = self._reserve(steps.count())
+        numbered = number_rows(steps, ["db_name", "function_name", "partition_number"], "log_id", first_id)
+        rows = numbered.withColumns({"insert_time": time_literal(moment), "step_name": F.lit(name.value)})
+        columns = (F.col(it.name) if it.name in rows.columns else F.lit(None) for it in self.schema)
+        rows = rows.select(*(value.cast(it.dataType).alias(it.name) for value, it in zip(columns, self.schema)))
+        rows.write.parquet(self._folder.uri, mode="append")
+
+    @classmethod
+    def _reserve(cls, count: int) -> tuple[int, datetime]:
+        """The first of so many new ids, and its time."""
+        with cls._id_guard:
+            first_id = max(time.time_ns(), AuditLog._next_id)
+            AuditLog._next_id = first_id + count + 1
+        return first_id, UNIX_EPOCH + timedelta(microseconds=first_id // 1000)
+
 
 @dataclass(frozen=True)
 class Journal:

@@ -78,10 +78,6 @@ class Folder(ABC):
     @abstractmethod
     def exists(self, name: str) -> bool: ...
 
-    @abstractmethod
-    def size(self, child: str) -> int:
-        """The bytes of the files in a child folder; 0 if it does not exist."""
-
     @abstractmethod
     def read(self, name: str) -> bytes: ...
 
@@ -114,9 +110,6 @@ class MountedFolder(Folder):
     def exists(self, name: str) -> bool:
         return (self._path / name).exists()
 
-    def size(self, child: str) -> int:
-        return sum((self._path / child / name).stat().st_size for name in self.names(child))
-
     def read(self, name: str) -> bytes:
         return (self._path / name).read_bytes()
 
@@ -165,9 +158,6 @@ class HadoopFolder(Folder):
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def size(self, child: str) -> int:
-        return self._fs.getContentSummary(self._path(child)).getLength() if self.exists(child) else 0
-
     def read(self, name: str) -> bytes:
         with contextlib.closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes())

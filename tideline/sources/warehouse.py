@@ -7,6 +7,7 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from tideline.errors import InvalidSetup
 from tideline.sources.archive import Archive
 from tideline.sources.audit_log import AuditLog
 from tideline.sources.family import Family
@@ -16,8 +17,9 @@ from tideline.sources.family import Family
 class Warehouse:
     """``root`` holds ``tables/<db>/<function>``, ``archives/<db>/<function>`` and ``audit``.
 
-    ``archive_roots`` gives, for the ``archive_path`` of some policies, a folder to use in place of
-    ``archives``. A policy's own path is never written to, as it may be that of another machine.
+    ``archive_roots`` gives, for each policy's ``archive_path``, a folder to use in place of ``archives``. Once
+    there are any, a path that they lack is refused. A policy's own path is never written to, as it may be
+    that of another machine.
     """
 
     spark: SparkSession
@@ -43,6 +45,8 @@ class Warehouse:
         return Family(self.spark, self.family_path(db_name, function_name))
 
     def archive(self, db_name: str, function_name: str, archive_path: str | None = None) -> Archive:
+        if self.archive_roots and archive_path not in self.archive_roots:
+            raise InvalidSetup(f"no folder is given for the archive path {archive_path!r} of {function_name}")
         root = self.archive_roots.get(archive_path, f"{self.root}/archives")
         return Archive(self.spark, f"{root}/{_segment(db_name)}/{_segment(function_name)}")
 
