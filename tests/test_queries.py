@@ -124,6 +124,20 @@ def test_switch_export_purge(run_partly_fixed):
     assert times == sorted(times)
 
 
+def test_free_expired_storage(run_partly_fixed):
+    for row in run_partly_fixed("free_expired_storage", "rows_after_a_month"):
+        assert 0 < row["bytes_planned"] == row["bytes_before"] - row["bytes_after"] < row["bytes_before"]
+        assert row["freed_mb"] == row["bytes_planned"] // 2**20
+
+
+def test_maintain_during_loads(run_partly_fixed):
+    for row in run_partly_fixed("maintain_during_loads", "partition_ledger"):
+        if row["partition_number"] == 1:
+            assert row["fewest_seen"] is row["most_seen"] is None
+        else:
+            assert row["rows_given"] <= row["fewest_seen"] <= row["most_seen"] <= row["rows_live"]
+
+
 def test_maintain_all_policies(run_partly_fixed):
     rows = run_partly_fixed("maintain_all_policies", "arcade_policy_outcomes")
     assert all((row["error_text"] is not None) == (row["status"] == "failed") for row in rows)

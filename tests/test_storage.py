@@ -13,7 +13,7 @@ from tideline.functions.boundaries import PARTITION
 from tideline.operators.conform import DeclaredColumn, declared_schema
 from tideline.operators.loading import declare_unique_key
 from tideline.operators.reshaping import merge_boundaries, split_boundaries
-from tideline.operators.storing import rekey
+from tideline.operators.storing import read_consistently, rekey
 from tideline.operators.switching import create_staging, switch_in, truncate_partitions
 from tideline.session import in_parallel, setting, small_frame
 from tideline.sources.change import changing
@@ -170,12 +170,19 @@ def test_a_rewrite_cannot_bring_back_purged_rows(warehouse):
     assert family.read("bets").where("id = 2").count() == 0
 
 
-def test_a_table_remembers_only_its_latest_loads(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("tideline.operators.loading.REMEMBERED_LOADS", 2)
-    family = store(warehouse, {"bets": []})
-    for load_id in "abcdd":
-        append(family, "bets", bets(spark, [(1, day(9), load_id)]), load_id=load_id)
-    assert (sorted(family.layout().marks), family.read("bets").count()) == (["load/bets/c", "load/bets/d"], 4)
+@pytest.mark.parametrize("is_listed", [False, True], ids=["purged before the listing", "purged after the count"])
+def test_a_reading_starts_over_if_its_files_were_taken_away(warehouse, is_listed):
+    family, versions = store(warehouse), []
+
+    def count(snapshot):
+        versions.append(snapshot.layout.version)
+        rows = snapshot.placed("bets").count() if is_listed else None
+        truncate_partitions(family, [1, 2])
+        return rows or snapshot.placed("bets").count()
+
+    assert read_consistently(family, count) == 5 and len(set(versions)) == len(versions) == 2
+    with pytest.raises(InvalidSetup, match="no table"):
+        read_consistently(family, lambda snapshot: snapshot.placed("unknown"))
 
 
 def test_a_side_table_is_not_shuffled_on_a_key(spark, warehouse, monkeypatch):

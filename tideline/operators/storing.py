@@ -1,6 +1,7 @@
 """Bringing tables under management, and reading time ranges back from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import Table
 from tideline.sources.tables import KeyedTable
 
+T = TypeVar("T")
+
 # The default for ``max_boundaries``: more than a century of hours.
 PLAUSIBLE_BOUNDARIES = 1_000_000
 
@@ -104,3 +107,21 @@ def read_range(snapshot: Snapshot, table: str, start: Boundary, end: Boundary) -
     overlapping = [number for number in touched if boundaries.lower(number) != end]
     in_range = (key >= F.expr(literal_sql(start))) & (key < F.expr(literal_sql(end)))
     return snapshot.placed(table, overlapping).where(in_range)
+
+
+def read_consistently(family: Family, reading: Callable[[Snapshot], T]) -> T:
+    """The result of ``reading``, which must run its Spark jobs to the end, on all tables as of one commit.
+
+    Nothing is locked. Files are deleted only after a commit has let go of them, so a reading is sound if its
+    snapshot's folders are all still in use when it ends; otherwise it starts over, whether or not it has failed.
+    """
+    while True:
+        snapshot = family.snapshot()
+        try:
+            result = reading(snapshot)
+        except Exception:
+            if snapshot.is_intact():
+                raise
+        else:
+            if snapshot.is_intact():
+                return result

@@ -1,28 +1,33 @@
-"""Recovery drills: maintenance that is stopped, that fails, or whose tables are loaded meanwhile."""
+"""Recovery drills: maintenance that is stopped, that fails, or whose tables are loaded and read meanwhile."""
 
 import contextlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.audit.terms import is_step
 from tideline.errors import ExportFailed, RunStopped
-from tideline.functions.boundaries import PARTITION
+from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.functions.names import staging_name
 from tideline.jobs.maintenance import maintain
 from tideline.jobs.schedule import maintain_stored
 from tideline.operators.archiving import archive_census, archive_names, read_archives
-from tideline.operators.census import family_partitions
+from tideline.operators.census import count_rows, family_partitions
 from tideline.operators.conform import conform
 from tideline.operators.groups import stack
 from tideline.operators.loading import append
+from tideline.operators.storing import read_consistently
 from tideline.operators.switching import create_staging
 from tideline.plans.steps import PURGE_STEPS, StepName
 from tideline.queries import arcade
+from tideline.session import small_frame
 from tideline.sources.archive import ARCHIVE_NAME, Archive
 from tideline.sources.layout import Table
+from tideline.sources.tables import KeyedTable
 from tideline.streaming.replay import delivery_times
 
 logger = logging.getLogger(__name__)
@@ -34,6 +39,9 @@ STOPS = [
     (StepName.SPLIT, "play_sessions"),
 ]
 
+DELIVERIES = 4
+LEDGER = ["table_name", "partition_number", "row_count"]
+
 
 def maintain_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop an archiving run three times and restart it from storage; describe where all rows end up."""
@@ -109,45 +117,54 @@ def export_failure_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def maintain_during_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Slide the play family while the feed is loaded into it, one delivery between each two of its steps.
+    """Slide the play family while one job loads the feed into it and another keeps reading it.
 
-    A second run then purges what arrived too late for the first. The result is each table's ledger: the
-    rows that it was given, that were appended, that the log shows as purged, and that are live.
+    A second run then purges what arrived too late for the first. The result is each partition's ledger: the rows
+    that it was given, that were appended, that the log shows as purged and that are live, and what the reads saw.
     """
     warehouse, messages = arcade.new_warehouse(spark), arcade.feed(spark, sf_dir)
     family = arcade.store_play(warehouse, sf_dir, *arcade.PLAY_TABLES)
-    deliveries = delivery_times(messages, "received_at", len(STOPS))
-    waiting = list(deliveries.numbers)
-
-    def load_next(*_) -> bool:
-        if waiting:
-            delivery = messages.where(deliveries.holds("received_at", [waiting.pop(0)]))
-            append(family, "wagers", *conform(delivery, arcade.FEED_AS_WAGERS))
-        return False
-
-    maintain_stored(warehouse, arcade.PLAY_POLICY, arcade.NOW, dry_run=False, should_stop=load_next)
-    while waiting:
-        load_next()
-    maintain_stored(warehouse, arcade.PLAY_POLICY, arcade.NOW, dry_run=False)
-
+    final, deliveries = arcade.play_slide(family).outcome, delivery_times(messages, "received_at", DELIVERIES)
+
+    def load() -> None:
+        for number in deliveries.numbers:
+            delivery = messages.where(deliveries.holds("received_at", [number]))
+            append(family, "wagers", *conform(delivery, arcade.FEED_AS_WAGERS), load_id=f"feed-{number}")
+
+    def slide() -> None:
+        maintain_stored(warehouse, arcade.PLAY_POLICY, arcade.NOW, dry_run=False)
+
+    with ThreadPoolExecutor() as pool:
+        writers, readings = [pool.submit(inheritable_thread_target(spark)(job)) for job in (load, slide)], []
+        while not readings or not all(writer.done() for writer in writers):
+            readings.append(read_consistently(family, lambda now: count_rows(now.members(), final, final.numbers)))
+    for writer in writers:
+        writer.result()
+    slide()
+
+    expired = set(final.expired(arcade.PLAY_CUTOFF))
+    seen = [
+        (table, number, None if number in expired else reading[table].get(number, 0))
+        for reading in readings
+        for table in reading
+        for number in final.numbers
+    ]
     counted = {
-        "given": {table.name: table.rows for table in arcade.play_tables(spark, sf_dir)},
-        "appended": {"wagers": conform(messages, arcade.FEED_AS_WAGERS).rows},
-        "live": {table.name: table.rows for table in family.snapshot().members()},
+        "given": arcade.play_tables(spark, sf_dir),
+        "appended": [KeyedTable("wagers", conform(messages, arcade.FEED_AS_WAGERS).rows, "placed_at")],
+        "live": family.snapshot().members(),
     }
-    return _ledger(counted, warehouse.log.read())
-
-
-def _ledger(counted: dict[str, dict[str, DataFrame]], log: DataFrame) -> DataFrame:
-    """Per table, its rows of each ``counted`` kind and those logged as purged."""
-    entries = {
-        kind: stack({name: rows.selectExpr("count(*) AS row_total") for name, rows in tables.items()})
-        for kind, tables in counted.items()
-    }
-    entries["purged"] = log.where(is_step(*PURGE_STEPS)).select("table_name", "row_total")
-    kinds = ("given", "appended", "purged", "live")
-    return (
-        stack(entries, "kind")
-        .groupBy("table_name")
-        .agg(*(F.expr(f"sum(IF(kind = '{kind}', row_total, 0)) AS rows_{kind}") for kind in kinds))
-    )
+    entries = {kind: family_partitions(it, final, with_empty=False).select(*LEDGER) for kind, it in counted.items()}
+    entries["purged"] = _logged_purges(warehouse.log.read(), final)
+    entries["seen"] = small_frame(spark, seen, "table_name string, partition_number int, row_count bigint")
+    totals = [f"sum(IF(kind = '{it}', row_count, 0)) AS rows_{it}" for it in ("given", "appended", "purged", "live")]
+    reads = "IF(kind = 'seen', row_count, NULL)"
+    extremes = [f"min({reads}) AS fewest_seen", f"max({reads}) AS most_seen"]
+    hi = final.hi(F.col("partition_number")).alias("hi")
+    return stack(entries, "kind").groupBy("table_name", "partition_number").agg(hi, *map(F.expr, totals + extremes))
+
+
+def _logged_purges(log: DataFrame, boundaries: Boundaries) -> DataFrame:
+    """The purged rows of each step, under the partition of ``boundaries`` that covers the purged one."""
+    purges = log.where(is_step(*PURGE_STEPS)).withColumn("last_key", F.expr("boundary_time - INTERVAL 1 MICROSECOND"))
+    return purges.select("table_name", boundaries.route("last_key"), "row_total").toDF(*LEDGER)
