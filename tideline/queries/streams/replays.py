@@ -1,12 +1,12 @@
 """Each query replays a table in order of arrival, stopping and resuming its job between batches."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.boundaries import PARTITION
+from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.functions.names import late_name
 from tideline.operators.census import partition_stats
 from tideline.operators.conform import declared_schema
@@ -41,7 +41,8 @@ def stream_sliding_window(spark: SparkSession, sf_dir: str) -> DataFrame:
         wall_clock=lambda: arcade.NOW,
         log=warehouse.log,
     )
-    replay(read_table(spark, sf_dir, "wagers"), "loaded_at", warehouse.root, job)
+    quarters = Boundaries([datetime(2024, 4, 1), datetime(2024, 7, 1)])
+    replay(read_table(spark, sf_dir, "wagers"), "loaded_at", warehouse.root, job, quarters)
 
     stored = family.snapshot()
     stats = partition_stats(stored.keyed("wagers"), stored.boundaries, F.expr("sum(stake) AS stake_sum"))

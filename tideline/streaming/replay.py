@@ -23,13 +23,15 @@ def replay(
     arrival: str,
     path: str,
     start: Callable[[DataFrame, StreamSettings], StreamingQuery],
-    deliveries: int = 3,
+    deliveries: int | Boundaries = 3,
 ) -> None:
     """Deliver all ``rows`` to a file stream in order of ``arrival``, one batch per delivery.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    ``deliveries`` is their number or the arrival times that divide them. The job stops after each delivery
+    and resumes from its checkpoint for the next.
     """
-    spark, times = rows.sparkSession, delivery_times(rows, arrival, deliveries)
+    spark = rows.sparkSession
+    times = deliveries if isinstance(deliveries, Boundaries) else delivery_times(rows, arrival, deliveries)
     folder = open_folder(spark, path)
     waiting, inbox, progress = map(folder.claim, ("waiting-", "inbox-", "progress-"))
     folder.write_rows(times.place(rows, arrival), waiting, [PARTITION])
