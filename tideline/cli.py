@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 from tideline.errors import ConstraintViolated, TidelineError
 from tideline.functions.periods import Unit
-from tideline.jobs import maintenance
+from tideline.jobs import in_place, maintenance
 from tideline.jobs.registry import PolicyRegistry
+from tideline.jobs.run import Run
 from tideline.jobs.schedule import maintain_all
 from tideline.operators.archiving import restore_archives
 from tideline.operators.loading import load_raw
 from tideline.operators.rewriting import compact_partitions
+from tideline.operators.space import space_used
 from tideline.operators.storing import first_boundaries, store_family
 from tideline.plans.policy import Policy
 from tideline.plans.steps import steps_frame
 from tideline.queries.index import all_queries
 from tideline.session import small_frame
 from tideline.sources.archive import Archive
+from tideline.sources.plain_tables import AdoptedTable, registered_members
 from tideline.sources.tables import SCHEMAS, KeyedTable
 from tideline.sources.warehouse import Warehouse
 
@@ -54,30 +57,37 @@ def load(args: argparse.Namespace) -> None:
     """Append Parquet rows to a table, quarantining misfits. Loading the same path again adds nothing."""
     family = _warehouse(args).family(args.database, args.function)
     raw = family.spark.read.parquet(args.path)
-    folders = load_raw(family, args.table, raw, args.order, load_id=args.path)
-    print(f"{len(folders)} partitions received rows")
+    loaded = load_raw(family, args.table, raw, args.order, load_id=args.path)
+    print(f"{loaded.rows} rows loaded, {loaded.rejected} quarantined")
 
 
 def maintain(args: argparse.Namespace) -> None:
     """Slide one family's window, or list the steps that this would take."""
-    warehouse, names = _warehouse(args), (args.database, args.function)
-    switches = {name: getattr(args, name) for name in ("merge", "split", "supplement", "via_staging")}
-    archiving = args.archive or args.archive_folder is not None
-    policy = Policy(*names, args.unit, args.keep_days, args.ahead, archive=archiving, **switches)
-    run = maintenance.maintain(
-        warehouse.family(*names),
-        policy,
-        args.now,
-        log=warehouse.log,
-        archive=_archive(args),
-        dry_run=not args.execute,
-    )
-    _show_all(steps_frame(warehouse.spark, run.steps))
-    print(f"{run.reclaimed_mb} MB have expired")
+    run = _slide(args, maintenance.maintain, _warehouse(args).family(args.database, args.function))
     if run.released:
         print(f"{len(run.released)} folders of {run.released_mb} MB await deletion; see the command 'released'")
 
 
+def maintain_in_place(args: argparse.Namespace) -> None:
+    """Slide the window of ordinary partitioned tables, given by their folders or found in the SQL catalog."""
+    if args.namespace:
+        tables = registered_members(_session(), args.namespace, args.function)
+    else:
+        tables = [AdoptedTable(_session(), path) for path in args.path]
+    for folder in _slide(args, in_place.maintain_in_place, tables).released:
+        print(f"awaits deletion: {folder}")
+
+
+def _slide(args: argparse.Namespace, job: Callable[..., Run], tables: object) -> Run:
+    switches = {name: getattr(args, name, False) for name in ("merge", "split", "supplement", "via_staging")}
+    archiving = args.archive or args.archive_folder is not None
+    policy = Policy(args.database, args.function, args.unit, args.keep_days, args.ahead, archive=archiving, **switches)
+    run = job(tables, policy, args.now, log=_warehouse(args).log, archive=_archive(args), dry_run=not args.execute)
+    _show_all(steps_frame(_session(), run.steps))
+    print(f"{run.expired_mb} MB have expired, {run.freed_mb} MB were freed")
+    return run
+
+
 def register(args: argparse.Namespace) -> None:
     """Put a function under a policy for the scheduled job. A function can have only one."""
     warehouse = _warehouse(args)
@@ -119,11 +129,16 @@ def restore(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Fold together the small files in each partition of a table."""
+    """Fold together the small files, and in a clustered table the overlapping ones, of each partition."""
     family = _warehouse(args).family(args.database, args.function)
     compact_partitions(family, args.table, list(family.layout().partitions(args.table)))
 
 
+def space(args: argparse.Namespace) -> None:
+    """Measure the bytes that each table of a family takes, and how many of them it no longer uses."""
+    _show_all(space_used(_warehouse(args).family(args.database, args.function).snapshot()).drop("bytes_expired"))
+
+
 def released(args: argparse.Namespace) -> None:
     """Print the folders that a family no longer uses and that may now be deleted."""
     family = _warehouse(args).family(args.database, args.function)
@@ -166,7 +181,7 @@ def _show_all(report: DataFrame) -> None:
 
 def _shared_options() -> SimpleNamespace:
     """The groups of arguments that several commands have in common."""
-    names = ("warehouse", "function", "table", "window", "policy", "archive", "run")
+    names = ("warehouse", "function", "table", "window", "policy", "archive", "run", "late")
     options = SimpleNamespace(**{name: argparse.ArgumentParser(add_help=False) for name in names})
     options.warehouse.add_argument("warehouse", help="the folder with the tables, archives and audit log")
     options.function.add_argument("database")
@@ -180,7 +195,7 @@ def _shared_options() -> SimpleNamespace:
     options.policy.add_argument("--no-split", dest="split", action="store_false")
     options.archive.add_argument("--archive-folder", help="use these archives instead of the warehouse's")
     options.run.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="a zone-less time")
-    options.run.add_argument("--supplement", action="store_true", help="archive late rows instead of failing")
+    options.late.add_argument("--supplement", action="store_true", help="archive late rows instead of failing")
     options.run.add_argument("--execute", action="store_true", help="take the steps instead of listing them")
     return options
 
@@ -201,13 +216,17 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(load, *family, options.table)
     loading.add_argument("path")
     loading.add_argument("--order", nargs="+", default=(), help="the columns that an identity counts along")
-    add(maintain, *family, options.window, options.policy, options.archive, options.run).add_argument(
+    add(maintain, *family, options.window, options.policy, options.archive, options.run, options.late).add_argument(
         "--via-staging", action="store_true", help="switch partitions out before archiving them"
     )
+    plain = add(maintain_in_place, *family, options.window, options.policy, options.archive, options.run)
+    tables = plain.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--path", action="append", help="a table with folders <key>=<value>; one for each member")
+    tables.add_argument("--namespace", help="where the SQL catalog has the tables that are tagged with the function")
     add(register, *family, options.window, options.policy).add_argument(
         "--archive-path", help="a name for the place of its archives; see run-policies"
     )
-    scheduled = add(run_policies, options.warehouse, options.run)
+    scheduled = add(run_policies, options.warehouse, options.run, options.late)
     scheduled.add_argument("--policies", help="a Parquet table to use instead of the registered policies")
     scheduled.add_argument("--database", help="run only this database's policies")
     scheduled.add_argument(
@@ -220,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(restore, *family, options.table, options.archive)
     add(compact, *family, options.table)
+    add(space, *family)
     add(released, *family).add_argument(
         "--leftovers", action="store_true", help="also folders of killed jobs; use while no job is writing"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.queries.audit import reports as audit
 from tideline.queries.fleet import reports as fleet
-from tideline.queries.maintenance import drills, runs, schedule
+from tideline.queries.maintenance import drills, foreign, runs, schedule
 from tideline.queries.rows import constraints, estimates, keys, retention
 from tideline.queries.stored import archives, layout, lifecycle, loading
 from tideline.queries.streams import replays
@@ -15,7 +15,7 @@ from tideline.queries.streams import replays
 Query = Callable[[SparkSession, str], DataFrame]
 
 MODULES = [
-    *(runs, drills, schedule),
+    *(runs, drills, schedule, foreign),
     *(layout, loading, lifecycle, archives),
     *(keys, constraints, retention, estimates),
     *(fleet, audit, replays),
