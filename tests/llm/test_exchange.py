@@ -1,9 +1,12 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents
+from tests.support import bag
+from tideline.llm import exchange
 from tideline.llm.columns import corpus_of
-from tideline.llm.exchange import repeated_keys
+from tideline.llm.exchange import BLOCKS, pack_for, per_shard, repeated_keys
 
 
 def test_neither_small_keys_nor_a_hot_one_fill_one_shard(spark):
@@ -14,3 +17,20 @@ def test_neither_small_keys_nor_a_hot_one_fill_one_shard(spark):
     marks = repeated_keys(corpus_of(documents(spark, ["a", "b"])), marks_of, [], shards=8)
     loads = [count for _, count in marks.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 6000 and max(loads) < 900
+
+
+def test_records_reach_their_shards_in_steps_of_bounded_fan_out(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    monkeypatch.setattr(exchange, "SHARD_RECORDS", 100)
+
+    def deal(batches):
+        for batch in batches:
+            yield pack_for(20, batch["id"].to_numpy() % 20, batch["id"].to_numpy())
+
+    def total(records):
+        return pa.record_batch({"least": [records[0].min()], "total": [records[0].sum()]})
+
+    blocks = spark.range(0, 2000, numPartitions=2).mapInArrow(deal, BLOCKS)
+    assert blocks.count() == 2 * 3
+    totals = per_shard(blocks, 20, 1, total, "least long, total long")
+    assert bag(totals) == bag((shard, sum(range(shard, 2000, 20))) for shard in range(20))

@@ -1,6 +1,8 @@
 """Shuffling billions of small integer records, packed into one compressed block per batch and shard.
 
-A shingle or an anchor is a few bytes, and as a row of its own would cost ten times that.
+A shingle or an anchor is a few bytes, and as a row of its own would cost ten times that. A batch is never
+cut into more than ``FAN_OUT`` blocks, or they would shrink to single records as the corpus grows. With more shards
+than that, records travel by groups of shards, and each further shuffle divides the groups.
 """
 
 import math
@@ -25,6 +27,8 @@ MARK_WEIGHT = 2.5
 
 RESULT_BATCH_ROWS = 20_000
 
+FAN_OUT = 1024
+
 # A key that one batch holds this often is spread over all shards.
 CROWD = 16
 
@@ -69,16 +73,46 @@ def unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray
             yield np.bitwise_xor.accumulate(changes.reshape(width, count), axis=1)
 
 
+def _pack_by_group(span: int, shard: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+    return pack(shard, *fields) if span == 1 else pack(shard // span, shard, *fields)
+
+
+def pack_for(shards: int, shard: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+    """``BLOCKS`` that ``per_shard`` will bring to each record's ``shard``, of which there are so many."""
+    return _pack_by_group(math.ceil(shards / FAN_OUT), shard, *fields)
+
+
+def _regrouped(blocks: DataFrame, span: int, width: int) -> DataFrame:
+    """The same records in groups of ``span`` shards. Adaptive execution spreads each old group over many tasks."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for records in unpack(batches, 1 + width):
+            held.append(records)
+            count += records.shape[1]
+            if count >= SHARD_RECORDS:
+                yield _pack_by_group(span, *np.hstack(held))
+                held, count = [], 0
+        if held:
+            yield _pack_by_group(span, *np.hstack(held))
+
+    return blocks.hint("rebalance", FAN_OUT, "shard").sortWithinPartitions("shard").mapInArrow(relay, BLOCKS)
+
+
 def per_shard(
     blocks: DataFrame, shards: int, width: int, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Bring the records of each shard together and hand them to ``work``, one row per field."""
+    """Bring the records that ``pack_for`` gave each shard together and hand them to ``work``, one row per field."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = np.hstack([np.empty((width, 0), np.int64), *unpack(batches, width)])
         if records.size:
             yield from pa.table(work(records)).to_batches(RESULT_BATCH_ROWS)
 
+    span = math.ceil(shards / FAN_OUT)
+    while span > 1:
+        span = math.ceil(span / FAN_OUT)
+        blocks = _regrouped(blocks, span, width)
     return blocks.repartitionById(shards, "shard").mapInArrow(gather, schema)
 
 
@@ -120,7 +154,7 @@ def repeated_keys(
             crowded, own = holders >= CROWD, np.arange(len(keys))
             # Keys need not be spread evenly: a min-hash is nearly always small.
             home = shard_of(scramble(keys.view(np.uint64)), shards)
-            yield pack(np.where(crowded & (earliest != own), own % shards, home), *records, crowded)
+            yield pack_for(shards, np.where(crowded & (earliest != own), own % shards, home), *records, crowded)
 
     def repeats(records: np.ndarray) -> pa.RecordBatch:
         holders, earliest = _group_by_key(records)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tideline.llm.arrays import binary_array, offsets_of, owners_of, runs, scramble
 from tideline.llm.columns import or_empty, similarity_ratio
 from tideline.llm.components import connected_components
-from tideline.llm.exchange import BLOCKS, pack, per_shard, shard_of, shards_for
+from tideline.llm.exchange import BLOCKS, pack_for, per_shard, shard_of, shards_for
 from tideline.llm.skipping_join import similar_sets
 from tideline.llm.words import Ragged, hash_shingles, text_batches
 from tideline.llm.workspace import Workspace
@@ -104,7 +104,7 @@ def _deal_shingles(
         ids = np.repeat(batch["doc_id"].to_numpy(), sets.counts)
         tokens[suspects[found]] = ~entries[found]
         shard[suspects[found]] = shard_of(scramble(ids[suspects[found]].view(np.uint64)), shards)
-        yield pack(shard, tokens, ids, np.repeat(sets.counts, sets.counts))
+        yield pack_for(shards, shard, tokens, ids, np.repeat(sets.counts, sets.counts))
 
 
 def _count_holders(records: np.ndarray, common: Broadcast, shards: int) -> pa.RecordBatch:
@@ -120,7 +120,7 @@ def _count_holders(records: np.ndarray, common: Broadcast, shards: int) -> pa.Re
     table = np.stack([ids, sizes, holders, leaders])
     table = table[:, np.lexsort(table[::-1])]
     starts, counts = runs(*table)
-    return pack(shard_of(scramble(table[0, starts].view(np.uint64)), shards), *table[:, starts], counts)
+    return pack_for(shards, shard_of(scramble(table[0, starts].view(np.uint64)), shards), *table[:, starts], counts)
 
 
 def _prefix_leaders(records: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
@@ -275,6 +275,9 @@ def jaccard_components(
     A large neighbourhood is first joined within the blocks of two random cuts, which connects a crowd of
     near copies in linear time. Only the sets left outside its largest component then meet all others.
     ``block_sets`` bounds a task's work and does not change the result.
+
+    Other columns are ignored, whatever their names. A text of any length is read whole, by a task that needs
+    some thirty times its size in memory.
     """
     join = _Join(docs, shingle_words, threshold, block_sets)
     workspace, schema = join.workspace, "left_id long, right_id long"

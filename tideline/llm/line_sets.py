@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tideline.llm import prefix_join
 from tideline.llm.arrays import binary_array, offsets_of, owners_of, ranges, rows_of, runs, scramble, slices_of
 from tideline.llm.columns import DOCUMENT
-from tideline.llm.exchange import BLOCKS, pack, per_shard, shard_of, shards_for
+from tideline.llm.exchange import BLOCKS, pack_for, per_shard, shard_of, shards_for
 from tideline.llm.prefix_join import MAX_SLOT_BITS, POSTING, postings_by_set
 from tideline.llm.words import Ragged, bytes_of, hash_words, text_batches
 from tideline.llm.workspace import Workspace
@@ -56,7 +56,7 @@ def _count_by_slot(rows: DataFrame, tokens_in: Callable[[Batches], Iterator[np.n
         for tokens in tokens_in(batches):
             np.add.at(counts, _slots(tokens).astype(np.intp), 1)
         used = np.flatnonzero(counts)
-        yield pack(used * shards // SLOTS, used, counts[used])
+        yield pack_for(shards, used * shards // SLOTS, used, counts[used])
 
     def add_up(records: np.ndarray) -> pa.RecordBatch:
         slots, counts = records[:, np.argsort(records[0])]
@@ -138,7 +138,7 @@ def _deal_postings(batches: Batches, crowded: Broadcast, shards: int) -> Batches
         ids, sizes, *bitmaps = (np.repeat(batch[name].to_numpy(), prefixes.counts) for name in POSTING[:-1])
         homes = np.where(crowded.value[_slots(prefixes.values)], ids, prefixes.values).view(np.uint64)
         rests = sizes - ranges(0, prefixes.counts)
-        yield pack(shard_of(scramble(homes), shards), prefixes.values, ids, sizes, *bitmaps, rests)
+        yield pack_for(shards, shard_of(scramble(homes), shards), prefixes.values, ids, sizes, *bitmaps, rests)
 
 
 def _filter_postings(records: np.ndarray, crowded: Broadcast, threshold: Fraction) -> pa.RecordBatch:
