@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their words are made up."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import accumulate
 
@@ -50,6 +51,10 @@ def words_of(text):
     return (text or "").encode().split()
 
 
+def runs_python(*plans):
+    return any(re.search("Python|InArrow|InPandas", plan) for plan in plans)
+
+
 def jaccard(left, right):
     return len(left & right) / len(left | right)
 

@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, edited, jaccard, prose, text_of
+from tests.llm.support import ODD_TEXTS, documents, edited, jaccard, prose, runs_python, text_of
 from tests.support import bag, plan_of
 from tideline.llm.fingerprints import ANCHORS, STOP_WORDS, SpotSigs, compare_texts, match_documents
 from tideline.session import small_frame
@@ -23,7 +23,7 @@ def brute_force(text, chain_length=3, spot_distance=1):
         before += word not in ANCHORS + STOP_WORDS
         spots += [(word, before)] * (word in ANCHORS)
     for start, end in pairwise([0, *(at for _, at in spots), len(content)]):
-        spots += [(content[at], at + 1) for at in range(start, end) if end - start > 32 or len(content) - 32 <= at < 32]
+        spots += [(content[at], at + 1) for at in range(start, end) if at >= start + 32 or len(content) - 32 <= at < 32]
     reach = chain_length * spot_distance
     return {(word, *content[at + spot_distance - 1 : at + reach : spot_distance]) for word, at in spots} or {text or ""}
 
@@ -41,7 +41,7 @@ def test_fingerprints_and_likeness_match_brute_force(spark, shape):
         assert re.fullmatch("[0-9a-f]+", row.fingerprint) and len(row.fingerprint) == 8 * len(own)
         assert (row.fingerprint == row.other_fingerprint) == (own == other)
         assert row.near_other == (jaccard(own, other) if jaccard(own, other) >= 0.1 else 0)
-    assert "Python" not in plan_of(compared)
+    assert not runs_python(plan_of(compared))
 
 
 def test_a_menu_before_an_article_leaves_its_fingerprint_alone(spark):
@@ -62,6 +62,14 @@ def test_one_more_word_leaves_a_near_copy_at_every_length(spark, anchor):
     assert bag(found) == bag([(0, False, None), (1, True, 0)])
 
 
+def test_one_more_word_leaves_a_near_copy_at_every_length_of_a_stretch_without_anchors(spark):
+    def text(count):
+        return text_of([*(f"the a{n} b{n} c{n} d{n}" for n in range(20)), *(f"x{n}" for n in range(count)), "is end"])
+
+    pairs = small_frame(spark, [(text(count), text(count + 1)) for count in range(100)], "text string, longer string")
+    assert min(row.near_longer for row in compare_texts(pairs, {"longer": "longer"}).collect()) >= 0.75
+
+
 def test_matches_are_those_of_brute_force(spark):
     texts = [*ODD_TEXTS, *(text_of(edited(article(n % 9, 150 + n), n, n % 7)) for n in range(90))]
     sets = list(map(brute_force, texts))

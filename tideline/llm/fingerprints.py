@@ -42,9 +42,8 @@ class SpotSigs:
     """A chain has ``chain_length`` content words, taking every ``spot_distance``-th after its anchor.
 
     Anchors leave little of a short text, so a content word acts as one if it is among both the first and the last
-    ``sparse_words`` of its text. As a text grows it loses these one at a time, and so stays like its near copies.
-    Anchors leave nothing of a longer stretch without them, such as a table or another language. There every
-    content word acts as one.
+    ``sparse_words`` of its text. They leave nothing of a table or another language, so it also does once that many
+    content words have gone by without an anchor. Either way, one more word changes this for one word at most.
     """
 
     anchors: tuple[str, ...] = ANCHORS
@@ -62,17 +61,17 @@ class SpotSigs:
             spot = F.struct(words[place].alias("anchor"), (place - stops_before).alias("content_before"))
             return F.when(words[place].isin(*self.anchors), spot)
 
-        def if_sparse(start: Column, end: Column) -> Column:
-            is_bare = end - start > self.sparse_words
-            start = F.when(is_bare, start).otherwise(F.greatest(start, F.size(content) - self.sparse_words))
-            end = F.when(is_bare, end).otherwise(F.least(end, F.lit(self.sparse_words)))
+        def from_each(start: Column, end: Column) -> Column:
             each = F.transform(F.sequence(start, end - 1), lambda place: signature(content[place], place + 1))
             return F.when(start < end, each)
 
         def of_spots(spots: Column) -> Column:
-            cuts = spots["content_before"]
-            stretches = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(content)), if_sparse)
-            return F.concat(F.zip_with(spots["anchor"], cuts, signature), F.flatten(F.array_compact(stretches)))
+            cuts, count, sparse = spots["content_before"], F.size(content), F.lit(self.sparse_words)
+            starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, count)
+            bare = F.zip_with(starts, ends, lambda start, end: from_each(start + sparse, end))
+            short = from_each(F.greatest(count - sparse, F.lit(0)), F.least(count, sparse))
+            fallbacks = F.flatten(F.array_compact(F.array_append(bare, short)))
+            return F.concat(F.zip_with(spots["anchor"], cuts, signature), fallbacks)
 
         stops = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda place: self._is_skipped(words[place]))
         return let(F.array_compact(F.transform(stops, at_stop)), of_spots)
@@ -126,7 +125,8 @@ def compare_texts(
 
     For each name and column in ``others`` it adds ``<name>_fingerprint`` and the ``likeness`` ``near_<name>``.
     Columns of these names are replaced. Equal texts, null and empty ones too, have equal fingerprints and a
-    likeness of 1. Each row is worked on alone, so repeated rows and null ids do not matter.
+    likeness of 1. Each row is worked on alone, so repeated rows and null ids do not matter. A text of any
+    length is read whole, by a task that needs some thirty times its size in memory.
     """
     texts = {"fingerprint": "text"} | {f"{name}_fingerprint": column for name, column in others.items()}
     signed = rows.withColumns({name: spots.signatures(column) for name, column in texts.items()})
@@ -139,7 +139,7 @@ def match_documents(docs: DataFrame, threshold: float = 0.75, spots: SpotSigs =
 
     Like means a Jaccard similarity of ``threshold`` or more. The search is exact: an inverted index,
     partitioned by set length, is pruned by rarity and position. Repeats of a row are one document, rows
-    without an id come last, and no rows give no rows.
+    without an id come last, and no rows give no rows. Other columns are ignored, whatever their names.
     """
     workspace = Workspace(docs.sparkSession)
     place = F.struct(*DOCUMENT, "doc_id").alias("place")
