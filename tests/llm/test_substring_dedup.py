@@ -115,6 +115,23 @@ def test_a_passage_like_a_later_holder_of_its_signatures_goes(spark, monkeypatch
     assert sum(row.n_removed > 0 for row in rows) >= 0.97 * sum(map(bool, likes))
 
 
+def test_near_copies_that_reach_past_the_ends_of_their_source_go(spark):
+    edits = {
+        "inserted": lambda words, n: [*words[: 8 + n % 34], "new", *words[8 + n % 34 : 49]],
+        "deleted": lambda words, n: [*words[: 8 + n % 34], *words[9 + n % 34 :], "new"],
+        "shifted left": lambda words, n: [*words[2 + n % 4 :], *prose(f"end {n}", 2 + n % 4)],
+        "shifted right": lambda words, n: [*prose(f"start {n}", 2 + n % 4), *words[: 48 - n % 4]],
+    }
+    pairs = [(kind, words := prose(f"{kind} {n}", 50), edits[kind](words, n)) for kind in edits for n in range(100)]
+    rows = remove_repeated_passages(documents(spark, [text for _, *texts in pairs for text in texts])).collect()
+    removed, found = {row.doc_id: row.n_removed for row in rows}, {kind: [] for kind in edits}
+    for number, (kind, *texts) in enumerate(pairs):
+        assert removed[2 * number] == 0
+        if jaccard(*({tuple(words[at : at + 5]) for at in range(46)} for words in texts)) >= 0.75:
+            found[kind].append(removed[2 * number + 1] > 0)
+    assert all(len(hits) > 90 and np.mean(hits) >= 0.9 for hits in found.values())
+
+
 def test_texts_lose_their_spans_and_nothing_else(cleaned):
     for name, row in cleaned.items():
         text, removed = text_of(TEXTS[name]) or "", removed_words(row)

@@ -140,6 +140,16 @@ class _Matcher:
         agree = own == others
         return np.stack([agree.argmax(axis=1), self.words - agree[:, ::-1].argmax(axis=1)])
 
+    def _overhanging(self, own: np.ndarray, shingles: bytes, source_first: int) -> Iterator[tuple[int, int]]:
+        """The spans of passages whose counterparts would run off the source, but which are like the one at its end."""
+        others, places = self._passages(shingles), source_first + np.arange(len(own))
+        nearest = np.clip(places, 0, len(others) - 1)
+        slack = int(self.width * (1 - self.threshold) / (1 + self.threshold))
+        off = np.flatnonzero((places != nearest) & (np.abs(places - nearest) <= slack))
+        if len(off) and len(like := off[are_alike(own[off], others[nearest[off]], self.threshold)]):
+            aligned = np.frombuffer(shingles, np.uint32).take(places[like, None] + np.arange(self.width), mode="clip")
+            yield from zip(*merge_intervals(*like + self._shared_words(own[like], aligned)))
+
     def _findings(self, page: dict) -> Iterator[tuple]:
         passages, origin = self._passages(page["shingles"]), page["page"] * PAGE_PASSAGES
         voted, sure, verbatim, matched = np.zeros((4, len(passages)), bool)
@@ -149,7 +159,14 @@ class _Matcher:
                 if source["shingles"] is None:
                     sure[first : first + count] |= voted[first : first + count]
                     voted[first : first + count] = True
-                elif len(others := self._passages(source["shingles"])[source_first : source_first + count]):
+                    continue
+                others = self._passages(source["shingles"])[max(source_first, 0) : max(source_first + count, 0)]
+                if len(others) < count and not source["is_same_text"]:
+                    for start, end in self._overhanging(passages[first:][:count], source["shingles"], source_first):
+                        stays[first + start : first + end] = False
+                        yield origin + first + int(start), origin + first + int(end), source["source_doc"], None
+                first -= min(source_first, 0)
+                if len(others):
                     own = slice(first, first + len(others))
                     equal = (passages[own] == others).all(axis=1)
                     verbatim[own] |= equal
@@ -268,11 +285,14 @@ def _cut_spans(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator
 
 
 def _by_page(pairs: DataFrame, page: str, shift: Column) -> DataFrame:
-    """Cut ranges of passages so that each, moved by ``shift``, lies on one page, which a new column names."""
+    """Cut ranges of passages so that each, moved by ``shift``, lies on one page, which a new column names.
+
+    What would lie before the text goes with its first page.
+    """
     start, end, origin = F.col("start"), F.col("end"), F.col(page) * PAGE_PASSAGES - shift
-    pages = F.sequence(F.floor((start + shift) / PAGE_PASSAGES), F.floor((end - 1 + shift) / PAGE_PASSAGES))
-    paged = pairs.withColumn(page, F.explode(pages)).where(F.col(page) >= 0)
-    return paged.withColumns({"start": F.greatest(start, origin), "end": F.least(end, origin + PAGE_PASSAGES)})
+    pages = F.sequence(*(F.floor(F.greatest(place + shift, F.lit(0)) / PAGE_PASSAGES) for place in (start, end - 1)))
+    cut = {"start": F.greatest(start, F.when(F.col(page) > 0, origin)), "end": F.least(end, origin + PAGE_PASSAGES)}
+    return pairs.withColumn(page, F.explode(pages)).withColumns(cut)
 
 
 def _later_windows(corpus: DataFrame, matcher: _Matcher, workspace: Workspace) -> tuple[DataFrame, int]:
@@ -309,7 +329,8 @@ def _candidates(windows: DataFrame, shards: int, matcher: _Matcher, workspace: W
 
 def _verified(corpus: DataFrame, candidates: DataFrame, matcher: _Matcher, workspace: Workspace) -> DataFrame:
     """``FINDINGS`` for the candidates."""
-    with_itself = F.expr("doc = source_doc AND version = source_version AND shift = 0")
+    is_same_text = F.expr("doc = source_doc AND version = source_version")
+    with_itself = is_same_text & (F.col("shift") == 0)
     pairs = _by_page(candidates, "source_page", F.col("shift"))
     both_sides = pairs.select(PAGE).union(pairs.select(SOURCE_PAGE))
     wanted = both_sides.groupBy(DOCUMENT).agg(F.collect_set("page").alias("pages"))
@@ -323,7 +344,8 @@ def _verified(corpus: DataFrame, candidates: DataFrame, matcher: _Matcher, works
     )
     fetched = proposed.join(pages.toDF(*SOURCE_PAGE, "shingles"), SOURCE_PAGE)
     sources = fetched.unionByName(sure, allowMissingColumns=True)
-    gathered = sources.groupBy(PAGE).agg(F.collect_list(F.struct("source_doc", "ranges", "shingles")).alias("sources"))
+    source = F.struct("source_doc", is_same_text.alias("is_same_text"), "ranges", "shingles")
+    gathered = sources.groupBy(PAGE).agg(F.collect_list(source).alias("sources"))
     findings = workspace.keep(gathered.join(pages, PAGE).mapInArrow(matcher.verify, _longs(FINDINGS)), "findings")
     workspace.release(candidates, pages)
     return findings
@@ -389,7 +411,8 @@ def remove_repeated_passages(
 
     A text shorter than a passage stays whole, and a null one becomes empty. Repeats of a row are one document
     and get the same result; rows without an id come last; different texts under one id are taken in a fixed
-    order. No rows give no rows.
+    order. No rows give no rows. Other columns are ignored, whatever their names. A text of any length is read
+    whole, by a task that needs some thirty times its size in memory.
     """
     if not (0 < shingle_words < passage_words and 0 < votes <= hashes):
         raise ValueError("a passage must be longer than a shingle, and needs from 1 to all of the hashes' votes")
