@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the snapshot folder. All but
 the last return rows of their input, unchanged.
+
+In every stage a null text counts as empty, a text of any length is read whole, further columns may have any
+name, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, text_of
+from tests.llm.support import ODD_TEXTS, documents, prose, runs_python, text_of
 from tests.support import bag, plan_of
 from tideline.llm.exact_dedup import grow_directory, index_texts
 
@@ -48,10 +48,10 @@ def test_the_rows_that_stay_are_unchanged(spark):
     assert bag(kept.select("doc_id", "text")) == bag([(1, "a \n b"), (3, None), (None, "c")])
 
 
-def test_a_crowd_of_copies_is_spread_over_overflow_pages(spark):
+def test_a_crowd_of_copies_is_spread_over_overflow_pages(spark, written_plans):
     index = index_texts(documents(spark, [text_of(prose(number * (number % 3 > 0), 9)) for number in range(3000)]))
     assert index.pages.groupBy("bucket", "page").count().agg(F.max("count")).first()[0] < 200
-    assert "Python" not in plan_of(index.groups())
+    assert not runs_python(*written_plans, plan_of(index.groups()))
 
 
 def test_the_directory_doubles_and_splits_only_overfull_buckets():

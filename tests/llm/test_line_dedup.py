@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, text_of
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, runs_python, text_of
 from tests.support import bag, plan_of
 from tideline.llm import prefix_join
 from tideline.llm.line_dedup import remove_similar_lines
@@ -34,11 +34,11 @@ def built_in_only(request):
 
 
 @pytest.mark.parametrize(("threshold", "crowded_holders"), [(0.8, prefix_join.CROWDED_HOLDERS), (0.6, 16)])
-def test_lines_match_brute_force(spark, monkeypatch, threshold, crowded_holders, built_in_only):
+def test_lines_match_brute_force(spark, monkeypatch, threshold, crowded_holders, built_in_only, written_plans):
     monkeypatch.setattr(prefix_join, "CROWDED_HOLDERS", crowded_holders)
     cleaned = remove_similar_lines(documents(spark, TEXTS), threshold, built_in_only)
     assert bag(cleaned) == Counter(brute_force.similar_lines(enumerate(TEXTS), threshold))
-    assert "Python" not in plan_of(cleaned)
+    assert runs_python(*written_plans, plan_of(cleaned)) != built_in_only
 
 
 def test_repeated_rows_shared_ids_and_null_ids(spark, built_in_only):

@@ -73,3 +73,17 @@ def test_a_source_without_weight_gives_nothing_and_a_large_budget_stops_at_the_c
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, [1])).count() == 0
+
+
+def test_the_rates_are_those_that_bisection_finds(spark):
+    rows = [(n, prose(n, 5 + n * n % 60), "abc"[n % 3]) for n in range(600)]
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, cyclic_weights(docs, (3, 1, 2)), 0.9, 2).collect()
+    for source in "abc":
+        own, low, high = [row for row in plan if row.source == source], -1.0, 1.0
+        for _ in range(60):
+            tilt = (low + high) / 2
+            rates = [min(math.exp(tilt * row.size), 2) for row in own]
+            is_short = sum(rate * row.size for rate, row in zip(rates, own)) < own[0].target
+            low, high = (tilt, high) if is_short else (low, tilt)
+        assert [row.rate for row in own] == pytest.approx(rates, rel=0.005)

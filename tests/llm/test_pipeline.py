@@ -49,3 +49,18 @@ def test_every_stage_takes_an_empty_table(spark, folder, name, stage):
     docs = documents(spark, [])
     result = stage(spark, docs, folder)
     assert result.collect() == [] and (name == "packing" or result.dtypes == docs.dtypes)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_null_empty_and_very_long_texts(spark, folder, name, stage):
+    long = (400, text_of(prose("long", 150_000)), "long")
+    rows = [*GOOD, *JUNK, long, (401, None, "a"), (402, "", "a"), (None, GOOD[3][1], None)]
+    result = stage(spark, documents(spark, rows), folder)
+    if name == "packing":
+        tokens = dict(result.groupBy("doc_id").sum("length").collect())
+        whole = len(Tokenizer.from_file(tokenizer_path()).encode(long[1]).ids)
+        assert (tokens[400], tokens[401], tokens[402], tokens[None]) == (whole + 1, 1, 1, tokens[3])
+    else:
+        kept = bag(result.select("doc_id", "text", "source"))
+        assert long in kept and set(kept) <= set(rows) and result.dtypes == documents(spark, []).dtypes
+        assert kept[402, "", "a"] == (0 if name == "exact_dedup" else kept[401, None, "a"])

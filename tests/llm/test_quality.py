@@ -1,11 +1,14 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, junk, prose
+from tests.llm.support import ODD_TEXTS, documents, junk, prose, text_of, words_of
 from tests.support import bag, column
 from tideline.llm.network import fit_network, fit_temperature, sigmoid
-from tideline.llm.quality import DIMENSIONS, learn_word_vectors, pool_vectors, train_quality_model
+from tideline.llm.quality import BUCKETS, DIMENSIONS, learn_word_vectors, pool_vectors, train_quality_model
+from tideline.llm.words import hash_words
 
 LABELS = "doc_id long, label int"
 
@@ -55,3 +58,29 @@ def test_without_labels_every_text_scores_one_half(spark, texts):
     docs = documents(spark, texts)
     model = train_quality_model(docs, spark.createDataFrame([], LABELS))
     assert column(model.score(docs), "score") == [0.5] * len(texts)
+
+
+def test_scores_are_those_of_plain_loops(spark):
+    texts = [*ODD_TEXTS, *(text_of(junk(number) if number % 3 == 0 else prose(number, 40)) for number in range(40))]
+    labels = spark.createDataFrame([(len(ODD_TEXTS) + number, int(number % 3 > 0)) for number in range(40)], LABELS)
+    docs = documents(spark, texts)
+    model = train_quality_model(docs, labels)
+
+    hashes = [[int(hash_words(pa.array([word])).values[0]) for word in words_of(text)] for text in texts]
+    contexts = {word % BUCKETS: np.zeros(DIMENSIONS) for words in hashes for word in words}
+    for words in hashes:
+        for place, word in enumerate(words):
+            for neighbour in words[max(place - 2, 0) : place] + words[place + 1 : place + 3]:
+                for shift, sign in ((16, 1), (40, -1)):
+                    contexts[word % BUCKETS][(neighbour >> shift) % 2**16 * DIMENSIONS // 2**16] += sign
+
+    def score(words, net=model.network):
+        vectors = [it / max(math.hypot(*it), 1) for it in (contexts[word % BUCKETS] for word in words)]
+        vectors = vectors or [np.zeros(DIMENSIONS)]
+        features = [*np.mean(vectors, 0), *np.std(vectors, 0), math.log(len(vectors)), len(vectors) ** -0.5]
+        inputs = (features - net.centre) / net.spread
+        hidden = [max(sum(inputs * weights) + bias, 0) for weights, bias in zip(net.hidden.T, net.hidden_bias)]
+        return 1 / (1 + math.exp(-(sum(hidden * net.output) + net.output_bias.item()) / net.temperature))
+
+    found = dict(model.score(docs).select("doc_id", "score").collect())
+    assert found == pytest.approx(dict(enumerate(map(score, hashes))), abs=1e-4)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, prose, text_of
+from tests.llm.support import ODD_TEXTS, documents, prose, runs_python, text_of
 from tests.support import plan_of
 from tideline.llm.secret_scan import RULES, Rule, scan_secrets, trigram_postings
 from tideline.llm.trigram_query import ANYTHING, trigram_query
@@ -36,13 +36,13 @@ def satisfies(text, query):
     return (all if query.needs_all else any)(satisfies(text, part) for part in query.parts)
 
 
-def test_spans_match_a_scan_of_every_text_with_every_rule(spark):
+def test_spans_match_a_scan_of_every_text_with_every_rule(spark, written_plans):
     rows = [*enumerate([*ODD_TEXTS, *SECRETS], -3), *[(63, SECRETS[0])] * 2, (63, "clean"), (None, SECRETS[2])]
     found = scan_secrets(documents(spark, rows))
     assert spans_of(found) == Counter((doc_id, brute_force.secret_spans(text, RULES)) for doc_id, text in rows)
     kinds = {span[0] for text in SECRETS for span in brute_force.secret_spans(text, RULES)}
     assert kinds == {rule.kind for rule in RULES}
-    assert "Python" not in plan_of(found)
+    assert not runs_python(*written_plans, plan_of(found))
 
 
 def test_a_stored_index_decides_which_texts_an_indexed_rule_sees(spark, tmp_path):

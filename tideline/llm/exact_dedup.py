@@ -105,6 +105,9 @@ def index_texts(
     largest. Repeats of a row each count in ``group_size``, and one of them stays. Null and empty texts
     are equal. No rows give an empty index. ``bucket_bytes`` defaults to a few buckets per shuffle
     partition; neither it nor the 64-bit hash ``key_of`` changes the result.
+
+    Other columns may have any name. A text of any length is read whole, by a task that needs
+    a few times its size in memory.
     """
     spark, text = docs.sparkSession, normalized("row.text")
     workspace = Workspace(spark)

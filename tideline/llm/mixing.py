@@ -144,6 +144,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copie
     The null source is a source like any other. One without a positive weight, or without words, gives
     nothing. A null or empty text has size 0 and stays once, if its source gives anything. Repeated rows
     and rows without an id each count. No rows give no rows.
+
+    Other columns may have any name. A text of any length is read whole, by a task that needs
+    a few times its size in memory.
     """
     taken = (F.col("copies") * F.col("size")).alias("taken")
     plan = _plan(docs, weights, budget, max_copies)

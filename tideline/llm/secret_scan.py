@@ -114,6 +114,9 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     Places count code points from 0. Spans are ordered by start, then as their rules are; those of different
     rules may overlap. Null and empty texts have none. Each row gets the spans of its own text, also a repeated
     one or one without an id, and no rows give no rows. ``index`` is a stored ``trigram_postings`` of ``docs``.
+
+    Other columns are ignored, whatever their names. A text of any length is read whole, by a task that needs
+    a few times its size in memory.
     """
     queries = {f"candidates_{number}": trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != ANYTHING}

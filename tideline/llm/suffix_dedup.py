@@ -236,6 +236,9 @@ def remove_repeated_bytes(
 
     The index files of a task lie in ``spark.checkpoint.dir`` if that is a mounted folder, else in its memory.
     ``max_anchor_segments`` bounds a task's work and does not change the result.
+
+    Other columns are ignored, whatever their names. A text of any length is read whole, by a task that needs
+    some thirty times its size in memory, and more for a long run of one character.
     """
     if not 0 < width < 2**16:
         raise ValueError(f"a window has 1 to 65535 bytes, not {width}")
