@@ -6,9 +6,11 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import NOW, POLICY, bag, files_under, store
+from tests.support import NOW, POLICY, bag, day, files_under, store
 from tideline import Warehouse, append, space_used
 from tideline.audit.runs import maintenance_totals
+from tideline.fleet.capacity import last_partition_sizes
+from tideline.fleet.inventory import warehouse_catalog
 from tideline.jobs.schedule import maintain_stored
 from tideline.session import small_frame
 from tideline.sources.listing import Listing
@@ -16,6 +18,14 @@ from tideline.sources.listing import Listing
 NO_SPLIT = replace(POLICY, split=False)
 
 
+@pytest.fixture
+def unmounted(spark, tmp_path):
+    """The test's folder under a URI that only Hadoop can open."""
+    table = f"m{abs(hash(tmp_path))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./far", tmp_path.as_uri())
+    return f"viewfs://{table}/far"
+
+
 def size(family):
     return sum(file.stat().st_size for file in files_under(family.path))
 
@@ -54,19 +64,14 @@ def test_files_of_a_killed_job_count_as_its_tables_leftovers(warehouse):
 
 
 @pytest.mark.parametrize("opened_by", ["tasks", "Spark's readers"])
-def test_a_listing_reads_just_the_wanted_footers_on_any_storage(spark, tmp_path, opened_by):
+def test_a_listing_reads_just_the_wanted_footers_on_any_storage(spark, tmp_path, unmounted, opened_by):
     root, codecs = tmp_path / "größe +%", ["gzip", "snappy", "uncompressed", "zstd"]
     for rows, codec in enumerate(codecs, 1):
         spark.range(0, rows, numPartitions=1).write.parquet(f"{root}/a b/{codec}", compression=codec)
     # Spoilt on purpose for the test.
     (root / "a b" / "spoilt").mkdir()
     (root / "a b" / "spoilt" / "part-0.parquet").write_text("half a file")
-    uri = str(root)
-    if opened_by != "tasks":
-        mount = f"m{abs(hash(tmp_path))}"
-        spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./far", tmp_path.as_uri())
-        uri = f"viewfs://{mount}/far/{root.name}"
-    listing = Listing(spark, uri, "*/*")
+    listing = Listing(spark, str(root) if opened_by == "tasks" else f"{unmounted}/{root.name}")
 
     def named(*names):
         return small_frame(spark, ((f"a b/{name}",) for name in names), "name string")
@@ -78,3 +83,12 @@ def test_a_listing_reads_just_the_wanted_footers_on_any_storage(spark, tmp_path,
     assert listing.texts(named("spoilt/part-0.parquet")).first().text == "half a file"
     with pytest.raises(PySparkException, match="Parquet|no rows"):
         listing.footers(named("spoilt")).collect()
+
+
+def test_a_warehouse_that_is_not_mounted_is_maintained_and_sized(spark, unmounted):
+    warehouse = Warehouse(spark, f"{unmounted}/ware house")
+    store(warehouse, {"bets": [(1, day(2), ""), (2, day(8), ""), (3, day(8), ""), (4, day(9), "")]})
+    run = maintain_stored(warehouse, NO_SPLIT, NOW, dry_run=False)
+    assert run.freed_bytes == run.expired_bytes > 0
+    sizes = last_partition_sizes(warehouse_catalog(warehouse, None))
+    assert bag(sizes.select("row_count", "size_mb")) == bag([(2, 64)])

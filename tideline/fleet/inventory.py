@@ -89,7 +89,7 @@ class _Inventory:
             .withColumn("folder", F.concat("family_path", F.lit("/data/"), "folder"))
             .selectExpr("function_id", "table_id", "folder", *_typed("substring_index(folder, '=', -1)"))
         )
-        files = Listing(self._spark, self._root, "*/*/data/*/*").footers(folders.select("folder"))
+        files = Listing(self._spark, self._root, "*/*/data").footers(folders.select("folder"))
         return (
             lookup(materialize(files, "files"), self._numbered(folders), ["folder"])
             .groupBy("table_id", "partition_number")

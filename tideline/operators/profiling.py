@@ -17,7 +17,6 @@ from tideline.session import small_frame
 from tideline.sources.catalog import Catalog
 from tideline.sources.family import Snapshot
 from tideline.sources.layout import FILE, ROW_INDEX
-from tideline.sources.listing import last_parts
 
 DECLARATION = ["data_type", "max_length", "num_precision", "num_scale", "is_nullable"]
 
@@ -76,7 +75,7 @@ def stored_order(snapshot: Snapshot, table: str, partitions: Sequence[int] | Non
     in_order = Window.partitionBy(PARTITION).orderBy("first", "last", FILE)
     first_pos = F.sum("row_count").over(in_order) - F.col("row_count") + 1
     codecs = family.listing.footers(small_frame(family.spark, zip(folders), "folder string")).select("name", "codec")
-    spans = file_spans(snapshot, table, folders).join(codecs, last_parts(FILE, 3) == F.col("name"))
+    spans = file_spans(snapshot, table, folders).join(codecs, family.listing.name_of(FILE) == F.col("name"))
     offsets = spans.select(PARTITION, FILE, "codec", first_pos.alias("row_pos"))
     if snapshot.files(folders).count() <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)

@@ -73,7 +73,7 @@ class Family:
 
     @cached_property
     def listing(self) -> Listing:
-        return Listing(self.spark, self.data.uri, "*/*")
+        return Listing(self.spark, self.data.uri)
 
     def unused_bytes(self) -> dict[str, int]:
         """The bytes in each folder that storage holds and no table uses, from one listing."""

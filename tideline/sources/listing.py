@@ -1,7 +1,8 @@
-"""The files under a folder as DataFrames, on a disk, HDFS or an object store. No name is ever collected.
+"""The files under a folder as DataFrames, on a disk, HDFS or an object store.
 
 Where Arrow can open the storage by its URI, tasks list the folders that they are given and read just those files'
 footers. Any other storage is listed once by Spark's own readers, and that listing is joined with the wanted names.
+No name is collected either way, though a listing by Spark is held in its file index like that of any table.
 """
 
 import re
@@ -24,6 +25,9 @@ from tideline.sources.folders import open_folder
 # Arrow's name for each of Hadoop's URI schemes that tasks can open without Hadoop.
 ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 
+# The scheme and the authority of a URI.
+URI_START = r"([^:]+):(?://([^/]*))?+"
+
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 FOOTERS = "name string, length bigint, row_count bigint, codec string"
 
@@ -31,17 +35,17 @@ FOOTERS = "name string, length bigint, row_count bigint, codec string"
 NAMES_PER_TASK = 1000
 
 
-def last_parts(uri: Column | str, depth: int) -> Column:
-    """The last folder and file names of a URI as Spark reports it, decoded and joined by slashes."""
-    return F.substring_index(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/", -depth)
-
-
 class Listing:
-    """The files under ``root`` whose folder matches ``pattern``, a glob. Their ``name`` is relative to the root."""
+    """The files under ``root`` in the folders that match ``pattern``, a glob. Names are relative to the root."""
 
-    def __init__(self, spark: SparkSession, root: str, pattern: str):
+    def __init__(self, spark: SparkSession, root: str, pattern: str = ""):
         self._spark, self._root, self._pattern = spark, open_folder(spark, root).uri, pattern
-        self._levels = pattern.count("/") + 1
+        self._scheme, self._authority, self._path = re.fullmatch(f"{URI_START}(.*)", self._root).groups("")
+
+    def name_of(self, uri: Column | str) -> Column:
+        """The name of a file whose URI is as Spark reports it, percent-encoded."""
+        encoded = F.regexp_extract(uri, f"{URI_START}(?:/[^/]*){{{self._path.rstrip('/').count('/')}}}/(.*)", 3)
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
     def files(self) -> DataFrame:
         """The ``name``, ``folder`` and ``length`` of every file that is not hidden. None is opened."""
@@ -73,7 +77,7 @@ class Listing:
                     codec = footer.row_group(0).column(0).compression.lower() if footer.num_row_groups else None
                     yield f"{folder}/{file.base_name}", file.size, footer.num_rows, codec
 
-        return self._in_tasks(folders, read, FOOTERS).withColumn("folder", self._folder())
+        return _with_folder(self._in_tasks(folders, read, FOOTERS))
 
     def _scanned_footers(self, folders: DataFrame) -> DataFrame:
         """Asking for a column that no file has reads only footers. Only a wanted file has to be readable."""
@@ -88,23 +92,18 @@ class Listing:
     @cached_property
     def _arrow_uri(self) -> str | None:
         """The root's URI for Arrow, if Arrow knows its scheme and, with its own credentials, finds it."""
-        scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", self._root).groups("")
-        if scheme not in ARROW_SCHEMES:
+        if self._scheme not in ARROW_SCHEMES:
             return None
-        uri = f"{ARROW_SCHEMES[scheme]}://{authority}{quote(path)}"
+        uri = f"{ARROW_SCHEMES[self._scheme]}://{self._authority}{quote(self._path)}"
         try:
             storage, root = fs.FileSystem.from_uri(uri)
             return uri if storage.get_file_info(root).type == fs.FileType.Directory else None
         except (OSError, pa.ArrowException):
             return None
 
-    def _folder(self) -> Column:
-        return F.substring_index("name", "/", self._levels)
-
     def _scan(self, source: str, schema: str, **options: bool) -> DataFrame:
         """Spark's reading of all the files, with their ``name`` and ``folder``."""
-        # One recursive listing is cheaper than a glob that matches every folder.
-        path = f"{self._root}/{self._pattern}".rstrip("/*")
+        path = f"{self._root}/{self._pattern}"
         try:
             rows = self._spark.read.load(
                 path, source, schema, recursiveFileLookup=True, ignoreMissingFiles=True, **options
@@ -113,8 +112,7 @@ class Listing:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return small_frame(self._spark, [], f"{schema}, name string, folder string")
-        named = rows.withColumn("name", last_parts("_metadata.file_path", self._levels + 1))
-        return named.withColumn("folder", self._folder())
+        return _with_folder(rows.withColumn("name", self.name_of("_metadata.file_path")))
 
     def _in_tasks(self, names: DataFrame, read: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
         uri, columns = self._arrow_uri, to_arrow_schema(StructType.fromDDL(schema))
@@ -127,3 +125,7 @@ class Listing:
 
         tasks = max(self._spark.sparkContext.defaultParallelism, names.count() // NAMES_PER_TASK)
         return names.toDF("name").repartition(tasks, "name").mapInArrow(visit, schema)
+
+
+def _with_folder(files: DataFrame) -> DataFrame:
+    return files.withColumn("folder", F.regexp_extract("name", "(.*)/", 1))
