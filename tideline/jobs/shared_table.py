@@ -27,6 +27,9 @@ from tideline.sources.tables import KeyedTable
 # The id of the function that a row names; null if the catalog has none of that name.
 FUNCTION = "_function"
 
+# What an archived row has besides the table's columns.
+ORIGIN = {"function_id": FUNCTION, "upper_boundary": HI}
+
 # The folders of a result.
 LIVE = "live"
 ARCHIVED = "archived"
@@ -90,11 +93,13 @@ def purge_shared_table(
     folder, columns = open_folder(table.rows.sparkSession, target), list(map(quoted, table.rows.columns))
     if folder.exists(LIVE) or folder.exists(ARCHIVED):
         raise InvalidSetup(f"{target} holds the result of an earlier run")
+    if taken := ORIGIN.keys() & set(map(str.lower, table.rows.columns)):
+        raise InvalidSetup(f"{table.name} has columns that its archive needs for itself: {sorted(taken)}")
 
     purges = materialize(purges, "purges")
     exports = purges.where("is_archive").withColumn("physical_name", F.lit(folder.uri_of(ARCHIVED)))
     log.append_all(StepName.ARCHIVE, exports)
-    origin = F.col(FUNCTION).alias("function_id"), F.col(HI).alias("upper_boundary")
+    origin = (F.col(source).alias(name) for name, source in ORIGIN.items())
     leaving = judged.where(leaves & F.col("_rule.is_archive")).select(*columns, *origin)
     archived = _write_verified(leaving.hint("rebalance"), folder, ARCHIVED)
     log.append_all(StepName.TRUNCATE_PARTITION, purges)
