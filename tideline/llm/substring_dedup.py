@@ -370,7 +370,7 @@ def _seekers_and_holders(windows: DataFrame, unsettled: DataFrame, width: int, w
 
 def _searched(corpus: DataFrame, windows: DataFrame, shards: int, matcher: _Matcher, workspace: Workspace) -> DataFrame:
     """``FINDINGS`` for ``WINDOW`` rows. A cell has one tile of a signature's seekers and one of its holders."""
-    wanted = windows.groupBy(DOCUMENT).agg(F.array_distinct(F.collect_list(F.struct(*WINDOW))).alias("windows"))
+    wanted = windows.groupBy(DOCUMENT).agg(F.collect_set(F.struct(*WINDOW)).alias("windows"))
     texts = corpus.drop("doc_id").join(wanted.hint("merge"), DOCUMENT).dropDuplicates(DOCUMENT)
     cut = texts.mapInArrow(matcher.cut_surroundings, f"{_longs([*DOCUMENT, *WINDOW])}, shingles binary")
     cut = workspace.keep(cut, "surroundings")
