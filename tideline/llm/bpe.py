@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.arrays import frugal, offsets_of, slices_of
 from tideline.llm.columns import DOCUMENT, corpus_of
-from tideline.llm.tokens import Tokens, as_one_row
+from tideline.llm.tokens import BATCH_IDS, Tokens, as_one_row
 from tideline.llm.vocabulary import Vocabulary
 from tideline.llm.words import BATCH_BYTES, bytes_of, hash_ranges, text_batches
 from tideline.llm.workspace import Workspace
@@ -28,6 +28,9 @@ FREQUENT_WORD_BYTES = 32
 # A task adds up its batches' counts until it holds so many, then passes them on and starts afresh.
 HELD_COUNTS = 400_000
 
+# The text that gives about one batch of ids.
+ENCODED_BYTES = 3 * BATCH_IDS
+
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct ``word`` of the texts with its number of ``uses``."""
@@ -162,7 +165,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int =
 
     @frugal
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (each[rows] for each in batches for rows in slices_of(each["size"].to_numpy(), BATCH_BYTES)):
+        for batch in (each[rows] for each in batches for rows in slices_of(each["size"].to_numpy(), ENCODED_BYTES)):
             ids = _ids_by_position(vocabulary.split(_decompressed(batch)), frequent.value, batch["rare"].flatten())
             yield as_one_row(batch.select(["doc_id"]).append_column("ids", ids))
 

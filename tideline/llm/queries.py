@@ -135,9 +135,10 @@ def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     vocabulary = Vocabulary.load(tokenizer_path())
-    return encode_texts(read_documents(spark, sf_dir), vocabulary).decode(vocabulary).select(
+    decoded = encode_texts(read_documents(spark, sf_dir), vocabulary).decode(vocabulary)
+    return decoded.withColumn("in_brackets", F.to_json("ids").cast("binary")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.substring("in_brackets", 2, F.length("in_brackets") - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -13,8 +13,9 @@ from tideline.llm.arrays import frugal, offsets_of, slices_of
 from tideline.llm.vocabulary import Vocabulary
 from tideline.session import small_frame
 
-# The ids in one batch, unless a single row has more.
-BATCH_IDS = 500_000
+# The ids in one batch, unless a single row has more. Much larger rows are "humongous" objects to the JVM's
+# garbage collector, which answers a stream of them by growing the heap to its limit.
+BATCH_IDS = 50_000
 
 
 def as_one_row(batch: pa.RecordBatch) -> pa.RecordBatch:
