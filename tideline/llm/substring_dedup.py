@@ -14,7 +14,7 @@ original was itself seen earlier; such passages are therefore also matched among
 What a text repeats of itself word for word needs no signatures, and is cut without leaving its task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -150,36 +150,47 @@ class _Matcher:
             aligned = np.frombuffer(shingles, np.uint32).take(places[like, None] + np.arange(self.width), mode="clip")
             yield from zip(*merge_intervals(*like + self._shared_words(own[like], aligned)))
 
+    def _aligned(self, own: np.ndarray, others: np.ndarray, verbatim: np.ndarray, matched: np.ndarray) -> Iterable:
+        """The spans of the passages that are like their counterparts, which are also flagged in the two arrays."""
+        # Passages overlap, so every ``width``-th and the last hold all their shingles.
+        if all(own[rows].tobytes() == others[rows].tobytes() for rows in (-1, slice(None, None, self.width))):
+            verbatim[:] = True
+            return [(0, len(own) + self.words - 1)]
+        if not len(like := np.flatnonzero(are_alike(own, others, self.threshold))):
+            return []
+        own, others = own[like], others[like]
+        matched[like] = True
+        verbatim[like] |= (own == others).all(axis=1)
+        return zip(*merge_intervals(*like + self._shared_words(own, others)))
+
     def _findings(self, page: dict) -> Iterator[tuple]:
         passages, origin = self._passages(page["shingles"]), page["page"] * PAGE_PASSAGES
         voted, sure, verbatim, matched = np.zeros((4, len(passages)), bool)
-        stays = np.ones(len(passages) + self.words - 1, bool)
+        stays, overhangs = np.ones(len(passages) + self.words - 1, bool), []
+
+        def removing(spans: Iterable, first: int, source: dict) -> Iterator[tuple]:
+            for start, end in spans:
+                stays[first + start : first + end] = False
+                yield origin + first + int(start), origin + first + int(end), source["source_doc"], None
+
         for source in page["sources"]:
-            for first, source_first, count in np.reshape(source["ranges"], (-1, 3)).tolist():
+            for first, source_first, count in zip(*(source["ranges"][field::3] for field in range(3))):
                 if source["shingles"] is None:
                     sure[first : first + count] |= voted[first : first + count]
                     voted[first : first + count] = True
                     continue
-                others = self._passages(source["shingles"])[max(source_first, 0) : max(source_first + count, 0)]
-                if len(others) < count and not source["is_same_text"]:
-                    for start, end in self._overhanging(passages[first:][:count], source["shingles"], source_first):
-                        stays[first + start : first + end] = False
-                        yield origin + first + int(start), origin + first + int(end), source["source_doc"], None
-                first -= min(source_first, 0)
-                if len(others):
-                    own = slice(first, first + len(others))
-                    equal = (passages[own] == others).all(axis=1)
-                    verbatim[own] |= equal
-                    if equal.all():
-                        spans = [(first, own.stop + self.words - 1)]
-                    elif len(like := first + np.flatnonzero(are_alike(passages[own], others, self.threshold))):
-                        matched[like] = True
-                        spans = zip(*merge_intervals(*like + self._shared_words(passages[like], others[like - first])))
-                    else:
-                        continue
-                    for start, end in spans:
-                        stays[start:end] = False
-                        yield origin + int(start), origin + int(end), source["source_doc"], None
+                others, shift = self._passages(source["shingles"]), source_first - first
+                own = slice(max(first, -shift), min(first + count, len(others) - shift))
+                if own.start < own.stop:
+                    counterparts = others[own.start + shift : own.stop + shift]
+                    spans = self._aligned(passages[own], counterparts, verbatim[own], matched[own])
+                    yield from removing(spans, own.start, source)
+                if own.stop - own.start < count and not source["is_same_text"]:
+                    overhangs.append((source, first, source_first, count, slice(own.start, own.stop + self.words - 1)))
+        for source, first, source_first, count, facing_words in overhangs:
+            if stays[facing_words].any():
+                spans = self._overhanging(passages[first : first + count], source["shingles"], source_first)
+                yield from removing(spans, first, source)
         staying = offsets_of(stays)
         unsettled = origin + np.flatnonzero(voted & ~matched & (staying[self.words :] > staying[: -self.words]))
         for start, end in zip(*merge_intervals(unsettled, unsettled + 1)):
