@@ -6,7 +6,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, runs_python, text_of
 from tests.support import bag, plan_of
-from tideline.llm import prefix_join
+from tideline.llm import crowded_lists, prefix_join
 from tideline.llm.line_dedup import remove_similar_lines
 
 
@@ -28,27 +28,53 @@ TEXTS = [
 ]
 
 
-@pytest.fixture(params=[False, True], ids=["vectorised", "built_in"])
-def built_in_only(request):
-    return request.param
-
-
 @pytest.mark.parametrize(("threshold", "crowded_holders"), [(0.8, prefix_join.CROWDED_HOLDERS), (0.6, 16)])
-def test_lines_match_brute_force(spark, monkeypatch, threshold, crowded_holders, built_in_only, written_plans):
+def test_lines_match_brute_force(spark, monkeypatch, threshold, crowded_holders, written_plans):
     monkeypatch.setattr(prefix_join, "CROWDED_HOLDERS", crowded_holders)
-    cleaned = remove_similar_lines(documents(spark, TEXTS), threshold, built_in_only)
+    cleaned = remove_similar_lines(documents(spark, TEXTS), threshold)
     assert bag(cleaned) == Counter(brute_force.similar_lines(enumerate(TEXTS), threshold))
-    assert runs_python(*written_plans, plan_of(cleaned)) != built_in_only
+    assert not runs_python(*written_plans, plan_of(cleaned))
+
+
+@pytest.fixture
+def joined_pairs(monkeypatch):
+    """How many pairs of postings each step brings together, before any filter."""
+    counts, verify = [], prefix_join._verify
+
+    def counted(candidates, *rest):
+        counts.append(candidates.count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(prefix_join, "_verify", counted)
+    return counts
+
+
+def test_lists_of_longer_chains_and_tiles_lose_no_match(spark, monkeypatch, joined_pairs):
+    monkeypatch.setattr(prefix_join, "CROWDED_HOLDERS", 8)
+    monkeypatch.setattr(crowded_lists, "PAIRS_PER_POSTING", 4)
+    monkeypatch.setattr(crowded_lists, "TILE", 4)
+    chance, vocabulary = random.Random(1), [f"v{number}" for number in range(22)]
+    texts = [text_of(chance.sample(vocabulary, chance.randint(1, 11))) for _ in range(1500)]
+    cleaned = remove_similar_lines(documents(spark, texts), 0.7)
+    assert bag(cleaned) == Counter(brute_force.similar_lines(enumerate(texts), 0.7))
+    assert len(joined_pairs) > 5
+
+
+def test_lines_of_one_template_are_not_paired_with_each_other(spark, joined_pairs):
+    texts = [f"this was posted by user{number}" for number in range(20_000)] + ["posted by this was"]
+    cleaned = remove_similar_lines(documents(spark, texts)).where("n_removed > 0").select("doc_id")
+    assert bag(cleaned) == bag([(20_000,)])
+    assert sum(joined_pairs) < 5 * len(texts)
 
 
-def test_repeated_rows_shared_ids_and_null_ids(spark, built_in_only):
+def test_repeated_rows_shared_ids_and_null_ids(spark):
     rows = [(None, "a b\nnew"), (4, "a b\nc"), (4, "a b\nc"), (4, "d\ne\nf"), (-1, "c")]
-    cleaned = remove_similar_lines(documents(spark, rows), built_in_only=built_in_only).select("doc_id", "text")
+    cleaned = remove_similar_lines(documents(spark, rows)).select("doc_id", "text")
     assert bag(cleaned) == bag([(None, "new"), (4, "a b"), (4, "a b"), (4, "d\ne\nf"), (-1, "c")])
 
 
-def test_no_rows_give_no_rows(spark, built_in_only):
-    assert remove_similar_lines(documents(spark, []), built_in_only=built_in_only).count() == 0
+def test_no_rows_give_no_rows(spark):
+    assert remove_similar_lines(documents(spark, [])).count() == 0
 
 
 def test_a_corpus_without_words_stays_whole(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.columns import DOCUMENT, corpus_of, let, or_empty
-from tideline.llm.prefix_join import distinct_sets, earlier_matches, length_partition
+from tideline.llm.prefix_join import earlier_matches, length_partition
 from tideline.llm.workspace import Workspace
 from tideline.operators.groups import lookup
 
@@ -140,14 +140,14 @@ def match_documents(docs: DataFrame, threshold: float = 0.75, spots: SpotSigs =
     Like means a Jaccard similarity of ``threshold`` or more. The search is exact: an inverted index,
     partitioned by set length, is pruned by rarity and position. Repeats of a row are one document, rows
     without an id come last, and no rows give no rows. Other columns are ignored, whatever their names.
+    Null and empty texts are copies of each other. A text of any length is read whole, as in ``compare_texts``.
     """
     workspace = Workspace(docs.sparkSession)
     place = F.struct(*DOCUMENT, "doc_id").alias("place")
     signed = workspace.keep(corpus_of(docs).select(place, spots.signatures("text").alias("content")), "signatures")
-    sets = distinct_sets(signed, lambda content: F.transform(content, lambda each: each * 2**32), workspace)
-    contents = sets.select("id", F.col("tokens").alias("content"))
-    matches = earlier_matches(sets, lambda some: some.join(contents, "id"), lambda own: own, threshold, workspace)
-    known = sets.join(matches, "id", "left").withColumnsRenamed({"place": "first", "tokens": "content"})
+    firsts = workspace.keep(signed.groupBy("content").agg(F.min("place").alias("place")), "firsts")
+    sets = earlier_matches(firsts, lambda own: own, lambda some: some.join(firsts, "place"), threshold, workspace)
+    known = sets.join(firsts, "place").withColumnRenamed("place", "first")
     match = F.when(F.col("first") < F.col("place"), F.col("first")).otherwise(F.col("match"))
     return lookup(signed, known, ["content"]).select(
         "place.doc_id", match.isNotNull().alias("is_copy"), match["doc_id"].alias("match_id")

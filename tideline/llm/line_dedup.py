@@ -1,4 +1,4 @@
-"""Removing the lines that an earlier line of the corpus repeats, word for word or nearly."""
+"""Removing the lines that an earlier line of the corpus repeats, word for word or nearly. Built-in functions only."""
 
 import operator
 from functools import partial, reduce
@@ -6,9 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.columns import DOCUMENT, WORD, corpus_of, let, similarity_ratio
-from tideline.llm.line_sets import distinct_line_sets, hopeful_line_sets
-from tideline.llm.prefix_join import distinct_sets, earlier_matches, hopeful_sets
+from tideline.llm.columns import DOCUMENT, WORD, corpus_of, let
+from tideline.llm.prefix_join import earlier_matches
 from tideline.llm.workspace import Workspace
 
 
@@ -16,18 +15,22 @@ def _has_words(line: Column) -> Column:
     return (F.ascii(line) > ord(" ")) | line.rlike(WORD)
 
 
-def _pieces(line: Column) -> Column:
-    """The words of a line, and perhaps empty texts. A line with no white space but spaces needs no pattern."""
+def _words(line: Column) -> Column:
+    """A line with no white space but spaces needs no pattern."""
     is_plain = reduce(operator.and_, (~line.contains(space) for space in "\t\v\f\r"))
-    return F.when(is_plain, F.split(line, " ")).otherwise(F.regexp_extract_all(line, F.lit(WORD), 0))
+    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(F.regexp_extract_all(line, F.lit(WORD), 0))
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(_pieces(line), "")
+def _worded_lines(corpus: DataFrame) -> DataFrame:
+    """The ``place`` and ``content`` of each line that has words.
+
+    Places are made before the lines become rows; afterwards, generated code would hash a text anew for each line.
+    """
 
+    def placed(line: Column, number: Column) -> Column:
+        return F.struct(F.struct(*DOCUMENT, number.alias("number")).alias("place"), line.alias("content"))
 
-def _word_hashes(line: Column) -> Column:
-    return F.array_remove(F.transform(_pieces(line), lambda piece: F.xxhash64(piece)), F.xxhash64(F.lit("")))
+    return corpus.select(F.inline(F.transform(F.split("text", "\n"), placed))).where(_has_words(F.col("content")))
 
 
 def _with_lines(sets: DataFrame, corpus: DataFrame, workspace: Workspace) -> DataFrame:
@@ -44,13 +47,7 @@ def _with_lines(sets: DataFrame, corpus: DataFrame, workspace: Workspace) -> Dat
     return texts.select(F.inline(let(F.split("text", "\n"), fetch))).dropDuplicates(["id"])
 
 
-def _built_in_sets(corpus: DataFrame, workspace: Workspace) -> DataFrame:
-    numbered = corpus.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    worded = numbered.where(_has_words(F.col("content")))
-    return distinct_sets(worded.withColumn("place", F.struct(*DOCUMENT, "number")), _word_hashes, workspace)
-
-
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, built_in_only: bool = False) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per input row: ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` without those lines.
 
     A line goes if its set of words has a Jaccard similarity of ``threshold`` or more to that of any earlier
@@ -61,19 +58,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, built_in_only:
     a row are one document and get the same result; rows without an id come last; different texts under one
     id are taken in a fixed order. No rows give no rows.
 
-    With ``built_in_only`` no Python runs on the executors; the result is the same and takes more CPU time.
-
     Other columns are ignored, whatever their names. A text of any length is read whole, by a task that needs
     some thirty times its size in memory.
     """
     workspace, corpus = Workspace(docs.sparkSession), corpus_of(docs)
-    if built_in_only:
-        sets, hopeful_among = _built_in_sets(corpus, workspace), hopeful_sets
-    else:
-        sets, hopeful_among = distinct_line_sets(corpus, similarity_ratio(threshold), workspace), hopeful_line_sets
     with_lines = partial(_with_lines, corpus=corpus, workspace=workspace)
-    matches = earlier_matches(sets, with_lines, _words, threshold, workspace, hopeful_among)
-    originals = sets.join(matches, "id", "left_anti").select("place.*")
+    sets = earlier_matches(_worded_lines(corpus), _words, with_lines, threshold, workspace)
+    originals = sets.where("match IS NULL").select("place.*")
     staying = workspace.keep(originals.groupBy(DOCUMENT).agg(F.collect_list("number").alias("staying")), "staying")
     workspace.release_all_but(staying)
 

@@ -15,174 +15,145 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.columns import similarity_ratio
+from tideline.llm.crowded_lists import crowded_matches
+from tideline.llm.postings import POSTING, SET, as_other, bitmaps, is_enough, may_match, spare_tokens, with_first_holder
 from tideline.llm.workspace import Workspace
-from tideline.operators.groups import lookup
+from tideline.operators.groups import union_all
 
-# Tokens are counted in about one slot per set and at most 2 ** MAX_SLOT_BITS, so the order of rarity is a
-# table of bounded size. Any order gives the same matches; tokens that share a slot only look commoner.
-MAX_SLOT_BITS = 20
+# Tokens are counted in 2 ** SLOT_BITS slots, so the order of rarity is a table of bounded size.
+# Any order gives the same matches; tokens that share a slot only look commoner.
+SLOT_BITS = 20
 
-# The postings of a token that this many sets hold are never gathered in one task.
+# A token's code has this many bits of its hash, below those of its rarity.
+HASH_BITS = 56
+
+# The postings of a token that this many prefixes hold are never gathered in one task.
 CROWDED_HOLDERS = 4096
 
-# One word of bits tells smaller sets apart. Sets of this size and more get a second.
-LARGE_SET = 64
+# Crowded tokens are found by counting postings in one bin per this many sets, so bins stay small at any size.
+SETS_PER_BIN = 16
+
+Expression = Callable[[Column], Column]
 
-POSTING = ["id", "size", "bits", "more_bits", "rest"]
 
+def length_partition(size: Column, threshold: float) -> Column:
+    """Ranges of set sizes so wide that a set can only resemble those of its own range and the two beside it."""
+    return F.floor(F.log(size) / math.log(1.01 / threshold))
 
-def _least_code(holders: int) -> int:
-    return int(2 * math.log2(holders)) << 32
+
+def earlier_matches(
+    rows: DataFrame,
+    members_of: Expression,
+    with_content: Callable[[DataFrame], DataFrame],
+    threshold: float,
+    workspace: Workspace,
+) -> DataFrame:
+    """Per distinct set of ``rows``: its earliest ``place``, and as ``match`` that of an earlier set that it resembles.
+
+    A row has a ``place`` and a ``content``, and its set is the ``members_of`` that, at least one. Sets resemble each
+    other at a Jaccard similarity of ``threshold`` or more; ``match`` is null if no earlier one does.
+
+    Contents are not shuffled: ``with_content`` fetches those of the sets that pass the filters by their place. Each
+    of these first tries the earliest holder of each of its prefix tokens, which settles a crowd of near copies in
+    linear time. Those that remain try all earlier holders, or search ``crowded_lists`` where these are many.
+    """
+    ratio = similarity_ratio(threshold)
+    with _rarity_codes(rows, members_of) as codes:
+        sets = workspace.keep(_distinct_sets(rows.select("place", codes), ratio), "sets")
+        hopeful = _hopeful_sets(sets, ratio, workspace).join(sets.select("place", *SET), "id")
+        suspects = workspace.keep(with_content(hopeful), "suspects")
+        in_crowds = suspects.where(F.array_contains("postings.is_crowded", True))
+        crowd = workspace.keep(in_crowds.select("id", codes), "crowd")
+
+    def verify(candidates: DataFrame) -> DataFrame:
+        return workspace.keep(_verify(candidates, suspects, members_of, ratio), "matches")
+
+    partition = length_partition(F.col("size"), threshold).alias("partition")
+    postings, lists = suspects.select("place", *SET, partition, F.inline("postings")), ["code", "partition"]
+    found = [verify(with_first_holder(postings, postings, lists))]
+
+    sparse, nearby = postings.where("NOT is_crowded"), F.expr("explode(sequence(partition - 1, partition + 1))")
+    probes = sparse.join(found[0], "id", "left_anti").withColumn("partition", nearby)
+    found.append(verify(probes.join(as_other(sparse), lists)))
+    if not crowd.isEmpty():
+        crowded = postings.where("is_crowded").join(union_all(found), "id", "left")
+        chains = crowded.selectExpr("place", *POSTING, "code AS chain", "match IS NULL AS is_open")
+        found += crowded_matches(workspace.keep(chains, "chains"), crowd, verify, ratio, workspace)
+    return sets.join(union_all(found).groupBy("id").agg(F.min("match").alias("match")), "id", "left")["place", "match"]
 
 
 @contextlib.contextmanager
-def _rarity_codes(sets: DataFrame) -> Iterator[Callable[[Column], Column]]:
-    """Gives a token its code: twice the binary logarithm of its slot's count, followed by its own 32 bits.
+def _rarity_codes(rows: DataFrame, members_of: Expression) -> Iterator[Column]:
+    """Gives the ``codes`` of a content's distinct members, which rise from rare to common.
 
-    The table is held in a session variable, which a lambda can index and which stays out of the plan's text.
+    A code is a member's hash with twice the binary logarithm of its slot's count in place of the top bits. The table
+    that swaps them is held in a session variable, which a lambda can index and which stays out of the plan's text.
     """
-    spark, name = sets.sparkSession, f"rarity_{uuid.uuid4().hex}"
-    bits = min(MAX_SLOT_BITS, (sets.count() + 1).bit_length())
-
-    def slot(token: Column) -> Column:
-        return F.shiftrightunsigned(token, 32 - bits)
-
-    # Several files to a task, so that most counting is done before the shuffle.
-    tasks = max(spark.sparkContext.defaultParallelism, len(sets.inputFiles()) // 8)
-    tokens = sets.coalesce(tasks).select(F.explode("tokens").alias("token"))
-    counts = tokens.groupBy(slot(F.col("token")).alias("slot")).count()
-    slots = counts.union(spark.range(1 << bits).withColumn("count", F.lit(1)))
-    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 8) + floor(2 * log2(sum(count))) AS entry"))
-    pages = entries.groupBy(F.shiftright("slot", 10)).agg(F.expr("sort_array(collect_list(entry)) AS page"))
-    table = "transform(flatten(sort_array(collect_list(page))), entry -> shiftleft(entry & 255, 32) + 2147483648)"
+    spark, name, members = rows.sparkSession, f"rarity_{uuid.uuid4().hex}", members_of(F.col("content"))
+
+    def slot(hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 64 - SLOT_BITS)
+
+    def code(hashed: Column) -> Column:
+        # An array that cannot hold nulls is sorted without boxing its elements.
+        return F.coalesce(F.col(name)[slot(hashed)], F.lit(0)).bitwiseXOR(hashed)
+
+    # Several splits to a task, so that most counting is done before the shuffle.
+    tasks = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()) // 4)
+    hashes = rows.coalesce(tasks).select(F.explode(members).alias("member")).select(F.xxhash64("member").alias("hash"))
+    slots = hashes.select(slot(F.col("hash")).alias("slot")).union(spark.range(1 << SLOT_BITS))
+    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 8) + floor(2 * log2(count(*))) AS entry"))
+    pages = entries.groupBy(F.shiftright("slot", 14)).agg(F.expr("sort_array(collect_list(entry)) AS page"))
+    swap = f"shiftleft((entry & 255) ^ shiftright(entry, {SLOT_BITS}), {HASH_BITS})"
+    table = f"transform(flatten(sort_array(collect_list(page))), entry -> {swap})"
     spark.sql(f"DECLARE VARIABLE {name} ARRAY<BIGINT>")
     try:
         spark.sql(f"SET VARIABLE ({name}) = (SELECT {table} FROM {{pages}})", pages=pages)
-        yield lambda token: F.col(name)[slot(token)] + token
+        coded = F.transform(F.array_distinct(F.transform(members, lambda member: F.xxhash64(member))), code)
+        yield F.sort_array(coded).alias("codes")
     finally:
         spark.sql(f"DROP TEMPORARY VARIABLE {name}")
 
 
-def _bitmap(tokens: Column | str) -> Column:
-    """64 bits, of which each token flips one."""
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    return F.aggregate(tokens, zero, lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", one, token)))
-
-
-def _postings(sets: DataFrame, code_of: Callable[[Column], Column], threshold: Fraction) -> DataFrame:
-    """``POSTING`` and a ``code`` for each token of each prefix. ``rest`` counts that token and those after it."""
-    length = F.expr(f"int(size * {threshold.denominator - threshold.numerator} div {threshold.denominator}) + 1")
-    prefix = F.slice(F.sort_array(F.transform("tokens", code_of)), 1, length)
-    upper_half = F.filter("tokens", lambda token: token < 0)
-    more_bits = F.when(F.size("tokens") >= LARGE_SET, _bitmap(upper_half)).otherwise(0)
-    return (
-        sets.withColumns({"size": F.size("tokens").cast("long"), "bits": _bitmap("tokens"), "more_bits": more_bits})
-        .select(*POSTING[:-1], prefix.alias("prefix"))
-        .select(*POSTING[:-1], F.posexplode_outer("prefix").alias("position", "code"))
-        .select(*POSTING[:-1], (F.col("size") - F.col("position")).alias("rest"), "code")
-    )
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in [*POSTING, "place", "content"]})
-
-
-def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Column:
-    """The bitmap filter and the positional one, which implies the length filter, for two prefixes of ``POSTING``.
+def _distinct_sets(coded: DataFrame, threshold: Fraction) -> DataFrame:
+    """``SET``, the earliest ``place`` and the ``prefix`` of each distinct set.
 
-    Every bit in which two bitmaps differ stands for a token that only one of the sets has.
+    Two sets count as equal if all of these are, and a 64-bit hash of all their codes.
     """
-    above, below = threshold.as_integer_ratio()
-    sizes, rest = F.col(f"{own}size") + F.col(f"{other}size"), F.least(f"{own}rest", f"{other}rest")
-    flipped, some_flipped = (F.col(own + name).bitwiseXOR(F.col(other + name)) for name in ("bits", "more_bits"))
-
-    def are_few(tokens: Column) -> Column:
-        return tokens * (above + below) <= sizes * (below - above)
-
-    by_halves = F.bit_count(some_flipped) + F.bit_count(flipped.bitwiseXOR(some_flipped))
-    has_small = F.least(f"{own}size", f"{other}size") < LARGE_SET
-    return are_few(F.bit_count(flipped)) & (rest * (above + below) >= sizes * above) & (has_small | are_few(by_halves))
-
-
-def postings_by_set(postings: DataFrame) -> DataFrame:
-    return postings.groupBy(POSTING[:-1]).agg(F.collect_list(F.struct("code", "rest")).alias("postings"))
+    described = coded.withColumns({"size": F.size("codes").cast("long"), **bitmaps("codes")}).select(
+        F.xxhash64("codes").alias("digest"),
+        *SET[1:],
+        F.slice("codes", 1, spare_tokens(threshold) + 1).alias("prefix"),
+        "place",
+    )
+    firsts = described.groupBy(described.columns[:-1]).agg(F.min("place").alias("place"))
+    return firsts.withColumn("id", F.monotonically_increasing_id()).drop("digest")
 
 
-def hopeful_sets(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
-    """The sets that may match some other, each with the ``postings`` through which it may.
+def _hopeful_sets(sets: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
+    """The ``id`` of each set that may match some other, with the ``postings`` through which it may.
 
-    A semi-join stops at the first partner, so it makes no pairs. A crowded token's postings are put in
-    lists of their own set, and all pass.
+    A semi-join stops at the first partner, so it makes no pairs. The postings of crowded tokens go round it.
     """
-    crowded = _least_code(CROWDED_HOLDERS)
-    with _rarity_codes(sets) as code_of:
-        postings = _postings(sets, code_of, threshold)
-        postings = postings.withColumn("list", F.expr(f"coalesce(IF(code < {crowded}, code, -1 - id), 0)"))
-        partner = _may_match(threshold, "own.", "other.") & F.expr("own.id != other.id")
-        passes = F.expr("own.list = other.list") & (partner | (F.col("other.code") >= crowded))
-        passing = postings.alias("own").join(postings.hint("merge").alias("other"), passes, "left_semi")
-        return workspace.keep(postings_by_set(passing), "postings")
-
-
-def _verify(
-    candidates: DataFrame, suspects: DataFrame, members_of: Callable[[Column], Column], threshold: Fraction
-) -> DataFrame:
-    pairs = candidates.where(_may_match(threshold) & (F.col("other_place") < F.col("place")))
+    bins = max(sets.count() // SETS_PER_BIN, CROWDED_HOLDERS)
+    postings = sets.select(*SET, F.posexplode("prefix").alias("position", "code"))
+    postings = postings.selectExpr(*SET, "size - position AS rest", "code")
+    counts = postings.groupBy((F.col("code") % bins).alias("bin")).count()
+    crowded_bins = workspace.keep(counts.where(F.col("count") >= CROWDED_HOLDERS).select("bin"), "bins")
+    is_crowded = F.col("code") % bins == F.col("bin")
+    sparse, crowded = (postings.join(crowded_bins, is_crowded, how) for how in ("left_anti", "left_semi"))
+
+    partner = F.expr("own.code = other.code") & may_match(threshold, "own.", "other.") & F.expr("own.id != other.id")
+    passing = sparse.alias("own").join(sparse.hint("merge").alias("other"), partner, "left_semi")
+    hopeful = passing.withColumn("is_crowded", F.lit(False)).union(crowded.withColumn("is_crowded", F.lit(True)))
+    by_set = hopeful.groupBy("id").agg(F.collect_list(F.struct("code", "rest", "is_crowded")).alias("postings"))
+    return workspace.keep(by_set, "postings")
+
+
+def _verify(candidates: DataFrame, suspects: DataFrame, members_of: Expression, threshold: Fraction) -> DataFrame:
+    pairs = candidates.where(may_match(threshold) & (F.col("other_place") < F.col("place")))
     contents = suspects.select("id", "place", "size", "content")
-    both = pairs.select("id", "other_id").distinct().join(contents, "id").join(_as_other(contents), "other_id")
+    both = pairs.select("id", "other_id").distinct().join(contents, "id").join(as_other(contents), "other_id")
     shared = F.size(F.array_intersect(members_of(F.col("content")), members_of(F.col("other_content")))).cast("long")
-    sizes = F.col("size") + F.col("other_size")
-    similar = both.where(shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator)
+    similar = both.where(is_enough(shared, F.col("size") + F.col("other_size"), threshold))
     return similar.groupBy("id").agg(F.min("other_place").alias("match"))
-
-
-def length_partition(size: Column, threshold: float) -> Column:
-    """Ranges of set sizes so wide that a set can only resemble those of its own range and the two beside it."""
-    return F.floor(F.log(size) / math.log(1.01 / threshold))
-
-
-def distinct_sets(rows: DataFrame, hashes_of: Callable[[Column], Column], workspace: Workspace) -> DataFrame:
-    """A table with an ``id``, the earliest ``place`` and the ``tokens`` of each distinct ``content`` of ``rows``.
-
-    ``hashes_of`` gives a 64-bit hash of each of a content's members, which may repeat; there is at least
-    one. The tokens are the upper halves of the distinct hashes.
-    """
-    firsts = rows.groupBy(F.xxhash64("content"), "content").agg(F.min("place").alias("place"))
-    hashes = F.array_distinct(hashes_of(F.col("content"))).alias("hashes")
-    hashed = firsts.select(F.monotonically_increasing_id().alias("id"), "place", hashes)
-    tokens = F.transform("hashes", lambda each: F.shiftright(each, 32).cast("int")).alias("tokens")
-    return workspace.keep(hashed.select("id", "place", tokens), "sets")
-
-
-def earlier_matches(
-    sets: DataFrame,
-    with_content: Callable[[DataFrame], DataFrame],
-    members_of: Callable[[Column], Column],
-    threshold: float,
-    workspace: Workspace,
-    hopeful_among: Callable[[DataFrame, Fraction, Workspace], DataFrame] = hopeful_sets,
-) -> DataFrame:
-    """The ``id`` of each set with a Jaccard similarity of ``threshold`` or more to one of an earlier place.
-
-    ``match`` is the place of one such set. ``sets`` has an ``id``, a ``place`` and what ``hopeful_among`` needs
-    to find candidates; ``with_content`` fetches the ``content`` of those, and the ``members_of`` it decide.
-
-    Each set first tries the earliest holder of each of its prefix tokens, which settles a crowd of near
-    copies in linear time. Those that remain try all earlier holders.
-    """
-    ratio = similarity_ratio(threshold)
-    hopeful = hopeful_among(sets, ratio, workspace).join(sets.select("id", "place"), "id")
-    suspects = workspace.keep(with_content(hopeful), "suspects")
-    partition = length_partition(F.col("size"), threshold).alias("partition")
-    postings = suspects.select("place", *POSTING[:-1], partition, F.inline("postings"))
-    lists = ["code", "partition"]
-
-    def matches_among(candidates: DataFrame) -> DataFrame:
-        return workspace.keep(_verify(candidates, suspects, members_of, ratio), "matches")
-
-    heads = postings.groupBy(lists).agg(F.min(F.struct("place", *POSTING)).alias("head")).select(*lists, "head.*")
-    settled = matches_among(lookup(postings, _as_other(heads), lists))
-
-    nearby = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1))
-    probes = postings.join(settled, "id", "left_anti").withColumn("partition", nearby)
-    return settled.union(matches_among(probes.join(_as_other(postings), lists)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.bpe import encode_texts
 from tideline.llm.exact_dedup import index_texts
+from tideline.llm.fingerprints import match_documents
 from tideline.llm.jaccard_join import jaccard_components
 from tideline.llm.line_dedup import remove_similar_lines
 from tideline.llm.mixing import cyclic_weights, plan_mix
@@ -127,6 +128,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_model(docs, sf_dir).score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def fingerprint_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, an earlier one with three quarters or more of the same spot signatures, if there is one."""
+    return match_documents(read_documents(spark, sf_dir))
+
+
 def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each document resembles the benchmark texts, and its rank if it is in the twentieth that is drawn."""
     return resample(read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
