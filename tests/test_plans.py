@@ -28,7 +28,6 @@ def plan(spark, folder):
         ("apply_retention", 0, {"wager_id", "placed_at", "stake"}),
         ("period_spine", 0, {"session_id", "started_at", "ended_at"}),
         ("expiring_order_partitions", 1, {"o_orderdate"}),
-        ("partition_stats", 1, {"time_key"}),
         ("approx_balanced_boundaries", 2, {"placed_at"}),
         ("retention_what_if", 2, {"placed_at", "started_at"}),
     ],
@@ -53,6 +52,12 @@ def test_routing_by_a_small_table_of_boundaries_is_a_hash_join_that_shuffles_no_
     assert f"ReadSchema: struct<{columns}>" in text
 
 
+def test_a_census_by_a_table_of_boundaries_reads_the_key_once_and_shuffles_only_totals(plan):
+    text = plan("partition_stats")
+    assert re.findall(r"\w*(?:Exchange|Join|Python)\w*", text) == ["Exchange", "BroadcastHashJoin", "BroadcastExchange"]
+    assert re.findall(r"ReadSchema: (\S*time_key\S*)", text) == ["struct<time_key:bigint>"]
+
+
 def test_the_test_for_expiry_reaches_the_scan(spark, folder):
     expired = is_expired("placed_at", arcade.play_boundaries(spark, folder), arcade.PLAY_CUTOFF)
     text = plan_of(arcade.keyed(spark, folder, "wagers").rows.where(expired))

@@ -1,14 +1,18 @@
 """Counting the rows in each partition of a table or a family."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.errors import InvalidSetup
 from tideline.functions.boundaries import PARTITION, Boundaries
+from tideline.functions.names import quoted
+from tideline.functions.time_keys import KeyClass
 from tideline.operators.groups import stack, union_all
-from tideline.plans.policy import midnight
+from tideline.operators.range_join import HI, LO, join_ranges, last_boundaries_before
+from tideline.plans.policy import Policy, midnight
 from tideline.plans.slide import Slide
 from tideline.plans.steps import RowCounts
 from tideline.session import in_parallel, small_frame
@@ -65,13 +69,42 @@ def family_partitions(
     )
 
 
-def family_stats(tables: Sequence[KeyedTable], boundaries: Boundaries) -> DataFrame:
+def joined_partitions(tables: Sequence[KeyedTable], boundaries: DataFrame) -> DataFrame:
+    """``family_partitions`` by a table with a column ``boundary``, of which nothing is collected.
+
+    The keys of all tables go through one ``join_ranges``. The boundaries go with them, and a null for the first
+    partition, so that every partition of every table appears whether it has rows or not.
+    """
+    kind = Boundaries(is_integer=KeyClass.of(boundaries.schema["boundary"].dataType) is not KeyClass.TIME)
+    check_family(tables, kind)
+    starts = boundaries.select("boundary").union(boundaries.sparkSession.sql("SELECT NULL"))
+
+    def keys_of(rows: DataFrame, key: str, is_row: bool) -> DataFrame:
+        return rows.select(F.col(quoted(key)).cast(kind.data_type).alias("key"), F.lit(is_row).alias("is_row"))
+
+    fillers = keys_of(starts, "boundary", False)
+    keys = stack({name: keys_of(rows, key, True).union(fillers) for name, rows, key in tables})
+    partition = F.col(PARTITION).alias("partition_number"), F.col(LO).alias("lo"), F.col(HI).alias("hi")
+    return (
+        join_ranges(keys, "key", boundaries)
+        .groupBy("table_name", *partition)
+        .agg(
+            F.expr("count_if(is_row) AS row_count"),
+            F.expr("count_if(is_row AND key IS NULL) AS null_keys"),
+            F.expr("min(key) FILTER (WHERE is_row) AS min_key"),
+            F.expr("max(key) FILTER (WHERE is_row) AS max_key"),
+        )
+    )
+
+
+def family_stats(tables: Sequence[KeyedTable], boundaries: Boundaries | DataFrame) -> DataFrame:
     """Adds a partition's rows in the whole family, and what a purge through it would remove.
 
     The windows run over one row per table and partition.
     """
     rows = F.sum("row_count")
-    return family_partitions(tables, boundaries).withColumns(
+    partitions_of = joined_partitions if isinstance(boundaries, DataFrame) else family_partitions
+    return partitions_of(tables, boundaries).withColumns(
         {
             "family_rows": rows.over(Window.partitionBy("partition_number")),
             "rows_through": rows.over(Window.partitionBy("table_name").orderBy("partition_number")),
@@ -142,17 +175,31 @@ def window_census(tables: Sequence[KeyedTable], slide: Slide) -> DataFrame:
     A partition is in the zone of its upper boundary; the open one is head. The tail's boundaries
     are compared with the days kept, as a hint only. Each table's rows come in a column of its name.
     """
-    boundaries, policy = slide.boundaries, slide.policy
+    tail, head = len(slide.expired), len(_head(slide))
+    return _zones(tables, slide, tail, len(slide.boundaries.values) - tail - head, head)
+
+
+def window_census_by_table(
+    tables: Sequence[KeyedTable], boundaries: DataFrame, policy: Policy, now: datetime
+) -> DataFrame:
+    """``window_census`` by a table of time boundaries, of which only the last of each zone is fetched."""
+    cutoff = policy.cutoff(now)
+    zone_ends = cutoff, max(cutoff, midnight(now) + timedelta.resolution), datetime.max
+    last, (tail, closed, total) = last_boundaries_before(boundaries, zone_ends)
+    return _zones(tables, Slide(last, policy, now), tail, closed - tail, total - closed)
+
+
+def _head(slide: Slide) -> set[int]:
+    """The partitions that end after today's midnight and have not expired."""
+    return set(slide.boundaries.times).difference(slide.boundaries.closed(midnight(slide.now)), slide.expired)
+
+
+def _zones(tables: Sequence[KeyedTable], slide: Slide, *boundary_counts: int) -> DataFrame:
+    boundaries, policy, head = slide.boundaries, slide.policy, _head(slide)
     check_family(tables, boundaries)
-    future = set(boundaries.times).difference(boundaries.closed(midnight(slide.now)))
-    head = future.difference(slide.expired)
     zones = small_frame(
         tables[0].rows.sparkSession,
-        [
-            ("tail", len(slide.expired), policy.days_to_keep),
-            ("middle", len(boundaries.values) - len(slide.expired) - len(head), None),
-            ("head", len(head), policy.partitions_ahead),
-        ],
+        zip(("tail", "middle", "head"), boundary_counts, (policy.days_to_keep, None, policy.partitions_ahead)),
         "zone_name string, boundary_count bigint, expected_count bigint",
     )
 

@@ -8,13 +8,15 @@ To write or maintain a single family, whose boundaries are at hand anyway, ``Bou
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.errors import InvalidSetup
-from tideline.functions.boundaries import PARTITION
+from tideline.functions.boundaries import PARTITION, Boundaries
 from tideline.functions.names import quoted
+from tideline.functions.periods import time_literal
 from tideline.functions.time_keys import KeyClass
 from tideline.operators.groups import lookup, max_before, scan_groups, sum_before
 from tideline.sources.scratch import materialize
@@ -59,6 +61,21 @@ def join_ranges(rows: DataFrame, key: str, boundaries: DataFrame, by: Sequence[s
     return joined.select(*map(quoted, rows.columns), PARTITION, LO, HI)
 
 
+def last_boundaries_before(boundaries: DataFrame, moments: Sequence[datetime]) -> tuple[Boundaries, list[int]]:
+    """The newest time boundary before each of the moments, and for each how many distinct ones lie before it.
+
+    These few tell whether a row's partition ends before one of the moments just as the whole table would, so such a
+    test needs no join and reaches the scan. One row is fetched. Integer boundaries are refused: they need not rise
+    with the times that they name.
+    """
+    if KeyClass.of(boundaries.schema["boundary"].dataType) is not KeyClass.TIME:
+        raise InvalidSetup("only time boundaries can be narrowed down to those before given moments")
+    distinct = boundaries.select(F.col("boundary").cast("timestamp_ntz")).distinct()
+    earlier = [F.when(F.col("boundary") < time_literal(moment), F.col("boundary")) for moment in moments]
+    newest, counts = distinct.agg(F.array(*map(F.max, earlier)), F.array(*map(F.count, earlier))).first()
+    return Boundaries(filter(None, newest)), counts
+
+
 def _ordinal(column: str, is_time: bool) -> Column:
     """A key as a long integer of the same order."""
     since_1970 = f"(CAST({quoted(column)} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND"

@@ -1,4 +1,7 @@
-"""What retention would do to rows. They expire with their whole partition, never one by one."""
+"""What retention would do to rows. They expire with their whole partition, never one by one.
+
+Time boundaries may also be given as a table with a column ``boundary``, which then stays on the cluster.
+"""
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
@@ -11,6 +14,7 @@ from tideline.functions.periods import time_literal
 from tideline.functions.time_keys import decode_key
 from tideline.operators.census import check_family, partition_stats
 from tideline.operators.groups import stack
+from tideline.operators.range_join import last_boundaries_before
 from tideline.plans.policy import cutoff_at
 from tideline.plans.slide import Slide
 from tideline.sources.tables import KeyedTable
@@ -33,8 +37,16 @@ def expiring_partitions(table: KeyedTable, boundaries: Boundaries, cutoff: datet
     return stats.withColumn("is_expired", F.coalesce(ends_before, F.lit(False)))
 
 
-def apply_retention(table: KeyedTable, boundaries: Boundaries, cutoff: datetime) -> DataFrame:
+def _deciding(boundaries: Boundaries | DataFrame, *cutoffs: datetime) -> tuple[Boundaries, list[int]]:
+    """Boundaries that decide expiry at these cutoffs, and how many partitions expire at each."""
+    if isinstance(boundaries, DataFrame):
+        return last_boundaries_before(boundaries, cutoffs)
+    return boundaries, [len(boundaries.expired(cutoff)) for cutoff in cutoffs]
+
+
+def apply_retention(table: KeyedTable, boundaries: Boundaries | DataFrame, cutoff: datetime) -> DataFrame:
     """The rows with a ``verdict``: expired, kept, or overdue (too old, but in a kept partition)."""
+    boundaries, _ = _deciding(boundaries, cutoff)
     check_family([table], boundaries)
     verdict = (
         F.when(is_expired(table.key, boundaries, cutoff), "expired")
@@ -45,9 +57,11 @@ def apply_retention(table: KeyedTable, boundaries: Boundaries, cutoff: datetime)
 
 
 def compare_retentions(
-    tables: Sequence[KeyedTable], boundaries: Boundaries, now: datetime, days: Sequence[int]
+    tables: Sequence[KeyedTable], boundaries: Boundaries | DataFrame, now: datetime, days: Sequence[int]
 ) -> DataFrame:
     """Per table and retention length, what would expire and what would stay. One scan per table."""
+    boundaries, counts = _deciding(boundaries, *(cutoff_at(now, days_kept) for days_kept in days))
+    expired_counts = dict(zip(days, counts))
     check_family(tables, boundaries)
 
     def outcome(key: str, days_kept: int) -> Column:
@@ -57,7 +71,7 @@ def compare_retentions(
         return F.struct(
             F.lit(days_kept).alias("days_kept"),
             time_literal(cutoff).alias("cutoff"),
-            F.lit(len(boundaries.expired(cutoff))).cast("long").alias("expired_count"),
+            F.lit(expired_counts[days_kept]).cast("long").alias("expired_count"),
             F.count_if(expired).alias("rows_expired"),
             F.count_if(~expired).alias("rows_kept"),
             F.count_if(kept_time < time_literal(cutoff)).alias("rows_overdue"),
@@ -100,7 +114,7 @@ def orphaning_parents(
     parents: KeyedTable,
     children: KeyedTable,
     link: str,
-    boundaries: Boundaries,
+    boundaries: Boundaries | DataFrame,
     cutoff: datetime,
     *measures: Column,
 ) -> DataFrame:
@@ -108,6 +122,7 @@ def orphaning_parents(
 
     Children are totalled per parent before the join, so a parent with very many costs one row.
     """
+    boundaries, _ = _deciding(boundaries, cutoff)
     check_family([parents, children], boundaries)
     kept = children.rows.where(~is_expired(children.key, boundaries, cutoff))
     expiring = parents.rows.where(is_expired(parents.key, boundaries, cutoff))

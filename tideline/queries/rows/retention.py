@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tideline.operators import census, retention
 from tideline.operators.groups import union_all
-from tideline.plans.slide import Slide
 from tideline.queries import arcade, shop
+from tideline.sources.catalog import Catalog
 
 RETENTION_CHOICES = (7, 30, 90, 180, 1700)
 
 
+def _play_boundaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Catalog.at(spark, sf_dir).boundary_table(*arcade.PLAY)
+
+
 def expiring_order_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which monthly partitions of orders expire under the proposed policy, and with what rows."""
     slide, orders = shop.MONTHLY_ORDERS, shop.keyed(spark, sf_dir, "orders")
@@ -20,7 +24,7 @@ def expiring_order_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def apply_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every wager's fate: expired, kept, or overdue but protected by its partition."""
-    wagers, boundaries = arcade.keyed(spark, sf_dir, "wagers"), arcade.play_boundaries(spark, sf_dir)
+    wagers, boundaries = arcade.keyed(spark, sf_dir, "wagers"), _play_boundaries(spark, sf_dir)
     judged = retention.apply_retention(wagers, boundaries, arcade.PLAY_CUTOFF)
     return judged.select("wager_id", "placed_at", "stake", "verdict")
 
@@ -28,26 +32,25 @@ def apply_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 def partition_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and extreme keys in every partition of the ad views, empty ones included."""
     views = arcade.keyed(spark, sf_dir, "ad_impressions")
-    return census.partition_stats(views, arcade.ads_boundaries(spark, sf_dir))
+    return census.joined_partitions([views], Catalog.at(spark, sf_dir).boundary_table(*arcade.ADS)).drop("table_name")
 
 
 def family_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One census of wagers and visits, showing which partitions are empty in the whole family."""
-    tables, boundaries = arcade.play_tables(spark, sf_dir), arcade.play_boundaries(spark, sf_dir)
+    tables, boundaries = arcade.play_tables(spark, sf_dir), _play_boundaries(spark, sf_dir)
     return census.family_stats(tables, boundaries).drop("null_keys")
 
 
 def window_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The play family's tail, middle and head against its policy, with the rows in each."""
-    slide = Slide(arcade.play_boundaries(spark, sf_dir), arcade.PLAY_POLICY, arcade.NOW)
     tables = [arcade.keyed(spark, sf_dir, name) for name in ("wagers", "play_sessions")]
-    zones = census.window_census(tables, slide)
+    zones = census.window_census_by_table(tables, _play_boundaries(spark, sf_dir), arcade.PLAY_POLICY, arcade.NOW)
     return zones.withColumnsRenamed({"wagers": "wager_rows", "play_sessions": "session_rows"})
 
 
 def retention_what_if(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the play family would lose and keep under several retention lengths."""
-    tables, boundaries = arcade.play_tables(spark, sf_dir), arcade.play_boundaries(spark, sf_dir)
+    tables, boundaries = arcade.play_tables(spark, sf_dir), _play_boundaries(spark, sf_dir)
     return retention.compare_retentions(tables, boundaries, arcade.NOW, RETENTION_CHOICES)
 
 
@@ -65,7 +68,7 @@ def purge_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
         arcade.keyed(spark, sf_dir, "play_sessions"),
         arcade.keyed(spark, sf_dir, "wagers"),
         "session_id",
-        arcade.play_boundaries(spark, sf_dir),
+        _play_boundaries(spark, sf_dir),
         arcade.PLAY_CUTOFF,
         F.count("*").alias("wager_count"),
         F.sum("stake").alias("stake_sum"),
