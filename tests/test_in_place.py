@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NOW, POLICY, ROWS, bag, bets, column, day, files_under
-from tideline import AdoptedTable, Archive, maintain_in_place, maintain_registered
+from tideline import AdoptedTable, Archive, maintain_in_place, maintain_registered, restore_in_place
 from tideline.cli import main
-from tideline.errors import ArchiveConflict, InvalidSetup
+from tideline.errors import ArchiveConflict, InvalidSetup, PartitionOccupied, StructureMismatch
 from tideline.plans.steps import StepName
 from tideline.sources.plain_tables import FUNCTION_PROPERTY, RegisteredTable, register_table, write_plain_table
 
@@ -84,6 +84,54 @@ def test_folders_of_another_job_are_archived_and_reported_but_never_deleted(spar
     assert execute(path).slide.merges == [day(1), day(3)] and ids(spark.read.parquet(path)) == KEPT_IDS
 
 
+def test_late_rows_go_to_a_supplement_and_come_back_with_their_archive(spark, warehouse, tmp_path, execute):
+    path, archive = str(tmp_path / "bets"), warehouse.archive("db", "pf")
+    policy, late = replace(POLICY, archive=True, supplement=True), [(21, day(3), "late")] * 2
+    for rows, exported in ((ROWS["bets"], 4), (late, 2), ([], 0)):
+        dated(spark, rows).selectExpr("*", "id % 2 AS shard").write.parquet(path, "append", ["day", "shard"])
+        run = execute(path, policy=policy, archive=archive)
+        assert run.rows_exported == exported
+    assert column(warehouse.log.read().where("physical_name LIKE '%late1'"), "row_total") == [2]
+    for folder in run.released:
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    assert restore_in_place(AdoptedTable(spark, path), archive, ["bets_20240104_000000000"]) == {day(3)}
+    assert main(["restore-in-place", warehouse.root, "db", "pf", path]) == 0
+    found = spark.read.parquet(path).where("shard = id % 2")
+    assert bag(found.select("id", "at", "note")) == bag(ROWS["bets"] + late)
+
+
+@pytest.mark.parametrize("key", ["cast(date(at) AS timestamp_ntz)", "20240100 + day(at)"])
+def test_a_killed_restore_is_finished_by_the_next(spark, tmp_path, monkeypatch, execute, key):
+    path = write_plain_table(dated(spark, key=key), "day", f"{tmp_path}/their tables", "bets")
+    archive, publish = Archive(spark, f"{tmp_path}/cold"), AdoptedTable.publish
+    execute(path, policy=replace(POLICY, archive=True), archive=archive)
+
+    def killed_after_one(table, draft):
+        publish(table, draft)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(AdoptedTable, "publish", killed_after_one)
+        restore_in_place(AdoptedTable(spark, path), archive)
+    assert len(restore_in_place(AdoptedTable(spark, path), archive)) == 2
+    assert bag(spark.read.parquet(path).drop("day")) == bag(ROWS["bets"])
+
+
+def test_a_restore_that_does_not_fit_changes_nothing(spark, tmp_path, execute):
+    path, archive = write_plain_table(dated(spark), "day", str(tmp_path), "bets"), Archive(spark, f"{tmp_path}/cold")
+    execute(path, policy=replace(POLICY, archive=True), archive=archive)
+    retyped = dated(spark, [(31, day(20), "")]).selectExpr("string(id) AS id", "day")
+    for error, rows in ((PartitionOccupied, dated(spark, [(30, day(1), "other")])), (StructureMismatch, retyped)):
+        rows.write.parquet(path, "append", "day")
+        before = files_under(tmp_path, "*")
+        with pytest.raises(error):
+            restore_in_place(AdoptedTable(spark, path), archive)
+        assert files_under(tmp_path, "*") == before
+    with pytest.raises(InvalidSetup):
+        restore_in_place(AdoptedTable(spark, path), archive, ["unknown"])
+
+
 def test_what_cannot_be_maintained_is_refused_before_any_change(spark, tmp_path, execute):
     by_text = write_plain_table(dated(spark, key="date_format(at, 'EEE')"), "day", f"{tmp_path}/tables", "by_text")
     by_date = write_plain_table(dated(spark), "day", f"{tmp_path}/tables", "by_date")

@@ -5,6 +5,7 @@ from tideline.functions.periods import Unit
 from tideline.jobs.in_place import maintain_in_place, maintain_registered
 from tideline.jobs.maintenance import maintain
 from tideline.jobs.registry import PolicyRegistry
+from tideline.jobs.restoring import restore_in_place
 from tideline.jobs.schedule import maintain_all
 from tideline.jobs.shared_table import purge_shared_table
 from tideline.operators.conform import DeclaredColumn
@@ -54,6 +55,7 @@ __all__ = [
     "purge_shared_table",
     "read_consistently",
     "read_range",
+    "restore_in_place",
     "space_used",
     "store_family",
     "upsert",

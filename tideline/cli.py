@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideline.errors import ConstraintViolated, TidelineError
 from tideline.functions.periods import Unit
-from tideline.jobs import in_place, maintenance
+from tideline.jobs import in_place, maintenance, restoring
 from tideline.jobs.registry import PolicyRegistry
 from tideline.jobs.run import Run
 from tideline.jobs.schedule import maintain_all
@@ -128,6 +128,12 @@ def restore(args: argparse.Namespace) -> None:
     print(f"restored into partitions {restore_archives(family, args.table, _archive(args))}")
 
 
+def restore_in_place(args: argparse.Namespace) -> None:
+    """Copy the archives of an ordinary partitioned table back into its folder."""
+    added = restoring.restore_in_place(AdoptedTable(_session(), args.path), _archive(args), args.name)
+    print(f"restored {len(added)} partitions")
+
+
 def compact(args: argparse.Namespace) -> None:
     """Fold together the small files, and in a clustered table the overlapping ones, of each partition."""
     family = _warehouse(args).family(args.database, args.function)
@@ -219,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     add(maintain, *family, options.window, options.policy, options.archive, options.run, options.late).add_argument(
         "--via-staging", action="store_true", help="switch partitions out before archiving them"
     )
-    plain = add(maintain_in_place, *family, options.window, options.policy, options.archive, options.run)
+    plain = add(maintain_in_place, *family, options.window, options.policy, options.archive, options.run, options.late)
     tables = plain.add_mutually_exclusive_group(required=True)
     tables.add_argument("--path", action="append", help="a table with folders <key>=<value>; one for each member")
     tables.add_argument("--namespace", help="where the SQL catalog has the tables that are tagged with the function")
@@ -238,6 +244,9 @@ def _parser() -> argparse.ArgumentParser:
         help="where the policies with that archive path keep their archives",
     )
     add(restore, *family, options.table, options.archive)
+    putting_back = add(restore_in_place, *family, options.archive)
+    putting_back.add_argument("path", help="a table with folders <key>=<value>")
+    putting_back.add_argument("--name", action="append", help="restore only this archive, with its supplements")
     add(compact, *family, options.table)
     add(space, *family)
     add(released, *family).add_argument(

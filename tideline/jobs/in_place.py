@@ -4,7 +4,7 @@ No kept file is moved, copied or rewritten, and the jobs that write and read the
 stored partition value is a boundary, so a split has no rows to move and a purge takes whole folders.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -13,9 +13,10 @@ from pyspark.sql.types import DateType
 
 from tideline.errors import ArchiveConflict, InvalidSetup
 from tideline.functions.boundaries import PARTITION, Boundaries, Boundary
+from tideline.functions.names import supplement_name
 from tideline.functions.periods import Unit
 from tideline.jobs.run import Run
-from tideline.operators.archiving import unarchived_rows, write_archives
+from tideline.operators.archiving import unarchived_rows, write_archives, write_supplements
 from tideline.plans.policy import Policy
 from tideline.plans.slide import Slide
 from tideline.plans.steps import ARCHIVE_STEPS, Step, StepName
@@ -49,6 +50,16 @@ class _Tail:
                 tail.rows[number], tail.bytes[number] = rows, size
         return tail
 
+    def source(self, boundaries: Boundaries, partitions: Collection[int]) -> tuple[Layout, str, DataFrame]:
+        """The table's description, its name and the placed rows of those partitions, as archiving takes them."""
+        table = Table(self.table.name, self.placed.drop(PARTITION).schema.toNullable(), self.table.key.name)
+        rows = self.placed.where(boundaries.holds(table.key, partitions))
+        return Layout(0, boundaries, {table.name: table}), table.name, rows
+
+    def steps(self, run: Run, kind: StepName) -> dict[int, Step]:
+        """The run's steps of that kind, for each partition with rows."""
+        return {step.partition: step for step in run.steps_named(kind) if step.table == self.table.name and step.rows}
+
     def location(self, number: int) -> str:
         return Folder.uri_of(*self.table.location(self.values[number]))
 
@@ -73,6 +84,9 @@ def maintain_in_place(
     ``RELEASE PARTITION`` instead of a purge. It stays readable and keeps its boundaries until its owner removes it.
     ``released`` lists such folders, and those of partitions that were only dropped from the catalog. A run that was
     killed is finished by the next, and a finished one changes nothing when it is repeated.
+
+    Rows that an existing archive lacks fail the run, unless the policy lets them go to a ``supplement``. An ordinary
+    table keeps no record of its purges, so a late row that equals an archived one in every column counts as archived.
     """
     if dry_run:
         return _plan(tables, policy, now, archive)[0]
@@ -86,7 +100,9 @@ def maintain_in_place(
             archive.check_usable()
     exports = run.steps_named(*ARCHIVE_STEPS)
     with journal.taking(*exports, physical_name=lambda step: archive.folder.uri_of(run.archive_of(step))):
-        exported = sum(_export(tail, run, archive) for tail in tails.values() if exports and tail.rows)
+        filled = [tail for tail in tails.values() if exports and tail.rows]
+        supplements = [step for tail in filled for step in _secure_late_rows(tail, run, archive, journal)]
+        exported = sum(step.rows for step in supplements) + sum(_export(tail, run, archive) for tail in filled)
     for name, tail in tails.items():
         steps = [it for it in run.steps_named(StepName.TRUNCATE_PARTITION, StepName.RELEASE) if it.table == name]
         locations = {number: tail.location(number) for number in tail.values}
@@ -142,17 +158,21 @@ def _family_boundaries(tables: Sequence[PlainTable], policy: Policy) -> Boundari
 
 
 def _export(tail: _Tail, run: Run, archive: Archive) -> int:
-    """Archive the tail and return the rows written. Fails if an older archive lacks rows of its partition."""
-    name, boundaries = tail.table.name, run.slide.boundaries
-    table = Table(name, tail.placed.drop(PARTITION).schema.toNullable(), tail.table.key.name)
-    layout = Layout(0, boundaries, {name: table})
-
-    def partitions(kind: StepName) -> tuple[dict[int, str], DataFrame]:
-        names = {it.partition: run.archive_of(it) for it in run.steps_named(kind) if it.table == name and it.rows}
-        return names, tail.placed.where(boundaries.holds(table.key, names))
-
-    doubtful, rows = partitions(StepName.ARCHIVE_EXISTS)
-    if doubtful and (late := unarchived_rows(layout, name, rows, list(doubtful), archive)):
-        raise ArchiveConflict([(name, number) for number in late])
-    due, rows = partitions(StepName.ARCHIVE)
-    return write_archives(layout, name, rows, due, archive)
+    """Archive the partitions that have no archive yet, and return the rows written."""
+    due = {number: run.archive_of(step) for number, step in tail.steps(run, StepName.ARCHIVE).items()}
+    return write_archives(*tail.source(run.slide.boundaries, due), due, archive)
+
+
+def _secure_late_rows(tail: _Tail, run: Run, archive: Archive, journal: Journal) -> list[Step]:
+    """Write the rows that existing archives lack to supplements, and return the steps logged for that."""
+    boundaries, doubtful = run.slide.boundaries, tail.steps(run, StepName.ARCHIVE_EXISTS)
+    late = unarchived_rows(*tail.source(boundaries, doubtful), list(doubtful), archive) if doubtful else {}
+    if not late:
+        return []
+    if not run.slide.policy.supplement:
+        raise ArchiveConflict([(tail.table.name, number) for number in late])
+    steps = [doubtful[number]._replace(name=StepName.ARCHIVE, rows=rows) for number, rows in late.items()]
+    taken = set(archive.names())
+    journal.record(*steps, physical_name=lambda it: archive.folder.uri_of(supplement_name(run.archive_of(it), taken)))
+    write_supplements(*tail.source(boundaries, late), list(late), archive)
+    return steps

@@ -129,7 +129,8 @@ class _Exports:
             added = [step._replace(name=StepName.ARCHIVE, rows=late[step.partition]) for step in lacking]
             taken = set(map(work.archive.folder.uri_of, work.archive.names()))
             work.journal.record(*added, physical_name=lambda step: supplement_name(self._location(step), taken))
-            work.exported.append(write_supplements(snapshot, table, list(late), work.archive, source))
+            placed = snapshot.placed(source or table, list(late))
+            work.exported.append(write_supplements(snapshot.layout, table, placed, list(late), work.archive))
             for step in added:
                 work.supplements.append(step)
                 del self._unsecured[step.place]

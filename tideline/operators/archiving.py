@@ -176,12 +176,11 @@ def unarchived_rows(
 
 
 def write_supplements(
-    snapshot: Snapshot, table: str, partitions: Sequence[int], archive: Archive, source: str | None = None
+    layout: Layout, table: str, placed: DataFrame, partitions: Sequence[int], archive: Archive
 ) -> int:
-    """Give the late rows of those partitions archives beside the ones that lack them; return how many."""
-    layout, taken = snapshot.layout, set(archive.names())
-    archived = _read_unsealed(layout, table, partitions, archive)
-    missing = missing_rows(snapshot.placed(source or table, partitions), archived, layout.table(table).schema)
+    """Give the late ones among the placed rows archives beside those that lack them; return how many."""
+    archived, taken = _read_unsealed(layout, table, partitions, archive), set(archive.names())
+    missing = missing_rows(placed, archived, layout.table(table).schema)
     names = {number: supplement_name(name, taken) for number, name in archive_names(layout, table, partitions).items()}
     return write_archives(layout, table, materialize(missing.hint("rebalance", PARTITION), "late_rows"), names, archive)
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tideline.functions.boundaries import PARTITION
 from tideline.jobs import shared_table
 from tideline.jobs.in_place import maintain_in_place, maintain_registered
+from tideline.jobs.restoring import restore_in_place
 from tideline.operators.census import partition_stats
 from tideline.operators.groups import lookup, stack
 from tideline.operators.range_join import HI
 from tideline.queries import arcade, shop
 from tideline.session import in_parallel, small_frame
 from tideline.sources.catalog import FUNCTION_NAME, Catalog
+from tideline.sources.layout import Table
 from tideline.sources.plain_tables import AdoptedTable, RegisteredTable, register_table, write_plain_table
 from tideline.sources.scratch import materialize
 from tideline.sources.tables import KeyedTable
@@ -41,6 +43,29 @@ def adopt_partitioned_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stats.selectExpr("partition_number", "date(lo) AS lo", "date(hi) AS hi", "row_count", "stake_sum")
 
 
+def archive_adopted_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive and purge an ordinary table of wagers, then restore it; count each date's rows after every step.
+
+    ``rows_kept`` and ``rows_restored`` are what a plain reader finds after the purge and after the restore.
+    """
+    warehouse, wagers = arcade.new_warehouse(spark), _dated(arcade.keyed(spark, sf_dir, "wagers"))
+    path = write_plain_table(wagers, DATE, warehouse.root, "wagers")
+    adopted, archive = AdoptedTable(spark, path, "wagers"), warehouse.archive(*arcade.PLAY)
+    policy, reader = replace(arcade.PLAY_POLICY, archive=True), spark.read.schema(wagers.schema)
+
+    def per_date(rows: DataFrame, *totals: str) -> DataFrame:
+        return rows.groupBy(DATE).agg(*map(F.expr, totals))
+
+    maintain_in_place([adopted], policy, arcade.NOW, log=warehouse.log, archive=archive, dry_run=False)
+    kept = materialize(per_date(reader.parquet(path), "count(*) AS rows_kept"), "kept")
+    archived = per_date(archive.read(Table("wagers", wagers.schema.toNullable(), DATE)), "count(*) AS rows_archived")
+    restore_in_place(adopted, archive)
+    restored = per_date(reader.parquet(path), "count(*) AS rows_restored", "sum(stake) AS stake_restored")
+    dates = lookup(lookup(restored, kept, [DATE], "left"), archived, [DATE], "left")
+    counts = ["rows_kept", "rows_archived", "rows_restored"]
+    return dates.select(DATE, *counts, "stake_restored").fillna(0, counts)
+
+
 def maintain_registered_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain the play family's tables in the SQL catalog; count every table's rows in each partition listed there.
 

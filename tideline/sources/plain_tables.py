@@ -5,10 +5,11 @@ catalog. A partition is identified by its value, None standing for null. Like ev
 process has written are ever deleted.
 """
 
+import contextlib
 import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime
 from functools import cached_property
 from urllib.parse import unquote
@@ -71,6 +72,14 @@ class PlainTable(ABC):
     def record(self, boundaries: Boundaries, opened: Sequence[Boundary]) -> None:
         """Keep the family's boundaries, of which those ``opened`` are new, for the next run to find."""
 
+    def is_among(self, values: Collection[Boundary | None]) -> Column:
+        """Whether a row lies in one of those partitions, in a form that prunes the others."""
+        key, known = quoted(self.key.name), [self._literal(value) for value in values if value is not None]
+        return F.expr(f"{key} IN ({', '.join(known) or 'NULL'}) OR ({None in values} AND {key} IS NULL)")
+
+    def _literal(self, value: Boundary) -> str:
+        return f"'{value.date() if isinstance(self.key.dataType, DateType) else value}'"
+
     def _parse(self, text: str) -> Boundary | None:
         if text == OPEN_START:
             return None
@@ -123,8 +132,36 @@ class AdoptedTable(PlainTable):
             for version in versions:
                 self._side.discard(version)
 
-    def _entries(self) -> list[str]:
-        return [name for name in self._folder.names() if not re.fullmatch(r"\..*|_[^=]*", name)]
+    def levels(self) -> list[str]:
+        """The columns that the table is partitioned by, its key first, as the folders of one partition show them."""
+        levels, folder = [], "."
+        while deeper := next((name for name in self._entries(folder) if "=" in name), None):
+            levels.append(unquote(deeper.partition("=")[0]))
+            folder = f"{folder}/{deeper}"
+        return levels or [self.key.name]
+
+    @contextlib.contextmanager
+    def drafts_of(self, rows: DataFrame) -> Iterator[tuple[dict[Boundary | None, str], DataFrame]]:
+        """Write rows where readers do not look; give each partition's draft, and the rows read back.
+
+        Drafts that the block does not publish are removed.
+        """
+        hidden = self._folder.claim(".draft-")
+        try:
+            self._folder.write_rows(rows, hidden, self.levels())
+            written = self._folder.claim_children(hidden, f"{self.key.name}=")
+            reader = self.spark.read.schema(rows.schema).option("basePath", self._folder.uri_of(hidden))
+            copy = reader.parquet(*map(self._folder.uri_of, written or [hidden])).select(*map(quoted, rows.columns))
+            yield {self._parse(unquote(draft.partition("=")[2])): draft for draft in written}, copy
+        finally:
+            self._folder.discard(hidden)
+
+    def publish(self, draft: str) -> None:
+        """Turn a verified draft into the partition of its value, which must not exist."""
+        self._folder.publish(draft, draft.partition("/")[2])
+
+    def _entries(self, folder: str = ".") -> list[str]:
+        return [name for name in self._folder.names(folder) if not re.fullmatch(r"\..*|_[^=]*", name)]
 
     def _folders(self) -> dict[Boundary | None, str]:
         """Each partition's folder, from a fresh listing."""
@@ -156,7 +193,7 @@ class RegisteredTable(PlainTable):
         return {self._parse(unquote(text).partition("=")[2]) for (text,) in listed}
 
     def rows(self, values: Collection[Boundary | None]) -> DataFrame:
-        return self.spark.table(self._sql_name).where(self._is_among(values))
+        return self.spark.table(self._sql_name).where(self.is_among(values))
 
     def location(self, value: Boundary | None) -> tuple[Folder, str]:
         if value not in self._locations:
@@ -185,16 +222,9 @@ class RegisteredTable(PlainTable):
         deletes_anyway = _properties(self.spark, self._sql_name).get("external.table.purge", "").lower() == "true"
         return self.spark.catalog.getTable(self._sql_name).tableType == "EXTERNAL" and not deletes_anyway
 
-    def _literal(self, value: Boundary) -> str:
-        return f"'{value.date() if isinstance(self.key.dataType, DateType) else value}'"
-
     def _spec(self, value: Boundary | None, null: str = "NULL") -> str:
         return f"PARTITION ({quoted(self.key.name)} = {null if value is None else self._literal(value)})"
 
-    def _is_among(self, values: Collection[Boundary | None]) -> Column:
-        key, known = quoted(self.key.name), [self._literal(value) for value in values if value is not None]
-        return F.expr(f"{key} IN ({', '.join(known) or 'NULL'}) OR ({None in values} AND {key} IS NULL)")
-
 
 def registered_members(spark: SparkSession, namespace: str, function_name: str) -> list[RegisteredTable]:
     """The namespace's tables whose ``FUNCTION_PROPERTY`` names the function in any case, except staging tables."""
