@@ -23,6 +23,7 @@ TEXTS = [
     *ODD_TEXTS,
     *("\n".join(variant(CHANCE) for _ in range(5)) + "\nAll rights reserved" for _ in range(120)),
     "p q r s\n\n \np q r s t\np q r s t u\r\nq\tp  r\nq p r",
+    "k1  k2 k3 k4 \nk1  k2 k3 k5 \n k1 k2  k3 k4 k6",
     *(text_of(words) for words in (LONG, LONG[:24_000], LONG[:19_000])),
     "\n".join(["again"] * 2000),
 ]

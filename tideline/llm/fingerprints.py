@@ -146,7 +146,8 @@ def match_documents(docs: DataFrame, threshold: float = 0.75, spots: SpotSigs =
     place = F.struct(*DOCUMENT, "doc_id").alias("place")
     signed = workspace.keep(corpus_of(docs).select(place, spots.signatures("text").alias("content")), "signatures")
     firsts = workspace.keep(signed.groupBy("content").agg(F.min("place").alias("place")), "firsts")
-    sets = earlier_matches(firsts, lambda own: own, lambda some: some.join(firsts, "place"), threshold, workspace)
+    uses = firsts.select(F.explode("content").alias("member"))
+    sets = earlier_matches(firsts, lambda own: own, uses, lambda some: some.join(firsts, "place"), threshold, workspace)
     known = sets.join(firsts, "place").withColumnRenamed("place", "first")
     match = F.when(F.col("first") < F.col("place"), F.col("first")).otherwise(F.col("match"))
     return lookup(signed, known, ["content"]).select(

@@ -15,10 +15,14 @@ def _has_words(line: Column) -> Column:
     return (F.ascii(line) > ord(" ")) | line.rlike(WORD)
 
 
-def _words(line: Column) -> Column:
-    """A line with no white space but spaces needs no pattern."""
+def _pieces(line: Column) -> Column:
+    """The words of a line, and perhaps empty texts. A line with no white space but spaces needs no pattern."""
     is_plain = reduce(operator.and_, (~line.contains(space) for space in "\t\v\f\r"))
-    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(F.regexp_extract_all(line, F.lit(WORD), 0))
+    return F.when(is_plain, F.split(line, " ")).otherwise(F.regexp_extract_all(line, F.lit(WORD), 0))
+
+
+def _placed(line: Column, number: Column) -> Column:
+    return F.struct(F.struct(*DOCUMENT, number.alias("number")).alias("place"), line.alias("content"))
 
 
 def _worded_lines(corpus: DataFrame) -> DataFrame:
@@ -26,11 +30,7 @@ def _worded_lines(corpus: DataFrame) -> DataFrame:
 
     Places are made before the lines become rows; afterwards, generated code would hash a text anew for each line.
     """
-
-    def placed(line: Column, number: Column) -> Column:
-        return F.struct(F.struct(*DOCUMENT, number.alias("number")).alias("place"), line.alias("content"))
-
-    return corpus.select(F.inline(F.transform(F.split("text", "\n"), placed))).where(_has_words(F.col("content")))
+    return corpus.select(F.inline(F.transform(F.split("text", "\n"), _placed))).where(_has_words(F.col("content")))
 
 
 def _with_lines(sets: DataFrame, corpus: DataFrame, workspace: Workspace) -> DataFrame:
@@ -38,13 +38,13 @@ def _with_lines(sets: DataFrame, corpus: DataFrame, workspace: Workspace) -> Dat
 
     The requests are written first, so that Spark knows their size before it decides to shuffle the texts.
     """
-    wanted = sets.groupBy(*(f"place.{name}" for name in DOCUMENT)).agg(F.collect_list(F.struct("*")).alias("sets"))
+    wanted = sets.select("place.*").groupBy(DOCUMENT).agg(F.collect_list("number").alias("numbers"))
     texts = corpus.drop("doc_id").join(workspace.keep(wanted, "wanted"), DOCUMENT)
 
     def fetch(lines: Column) -> Column:
-        return F.transform("sets", lambda each: each.withField("content", lines[each["place"]["number"]]))
+        return F.transform("numbers", lambda number: _placed(lines[number], number))
 
-    return texts.select(F.inline(let(F.split("text", "\n"), fetch))).dropDuplicates(["id"])
+    return texts.select(F.inline(let(F.split("text", "\n"), fetch))).dropDuplicates(["place"]).join(sets, "place")
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -63,7 +63,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     workspace, corpus = Workspace(docs.sparkSession), corpus_of(docs)
     with_lines = partial(_with_lines, corpus=corpus, workspace=workspace)
-    sets = earlier_matches(_worded_lines(corpus), _words, with_lines, threshold, workspace)
+    uses = corpus.select(F.explode(F.split("text", "\n")).alias("line")).selectExpr("explode(split(line, ' ')) member")
+    sets = earlier_matches(_worded_lines(corpus), _pieces, uses, with_lines, threshold, workspace)
     originals = sets.where("match IS NULL").select("place.*")
     staying = workspace.keep(originals.groupBy(DOCUMENT).agg(F.collect_list("number").alias("staying")), "staying")
     workspace.release_all_but(staying)

@@ -44,21 +44,24 @@ def length_partition(size: Column, threshold: float) -> Column:
 def earlier_matches(
     rows: DataFrame,
     members_of: Expression,
+    uses: DataFrame,
     with_content: Callable[[DataFrame], DataFrame],
     threshold: float,
     workspace: Workspace,
 ) -> DataFrame:
     """Per distinct set of ``rows``: its earliest ``place``, and as ``match`` that of an earlier set that it resembles.
 
-    A row has a ``place`` and a ``content``, and its set is the ``members_of`` that, at least one. Sets resemble each
-    other at a Jaccard similarity of ``threshold`` or more; ``match`` is null if no earlier one does.
+    A row has a ``place`` and a ``content``, and its set is the ``members_of`` that, at least one; empty texts among
+    them do not count. Sets resemble each other at a Jaccard similarity of ``threshold`` or more; ``match`` is null if
+    no earlier one does. Rarity is counted on ``uses``, which has a row for each time that a ``member`` occurs. It
+    affects the work, never the result.
 
     Contents are not shuffled: ``with_content`` fetches those of the sets that pass the filters by their place. Each
     of these first tries the earliest holder of each of its prefix tokens, which settles a crowd of near copies in
     linear time. Those that remain try all earlier holders, or search ``crowded_lists`` where these are many.
     """
     ratio = similarity_ratio(threshold)
-    with _rarity_codes(rows, members_of) as codes:
+    with _rarity_codes(uses, members_of) as codes:
         sets = workspace.keep(_distinct_sets(rows.select("place", codes), ratio), "sets")
         hopeful = _hopeful_sets(sets, ratio, workspace).join(sets.select("place", *SET), "id")
         suspects = workspace.keep(with_content(hopeful), "suspects")
@@ -83,13 +86,13 @@ def earlier_matches(
 
 
 @contextlib.contextmanager
-def _rarity_codes(rows: DataFrame, members_of: Expression) -> Iterator[Column]:
+def _rarity_codes(uses: DataFrame, members_of: Expression) -> Iterator[Column]:
     """Gives the ``codes`` of a content's distinct members, which rise from rare to common.
 
     A code is a member's hash with twice the binary logarithm of its slot's count in place of the top bits. The table
     that swaps them is held in a session variable, which a lambda can index and which stays out of the plan's text.
     """
-    spark, name, members = rows.sparkSession, f"rarity_{uuid.uuid4().hex}", members_of(F.col("content"))
+    spark, name, members = uses.sparkSession, f"rarity_{uuid.uuid4().hex}", members_of(F.col("content"))
 
     def slot(hashed: Column) -> Column:
         return F.shiftrightunsigned(hashed, 64 - SLOT_BITS)
@@ -99,9 +102,8 @@ def _rarity_codes(rows: DataFrame, members_of: Expression) -> Iterator[Column]:
         return F.coalesce(F.col(name)[slot(hashed)], F.lit(0)).bitwiseXOR(hashed)
 
     # Several splits to a task, so that most counting is done before the shuffle.
-    tasks = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()) // 4)
-    hashes = rows.coalesce(tasks).select(F.explode(members).alias("member")).select(F.xxhash64("member").alias("hash"))
-    slots = hashes.select(slot(F.col("hash")).alias("slot")).union(spark.range(1 << SLOT_BITS))
+    tasks = max(spark.sparkContext.defaultParallelism, len(uses.inputFiles()) // 4)
+    slots = uses.select(slot(F.xxhash64("member")).alias("slot")).coalesce(tasks).union(spark.range(1 << SLOT_BITS))
     entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 8) + floor(2 * log2(count(*))) AS entry"))
     pages = entries.groupBy(F.shiftright("slot", 14)).agg(F.expr("sort_array(collect_list(entry)) AS page"))
     swap = f"shiftleft((entry & 255) ^ shiftright(entry, {SLOT_BITS}), {HASH_BITS})"
@@ -109,8 +111,8 @@ def _rarity_codes(rows: DataFrame, members_of: Expression) -> Iterator[Column]:
     spark.sql(f"DECLARE VARIABLE {name} ARRAY<BIGINT>")
     try:
         spark.sql(f"SET VARIABLE ({name}) = (SELECT {table} FROM {{pages}})", pages=pages)
-        coded = F.transform(F.array_distinct(F.transform(members, lambda member: F.xxhash64(member))), code)
-        yield F.sort_array(coded).alias("codes")
+        hashes = F.array_distinct(F.transform(members, lambda member: F.xxhash64(member)))
+        yield F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code)).alias("codes")
     finally:
         spark.sql(f"DROP TEMPORARY VARIABLE {name}")
 
@@ -154,6 +156,7 @@ def _verify(candidates: DataFrame, suspects: DataFrame, members_of: Expression,
     pairs = candidates.where(may_match(threshold) & (F.col("other_place") < F.col("place")))
     contents = suspects.select("id", "place", "size", "content")
     both = pairs.select("id", "other_id").distinct().join(contents, "id").join(as_other(contents), "other_id")
-    shared = F.size(F.array_intersect(members_of(F.col("content")), members_of(F.col("other_content")))).cast("long")
+    common = F.array_intersect(members_of(F.col("content")), members_of(F.col("other_content")))
+    shared = F.size(F.array_remove(common.cast("array<string>"), "")).cast("long")
     similar = both.where(is_enough(shared, F.col("size") + F.col("other_size"), threshold))
     return similar.groupBy("id").agg(F.min("other_place").alias("match"))
