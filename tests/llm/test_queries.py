@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.support import assert_gapless, words_of
+from tests.llm.support import assert_gapless, jaccard, words_of
 from tests.support import assert_same_rows, bag
 from tideline.llm import queries
+from tideline.llm.fingerprints import SpotSigs
 from tideline.llm.secret_scan import Rule
 
 # The base rules in their plainest form: every run is matched, and short ones are dropped.
@@ -132,3 +133,13 @@ def test_token_round_trip(spark, folder):
         (doc_id, len(ids := encode(text)), sha256(",".join(map(str, ids)).encode()), sha256(text.encode()))
         for doc_id, text in texts_in(folder).items()
     )
+
+
+def test_fingerprint_matches_are_those_of_comparing_all_pairs(spark, folder):
+    signed = queries.read_documents(spark, folder).select("doc_id", SpotSigs().signatures("text"))
+    sets = {doc_id: set(signatures) for doc_id, signatures in signed.collect()}
+    found = queries.fingerprint_matches(spark, folder).collect()
+    for doc_id, is_copy, match_id in found:
+        like = [other for other in sets if other < doc_id and jaccard(sets[doc_id], sets[other]) >= 0.75]
+        assert is_copy == bool(like) and match_id in (like or [None])
+    assert len(found) == len(sets) and any(row.is_copy for row in found)
