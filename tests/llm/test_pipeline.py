@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, assert_gapless, documents, edited, junk, prose, text_of, words_of
 from tests.support import bag
 from tideline.llm.queries import tokenizer_path
+from tideline.sources.folders import Folder
 
 GOOD = [(number, text_of(prose(number, 80 + number)), "ab"[number % 2]) for number in range(120)]
 JUNK = [(200 + number, text_of(junk(number)), "a") for number in range(60)]
@@ -35,6 +36,26 @@ def test_the_sequences_hold_the_good_originals_in_the_target_mix(spark, folder):
     assert words == pytest.approx({"a": 2 * sizes["a"], "b": 1.5 * sizes["b"] - 0.5 * sizes["a"]}, rel=0.01)
 
 
+def test_the_sequences_are_the_same_after_shuffle_output_is_lost(spark, folder, monkeypatch):
+    expected, write, lost = bag(corpus_pipeline.run(spark, folder)), Folder.write_rows, []
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+
+    def shuffles():
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def write_after_loss(target, rows, *rest):
+        """Run a table's shuffles and forget their output, so that its write has to compute them again."""
+        earlier, planned = shuffles(), rows._jdf.queryExecution().toRdd()
+        for shuffle in shuffles() - earlier:
+            tracker.unregisterAllMapAndMergeOutput(shuffle)
+            lost.append(shuffle)
+        again = spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False)
+        write(target, type(rows)(again, spark), *rest)
+
+    monkeypatch.setattr(Folder, "write_rows", write_after_loss)
+    assert bag(corpus_pipeline.run(spark, folder)) == expected and lost
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark, folder):
     text, near = GOOD[1][1], COPIES[1][1]
     docs = documents(spark, [*enumerate(ODD_TEXTS), (20, text), (20, text), (21, near), (None, near)])
