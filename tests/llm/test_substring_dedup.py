@@ -1,3 +1,5 @@
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from hypothesis import example, given
@@ -62,6 +64,35 @@ def test_each_passage_lies_in_the_one_window_of_its_leftmost_minimum(texts, widt
             assert holding == [start + hashes[start:end].argmin()]
 
 
+@pytest.mark.parametrize("kinds", [3, 200, 2**32])
+def test_windows_hold_over_many_strides_and_overlapping_ranges(kinds):
+    hashes = np.random.default_rng(kinds).integers(kinds, size=80_000, dtype=np.uint32)
+    lefts, rights, width = np.array([0, 70_000]), np.array([70_020, 80_000]), 46
+    found = [
+        (start, centre)
+        for left, centre, right in compact_windows(hashes, lefts, rights, width).T.tolist()
+        for start in range(max(left, centre - width + 1), min(centre, right - width) + 1)
+    ]
+    starts = [start for left, right in zip(lefts, rights) for start in range(left, right - width + 1)]
+    assert sorted(found) == [(start, start + hashes[start : start + width].argmin()) for start in starts]
+
+
+@pytest.mark.parametrize("kinds", [3, 40, 400, 2**32])
+def test_facing_passages_are_judged_as_their_sets_are(kinds):
+    chance, matcher = np.random.default_rng(kinds), substring_dedup._Matcher(2, 8, Fraction(3, 5), 1, 1)
+    for _ in range(300):
+        shingles, noise = chance.integers(kinds, size=(2, 30), dtype=np.uint32)
+        facing = np.where(chance.random(30) < 0.25, noise, np.roll(shingles, chance.choice([0, 0, 1])))
+        own, others = matcher._passages(shingles.tobytes()), matcher._passages(facing.tobytes())
+        verbatim, matched = np.zeros((2, len(own)), bool)
+        spans = matcher._aligned(own, others, verbatim, matched)
+        like = [at for at, (a, b) in enumerate(zip(own, others)) if 5 * len({*a} & {*b}) >= 3 * len({*a, *b})]
+        assert np.flatnonzero(matched | verbatim).tolist() == like
+        assert verbatim.tolist() == (own == others).all(axis=1).tolist()
+        expected = np.array(like, int) + matcher._shared_words(own[like], others[like])
+        assert {at for span in spans for at in range(*span)} == {at for span in expected.T for at in range(*span)}
+
+
 @given(st.lists(st.tuples(st.integers(0, 12), st.integers(1, 6)), max_size=8), st.integers(1, 4))
 def test_the_interval_join_finds_the_places_with_enough_votes(intervals, least):
     starts, lengths = np.array(intervals, np.int64).reshape(-1, 2).T

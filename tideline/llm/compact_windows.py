@@ -9,40 +9,58 @@ import numpy as np
 
 from tideline.llm.arrays import odd_multipliers, offsets_of, owners_of, ranges, runs
 
-# A hash is low if a passage has this many like it on average.
-LOW_HASHES = 6
-
-
-def _contenders(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The places that can hold the least of ``width`` hashes in a row: low ones, and all where those are far apart."""
-    is_contender = hashes <= int(min(1, LOW_HASHES / width) * np.iinfo(hashes.dtype).max)
-    posts = np.concatenate([[-1], np.flatnonzero(is_contender), [len(hashes)]])
-    bare = np.flatnonzero(np.diff(posts) > width)
-    is_contender[ranges(posts[bare] + 1, posts[bare + 1] - posts[bare] - 1)] = True
-    return np.flatnonzero(is_contender)
+# The passages that are worked through at a time, so that their hashes stay in the processor's cache.
+STRIDE = 1 << 15
+
+
+def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` values in a row."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _passage_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The places that hold the least of some ``width`` hashes in a row."""
+    is_minimum, margin = np.zeros(len(hashes), bool), np.zeros(width - 1, hashes.dtype)
+    for start in range(0, len(hashes) - width + 1, STRIDE):
+        stretch = slice(start, start + STRIDE + width - 1)
+        least = np.concatenate([margin, _sliding(np.minimum, hashes[stretch], width), margin])
+        is_minimum[stretch] |= _sliding(np.maximum, least, width) == hashes[stretch]
+    return np.flatnonzero(is_minimum)
+
+
+def _ancestors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's nearest ancestor before and after it, counted from 1; the places beyond the ends stand for none."""
+    minima = [np.concatenate([[-1], values, [-1]])]
+    for level in range(len(values).bit_length() - 1):
+        step, longer = 1 << level, minima[-1].copy()
+        np.minimum(minima[-1][:-step], minima[-1][step:], out=longer[:-step])
+        minima.append(longer)
+    values, before, after = minima[0][1:-1], np.arange(1, len(values) + 1), np.arange(2, len(values) + 2)
+    for level in reversed(range(len(minima))):
+        step = 1 << level
+        before -= step * (minima[level].take(before - step, mode="clip") > values)
+        after += step * (minima[level].take(after) >= values)
+    return before - 1, after
 
 
 def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> np.ndarray:
-    """Rows ``left``, ``centre`` and ``right`` (exclusive) for the tree nodes at least ``width`` wide.
+    """Rows ``left``, ``centre`` and ``right`` (exclusive) for the nodes at least ``width`` wide, in the trees over
+    the given ranges of 32-bit hashes.
 
-    The trees over all the given ranges of hashes grow together from their roots, one level at a time. Of equal
-    minima the leftmost is the ancestor; they are all taken in one level, so repetitive text stays shallow.
+    A node's subtree lies between its nearest ancestors on either side; of equal minima the leftmost is the ancestor.
+    The ancestors of a wide node are wide, so the tree is built on the minima of passages alone, and at any depth in
+    the same number of steps. That of a range is the whole tree cut off at the range's ends.
     """
-    places, windows = _contenders(hashes, width), [np.empty((3, 0), np.int64)]
-    while (wide := rights - lefts >= width).any():
-        lefts, rights = lefts[wide], rights[wide]
-        first_places = np.searchsorted(places, lefts)
-        sizes = np.searchsorted(places, rights) - first_places
-        inside, starts = places[ranges(first_places, sizes)], offsets_of(sizes)[:-1]
-        values = hashes[inside]
-        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, starts), sizes))
-        nodes, centres = np.searchsorted(starts, minima, "right") - 1, inside[minima]
-        firsts, counts = runs(nodes)
-        own_lefts = np.roll(centres + 1, 1)
-        own_lefts[firsts] = lefts
-        windows.append(np.stack([own_lefts, centres, rights[nodes]])[:, rights[nodes] - own_lefts >= width])
-        lefts, rights = np.append(own_lefts, centres[firsts + counts - 1] + 1), np.append(centres, rights)
-    return np.hstack(windows)
+    nodes = _passage_minima(hashes, width)
+    before, after = map(np.concatenate([[-1], nodes, [len(hashes)]]).take, _ancestors(hashes[nodes]))
+    firsts = np.searchsorted(nodes, lefts)
+    counts = np.searchsorted(nodes, rights) - firsts
+    inside, trees = ranges(firsts, counts), owners_of(counts)
+    lefts, rights = np.maximum(before[inside] + 1, lefts[trees]), np.minimum(after[inside], rights[trees])
+    return np.stack([lefts, nodes[inside], rights]).compress(rights - lefts >= width, axis=1)
 
 
 def split_off_repeats(tokens: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

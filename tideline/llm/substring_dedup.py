@@ -81,13 +81,14 @@ class _Matcher:
         """Each window's signature, row and centre, its hash, and how far back its passages start and end."""
         shingles, offsets = hash_shingles(texts, self.shingle_words)
         found, (new, _) = [], split_off_repeats(shingles, offsets, self.width)
+        hashes, upper_halves = np.empty_like(shingles), np.empty(len(shingles), np.uint32)
         for number, multiplier in enumerate(odd_multipliers(self.hashes)):
-            hashes = shingles * multiplier
-            left, centre, right = compact_windows((hashes >> np.uint64(32)).astype(np.uint32), *new, self.width)
+            np.right_shift(np.multiply(shingles, multiplier, out=hashes), 32, out=upper_halves, casting="unsafe")
+            left, centre, right = compact_windows(upper_halves, *new, self.width)
             back = np.minimum(centre - left, self.width - 1), np.maximum(centre + self.width - right, 0)
             found.append(np.stack([hashes[centre].view(np.int64), centre, np.full_like(centre, number), *back]))
         found = np.hstack(found)
-        keys, centres, *extras = found[:, np.argsort(found[1])]
+        keys, centres, *extras = found.take(np.argsort(found[1], kind="stable"), axis=1)
         rows = np.searchsorted(offsets, centres, "right") - 1
         return [keys, rows, centres - offsets[rows], *extras]
 
@@ -152,16 +153,30 @@ class _Matcher:
 
     def _aligned(self, own: np.ndarray, others: np.ndarray, verbatim: np.ndarray, matched: np.ndarray) -> Iterable:
         """The spans of the passages that are like their counterparts, which are also flagged in the two arrays."""
-        # Passages overlap, so every ``width``-th and the last hold all their shingles.
-        if all(own[rows].tobytes() == others[rows].tobytes() for rows in (-1, slice(None, None, self.width))):
+        shingles, facing = (np.concatenate([passages[:-1, 0], passages[-1]]) for passages in (own, others))
+        agree = shingles == facing
+        if len(places := agree.nonzero()[0]) == len(agree):
             verbatim[:] = True
             return [(0, len(own) + self.words - 1)]
-        if not len(like := np.flatnonzero(are_alike(own, others, self.threshold))):
+        before = offsets_of(agree)
+        agreeing = before[self.width :] - before[: -self.width]
+        above, below = self.threshold.as_integer_ratio()
+        is_like = agreeing * (above + below) >= 2 * self.width * above
+
+        # Passages share just the shingles that face each other, unless one of theirs also stands elsewhere.
+        ordered = np.sort(np.concatenate([shingles, facing[~agree]]))
+        if len(repeated := ordered[1:][ordered[1:] == ordered[:-1]]):
+            stray = [repeated.take(repeated.searchsorted(side), mode="clip") == side for side in (shingles, facing)]
+            strays = offsets_of(stray[0] | stray[1])
+            doubtful = strays[self.width :] - strays[: -self.width] > 1
+            is_like[doubtful] = are_alike(own[doubtful], others[doubtful], self.threshold)
+        if not len(like := is_like.nonzero()[0]):
             return []
-        own, others = own[like], others[like]
-        matched[like] = True
-        verbatim[like] |= (own == others).all(axis=1)
-        return zip(*merge_intervals(*like + self._shared_words(own, others)))
+        matched |= is_like
+        verbatim |= agreeing == self.width
+        if not agreeing[like].all():
+            return zip(*merge_intervals(*like + self._shared_words(own[like], others[like])))
+        return zip(*merge_intervals(places[before[like]], places[before[like + self.width] - 1] + self.shingle_words))
 
     def _findings(self, page: dict) -> Iterator[tuple]:
         passages, origin = self._passages(page["shingles"]), page["page"] * PAGE_PASSAGES
@@ -191,14 +206,15 @@ class _Matcher:
             if stays[facing_words].any():
                 spans = self._overhanging(passages[first : first + count], source["shingles"], source_first)
                 yield from removing(spans, first, source)
-        staying = offsets_of(stays)
-        unsettled = origin + np.flatnonzero(voted & ~matched & (staying[self.words :] > staying[: -self.words]))
-        for start, end in zip(*merge_intervals(unsettled, unsettled + 1)):
-            yield int(start), int(end), None, None
-        unexplained = np.flatnonzero(sure & ~verbatim)
-        contents = (passages[unexplained] @ odd_multipliers(self.width)).view(np.int64)
-        for start, content in zip((origin + unexplained).tolist(), contents.tolist()):
-            yield start, start + self.words, None, content
+        if (unmatched := voted & ~matched).any() and stays.any():
+            staying = offsets_of(stays)
+            unsettled = origin + np.flatnonzero(unmatched & (staying[self.words :] > staying[: -self.words]))
+            for start, end in zip(*merge_intervals(unsettled, unsettled + 1)):
+                yield int(start), int(end), None, None
+        if len(unexplained := np.flatnonzero(sure & ~verbatim)):
+            contents = (passages[unexplained] @ odd_multipliers(self.width)).view(np.int64)
+            for start, content in zip((origin + unexplained).tolist(), contents.tolist()):
+                yield start, start + self.words, None, content
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``FINDINGS``. A span leaves out the words at a passage's ends that differ from its source."""
@@ -282,7 +298,8 @@ def _cut_spans(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator
         lengths = np.minimum(next_bytes, texts.offsets[rows + 1]) - first_bytes
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         span_offsets = np.searchsorted(rows, every_row)
-        kept = np.delete(texts.values, ranges(first_bytes, lengths))
+        cuts = np.concatenate([[0], np.stack([first_bytes, first_bytes + lengths], 1).ravel(), [len(texts.values)]])
+        kept = texts.values[np.repeat(np.arange(len(cuts) - 1) % 2 == 0, np.diff(cuts))]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].cast(pa.int64()),
@@ -316,7 +333,9 @@ def _later_windows(corpus: DataFrame, matcher: _Matcher, workspace: Workspace) -
     marks = marks.drop("first_doc", "first_version", "first_at").where(F.col("crowded") | is_later)
     marks, count = workspace.keep_counting(marks, "windows")
 
-    crowded = with_totals(marks.where("crowded"), ["key"], F.min("first").alias("earliest"))
+    crowded = marks.where("crowded")
+    earliest = workspace.keep(crowded.groupBy("key").agg(F.min("first").alias("earliest")), "earliest")
+    crowded = lookup(crowded, earliest, ["key"])
     crowded = crowded.withColumn("first", F.col("earliest")).drop("earliest").where(is_later)
     pairs = marks.where("NOT crowded").unionByName(crowded).selectExpr(
         *DOCUMENT,

@@ -12,6 +12,9 @@ from tideline.llm.arrays import GOLDEN_RATIO, offsets_of, ranges, scramble, slic
 # Text that a task works on at a time. Its arrays take some thirty times as much memory.
 BATCH_BYTES = 2 << 20
 
+# Text that is hashed at a time, so that its arrays stay in the processor's cache.
+CACHED_BYTES = 1 << 18
+
 
 class Ragged(NamedTuple):
     """One array per document, end to end: document ``i`` has ``values[offsets[i]:offsets[i + 1]]``."""
@@ -99,6 +102,12 @@ def hash_shingles(texts: pa.Array, width: int) -> Ragged:
 
     A text with fewer words has one shingle of them all, and one without words has none.
     """
+    stretches = list(slices_of(pc.binary_length(texts).to_numpy(), CACHED_BYTES)) or [slice(0)]
+    hashes, counts = zip(*(_shingles_and_counts(texts[rows], width) for rows in stretches))
+    return Ragged(np.concatenate(hashes), offsets_of(np.concatenate(counts)))
+
+
+def _shingles_and_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = hash_words(pc.ascii_lower(texts))
     room = np.where(words.counts > 0, np.maximum(words.counts, width), 0)
     starts = offsets_of(room)
@@ -109,4 +118,4 @@ def hash_shingles(texts: pa.Array, width: int) -> Ragged:
         hashes *= GOLDEN_RATIO
         hashes += padded[step : step + len(hashes)]
     counts = np.maximum(room - width + 1, 0)
-    return Ragged(scramble(hashes[ranges(starts[:-1], counts)]), offsets_of(counts))
+    return scramble(hashes[ranges(starts[:-1], counts)]), counts
