@@ -1,6 +1,6 @@
 """Putting archived partitions back into an ordinary table, where its own readers find them again."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +12,19 @@ from tideline.functions.names import quoted, supplemented
 from tideline.operators.verification import Checksum, compare_rows
 from tideline.sources.archive import Archive
 from tideline.sources.layout import Table
-from tideline.sources.plain_tables import AdoptedTable
+from tideline.sources.plain_tables import PlainTable
 
 
-def restore_in_place(table: AdoptedTable, archive: Archive, names: Sequence[str] | None = None) -> set[Boundary | None]:
+def restore_in_place(table: PlainTable, archive: Archive, names: Sequence[str] | None = None) -> set[Boundary | None]:
     """Copy those archives with their supplements, or all of the table's, back; return the partition values added.
 
     The rows are written to a hidden folder inside the table and verified. Each partition then appears by one rename,
     so readers never see a part of one. A stored partition that holds all its archived rows is left alone, which lets
     the next run finish one that was killed. Nothing changes if such a partition lacks some, or a column has another
     type. Restored rows expire again with the next run, so lengthen or pause the policy first.
+
+    A table of the SQL catalog gets all its partitions there in one statement, after the renames. The folder of a
+    dropped partition that nobody has deleted yet is registered again, provided that it holds all its archived rows.
     """
     if not (chosen := _with_supplements(table, archive, names)):
         return set()
@@ -32,33 +35,36 @@ def restore_in_place(table: AdoptedTable, archive: Archive, names: Sequence[str]
         if not checksum.matches(copy):
             raise VerificationFailed(f"the copy of the archives of {table.name} differs from them")
         if occupied := table.partitions().intersection(drafts):
-            _check_restored(table, copy, occupied)
-        for value in drafts.keys() - occupied:
+            _check_restored(table, table.rows(occupied), copy.where(table.is_among(occupied)))
+        missing = {value: draft for value, draft in drafts.items() if value not in occupied}
+        if blocked := {value: draft for value, draft in missing.items() if table.is_blocked(draft)}:
+            lingering = table.rows_blocking(blocked.values(), copy.schema)
+            _check_restored(table, lingering, copy.where(table.is_among(blocked)))
+        for value in missing.keys() - blocked:
             table.publish(drafts[value])
-        return drafts.keys() - occupied
+        table.announce(missing.values())
+        return set(missing)
 
 
-def _with_supplements(table: AdoptedTable, archive: Archive, names: Sequence[str] | None) -> list[str]:
+def _with_supplements(table: PlainTable, archive: Archive, names: Sequence[str] | None) -> list[str]:
     own = archive.names(Table(table.name, StructType([table.key]), table.key.name))
     if unknown := sorted(set(names or ()).difference(map(supplemented, own))):
         raise InvalidSetup(f"{table.name} has no archives {unknown}")
     return [name for name in own if names is None or supplemented(name) in names]
 
 
-def _check_structure(table: AdoptedTable, archived: StructType) -> None:
+def _check_structure(table: PlainTable, archived: StructType) -> None:
     """Columns may have come or gone since, as readers of plain Parquet allow, but none may have changed its type."""
     levels, types = table.levels(), {field.name: field.dataType for field in archived}
     if lacking := [level for level in levels if level not in types]:
         raise StructureMismatch(f"the archives of {table.name} lack its partitioning columns {lacking}")
-    newest = sorted(table.partitions() - {None})[-1:] or table.partitions()
-    for field in table.rows(newest).schema if newest else ():
+    for field in table.structure():
         if field.name not in levels and types.get(field.name, field.dataType) != field.dataType:
             raise StructureMismatch(f"column {field.name} of {table.name} has another type in its archives")
 
 
-def _check_restored(table: AdoptedTable, archived: DataFrame, values: Collection[Boundary | None]) -> None:
-    stored = table.rows(values).unionByName(archived.limit(0), allowMissingColumns=True)
+def _check_restored(table: PlainTable, stored: DataFrame, archived: DataFrame) -> None:
     columns = [*map(quoted, archived.columns), F.lit(1).alias(PARTITION)]
-    wanted = archived.where(table.is_among(values)).select(columns)
-    if not compare_rows(wanted, stored.select(columns), archived.schema).where("missing_rows > 0").isEmpty():
+    held = stored.unionByName(archived.limit(0), allowMissingColumns=True).select(columns)
+    if not compare_rows(archived.select(columns), held, archived.schema).where("missing_rows > 0").isEmpty():
         raise PartitionOccupied(f"{table.name} already has partitions that hold other rows than their archives")

@@ -1,7 +1,9 @@
 """Maintaining tables that were not laid out by this library: adopted, registered or shared by all families."""
 
+import contextlib
 import logging
 import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,10 @@ from tideline.queries import arcade, shop
 from tideline.session import in_parallel, small_frame
 from tideline.sources.catalog import FUNCTION_NAME, Catalog
 from tideline.sources.layout import Table
-from tideline.sources.plain_tables import AdoptedTable, RegisteredTable, register_table, write_plain_table
+from tideline.sources.plain_tables import AdoptedTable, PlainTable, RegisteredTable, register_table, write_plain_table
 from tideline.sources.scratch import materialize
 from tideline.sources.tables import KeyedTable
+from tideline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +34,35 @@ def _dated(table: KeyedTable) -> DataFrame:
     return table.rows.withColumn(DATE, F.col(table.key).cast("date"))
 
 
+@contextlib.contextmanager
+def _new_namespace(warehouse: Warehouse) -> Iterator[str]:
+    """A namespace for tables whose files last only as long as this process, so that their names do not outlive it."""
+    namespace = f"tideline_{uuid.uuid4().hex}"
+    warehouse.spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{warehouse.root}/{namespace}'")
+    try:
+        yield namespace
+    finally:
+        warehouse.spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+
+def _archive_and_restore(table: PlainTable, read: Callable[[], DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Per folder: what ``read`` finds after an archiving run, what the archives hold, and what a restore brings."""
+    archive, levels = warehouse.archive(*arcade.PLAY), table.levels()
+    policy, counts = replace(arcade.PLAY_POLICY, archive=True), ["rows_kept", "rows_archived", "rows_restored"]
+
+    def per_folder(rows: DataFrame, *totals: str) -> DataFrame:
+        return rows.groupBy(levels).agg(*map(F.expr, totals))
+
+    maintain_in_place([table], policy, arcade.NOW, log=warehouse.log, archive=archive, dry_run=False)
+    left = read()
+    kept = materialize(per_folder(left, "count(*) AS rows_kept"), "kept")
+    archived = per_folder(archive.read(Table(table.name, left.schema.toNullable(), DATE)), "count(*) AS rows_archived")
+    restore_in_place(table, archive)
+    restored = per_folder(read(), "count(*) AS rows_restored", "sum(stake) AS stake_restored")
+    folders = lookup(lookup(restored, kept, levels, "left"), archived, levels, "left")
+    return folders.select(*levels, *counts, "stake_restored").fillna(0, counts)
+
+
 def adopt_partitioned_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put an ordinary table of wagers by date under the window where it lies; describe what a plain reader finds."""
     warehouse, wagers = arcade.new_warehouse(spark), _dated(arcade.keyed(spark, sf_dir, "wagers"))
@@ -50,20 +82,23 @@ def archive_adopted_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     warehouse, wagers = arcade.new_warehouse(spark), _dated(arcade.keyed(spark, sf_dir, "wagers"))
     path = write_plain_table(wagers, DATE, warehouse.root, "wagers")
-    adopted, archive = AdoptedTable(spark, path, "wagers"), warehouse.archive(*arcade.PLAY)
-    policy, reader = replace(arcade.PLAY_POLICY, archive=True), spark.read.schema(wagers.schema)
+    reader = spark.read.schema(wagers.schema)
+    return _archive_and_restore(AdoptedTable(spark, path, "wagers"), lambda: reader.parquet(path), warehouse)
+
 
-    def per_date(rows: DataFrame, *totals: str) -> DataFrame:
-        return rows.groupBy(DATE).agg(*map(F.expr, totals))
+def archive_registered_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive, purge and restore a catalog table of wagers by date and settlement; count each entry's rows by name.
 
-    maintain_in_place([adopted], policy, arcade.NOW, log=warehouse.log, archive=archive, dry_run=False)
-    kept = materialize(per_date(reader.parquet(path), "count(*) AS rows_kept"), "kept")
-    archived = per_date(archive.read(Table("wagers", wagers.schema.toNullable(), DATE)), "count(*) AS rows_archived")
-    restore_in_place(adopted, archive)
-    restored = per_date(reader.parquet(path), "count(*) AS rows_restored", "sum(stake) AS stake_restored")
-    dates = lookup(lookup(restored, kept, [DATE], "left"), archived, [DATE], "left")
-    counts = ["rows_kept", "rows_archived", "rows_restored"]
-    return dates.select(DATE, *counts, "stake_restored").fillna(0, counts)
+    ``rows_kept`` and ``rows_restored`` are what a query of the table finds after the purge and after the restore.
+    """
+    warehouse, deeper = arcade.new_warehouse(spark), ["is_settled"]
+    wagers = _dated(arcade.keyed(spark, sf_dir, "wagers")).withColumn("is_settled", F.col("payout").isNotNull())
+    path = write_plain_table(wagers, DATE, warehouse.root, "wagers", deeper)
+    with _new_namespace(warehouse) as namespace:
+        name = f"{namespace}.wagers"
+        register_table(spark, name, path, wagers.schema, DATE, "pf_play", deeper)
+        table = RegisteredTable(spark, namespace, "wagers")
+        return materialize(_archive_and_restore(table, lambda: spark.table(name), warehouse), "entries")
 
 
 def maintain_registered_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +106,7 @@ def maintain_registered_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A staging table and a table of another function share the namespace and must stay as they are.
     """
-    warehouse, namespace = arcade.new_warehouse(spark), f"tideline_{uuid.uuid4().hex}"
+    warehouse = arcade.new_warehouse(spark)
     tables = {
         "wagers": ("pf_play", arcade.keyed(spark, sf_dir, "wagers")),
         "play_sessions": ("pf_play", arcade.keyed(spark, sf_dir, "play_sessions")),
@@ -89,15 +124,11 @@ def maintain_registered_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
         counts = spark.table(f"{namespace}.{name}").groupBy(DATE).agg(F.count("*").alias("row_count"))
         return lookup(small_frame(spark, days, f"{DATE} date"), counts, [DATE], "left").fillna(0)
 
-    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{warehouse.root}/{namespace}'")
-    try:
+    with _new_namespace(warehouse) as namespace:
         in_parallel(spark, register, tables)
         policy = replace(arcade.PLAY_POLICY, partitions_ahead=60)
         maintain_registered(spark, namespace, policy, arcade.NOW, log=warehouse.log, dry_run=False)
         return materialize(stack({name: census(name) for name in tables}), "partitions")
-    finally:
-        # The tables' files last only as long as this process, so their names must not outlive it.
-        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
 
 
 def purge_shared_table(spark: SparkSession, sf_dir: str) -> DataFrame:

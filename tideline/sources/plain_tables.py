@@ -9,9 +9,10 @@ import contextlib
 import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import cached_property
+from itertools import dropwhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,12 +39,15 @@ KEY_SPELLINGS = {
     r"-?\d{1,18}": LongType(),
 }
 
+# A partition as the SQL catalog lists it: its value at each level, spelt as in a folder's name.
+Entry = tuple[str, ...]
+
 
 class PlainTable(ABC):
-    """One table, partitioned by ``key``. A key of an unsupported type is refused."""
+    """One table in ``folder``, partitioned first by ``key``. A key of an unsupported type is refused."""
 
-    def __init__(self, spark: SparkSession, name: str, key: StructField):
-        self.spark, self.name, self.key = spark, name, key
+    def __init__(self, spark: SparkSession, name: str, key: StructField, folder: Folder):
+        self.spark, self.name, self.key, self._folder = spark, name, key, folder
         self.is_integer = KeyClass.of(key.dataType) is not KeyClass.TIME
 
     def boundaries(self) -> Boundaries:
@@ -53,6 +57,14 @@ class PlainTable(ABC):
     @abstractmethod
     def partitions(self) -> set[Boundary | None]: ...
 
+    @abstractmethod
+    def levels(self) -> list[str]:
+        """The columns that the table is partitioned by, its key first."""
+
+    @abstractmethod
+    def structure(self) -> StructType:
+        """The columns that the table has now, as far as that is known."""
+
     @abstractmethod
     def rows(self, values: Collection[Boundary | None]) -> DataFrame:
         """The rows of those partitions, of which there is at least one. No other is listed."""
@@ -72,13 +84,47 @@ class PlainTable(ABC):
     def record(self, boundaries: Boundaries, opened: Sequence[Boundary]) -> None:
         """Keep the family's boundaries, of which those ``opened`` are new, for the next run to find."""
 
+    @abstractmethod
+    def announce(self, drafts: Collection[str]) -> None:
+        """Let readers find the folders that lie where those drafts belong."""
+
     def is_among(self, values: Collection[Boundary | None]) -> Column:
         """Whether a row lies in one of those partitions, in a form that prunes the others."""
-        key, known = quoted(self.key.name), [self._literal(value) for value in values if value is not None]
+        key, known = quoted(self.key.name), [_text(self._spelling(value)) for value in values if value is not None]
         return F.expr(f"{key} IN ({', '.join(known) or 'NULL'}) OR ({None in values} AND {key} IS NULL)")
 
-    def _literal(self, value: Boundary) -> str:
-        return f"'{value.date() if isinstance(self.key.dataType, DateType) else value}'"
+    @contextlib.contextmanager
+    def drafts_of(self, rows: DataFrame) -> Iterator[tuple[dict[Boundary | None, str], DataFrame]]:
+        """Write rows where readers do not look; give each partition's draft, and the rows read back.
+
+        Drafts that the block does not publish are removed.
+        """
+        hidden = self._folder.claim(".draft-")
+        try:
+            self._folder.write_rows(rows, hidden, self.levels())
+            written = self._folder.claim_children(hidden, f"{self.key.name}=")
+            copy = self._read(written or [hidden], rows.schema, self._folder.uri_of(hidden))
+            yield {self._parse(unquote(draft.partition("=")[2])): draft for draft in written}, copy
+        finally:
+            self._folder.discard(hidden)
+
+    def is_blocked(self, draft: str) -> bool:
+        """Whether a folder already lies where the draft belongs, be it a partition or one that was dropped."""
+        return self._folder.exists(_home_of(draft))
+
+    def rows_blocking(self, drafts: Collection[str], schema: StructType) -> DataFrame:
+        return self._read(map(_home_of, drafts), schema, self._folder.uri)
+
+    def publish(self, draft: str) -> None:
+        """Turn a verified draft into the folder of its value, which must not exist."""
+        self._folder.publish(draft, _home_of(draft))
+
+    def _read(self, folders: Iterable[str], schema: StructType, base: str) -> DataFrame:
+        rows = self.spark.read.load(list(map(self._folder.uri_of, folders)), "parquet", schema, basePath=base)
+        return rows.select(*map(quoted, schema.names))
+
+    def _spelling(self, value: Boundary) -> str:
+        return str(value.date() if isinstance(self.key.dataType, DateType) else value)
 
     def _parse(self, text: str) -> Boundary | None:
         if text == OPEN_START:
@@ -97,7 +143,7 @@ class AdoptedTable(PlainTable):
             raise InvalidSetup(f"{path} does not hold just folders <key>=<value> of one key")
         key_type = _type_of({text for _, _, text in entries} - {OPEN_START})
         name = name or self._folder.uri.rpartition("/")[2]
-        super().__init__(spark, name, StructField(min(keys, default="key"), key_type))
+        super().__init__(spark, name, StructField(min(keys, default="key"), key_type), self._folder)
         if len(self._folders()) < len(entries):
             raise InvalidSetup(f"{path} spells one value of its key in several ways")
 
@@ -132,33 +178,19 @@ class AdoptedTable(PlainTable):
             for version in versions:
                 self._side.discard(version)
 
+    def announce(self, drafts: Collection[str]) -> None:
+        """Its readers list the folders themselves."""
+
     def levels(self) -> list[str]:
-        """The columns that the table is partitioned by, its key first, as the folders of one partition show them."""
         levels, folder = [], "."
         while deeper := next((name for name in self._entries(folder) if "=" in name), None):
             levels.append(unquote(deeper.partition("=")[0]))
             folder = f"{folder}/{deeper}"
         return levels or [self.key.name]
 
-    @contextlib.contextmanager
-    def drafts_of(self, rows: DataFrame) -> Iterator[tuple[dict[Boundary | None, str], DataFrame]]:
-        """Write rows where readers do not look; give each partition's draft, and the rows read back.
-
-        Drafts that the block does not publish are removed.
-        """
-        hidden = self._folder.claim(".draft-")
-        try:
-            self._folder.write_rows(rows, hidden, self.levels())
-            written = self._folder.claim_children(hidden, f"{self.key.name}=")
-            reader = self.spark.read.schema(rows.schema).option("basePath", self._folder.uri_of(hidden))
-            copy = reader.parquet(*map(self._folder.uri_of, written or [hidden])).select(*map(quoted, rows.columns))
-            yield {self._parse(unquote(draft.partition("=")[2])): draft for draft in written}, copy
-        finally:
-            self._folder.discard(hidden)
-
-    def publish(self, draft: str) -> None:
-        """Turn a verified draft into the partition of its value, which must not exist."""
-        self._folder.publish(draft, draft.partition("/")[2])
+    def structure(self) -> StructType:
+        newest = sorted(self.partitions() - {None})[-1:] or self.partitions()
+        return self.rows(newest).schema if newest else StructType()
 
     def _entries(self, folder: str = ".") -> list[str]:
         return [name for name in self._folder.names(folder) if not re.fullmatch(r"\..*|_[^=]*", name)]
@@ -172,36 +204,55 @@ class AdoptedTable(PlainTable):
         return [name for name in self._side.names() if name.endswith(".json")]
 
 
+def _home_of(draft: str) -> str:
+    return draft.partition("/")[2]
+
+
 def _type_of(texts: Collection[str]) -> DataType:
     fitting = (kind for spelling, kind in KEY_SPELLINGS.items() if all(re.fullmatch(spelling, it) for it in texts))
     return next(fitting, StringType())
 
 
 class RegisteredTable(PlainTable):
-    """A file-based table of the session's SQL catalog, which also holds its boundaries: as its partitions."""
+    """A file-based table of the session's SQL catalog, which also holds its boundaries: as its partitions.
+
+    With deeper levels, such as a region below the day, all of the catalog's *entries* for one value of the key are
+    one partition and must lie in one folder. A future partition is opened as an entry with nulls at those levels.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, name: str):
         self._sql_name = _qualified(namespace, name)
-        keys = [column.name for column in spark.catalog.listColumns(self._sql_name) if column.isPartition]
-        if len(keys) != 1:
-            raise InvalidSetup(f"{namespace}.{name} must be partitioned by one column, not by {keys}")
-        super().__init__(spark, name, spark.table(self._sql_name).schema[keys[0]])
-        self._locations = {}
+        self._levels = [column.name for column in spark.catalog.listColumns(self._sql_name) if column.isPartition]
+        if not self._levels:
+            raise InvalidSetup(f"{namespace}.{name} is not partitioned")
+        self._details, key = _described(spark, self._sql_name), spark.table(self._sql_name).schema[self._levels[0]]
+        super().__init__(spark, name, key, open_folder(spark, self._details["Location"]))
+        self._entries, self._locations = {}, {}
 
     def partitions(self) -> set[Boundary | None]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()
-        return {self._parse(unquote(text).partition("=")[2]) for (text,) in listed}
+        self._entries = {}
+        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect():
+            entry = _entry_at(path)
+            self._entries.setdefault(self._parse(entry[0]), []).append(entry)
+        return set(self._entries)
+
+    def levels(self) -> list[str]:
+        return self._levels
+
+    def structure(self) -> StructType:
+        return self.spark.table(self._sql_name).schema
 
     def rows(self, values: Collection[Boundary | None]) -> DataFrame:
         return self.spark.table(self._sql_name).where(self.is_among(values))
 
     def location(self, value: Boundary | None) -> tuple[Folder, str]:
-        if value not in self._locations:
-            spec = self._spec(value, null=f"'{OPEN_START}'")
-            described = self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} {spec}").collect()
-            parent, _, name = next(text for what, text, _ in described if what == "Location").rpartition("/")
-            self._locations[value] = open_folder(self.spark, parent), name
-        return self._locations[value]
+        entries = tuple(self._entries[value])
+        if entries not in self._locations:
+            if len(paths := set(map(self._partition_path, entries))) > 1:
+                raise InvalidSetup(f"partition {value} of {self.name} lies in several folders: {sorted(paths)}")
+            parent, _, name = paths.pop().rpartition("/")
+            self._locations[entries] = open_folder(self.spark, parent), name
+        return self._locations[entries]
 
     def can_purge(self, value: Boundary | None) -> bool:
         """Dropping a partition of an external table leaves its files; the catalog deletes those of a managed one."""
@@ -209,21 +260,54 @@ class RegisteredTable(PlainTable):
 
     def purge(self, values: Collection[Boundary | None]) -> None:
         locations = list(map(self.location, values))
-        self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(map(self._spec, values))}")
+        specs = (self._spec(entry) for value in values for entry in self._entries[value])
+        self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(specs)}")
         for parent, name in locations:
             parent.discard(name)
 
     def record(self, boundaries: Boundaries, opened: Sequence[Boundary]) -> None:
-        if opened:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {' '.join(map(self._spec, opened))}")
+        self._add([(self._spelling(value), *[OPEN_START] * (len(self._levels) - 1)) for value in opened])
+
+    def drafts_of(self, rows: DataFrame) -> contextlib.AbstractContextManager:
+        if "parquet" not in f"{self._details.get('Provider')} {self._details.get('Serde Library')}".lower():
+            raise InvalidSetup(f"{self.name} is not stored as Parquet, so no files can be written for it")
+        return super().drafts_of(rows)
+
+    def announce(self, drafts: Collection[str]) -> None:
+        paths = list(map(_home_of, drafts))
+        for _ in self._levels[1:]:
+            paths = [f"{path}/{name}" for path in paths for name in self._folder.names(path) if "=" in name]
+        self._add(list(map(_entry_at, paths)))
 
     @cached_property
     def _is_external(self) -> bool:
         deletes_anyway = _properties(self.spark, self._sql_name).get("external.table.purge", "").lower() == "true"
         return self.spark.catalog.getTable(self._sql_name).tableType == "EXTERNAL" and not deletes_anyway
 
-    def _spec(self, value: Boundary | None, null: str = "NULL") -> str:
-        return f"PARTITION ({quoted(self.key.name)} = {null if value is None else self._literal(value)})"
+    def _add(self, entries: Sequence[Entry]) -> None:
+        if entries:
+            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {' '.join(map(self._spec, entries))}")
+
+    def _partition_path(self, entry: Entry) -> str:
+        """The entry's location without the folders of the deeper levels."""
+        path = _described(self.spark, f"{self._sql_name} {self._spec(entry, null=_text(OPEN_START))}")["Location"]
+        deeper = "".join(f"/{re.escape(level)}=[^/]*" for level in self._levels[1:])
+        return re.sub(f"{deeper}$", "", path, flags=re.IGNORECASE)
+
+    def _spec(self, entry: Entry, null: str = "NULL") -> str:
+        literals = (null if text == OPEN_START else _text(text) for text in entry)
+        return f"PARTITION ({', '.join(f'{quoted(level)} = {it}' for level, it in zip(self._levels, literals))})"
+
+
+def _entry_at(path: str) -> Entry:
+    return tuple(unquote(folder.partition("=")[2]) for folder in path.split("/"))
+
+
+def _described(spark: SparkSession, subject: str) -> dict[str, str]:
+    """What the catalog says of a table or partition, below its columns. A partition's details precede its table's."""
+    lines = spark.sql(f"DESCRIBE EXTENDED {subject}").collect()
+    details = list(dropwhile(lambda line: not line[0].startswith("# Detailed"), lines))
+    return {what: text for what, text, _ in reversed(details)}
 
 
 def registered_members(spark: SparkSession, namespace: str, function_name: str) -> list[RegisteredTable]:
@@ -245,19 +329,28 @@ def _properties(spark: SparkSession, table: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
 
 
-def write_plain_table(rows: DataFrame, key: str, parent: str, prefix: str) -> str:
-    """Write an ordinary table, partitioned by ``key``, into a new folder under ``parent``, and return its path."""
+def write_plain_table(rows: DataFrame, key: str, parent: str, prefix: str, deeper: Sequence[str] = ()) -> str:
+    """Write an ordinary table by ``key`` and the ``deeper`` levels to a new folder in ``parent``; return its path."""
     folder = open_folder(rows.sparkSession, parent)
     name = folder.claim(f"{prefix}-")
-    folder.write_rows(rows.hint("rebalance", key), name, [key])
+    folder.write_rows(rows.hint("rebalance", key), name, [key, *deeper])
     folder.claim_children(name, f"{key}=")
     return folder.uri_of(name)
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType, key: str, function_name: str) -> None:
+def register_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    key: str,
+    function_name: str,
+    deeper: Sequence[str] = (),
+) -> None:
     """Make the Parquet table at ``path`` known to the SQL catalog, with its partitions and its function."""
+    levels = ", ".join(map(quoted, [key, *deeper]))
     spark.sql(
-        f"CREATE TABLE {_qualified(name)} ({schema.toNullable().toDDL()}) USING parquet PARTITIONED BY ({quoted(key)}) "
+        f"CREATE TABLE {_qualified(name)} ({schema.toNullable().toDDL()}) USING parquet PARTITIONED BY ({levels}) "
         f"LOCATION {_text(path)} TBLPROPERTIES ('{FUNCTION_PROPERTY}' = {_text(function_name)})"
     )
     spark.catalog.recoverPartitions(_qualified(name))
