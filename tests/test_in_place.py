@@ -186,3 +186,59 @@ def test_the_catalog_is_never_made_to_delete_files_of_others(spark, warehouse, t
     assert capsys.readouterr().out.count("awaits deletion") == 6 and files_under(tmp_path / "catalog") == before
     assert (ids(spark.table(f"{namespace}.outside")), spark.table(f"{namespace}.managed").count()) == (KEPT_IDS, 8)
     assert RegisteredTable(spark, namespace, "outside").partitions() == {day(n) for n in (4, 9, 12, 13, 14)}
+
+
+def by_region(spark):
+    regions = "explode(array('north', 'a/b=c', string(NULL))) AS region"
+    return dated(spark).selectExpr("*", regions)
+
+
+@pytest.fixture
+def archive_and_purge(spark, warehouse, tmp_path, namespace):
+    def run():
+        archive, policy = Archive(spark, f"{tmp_path}/cold"), replace(POLICY, archive=True)
+        table = RegisteredTable(spark, namespace, "bets")
+        maintain_in_place([table], policy, NOW, log=warehouse.log, archive=archive, dry_run=False)
+        return archive
+
+    return run
+
+
+def test_a_registered_table_with_deeper_levels_is_purged_and_restored(spark, tmp_path, namespace, archive_and_purge):
+    rows, name = by_region(spark), f"{namespace}.bets"
+    path = write_plain_table(rows, "day", f"{tmp_path}/their tables", "bets", ["region"])
+    register_table(spark, name, path, rows.schema, "day", "pf", ["region"])
+    archive, table = archive_and_purge(), RegisteredTable(spark, namespace, "bets")
+    assert ids(spark.table(name)) == ids(spark.read.parquet(path)) == sorted(3 * KEPT_IDS)
+    assert table.partitions() == {day(n) for n in (4, 9, 12, 13, 14)}
+
+    assert restore_in_place(table, archive) == {None, day(1), day(3)}
+    assert restore_in_place(table, archive) == set()
+    assert bag(spark.table(name)) == bag(rows)
+
+
+def test_dropped_folders_are_registered_again_only_if_whole(spark, warehouse, tmp_path, namespace, archive_and_purge):
+    name, folder = f"{namespace}.bets", tmp_path / "elsewhere"
+    dated(spark).coalesce(1).write.saveAsTable(name, partitionBy="day", path=str(folder))
+    archive, (file,) = archive_and_purge(), files_under(folder / "day=2024-01-01")
+    whole = pq.ParquetFile(file).read()
+    pq.write_table(whole[:1], file)
+    with pytest.raises(PartitionOccupied):
+        restore_in_place(RegisteredTable(spark, namespace, "bets"), archive)
+    assert ids(spark.table(name)) == KEPT_IDS
+
+    pq.write_table(whole, file)
+    before, options = files_under(folder), ["--namespace", namespace, "--archive-folder", f"{tmp_path}/cold"]
+    assert main(["restore-in-place", warehouse.root, "db", "pf", "bets", *options]) == 0
+    assert bag(spark.table(name)) == bag(dated(spark)) and files_under(folder) == before
+
+
+def test_scattered_partitions_and_restores_into_other_formats_are_refused(spark, tmp_path, namespace):
+    name = f"{namespace}.bets"
+    by_region(spark).write.saveAsTable(name, "json", partitionBy=["day", "region"], path=f"{tmp_path}/elsewhere")
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (day = '2024-01-01', region = 'far') LOCATION '{tmp_path}/far'")
+    table = RegisteredTable(spark, namespace, "bets")
+    with pytest.raises(InvalidSetup, match="several folders"):
+        maintain_in_place([table], POLICY, NOW)
+    with pytest.raises(InvalidSetup, match="not stored as Parquet"):
+        table.drafts_of(by_region(spark))

@@ -224,3 +224,13 @@ def test_parse_error_events(run, snapshot):
     logged = duckdb_over(snapshot).sql("SELECT log_id, step_name, error_xml FROM maintenance_log").fetchall()
     expected = {(log_id, step, *parsed(xml)) for log_id, step, xml in logged if xml is not None}
     assert {tuple(row.values()) for row in run("parse_error_events").to_pylist()} == expected
+
+
+def test_storage_by_state_expires_the_rows_that_the_scheduled_job_purges(run, sql):
+    report = run("storage_by_state").to_pylist()
+    counters = sql("stored_catalog_counters").to_pylist()
+    assert sum(row["row_count"] for row in report) == sum(row["row_count"] for row in counters)
+    assert {row["state"] for row in report} == {"kept", "expired"}
+    for outcome in sql("maintain_all_policies", "arcade_policy_outcomes").to_pylist():
+        own = [row for row in report if row["function_name"] == outcome["function_name"].lower()]
+        assert sum(row["row_count"] for row in own if row["state"] == "expired") == (outcome["rows_purged"] or 0)

@@ -1,5 +1,6 @@
 """Tideline keeps time-partitioned tables inside a sliding window, on Spark."""
 
+from tideline.fleet.space import space_by_state, warehouse_folders
 from tideline.functions.boundaries import Boundaries
 from tideline.functions.periods import Unit
 from tideline.jobs.in_place import maintain_in_place, maintain_registered
@@ -21,7 +22,7 @@ from tideline.sources.audit_log import AuditLog
 from tideline.sources.catalog import Catalog
 from tideline.sources.family import Family
 from tideline.sources.layout import SortKey
-from tideline.sources.plain_tables import AdoptedTable
+from tideline.sources.plain_tables import AdoptedTable, RegisteredTable
 from tideline.sources.tables import KeyedTable
 from tideline.sources.warehouse import Warehouse
 
@@ -36,6 +37,7 @@ __all__ = [
     "KeyedTable",
     "Policy",
     "PolicyRegistry",
+    "RegisteredTable",
     "SortKey",
     "Unit",
     "Warehouse",
@@ -56,7 +58,9 @@ __all__ = [
     "read_consistently",
     "read_range",
     "restore_in_place",
+    "space_by_state",
     "space_used",
     "store_family",
     "upsert",
+    "warehouse_folders",
 ]

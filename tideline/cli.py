@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.errors import ConstraintViolated, TidelineError
+from tideline.fleet.space import space_by_state, warehouse_folders
 from tideline.functions.periods import Unit
 from tideline.jobs import in_place, maintenance, restoring
 from tideline.jobs.registry import PolicyRegistry
@@ -27,7 +28,7 @@ from tideline.plans.steps import steps_frame
 from tideline.queries.index import all_queries
 from tideline.session import small_frame
 from tideline.sources.archive import Archive
-from tideline.sources.plain_tables import AdoptedTable, registered_members
+from tideline.sources.plain_tables import AdoptedTable, RegisteredTable, registered_members
 from tideline.sources.tables import SCHEMAS, KeyedTable
 from tideline.sources.warehouse import Warehouse
 
@@ -110,10 +111,7 @@ def register(args: argparse.Namespace) -> None:
 def run_policies(args: argparse.Namespace) -> None:
     """Maintain the family of every active policy; fail at the end if any of them failed."""
     warehouse = Warehouse(_session(), args.warehouse, dict(args.archive_root))
-    if args.policies:
-        policies = warehouse.spark.read.schema(SCHEMAS["retention_policies"]).parquet(args.policies)
-    else:
-        policies = PolicyRegistry(warehouse).read()
+    policies = _policies(args)
     if args.database:
         policies = policies.where(F.lower("db_name") == args.database.lower())
     outcomes, error = maintain_all(policies, warehouse, args.now, dry_run=not args.execute, supplement=args.supplement)
@@ -129,8 +127,12 @@ def restore(args: argparse.Namespace) -> None:
 
 
 def restore_in_place(args: argparse.Namespace) -> None:
-    """Copy the archives of an ordinary partitioned table back into its folder."""
-    added = restoring.restore_in_place(AdoptedTable(_session(), args.path), _archive(args), args.name)
+    """Copy the archives of an ordinary partitioned table back into it."""
+    if args.namespace:
+        table = RegisteredTable(_session(), args.namespace, args.table)
+    else:
+        table = AdoptedTable(_session(), args.table)
+    added = restoring.restore_in_place(table, _archive(args), args.name)
     print(f"restored {len(added)} partitions")
 
 
@@ -145,6 +147,14 @@ def space(args: argparse.Namespace) -> None:
     _show_all(space_used(_warehouse(args).family(args.database, args.function).snapshot()).drop("bytes_expired"))
 
 
+def warehouse_space(args: argparse.Namespace) -> None:
+    """Measure all families at once: what is kept, what their policies would purge, and what awaits deletion."""
+    folders = warehouse_folders(_warehouse(args), _policies(args), args.now)
+    _show_all(space_by_state(folders).orderBy("db_name", "function_name", "table_name", "state"))
+    if args.released_to:
+        folders.where("state = 'released'").drop("table_name", "state").write.parquet(args.released_to)
+
+
 def released(args: argparse.Namespace) -> None:
     """Print the folders that a family no longer uses and that may now be deleted."""
     family = _warehouse(args).family(args.database, args.function)
@@ -175,6 +185,12 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse)
 
 
+def _policies(args: argparse.Namespace) -> DataFrame:
+    if args.policies:
+        return _session().read.schema(SCHEMAS["retention_policies"]).parquet(args.policies)
+    return PolicyRegistry(_warehouse(args)).read()
+
+
 def _archive(args: argparse.Namespace) -> Archive:
     if args.archive_folder:
         return Archive(_session(), args.archive_folder)
@@ -187,7 +203,7 @@ def _show_all(report: DataFrame) -> None:
 
 def _shared_options() -> SimpleNamespace:
     """The groups of arguments that several commands have in common."""
-    names = ("warehouse", "function", "table", "window", "policy", "archive", "run", "late")
+    names = ("warehouse", "function", "table", "window", "policy", "policies", "archive", "now", "run", "late")
     options = SimpleNamespace(**{name: argparse.ArgumentParser(add_help=False) for name in names})
     options.warehouse.add_argument("warehouse", help="the folder with the tables, archives and audit log")
     options.function.add_argument("database")
@@ -200,7 +216,9 @@ def _shared_options() -> SimpleNamespace:
     options.policy.add_argument("--no-merge", dest="merge", action="store_false")
     options.policy.add_argument("--no-split", dest="split", action="store_false")
     options.archive.add_argument("--archive-folder", help="use these archives instead of the warehouse's")
-    options.run.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="a zone-less time")
+    options.policies.add_argument("--policies", help="a Parquet table to use instead of the registered policies")
+    for timed in (options.now, options.run):
+        timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="a zone-less time")
     options.late.add_argument("--supplement", action="store_true", help="archive late rows instead of failing")
     options.run.add_argument("--execute", action="store_true", help="take the steps instead of listing them")
     return options
@@ -232,8 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     add(register, *family, options.window, options.policy).add_argument(
         "--archive-path", help="a name for the place of its archives; see run-policies"
     )
-    scheduled = add(run_policies, options.warehouse, options.run, options.late)
-    scheduled.add_argument("--policies", help="a Parquet table to use instead of the registered policies")
+    scheduled = add(run_policies, options.warehouse, options.policies, options.run, options.late)
     scheduled.add_argument("--database", help="run only this database's policies")
     scheduled.add_argument(
         "--archive-root",
@@ -245,10 +262,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(restore, *family, options.table, options.archive)
     putting_back = add(restore_in_place, *family, options.archive)
-    putting_back.add_argument("path", help="a table with folders <key>=<value>")
+    putting_back.add_argument("table", help="the path of a table with folders <key>=<value>, or its name")
+    putting_back.add_argument("--namespace", help="where the SQL catalog has the table of that name")
     putting_back.add_argument("--name", action="append", help="restore only this archive, with its supplements")
     add(compact, *family, options.table)
     add(space, *family)
+    add(warehouse_space, options.warehouse, options.policies, options.now).add_argument(
+        "--released-to", help="write the folders that may be deleted to this new Parquet table"
+    )
     add(released, *family).add_argument(
         "--leftovers", action="store_true", help="also folders of killed jobs; use while no job is writing"
     )

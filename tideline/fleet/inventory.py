@@ -18,20 +18,25 @@ from tideline.sources.warehouse import Warehouse
 PAGE_BYTES = 2**20 // PAGES_PER_MB
 
 LAYOUT = """
-    version bigint, integer_key boolean, boundaries array<string>,
+    version bigint, integer_key boolean, boundaries array<string>, released array<string>,
     tables array<struct<name: string, key: string, folders: array<string>>>"""
 
+FROM_ROOT = "concat(family_path, '/data/', folder)"
+
 
 def warehouse_catalog(warehouse: Warehouse, policies: DataFrame) -> Catalog:
     """The warehouse's functions, slots, tables and counters under ``policies``. It has no file groups."""
-    inventory = _Inventory(warehouse, policies)
-    return Catalog(lambda name: getattr(inventory, name))
+    return Inventory(warehouse, policies).catalog
+
 
+class Inventory:
+    """A catalog's tables by their names, and the folders behind them, which are named from the families' root."""
 
-class _Inventory:
     def __init__(self, warehouse: Warehouse, policies: DataFrame):
         self._spark, self._root = warehouse.spark, warehouse.families_path
         self.retention_policies = policies
+        self.catalog = Catalog(lambda name: getattr(self, name))
+        self.listing = Listing(self._spark, self._root, "*/*/data")
 
     @cached_property
     def _layouts(self) -> DataFrame:
@@ -82,16 +87,28 @@ class _Inventory:
         )
 
     @cached_property
-    def partition_sizes(self) -> DataFrame:
-        folders = (
-            self.catalog_tables.where("function_id IS NOT NULL")
-            .selectExpr("*", "explode(folders) AS folder")
-            .withColumn("folder", F.concat("family_path", F.lit("/data/"), "folder"))
-            .selectExpr("function_id", "table_id", "folder", *_typed("substring_index(folder, '=', -1)"))
+    def live_folders(self) -> DataFrame:
+        """Each ``folder`` that a table uses, with the start of its range. Unpartitioned ones have no function."""
+        return (
+            self.catalog_tables.selectExpr("*", "explode(folders) AS folder")
+            .withColumn("folder", F.expr(FROM_ROOT))
+            .selectExpr("function_id", "table_id", "table_name", "folder", *_typed("substring_index(folder, '=', -1)"))
         )
-        files = Listing(self._spark, self._root, "*/*/data").footers(folders.select("folder"))
+
+    @cached_property
+    def placed_folders(self) -> DataFrame:
+        """The ``live_folders`` of partitioned tables, with their ``partition_number``."""
+        return self._numbered(self.live_folders.where("function_id IS NOT NULL"))
+
+    @cached_property
+    def released_folders(self) -> DataFrame:
+        return self._layouts.selectExpr("*", "explode(released) AS folder").selectExpr(f"{FROM_ROOT} AS folder")
+
+    @cached_property
+    def partition_sizes(self) -> DataFrame:
+        files = self.listing.footers(self.live_folders.where("function_id IS NOT NULL").select("folder"))
         return (
-            lookup(materialize(files, "files"), self._numbered(folders), ["folder"])
+            lookup(materialize(files, "files"), self.placed_folders, ["folder"])
             .groupBy("table_id", "partition_number")
             .agg(
                 F.expr("0 AS index_no"),

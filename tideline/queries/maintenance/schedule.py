@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tideline.fleet.inventory import warehouse_catalog
 from tideline.fleet.preview import preview_all, preview_steps
+from tideline.fleet.space import space_by_state, warehouse_folders
 from tideline.functions.time_keys import DECLARED_KEY_CLASSES
 from tideline.jobs.registry import PolicyRegistry
 from tideline.jobs.schedule import maintain_all
@@ -58,6 +59,13 @@ def stored_catalog_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def storage_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store arcade's families, and measure on their files how much of each table its policy keeps and purges."""
+    warehouse, given = arcade.new_warehouse(spark), Catalog.at(spark, sf_dir)
+    _store_arcade(warehouse, given, sf_dir)
+    return space_by_state(warehouse_folders(warehouse, given.policies, arcade.NOW, count_rows=True))
+
+
 def _store_arcade(warehouse: Warehouse, catalog: Catalog, sf_dir: str) -> None:
     """Store each of arcade's functions with its members that have rows here, else with an empty one."""
     spark, name = warehouse.spark, F.lower("table_name")
