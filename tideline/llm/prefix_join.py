@@ -111,8 +111,9 @@ def _rarity_codes(uses: DataFrame, members_of: Expression) -> Iterator[Column]:
     spark.sql(f"DECLARE VARIABLE {name} ARRAY<BIGINT>")
     try:
         spark.sql(f"SET VARIABLE ({name}) = (SELECT {table} FROM {{pages}})", pages=pages)
-        hashes = F.array_distinct(F.transform(members, lambda member: F.xxhash64(member)))
-        yield F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), code)).alias("codes")
+        codes = F.transform(F.transform(members, lambda member: F.xxhash64(member)), code)
+        # What feeds a lambda is interpreted; what follows the last one runs as generated code on unboxed numbers.
+        yield F.sort_array(F.array_distinct(F.array_remove(codes, code(F.xxhash64(F.lit("")))))).alias("codes")
     finally:
         spark.sql(f"DROP TEMPORARY VARIABLE {name}")
 
