@@ -162,6 +162,20 @@ def test_a_staging_definition_is_a_schema_that_spark_reads(spark):
     assert unknown.definition is None
 
 
+def test_staging_reports_broadcast_no_columns_however_small_they_look(spark):
+    tables = [{"table_id": 0}, {"table_id": 1, "table_name": "T_empty"}]
+    columns = [{"table_id": 0}, {"table_id": 0, "column_no": 2}, {"table_id": 1, "data_type": "bigint"}]
+    catalog = catalog_of(
+        spark,
+        catalog_tables=table_of(spark, "catalog_tables", tables, **TABLE),
+        catalog_columns=table_of(spark, "catalog_columns", columns, column_no=1, column_name="c", data_type="int"),
+    )
+    mismatches, definitions = structure.staging_mismatches(catalog), structure.staging_definitions(catalog)
+    assert bag(mismatches) == bag([(0, 1, 1, "type"), (0, 1, 2, "missing")])
+    assert sorted(column(definitions, "column_no")) == [1, 2]
+    assert "Broadcast" not in plan_of(mismatches) + plan_of(definitions)
+
+
 @pytest.mark.parametrize("block_slots", [1, 8, 4096])
 def test_packing_in_blocks_equals_packing_one_by_one(spark, block_slots):
     dice, slots, ranges = random.Random(block_slots), [], []

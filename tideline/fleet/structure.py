@@ -1,4 +1,8 @@
-"""What the catalog says about the make-up of families and their staging tables."""
+"""What the catalog says about the make-up of families and their staging tables.
+
+Table names and column declarations repeat so much that millions fit into files small enough for Spark to broadcast,
+and then take some fifty times that in memory. The staging reports therefore ask for merge joins.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +77,7 @@ def staging_pairs(catalog: Catalog) -> DataFrame:
     tables = catalog.tables.withColumns(lower_names(*TABLE_NAME))
     sought = tables.withColumn("table_name", F.concat("table_name", F.lit(STAGING_SUFFIX.lower())))
     staging = tables.select(*TABLE_NAME, F.col("table_id").alias("staging_id"))
-    return sought.join(staging, TABLE_NAME).select("table_id", "staging_id")
+    return sought.join(staging.hint("merge"), TABLE_NAME).select("table_id", "staging_id")
 
 
 def staging_mismatches(catalog: Catalog) -> DataFrame:
@@ -85,7 +89,7 @@ def staging_mismatches(catalog: Catalog) -> DataFrame:
         columns = catalog.columns.selectExpr(
             f"table_id AS {owner}", "column_no", f"struct({aspects}) AS {name}"
         )
-        return columns.join(pairs, owner)
+        return columns.hint("merge").join(pairs, owner)
 
     differences = " ".join(f"WHEN own.{it} != staged.{it} THEN '{it}'" for it in SWITCH_ASPECTS)
     problem = f"CASE WHEN staged IS NULL THEN 'missing' WHEN own IS NULL THEN 'extra' {differences} END"
@@ -113,7 +117,7 @@ def staging_definitions(catalog: Catalog) -> DataFrame:
         F.min_by("compression_kind", F.struct("partition_number", "index_no")).alias("compression_kind")
     )
     clones = catalog.members.join(compressions, "table_id", "left")
-    return lookup(catalog.columns, clones, ["table_id"]).selectExpr(
+    return lookup(catalog.columns.hint("merge"), clones, ["table_id"]).selectExpr(
         "table_id",
         f"concat(table_name, '{STAGING_SUFFIX}') AS staging_name",
         "column_no",
