@@ -1,6 +1,7 @@
 """Small tables for the tests, and ways to compare results."""
 
 import math
+import uuid
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -82,6 +83,20 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, action):
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, jvm_context = context.statusTracker(), context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(jvm_context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def duckdb_over(folder):
     connection = duckdb.connect()
     for name in SCHEMAS:

@@ -17,6 +17,7 @@ from tideline.functions.boundaries import PARTITION
 from tideline.functions.names import quarantine_name, quoted
 from tideline.operators.conform import DeclaredColumn, conform, declared_columns
 from tideline.operators.groups import lookup
+from tideline.operators.sifting import sift
 from tideline.operators.unique_keys import first_offered, keep_last, require_unique
 from tideline.sources.change import Change, changing, retried
 from tideline.sources.family import Family
@@ -122,7 +123,7 @@ def new_keys(
     """The first row, in ``order`` and then as offered, of each key that the table does not hold yet.
 
     If the unique key includes the partitioning key, only the key columns of the partitions that
-    ``rows`` fall into are read.
+    ``rows`` fall into are read. Stored keys are shuffled only if ``rows`` may hold them too.
     """
     base, touched = change.base, None
     partitioning_key = base.layout.table(table).key
@@ -130,7 +131,8 @@ def new_keys(
         numbers = base.boundaries.place(rows, partitioning_key).select(PARTITION).distinct()
         touched = [number for (number,) in numbers.collect()]
     change.rely_on(table, touched)
-    return lookup(first_offered(rows, keys, order), base.placed(table, touched).select(*keys), keys, "left_anti")
+    held = sift(base.placed(table, touched).select(*keys), rows, keys).suspects
+    return lookup(first_offered(rows, keys, order), held, keys, "left_anti")
 
 
 class Upserted(NamedTuple):

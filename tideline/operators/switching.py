@@ -108,6 +108,7 @@ def _add_first_rows(change: Change, staging: str, name: str, partitions: Sequenc
     base, table = change.base, change.table(name)
     repeats = repeated_keys(base.placed(staging, partitions), [PARTITION, *table.unique_key])
     repeating = [number for (number,) in repeats.select(PARTITION).distinct().collect()]
+    change.found_unique(name, base.layout.folders(staging, set(partitions).difference(repeating)))
     if repeating:
         change.add(name, first_offered(base.placed(staging, repeating), table.unique_key, table.first_by))
         change.drop(staging, base.layout.folders(staging, repeating))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tideline.errors import ConstraintViolated
 from tideline.operators.groups import lookup
+from tideline.operators.sifting import sift
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,9 +47,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def first_offered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in ``order``; of rows that tie, the one that stands first in ``rows``."""
-    numbered = rows.withColumn("_offered", F.monotonically_increasing_id())
-    return keep_first(numbered, keys, [*order, "_offered"]).drop("_offered", "ignored_rows")
+    """The first row of each key in ``order``; of rows that tie, the one that stands first in ``rows``.
+
+    The keys are counted on their own, and only the rows of those that may repeat are shuffled in full.
+    """
+    contested, alone = sift(rows, repeated_keys(rows, keys), keys)
+    numbered = contested.withColumn("_offered", F.monotonically_increasing_id())
+    return alone.union(keep_first(numbered, keys, [*order, "_offered"]).drop("_offered", "ignored_rows"))
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,12 +11,14 @@ from tideline.operators import loading
 from tideline.operators.census import partition_stats
 from tideline.operators.conform import conform
 from tideline.operators.groups import lookup
+from tideline.operators.sifting import sift
 from tideline.operators.switching import create_staging, switch_in
 from tideline.operators.unique_keys import repeated_keys
 from tideline.queries import arcade
 from tideline.session import in_parallel, small_frame
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import WRITE_ID, write_id_of
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import KeyedTable, read_table
 
 logger = logging.getLogger(__name__)
@@ -69,10 +71,12 @@ def load_under_unique_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     The wagers whose key is their own are switched in from staging, the others are appended, and the feed comes last.
     """
     wagers = read_table(spark, sf_dir, "wagers")
-    repeated = repeated_keys(wagers, arcade.WAGER_KEY)
+    repeated = materialize(repeated_keys(wagers, arcade.WAGER_KEY), "repeated_keys")
+    suspects, cleared = sift(wagers, repeated, arcade.WAGER_KEY)
+    suspects = materialize(suspects, "suspects")
     loads = [
-        (_through_staging, lookup(wagers, repeated, arcade.WAGER_KEY, "left_anti")),
-        (loading.append, lookup(wagers, repeated, arcade.WAGER_KEY, "left_semi")),
+        (_through_staging, cleared.union(lookup(suspects, repeated, arcade.WAGER_KEY, "left_anti"))),
+        (loading.append, lookup(suspects, repeated, arcade.WAGER_KEY, "left_semi")),
         (loading.load_raw, conform(arcade.feed(spark, sf_dir), arcade.FEED_AS_WAGERS).rows),
     ]
     offered = in_parallel(spark, lambda load: load[1].count(), loads)

@@ -7,13 +7,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.errors import ConcurrentChange, ConstraintViolated
 from tideline.functions.hashing import row_hash
 from tideline.functions.names import folder_safe, quoted
+from tideline.operators.sifting import sift
 from tideline.session import in_parallel
 from tideline.sources.family import Family, Snapshot
 from tideline.sources.layout import FILE, LOAD, RANGE_START, ROW_INDEX, WRITE_ID, Layout, SortKey, write_folder_of
@@ -124,6 +125,7 @@ class Change(Revision):
         self.base = self.result = base
         self._data = base.family.data
         self._writes: list[str] = []
+        self._counted: set[tuple[str, str]] = set()
 
     def add(
         self,
@@ -175,14 +177,20 @@ class Change(Revision):
         for folder in folders:
             self._data.discard(folder)
 
+    def found_unique(self, table: str, folders: Iterable[str]) -> None:
+        """Note that this change has counted the keys of those folders, which make up whole partitions of the table."""
+        self._counted.update((table, folder) for folder in folders)
+
     def check_unique_keys(self) -> None:
-        """Refuse the change if it repeats a unique key. Only the key columns of partitions that gain rows are read."""
+        """Refuse the change if it repeats a unique key. Only the key columns of partitions that gain rows are read.
+
+        Stored keys do not repeat each other, so they are shuffled only if the new rows may hold them too.
+        """
         for name in [name for name, folders in self._attached.items() if folders and self.table(name).unique_key]:
             revised = self.applied_to(self.base.layout)
             touched = set(map(revised.partition_of, self._attached[name]))
-            rows = Snapshot(self.base.family, revised).placed(name, touched)
-            keys = rows.groupBy(*map(quoted, self.table(name).unique_key)).agg(F.count("*").alias("_copies"))
-            if repeated := keys.where("_copies > 1").drop("_copies").first():
+            new = [folder for folder in self._attached[name] if (name, folder) not in self._counted]
+            if new and (repeated := _repeated_key(Snapshot(self.base.family, revised), name, new)):
                 raise ConstraintViolated(f"the unique key of {name} would repeat, for example {repeated.asDict()}")
             if name in self.base.layout.tables:
                 self.rely_on(name, touched)
@@ -274,6 +282,16 @@ class Change(Revision):
         return rows.withColumn(RANGE_START, boundaries.lo(number)), columns
 
 
+def _repeated_key(revised: Snapshot, table: str, new: list[str]) -> Row | None:
+    """Some key of the ``new`` folders that their partitions hold more than once."""
+    layout, key = revised.layout, revised.layout.table(table).unique_key
+    rows = revised.scan(table, new)
+    if stored := sorted(set(layout.folders(table, set(map(layout.partition_of, new)))).difference(new)):
+        rows = rows.union(sift(revised.scan(table, stored), rows, key).suspects)
+    keys = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("_copies"))
+    return keys.where("_copies > 1").drop("_copies").first()
+
+
 def _required(column: str) -> str:
     """SQL that fails the write on a null in a column declared NOT NULL."""
     message = f"{folder_safe(column)} must not be null"
