@@ -6,8 +6,10 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, runs_python, text_of
 from tests.support import bag, plan_of
-from tideline.llm import crowded_lists, prefix_join
+from tideline.llm import crowded_lists, line_dedup, prefix_join
+from tideline.llm.columns import corpus_of
 from tideline.llm.line_dedup import remove_similar_lines
+from tideline.session import small_frame
 
 
 def variant(chance):
@@ -74,6 +76,15 @@ def test_repeated_rows_shared_ids_and_null_ids(spark):
     assert bag(cleaned) == bag([(None, "new"), (4, "a b"), (4, "a b"), (4, "d\ne\nf"), (-1, "c")])
 
 
+def test_lines_are_fetched_by_one_shuffle_of_each_side_and_not_moved_again(spark):
+    corpus = corpus_of(documents(spark, [(1, "a\nb c"), (1, "a\nb c"), (2, "d\ne")]))
+    rows = [((*document, 1), 7) for document in bag(corpus.select("doc", "version"))]
+    sets = small_frame(spark, rows, "place struct<doc: long, version: long, number: int>, size long")
+    fetched = line_dedup._with_lines(sets, corpus)
+    assert plan_of(fetched).count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan_of(fetched)
+    assert bag(fetched.select("place.doc", "size", "content")) == bag([(1, 7, "b c"), (2, 7, "e")])
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).count() == 0
 

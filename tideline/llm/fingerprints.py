@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.columns import DOCUMENT, corpus_of, let, or_empty
-from tideline.llm.prefix_join import earlier_matches, length_partition
+from tideline.llm.prefix_join import earlier_matches, in_few_tasks, length_partition
 from tideline.llm.workspace import Workspace
 from tideline.operators.groups import lookup
 
@@ -146,7 +146,7 @@ def match_documents(docs: DataFrame, threshold: float = 0.75, spots: SpotSigs =
     place = F.struct(*DOCUMENT, "doc_id").alias("place")
     signed = workspace.keep(corpus_of(docs).select(place, spots.signatures("text").alias("content")), "signatures")
     firsts = workspace.keep(signed.groupBy("content").agg(F.min("place").alias("place")), "firsts")
-    uses = firsts.select(F.explode("content").alias("member"))
+    uses = in_few_tasks(firsts).select(F.explode("content").alias("member"))
     sets = earlier_matches(firsts, lambda own: own, uses, lambda some: some.join(firsts, "place"), threshold, workspace)
     known = sets.join(firsts, "place").withColumnRenamed("place", "first")
     match = F.when(F.col("first") < F.col("place"), F.col("first")).otherwise(F.col("match"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.columns import DOCUMENT, WORD, corpus_of, let
-from tideline.llm.prefix_join import earlier_matches
+from tideline.llm.prefix_join import earlier_matches, in_few_tasks
 from tideline.llm.workspace import Workspace
 
 
@@ -33,18 +33,20 @@ def _worded_lines(corpus: DataFrame) -> DataFrame:
     return corpus.select(F.inline(F.transform(F.split("text", "\n"), _placed))).where(_has_words(F.col("content")))
 
 
-def _with_lines(sets: DataFrame, corpus: DataFrame, workspace: Workspace) -> DataFrame:
+def _with_lines(sets: DataFrame, corpus: DataFrame) -> DataFrame:
     """``sets`` with the line at their ``place`` as ``content``.
 
-    The requests are written first, so that Spark knows their size before it decides to shuffle the texts.
+    The sets go to their documents. A merge join leaves repeats of a row side by side, so no line is shuffled again.
     """
-    wanted = sets.select("place.*").groupBy(DOCUMENT).agg(F.collect_list("number").alias("numbers"))
-    texts = corpus.drop("doc_id").join(workspace.keep(wanted, "wanted"), DOCUMENT)
+    document = [F.col("place")[name].alias(name) for name in DOCUMENT]
+    wanted = sets.groupBy(*document).agg(F.collect_list(F.struct(*sets.columns)).alias("sets"))
+    texts = corpus.drop("doc_id").join(wanted.hint("merge"), DOCUMENT)
 
     def fetch(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: _placed(lines[number], number))
+        return F.transform("sets", lambda own: own.withField("content", lines[own["place"]["number"]]))
 
-    return texts.select(F.inline(let(F.split("text", "\n"), fetch))).dropDuplicates(["place"]).join(sets, "place")
+    fetched = texts.select(*DOCUMENT, let(F.split("text", "\n"), fetch).alias("sets"))
+    return fetched.dropDuplicates(DOCUMENT).select(F.inline("sets"))
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -62,8 +64,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     some thirty times its size in memory.
     """
     workspace, corpus = Workspace(docs.sparkSession), corpus_of(docs)
-    with_lines = partial(_with_lines, corpus=corpus, workspace=workspace)
-    uses = corpus.select(F.explode(F.split("text", "\n")).alias("line")).selectExpr("explode(split(line, ' ')) member")
+    with_lines = partial(_with_lines, corpus=corpus)
+    uses = in_few_tasks(corpus).select(F.explode(F.split("text", "\n")).alias("line"))
+    uses = uses.select(F.explode(F.split("line", " ")).alias("member"))
     sets = earlier_matches(_worded_lines(corpus), _pieces, uses, with_lines, threshold, workspace)
     originals = sets.where("match IS NULL").select("place.*")
     staying = workspace.keep(originals.groupBy(DOCUMENT).agg(F.collect_list("number").alias("staying")), "staying")

@@ -19,6 +19,7 @@ from tideline.llm.crowded_lists import crowded_matches
 from tideline.llm.postings import POSTING, SET, as_other, bitmaps, is_enough, may_match, spare_tokens, with_first_holder
 from tideline.llm.workspace import Workspace
 from tideline.operators.groups import union_all
+from tideline.session import setting
 
 # Tokens are counted in 2 ** SLOT_BITS slots, so the order of rarity is a table of bounded size.
 # Any order gives the same matches; tokens that share a slot only look commoner.
@@ -33,6 +34,9 @@ CROWDED_HOLDERS = 4096
 # Crowded tokens are found by counting postings in one bin per this many sets, so bins stay small at any size.
 SETS_PER_BIN = 16
 
+# A task counts 2 ** this many groups in a fast table, and any others in a general one.
+FAST_GROUP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
 Expression = Callable[[Column], Column]
 
 
@@ -41,6 +45,14 @@ def length_partition(size: Column, threshold: float) -> Column:
     return F.floor(F.log(size) / math.log(1.01 / threshold))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Several splits to a task, so that most counting is done before the shuffle.
+
+    Apply it before ``rows`` are exploded into uses, which are then counted without being copied.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()) // 4))
+
+
 def earlier_matches(
     rows: DataFrame,
     members_of: Expression,
@@ -101,16 +113,16 @@ def _rarity_codes(uses: DataFrame, members_of: Expression) -> Iterator[Column]:
         # An array that cannot hold nulls is sorted without boxing its elements.
         return F.coalesce(F.col(name)[slot(hashed)], F.lit(0)).bitwiseXOR(hashed)
 
-    # Several splits to a task, so that most counting is done before the shuffle.
-    tasks = max(spark.sparkContext.defaultParallelism, len(uses.inputFiles()) // 4)
-    slots = uses.select(slot(F.xxhash64("member")).alias("slot")).coalesce(tasks).union(spark.range(1 << SLOT_BITS))
-    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 8) + floor(2 * log2(count(*))) AS entry"))
+    counts = uses.groupBy(slot(F.xxhash64("member")).alias("slot")).count()
+    slots = counts.union(spark.range(1 << SLOT_BITS).withColumn("count", F.lit(1)))
+    entries = slots.groupBy("slot").agg(F.expr("shiftleft(slot, 8) + floor(2 * log2(sum(count))) AS entry"))
     pages = entries.groupBy(F.shiftright("slot", 14)).agg(F.expr("sort_array(collect_list(entry)) AS page"))
     swap = f"shiftleft((entry & 255) ^ shiftright(entry, {SLOT_BITS}), {HASH_BITS})"
     table = f"transform(flatten(sort_array(collect_list(page))), entry -> {swap})"
     spark.sql(f"DECLARE VARIABLE {name} ARRAY<BIGINT>")
     try:
-        spark.sql(f"SET VARIABLE ({name}) = (SELECT {table} FROM {{pages}})", pages=pages)
+        with setting(spark, FAST_GROUP_BITS, SLOT_BITS):
+            spark.sql(f"SET VARIABLE ({name}) = (SELECT {table} FROM {{pages}})", pages=pages)
         codes = F.transform(F.transform(members, lambda member: F.xxhash64(member)), code)
         # What feeds a lambda is interpreted; what follows the last one runs as generated code on unboxed numbers.
         yield F.sort_array(F.array_distinct(F.array_remove(codes, code(F.xxhash64(F.lit("")))))).alias("codes")
