@@ -1,7 +1,12 @@
 """Encoding and decoding through joins, against the tokenizer on whole texts."""
 
+import multiprocessing
 import os
+import pickle
 import random
+import string
+from concurrent.futures import ProcessPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -11,10 +16,12 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, text_of
 from tests.support import bag, plan_of
+from tideline.llm.arrays import frugal
 from tideline.llm.bpe import encode_texts, word_table
 from tideline.llm.queries import tokenizer_path
 from tideline.llm.tokens import Tokens
 from tideline.llm.vocabulary import Vocabulary
+from tideline.llm.words import BATCH_BYTES, text_batches
 from tideline.session import small_frame
 
 PIECES = [*"aZ7 \n\t.,!'<|é中🙂  \u0085́\x00\x1f", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
@@ -60,6 +67,57 @@ def test_the_table_holds_each_word_once(spark, vocabulary, tokenizer):
     assert all(row.ids == tokenizer.encode(row.word).ids for row in table)
 
 
+def in_a_new_worker(work, *arguments):
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as worker:
+        return worker.submit(work, *arguments).result()
+
+
+def resident_mb():
+    _, resident, shared, *_ = map(int, Path("/proc/self/statm").read_text().split())
+    return (resident - shared) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+
+def sizes_after_each_task(shipped_vocabulary, tasks):
+    # Made-up words, all different, as a task of the word table gets them.
+    words = pa.array("".join(random.Random(seed).choices(string.ascii_lowercase, k=12)) for seed in range(10_000))
+    sizes = []
+    for _ in range(tasks):
+        pickle.loads(shipped_vocabulary).encode(words)
+        sizes.append(resident_mb())
+    return sizes
+
+
+def test_a_worker_does_not_grow_with_the_tasks_that_it_has_run(vocabulary):
+    sizes = in_a_new_worker(sizes_after_each_task, pickle.dumps(vocabulary), 24)
+    assert max(sizes) - max(sizes[:4]) < 30, sizes
+
+
+def mb_kept_into_the_next_task(shipped_vocabulary):
+    words = pa.array(["word"])
+    before = resident_mb()
+    pickle.loads(shipped_vocabulary).encode(words)
+    return next(frugal(lambda batches: [resident_mb()])([])) - before
+
+
+def test_a_task_does_not_hold_the_memory_of_an_earlier_tasks_tokenizer(vocabulary):
+    assert in_a_new_worker(mb_kept_into_the_next_task, pickle.dumps(vocabulary)) < 15
+
+
+def test_words_are_gathered_from_small_batches_of_text(spark, vocabulary, monkeypatch):
+    handed, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            handed.add(len(batch))
+            oversized.add(int(batch.nbytes > 1.5 * BATCH_BYTES))
+            yield from text_batches([batch])
+
+    monkeypatch.setattr("tideline.llm.bpe.text_batches", watched)
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat(' word' || id, 1000) AS text")
+    encode_texts(docs, vocabulary)
+    assert (handed.value, oversized.value) == (2000, 0)
+
+
 def test_any_ids_decode_as_in_the_tokenizer_without_a_shuffle(spark, vocabulary, tokenizer):
     lists = [random.Random(seed).choices([*range(94, 256), 50256, 60000, 1000], k=seed % 9) for seed in range(400)]
     rows = [(number, ids, "old", "kept") for number, ids in enumerate([*lists, None, [None, 64]])]

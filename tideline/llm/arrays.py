@@ -1,5 +1,7 @@
 """Vector idioms for the NumPy code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -76,13 +78,24 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def _release_freed_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # NumPy and other native code allocate on the C library's heap, which no pool of Arrow's trims.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """Make a task give its freed memory back after each batch; a worker would keep it for as long as it lives."""
+    """Make a task give freed memory back; a worker would keep it for as long as it lives, also while it is idle.
+
+    Arrow's goes back after each batch. The rest, which the next batch can use again, goes before and after the task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         for result in task(batches):
             yield result
-            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-                pool.release_unused()
+            pa.default_memory_pool().release_unused()
+        _release_freed_memory()
 
     return run

@@ -20,6 +20,7 @@ from tideline.llm.tokens import BATCH_IDS, Tokens, as_one_row
 from tideline.llm.vocabulary import Vocabulary
 from tideline.llm.words import BATCH_BYTES, bytes_of, hash_ranges, text_batches
 from tideline.llm.workspace import Workspace
+from tideline.session import setting
 
 # What is broadcast: at most so many words of at most so many bytes. With their ids that is about 40 MB, 180 at worst.
 FREQUENT_WORDS = 2**20
@@ -31,6 +32,9 @@ HELD_COUNTS = 400_000
 # The text that gives about one batch of ids.
 ENCODED_BYTES = 3 * BATCH_IDS
 
+# How much Spark hands to Python at once. Both sides hold all of it, however little a task works on at a time.
+HANDED_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct ``word`` of the texts with its number of ``uses``."""
@@ -156,11 +160,13 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, frequent_words: int =
     Other columns are ignored, whatever their names, and no documents give no rows. A text or a word of any length
     is encoded whole, by a task that needs some thirty times its size in memory.
     """
-    workspace = Workspace(docs.sparkSession)
+    spark = docs.sparkSession
+    workspace = Workspace(spark)
     corpus = corpus_of(docs).withColumns({"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")})
-    table = workspace.keep(word_table(docs, vocabulary), "words")
-    frequent = docs.sparkSession.sparkContext.broadcast(_FrequentWords(table, frequent_words))
-    rare = workspace.keep(_rare_ids(corpus, vocabulary, table, frequent), "rare")
+    with setting(spark, HANDED_BYTES, BATCH_BYTES):
+        table = workspace.keep(word_table(docs, vocabulary), "words")
+        frequent = spark.sparkContext.broadcast(_FrequentWords(table, frequent_words))
+        rare = workspace.keep(_rare_ids(corpus, vocabulary, table, frequent), "rare")
     workspace.release(table)
 
     @frugal

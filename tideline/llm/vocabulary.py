@@ -52,6 +52,10 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # A model's cache of words outlives it, so a worker would keep one for every task that it has run.
+        # Distinct words gain little from a cache anyway.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     def split(self, texts: pa.Array) -> pa.ListArray:
